@@ -1,0 +1,13 @@
+"""Every job whose result SQL can state gives exactly that result."""
+
+import pytest
+
+from tests.helpers import assert_same_rows, run_sql
+from tests.stated import STATED
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_job_matches_its_statement(spark, request, job, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(data_dir, STATED[job]))
