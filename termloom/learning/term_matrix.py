@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.learning.sparse import TermBlock
-from termloom.scaling.workspace import broadcast_limit, measure
+from termloom.scaling.workspace import (
+    Store,
+    broadcast_limit,
+    materialize,
+    materialize_as_table,
+    measure,
+)
 
 ROW_SCHEMA = "term_id bigint, values array<double>"
 
@@ -27,9 +33,9 @@ class TermMatrix(ABC):
     width: int
 
     @staticmethod
-    def of_rows(rows: DataFrame, width: int) -> "TermMatrix":
+    def of_rows(rows: DataFrame, width: int, store: Store = materialize) -> "TermMatrix":
         """Compute a matrix from ``(term_id, values)`` rows."""
-        size = measure(rows.select(F.col("term_id").cast("long"), "values"))
+        size = measure(rows.select(F.col("term_id").cast("long"), "values"), store)
         if size.fits:
             return SmallTermMatrix(rows.sparkSession, TermBlock.of(size.table.toArrow(), width))
         return LargeTermMatrix(size.table, width)
@@ -120,7 +126,8 @@ class SmallTermMatrix(TermMatrix):
         self.spark, self.width, self.block = spark, block.values.shape[1], block
 
     def rows(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.table(self.block.to_arrow()))
+        rows = pa.table(self.block.to_arrow()) if len(self.block.terms) else []
+        return self.spark.createDataFrame(rows, ROW_SCHEMA)
 
     def map_blocks(self, convert: Callable[[TermBlock], np.ndarray]) -> TermMatrix:
         return TermMatrix.of_block(self.spark, TermBlock(self.block.terms, convert(self.block)))
@@ -147,7 +154,8 @@ class LargeTermMatrix(TermMatrix):
 
     def map_blocks(self, convert: Callable[[TermBlock], np.ndarray]) -> TermMatrix:
         converted = self._per_block(lambda b: TermBlock(b.terms, convert(b)).to_arrow(), ROW_SCHEMA)
-        return TermMatrix.of_rows(converted, convert(TermBlock.sum_of([], self.width)).shape[1])
+        width = convert(TermBlock.sum_of([], self.width)).shape[1]
+        return TermMatrix.of_rows(converted, width, materialize_as_table)
 
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         def numbers(block: TermBlock) -> pa.RecordBatch:

@@ -55,14 +55,14 @@ def frequent_terms(tokenized: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"),
         F.count("*").alias("n_tokens"),
     )
-    merged = groups.agg(
+    # Unlike a whole-table aggregate, a group gives no row for an empty corpus.
+    merged = groups.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_tokens").alias("n_tokens"),
     )
     commonest = F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")
     return (
-        merged.where(F.col("n_tokens") > 0)
-        .select(F.inline(commonest).alias("term", "approx_count"), "n_tokens")
+        merged.select(F.inline(commonest).alias("term", "approx_count"), "n_tokens")
         .where(F.col("approx_count") >= min_share * F.col("n_tokens"))
         .withColumn("is_stop_word", is_stop_word(F.col("term")))
     )

@@ -17,6 +17,8 @@ BROADCAST_LIMIT_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 WORD_BYTES = 8
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all machines can reach; only a local session may go without one."""
@@ -47,11 +49,24 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def materialize_with(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_as_table(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into Parquet files in the shared folder.
+
+    A checkpoint inherits Spark's estimate of its size, and a join multiplies two estimates. Where
+    an iteration joins its own results, that number grows until planning stalls; files reset it.
+    """
+    path = new_folder(table.sparkSession, "table")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def materialize_with(
+    table: DataFrame, store: Store = materialize, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``table`` and take whole-table aggregates from the same pass."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    return materialize(table.observe(observation, *named)), observation.get
+    return store(table.observe(observation, *named)), observation.get
 
 
 @dataclass(frozen=True)
@@ -68,10 +83,10 @@ class Measured:
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
 
-def measure(table: DataFrame) -> Measured:
+def measure(table: DataFrame, store: Store = materialize) -> Measured:
     """Materialize ``table``, counting its rows and bytes on the way."""
     row_bytes = WORD_BYTES + _bytes_of(F.struct("*"), table.schema)
-    stored, totals = materialize_with(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
+    stored, totals = materialize_with(table, store, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
     return Measured(stored, totals["n_rows"], totals["n_bytes"] or 0)
 
 

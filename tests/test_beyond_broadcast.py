@@ -1,0 +1,17 @@
+"""Results stay the same when side tables and models are too large to broadcast."""
+
+import pytest
+
+from tests.brute_force import CHECKED
+from tests.helpers import as_if_large, assert_same_rows, run_sql
+from tests.stated import STATED
+
+
+@pytest.mark.parametrize("job", [*STATED, *CHECKED], ids=lambda job: job.__name__)
+def test_job_without_broadcasts(spark, awkward_dir, job):
+    with as_if_large(spark):
+        found = job(spark, awkward_dir).toArrow()
+    if job in STATED:
+        assert_same_rows(found, run_sql(awkward_dir, STATED[job]))
+    else:
+        CHECKED[job](found.to_pandas(), awkward_dir)

@@ -1,0 +1,12 @@
+"""Every estimate and learned model holds up against a brute-force computation."""
+
+import pytest
+
+from tests.brute_force import CHECKED
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("job", CHECKED, ids=lambda job: job.__name__)
+def test_job_passes_its_check(spark, request, job, folder):
+    data_dir = request.getfixturevalue(folder)
+    CHECKED[job](job(spark, data_dir).toArrow().to_pandas(), data_dir)

@@ -1,0 +1,19 @@
+"""Every job runs on empty tables, as it would on the first day of a new corpus."""
+
+import pytest
+
+from termloom.queries import text
+from tests.brute_force import CHECKED
+from tests.helpers import assert_same_rows, run_sql, tuples
+from tests.stated import STATED
+
+
+@pytest.mark.parametrize("job", STATED, ids=lambda job: job.__name__)
+def test_stated_job(spark, empty_dir, job):
+    assert_same_rows(job(spark, empty_dir).toArrow(), run_sql(empty_dir, STATED[job]))
+
+
+@pytest.mark.parametrize("job", CHECKED, ids=lambda job: job.__name__)
+def test_estimate_or_model(spark, empty_dir, job):
+    expected = [("all", "", 0, 0, 0)] if job is text.approx_distinct_terms else []
+    assert tuples(job(spark, empty_dir)) == expected
