@@ -30,19 +30,3 @@ def length(array: ColumnOrName) -> Column:
 def spaced(array: ColumnOrName) -> Column:
     """Render an array's elements with single spaces between; a null array gives ``""``."""
     return F.concat_ws(" ", or_empty(array).cast("array<string>"))
-
-
-def map_runs(keys: Column, emit: Callable[[Column, Column], Column]) -> Column:
-    """Give ``emit(start, size)`` for each run of equal neighbors in ``keys``; starts count from 0."""
-
-    def from_starts(bound: Column, starts: Column) -> Column:
-        return F.transform(
-            starts,
-            lambda start, i: emit(start, F.coalesce(F.get(starts, i + 1), F.size(bound)) - start),
-        )
-
-    def from_keys(bound: Column) -> Column:
-        changes = F.transform(bound, lambda key, i: F.when(~key.eqNullSafe(F.get(bound, i - 1)), i))
-        return let(F.array_compact(changes), lambda starts: from_starts(bound, starts))
-
-    return let(keys, from_keys)

@@ -2,23 +2,58 @@
 
 ``pairs`` is the stored form: a flat list of term id, count, term id, count. ``cells`` is the
 working form: a list of ``(term_id, tf)`` structs with distinct, ascending ids.
+
+Spark cannot group the elements of an array, and its interpreted array lambdas take several times
+longer to imitate that than NumPy takes on an Arrow batch. So the two conversions that group are
+vectorized functions, and the rest stay in the JVM.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import ColumnOrName, let, map_runs, or_empty
+from termloom.functions.arrays import ColumnOrName, let, or_empty
+from termloom.functions.batches import list_offsets, to_lists, without_null_elements
 
+CELLS_TYPE = "array<struct<term_id: int, tf: bigint>>"
 LARGEST_STORED_COUNT = 2**31 - 1
 
 
 def count_ids(term_ids: ColumnOrName) -> Column:
     """Count a sequence of term ids into pairs by ascending id; a null sequence is empty."""
 
-    def pairs(ids: Column) -> Column:
-        return F.flatten(map_runs(ids, lambda start, size: F.array(ids[start], size)))
+    @F.arrow_udf("array<int>")
+    def counted_ids(lists: pa.Array) -> pa.Array:
+        lists = without_null_elements(lists)
+        keys = _sort_keys(np.diff(list_offsets(lists)), pc.list_flatten(lists).to_numpy())
+        keys, counts = np.unique(keys, return_counts=True)
+        offsets, ids = _from_sort_keys(keys, len(lists))
+        return to_lists(2 * offsets, np.column_stack([ids, counts.astype(np.int32)]).ravel())
+
+    return counted_ids(term_ids)
+
+
+def to_cells(pairs: ColumnOrName) -> Column:
+    """Turn pairs in any order into cells.
 
-    return let(F.sort_array(or_empty(term_ids)), pairs)
+    An odd last element is ignored, and the counts of a repeated id are added up.
+    """
+
+    @F.arrow_udf(CELLS_TYPE)
+    def summed_cells(lists: pa.Array) -> pa.Array:
+        bounds = list_offsets(lists)
+        n_pairs, is_odd = np.divmod(np.diff(bounds), 2)
+        numbers = np.delete(pc.list_flatten(lists).to_numpy(), bounds[1:][is_odd == 1] - 1)
+        keys = _sort_keys(n_pairs, numbers[::2])
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        offsets, ids = _from_sort_keys(keys[order[firsts]], len(lists))
+        sums = np.add.reduceat(numbers[1::2][order], firsts, dtype=np.int64)
+        return to_lists(offsets, pa.StructArray.from_arrays([ids, sums], ["term_id", "tf"]))
+
+    return summed_cells(pairs)
 
 
 def stored_entries(pairs: ColumnOrName) -> Column:
@@ -33,20 +68,6 @@ def stored_entries(pairs: ColumnOrName) -> Column:
     return let(or_empty(pairs), entries)
 
 
-def to_cells(pairs: ColumnOrName) -> Column:
-    """Turn pairs in any order into cells, adding up the counts of a repeated id."""
-
-    def merge(entries: Column) -> Column:
-        def merged_run(start: Column, size: Column) -> Column:
-            return cell(entries[start]["term_id"], total_count(F.slice(entries, start + 1, size)))
-
-        ids = entries["term_id"]
-        all_distinct = F.size(F.array_distinct(ids)) == F.size(entries)
-        return F.when(all_distinct, entries).otherwise(map_runs(ids, merged_run))
-
-    return let(F.sort_array(stored_entries(pairs)), merge)
-
-
 def to_pairs(cells: ColumnOrName) -> Column:
     """Turn cells into pairs. A count beyond 32 bits is split over pairs that readers add up."""
 
@@ -79,6 +100,17 @@ def total_count(cells: ColumnOrName) -> Column:
 def render_cells(cells: ColumnOrName, separator: str = ":") -> Column:
     """Render cells as text, such as ``0:3 7:1``."""
     rendered = F.transform(
-        cells, lambda entry: F.concat_ws(separator, entry["term_id"], entry["tf"])
+        cells, lambda entry: F.concat(entry["term_id"], F.lit(separator), entry["tf"])
     )
-    return F.concat_ws(" ", rendered)
+    return F.array_join(rendered, " ")
+
+
+def _sort_keys(sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Put each id's row above it in one non-negative number, so one sort orders a whole batch."""
+    return (np.repeat(np.arange(len(sizes)), sizes) << 32) + ids + 2**31
+
+
+def _from_sort_keys(keys: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each row starts among sorted keys, and the keys' ids."""
+    rows, shifted_ids = np.divmod(keys, 2**32)
+    return rows.searchsorted(np.arange(n_rows + 1)), (shifted_ids - 2**31).astype(np.int32)

@@ -11,12 +11,15 @@ STOP_WORDS = tuple(
     "that the their then there these they this to was will with".split()
 )
 
-# Quantifiers are possessive: backtracking through a long run like 1,0,1,... overflows the stack.
-MARKUP = r"</?[A-Za-z][^<>]*+>|\[\[:?Category:"
+TAG = r"</?[A-Za-z][^<>]*>"
+CATEGORY_LINK_START = r"\[\[:?Category:"
 WORD_CHARACTER = r"[a-z[0-9\x{df}-\x{f6}\x{f8}-\x{1fff}\x{ac00}-\x{d7af}]]"
-WORD = rf"{WORD_CHARACTER}++(?:['.@&]{WORD_CHARACTER}++|[-_/,][0-9]{WORD_CHARACTER}*+)*+"
+# The group is possessive: backtracking through a long run like 1,0,1,... overflows the stack.
+WORD = rf"{WORD_CHARACTER}+(?:['.@&]{WORD_CHARACTER}+|[-_/,][0-9]{WORD_CHARACTER}*)*+"
 KANA_OR_IDEOGRAPH = r"[\x{3040}-\x{9fff}]"
-NON_WHITESPACE = r"[^ \t\n\x0B\f\r]++"
+# Spaces and plain words are nearly all of a text, so they are settled before the general cases.
+TOKEN = rf"(?! )(?:[a-z]+(?= )|{WORD}|{KANA_OR_IDEOGRAPH})"
+NON_WHITESPACE = r"\S+"
 
 
 def markup_tokens(text: ColumnOrName) -> Column:
@@ -25,8 +28,8 @@ def markup_tokens(text: ColumnOrName) -> Column:
     Apostrophes, hosts, e-mail addresses and numbers stay whole; Chinese and Japanese are split by
     character. A null text has no tokens.
     """
-    plain = F.lower(F.regexp_replace(text, MARKUP, " "))
-    return or_empty(F.regexp_extract_all(plain, F.lit(f"{WORD}|{KANA_OR_IDEOGRAPH}"), 0))
+    plain = F.regexp_replace(F.regexp_replace(text, TAG, " "), CATEGORY_LINK_START, " ")
+    return or_empty(F.regexp_extract_all(F.lower(plain), F.lit(TOKEN), 0))
 
 
 def whitespace_tokens(text: ColumnOrName) -> Column:

@@ -83,7 +83,10 @@ def for_each_variant(
         counts = materialize(count(tokens))
         content = counts.where(~is_stop_word(F.col("term")))
         siblings = [variant for variant in variants if variant.stems == stems]
-        jobs = [partial(job, v, tokens, content if v.drops_stop_words else counts) for v in siblings]
+        jobs = [
+            partial(job, variant, tokens, content if variant.drops_stop_words else counts)
+            for variant in siblings
+        ]
         return list(zip(siblings, concurrently(spark, *jobs)))
 
     kinds = sorted({variant.stems for variant in variants})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from termloom.operators.matrix import positive
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.ranking import top_per_group
+from termloom.scaling.ranking import rounded, top_per_group
 from termloom.scaling.workspace import concurrently, materialize_with
 
 # Scores that agree to this many decimals are tied.
@@ -20,10 +20,11 @@ def term_cooccurrence(encoded: DataFrame, reach: int = 2, min_occurrences: int =
     """
     places = encoded.select("term_ids", F.posexplode("term_ids").alias("position", "one"))
     following = [F.get("term_ids", F.col("position") + gap) for gap in range(1, reach + 1)]
+    lower, higher = F.least("one", "other"), F.greatest("one", "other")
     pairs = (
         places.select("one", F.explode(F.array(*following)).alias("other"))
         .where(F.col("one") != F.col("other"))
-        .groupBy(F.least("one", "other").alias("term_a"), F.greatest("one", "other").alias("term_b"))
+        .groupBy(lower.alias("term_a"), higher.alias("term_b"))
         .agg(F.count("*").alias("n_occurrences"))
     )
     pairs, totals = materialize_with(pairs, n=F.sum("n_occurrences"))
@@ -99,6 +100,6 @@ def _excess() -> Column:
 
 
 def _best_terms(counts: DataFrame, score: Column, name: str, n: int) -> DataFrame:
-    order = [F.round(name, SCORE_DECIMALS).desc(), F.col("term")]
+    order = [rounded(name, SCORE_DECIMALS).desc(), F.col("term")]
     ranked = top_per_group(counts.withColumn(name, score), "category", order, n, "term_rank")
     return ranked.select("category", "term_rank", "term", "n_docs", name)

@@ -23,7 +23,7 @@ def link_rows(pages: DataFrame, *keys: str) -> DataFrame:
 
 def category_sizes(pages: DataFrame) -> DataFrame:
     """Count the records, distinct pages and distinct named authors of each category."""
-    members = pages.select("doc_id", "author", F.explode(category_names("record")).alias("category"))
+    members = pages.withColumn("category", F.explode(category_names("record")))
     return members.groupBy("category").agg(
         F.count("*").alias("n_records"),
         F.count_distinct("doc_id").alias("n_pages"),

@@ -49,7 +49,8 @@ def sound_entries(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, entries_by_id: Lookup) -> DataFrame:
     """Give each ``line`` that yields no sound entry, with a ``reason``: malformed or ambiguous."""
     reason = F.when(F.col("term_id").isNull(), "malformed").otherwise("ambiguous")
-    return entries_by_id.join(parse_lines(lines), "left_anti").select("line", reason.alias("reason"))
+    rejected = entries_by_id.join(parse_lines(lines), "left_anti")
+    return rejected.select("line", reason.alias("reason"))
 
 
 def drift(saved: DataFrame, frequencies: DataFrame, min_df: int = MIN_DF) -> DataFrame:

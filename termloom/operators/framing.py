@@ -87,8 +87,8 @@ def _merge_runs(runs: DataFrame, place: Column) -> DataFrame:
     merged = runs.groupBy("file_name", place.alias("place")).agg(
         *(F.sum(total).alias(total) for total in totals), F.array_join(in_order, "").alias("ends")
     )
-    crossing = count_literal("ends", OPEN + CLOSE)
-    return merged.withColumns({"n_pages": F.col("n_pages") + crossing, "ends": _ends(F.col("ends"))})
+    with_crossing = F.col("n_pages") + count_literal("ends", OPEN + CLOSE)
+    return merged.withColumns({"n_pages": with_crossing, "ends": _ends(F.col("ends"))})
 
 
 def _cut_spans(pieces: DataFrame) -> DataFrame:

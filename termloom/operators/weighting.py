@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import let
 from termloom.operators.matrix import column_frequencies, positive
 from termloom.scaling.lookup import Lookup
+from termloom.scaling.ranking import rounded
 from termloom.scaling.workspace import materialize_with
 
 # Weights that agree to this many decimals are tied, whatever order they were summed in.
@@ -62,7 +63,7 @@ def top_terms(weighted: DataFrame, n: int) -> DataFrame:
     """Give each document's ``n`` heaviest terms. They are sorted within the row, not shuffled."""
 
     def sortable(term_id: Column, weight: Column) -> Column:
-        lightness = -F.round(weight, TIE_DECIMALS)
+        lightness = -rounded(weight, TIE_DECIMALS)
         return F.struct(lightness, term_id.alias("term_id"), weight.alias("weight"))
 
     terms = F.filter(F.zip_with("term_ids", "weights", sortable), lambda term: term["weight"] > 0)

@@ -63,7 +63,10 @@ class Lookup:
         row stays, and a null array gives an empty one. The table's keys must be unique.
         """
         if self.size.fits:
-            return rows.withColumn(into, self._translated(F.col(keys), value, keep_misses))
+            # Exploding one element changes no row, but keeps the expression behind `keys` out of
+            # the Python call, where Spark may repeat it and cannot plan nested lambdas.
+            computed = rows.withColumn(keys, F.explode(F.array(keys)))
+            return computed.withColumn(into, self._translated(F.col(keys), value, keep_misses))
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         elements = numbered.select("_row", F.posexplode(keys).alias("_position", self.key))
         in_order = F.sort_array(F.collect_list(F.struct("_position", value)))[value]

@@ -52,6 +52,12 @@ def running_total(
     return numbered.withColumn(name, before + F.sum(value).over(so_far))
 
 
+def rounded(score: Column | str, decimals: int) -> Column:
+    """Return a sort key under which scores that agree to ``decimals`` places are tied."""
+    value = F.col(score) if isinstance(score, str) else score
+    return F.floor(value * 10.0**decimals + 0.5)
+
+
 def top_per_group(table: DataFrame, group: str, order: Order, n: int, name: str) -> DataFrame:
     """Keep each group's first ``n`` rows, ranked from 1 in column ``name``.
 

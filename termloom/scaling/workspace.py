@@ -105,10 +105,20 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return word + F.coalesce(content, F.lit(0))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small file scan; a large scan is left unshuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+def spread(scan: DataFrame, uneven: bool = False) -> DataFrame:
+    """Give every core a share of a small scan before costly work; a large one is not shuffled.
+
+    Even with a task per core, a few large files or row groups can leave most tasks idle. Unless
+    the scan is known to be ``uneven``, its rows per task are counted, which reads no column.
+    """
+    cores, n_tasks = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if n_tasks > 2 * cores:
+        return scan
+    if 2 * n_tasks > cores and not uneven:
+        sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+        if max(sizes, default=0) * cores < 2 * sum(sizes):
+            return scan
+    return scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
