@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import or_empty
 from termloom.learning.labels import Labels
-from termloom.learning.sparse import first_best, one_hot, pick, reciprocal
+from termloom.learning.sparse import first_best, pick, reciprocal
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums
 
 # Cosines this close to the greatest are tied, and the lowest cluster id wins.
 COSINE_TIE = 1e-12
@@ -102,8 +102,8 @@ def member_sums(vectors: SparseVectors, centroids: Centroids) -> tuple[TermMatri
     if not k:
         return centroids.matrix, np.zeros(0)
 
-    def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-        return batch.weighted_sums(one_hot(nearest(batch, batch.scores())[0], k))
+    def work(batch: Batch) -> Sums:
+        return batch.group_sums(nearest(batch, batch.scores())[0], k)
 
     return vectors.sum_by_term(centroids.matrix, work, k)
 

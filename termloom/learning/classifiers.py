@@ -3,7 +3,6 @@
 Each distinct pair of document and non-null category is one training example.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,20 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.learning.descent import Point, minimize
 from termloom.learning.labels import Labels
 from termloom.learning.sparse import first_best, pick
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums, side_by_side
 from termloom.scaling.workspace import concurrently
 
-log = logging.getLogger(__name__)
-
 # Scores this close to the best are tied, and the first category by name wins.
 SCORE_TIE = 1e-9
-# Intercepts bend the loss far more than a term of a unit vector does, so they take shorter steps.
-INTERCEPT_STEP = 0.03
-# A step may raise the loss, but not above the worst of this many earlier ones.
-LOSS_MEMORY = 8
 
 
 @dataclass(frozen=True)
@@ -83,10 +77,9 @@ def fit_naive_bayes(counts: SparseVectors, smoothing: float = 1.0) -> LinearMode
     Unlabelled documents add their terms to the vocabulary that is smoothed over.
     """
     categories = _categories(counts)
-    names, k = categories.values, len(categories)
-    if not k:
+    if not len(categories):
         return _untrained(categories)
-    sums, sizes = counts.sum_by_term(None, lambda b: b.weighted_sums(_examples(b, names)), k)
+    sums, sizes = _sums_by_category(counts, categories)
     totals = sums.total(lambda values: (values + smoothing).sum(axis=0))
     weights = sums.map_rows(lambda values: np.log((values + smoothing) / totals))
     return LinearModel(categories, weights, np.log(sizes / sizes.sum()))
@@ -100,68 +93,71 @@ def fit_logistic(
 ) -> LinearModel:
     """Fit a multinomial logistic model to vectors that have a nullable ``categories`` array.
 
-    It minimizes the mean negative log-likelihood plus ``penalty`` times the squared weights, by
-    gradient steps of Barzilai-Borwein length: one pass each, and no history of large matrices. The
+    It minimizes the mean negative log-likelihood plus ``penalty`` times the squared weights. The
     penalty bounds how far the optimum can be, and the search stops within ``tolerance`` of it.
     """
     labelled = vectors.with_table(vectors.table.where(F.col("categories").isNotNull()))
-    model = _untrained(_categories(labelled))
-    if not len(model.categories):
-        return model
-    loss, slope = _loss_and_slope(labelled, model, penalty)
-    losses, step = [loss], 1 / (8 * penalty)
-    for _ in range(max_iterations):
-        steepness = _inner(slope, slope)
-        if np.sqrt(steepness) <= 2 * penalty * tolerance:
-            return model
-        trial = LinearModel(
-            model.categories,
-            model.weights.mixed(1.0, slope.weights, -step),
-            model.intercepts - step * INTERCEPT_STEP * slope.intercepts,
-        )
-        loss, new_slope = _loss_and_slope(labelled, trial, penalty)
-        curvature = (steepness - _inner(slope, new_slope)) / (step * steepness)
-        if loss < max(losses[-LOSS_MEMORY:]):
-            model, slope, step = trial, new_slope, 1 / curvature
-            losses.append(loss)
-        else:
-            step = min(1 / curvature, step / 2)
-    log.warning("The logistic model did not settle within %d iterations", max_iterations)
-    return model
-
-
-def _loss_and_slope(
-    labelled: SparseVectors, model: LinearModel, penalty: float
-) -> tuple[float, LinearModel]:
-    """Return the objective and its gradient, which has the shape of a model."""
-    names, intercepts, k = model.categories.values, model.intercepts, len(model.categories)
-
-    def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
-        examples = _examples(batch, names)
-        n_examples = examples.sum(axis=1, keepdims=True)
-        log_odds = _log_softmax(batch.scores() + intercepts)
-        loss = -(examples * log_odds).sum(axis=1, keepdims=True)
-        errors = n_examples * np.exp(log_odds) - examples
-        return batch.weighted_sums(np.hstack([errors, loss, n_examples]))
-
-    sums, totals = labelled.sum_by_term(model.weights, work, k + 2)
-    loss, n_examples = totals[k:]
-    slopes = model.weights.beside(
-        sums, lambda both: 2 * penalty * both[:, :k] + both[:, k : 2 * k] / n_examples
-    )
-    objective = loss / n_examples + penalty * model.weights.squared_lengths().sum()
-    return objective, LinearModel(model.categories, slopes, totals[:k] / n_examples)
-
-
-def _inner(one: LinearModel, other: LinearModel) -> float:
-    of_weights = one.weights.column_products(other.weights).sum()
-    return of_weights + INTERCEPT_STEP * one.intercepts @ other.intercepts
+    categories = _categories(labelled)
+    if len(categories) < 2:
+        return _untrained(categories)
+    loss = _LogisticLoss(labelled, categories, penalty)
+    start = Point(TermMatrix.zeros(vectors.spark, len(categories)), np.zeros(len(categories)))
+    first_step, flat_slope = 1 / (8 * penalty), 2 * penalty * tolerance
+    return loss.model(minimize(loss.with_slope, start, first_step, flat_slope, max_iterations))
+
+
+class _LogisticLoss:
+    """The penalized loss, in coordinates that make the search short.
+
+    Documents are measured from their mean, which frees the intercepts from the weights. Intercepts
+    are measured from the log priors, in units that bend the loss about as much as a weight does.
+    """
+
+    def __init__(self, labelled: SparseVectors, categories: Labels, penalty: float):
+        self.labelled, self.categories, self.penalty = labelled, categories, penalty
+        sums, sizes = _sums_by_category(labelled, categories)
+        self.n_examples = n_examples = sizes.sum()
+        self.mean = sums.map_rows(lambda values: values.sum(axis=1, keepdims=True) / n_examples)
+        self.priors = sizes / n_examples
+        self.units = np.sqrt(4 * penalty / self.priors)
+
+    def model(self, point: Point) -> LinearModel:
+        at_mean = np.log(self.priors) + self.units * point.extras
+        intercepts = at_mean - self.mean.inner_products(point.matrix)[0]
+        return LinearModel(self.categories, point.matrix, intercepts)
+
+    def with_slope(self, point: Point) -> tuple[float, Point]:
+        names, k, intercepts = self.categories.values, len(self.units), self.model(point).intercepts
+        n_examples, penalty = self.n_examples, self.penalty
+
+        def work(batch: Batch) -> Sums:
+            examples = _examples(batch, names) / n_examples
+            log_odds = _log_softmax(batch.scores() + intercepts)
+            errors = examples.sum(axis=1, keepdims=True) * np.exp(log_odds) - examples
+            loss = np.array([-(examples * log_odds).sum()])
+            return side_by_side(batch.weighted_sums(errors), batch.counts_only(loss))
+
+        sums, totals = self.labelled.sum_by_term(point.matrix, work, k + 1)
+
+        def slopes(rows: np.ndarray) -> np.ndarray:
+            mean, weights, errors, _ = np.hsplit(rows, [1, 1 + k, 1 + 2 * k])
+            return 2 * penalty * weights + errors - mean * totals[:k]
+
+        by_term = TermMatrix.joined(self.mean, point.matrix, sums).map_rows(slopes)
+        objective = totals[k] + penalty * point.matrix.squared_lengths().sum()
+        return objective, Point(by_term, self.units * totals[:k])
 
 
 def _categories(vectors: SparseVectors) -> Labels:
     return Labels.of(vectors.table.select(F.explode("categories").alias("category")), "category")
 
 
+def _sums_by_category(vectors: SparseVectors, categories: Labels) -> tuple[TermMatrix, np.ndarray]:
+    """Return the sum of each category's example vectors, and their number."""
+    names = categories.values
+    return vectors.sum_by_term(None, lambda b: b.weighted_sums(_examples(b, names)), len(names))
+
+
 def _untrained(categories: Labels) -> LinearModel:
     k = len(categories)
     return LinearModel(categories, TermMatrix.zeros(categories.spark, k), np.zeros(k))

@@ -8,7 +8,7 @@ from termloom.learning.centroids import UNASSIGNED, Centroids, member_sums
 from termloom.learning.sparse import one_hot, pick, reciprocal
 from termloom.learning.vectors import Batch, SparseVectors
 from termloom.operators.weighting import TIE_DECIMALS
-from termloom.scaling.ranking import top_per_group
+from termloom.scaling.ranking import rounded, top_per_group
 
 # Mean distances below this are noise between copies of one vector.
 NO_DISTANCE = 1e-12
@@ -18,7 +18,7 @@ def top_terms(vectors: SparseVectors, centroids: Centroids, n: int = 10) -> Data
     """Give each cluster's size and its ``n`` terms with the greatest ``mean_weight``."""
     sums, sizes = member_sums(vectors, centroids)
     means = centroids.clusters.to_cells(sums.scaled(reciprocal(sizes))).where(F.col("weight") > 0)
-    order = [F.round("weight", TIE_DECIMALS).desc(), F.col("term_id")]
+    order = [rounded("weight", TIE_DECIMALS).desc(), F.col("term_id")]
     return (
         top_per_group(means, "cluster_id", order, n, "term_rank")
         .withColumnRenamed("weight", "mean_weight")
@@ -28,7 +28,7 @@ def top_terms(vectors: SparseVectors, centroids: Centroids, n: int = 10) -> Data
 
 def exemplars(vectors: SparseVectors, centroids: Centroids, n: int = 5) -> DataFrame:
     """Give each cluster's ``n`` documents that are most similar to the mean of its members."""
-    order = [F.round("similarity", TIE_DECIMALS).desc(), F.col("doc_id")]
+    order = [rounded("similarity", TIE_DECIMALS).desc(), F.col("doc_id")]
     best = top_per_group(member_scores(vectors, centroids), "cluster_id", order, n, "doc_rank")
     return best.select("cluster_id", "doc_rank", "doc_id", "similarity")
 

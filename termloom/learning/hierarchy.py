@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from termloom.learning.sparse import one_hot, pick, random_rows, reciprocal
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def fit_tree(
     At each split, at most a ``tolerance`` share of the documents is nearer the other child's mean.
     """
     sums, sizes = vectors.sum_by_term(
-        None, lambda batch: batch.weighted_sums(one_hot(np.ones(len(batch.rows)), 2)), 2
+        None, lambda batch: batch.group_sums(np.ones(len(batch.rows), int), 2), 2
     )
     no_cuts = Cuts(sums.map_rows(lambda values: values[:, :0]), np.empty(0))
     tree = ClusterTree(no_cuts, sums.scaled(reciprocal(sizes)), sizes)
@@ -97,7 +97,9 @@ def _descend(heights: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return node
 
 
-def _principal_cuts(vectors: SparseVectors, tree: ClusterTree, nodes: np.ndarray, seed: int) -> Cuts:
+def _principal_cuts(
+    vectors: SparseVectors, tree: ClusterTree, nodes: np.ndarray, seed: int
+) -> Cuts:
     """Cut each node through its mean, across the direction in which it varies most."""
     thresholds = tree.cuts.thresholds
 
@@ -107,7 +109,7 @@ def _principal_cuts(vectors: SparseVectors, tree: ClusterTree, nodes: np.ndarray
     def sharpen(normals: TermMatrix) -> TermMatrix:
         centers = through_means(normals)
 
-        def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        def work(batch: Batch) -> Sums:
             above, heights = np.split(batch.scores(), [len(thresholds)], axis=1)
             offsets = (heights - centers) * (_descend(above, thresholds)[:, None] == nodes)
             return batch.weighted_sums(offsets)[0], (offsets**3).sum(axis=0)
@@ -138,11 +140,11 @@ def _regroup(
     new, old = cuts.thresholds, (earlier or cuts).thresholds
     nodes, width = np.arange((len(new) + 1) // 2, len(new) + 1), 2 * (len(new) + 1)
 
-    def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def work(batch: Batch) -> Sums:
         heights = batch.scores()
         leaf, old_leaf = _descend(heights, new), _descend(heights[:, -len(old) :], old)
         moved = (leaf != old_leaf)[:, None] & (leaf[:, None] // 2 == nodes)
-        return batch.weighted_sums(np.hstack([one_hot(leaf, width), moved]))
+        return side_by_side(batch.group_sums(leaf, width), batch.counts_only(moved.sum(axis=0)))
 
     model = cuts.normals.beside(earlier.normals) if earlier else cuts.normals
     sums, totals = vectors.sum_by_term(model, work, width + len(nodes))

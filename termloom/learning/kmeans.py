@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.learning.sparse import first_best, one_hot, pick, reciprocal
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ class Clustering:
     means: Means
 
     def assign(self, vectors: SparseVectors) -> DataFrame:
-        """Give ``(k, doc_id, cluster_id, distance)``: the squared distance to the cluster's mean."""
+        """Give ``(k, doc_id, cluster_id)`` and the squared ``distance`` to the cluster mean."""
         ks, old, new = self.ks, self.dividers.offsets, self.means.offsets
 
         def work(batch: Batch) -> dict:
@@ -102,7 +102,7 @@ def _starting_points(vectors: SparseVectors, ks: tuple[int, ...], seed: int | No
     firsts = copies.agg(F.min("doc_id").alias("doc_id")).orderBy(order).limit(max(ks))
     ids = [row["doc_id"] for row in firsts.collect()]
 
-    def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def work(batch: Batch) -> Sums:
         places = np.array([ids.index(doc_id) for doc_id in batch.columns["doc_id"].to_pylist()])
         return batch.weighted_sums(np.hstack([one_hot(places, k) for k in ks]))
 
@@ -119,11 +119,11 @@ def _iterate(
     """
     offsets, width = [means.offsets for means in history], sum(ks)
 
-    def work(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def work(batch: Batch) -> Sums:
         labels = [first_best(run, DISTANCE_TIE) for run in _closeness(batch, ks, *offsets)]
         before, after = labels[: len(ks)], labels[-len(ks) :]
-        moved = np.not_equal(before, after).T
-        return batch.weighted_sums(np.hstack([*map(one_hot, after, ks), moved]))
+        moved = batch.counts_only(np.not_equal(before, after).sum(axis=1))
+        return side_by_side(*map(batch.group_sums, after, ks), moved)
 
     model = history[0].matrix if len(history) == 1 else history[0].matrix.beside(history[1].matrix)
     sums, totals = vectors.sum_by_term(model, work, width + len(ks))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.batches import matrix_to_lists
 from termloom.learning.sparse import random_rows
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +70,7 @@ def latent_space(
     """
     width = components + EXTRA_DIRECTIONS
 
-    def from_random(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def from_random(batch: Batch) -> Sums:
         return batch.weighted_sums(batch.rows.times(random_rows(batch.rows.terms, width, seed)))
 
     image, _ = vectors.sum_by_term(None, from_random, width)
@@ -102,6 +102,6 @@ def _strongest(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _orthonormal(matrix: TermMatrix) -> TermMatrix:
-    """Orthonormalize through the small Gram matrix; a second time removes the error of the first."""
+    """Orthonormalize through the small Gram matrix; a second time removes the first's error."""
     energies, directions = _strongest(matrix.total(lambda values: values.T @ values))
     return matrix.map_rows(lambda values: values @ (directions / np.sqrt(energies)))

@@ -1,6 +1,6 @@
 """NumPy arithmetic on the one batch of documents that a task holds at a time."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from termloom.functions.batches import list_offsets, matrix_to_lists
 
 # Dense work is done in pieces of about this many numbers, which stay in the processor's cache.
 CACHE_NUMBERS = 1 << 17
+PACKED_SCHEMA = "shard bigint, terms binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,7 @@ class SparseRows:
     @classmethod
     def of(cls, documents: pa.RecordBatch | pa.Table) -> "SparseRows":
         """Read the ``term_ids`` and ``weights`` columns of a batch."""
-        ids = pc.list_flatten(documents["term_ids"]).to_numpy()
-        terms, columns = np.unique(ids, return_inverse=True)
+        terms, columns = distinct_and_places(pc.list_flatten(documents["term_ids"]).to_numpy())
         values = pc.list_flatten(documents["weights"]).to_numpy()
         return cls(list_offsets(documents["term_ids"]), columns, values, terms)
 
@@ -59,6 +59,12 @@ class SparseRows:
             product[rows] = (self.values[cells][:, None] @ gathered)[:, 0]
         return product
 
+    def sums_by_label(self, labels: np.ndarray, width: int) -> np.ndarray:
+        """Add up the rows of each label, as one column per label; a negative label is skipped."""
+        slots = self.columns * (width + 1) + np.repeat(labels.clip(-1) + 1, np.diff(self.offsets))
+        sums = np.bincount(slots, self.values, len(self.terms) * (width + 1))
+        return sums.reshape(-1, width + 1)[:, 1:]
+
     def transposed(self) -> "SparseRows":
         """Return the matrix with one row per term."""
         order = np.argsort(self.columns)
@@ -83,31 +89,77 @@ class TermBlock:
         return cls(terms[order], values[order])
 
     @classmethod
-    def sum_of(cls, blocks: Sequence["TermBlock"], width: int) -> "TermBlock":
-        """Add blocks that may cover different terms."""
-        if len(blocks) == 1:
-            return blocks[0]
-        terms = np.unique(np.concatenate([np.empty(0, np.int64), *(b.terms for b in blocks)]))
-        values = np.zeros((len(terms), width))
+    def empty(cls, width: int) -> "TermBlock":
+        """Return a block without any terms."""
+        return cls(np.empty(0, np.int64), np.empty((0, width)))
+
+    @classmethod
+    def sum_of(cls, blocks: Iterable["TermBlock"], width: int) -> "TermBlock":
+        """Add blocks that may cover different terms, holding only one of them at a time."""
+        total = cls.empty(width)
         for block in blocks:
-            values[np.searchsorted(terms, block.terms)] += block.values
-        return cls(terms, values)
+            total = total.plus(block)
+        return total
+
+    def plus(self, other: "TermBlock") -> "TermBlock":
+        """Return the sum of two blocks."""
+        if not len(self.terms):
+            return other
+        terms = all_terms([self, other])
+        return TermBlock(terms, self.rows_for(terms) + other.rows_for(terms))
 
     def rows_for(self, terms: np.ndarray) -> np.ndarray:
-        """Return the rows of the given terms."""
+        """Return the rows of the given terms, which the caller must not change."""
+        if np.array_equal(self.terms, terms):
+            return self.values
         if not len(self.terms):
             return np.zeros((len(terms), self.values.shape[1]))
         slots = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        rows = self.values[slots]
+        rows = self.values.take(slots, axis=0)
         rows[self.terms[slots] != terms] = 0
         return rows
 
+    def pack(self, n_shards: int = 1) -> pa.RecordBatch:
+        """Deal the terms into shards, each one row of bytes that Spark moves without decoding."""
+        shard_of = self.terms % n_shards
+        order = np.argsort(shard_of, kind="stable")
+        shards = np.split(order, shard_of[order].searchsorted(np.arange(1, n_shards)))
+        return pa.record_batch(
+            {
+                "shard": np.arange(n_shards),
+                "terms": [self.terms[rows].astype(np.int64).tobytes() for rows in shards],
+                "values": [self.values.take(rows, axis=0).tobytes() for rows in shards],
+            }
+        )
+
+    @classmethod
+    def unpack(cls, batches: Iterable[pa.RecordBatch], width: int) -> Iterator["TermBlock"]:
+        """Read back the shards that ``pack`` made."""
+        for batch in batches:
+            for terms, values in zip(batch["terms"], batch["values"]):
+                ids = np.frombuffer(terms.as_buffer(), np.int64)
+                yield cls(ids, np.frombuffer(values.as_buffer()).reshape(len(ids), width))
+
     def to_arrow(self) -> pa.RecordBatch:
         """Return the block as ``(term_id, values)`` rows."""
         ids = pa.array(self.terms, pa.int64())
         return pa.record_batch({"term_id": ids, "values": matrix_to_lists(self.values)})
 
 
+def all_terms(blocks: Sequence[TermBlock]) -> np.ndarray:
+    """Return the sorted terms that any of the blocks has."""
+    if all(np.array_equal(block.terms, blocks[0].terms) for block in blocks[1:]):
+        return blocks[0].terms
+    return distinct_and_places(np.concatenate([block.terms for block in blocks]))[0]
+
+
+def distinct_and_places(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the sorted distinct ids and each id's place among them, sorting no repeats."""
+    coded = pa.array(ids).dictionary_encode()
+    distinct, places = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, places[coded.indices.to_numpy()]
+
+
 def random_rows(terms: np.ndarray, width: int, seed: int) -> np.ndarray:
     """Hash each term id to uniform numbers of mean 0 and variance 1, the same in every task."""
     state = (terms.astype(np.uint64)[:, None] << 32) + np.arange(width, dtype=np.uint64)

@@ -6,13 +6,14 @@ the broadcast limit, and as a checkpointed table beyond that. Algorithms need no
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.learning.sparse import TermBlock
+from termloom.learning.sparse import TermBlock, all_terms
 from termloom.scaling.workspace import (
     Store,
     broadcast_limit,
@@ -60,7 +61,24 @@ class TermMatrix(ABC):
     @staticmethod
     def zeros(spark: SparkSession, width: int) -> "TermMatrix":
         """Return a matrix without any rows."""
-        return SmallTermMatrix(spark, TermBlock.sum_of([], width))
+        return SmallTermMatrix(spark, TermBlock.empty(width))
+
+    @staticmethod
+    def joined(*matrices: "TermMatrix") -> "TermMatrix":
+        """Set a few matrices side by side, as the input of one ``total`` or ``map_rows``."""
+        if all(isinstance(matrix, SmallTermMatrix) for matrix in matrices):
+            blocks = [matrix.block for matrix in matrices]
+            terms = all_terms(blocks)
+            values = np.hstack([block.rows_for(terms) for block in blocks])
+            return SmallTermMatrix(matrices[0].spark, TermBlock(terms, values))
+        sides = [m.rows().withColumn("side", F.lit(i)) for i, m in enumerate(matrices)]
+        parts = (
+            f"coalesce(first(if(side = {i}, values, null), true), array_repeat(0D, {m.width}))"
+            for i, m in enumerate(matrices)
+        )
+        values = F.concat(*map(F.expr, parts)).alias("values")
+        rows = reduce(DataFrame.unionByName, sides).groupBy("term_id").agg(values)
+        return LargeTermMatrix(rows, sum(matrix.width for matrix in matrices))
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -76,7 +94,7 @@ class TermMatrix(ABC):
 
     def beside(self, other: "TermMatrix", convert: ArrayFunction = np.asarray) -> "TermMatrix":
         """Append the columns of ``other``, then ``convert`` the joined rows."""
-        return self._joined(other).map_rows(convert)
+        return TermMatrix.joined(self, other).map_rows(convert)
 
     def map_rows(self, convert: ArrayFunction) -> "TermMatrix":
         """Compute new rows, each from its old row."""
@@ -97,27 +115,16 @@ class TermMatrix(ABC):
         """Return each column's squared Euclidean length."""
         return self.total(lambda values: np.einsum("ij,ij->j", values, values))
 
-    def column_products(self, other: "TermMatrix") -> np.ndarray:
-        """Return the inner product of each column with the same column of ``other``."""
-        return self._joined(other).total(lambda both: np.einsum("ij,ij->j", *np.hsplit(both, 2)))
-
     def inner_products(self, other: "TermMatrix") -> np.ndarray:
         """Return the inner product of each column with each column of ``other``."""
-        width = self.width
-        return self._joined(other).total(lambda both: both[:, :width].T @ both[:, width:])
+        width, joined = self.width, TermMatrix.joined(self, other)
+        return joined.total(lambda both: both[:, :width].T @ both[:, width:])
 
     def cells(self) -> DataFrame:
         """Return the matrix as ``(term_id, column, value)`` rows."""
         columns = F.posexplode("values").alias("column", "value")
         return self.rows().select(F.col("term_id").cast("int"), columns)
 
-    def _joined(self, other: "TermMatrix") -> "TermMatrix":
-        sides = {"left": self, "right": other}
-        left, right = (side.rows().toDF("term_id", name) for name, side in sides.items())
-        filled = (F.coalesce(name, F.array_repeat(F.lit(0.0), s.width)) for name, s in sides.items())
-        both = left.join(right, "term_id", "full").withColumn("values", F.concat(*filled))
-        return LargeTermMatrix(both.select("term_id", "values"), self.width + other.width)
-
 
 class SmallTermMatrix(TermMatrix):
     """A matrix within the broadcast limit, held as one block."""
@@ -135,13 +142,6 @@ class SmallTermMatrix(TermMatrix):
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         return summarize(self.block.values)
 
-    def _joined(self, other: TermMatrix) -> TermMatrix:
-        if not isinstance(other, SmallTermMatrix):
-            return super()._joined(other)
-        terms = np.union1d(self.block.terms, other.block.terms)
-        values = np.hstack([self.block.rows_for(terms), other.block.rows_for(terms)])
-        return SmallTermMatrix(self.spark, TermBlock(terms, values))
-
 
 class LargeTermMatrix(TermMatrix):
     """A matrix that stays on the cluster."""
@@ -154,7 +154,7 @@ class LargeTermMatrix(TermMatrix):
 
     def map_blocks(self, convert: Callable[[TermBlock], np.ndarray]) -> TermMatrix:
         converted = self._per_block(lambda b: TermBlock(b.terms, convert(b)).to_arrow(), ROW_SCHEMA)
-        width = convert(TermBlock.sum_of([], self.width)).shape[1]
+        width = convert(TermBlock.empty(self.width)).shape[1]
         return TermMatrix.of_rows(converted, width, materialize_as_table)
 
     def total(self, summarize: ArrayFunction) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termloom.functions.batches import matrix_to_lists
 from termloom.learning.sparse import random_rows, reciprocal
 from termloom.learning.term_matrix import TermMatrix
-from termloom.learning.vectors import Batch, SparseVectors
+from termloom.learning.vectors import Batch, SparseVectors, Sums
 
 # Pseudo-counts for each topic in a document, and for each term in a topic.
 TOPIC_SMOOTHING = 0.05
@@ -55,7 +55,7 @@ def fit_topics(
         totals = sums.total(lambda values: (values[:, :n_topics] + TERM_SMOOTHING).sum(axis=0))
         return sums.map_rows(lambda values: (values[:, :n_topics] + TERM_SMOOTHING) / totals)
 
-    def expected_counts(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    def expected_counts(batch: Batch) -> Sums:
         if batch.model is None:
             batch = replace(batch, model=np.exp(random_rows(batch.rows.terms, n_topics, seed)))
         mixtures, likelihoods = _explain(batch)

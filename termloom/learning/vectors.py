@@ -1,6 +1,8 @@
 """Sparse document vectors, and the two kinds of pass that a model makes over them."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -9,17 +11,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning.sparse import SparseRows, TermBlock
-from termloom.learning.term_matrix import ROW_SCHEMA, SmallTermMatrix, TermMatrix
+from termloom.learning.sparse import PACKED_SCHEMA, SparseRows, TermBlock
+from termloom.learning.term_matrix import ROW_SCHEMA, LargeTermMatrix, SmallTermMatrix, TermMatrix
 from termloom.operators.weighting import fit_and_weigh
-from termloom.scaling.workspace import WORD_BYTES, broadcast_limit, materialize
+from termloom.scaling.workspace import (
+    WORD_BYTES,
+    broadcast_limit,
+    materialize,
+    materialize_as_table,
+)
 
 DOCUMENTS_PER_BLOCK = 4096
 # A task hands on its partial sums whenever they reach this size.
 PARTIAL_SUM_BYTES = 128 * 1024 * 1024
+# Beyond this, the cluster adds up the tasks' sums faster than one process could.
+GATHERED_BYTES = 16 * 1024 * 1024
 # Totals travel with the term sums, under an id that no 32-bit term can have.
 TOTALS_ID = 2**32
 
+Sums = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,10 +50,19 @@ class Batch:
         """Return the inner product of each document with each column of the model."""
         return self.rows.times(self.model)
 
-    def weighted_sums(self, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def weighted_sums(self, coefficients: np.ndarray) -> Sums:
         """Sum the documents once per column of coefficients, and sum the coefficients too."""
         return self.rows.transposed().times(coefficients), coefficients.sum(axis=0)
 
+    def group_sums(self, labels: np.ndarray, width: int) -> Sums:
+        """Sum and count the documents of each label below ``width``, skipping negative labels."""
+        sizes = np.bincount(labels[labels >= 0], minlength=width)
+        return self.rows.sums_by_label(labels, width), sizes.astype(float)
+
+    def counts_only(self, totals: np.ndarray) -> Sums:
+        """Pass on totals that have no sums by term."""
+        return np.zeros((len(self.rows.terms), len(totals))), totals
+
 
 Work = Callable[[Iterable[Batch]], Iterator[pa.RecordBatch]]
 
@@ -93,7 +113,7 @@ class SparseVectors:
     def describe(
         self, model: TermMatrix | None, work: Callable[[Batch], Mapping], schema: str
     ) -> DataFrame:
-        """Replace each document's vector by the columns of ``schema``, keeping its other columns."""
+        """Replace each document's vector by the columns of ``schema``; its other columns stay."""
         kept = self.table.drop("term_ids", "weights").dtypes
 
         def with_kept(batch: Batch) -> dict:
@@ -103,69 +123,47 @@ class SparseVectors:
         return self.apply(model, with_kept, ", ".join([*fields, schema]))
 
     def sum_by_term(
-        self,
-        model: TermMatrix | None,
-        work: Callable[[Batch], tuple[np.ndarray, np.ndarray]],
-        width: int,
+        self, model: TermMatrix | None, work: Callable[[Batch], Sums], width: int
     ) -> tuple[TermMatrix, np.ndarray]:
         """Add up, over all batches, a row of ``width`` numbers per term and one row of totals.
 
-        Every task first adds up its own batches. The tasks' sums are gathered directly if all of
-        them together are sure to fit the broadcast limit, and are otherwise reduced by term.
+        Every task first adds up its own batches. Unless all the tasks' sums together are sure to
+        be small, they are then shuffled in shards of terms and added up there.
         """
+        limit = min(broadcast_limit(self.spark), PARTIAL_SUM_BYTES)
+        n_bytes = (self._term_bound + 1) * (width + 1) * WORD_BYTES
+        shuffled = max(self._n_partitions, 1) * n_bytes > min(limit, GATHERED_BYTES)
+        n_shards = _shard_count(n_bytes, self._n_partitions) if shuffled else 1
 
-        def task_sums(batches: Iterable[Batch]) -> Iterator[TermBlock]:
-            held = []
+        def add_up_task(batches: Iterable[Batch]) -> Iterator[pa.RecordBatch]:
+            held = TermBlock.empty(width)
             for batch in batches:
-                part = TermBlock(np.append(batch.rows.terms, TOTALS_ID), np.vstack(work(batch)))
-                if held and held[0].values.nbytes >= PARTIAL_SUM_BYTES:
-                    yield held.pop()
-                held = [TermBlock.sum_of([*held, part], width)]
-            yield from held
-
-        gather = self._gather_directly if self._sums_fit(width) else self._reduce_by_term
-        return gather(model, task_sums, width)
-
-    def _sums_fit(self, width: int) -> bool:
-        if self.n_terms is None:
-            return False
-        n_bytes = self._n_partitions * (self.n_terms + 1) * (width + 1) * WORD_BYTES
-        return n_bytes <= min(broadcast_limit(self.spark), PARTIAL_SUM_BYTES)
-
-    def _gather_directly(
-        self, model: TermMatrix | None, task_sums: Callable, width: int
-    ) -> tuple[TermMatrix, np.ndarray]:
-        def packed(batches: Iterable[Batch]) -> Iterator[pa.RecordBatch]:
-            for part in task_sums(batches):
-                yield pa.record_batch({"ids": [part.terms.tobytes()], "sums": [part.values.tobytes()]})
-
-        parts = [
-            TermBlock(np.frombuffer(ids, np.int64), np.frombuffer(sums).reshape(-1, width))
-            for ids, sums in self._run(model, packed, "ids binary, sums binary").collect()
-        ]
-        no_totals = TermBlock(np.array([TOTALS_ID]), np.zeros((1, width)))
-        summed = TermBlock.sum_of(parts or [no_totals], width)
-        sums = TermBlock(summed.terms[:-1], summed.values[:-1])
-        return TermMatrix.of_block(self.spark, sums), summed.values[-1]
-
-    def _reduce_by_term(
-        self, model: TermMatrix | None, task_sums: Callable, width: int
-    ) -> tuple[TermMatrix, np.ndarray]:
-        parts = self._run(model, lambda b: (part.to_arrow() for part in task_sums(b)), ROW_SCHEMA)
-        sums = F.expr(f"array({', '.join(f'sum(values[{i}])' for i in range(width))})")
-        summed = materialize(parts.groupBy("term_id").agg(sums.alias("values")))
-        is_totals = F.col("term_id") == TOTALS_ID
-        totals = [row["values"] for row in summed.where(is_totals).collect()]
-        return TermMatrix.of_rows(summed.where(~is_totals), width), sum(totals, np.zeros(width))
-
-    def _run(self, model: TermMatrix | None, work: Work, schema: str) -> DataFrame:
-        if model is None or isinstance(model, SmallTermMatrix):
-            return self._run_broadcast(model, work, schema)
-        return self._run_joined(model, work, schema)
-
-    def _run_broadcast(self, model: SmallTermMatrix | None, work: Work, schema: str) -> DataFrame:
+                if held.values.nbytes >= PARTIAL_SUM_BYTES:
+                    yield held.pack(n_shards)
+                    held = TermBlock.empty(width)
+                terms = np.append(batch.rows.terms, TOTALS_ID)
+                held = held.plus(TermBlock(terms, np.vstack(work(batch), dtype=float)))
+            yield held.pack(n_shards)
+
+        def add_up_shard(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield TermBlock.sum_of(TermBlock.unpack(parts, width), width).pack()
+
+        with ExitStack() as afterwards:
+            sums = self._run(model, add_up_task, PACKED_SCHEMA, afterwards)
+            if shuffled:
+                sums = sums.groupBy("shard").applyInArrow(add_up_shard, PACKED_SCHEMA)
+            return _gather(sums, width) if n_bytes <= limit else _store(sums, width)
+
+    def _run(
+        self, model: TermMatrix | None, work: Work, schema: str, afterwards: ExitStack | None = None
+    ) -> DataFrame:
+        """Plan one pass. A broadcast model is released when ``afterwards`` closes."""
+        if model is not None and not isinstance(model, SmallTermMatrix):
+            return self._run_joined(model, work, schema)
         arrays = (model.block.terms, model.block.values) if model else None
         shared = self.spark.sparkContext.broadcast(arrays)
+        if afterwards:
+            afterwards.callback(shared.destroy)
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = TermBlock(*shared.value) if shared.value else None
@@ -184,6 +182,12 @@ class SparseVectors:
         served = needs.join(model.rows().hint("merge"), "term_id")
         return apply_to_groups(documents, served, "block", run_block, schema)
 
+    @cached_property
+    def _term_bound(self) -> int:
+        if self.n_terms is not None:
+            return self.n_terms
+        return self.table.select(F.explode("term_ids")).distinct().count()
+
     @cached_property
     def _n_partitions(self) -> int:
         return self.table.rdd.getNumPartitions()
@@ -197,6 +201,12 @@ class SparseVectors:
         return documents, materialize(needs)
 
 
+def side_by_side(*parts: Sums) -> Sums:
+    """Join the columns of several sums, so that one pass can return them all."""
+    by_term, totals = zip(*parts)
+    return np.hstack(by_term), np.concatenate(totals)
+
+
 def apply_to_groups(
     left: DataFrame,
     right: DataFrame,
@@ -212,3 +222,29 @@ def apply_to_groups(
 def is_nonzero() -> Column:
     """Tell whether a document has any weight other than 0."""
     return F.coalesce((F.array_max("weights") > 0) | (F.array_min("weights") < 0), F.lit(False))
+
+
+def _shard_count(n_bytes: int, n_tasks: int) -> int:
+    """Choose enough shards that one's sum fits a task, and that many tasks share the adding."""
+    return math.ceil(max(n_bytes / PARTIAL_SUM_BYTES, 2 * math.sqrt(n_tasks), 1))
+
+
+def _gather(packed: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray]:
+    """Bring sums that are known to fit the broadcast limit into memory."""
+    parts = TermBlock.unpack(packed.toArrow().to_batches(), width)
+    summed = TermBlock.sum_of(parts, width)
+    n_terms = summed.terms.searchsorted(TOTALS_ID)
+    by_term = TermBlock(summed.terms[:n_terms], summed.values[:n_terms])
+    return SmallTermMatrix(packed.sparkSession, by_term), summed.values[n_terms:].sum(axis=0)
+
+
+def _store(packed: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray]:
+    """Keep sums as a table on the cluster, reading only their totals."""
+
+    def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.to_arrow() for block in TermBlock.unpack(batches, width))
+
+    rows = materialize_as_table(packed.mapInArrow(to_rows, ROW_SCHEMA))
+    is_totals = F.col("term_id") == TOTALS_ID
+    totals = [row["values"] for row in rows.where(is_totals).collect()]
+    return LargeTermMatrix(rows.where(~is_totals), width), sum(totals, np.zeros(width))
