@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
-from termloom.functions.bags import stored_entries
+from termloom.functions.bags import to_cells
 from termloom.learning.centroids import Centroids, assign, spherical_kmeans
 from termloom.learning.evaluation import agreement
 from termloom.learning.kmeans import Clustering, fit_kmeans
@@ -49,7 +49,9 @@ def refine_centroids(
     )[0]
 
 
-def cluster_matrix(matrix: DataFrame, output: str, ks: Sequence[int] = (5, 10, 20, 40)) -> DataFrame:
+def cluster_matrix(
+    matrix: DataFrame, output: str, ks: Sequence[int] = (5, 10, 20, 40)
+) -> DataFrame:
     """Cluster the non-zero TF-IDF vectors for each k, so that one can be chosen.
 
     Writes ``centroids``, ``assignments`` and ``costs``, each k's summed squared distance.
@@ -111,11 +113,12 @@ def compare_analyzer_clusters(
     def cluster(variant: Variant, tokenized: DataFrame, frequencies: DataFrame) -> DataFrame:
         ids = encoding.ids_by_term(assign_ids(frequencies))
         bags = encoding.to_bags(encoding.encode(tokenized, ids))
-        _, placed = _cluster_all(bags.select("doc_id", stored_entries("pairs").alias("cells")), k)
+        _, placed = _cluster_all(bags.select("doc_id", to_cells("pairs").alias("cells")), k)
         return materialize(placed.select(F.col("doc_id").alias("record_id"), "cluster_id"))
 
     def cluster_variants() -> list[DataFrame]:
-        tokenized = materialize(tokenize(pages.select(F.col("record_id").alias("doc_id"), "record")))
+        documents = pages.select(F.col("record_id").alias("doc_id"), "record")
+        tokenized = materialize(tokenize(documents))
         return for_each_variant(
             tokenized, variants, lambda tokens: prune(document_frequencies(tokens), min_df), cluster
         )
@@ -129,7 +132,8 @@ def compare_analyzer_clusters(
     def scored(variant: Variant, clusters: DataFrame) -> DataFrame:
         rows = labels.join(clusters, "record_id")
         purity = agreement(rows.withColumnRenamed("top_category", "category")).select("purity")
-        return rows.select(F.lit(variant.name).alias("variant"), "*", purity.scalar().alias("purity"))
+        name = F.lit(variant.name).alias("variant")
+        return rows.select(name, "*", purity.scalar().alias("purity"))
 
     return reduce(DataFrame.unionByName, map(scored, variants, clusterings))
 

@@ -10,16 +10,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.markup import page_id
 from termloom.operators import encoding, matrix
 from termloom.operators.analyzers import DEFAULT, VARIANTS, Variant, for_each_variant, tokenize
 from termloom.operators.dictionary import parse_lines
 from termloom.operators.pages import parse_pages
 from termloom.operators.vocabulary import MIN_DF, assign_ids, document_frequencies, prune
 from termloom.plans.featurize import convert_to_bags, load_vocabulary, report_missing_ids, with_id
-from termloom.scaling.workspace import concurrently, materialize, materialize_with
+from termloom.scaling.workspace import concurrently, materialize, materialize_with, spread
 from termloom.sources import stores
-from termloom.sources.dump import read_records
-from termloom.sources.files import Files
+from termloom.sources.dump import describe_files, read_records
+from termloom.sources.outputs import Listener, Outputs, log_written
 from termloom.sources.stores import FeatureFolder
 
 log = logging.getLogger(__name__)
@@ -42,52 +43,40 @@ def featurize_dump(
     variants: Sequence[Variant] = VARIANTS,
     min_df: int = MIN_DF,
     resume: bool = False,
+    on_written: Listener = log_written,
 ) -> None:
     """Write ``OUTPUT/VARIANT/`` for each variant, which has term ids of its own.
 
     Whole records are tokenized. Pages without a usable id count towards the dictionaries but are
-    listed in ``OUTPUT/docs-without-id`` instead of being stored.
+    listed in ``OUTPUT/docs-without-id`` instead of being stored. ``on_written`` is told the path
+    of each output as soon as it is complete.
 
     With ``resume``, the job goes on from a run with the same input that was stopped: complete
     outputs are left untouched and built upon, and unfinished ones are set aside and written anew.
     """
-    files = Files(spark)
     folders = {variant: variant_folder(output, variant) for variant in variants}
     rejected = FeatureFolder(output).rejected
-    outputs = [path for f in folders.values() for path in (f.dictionary, f.encoded, f.bags)]
-    if not resume and any(map(files.exists, [*outputs, rejected])):
-        raise FileExistsError(f"{output} holds an earlier run; resume it or choose another folder")
-    pending = {path for path in [*outputs, rejected] if not files.is_complete(path)}
-    for path in pending:
-        files.set_aside(path)
+    paths = [path for f in folders.values() for path in (f.dictionary, f.encoded, f.bags)]
+    settings = describe_files(spark, dump_path).withColumn("min_df", F.lit(min_df))
+    outputs = Outputs(output, [*paths, rejected], settings, resume, on_written)
 
-    def write_bags(folder: FeatureFolder) -> None:
-        if folder.bags in pending:
-            convert_to_bags(spark, folder.encoded, folder.bags)
+    def count_terms(tokenized: DataFrame) -> DataFrame:
+        return prune(document_frequencies(tokenized), min_df)
 
     def write_variant(variant: Variant, tokenized: DataFrame, frequencies: DataFrame) -> None:
-        folder = folders[variant]
-        if folder.dictionary in pending:
-            vocabulary = assign_ids(frequencies)
-            stores.write_dictionary(vocabulary, folder.dictionary, in_id_order=True)
-        else:
-            vocabulary = load_vocabulary(spark, folder.dictionary)
-        if folder.encoded in pending:
-            encoded = encoding.encode(with_id(tokenized), encoding.ids_by_term(vocabulary))
-            stores.write_encoded(encoded, folder.encoded)
-        write_bags(folder)
+        _write_encoded(tokenized, frequencies, folders[variant], outputs)
+        write_bags(folders[variant])
 
-    def count_terms(tokenized: DataFrame) -> DataFrame:
-        return prune(document_frequencies(tokenized), min_df)
+    def write_bags(folder: FeatureFolder) -> None:
+        outputs.write(folder.bags, partial(convert_to_bags, spark, folder.encoded))
 
-    from_text = [v for v, folder in folders.items() if pending & {folder.dictionary, folder.encoded}]
+    from_text = [v for v, f in folders.items() if outputs.lacks(f.dictionary, f.encoded)]
     steps = [partial(write_bags, folders[v]) for v in variants if v not in from_text]
-    pages = tokenize(read_pages(spark, dump_path).select("file_name", "row_no", "doc_id", "record"))
-    if from_text:
-        pages = materialize(pages)
+    if from_text or outputs.lacks(rejected):
+        pages, _ = concurrently(spark, lambda: _tokenized(spark, dump_path), outputs.save_settings)
+        report = partial(report_missing_ids, pages.drop("tokens"))
         steps.append(partial(for_each_variant, pages, from_text, count_terms, write_variant))
-    if rejected in pending:
-        steps.append(partial(report_missing_ids, pages.drop("tokens"), rejected))
+        steps.append(partial(outputs.write, rejected, report))
     concurrently(spark, *steps)
 
 
@@ -140,3 +129,26 @@ def summarize_outputs(
         ]
 
     return reduce(DataFrame.unionByName, [row for v in variants for row in summarize(v)])
+
+
+def _tokenized(spark: SparkSession, dump_path: str) -> DataFrame:
+    """Read and tokenize the dump into the one stored copy that all variants start from."""
+    records = spread(read_records(spark, dump_path), uneven=True)
+    return materialize(tokenize(records.withColumn("doc_id", page_id("record"))))
+
+
+def _write_encoded(
+    tokenized: DataFrame, frequencies: DataFrame, folder: FeatureFolder, outputs: Outputs
+) -> None:
+    """Write a variant's dictionary, or load the one already written, and encode the pages."""
+    if outputs.lacks(folder.dictionary):
+        entries = assign_ids(frequencies)
+    else:
+        entries = load_vocabulary(tokenized.sparkSession, folder.dictionary)
+
+    def save_encoded(path: str) -> None:
+        ids = encoding.ids_by_term(entries)
+        stores.write_encoded(encoding.encode(with_id(tokenized), ids), path)
+
+    outputs.write(folder.dictionary, partial(stores.write_dictionary, entries, in_id_order=True))
+    outputs.write(folder.encoded, save_encoded)

@@ -52,9 +52,9 @@ def extend_dictionary(
     return extended
 
 
-def measure_bag_folder(spark: SparkSession, path: str) -> DataFrame:
+def measure_bag_folder(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Count a folder's data files, its bags and the documents of the matrix that they form."""
-    bags = stores.read_bags(spark, path)
+    bags = stores.read_bags(spark, path, file_format)
     n_files = F.lit(len(bags.inputFiles())).cast("long").alias("n_files")
     return matrix.count_documents(bags).select(n_files, "n_bags", "n_docs")
 
@@ -87,7 +87,8 @@ def export_triples(bags: DataFrame, output: str) -> DataFrame:
     """
     numbered = matrix.with_row_index(matrix.from_bags(bags))
     cells = matrix.cell_rows(numbered).where(F.col("tf") != 0)
-    triples, rows = cells.select("row_index", "term_id", "tf"), numbered.select("row_index", "doc_id")
+    triples = cells.select("row_index", "term_id", "tf")
+    rows = numbered.select("row_index", "doc_id")
     concurrently(
         bags.sparkSession,
         lambda: stores.write_lines(triples, f"{output}/triples.tsv"),

@@ -23,13 +23,13 @@ def find_latent_space(matrix: DataFrame, output: str, components: int = 10) -> L
 
 
 def classify_by_naive_bayes(matrix: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Learn categories from term counts, save ``OUTPUT/model`` and predict for every document."""
+    """Learn categories from term counts, save ``OUTPUT/model`` and label every document."""
     counts = _with_labels(SparseVectors.counts(positive(matrix)), labels)
     return _save_and_predict(fit_naive_bayes(counts), counts, output)
 
 
 def classify_by_logistic_model(matrix: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Learn categories from TF-IDF vectors, save ``OUTPUT/model`` and predict for every document."""
+    """Learn categories from TF-IDF vectors, save ``OUTPUT/model`` and label every document."""
     vectors = _with_labels(SparseVectors.tfidf(matrix), labels)
     return _save_and_predict(fit_logistic(vectors), vectors, output)
 

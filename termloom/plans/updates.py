@@ -1,9 +1,12 @@
 """Keep current pages, document frequencies and bags up to date as new page versions arrive.
 
-After the first load, only the pages that change are tokenized or written.
+Each merge adds one batch to the table of pages, and a derived table catches up batch by batch. So
+only the pages that change are tokenized or written, and a stopped job can simply be run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import or_empty
@@ -12,14 +15,15 @@ from termloom.operators.analyzers import DEFAULT, Analyzer, tokenize
 from termloom.operators.pages import latest_versions, parse_pages, version_order
 from termloom.operators.vocabulary import count_in_both, document_frequencies
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import concurrently, materialize
-from termloom.sources.versioned import BatchTable, KeyedTable
+from termloom.scaling.workspace import concurrently, spread
+from termloom.sources.versioned import KeyedTable
 
 PAGE_FIELDS = ("doc_id", "title", "author", "timestamp", "record")
 PAGE_SCHEMA = (
     "doc_id bigint, title string, author string, timestamp string, record string, "
     "update_id bigint, action string"
 )
+QUARANTINE_SCHEMA = "update_id bigint, record string"
 
 
 class CurrentPages:
@@ -31,84 +35,97 @@ class CurrentPages:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = KeyedTable(spark, f"{folder}/pages", PAGE_SCHEMA, "doc_id")
-        self.quarantine = BatchTable(
-            spark, f"{folder}/quarantine", "update_id bigint, record string"
-        )
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, "update_id")
 
-    def load(self, records: DataFrame) -> DataFrame:
-        """Fill the table from ``(record_id, record)`` rows and return it."""
+    def load(self, records: DataFrame) -> None:
+        """Fill a new table from ``(record_id, record)`` rows."""
         latest = latest_versions(parse_pages(records).select("record_id", *PAGE_FIELDS))
         history = [F.lit(None).cast("long").alias("update_id"), F.lit("kept").alias("action")]
         self.table.create(latest.select(*PAGE_FIELDS, *history))
-        return self.table.read()
 
-    def merge(self, updates: DataFrame) -> DataFrame:
-        """Upsert ``(update_id, record)`` rows; return ``(doc_id, record, old_record)`` changes.
+    def merge(self, updates: DataFrame) -> None:
+        """Upsert ``(update_id, record)`` rows, without reading the text of the stored pages.
 
         The latest edit wins. On a tie an update beats a loaded version, and a greater
         ``update_id`` a lesser one, so repeats, order and batching do not matter.
         """
         parsed = parse_pages(updates).select("update_id", *PAGE_FIELDS)
-        newest = materialize(latest_versions(parsed, "update_id").drop("n_records"))
         version = F.struct(*version_order("update_id"))
-        held = Lookup(newest.select("doc_id"), "doc_id").join(self.table.read(), "left_semi")
-        held = held.select(
-            "doc_id", "action", version.alias("old_version"), F.col("record").alias("old_record")
-        )
+        held = self.table.read().select("doc_id", "action", version.alias("held_version"))
         action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
-        changes = materialize(
-            newest.join(held, "doc_id", "left")
-            .where(F.col("old_version").isNull() | (version > F.col("old_version")))
-            .withColumn("action", action)
+        winners = (
+            latest_versions(parsed, "update_id")
+            .join(held, "doc_id", "left")
+            .where(F.col("held_version").isNull() | (version > F.col("held_version")))
+            .select(*PAGE_FIELDS, "update_id", action.alias("action"))
         )
         without_id = parsed.where(F.col("doc_id").isNull()).select("update_id", "record")
         concurrently(
             updates.sparkSession,
-            lambda: self.table.add(changes.select(*PAGE_FIELDS, "update_id", "action")),
+            lambda: self.table.add(winners),
             lambda: self.quarantine.add(without_id.distinct()),
         )
-        return changes.select("doc_id", "record", "old_record")
 
+    def new_versions(self, batch: int) -> DataFrame:
+        """Give ``(doc_id, record)`` for the pages that a batch loaded, inserted or updated."""
+        return spread(self.table.read_batches([batch]).select("doc_id", "record"))
+
+    def replaced_versions(self, batch: int) -> DataFrame:
+        """Give ``(doc_id, record)`` for the versions that a batch replaced."""
+        changed = Lookup(self.table.read_batches([batch]).select("doc_id"), "doc_id")
+        return changed.join(self.table.read(before=batch).select("doc_id", "record"), "left_semi")
+
+
+class DerivedTable(ABC):
+    """A table computed from the current pages, with one batch for each of theirs."""
+
+    table: KeyedTable
+
+    def catch_up(self, pages: CurrentPages) -> None:
+        """Apply the batches of ``pages`` that this table has not seen yet."""
+        for batch in pages.table.batches():
+            if batch >= self.table.next_batch():
+                self.table.write(self._upserts(pages, batch), batch)
 
-class CurrentFrequencies:
+    @abstractmethod
+    def _upserts(self, pages: CurrentPages, batch: int) -> DataFrame:
+        """Give the rows that one batch of pages adds or replaces."""
+
+
+class CurrentFrequencies(DerivedTable):
     """The unpruned document frequency of every term of the current pages."""
 
     def __init__(self, spark: SparkSession, folder: str, analyzer: Analyzer = DEFAULT):
         self.table = KeyedTable(spark, f"{folder}/frequencies", "term string, df bigint", "term")
         self.analyzer = analyzer
 
-    def load(self, pages: DataFrame) -> None:
-        """Count the terms of all current pages."""
-        self.table.create(document_frequencies(tokenize(pages, self.analyzer)))
-
-    def apply(self, changes: DataFrame) -> None:
+    def _upserts(self, pages: CurrentPages, batch: int) -> DataFrame:
         """Add the terms of each new version and take away those of the version it replaced."""
-        moves = count_in_both(
-            changes,
-            gained=F.array_distinct(or_empty(self.analyzer(F.col("record")))),
-            lost=F.array_distinct(or_empty(self.analyzer(F.col("old_record")))),
-        ).where(F.col("gained") != F.col("lost"))
+        if not self.table.batches():
+            return document_frequencies(tokenize(pages.new_versions(batch), self.analyzer))
+        replaced = pages.replaced_versions(batch).withColumnRenamed("record", "replaced")
+        versions = pages.new_versions(batch).unionByName(replaced, allowMissingColumns=True)
         df = F.coalesce("df", F.lit(0)) + F.col("gained") - F.col("lost")
-        self.table.add(moves.join(self.table.read(), "term", "left").select("term", df.alias("df")))
+        return (
+            count_in_both(versions, gained=self._terms("record"), lost=self._terms("replaced"))
+            .where(F.col("gained") != F.col("lost"))
+            .join(self.table.read(), "term", "left")
+            .select("term", df.alias("df"))
+        )
 
+    def _terms(self, text: str) -> Column:
+        return F.array_distinct(or_empty(self.analyzer(F.col(text))))
 
-class CurrentBags:
+
+class CurrentBags(DerivedTable):
     """One bag of words per current page, under the ids of a fixed vocabulary."""
 
     def __init__(self, folder: str, vocabulary: DataFrame, analyzer: Analyzer = DEFAULT):
-        spark = vocabulary.sparkSession
-        self.table = KeyedTable(spark, f"{folder}/bags", "doc_id bigint, pairs array<int>", "doc_id")
+        schema = "doc_id bigint, pairs array<int>"
+        self.table = KeyedTable(vocabulary.sparkSession, f"{folder}/bags", schema, "doc_id")
         self.analyzer = analyzer
         self._ids = encoding.ids_by_term(vocabulary)
 
-    def load(self, pages: DataFrame) -> None:
-        """Make the bags of all current pages."""
-        self.table.create(self._bags(pages))
-
-    def apply(self, changes: DataFrame) -> None:
-        """Upsert the bags of the inserted and updated pages."""
-        self.table.add(self._bags(changes))
-
-    def _bags(self, pages: DataFrame) -> DataFrame:
-        tokenized = tokenize(pages.select("doc_id", "record"), self.analyzer)
+    def _upserts(self, pages: CurrentPages, batch: int) -> DataFrame:
+        tokenized = tokenize(pages.new_versions(batch), self.analyzer)
         return encoding.to_bags(encoding.encode(tokenized, self._ids))

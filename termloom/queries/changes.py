@@ -8,7 +8,7 @@ from termloom.functions.bags import render_cells
 from termloom.operators.encoding import ids_by_term
 from termloom.operators.vocabulary import frequency_changes
 from termloom.operators.weighting import fit_and_weigh
-from termloom.plans.updates import CurrentBags, CurrentFrequencies, CurrentPages
+from termloom.plans.updates import CurrentBags, CurrentFrequencies, CurrentPages, DerivedTable
 from termloom.queries import inputs
 from termloom.scaling.workspace import concurrently, new_folder, spread
 from termloom.sources.tables import read_table
@@ -18,9 +18,7 @@ from termloom.streaming.backfill import backfill_files, backfill_table
 
 def merge_page_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the current pages, upsert the delivered versions, and show what became of each page."""
-    pages = CurrentPages(spark, output or new_folder(spark, "current"))
-    pages.load(read_table(spark, data_dir, "page_records"))
-    pages.merge(read_table(spark, data_dir, "page_updates"))
+    pages = _merged_pages(spark, data_dir, output or new_folder(spark, "current"))
     return pages.table.read().drop("record")
 
 
@@ -100,7 +98,9 @@ def stream_cluster_assignment(
     return job.table.read()
 
 
-def stream_cluster_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_cluster_refit(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Stream the stored bags past the supplied centroids, and return the centroids last saved.
 
     There is a row per cluster and term with its ``weight``; ``n_docs`` counts the bags absorbed.
@@ -114,16 +114,15 @@ def stream_cluster_refit(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _follow_updates(
-    spark: SparkSession, data_dir: str, output: str, derived: CurrentBags | CurrentFrequencies
+    spark: SparkSession, data_dir: str, output: str, derived: DerivedTable
 ) -> tuple[DataFrame, DataFrame]:
-    """Build a table from the current pages, apply the updates, and return it before and after."""
+    """Load the pages and merge the updates; return a derived table before and after the merge."""
+    derived.catch_up(_merged_pages(spark, data_dir, output))
+    return derived.table.read(before=1), derived.table.read()
+
+
+def _merged_pages(spark: SparkSession, data_dir: str, output: str) -> CurrentPages:
     pages = CurrentPages(spark, output)
-    loaded = pages.load(read_table(spark, data_dir, "page_records"))
-    _, changes = concurrently(
-        spark,
-        lambda: derived.load(spread(loaded)),
-        lambda: pages.merge(read_table(spark, data_dir, "page_updates")),
-    )
-    before = derived.table.read()
-    derived.apply(spread(changes))
-    return before, derived.table.read()
+    pages.load(spread(read_table(spark, data_dir, "page_records")))
+    pages.merge(read_table(spark, data_dir, "page_updates"))
+    return pages

@@ -52,7 +52,8 @@ DELIVERED_BAGS = f"""
     FROM ({ENCODED_DELIVERIES}) WHERE doc_id IS NOT NULL"""
 
 CURRENT_MATRIX = f"""
-    SELECT doc_id, file_name, row_no, cells FROM ({LAST_BAGS}) JOIN ({MATRIX_ROWS}) USING (doc_id)"""
+    SELECT doc_id, file_name, row_no, cells
+    FROM ({LAST_BAGS}) JOIN ({MATRIX_ROWS}) USING (doc_id)"""
 
 DAILY_COVERAGE = f"""
     SELECT strftime(edit_time, '%Y-%m-%d') AS edit_day, count(*) AS n_updates,
@@ -62,9 +63,11 @@ DAILY_COVERAGE = f"""
 
 DELIVERY_ASSIGNMENTS = f"""
     WITH arrivals AS MATERIALIZED (
-        SELECT update_id, doc_id, bag AS pairs FROM ({ENCODED_DELIVERIES}) WHERE doc_id IS NOT NULL),
+        SELECT update_id, doc_id, bag AS pairs
+        FROM ({ENCODED_DELIVERIES}) WHERE doc_id IS NOT NULL),
     unscaled AS (
-        SELECT update_id AS doc_id, term_id, tf * ln((SELECT count(*) FROM ({DOCUMENTS})) / df) AS raw
+        SELECT update_id AS doc_id, term_id,
+            tf * ln((SELECT count(*) FROM ({DOCUMENTS})) / df) AS raw
         FROM ({pair_rows("FROM arrivals")})
         JOIN (SELECT DISTINCT term_id, df FROM ({POSITIVE_CELLS})) USING (term_id)),
     vectors AS (

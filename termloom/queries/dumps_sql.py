@@ -21,7 +21,8 @@ def framed(files: str, tag: str) -> str:
             sum(strlen(piece)) OVER (PARTITION BY file_name ORDER BY piece_no) - strlen(piece)
                 + (piece_no - 1) * strlen('<{tag}>') AS start_offset
         FROM pieces)
-    SELECT file_name, (start_offset + strlen(rest))::BIGINT AS end_offset, '<{tag}>' || rest AS record
+    SELECT file_name, (start_offset + strlen(rest))::BIGINT AS end_offset,
+        '<{tag}>' || rest AS record
     FROM placed WHERE piece_no > 1 AND contains(piece, '</{tag}>')"""
 
 
@@ -57,7 +58,8 @@ FILE_AUDIT = f"""
     SELECT file_name, strlen(content) AS n_bytes,
         len(string_split(content, '<page>')) - 1 AS n_start_tags,
         len(string_split(content, '</page>')) - 1 AS n_end_tags,
-        len(list_filter(tags, lambda tag, i: tag = '<page>' AND tags[i + 1] = '</page>')) AS n_pages,
+        len(list_filter(tags, lambda tag, i: tag = '<page>' AND tags[i + 1] = '</page>'))
+            AS n_pages,
         coalesce(tags[1] = '</page>', false) AS cut_head,
         coalesce(tags[-1] = '<page>', false) AS cut_tail
     FROM (SELECT *, regexp_extract_all(content, '</?page>') AS tags FROM ({FILES}))"""

@@ -35,7 +35,8 @@ def build_vocabulary(spark: SparkSession, data_dir: str, output: str | None = No
 def fit_and_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the page records' own dictionary, and the records as sequences of its ids."""
     output = output or new_folder(spark, "features")
-    return render_encoded(featurize.fit_and_encode(inputs.page_texts(spark, data_dir), output).documents)
+    stored = featurize.fit_and_encode(inputs.page_texts(spark, data_dir), output)
+    return render_encoded(stored.documents)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

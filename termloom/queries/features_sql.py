@@ -40,7 +40,8 @@ WELL_FORMED_ENTRIES = """
         try_cast(part[3] AS BIGINT) AS df
     FROM (SELECT string_split(line, chr(9)) AS part FROM dictionary_lines)
     WHERE len(part) = 3 AND part[2] <> ''
-        AND regexp_full_match(part[1], '[0-9]{1,9}') AND regexp_full_match(part[3], '[0-9]{1,18}')"""
+        AND regexp_full_match(part[1], '[0-9]{1,9}')
+        AND regexp_full_match(part[3], '[0-9]{1,18}')"""
 
 SAVED_VOCABULARY = f"""
     SELECT * FROM ({WELL_FORMED_ENTRIES})
@@ -52,7 +53,8 @@ OWN_ENCODING = stored_sequences(tokenized(PAGES))
 SAVED_ENCODING = stored_sequences(tokenized(PAGES), SAVED_VOCABULARY)
 WORD_PAIR_ENCODING = stored_sequences(
     f"""
-    SELECT * REPLACE (list_transform(tokens[2:], lambda word, i: tokens[i] || '+' || word) AS tokens)
+    SELECT * REPLACE (
+        list_transform(tokens[2:], lambda word, i: tokens[i] || '+' || word) AS tokens)
     FROM ({tokenized(PAGES)})"""
 )
 
@@ -66,7 +68,8 @@ BODY_BAGS = f"""
     FROM ({encoded(tokenized(PAGES, BODY))}) WHERE doc_id IS NOT NULL"""
 
 DOCUMENT_TERM_COUNTS = f"""
-    WITH corpus AS MATERIALIZED ({tokenized("SELECT doc_id AS record_id, text FROM documents", "text")})
+    WITH corpus AS MATERIALIZED (
+        {tokenized("SELECT doc_id AS record_id, text FROM documents", "text")})
     SELECT record_id AS doc_id, term_id, term, count(*) AS tf, df
     FROM ({token_rows("FROM corpus")}) JOIN ({vocabulary_of("FROM corpus")}) USING (term)
     GROUP BY ALL"""

@@ -71,7 +71,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the folder of bag files, and count its files, bags and documents."""
     bags = read_table(spark, data_dir, "stored_bags")
-    return maintenance.measure_bag_folder(spark, restore_bag_files(bags, new_folder(spark, "bags")))
+    folder = restore_bag_files(bags, new_folder(spark, "bags"))
+    return maintenance.measure_bag_folder(spark, folder, "json")
 
 
 def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -81,7 +82,9 @@ def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = No
     return last.withColumn("pairs", spaced("pairs"))
 
 
-def validate_stored_bags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def validate_stored_bags(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Quarantine the stored bags that are damaged or do not fit the saved dictionary."""
     faulty = maintenance.quarantine_bags(
         spread(read_table(spark, data_dir, "stored_bags")),
@@ -116,7 +119,9 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_sparse_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_sparse_matrix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the matrix as row, column and count triples with dense row numbers."""
     bags = read_table(spark, data_dir, "stored_bags")
     cells = maintenance.export_triples(bags, output or new_folder(spark, "triples"))

@@ -8,12 +8,14 @@ from termloom.queries.text_sql import spaced
 def pair_rows(bags: str) -> str:
     """One row per pair in the ``pairs`` of a statement's rows."""
     return f"""
-    SELECT * EXCLUDE (pairs), pairs[2 * pair_no + 1] AS term_id, pairs[2 * pair_no + 2]::BIGINT AS tf
+    SELECT * EXCLUDE (pairs),
+        pairs[2 * pair_no + 1] AS term_id, pairs[2 * pair_no + 2]::BIGINT AS tf
     FROM (SELECT *, unnest(range(len(pairs) // 2))::INT AS pair_no FROM ({bags}))"""
 
 
 ENCODED_DOCUMENTS = f"""
-    SELECT record_id, doc_id, {spaced("e.term_ids")} AS term_ids, coalesce(len(e.term_ids), 0) AS n_ids
+    SELECT record_id, doc_id, {spaced("e.term_ids")} AS term_ids,
+        coalesce(len(e.term_ids), 0) AS n_ids
     FROM encoded_docs e"""
 
 STORED_BAGS = f"SELECT doc_id, file_name, row_no, {spaced('pairs')} AS pairs FROM stored_bags"
@@ -47,7 +49,8 @@ MATRIX_ROWS = f"""
     FROM ({DOCUMENTS}) LEFT JOIN ({CELLS}) USING (doc_id) GROUP BY doc_id"""
 
 MATRIX_SIZE = """
-    SELECT count(DISTINCT file_name) AS n_files, count(*) AS n_bags, count(DISTINCT doc_id) AS n_docs
+    SELECT count(DISTINCT file_name) AS n_files, count(*) AS n_bags,
+        count(DISTINCT doc_id) AS n_docs
     FROM stored_bags"""
 
 FAULTY_BAGS = f"""
@@ -85,7 +88,9 @@ MATRIX_TRIPLES = f"""
 TFIDF_WEIGHTS = f"""
     SELECT doc_id, term_id, tf, df,
         coalesce(raw / nullif(sqrt(sum(raw * raw) OVER (PARTITION BY doc_id)), 0), 0) AS weight
-    FROM (SELECT *, tf * ln((SELECT count(*) FROM ({DOCUMENTS})) / df) AS raw FROM ({POSITIVE_CELLS}))"""
+    FROM (
+        SELECT *, tf * ln((SELECT count(*) FROM ({DOCUMENTS})) / df) AS raw
+        FROM ({POSITIVE_CELLS}))"""
 
 DOCUMENT_TOP_TERMS = f"""
     SELECT doc_id,

@@ -48,7 +48,9 @@ def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tree(vectors).assign(vectors)
 
 
-def kmeans_dense_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def kmeans_dense_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cluster the dense vectors that have eight finite elements into ten groups."""
     table = read_table(spark, data_dir, "dense_vectors")
     output = output or new_folder(spark, "clusters")
@@ -104,7 +106,8 @@ def latent_semantic_terms(
 ) -> DataFrame:
     """Give each term's loading on the ten strongest directions of the weighted matrix."""
     output = output or new_folder(spark, "latent")
-    return modelling.find_latent_space(inputs.stored_matrix(spark, data_dir), output).term_loadings()
+    space = modelling.find_latent_space(inputs.stored_matrix(spark, data_dir), output)
+    return space.term_loadings()
 
 
 def naive_bayes_categories(

@@ -8,10 +8,12 @@ def nearest(vectors: str, centroids: str) -> str:
     """``(doc_id, cluster_id, similarity)`` for two named tables of weights by ``term_id``."""
     return f"""
     WITH units AS (
-        SELECT cluster_id, term_id, weight / sqrt(sum(weight ^ 2) OVER (PARTITION BY cluster_id)) AS unit
+        SELECT cluster_id, term_id,
+            weight / sqrt(sum(weight ^ 2) OVER (PARTITION BY cluster_id)) AS unit
         FROM {centroids} WHERE weight <> 0),
     products AS (
-        SELECT doc_id, cluster_id, weight * unit AS product FROM {vectors} JOIN units USING (term_id)
+        SELECT doc_id, cluster_id, weight * unit AS product
+        FROM {vectors} JOIN units USING (term_id)
         UNION ALL
         SELECT doc_id, unnest((SELECT list(cluster_id) FROM start_centroids)), 0
         FROM (SELECT DISTINCT doc_id FROM {vectors})),
@@ -42,7 +44,8 @@ CLUSTER_TABLES = f"""
     centroids_0 AS MATERIALIZED (FROM ({START_CENTROIDS}) WHERE weight <> 0),
     members_0 AS MATERIALIZED ({nearest("vectors", "centroids_0")}),
     members AS (
-        SELECT doc_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n_docs FROM members_0),
+        SELECT doc_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n_docs
+        FROM members_0),
     means AS (
         SELECT cluster_id, term_id, sum(weight) / n_docs AS mean_weight, n_docs
         FROM members JOIN vectors USING (doc_id) GROUP BY cluster_id, term_id, n_docs)"""
@@ -57,7 +60,8 @@ CLUSTER_TOP_TERMS = f"""
     {CLUSTER_TABLES}
     SELECT cluster_id,
         (row_number() OVER (
-            PARTITION BY cluster_id ORDER BY round(mean_weight, 9) DESC, term_id))::INT AS term_rank,
+            PARTITION BY cluster_id ORDER BY round(mean_weight, 9) DESC, term_id))::INT
+            AS term_rank,
         term_id, term, mean_weight, n_docs
     FROM means LEFT JOIN ({SAVED_VOCABULARY}) USING (term_id) QUALIFY term_rank <= 10"""
 
@@ -71,8 +75,8 @@ CLUSTER_EXEMPLARS = f"""
         FROM members JOIN vectors USING (doc_id) JOIN directions USING (cluster_id, term_id)
         GROUP BY ALL)
     SELECT cluster_id,
-        (row_number() OVER (PARTITION BY cluster_id ORDER BY round(similarity, 9) DESC, doc_id))::INT
-            AS doc_rank,
+        (row_number() OVER (
+            PARTITION BY cluster_id ORDER BY round(similarity, 9) DESC, doc_id))::INT AS doc_rank,
         doc_id, similarity
     FROM scored QUALIFY doc_rank <= 5"""
 
@@ -95,7 +99,8 @@ BAYES_PREDICTIONS = f"""
     WITH cells AS MATERIALIZED ({POSITIVE_CELLS}),
     examples AS MATERIALIZED ({EXAMPLES}),
     counts AS (
-        SELECT category, term_id, sum(tf) AS n FROM examples JOIN cells USING (doc_id) GROUP BY ALL),
+        SELECT category, term_id, sum(tf) AS n
+        FROM examples JOIN cells USING (doc_id) GROUP BY ALL),
     priors AS (
         SELECT category, ln(count(*) / (SELECT count(*) FROM examples)) AS log_prior,
             (SELECT coalesce(sum(n), 0) FROM counts WHERE counts.category = examples.category)

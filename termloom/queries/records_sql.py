@@ -17,7 +17,8 @@ def parsed(records: str) -> str:
     SELECT *,
         list_distinct(list_transform(links, lambda l: nullif(trim(split_part(l, '|', 1), ' '), '')))
             AS names,
-        CASE WHEN regexp_full_match("timestamp", '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}Z')
+        CASE
+            WHEN regexp_full_match("timestamp", '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}Z')
             THEN try_strptime("timestamp", '%Y-%m-%dT%H:%M:%SZ') END AS edit_time
     FROM (
         SELECT *,
@@ -92,7 +93,8 @@ CATEGORY_TOP_TERMS = f"""
             SELECT record_id, unnest(list_distinct(tokens)) AS term
             FROM ({without_stop_words(stemmed(PAGE_TOKENS))}))),
     counted AS (
-        SELECT category, term, n, df, count(*) AS n_docs, (SELECT count(*) FROM page_records) AS total
+        SELECT category, term, n, df, count(*) AS n_docs,
+            (SELECT count(*) FROM page_records) AS total
         FROM members JOIN held USING (record_id) GROUP BY category, term, n, df),
     scored AS (
         SELECT *, n_docs * ln(n_docs * total / (n * df)) AS score

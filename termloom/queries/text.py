@@ -63,8 +63,8 @@ def assign_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def terms_by_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rank and save the whole vocabulary, with no threshold."""
     output = output or new_folder(spark, "ranking")
-    ranked = vocabulary.with_cumulative_df(save_ranking(inputs.page_tokens(spark, data_dir), output))
-    return ranked.select("term", "term_rank", "df", "n_occurrences", "cumulative_df")
+    ranked = save_ranking(inputs.page_tokens(spark, data_dir), output)
+    return vocabulary.with_cumulative_df(ranked.select("term", "term_rank", "df", "n_occurrences"))
 
 
 def compare_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ def tokenized(documents: str, text: str = "record") -> str:
     """The rows of a statement with the default ``tokens`` of an expression added."""
     plain = rf"regexp_replace(coalesce({text}, ''), '</?[A-Za-z][^<>]*>|\[\[:?Category:', ' ', 'g')"
     # DuckDB lowers one character at a time, which misses final sigma and the dotted capital I.
-    special = rf"replace(regexp_replace({plain}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'), 'İ', 'i' || chr(775))"
+    sigmas = rf"regexp_replace({plain}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g')"
+    special = f"replace({sigmas}, 'İ', 'i' || chr(775))"
     return f"SELECT *, regexp_extract_all(lower({special}), '{TOKEN}') AS tokens FROM ({documents})"
 
 
@@ -156,7 +157,8 @@ STEM_GROUPS = f"""
     WITH held AS MATERIALIZED (
         SELECT *, count(*) OVER (PARTITION BY term) AS holders FROM ({DISTINCT_TERMS})),
     stems AS MATERIALIZED ({stems_of("SELECT DISTINCT term FROM held")})
-    SELECT stem, count(DISTINCT term) AS n_forms, string_agg(DISTINCT term, ' ' ORDER BY term) AS forms,
+    SELECT stem, count(DISTINCT term) AS n_forms,
+        string_agg(DISTINCT term, ' ' ORDER BY term) AS forms,
         first(term ORDER BY holders DESC, term) AS top_form, count(DISTINCT record_id) AS df
     FROM held JOIN stems USING (term) GROUP BY stem"""
 

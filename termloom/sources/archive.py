@@ -1,43 +1,77 @@
-"""Files that were archived as table rows, restored to a folder."""
+"""Files that were archived as table rows, restored to a folder.
 
-from collections.abc import Callable
+One file may hold much of the table, so many tasks write it wherever the file system allows that.
+"""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import os
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.files import Files
 from termloom.sources.names import name_on_disk
 
+# A block holds the chunks whose numbers differ only in this many last bits.
+BLOCK_BITS = 12
+
 
 def restore_text_files(chunks: DataFrame, folder: str) -> str:
-    """Write each ``file_name``'s bodies in ``chunk_no`` order, one per line, and return the folder.
+    """Write each ``file_name``'s bodies in ``chunk_no`` order, one per line, to a new folder.
 
-    Where the file system can join files, many tasks write ranges of one large file. Elsewhere a
-    file can have only one writer, which streams it from a sort that spills.
+    On a mounted file system, tasks write their blocks straight into place. On HDFS, they write
+    parts that the file system joins. In an object store a file can have only one writer, which
+    streams it from a sort that spills. Returns the folder.
     """
+    files = Files(chunks.sparkSession)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    files.make_folder(folder)
     named = chunks.select(name_on_disk(F.col("file_name")).alias("name"), "chunk_no", "body")
-    if Files(chunks.sparkSession).can_concatenate(folder):
-        divided = named.repartitionByRange("name", "chunk_no")
+    if mounted := files.mounted_path(folder):
+        _write_in_place(named, mounted)
+    elif files.can_concatenate(folder):
+        _write_parts(named.repartitionByRange("name", "chunk_no"), folder)
     else:
-        divided = named.repartition("name")
-    ordered = divided.sortWithinPartitions("name", "chunk_no").drop("chunk_no")
-    return _write_named(ordered, folder, lambda writer, path: writer.text(path, lineSep="\n"))
+        _write_parts(named.repartition("name"), folder)
+    return folder
 
 
 def restore_bag_files(bags: DataFrame, folder: str) -> str:
-    """Write each ``file_name``'s bags in ``row_no`` order as a Parquet file; return the folder."""
-    named = bags.select(name_on_disk(F.col("file_name")).alias("name"), "row_no", "doc_id", "pairs")
-    ordered = named.repartition("name").sortWithinPartitions("name", "row_no")
-    return _write_named(ordered, folder, DataFrameWriter.parquet)
+    """Write each ``file_name``'s bags in ``row_no`` order as JSON lines; return the folder."""
+    body = F.to_json(F.struct("row_no", "doc_id", "pairs")).alias("body")
+    lines = bags.select("file_name", F.col("row_no").alias("chunk_no"), body)
+    return restore_text_files(lines, folder)
+
 
+def _write_in_place(named: DataFrame, folder: str) -> None:
+    """Write each block at its byte offset. A retried task writes the same bytes again."""
+    chunks = named.withColumn("block", F.shiftright("chunk_no", BLOCK_BITS))
+    # The window sees one row per block, and no text.
+    through = F.sum("n_bytes").over(Window.partitionBy("file").orderBy("part"))
+    starts = (
+        chunks.groupBy(F.col("name").alias("file"), F.col("block").alias("part"))
+        .agg(F.sum(F.octet_length("body").cast("long") + 1).alias("n_bytes"))
+        .withColumn("start", through - F.col("n_bytes"))
+    )
 
-def _write_named(
-    ordered: DataFrame, folder: str, save: Callable[[DataFrameWriter, str], None]
-) -> str:
+    def write_block(lines: pa.Table, place: pa.Table) -> pa.Table:
+        path = os.path.join(folder, place["file"][0].as_py())
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as target:
+            target.seek(place["start"][0].as_py())
+            bodies = lines.sort_by("chunk_no")["body"].cast(pa.large_binary())
+            target.writelines(body + b"\n" for body in bodies.to_pylist())
+        return place
+
+    blocks = chunks.groupBy("name", "block").cogroup(starts.groupBy("file", "part"))
+    blocks.applyInArrow(write_block, starts.schema).write.format("noop").mode("append").save()
+
+
+def _write_parts(divided: DataFrame, folder: str) -> None:
     """Write rows by column ``name``, then give each name's parts that name within ``folder``."""
-    files = Files(ordered.sparkSession)
-    staging = f"{folder}/_parts"
-    save(ordered.write.option("maxRecordsPerFile", 0).partitionBy("name"), staging)
+    files, staging = Files(divided.sparkSession), f"{folder}/_parts"
+    writer = divided.sortWithinPartitions("name", "chunk_no").drop("chunk_no").write
+    writer.option("maxRecordsPerFile", 0).partitionBy("name").text(staging, lineSep="\n")
     for entry in files.names(staging):
         parts = [f"{staging}/{entry}/{part}" for part in files.names(f"{staging}/{entry}")]
         whole = parts[0]
@@ -46,4 +80,3 @@ def _write_named(
             # Task numbers outgrow their padding, so a longer name comes later.
             files.concatenate(sorted(parts, key=len), whole)
         files.move(whole, f"{folder}/{entry.removeprefix('name=')}")
-    return folder

@@ -53,6 +53,16 @@ def read_records_with_offsets(
     return records.select("file_name", end_offset.alias("end_offset"), "record")
 
 
+def describe_files(spark: SparkSession, path: str) -> DataFrame:
+    """Give one row that changes when a file is added, renamed or resized; no file is opened."""
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_name", "length")
+    return listing.agg(
+        F.count("*").alias("n_files"),
+        F.sum("length").alias("n_bytes"),
+        F.bit_xor(F.xxhash64("file_name", "length")).alias("listing_hash"),
+    )
+
+
 def _pieces(spark: SparkSession, path: str, start_tag: str) -> DataFrame:
     if not start_tag:
         raise ValueError("The start tag must not be empty")
@@ -71,21 +81,21 @@ def _frame(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
     if not end_tag or start_tag in end_tag:
         raise ValueError("The end tag must not be empty or hold the start tag")
     # The function sees a few numbers per piece; the text stays in the JVM. It must see every
-    # piece, so the record is cut by its result, which keeps later filters from moving below it.
-    locate = F.pandas_udf(_locate, "bytes_before bigint, end_at int").asNondeterministic()
+    # piece, so the record depends on its result, which keeps later filters from moving below it.
+    locate = F.pandas_udf(_locate, "bytes_before bigint, is_record boolean").asNondeterministic()
     outline = F.struct(
         F.xxhash64(_split()).alias("split"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         (F.octet_length("value").cast("long") + len(start_tag.encode())).alias("n_bytes"),
-        F.instr("value", end_tag).alias("end_at"),
+        F.col("value").contains(end_tag).alias("is_closed"),
     )
     placed = pieces.select(
         _split(), source_file_name().alias("file_name"), "value", locate(outline).alias("place")
     )
-    content = F.substr("value", F.lit(1), F.col("place.end_at") - 1)
-    record = F.concat(F.lit(start_tag), content, F.lit(end_tag))
-    return placed.where(F.col("place.end_at") > 0).select(
-        "split", "file_name", "place.bytes_before", record.alias("record")
+    is_record = F.col("place.is_record")
+    record = F.concat(F.lit(start_tag), F.substring_index("value", end_tag, 1), F.lit(end_tag))
+    return placed.where(is_record).select(
+        "split", "file_name", "place.bytes_before", F.when(is_record, record).alias("record")
     )
 
 
@@ -98,7 +108,7 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_split, bytes_read = pieces["split"].iloc[-1], through.iloc[-1]
         before = through - pieces["n_bytes"]
         is_head = pieces["in_first_split"] & (before == 0)
-        yield pd.DataFrame({"bytes_before": before, "end_at": pieces["end_at"].mask(is_head, 0)})
+        yield pd.DataFrame({"bytes_before": before, "is_record": pieces["is_closed"] & ~is_head})
 
 
 def _split_origins(pieces: DataFrame, tag_bytes: int) -> DataFrame:

@@ -48,6 +48,11 @@ class Files:
         if not self._system(source).rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot move {source} to {target}")
 
+    def mounted_path(self, path: str) -> str | None:
+        """Return the operating system's name for a path on a mounted file system, or else None."""
+        location = self._system(path).makeQualified(self._path(path)).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def can_concatenate(self, folder: str) -> bool:
         """Tell whether the file system can join files by itself, as HDFS does."""
         return self._system(folder).hasPathCapability(self._path(folder), CONCAT_CAPABILITY)

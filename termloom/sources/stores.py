@@ -84,16 +84,14 @@ def write_bags(bags: DataFrame, path: str) -> DataFrame:
     return write_table(bags.withColumn("pairs", or_empty("pairs")), path)
 
 
-def read_bags(spark: SparkSession, path: str) -> DataFrame:
+def read_bags(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read every bag in a folder, with the ``file_name`` and ``row_no`` that order repeated ids.
 
-    Bags stored with their origin keep it. Others take the name of the file that holds them and
-    their position in it.
+    Bags stored with their origin keep it. Others take the name of the file that holds them and,
+    in Parquet, their position in it. Other formats, such as ``json``, must store ``row_no``.
     """
-    bags = spark.read.schema(BAG_SCHEMA).parquet(path)
-    return bags.withColumns(
-        {
-            "file_name": F.coalesce("file_name", source_file_name()),
-            "row_no": F.coalesce("row_no", "_metadata.row_index"),
-        }
-    )
+    reader = spark.read.schema(BAG_SCHEMA).format(file_format).option("mode", "FAILFAST")
+    bags = reader.load(path).withColumn("file_name", F.coalesce("file_name", source_file_name()))
+    if file_format != "parquet":
+        return bags
+    return bags.withColumn("row_no", F.coalesce("row_no", "_metadata.row_index"))

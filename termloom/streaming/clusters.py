@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termloom.functions.bags import stored_entries
+from termloom.functions.bags import to_cells
 from termloom.learning.centroids import Centroids, absorb, assign
 from termloom.learning.sparse import reciprocal
 from termloom.learning.vectors import SparseVectors
@@ -19,7 +19,7 @@ from termloom.streaming.inbox import Inbox
 
 
 class ClusterAssigner:
-    """Append each delivered page version's nearest cluster; the weighting and centroids are fixed."""
+    """Append each delivered page version's nearest cluster; weighting and centroids are fixed."""
 
     def __init__(self, ids: Lookup, weighting: TfIdf, centroids: Centroids, output: str):
         schema = "update_id bigint, doc_id bigint, cluster_id bigint, similarity double"
@@ -32,7 +32,7 @@ class ClusterAssigner:
 
     def _append(self, updates: DataFrame, batch: int) -> None:
         bags = bags_of_updates(updates, self.ids)
-        rows = bags.select("update_id", "doc_id", stored_entries("pairs").alias("cells"))
+        rows = bags.select("update_id", "doc_id", to_cells("pairs").alias("cells"))
         vectors = SparseVectors(self.weighting.weigh(rows).drop("tfs", "dfs"))
         self.table.write(assign(vectors, self.centroids), batch)
 
@@ -81,7 +81,8 @@ class ClusterTracker:
         rows = materialize(matrix.positive(matrix.from_bags(bags)))
         terms = F.explode(F.array_append(F.col("cells.term_id"), F.lit(None).cast("int")))
         earlier = self._frequencies.read_batches(self._frequencies.batches(before=batch)[-1:])
-        counts = rows.select(terms.alias("term_id"), F.lit(1).alias("df")).union(earlier.drop("batch"))
+        arrived = rows.select(terms.alias("term_id"), F.lit(1).alias("df"))
+        counts = arrived.unionByName(earlier.drop("batch"))
         running = Lookup(counts.groupBy("term_id").agg(F.sum("df").alias("df")), "term_id")
         self._frequencies.write(running.table, batch)
         n_documents = running.table.agg(F.max("df")).first()[0] or 0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termloom.functions import markup
-from termloom.functions.bags import to_cells
+from termloom.functions.bags import CELLS_TYPE, to_cells
 from termloom.operators import encoding
 from termloom.operators.analyzers import DEFAULT, Analyzer, tokenize
 from termloom.operators.matrix import last_bags
@@ -22,9 +22,7 @@ PAGE_SCHEMA = (
     "file_name string, row_no bigint, record string, doc_id bigint, title string, "
     "timestamp string, author string, categories array<string>"
 )
-MATRIX_SCHEMA = (
-    "doc_id bigint, file_name string, row_no bigint, cells array<struct<term_id: int, tf: bigint>>"
-)
+MATRIX_SCHEMA = f"doc_id bigint, file_name string, row_no bigint, cells {CELLS_TYPE}"
 COVERAGE_TOTALS = ("n_updates", "n_late", "n_tokens", "n_unknown")
 
 

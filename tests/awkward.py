@@ -42,7 +42,9 @@ ODD_RECORDS = [
     page(3, title="two lines", timestamp="2012-01-04T24:00:00Z", author="Editor"),
     page(300, timestamp="2012-01-04T08:00:60Z"),
     page(300, timestamp="2012-1-4T08:00:00Z"),
-    page(301, "[[Category:]] x]] [[Category: |k]] [[category:no]] [[:Category:no]] [[Category:a\nb]]"),
+    page(
+        301, "[[Category:]] x]] [[Category: |k]] [[category:no]] [[:Category:no]] [[Category:a\nb]]"
+    ),
     page(302, "[[Category: Pets |k]] [[Category:Pets]] [[Category: Pets]] [[Category:😀]]"),
     page(303, "[[Category:￮]] [[Category:😀]] [[Category:Step 0]]").replace("\n", "\r\n"),
     page(304, "x").replace("</page>", "<revision></revision></page>"),

@@ -280,7 +280,8 @@ def check_frequent_terms(found, data_dir):
     assert found["term"].is_unique
     assert (shares[found["term"]] >= 0.0008).all()
     assert (found["n_tokens"] == counts.sum()).all()
-    assert (abs(found["approx_count"] - counts[found["term"]].values) <= 0.0002 * counts.sum()).all()
+    errors = abs(found["approx_count"] - counts[found["term"]].values)
+    assert (errors <= 0.0002 * counts.sum()).all()
     assert (found["is_stop_word"] == found["term"].isin(STOP_WORDS)).all()
 
 
