@@ -34,3 +34,19 @@ def without_null_elements(lists: pa.Array) -> pa.Array:
     valid = elements.is_valid().to_numpy(zero_copy_only=False)
     kept_before = np.concatenate([[0], np.cumsum(valid)])
     return to_lists(kept_before[list_offsets(lists)], elements.drop_null())
+
+
+def places_where(lists: pa.Array, chosen: np.ndarray) -> pa.Array:
+    """List the places, within each list, of the flattened elements that are ``chosen``."""
+    offsets, elements = list_offsets(lists), np.flatnonzero(chosen)
+    bounds = elements.searchsorted(offsets)
+    return to_lists(bounds, (elements - np.repeat(offsets[:-1], np.diff(bounds))).astype(np.int32))
+
+
+def replace_elements(lists: pa.Array, changes: pa.Array) -> pa.Array:
+    """Apply to each list its own list of ``(place, value)`` structs."""
+    offsets, (places, values) = list_offsets(lists), pc.list_flatten(changes).flatten()
+    targets = np.repeat(offsets[:-1], np.diff(list_offsets(changes))) + places.to_numpy()
+    sources = np.arange(offsets[-1])
+    sources[targets] = offsets[-1] + np.arange(len(targets))
+    return to_lists(offsets, pa.concat_arrays([pc.list_flatten(lists), values]).take(sources))

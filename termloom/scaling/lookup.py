@@ -1,17 +1,18 @@
 """Side tables that grow with the data, such as a vocabulary, joined by their measured size."""
 
 from functools import cached_property
+from itertools import count
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
-from termloom.functions.arrays import or_empty
-from termloom.functions.batches import map_elements, without_null_elements
-from termloom.scaling.workspace import broadcast_limit, materialize, materialize_with, measure
+from termloom.functions import batches
+from termloom.scaling.workspace import broadcast_limit, materialize, measure
 
 # Only the routing of keys depends on this sample; every row is joined either way.
 HOT_KEY_SAMPLE = 0.01
@@ -37,13 +38,13 @@ class Lookup:
         """
         if self.size.fits:
             return rows.join(F.broadcast(self.table), self.key, how)
-        hot_keys, hot_entries = self._hot_part(rows)
+        sample = rows.select(self.key).sample(HOT_KEY_SAMPLE, seed=0)
+        hot_keys, hot_entries = self._hot_part(sample)
+        routes = F.broadcast(hot_keys.table.toDF("hot_key"))
         is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        hot = rows.join(F.broadcast(hot_keys), is_hot, "left_semi")
-        cold = rows.join(F.broadcast(hot_keys), is_hot, "left_anti")
-        return hot.join(F.broadcast(hot_entries), self.key, how).unionByName(
-            cold.join(self.table.hint("merge"), self.key, how)
-        )
+        hot, cold = (rows.join(routes, is_hot, side) for side in ("left_semi", "left_anti"))
+        shuffled = cold.join(self.table.hint("merge"), self.key, how)
+        return hot_entries.join(hot, how).unionByName(shuffled)
 
     def join_pairs(self, pairs: DataFrame) -> DataFrame:
         """Join on columns ``KEY_a`` and ``KEY_b``, adding the table's others with each ending."""
@@ -62,30 +63,59 @@ class Lookup:
         Elements that the table lacks are left out, or become null with ``keep_misses``. Every
         row stays, and a null array gives an empty one. The table's keys must be unique.
         """
-        if self.size.fits:
-            # Exploding one element changes no row, but keeps the expression behind `keys` out of
-            # the Python call, where Spark may repeat it and cannot plan nested lambdas.
-            computed = rows.withColumn(keys, F.explode(F.array(keys)))
-            return computed.withColumn(into, self._translated(F.col(keys), value, keep_misses))
+        if not self.size.fits:
+            return self._translate_in_two_parts(rows, keys, value, into, keep_misses)
+        # Exploding one element changes no row, but keeps the expression behind `keys` out of the
+        # Python call, where Spark may repeat it and cannot plan nested lambdas.
+        computed = rows.withColumn(keys, F.explode(F.array(keys)))
+        return computed.withColumn(into, self._values_of(keys, value, keep_misses))
+
+    def _translate_in_two_parts(
+        self, rows: DataFrame, keys: str, value: str, into: str, keep_misses: bool
+    ) -> DataFrame:
+        """Translate the common keys in place. Only the rare ones leave their rows for a join."""
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        elements = numbered.select("_row", F.posexplode(keys).alias("_position", self.key))
-        in_order = F.sort_array(F.collect_list(F.struct("_position", value)))[value]
-        found = (
-            self.join(elements, "left" if keep_misses else "inner")
+        sample = numbered.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(keys).alias(self.key))
+        hot_keys, hot_entries = self._hot_part(sample)
+        patches = (
+            numbered.withColumn("_cold", hot_keys._places_of_misses(keys))
+            .withColumn("_place", F.explode("_cold"))
+            .select("_row", "_place", F.get(keys, "_place").alias(self.key))
+            .join(self.table.hint("merge"), self.key)
             .groupBy("_row")
-            .agg(in_order.alias("_found"))
+            .agg(F.collect_list(F.struct("_place", value)).alias("_patches"))
         )
         return (
-            numbered.join(found.hint("merge"), "_row", "left")
-            .withColumn(into, or_empty("_found"))
-            .drop("_row", "_found")
+            hot_entries.translate(numbered, keys, value, into, keep_misses=True)
+            .join(patches.hint("merge"), "_row", "left")
+            .withColumn(into, _patched(into, "_patches", self._list_type(value), keep_misses))
+            .drop("_row", "_patches")
         )
 
+    def _hot_part(self, sample: DataFrame) -> tuple["Lookup", "Lookup"]:
+        """Return the commonest keys of a sample and their entries, as many as can be broadcast."""
+        level = F.floor(F.log2(F.count("*"))).alias("_level")
+        levels = materialize(sample.groupBy(self.key).agg(level))
+        n_keys = dict(levels.groupBy("_level").count().collect())
+        capacity = broadcast_limit(self.table.sparkSession) * self.size.n_rows // self.size.n_bytes
+        # Above the highest level there are no keys, so the search always ends.
+        for least in count():
+            if sum(n for level, n in n_keys.items() if level >= least) > capacity:
+                continue
+            keys = Lookup(levels.where(F.col("_level") >= least).drop("_level"), self.key)
+            if keys.size.fits:
+                entries = Lookup(keys.join(self.table, "left_semi"), self.key)
+                if entries.size.fits:
+                    return keys, entries
+
     @cached_property
     def _broadcast(self) -> Broadcast:
         return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
 
-    def _translated(self, keys: Column, value: str, keep_misses: bool) -> Column:
+    def _list_type(self, value: str) -> DataType:
+        return ArrayType(self.table.schema[value].dataType)
+
+    def _values_of(self, keys: str, value: str, keep_misses: bool) -> Column:
         """Hash lookup inside each array, where a join would have to explode and regroup."""
         shared, key = self._broadcast, self.key
 
@@ -93,25 +123,29 @@ class Lookup:
             slots = pc.index_in(elements, value_set=shared.value[key], skip_nulls=True)
             return shared.value[value].take(slots).combine_chunks()
 
-        @F.arrow_udf(ArrayType(self.table.schema[value].dataType))
+        @F.arrow_udf(self._list_type(value))
         def look_up(lists: pa.Array) -> pa.Array:
-            found = map_elements(lists, find)
-            return found if keep_misses else without_null_elements(found)
+            found = batches.map_elements(lists, find)
+            return found if keep_misses else batches.without_null_elements(found)
 
         # The mark keeps Spark from copying the call into later filters and other lookups.
         return look_up.asNondeterministic()(keys)
 
-    def _hot_part(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return the commonest keys of ``rows`` and their entries, as many as can be broadcast."""
-        sample = rows.select(F.col(self.key).alias("hot_key")).sample(HOT_KEY_SAMPLE, seed=0)
-        counts, totals = materialize_with(sample.groupBy("hot_key").count(), n=F.sum("count"))
-        capacity = broadcast_limit(self.table.sparkSession) * self.size.n_rows // self.size.n_bytes
-        while True:
-            # Fewer than `capacity` keys can each hold more than 1/capacity of the sample.
-            common = counts.where(F.col("count") * float(capacity) > (totals["n"] or 0))
-            keys = measure(common.select("hot_key"))
-            matched = F.col(self.key) == F.col("hot_key")
-            entries = measure(self.table.join(keys.table, matched, "left_semi"))
-            if keys.fits and entries.fits:
-                return keys.table, entries.table
-            capacity //= 4
+    def _places_of_misses(self, keys: str) -> Column:
+        shared, key = self._broadcast, self.key
+
+        @F.arrow_udf("array<int>")
+        def misses(lists: pa.Array) -> pa.Array:
+            known = pc.is_in(pc.list_flatten(lists), value_set=shared.value[key])
+            return batches.places_where(lists, ~np.asarray(known))
+
+        return misses.asNondeterministic()(keys)
+
+
+def _patched(values: str, patches: str, list_type: DataType, keep_nulls: bool) -> Column:
+    @F.arrow_udf(list_type)
+    def patch(lists: pa.Array, changes: pa.Array) -> pa.Array:
+        patched = batches.replace_elements(lists, changes)
+        return patched if keep_nulls else batches.without_null_elements(patched)
+
+    return patch.asNondeterministic()(values, patches)

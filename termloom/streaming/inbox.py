@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from termloom.sources.tables import SCHEMAS
 
+# By default Spark skips a file that was last changed a week before the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -43,4 +46,4 @@ class Inbox:
 
     def _reader(self) -> DataStreamReader:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(**limits)
+        return self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **limits)

@@ -9,14 +9,20 @@ from termloom.session import open_session
 from tests.awkward import awkward_tables, write_tables
 from tests.helpers import as_if_large
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = open_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails, as on a cluster.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs finish sooner without the optimizing compiler.
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             # No result may depend on the session's zone, so the tests use an unusual one.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -44,5 +50,5 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["broadcast", "shuffled"])
 def either_size(request, spark):
     """Run a test once as it is, and once with its side tables too large to broadcast."""
-    with as_if_large(spark) if request.param == "shuffled" else nullcontext():
+    with as_if_large(spark, 1) if request.param == "shuffled" else nullcontext():
         yield
