@@ -12,6 +12,7 @@ from termloom.operators.analyzers import VARIANTS
 from termloom.operators.pages import count_repeating
 from termloom.operators.vocabulary import MIN_DF
 from termloom.plans import clustering, dumps, featurize, maintenance
+from termloom.queries import catalog
 from termloom.session import open_session
 from termloom.sources import dump, stores
 from termloom.streaming.features import PageIngest
@@ -90,6 +91,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     PageIngest(spark, options.output).start(inbox).awaitTermination()
 
 
+def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a ready-made job on a folder of tables, writing OUTPUT/result and OUTPUT/stored."""
+    result = catalog.run(spark, options.job, options.input, f"{options.output}/stored")
+    return stores.write_table(result, f"{options.output}/result").groupBy().count()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termloom", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]")
@@ -134,4 +141,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job = command("ingest", _ingest)
     job.add_argument("--interval", help="keep watching at this pace, such as '1 minute'")
+
+    job = command("run", _run)
+    job.add_argument("--job", required=True, choices=catalog.JOBS, metavar="NAME")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {catalog.purpose(name)}" for name in catalog.JOBS)
     return parser

@@ -132,7 +132,8 @@ class SparseVectors:
         """
         limit = min(broadcast_limit(self.spark), PARTIAL_SUM_BYTES)
         n_bytes = (self._term_bound + 1) * (width + 1) * WORD_BYTES
-        shuffled = max(self._n_partitions, 1) * n_bytes > min(limit, GATHERED_BYTES)
+        repeated_bytes = max(self._n_partitions - 1, 0) * n_bytes
+        shuffled = repeated_bytes > min(limit - n_bytes, GATHERED_BYTES)
         n_shards = _shard_count(n_bytes, self._n_partitions) if shuffled else 1
 
         def add_up_task(batches: Iterable[Batch]) -> Iterator[pa.RecordBatch]:

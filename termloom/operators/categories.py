@@ -1,7 +1,5 @@
 """Categories of parsed pages: their members, their overlap and the hierarchy above them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,32 +68,38 @@ def parent_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def ancestors(links: DataFrame) -> DataFrame:
+def ancestors(links: DataFrame, excluded: Lookup | None = None) -> DataFrame:
     """Give ``(category, ancestor, distance)`` for every ancestor at any depth; cycles are fine.
 
     Each pass extends only the longest known paths. While the hierarchy is sparse, it extends them
-    by all known paths, so the depth doubles per pass; in a dense one the step stops growing.
+    by all known paths, so the depth doubles per pass. In a dense one the step stops growing, and
+    the paths to an ``excluded`` ancestor are no longer followed.
     """
     direct = links.select("category", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     totals = {"n": F.count("*"), "longest": F.max("distance")}
-    newest, found = materialize_with(direct, **totals)
-    layers, n_links, n_known, depth = [newest], found["n"], found["n"], 1
+    known, found = materialize_with(direct, **totals)
+    n_links, n_known, depth = found["n"], found["n"], 1
+
+    def wanted(paths: DataFrame) -> DataFrame:
+        return excluded.join(paths, "left_anti").select(paths.columns) if excluded else paths
+
     while found["longest"] == depth:
-        known = reduce(DataFrame.unionByName, layers)
+        frontier = known.where(F.col("distance") == depth)
         if n_known <= SHORTCUTS_PER_LINK * n_links:
-            steps, stride = Lookup(known.toDF("via", "ancestor", "further"), "via"), depth
-        frontier = newest.where(F.col("distance") == depth).withColumnRenamed("ancestor", "via")
+            steps, stride = known.toDF("category", "via", "first_part"), depth
+        else:
+            frontier = wanted(frontier)
         reached = (
-            steps.join(frontier)
+            Lookup(frontier.withColumnRenamed("category", "via"), "via")
+            .join(steps)
             .where(F.col("category") != F.col("ancestor"))
             .groupBy("category", "ancestor")
-            .agg(F.min(F.col("distance") + F.col("further")).alias("distance"))
+            .agg(F.min(F.col("first_part") + F.col("distance")).alias("distance"))
             .join(known, ["category", "ancestor"], "left_anti")
         )
         newest, found = materialize_with(reached, **totals)
-        layers.append(newest)
-        n_known, depth = n_known + found["n"], depth + stride
-    return reduce(DataFrame.unionByName, layers)
+        known, n_known, depth = known.unionByName(newest), n_known + found["n"], depth + stride
+    return wanted(known)
 
 
 def top_categories(pages: DataFrame, key: str = "record_id") -> DataFrame:
@@ -107,7 +111,7 @@ def top_categories(pages: DataFrame, key: str = "record_id") -> DataFrame:
     inner = Lookup(links.select(F.col("category").alias("ancestor")).distinct(), "ancestor")
     # A marker row tells a category that only leads into a cycle from one that is top-level.
     markers = inner.table.select(F.col("ancestor").alias("category"))
-    tops = inner.join(ancestors(links), "left_anti").unionByName(markers, allowMissingColumns=True)
+    tops = ancestors(links, excluded=inner).unionByName(markers, allowMissingColumns=True)
     tops_of = Lookup(tops.withColumn("has_parent", F.lit(True)), "category")
 
     members = pages.select(key, F.explode_outer(category_names("record")).alias("category"))

@@ -10,7 +10,7 @@ from termloom.learning.topics import fit_topics
 from termloom.learning.vectors import SparseVectors
 from termloom.operators.association import label_sets
 from termloom.operators.matrix import positive, recode
-from termloom.scaling.workspace import concurrently, measure
+from termloom.scaling.workspace import concurrently, materialize, measure, spread
 from termloom.sources.stores import write_table
 
 
@@ -43,7 +43,8 @@ def learn_topics(
     """
     content = measure(vocabulary.where(~is_stop_word(F.col("term"))).select("term_id"))
     unchanged_ids = content.table.withColumn("old_id", F.col("term_id"))
-    counts = SparseVectors.counts(recode(positive(matrix), unchanged_ids), content.n_rows).stored()
+    kept = recode(positive(spread(materialize(matrix))), unchanged_ids)
+    counts = SparseVectors.counts(kept, content.n_rows).stored()
     model = fit_topics(counts, n_topics)
     topics, mixtures = concurrently(
         matrix.sparkSession,

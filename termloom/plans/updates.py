@@ -51,7 +51,8 @@ class CurrentPages:
         """
         parsed = parse_pages(updates).select("update_id", *PAGE_FIELDS)
         version = F.struct(*version_order("update_id"))
-        held = self.table.read().select("doc_id", "action", version.alias("held_version"))
+        stored = self.table.read(columns=["timestamp", "update_id", "action"])
+        held = stored.select("doc_id", "action", version.alias("held_version"))
         action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
         winners = (
             latest_versions(parsed, "update_id")
@@ -73,7 +74,7 @@ class CurrentPages:
     def replaced_versions(self, batch: int) -> DataFrame:
         """Give ``(doc_id, record)`` for the versions that a batch replaced."""
         changed = Lookup(self.table.read_batches([batch]).select("doc_id"), "doc_id")
-        return changed.join(self.table.read(before=batch).select("doc_id", "record"), "left_semi")
+        return changed.join(self.table.read(before=batch, columns=["record"]), "left_semi")
 
 
 class DerivedTable(ABC):
@@ -83,9 +84,8 @@ class DerivedTable(ABC):
 
     def catch_up(self, pages: CurrentPages) -> None:
         """Apply the batches of ``pages`` that this table has not seen yet."""
-        for batch in pages.table.batches():
-            if batch >= self.table.next_batch():
-                self.table.write(self._upserts(pages, batch), batch)
+        for batch in pages.table.batches(after=self.table.last_batch()):
+            self.table.write(self._upserts(pages, batch), batch)
 
     @abstractmethod
     def _upserts(self, pages: CurrentPages, batch: int) -> DataFrame:

@@ -108,7 +108,7 @@ def stream_cluster_refit(
     output = output or new_folder(spark, "stream")
     job = clusters.ClusterTracker(inputs.start_centroids(spark, data_dir), output)
     backfill_table(read_table(spark, data_dir, "stored_bags"), job.start, output)
-    last = job.history.read_batches(job.history.batches()[-1:]).dropna(subset="term_id")
+    last = job.history.read_last().dropna(subset="term_id")
     n_docs = (F.col("mass") - 1).cast("long").alias("n_docs")
     return last.select("cluster_id", n_docs, "term_id", "weight")
 

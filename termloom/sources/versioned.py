@@ -4,8 +4,9 @@ A batch counts only once its write has finished, and writing the same batch numb
 nothing. That makes a job safe to repeat after a failure. No batch is ever rewritten or deleted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termloom.scaling.ranking import last_per_key
 from termloom.sources.files import Files
@@ -20,28 +21,27 @@ class BatchTable:
         self.schema = schema
         self._files = Files(spark)
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """List the numbers of the finished batches, or only of those below ``before``."""
-        numbers = (int(name.removeprefix("batch=")) for name in self._files.names(self.folder))
-        return sorted(n for n in numbers if (before is None or n < before) and self.has(n))
+    def batches(self, before: int | None = None, after: int = -1) -> list[int]:
+        """List the numbers of the finished batches, or only of those between two numbers."""
+        return [batch for batch in self._started(before) if batch > after and self.has(batch)]
+
+    def last_batch(self, before: int | None = None) -> int:
+        """Return the number of the last finished batch, or -1 if there is none."""
+        return next(filter(self.has, reversed(self._started(before))), -1)
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch was written to its end."""
         return self._files.is_complete(self._path(batch))
 
-    def next_batch(self) -> int:
-        """Return the number after the last finished batch."""
-        return max(self.batches(), default=-1) + 1
-
     def create(self, rows: DataFrame) -> None:
         """Store the first batch of a new table."""
-        if self.batches():
+        if self.last_batch() >= 0:
             raise FileExistsError(f"{self.folder} already holds a table")
         self.write(rows, 0)
 
     def add(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next batch."""
-        self.write(rows, self.next_batch())
+        self.write(rows, self.last_batch() + 1)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as a batch, unless an earlier attempt already did."""
@@ -56,12 +56,22 @@ class BatchTable:
         """Read the table as it is now, or as it was before a batch."""
         return self.read_batches(self.batches(before)).drop("batch")
 
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """Read only the last finished batch, if there is one."""
+        last = self.last_batch(before)
+        return self.read_batches([last] if last >= 0 else []).drop("batch")
+
     def read_batches(self, batches: list[int]) -> DataFrame:
         """Read the rows of some batches, with their number in column ``batch``."""
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint")
+        schema = f"{self.schema}, batch bigint"
         if not batches:
-            return self.spark.createDataFrame([], f"{self.schema}, batch bigint").limit(0)
-        return reader.option("basePath", self.folder).parquet(*map(self._path, batches))
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, batches))
+
+    def _started(self, before: int | None) -> list[int]:
+        numbers = (int(name.removeprefix("batch=")) for name in self._files.names(self.folder))
+        return sorted(number for number in numbers if before is None or number < before)
 
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
@@ -70,28 +80,38 @@ class BatchTable:
 class KeyedTable(BatchTable):
     """A table in which each batch upserts: its rows, one per key, replace earlier ones.
 
-    An upsert writes only the rows that change, however large the table is.
+    An upsert writes only the rows that change, however large the table is. So that a read need
+    not merge ever more batches, a snapshot of all rows is stored every ``snapshot_every`` batches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str, snapshot_every: int = 100
+    ):
         super().__init__(spark, folder, schema)
-        self.key = key
+        self.key, self.snapshot_every = key, snapshot_every
+        self._snapshots = BatchTable(spark, f"{folder}-snapshots", schema)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """Read each key's newest row. The first batch, usually the bulk, is only filtered."""
-        batches = self.batches(before)
-        first = self.read_batches(batches[:1])
-        if len(batches) <= 1:
-            return first.drop("batch")
-        later = self.read_batches(batches[1:])
-        untouched = first.join(later.select(self.key), self.key, "left_anti")
-        newest = last_per_key(later, self.key, [F.col("batch")]) if len(batches) > 2 else later
-        return untouched.unionByName(newest).select(first.columns).drop("batch")
-
-    def compact_into(self, folder: str) -> "KeyedTable":
-        """Copy the current rows to a new folder as one batch, which keeps the last batch number."""
-        compacted = KeyedTable(self.spark, folder, self.schema, self.key)
-        if compacted.batches():
-            raise FileExistsError(folder)
-        compacted.write(self.read(), self.next_batch() - 1)
-        return compacted
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store ``rows`` as a batch, and after it a snapshot if one is due."""
+        super().write(rows, batch)
+        if batch and batch % self.snapshot_every == 0 and not self._snapshots.has(batch):
+            self._snapshots.write(self.read(before=batch + 1), batch)
+
+    def read(self, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """Read each key's newest row, or only its key and some other ``columns``.
+
+        The bulk of the rows, in the last snapshot or the first batch, is only filtered.
+        """
+        snapshot = self._snapshots.last_batch(before)
+        batches = self.batches(before, after=snapshot)
+        if snapshot >= 0:
+            bulk = self._snapshots.read_batches([snapshot])
+        else:
+            bulk, batches = self.read_batches(batches[:1]), batches[1:]
+        bulk = bulk.drop("batch") if columns is None else bulk.select(self.key, *columns)
+        if not batches:
+            return bulk
+        later = self.read_batches(batches).select(*bulk.columns, "batch")
+        newest = last_per_key(later, self.key, ["batch"]) if len(batches) > 1 else later
+        untouched = bulk.join(later.select(self.key), self.key, "left_anti")
+        return untouched.unionByName(newest.drop("batch")).select(bulk.columns)

@@ -58,11 +58,11 @@ class ClusterTracker:
 
     def current(self, before: int | None = None) -> tuple[Centroids, np.ndarray]:
         """Return the last saved centroids and their masses."""
-        if not (last := self.history.batches(before)[-1:]):
+        if self.history.last_batch(before) < 0:
             scales = reciprocal(np.sqrt(self._start.matrix.squared_lengths()))
             unit = Centroids(self._start.clusters, self._start.matrix.scaled(scales))
             return unit, np.ones(len(scales))
-        saved = self.history.read_batches(last)
+        saved = self.history.read_last(before)
         centroids = Centroids.of_cells(saved)
         return centroids, centroids.clusters.figures(saved.where(F.isnull("term_id")), "mass")
 
@@ -80,9 +80,8 @@ class ClusterTracker:
         """Add the batch to the running frequencies, in which a null term counts the documents."""
         rows = materialize(matrix.positive(matrix.from_bags(bags)))
         terms = F.explode(F.array_append(F.col("cells.term_id"), F.lit(None).cast("int")))
-        earlier = self._frequencies.read_batches(self._frequencies.batches(before=batch)[-1:])
         arrived = rows.select(terms.alias("term_id"), F.lit(1).alias("df"))
-        counts = arrived.unionByName(earlier.drop("batch"))
+        counts = arrived.unionByName(self._frequencies.read_last(before=batch))
         running = Lookup(counts.groupBy("term_id").agg(F.sum("df").alias("df")), "term_id")
         self._frequencies.write(running.table, batch)
         n_documents = running.table.agg(F.max("df")).first()[0] or 0

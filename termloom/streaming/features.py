@@ -94,15 +94,11 @@ class RunningMatrix:
     def _upsert(self, bags: DataFrame, batch: int) -> None:
         """Write the bags that beat the stored ones; of those, only the key columns are read."""
         place = F.struct("file_name", "row_no")
-        history = self.table.read_batches(self.table.batches(before=batch))
-        held = (
-            history.join(bags.select("doc_id").distinct(), "doc_id", "left_semi")
-            .groupBy("doc_id")
-            .agg(F.max(place).alias("held"))
-        )
+        everything = self.table.read(before=batch, columns=["file_name", "row_no"])
+        stored = everything.join(bags.select("doc_id").distinct(), "doc_id", "left_semi")
         winners = (
             last_bags(bags)
-            .join(held, "doc_id", "left")
+            .join(stored.select("doc_id", place.alias("held")), "doc_id", "left")
             .where(F.col("held").isNull() | (place > F.col("held")))
         )
         cells = to_cells("pairs").alias("cells")

@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 
 from termloom.cli import main
+from termloom.queries import catalog
+from tests.brute_force import CHECKED
 from tests.helpers import page, tuples
+from tests.stated import STATED
 
 SUBJECTS = ["cats purring whiskers", "engines pistons fuel"]
 
@@ -62,6 +65,20 @@ def test_ingesting_takes_each_file_once_however_old(spark, tmp_path, run):
     assert tuples(stored, "doc_id") == [(i,) for i in range(13)]
 
 
+def test_running_ready_made_jobs(tmp_path, awkward_dir, run):
+    assert run(f"run {awkward_dir} @sweep --job min_df_sweep") == [["8"]]
+    run(f"run {awkward_dir} @built --job build_vocabulary")
+    assert (tmp_path / "built" / "stored" / "dict-df.txt" / "_SUCCESS").exists()
+
+
+def test_every_ready_made_job_has_a_purpose_and_a_check(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "--help"])
+    listing = capsys.readouterr().out
+    assert all(f"{name}\n    {catalog.purpose(name)}" in listing for name in catalog.JOBS)
+    assert set(catalog.JOBS.values()) == {*STATED, *CHECKED}
+
+
 def test_the_readme_example_runs(spark, tmp_path, run, monkeypatch):
     readme = (Path(__file__).parent.parent / "README.md").read_text()
     example = re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1]

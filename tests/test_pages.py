@@ -4,6 +4,7 @@ import random
 
 from termloom.operators import categories, pages
 from termloom.plans.maintenance import quarantine_records
+from termloom.scaling.lookup import Lookup
 from tests.helpers import frame, page, physical_plan, tuples
 
 
@@ -68,8 +69,13 @@ def test_ancestors_match_a_breadth_first_search(spark):
         while frontier := {parent for child, parent in links if child in frontier} - seen:
             seen, distance = seen | frontier, distance + 1
             expected += [(start, ancestor, distance) for ancestor in frontier]
-    found = categories.ancestors(frame(spark, links, "category string, parent string"))
-    assert tuples(found) == sorted(expected)
+    table = frame(spark, links, "category string, parent string")
+    assert tuples(categories.ancestors(table)) == sorted(expected)
+
+    inner = {child for child, _ in links}
+    excluded = Lookup(frame(spark, zip(inner), "ancestor string"), "ancestor")
+    to_tops = [path for path in expected if path[1] not in inner]
+    assert tuples(categories.ancestors(table, excluded)) == sorted(to_tops)
 
 
 def test_pages_roll_up_to_the_nearest_top_category(spark):

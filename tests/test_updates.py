@@ -85,13 +85,21 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
     table.add(frame(spark, [(2, "b"), (3, "b")], schema))
     table.add(frame(spark, [(3, None)], schema))
     table.write(frame(spark, [(1, "again")], schema), batch=2)
-    compacted = table.compact_into(str(tmp_path / "compacted"))
-    assert tuples(table.read()) == tuples(compacted.read()) == [(1, "a"), (2, "b"), (3, None)]
-    assert compacted.batches() == [2]
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (3, None)]
     with pytest.raises(FileExistsError):
         table.create(table.read())
 
 
+def test_a_keyed_table_reads_on_from_its_last_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "key int, value int", "key", snapshot_every=2)
+    for batch in range(6):
+        table.add(frame(spark, [(batch % 4, batch)], table.schema))
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"t-snapshots/batch=4", "t/batch=5"}
+    assert tuples(table.read()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+    assert tuples(table.read(before=4)) == [(0, 0), (1, 1), (2, 2), (3, 3)]
+
+
 def test_a_term_keeps_the_counts_from_before_it_was_published(spark, tmp_path, run_stream):
     job = features.RunningVocabulary(spark, str(tmp_path), min_df=2)
     run_stream(job, "page_records", [(0, "f", "cat cat dog")], [(1, "f", "cat"), (2, "f", None)])
