@@ -85,6 +85,36 @@ def fit_naive_bayes(counts: SparseVectors, smoothing: float = 1.0) -> LinearMode
     return LinearModel(categories, weights, np.log(sizes / sizes.sum()))
 
 
+def held_out_predictions(counts: SparseVectors, smoothing: float = 1.0) -> DataFrame:
+    """Give each labelled document the ``category`` that naive Bayes learns from all the others.
+
+    ``agrees`` tells whether that is one of its own. Taking a document's counts out of the sums
+    gives exactly the model without it, so this costs two passes and not one fit per document.
+    """
+    categories = _categories(counts)
+    sums, sizes = _sums_by_category(counts, categories)
+    names, totals = categories.values, sums.total(lambda values: (values + smoothing).sum(axis=0))
+
+    def work(batch: Batch) -> dict:
+        rows, own, row_of = batch.rows, _examples(batch, names), batch.rows.row_of_cells()
+        lengths = np.bincount(row_of, rows.values, len(rows))[:, None]
+        scores = rows.times(np.log(batch.model + smoothing))
+        cell, column = np.nonzero(own.astype(bool)[row_of])
+        tf, seen = rows.values[cell], batch.model[rows.columns[cell], column] + smoothing
+        np.add.at(scores, (row_of[cell], column), tf * np.log((seen - tf) / seen))
+        scores -= lengths * np.log(np.maximum(totals - own * lengths, smoothing))
+        scores += np.log(sizes - own, out=np.full(own.shape, -np.inf), where=sizes > own)
+        best = first_best(scores, SCORE_TIE)
+        is_alone = np.isinf(pick(scores, best))
+        return {
+            "doc_id": batch.columns["doc_id"],
+            "category": names.take(pa.array(best, mask=is_alone)),
+            "agrees": pa.array(pick(own, best) > 0, mask=is_alone),
+        }
+
+    return _labelled(counts).apply(sums, work, "doc_id bigint, category string, agrees boolean")
+
+
 def fit_logistic(
     vectors: SparseVectors,
     penalty: float = 0.0005,
@@ -96,7 +126,7 @@ def fit_logistic(
     It minimizes the mean negative log-likelihood plus ``penalty`` times the squared weights. The
     penalty bounds how far the optimum can be, and the search stops within ``tolerance`` of it.
     """
-    labelled = vectors.with_table(vectors.table.where(F.col("categories").isNotNull()))
+    labelled = _labelled(vectors)
     categories = _categories(labelled)
     if len(categories) < 2:
         return _untrained(categories)
@@ -148,6 +178,10 @@ class _LogisticLoss:
         return objective, Point(by_term, self.units * totals[:k])
 
 
+def _labelled(vectors: SparseVectors) -> SparseVectors:
+    return vectors.with_table(vectors.table.where(F.col("categories").isNotNull()))
+
+
 def _categories(vectors: SparseVectors) -> Labels:
     return Labels.of(vectors.table.select(F.explode("categories").alias("category")), "category")
 

@@ -12,6 +12,7 @@ from termloom.learning.vectors import SparseVectors
 from termloom.operators.association import term_cooccurrence
 from termloom.operators.weighting import unit_length
 
+DIMENSIONS = 48
 # Contexts are hashed into this many signed columns. No context is dropped, yet neither a common
 # term's row nor the model can grow with the vocabulary.
 CONTEXT_COLUMNS = 1 << 14
@@ -19,7 +20,7 @@ CONTEXT_COLUMNS = 1 << 14
 SUBSPACE_TOLERANCE = 0.02
 
 
-def term_vectors(encoded: DataFrame, dimensions: int = 48, reach: int = 4) -> DataFrame:
+def term_vectors(encoded: DataFrame, dimensions: int = DIMENSIONS, reach: int = 4) -> DataFrame:
     """Give ``(term_id, vec)``, with unit vectors whose inner product tells how related terms are.
 
     A term gets a vector if another stands within ``reach`` of it more often than by chance.

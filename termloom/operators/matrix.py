@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
 from termloom.functions.bags import cell, positive_cells, stored_entries, to_cells, to_pairs
+from termloom.functions.stemming import stem_tokens
 from termloom.functions.text import is_stop_word
 from termloom.operators.vocabulary import MIN_DF, assign_ids, prune
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import Order, last_per_key, number_rows, number_within
+from termloom.scaling.workspace import materialize
 
 POSTINGS_PER_BLOCK = 1000
 
@@ -102,6 +104,18 @@ def recode(matrix: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return rows.withColumn("cells", F.sort_array(kept)).select(matrix.columns)
 
 
+def merge_by_stem(matrix: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add up the columns of the saved terms that share a stem, and drop all other columns.
+
+    Returns the new matrix and its ``(term_id, term)``: each stem under the lowest id of its forms.
+    """
+    stem = stem_tokens(F.array("term"))[0].alias("term")
+    forms = materialize(saved.select(F.col("term_id").alias("old_id"), stem))
+    stems = forms.groupBy("term").agg(F.min("old_id").alias("term_id"))
+    moved = recode(matrix, forms.join(stems, "term"))
+    return moved.withColumn("cells", to_cells(to_pairs("cells"))), stems
+
+
 def with_row_index(matrix: DataFrame) -> DataFrame:
     """Number the documents from 0 by ascending id, as numeric tools expect."""
     return number_rows(matrix, ["doc_id"], "row_index")

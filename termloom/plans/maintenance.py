@@ -66,17 +66,31 @@ def compact_bags(bags: DataFrame, output: str) -> DataFrame:
     return last
 
 
-def recode_bags(bags: DataFrame, saved: DataFrame, output: str, min_df: int = MIN_DF) -> DataFrame:
-    """Store a renumbered dictionary and bags without stop words and rare terms; no text is read."""
-    folder = FeatureFolder(output)
-    stored = materialize(matrix.positive(matrix.from_bags(bags)))
-    kept = matrix.content_vocabulary(stored, saved, min_df)
-    _, recoded = concurrently(
-        bags.sparkSession,
-        lambda: stores.write_dictionary(kept, folder.dictionary, in_id_order=True),
-        lambda: stores.write_bags(matrix.to_bags(matrix.recode(stored, kept)), folder.bags),
-    )
-    return recoded
+def recode_bags(
+    bags: DataFrame, saved: DataFrame, output: str, min_df: int = MIN_DF, stem: bool = False
+) -> DataFrame:
+    """Store a renumbered dictionary and bags without stop words and rare terms; no text is read.
+
+    With ``stem``, the terms that share a stem are merged first.
+    """
+    rows = matrix.positive(matrix.from_bags(bags))
+    if stem:
+        rows, saved = matrix.merge_by_stem(rows, saved)
+    stored = materialize(rows)
+    return _save_recoded(stored, matrix.content_vocabulary(stored, saved, min_df), output)
+
+
+def migrate_bags(
+    bags: DataFrame, saved: DataFrame, tokenized: DataFrame, output: str, min_df: int = MIN_DF
+) -> DataFrame:
+    """Store a newer corpus's dictionary, and bags moved to its ids from the ``saved`` ones.
+
+    Old and new documents then share one matrix. A term that the newer dictionary lacks is dropped.
+    """
+    frequent = vocabulary.prune(vocabulary.document_frequencies(tokenized), min_df)
+    old_ids = saved.select("term", F.col("term_id").alias("old_id"))
+    entries = vocabulary.assign_ids(frequent.join(old_ids, "term", "left"))
+    return _save_recoded(matrix.positive(matrix.from_bags(bags)), entries, output)
 
 
 def export_triples(bags: DataFrame, output: str) -> DataFrame:
@@ -95,3 +109,15 @@ def export_triples(bags: DataFrame, output: str) -> DataFrame:
         lambda: stores.write_lines(rows, f"{output}/rows.tsv"),
     )
     return cells
+
+
+def _save_recoded(rows: DataFrame, entries: DataFrame, output: str) -> DataFrame:
+    """Store a dictionary, given in id order, and a matrix moved to it from each ``old_id``."""
+    folder = FeatureFolder(output)
+    bags = matrix.to_bags(matrix.recode(rows, entries.dropna(subset="old_id")))
+    _, stored = concurrently(
+        rows.sparkSession,
+        lambda: stores.write_dictionary(entries, folder.dictionary, in_id_order=True),
+        lambda: stores.write_bags(bags, folder.bags),
+    )
+    return stored

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import is_stop_word
-from termloom.learning.classifiers import LinearModel, fit_logistic, fit_naive_bayes
+from termloom.learning.classifiers import (
+    LinearModel,
+    fit_logistic,
+    fit_naive_bayes,
+    held_out_predictions,
+)
 from termloom.learning.reduction import LatentSpace, latent_space
 from termloom.learning.topics import fit_topics
 from termloom.learning.vectors import SparseVectors
@@ -28,6 +33,11 @@ def classify_by_naive_bayes(matrix: DataFrame, labels: DataFrame, output: str) -
     return _save_and_predict(fit_naive_bayes(counts), counts, output)
 
 
+def check_labels(matrix: DataFrame, labels: DataFrame) -> DataFrame:
+    """Predict each labelled document's category from all the others, to find doubtful labels."""
+    return held_out_predictions(_with_labels(SparseVectors.counts(positive(matrix)), labels))
+
+
 def classify_by_logistic_model(matrix: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn categories from TF-IDF vectors, save ``OUTPUT/model`` and label every document."""
     vectors = _with_labels(SparseVectors.tfidf(matrix), labels)

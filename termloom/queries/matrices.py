@@ -102,9 +102,29 @@ def recode_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
         inputs.saved_vocabulary(spark, data_dir),
         output or new_folder(spark, "features"),
     )
-    return recoded.select("doc_id", to_cells("pairs").alias("cells")).select(
-        "doc_id", render_cells("cells", " ").alias("pairs"), length("cells").alias("n_terms")
+    return _summarize_bags(recoded)
+
+
+def stem_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the stored bags into bags of frequent content stems, without going back to the text."""
+    stemmed = maintenance.recode_bags(
+        read_table(spark, data_dir, "stored_bags"),
+        inputs.saved_vocabulary(spark, data_dir),
+        output or new_folder(spark, "features"),
+        stem=True,
+    )
+    return _summarize_bags(stemmed)
+
+
+def migrate_bags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Move the stored bags to the page records' dictionary, so that both can share one matrix."""
+    moved = maintenance.migrate_bags(
+        read_table(spark, data_dir, "stored_bags"),
+        inputs.saved_vocabulary(spark, data_dir),
+        inputs.page_tokens(spark, data_dir),
+        output or new_folder(spark, "features"),
     )
+    return _summarize_bags(moved)
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +205,11 @@ def summarize_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _summarize_bags(bags: DataFrame) -> DataFrame:
+    return bags.select("doc_id", to_cells("pairs").alias("cells")).select(
+        "doc_id", render_cells("cells", " ").alias("pairs"), length("cells").alias("n_terms")
+    )
+
+
 def _render_bags(bags: DataFrame) -> DataFrame:
     return bags.select("doc_id", "file_name", "row_no", spaced("pairs").alias("pairs"))

@@ -2,7 +2,7 @@
 
 from termloom.functions.text import STOP_WORDS
 from termloom.queries.features_sql import SAVED_VOCABULARY
-from termloom.queries.text_sql import spaced
+from termloom.queries.text_sql import VOCABULARY, spaced, stems_of
 
 
 def pair_rows(bags: str) -> str:
@@ -63,14 +63,35 @@ FAULTY_BAGS = f"""
         LEFT JOIN ({SAVED_VOCABULARY}) USING (term_id) GROUP BY ALL)
     WHERE null_list OR odd_length OR n_repeated + n_bad_counts + n_unknown > 0"""
 
+KEPT_AS_BAGS = f"""
+    SELECT doc_id, coalesce(string_agg(new_id || ' ' || tf, ' ' ORDER BY new_id), '') AS pairs,
+        count(new_id) AS n_terms
+    FROM ({DOCUMENTS}) LEFT JOIN kept USING (doc_id) GROUP BY doc_id"""
+
 RECODED_BAGS = f"""
     WITH kept AS (
         SELECT doc_id, tf, dense_rank() OVER (ORDER BY cells.df DESC, term) - 1 AS new_id
         FROM ({POSITIVE_CELLS}) cells JOIN ({SAVED_VOCABULARY}) USING (term_id)
         WHERE cells.df > 50 AND term NOT IN {STOP_WORDS})
-    SELECT doc_id, coalesce(string_agg(new_id || ' ' || tf, ' ' ORDER BY new_id), '') AS pairs,
-        count(new_id) AS n_terms
-    FROM ({DOCUMENTS}) LEFT JOIN kept USING (doc_id) GROUP BY doc_id"""
+    {KEPT_AS_BAGS}"""
+
+STEMMED_BAGS = f"""
+    WITH stems AS MATERIALIZED ({stems_of(SAVED_VOCABULARY)}),
+    merged AS (
+        SELECT doc_id, stem, sum(tf) AS tf, count(*) OVER (PARTITION BY stem) AS holders
+        FROM ({POSITIVE_CELLS}) JOIN ({SAVED_VOCABULARY}) USING (term_id) JOIN stems USING (term)
+        GROUP BY doc_id, stem),
+    kept AS (
+        SELECT doc_id, tf, dense_rank() OVER (ORDER BY holders DESC, stem) - 1 AS new_id
+        FROM merged WHERE holders > 50 AND stem NOT IN {STOP_WORDS})
+    {KEPT_AS_BAGS}"""
+
+MIGRATED_BAGS = f"""
+    WITH kept AS (
+        SELECT doc_id, tf, fresh.term_id AS new_id
+        FROM ({POSITIVE_CELLS}) JOIN ({SAVED_VOCABULARY}) USING (term_id)
+        JOIN ({VOCABULARY}) fresh USING (term))
+    {KEPT_AS_BAGS}"""
 
 INVERTED_INDEX = f"""
     SELECT term_id, block_no, string_agg(doc_id || ':' || tf, ' ' ORDER BY doc_id) AS postings,

@@ -122,6 +122,12 @@ def naive_bayes_categories(
     return predicted.select("doc_id", "category", F.col("score").alias("log_score"), "labelled")
 
 
+def held_out_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find doubtful labels, by predicting each labelled document's category from all the others."""
+    labels = read_table(spark, data_dir, "doc_categories")
+    return modelling.check_labels(inputs.stored_matrix(spark, data_dir), labels)
+
+
 def linear_category_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -165,6 +171,16 @@ def term_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
     return write_table(named, f"{output or new_folder(spark, 'terms')}/vectors")
 
 
+def term_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 30
+) -> DataFrame:
+    """Group the terms that occur in similar contexts, by k-means on their learned vectors."""
+    output = output or new_folder(spark, "terms")
+    vectors = term_vectors(spark, data_dir, output).withColumn("vec_id", F.expr("bigint(term_id)"))
+    placed = clustering.cluster_dense_vectors(vectors, output, embeddings.DIMENSIONS, k)
+    return vectors.join(placed, "vec_id").select("term_id", "term", "cluster_id", "distance")
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> SparseVectors:
     return SparseVectors.tfidf(inputs.stored_matrix(spark, data_dir))
 

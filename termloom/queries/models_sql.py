@@ -95,19 +95,23 @@ CATEGORY_AGREEMENT = f"""
             / greatest(avg(ln(total / in_cluster) + ln(total / in_category)) / 2, 1e-300) AS nmi
     FROM judged"""
 
-BAYES_PREDICTIONS = f"""
+BAYES_TABLES = f"""
     WITH cells AS MATERIALIZED ({POSITIVE_CELLS}),
     examples AS MATERIALIZED ({EXAMPLES}),
     counts AS (
         SELECT category, term_id, sum(tf) AS n
         FROM examples JOIN cells USING (doc_id) GROUP BY ALL),
     priors AS (
-        SELECT category, ln(count(*) / (SELECT count(*) FROM examples)) AS log_prior,
+        SELECT category, count(*) AS size, ln(size / (SELECT count(*) FROM examples)) AS log_prior,
             (SELECT coalesce(sum(n), 0) FROM counts WHERE counts.category = examples.category)
                 + (SELECT count(DISTINCT term_id) FROM cells) AS smoothed_total
         FROM examples GROUP BY category),
     choices AS (
-        SELECT doc_id, unnest((SELECT list(category) FROM priors)) AS category FROM ({DOCUMENTS})),
+        SELECT doc_id, unnest((SELECT list(category) FROM priors)) AS category
+        FROM ({DOCUMENTS}))"""
+
+BAYES_PREDICTIONS = f"""
+    {BAYES_TABLES},
     best AS (
         SELECT doc_id, category,
             log_prior + coalesce(sum(tf * ln((coalesce(n, 0) + 1) / smoothed_total)), 0) AS score
@@ -117,3 +121,20 @@ BAYES_PREDICTIONS = f"""
     SELECT doc_id, min(category) AS category, arg_min(score, category) AS log_score,
         doc_id IN (SELECT doc_id FROM examples) AS labelled
     FROM ({DOCUMENTS}) LEFT JOIN best USING (doc_id) GROUP BY doc_id"""
+
+HELD_OUT_PREDICTIONS = f"""
+    {BAYES_TABLES},
+    marked AS (
+        SELECT doc_id, category, (examples.doc_id IS NOT NULL)::INT AS own
+        FROM choices LEFT JOIN examples USING (doc_id, category)),
+    sized AS (SELECT *, sum(tf) OVER (PARTITION BY doc_id) AS n_tokens FROM cells),
+    best AS (
+        SELECT doc_id, category, own, ln(size - own) + coalesce(sum(
+            tf * ln((coalesce(n, 0) + 1 - own * tf) / (smoothed_total - own * n_tokens))
+        ), 0) AS score
+        FROM marked JOIN priors USING (category) LEFT JOIN sized USING (doc_id)
+        LEFT JOIN counts USING (category, term_id)
+        WHERE size > own GROUP BY doc_id, category, own, size
+        QUALIFY score >= max(score) OVER (PARTITION BY doc_id) - 1e-9)
+    SELECT doc_id, min(category) AS category, arg_min(own, category) = 1 AS agrees
+    FROM (SELECT DISTINCT doc_id FROM examples) LEFT JOIN best USING (doc_id) GROUP BY doc_id"""

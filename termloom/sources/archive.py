@@ -4,9 +4,12 @@ One file may hold much of the table, so many tasks write it wherever the file sy
 """
 
 import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.files import Files
@@ -19,7 +22,7 @@ BLOCK_BITS = 12
 def restore_text_files(chunks: DataFrame, folder: str) -> str:
     """Write each ``file_name``'s bodies in ``chunk_no`` order, one per line, to a new folder.
 
-    On a mounted file system, tasks write their blocks straight into place. On HDFS, they write
+    On a mounted file system, tasks write their chunks straight into place. On HDFS, they write
     parts that the file system joins. In an object store a file can have only one writer, which
     streams it from a sort that spills. Returns the folder.
     """
@@ -45,26 +48,40 @@ def restore_bag_files(bags: DataFrame, folder: str) -> str:
 
 
 def _write_in_place(named: DataFrame, folder: str) -> None:
-    """Write each block at its byte offset. A retried task writes the same bytes again."""
-    chunks = named.withColumn("block", F.shiftright("chunk_no", BLOCK_BITS))
-    # The window sees one row per block, and no text.
-    through = F.sum("n_bytes").over(Window.partitionBy("file").orderBy("part"))
-    starts = (
-        chunks.groupBy(F.col("name").alias("file"), F.col("block").alias("part"))
-        .agg(F.sum(F.octet_length("body").cast("long") + 1).alias("n_bytes"))
-        .withColumn("start", through - F.col("n_bytes"))
+    """Write each chunk at its byte offset. A retried task writes the same bytes again."""
+
+    def write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = zip(*batch.to_pydict().values())
+            for name, of_file in groupby(chunks, key=itemgetter(0)):
+                descriptor = os.open(os.path.join(folder, name), os.O_WRONLY | os.O_CREAT, 0o666)
+                with open(descriptor, "wb") as target:
+                    for _, offset, content in of_file:
+                        target.seek(offset)
+                        target.write(content)
+            yield pa.record_batch({"n_chunks": [len(batch)]})
+
+    written = _with_offsets(named).mapInArrow(write_chunks, "n_chunks bigint")
+    written.write.format("noop").mode("append").save()
+
+
+def _with_offsets(named: DataFrame) -> DataFrame:
+    """Give ``(name, offset, content)``. Offsets add up within blocks, and then over their sizes."""
+    chunks = named.withColumns(
+        {
+            "block": F.shiftright("chunk_no", BLOCK_BITS),
+            "content": F.concat("body", F.lit("\n")).cast("binary"),
+            "n_bytes": F.octet_length("body").cast("long") + 1,
+        }
     )
 
-    def write_block(lines: pa.Table, place: pa.Table) -> pa.Table:
-        path = os.path.join(folder, place["file"][0].as_py())
-        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as target:
-            target.seek(place["start"][0].as_py())
-            bodies = lines.sort_by("chunk_no")["body"].cast(pa.large_binary())
-            target.writelines(body + b"\n" for body in bodies.to_pylist())
-        return place
+    def bytes_before(order: str, *group: str) -> Column:
+        return F.sum("n_bytes").over(Window.partitionBy(*group).orderBy(order)) - F.col("n_bytes")
 
-    blocks = chunks.groupBy("name", "block").cogroup(starts.groupBy("file", "part"))
-    blocks.applyInArrow(write_block, starts.schema).write.format("noop").mode("append").save()
+    blocks = chunks.groupBy("name", "block").agg(F.sum("n_bytes").alias("n_bytes"))
+    starts = blocks.select("name", "block", bytes_before("block", "name").alias("start"))
+    offset = (F.col("start") + bytes_before("chunk_no", "name", "block")).alias("offset")
+    return chunks.join(starts.hint("merge"), ["name", "block"]).select("name", offset, "content")
 
 
 def _write_parts(divided: DataFrame, folder: str) -> None:

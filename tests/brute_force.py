@@ -6,6 +6,7 @@ Each takes the job's result as a pandas frame and the data folder that the job r
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from termloom.functions.text import STOP_WORDS
 from termloom.queries import changes, dumps_sql, matrices, matrices_sql, models, models_sql, text
@@ -253,6 +254,14 @@ def check_term_vectors(found, data_dir):
     np.testing.assert_allclose(np.linalg.norm(np.stack(found["vec"].tolist()), axis=1), 1)
 
 
+def check_term_clusters(found, data_dir):
+    learned = models.term_vectors(SparkSession.active(), data_dir).toArrow().sort_by("term_id")
+    found = found.sort_values("term_id")
+    assert found["term_id"].tolist() == learned["term_id"].to_pylist()
+    own = assert_settled(np.array(learned["vec"].to_pylist()), found["cluster_id"], 0.98)
+    np.testing.assert_allclose(found["distance"], own, atol=1e-6)
+
+
 def check_stream_cluster_refit(found, data_dir):
     dense, start = Dense.of(data_dir), sql(data_dir, models_sql.ASSIGNMENTS)
     table = found.pivot(index="term_id", columns="cluster_id", values="weight").fillna(0)
@@ -312,5 +321,6 @@ CHECKED = {
     models.linear_category_model: check_linear_category_model,
     models.topic_model: check_topic_model,
     models.term_vectors: check_term_vectors,
+    models.term_clusters: check_term_clusters,
     changes.stream_cluster_refit: check_stream_cluster_refit,
 }

@@ -80,6 +80,8 @@ STATED = {
     matrices.last_bag_per_doc: matrices_sql.COMPACTED_BAGS,
     matrices.validate_stored_bags: matrices_sql.FAULTY_BAGS,
     matrices.recode_matrix: matrices_sql.RECODED_BAGS,
+    matrices.stem_matrix: matrices_sql.STEMMED_BAGS,
+    matrices.migrate_bags: matrices_sql.MIGRATED_BAGS,
     matrices.inverted_index: matrices_sql.INVERTED_INDEX,
     matrices.export_sparse_matrix: matrices_sql.MATRIX_TRIPLES,
     matrices.tfidf_weights: matrices_sql.TFIDF_WEIGHTS,
@@ -103,4 +105,5 @@ STATED = {
     models.cluster_exemplars: models_sql.CLUSTER_EXEMPLARS,
     models.cluster_category_agreement: models_sql.CATEGORY_AGREEMENT,
     models.naive_bayes_categories: models_sql.BAYES_PREDICTIONS,
+    models.held_out_categories: models_sql.HELD_OUT_PREDICTIONS,
 }
