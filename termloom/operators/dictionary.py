@@ -14,7 +14,7 @@ DICTIONARY_LINE = r"\A([0-9]{1,9})\t([^\t]+)\t([0-9]{1,18})\z"
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``term_id``, ``term`` and ``df`` to each ``line``; a malformed one has a null id."""
     return lines.select(
-        "line",
+        "*",
         F.regexp_extract("line", DICTIONARY_LINE, 1).try_cast("int").alias("term_id"),
         F.regexp_extract("line", DICTIONARY_LINE, 2).alias("term"),
         F.regexp_extract("line", DICTIONARY_LINE, 3).try_cast("long").alias("df"),

@@ -5,9 +5,9 @@ However many variants are asked for, the dump is read once, tokenized once and s
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.markup import page_id
@@ -98,12 +98,19 @@ def dump_to_matrix(
     return loaded
 
 
-def read_features(spark: SparkSession, output: str, variant: Variant) -> DataFrame:
-    """Read a variant's stored pages with both their ``term_ids`` and their ``pairs``."""
-    folder = variant_folder(output, variant)
-    page = ["file_name", "row_no", "doc_id"]
-    encoded = stores.read_encoded(spark, folder.encoded).select(*page, "term_ids")
-    return encoded.join(stores.read_bags(spark, folder.bags).select(*page, "pairs"), page)
+def read_features(
+    spark: SparkSession, output: str, variants: Sequence[Variant] = VARIANTS
+) -> DataFrame:
+    """Read each ``variant``'s stored pages with ``term_ids``, ``pairs`` and ``vocabulary_size``."""
+    lines, encoded, bags = _read_outputs(spark, output, variants)
+    page = ["variant", "file_name", "row_no", "doc_id"]
+    size_of_variants = lines.groupBy("variant").agg(F.count("*").alias("vocabulary_size"))
+    return (
+        encoded.select(*page, "term_ids")
+        .join(bags.select(*page, "pairs"), page)
+        .join(F.broadcast(size_of_variants), "variant", "left")
+        .fillna(0, "vocabulary_size")
+    )
 
 
 def summarize_outputs(
@@ -111,24 +118,37 @@ def summarize_outputs(
 ) -> DataFrame:
     """Give ``n_rows`` and a checksum ``total`` per stored output: summed df, or list lengths."""
 
-    def summarize(variant: Variant) -> list[DataFrame]:
-        folder = variant_folder(output, variant)
-        contents = {
-            folder.dictionary: (parse_lines(stores.read_lines(spark, folder.dictionary)), "df"),
-            folder.encoded: (stores.read_encoded(spark, folder.encoded), F.size("term_ids")),
-            folder.bags: (stores.read_bags(spark, folder.bags), F.size("pairs")),
-        }
-        return [
-            rows.agg(
+    def summarize(name: str, rows: DataFrame, amount: Column) -> DataFrame:
+        def of_variant(variant: Variant) -> Column:
+            is_own = F.col("variant") == variant.name
+            return F.struct(
                 F.lit(variant.name).alias("variant"),
-                F.lit(path.rsplit("/", 1)[1]).alias("output_name"),
-                F.count("*").alias("n_rows"),
-                F.coalesce(F.sum(amount), F.lit(0)).alias("total"),
+                F.lit(name).alias("output_name"),
+                F.count_if(is_own).alias("n_rows"),
+                F.coalesce(F.sum(F.when(is_own, amount)), F.lit(0)).alias("total"),
             )
-            for path, (rows, amount) in contents.items()
-        ]
 
-    return reduce(DataFrame.unionByName, [row for v in variants for row in summarize(v)])
+        # Unlike a group per variant, this also gives a row for an empty output.
+        return rows.agg(F.array(*map(of_variant, variants)).alias("all")).select(F.inline("all"))
+
+    lines, encoded, bags = _read_outputs(spark, output, variants)
+    return (
+        summarize(stores.DICTIONARY_NAME, parse_lines(lines), F.col("df"))
+        .unionByName(summarize(stores.ENCODED_NAME, encoded, F.size("term_ids")))
+        .unionByName(summarize(stores.BAGS_NAME, bags, F.size("pairs")))
+    )
+
+
+def _read_outputs(spark: SparkSession, output: str, variants: Sequence[Variant]) -> list[DataFrame]:
+    """Scan the dictionary lines, encoded pages and bags of all variants, naming the ``variant``."""
+    folders = [variant_folder(output, variant) for variant in variants]
+    scans = [
+        stores.read_lines(spark, *(folder.dictionary for folder in folders)),
+        stores.read_encoded(spark, *(folder.encoded for folder in folders)),
+        stores.read_bags(spark, *(folder.bags for folder in folders)),
+    ]
+    name = F.url_decode(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
+    return [scan.withColumn("variant", name) for scan in scans]
 
 
 def _tokenized(spark: SparkSession, dump_path: str) -> DataFrame:

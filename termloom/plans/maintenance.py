@@ -54,7 +54,7 @@ def extend_dictionary(
 
 def measure_bag_folder(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Count a folder's data files, its bags and the documents of the matrix that they form."""
-    bags = stores.read_bags(spark, path, file_format)
+    bags = stores.read_bags(spark, path, file_format=file_format)
     n_files = F.lit(len(bags.inputFiles())).cast("long").alias("n_files")
     return matrix.count_documents(bags).select(n_files, "n_bags", "n_docs")
 

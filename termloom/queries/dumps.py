@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from termloom.functions import markup
 from termloom.functions.arrays import spaced
 from termloom.operators import framing
-from termloom.operators.analyzers import VARIANTS, Variant
 from termloom.operators.pages import count_repeating
 from termloom.plans import dumps
 from termloom.queries import inputs
 from termloom.queries.matrices import summarize_cells
 from termloom.scaling.workspace import concurrently, new_folder
 from termloom.sources import dump
-from termloom.sources.stores import read_lines
 from termloom.sources.tables import read_table
 
 
@@ -74,18 +72,8 @@ def featurize_all_variants(
     """Featurize the dump with all four analyzers, and return every page as it was stored."""
     output = output or new_folder(spark, "features")
     dumps.featurize_dump(spark, inputs.dump_folder(spark, data_dir), output)
-
-    def stored(variant: Variant) -> DataFrame:
-        lines = read_lines(spark, dumps.variant_folder(output, variant).dictionary)
-        return dumps.read_features(spark, output, variant).select(
-            F.lit(variant.name).alias("variant"),
-            "doc_id",
-            spaced("term_ids").alias("term_ids"),
-            spaced("pairs").alias("pairs"),
-            lines.agg(F.count("*")).scalar().alias("vocabulary_size"),
-        )
-
-    return reduce(DataFrame.unionByName, map(stored, VARIANTS))
+    stored = dumps.read_features(spark, output).drop("file_name", "row_no")
+    return stored.withColumns({"term_ids": spaced("term_ids"), "pairs": spaced("pairs")})
 
 
 def dump_to_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

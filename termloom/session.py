@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets Spark drop a checkpoint that it wrote once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sibling analyzers and later iterations can reuse compiled code, if it has not been evicted.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

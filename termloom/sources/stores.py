@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import or_empty
 from termloom.sources.names import source_file_name
 
+DICTIONARY_NAME = "dict-df.txt"
+ENCODED_NAME = "docs-encoded"
+BAGS_NAME = "docs-bagsOfWords"
+
 # Where a document came from. A store may lack any of these columns; they then read as null.
 ORIGIN_SCHEMA = "record_id bigint, file_name string, row_no bigint"
 ENCODED_SCHEMA = f"{ORIGIN_SCHEMA}, doc_id bigint, term_ids array<int>"
@@ -26,17 +30,17 @@ class FeatureFolder:
     @property
     def dictionary(self) -> str:
         """Text parts that, in name order, list ``term_id TAB term TAB df`` by id."""
-        return f"{self.root}/dict-df.txt"
+        return f"{self.root}/{DICTIONARY_NAME}"
 
     @property
     def encoded(self) -> str:
         """Each document's term ids in text order."""
-        return f"{self.root}/docs-encoded"
+        return f"{self.root}/{ENCODED_NAME}"
 
     @property
     def bags(self) -> str:
         """Each document's term ids and counts as flat pairs."""
-        return f"{self.root}/docs-bagsOfWords"
+        return f"{self.root}/{BAGS_NAME}"
 
     @property
     def rejected(self) -> str:
@@ -58,9 +62,9 @@ def write_lines(table: DataFrame, path: str) -> None:
     table.select(F.when(unsafe, refusal).otherwise(line)).write.text(path, lineSep="\n")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, or a folder of them, as column ``line``."""
-    return spark.read.text(path, lineSep="\n").toDF("line")
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read text files, or folders of them, as column ``line``."""
+    return spark.read.text(list(paths), lineSep="\n").select(F.col("value").alias("line"))
 
 
 def write_dictionary(vocabulary: DataFrame, path: str, in_id_order: bool = False) -> None:
@@ -74,9 +78,9 @@ def write_encoded(encoded: DataFrame, path: str) -> DataFrame:
     return write_table(encoded.withColumn("term_ids", or_empty("term_ids")), path)
 
 
-def read_encoded(spark: SparkSession, path: str) -> DataFrame:
+def read_encoded(spark: SparkSession, *paths: str) -> DataFrame:
     """Read stored encoded documents."""
-    return spark.read.schema(ENCODED_SCHEMA).parquet(path)
+    return spark.read.schema(ENCODED_SCHEMA).parquet(*paths)
 
 
 def write_bags(bags: DataFrame, path: str) -> DataFrame:
@@ -84,14 +88,15 @@ def write_bags(bags: DataFrame, path: str) -> DataFrame:
     return write_table(bags.withColumn("pairs", or_empty("pairs")), path)
 
 
-def read_bags(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+def read_bags(spark: SparkSession, *paths: str, file_format: str = "parquet") -> DataFrame:
     """Read every bag in a folder, with the ``file_name`` and ``row_no`` that order repeated ids.
 
     Bags stored with their origin keep it. Others take the name of the file that holds them and,
     in Parquet, their position in it. Other formats, such as ``json``, must store ``row_no``.
     """
     reader = spark.read.schema(BAG_SCHEMA).format(file_format).option("mode", "FAILFAST")
-    bags = reader.load(path).withColumn("file_name", F.coalesce("file_name", source_file_name()))
+    file_name = F.coalesce("file_name", source_file_name())
+    bags = reader.load(list(paths)).withColumn("file_name", file_name)
     if file_format != "parquet":
         return bags
     return bags.withColumn("row_no", F.coalesce("row_no", "_metadata.row_index"))

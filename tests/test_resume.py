@@ -32,7 +32,7 @@ def contents(spark, output):
     return [
         (
             stored_text(dumps.variant_folder(str(output), variant).dictionary),
-            tuples(dumps.read_features(spark, str(output), variant)),
+            tuples(dumps.read_features(spark, str(output), [variant])),
         )
         for variant in VARIANTS
     ]
@@ -83,6 +83,6 @@ def test_an_earlier_run_is_neither_overwritten_nor_mixed_with_another(
 
 def test_pages_without_an_id_are_reported_and_not_stored(spark, unbroken):
     missing = spark.read.parquet(str(unbroken / "docs-without-id"))
-    stored = dumps.read_features(spark, str(unbroken), DEFAULT)
+    stored = dumps.read_features(spark, str(unbroken), [DEFAULT])
     assert tuples(missing, "file_name") == [("export.xml",)]
     assert tuples(stored, "doc_id") == [(1,), (2,), (2,)]
