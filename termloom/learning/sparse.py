@@ -11,7 +11,7 @@ from termloom.functions.batches import list_offsets, matrix_to_lists
 
 # Dense work is done in pieces of about this many numbers, which stay in the processor's cache.
 CACHE_NUMBERS = 1 << 17
-PACKED_SCHEMA = "shard bigint, terms binary, values binary"
+PACKED_SCHEMA = "shard int, terms binary, values binary"
 
 
 @dataclass(frozen=True)
@@ -126,7 +126,7 @@ class TermBlock:
         shards = np.split(order, shard_of[order].searchsorted(np.arange(1, n_shards)))
         return pa.record_batch(
             {
-                "shard": np.arange(n_shards),
+                "shard": np.arange(n_shards, dtype=np.int32),
                 "terms": [self.terms[rows].astype(np.int64).tobytes() for rows in shards],
                 "values": [self.values.take(rows, axis=0).tobytes() for rows in shards],
             }

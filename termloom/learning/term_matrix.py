@@ -14,13 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.learning.sparse import TermBlock, all_terms
-from termloom.scaling.workspace import (
-    Store,
-    broadcast_limit,
-    materialize,
-    materialize_as_table,
-    measure,
-)
+from termloom.scaling.workspace import broadcast_limit, measure
 
 ROW_SCHEMA = "term_id bigint, values array<double>"
 
@@ -34,9 +28,9 @@ class TermMatrix(ABC):
     width: int
 
     @staticmethod
-    def of_rows(rows: DataFrame, width: int, store: Store = materialize) -> "TermMatrix":
+    def of_rows(rows: DataFrame, width: int) -> "TermMatrix":
         """Compute a matrix from ``(term_id, values)`` rows."""
-        size = measure(rows.select(F.col("term_id").cast("long"), "values"), store)
+        size = measure(rows.select(F.col("term_id").cast("long"), "values"))
         if size.fits:
             return SmallTermMatrix(rows.sparkSession, TermBlock.of(size.table.toArrow(), width))
         return LargeTermMatrix(size.table, width)
@@ -92,9 +86,10 @@ class TermMatrix(ABC):
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         """Add up a small array that ``summarize`` computes from any batch of rows."""
 
-    def beside(self, other: "TermMatrix", convert: ArrayFunction = np.asarray) -> "TermMatrix":
-        """Append the columns of ``other``, then ``convert`` the joined rows."""
-        return TermMatrix.joined(self, other).map_rows(convert)
+    def beside(self, other: "TermMatrix") -> "TermMatrix":
+        """Append the columns of ``other``. A large result is not stored, but joined when used."""
+        both = TermMatrix.joined(self, other)
+        return both.map_rows(np.asarray) if isinstance(both, SmallTermMatrix) else both
 
     def map_rows(self, convert: ArrayFunction) -> "TermMatrix":
         """Compute new rows, each from its old row."""
@@ -108,8 +103,8 @@ class TermMatrix(ABC):
         self, own: np.ndarray | float, other: "TermMatrix", others: np.ndarray | float
     ) -> "TermMatrix":
         """Return ``self * own + other * others``, with a factor per column or for all."""
-        width = self.width
-        return self.beside(other, lambda both: both[:, :width] * own + both[:, width:] * others)
+        width, joined = self.width, TermMatrix.joined(self, other)
+        return joined.map_rows(lambda both: both[:, :width] * own + both[:, width:] * others)
 
     def squared_lengths(self) -> np.ndarray:
         """Return each column's squared Euclidean length."""
@@ -155,7 +150,7 @@ class LargeTermMatrix(TermMatrix):
     def map_blocks(self, convert: Callable[[TermBlock], np.ndarray]) -> TermMatrix:
         converted = self._per_block(lambda b: TermBlock(b.terms, convert(b)).to_arrow(), ROW_SCHEMA)
         width = convert(TermBlock.empty(self.width)).shape[1]
-        return TermMatrix.of_rows(converted, width, materialize_as_table)
+        return TermMatrix.of_rows(converted, width)
 
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         def numbers(block: TermBlock) -> pa.RecordBatch:

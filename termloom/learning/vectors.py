@@ -152,7 +152,9 @@ class SparseVectors:
         with ExitStack() as afterwards:
             sums = self._run(model, add_up_task, PACKED_SCHEMA, afterwards)
             if shuffled:
-                sums = sums.groupBy("shard").applyInArrow(add_up_shard, PACKED_SCHEMA)
+                # Sums compress so well that Spark, left to itself, would give them too few tasks.
+                shards = sums.repartitionById(n_shards, "shard").groupBy("shard")
+                sums = shards.applyInArrow(add_up_shard, PACKED_SCHEMA)
             return _gather(sums, width) if n_bytes <= limit else _store(sums, width)
 
     def _run(
@@ -227,7 +229,7 @@ def is_nonzero() -> Column:
 
 def _shard_count(n_bytes: int, n_tasks: int) -> int:
     """Choose enough shards that one's sum fits a task, and that many tasks share the adding."""
-    return math.ceil(max(n_bytes / PARTIAL_SUM_BYTES, 2 * math.sqrt(n_tasks), 1))
+    return math.ceil(max(n_bytes / GATHERED_BYTES, 2 * math.sqrt(n_tasks), 1))
 
 
 def _gather(packed: DataFrame, width: int) -> tuple[TermMatrix, np.ndarray]:

@@ -9,8 +9,8 @@ from termloom.scaling.workspace import materialize, materialize_with
 
 # A page with many categories has its pairs made in strips of this many first members.
 PAIR_STRIP = 64
-# Known paths are used as shortcuts only while there are at most this many per parent link.
-SHORTCUTS_PER_LINK = 8
+# Known paths serve as steps only while joining them gives at most this many rows for each.
+DOUBLING_FAN_OUT = 4
 
 
 def link_rows(pages: DataFrame, *keys: str) -> DataFrame:
@@ -71,34 +71,34 @@ def parent_links(pages: DataFrame) -> DataFrame:
 def ancestors(links: DataFrame, excluded: Lookup | None = None) -> DataFrame:
     """Give ``(category, ancestor, distance)`` for every ancestor at any depth; cycles are fine.
 
-    Each pass extends only the longest known paths. While the hierarchy is sparse, it extends them
-    by all known paths, so the depth doubles per pass. In a dense one the step stops growing, and
+    Each pass extends only the longest known paths. While that is cheap, it extends them by all
+    known paths, so the depth doubles per pass. In a dense hierarchy the step stops growing, and
     the paths to an ``excluded`` ancestor are no longer followed.
     """
     direct = links.select("category", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
-    totals = {"n": F.count("*"), "longest": F.max("distance")}
-    known, found = materialize_with(direct, **totals)
-    n_links, n_known, depth = found["n"], found["n"], 1
+    known, found = materialize_with(direct, longest=F.max("distance"))
+    steps, stride, depth, doubling = known, 1, 1, True
 
     def wanted(paths: DataFrame) -> DataFrame:
         return excluded.join(paths, "left_anti").select(paths.columns) if excluded else paths
 
     while found["longest"] == depth:
         frontier = known.where(F.col("distance") == depth)
-        if n_known <= SHORTCUTS_PER_LINK * n_links:
-            steps, stride = known.toDF("category", "via", "first_part"), depth
+        doubling = doubling and (depth <= 2 or _fan_out(known, depth) <= DOUBLING_FAN_OUT)
+        if doubling:
+            steps, stride = known, depth
         else:
             frontier = wanted(frontier)
         reached = (
             Lookup(frontier.withColumnRenamed("category", "via"), "via")
-            .join(steps)
+            .join(steps.toDF("category", "via", "first_part"))
             .where(F.col("category") != F.col("ancestor"))
             .groupBy("category", "ancestor")
             .agg(F.min(F.col("first_part") + F.col("distance")).alias("distance"))
             .join(known, ["category", "ancestor"], "left_anti")
         )
-        newest, found = materialize_with(reached, **totals)
-        known, n_known, depth = known.unionByName(newest), n_known + found["n"], depth + stride
+        newest, found = materialize_with(reached, longest=F.max("distance"))
+        known, depth = known.unionByName(newest), depth + stride
     return wanted(known)
 
 
@@ -127,3 +127,16 @@ def top_categories(pages: DataFrame, key: str = "record_id") -> DataFrame:
         .agg(nearest.alias("nearest"), F.count("top_category").alias("n_top_categories"))
         .select(key, "nearest.top_category", "nearest.distance", "n_top_categories")
     )
+
+
+def _fan_out(paths: DataFrame, depth: int) -> float:
+    """Count, per path, the rows that extending the longest paths by all paths would give."""
+    ends = F.stack(F.lit(2), "ancestor", F.lit(True), "category", F.lit(False))
+    arriving = F.count_if("arrives").cast("double")
+    leaving = F.count_if(~F.col("arrives") & (F.col("distance") == depth))
+    junctions = (
+        paths.select("distance", ends.alias("via", "arrives"))
+        .groupBy("via")
+        .agg(arriving.alias("n_paths"), (arriving * leaving).alias("n_joined"))
+    )
+    return junctions.agg(F.sum("n_joined") / F.sum("n_paths")).first()[0]

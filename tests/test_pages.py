@@ -1,6 +1,9 @@
 """Fields, versions and categories of made-up page records, some of them damaged on purpose."""
 
 import random
+from itertools import product
+
+import pytest
 
 from termloom.operators import categories, pages
 from termloom.plans.maintenance import quarantine_records
@@ -59,9 +62,11 @@ def test_every_record_lands_unchanged_in_one_table(spark, tmp_path):
     assert stored("quarantine") == list(zip(range(1, 5), texts[1:], faults))
 
 
-def test_ancestors_match_a_breadth_first_search(spark):
+@pytest.mark.parametrize(("levels", "width"), [(70, 1), (14, 12)], ids=["deep", "dense"])
+def test_ancestors_match_a_breadth_first_search(spark, levels, width):
     rng = random.Random(6)
-    links = {(f"c{i}", f"c{i + 1}") for i in range(40)}
+    places = product(range(levels), range(width), range(width))
+    links = {(f"{level}.{child}", f"{level + 1}.{parent}") for level, child, parent in places}
     links |= {tuple(f"r{i}" for i in rng.sample(range(30), 2)) for _ in range(45)}
     expected = []
     for start in {child for child, _ in links}:
