@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         added.add_argument("input", help="file or folder to read")
         if writes:
-            added.add_argument("output", help="folder to write")
+            added.add_argument("output", type=lambda path: path.rstrip("/"), help="folder to write")
         return added
 
     min_df = {"type": int, "default": MIN_DF, "help": "fewest documents that a term must occur in"}

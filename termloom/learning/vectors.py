@@ -71,7 +71,7 @@ class SparseVectors:
     """A table of documents with aligned arrays ``term_ids`` and ``weights``.
 
     A small model is broadcast to the documents. A large one is joined to blocks of documents, so
-    that a block receives each term's row once, and a common term is no hotter than the rest.
+    that a block receives each term's row once, however many of its documents hold the term.
     ``n_terms``, if given, bounds the number of distinct terms.
     """
 

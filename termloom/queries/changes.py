@@ -17,7 +17,11 @@ from termloom.streaming.backfill import backfill_files, backfill_table
 
 
 def merge_page_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the current pages, upsert the delivered versions, and show what became of each page."""
+    """Store the current pages, upsert the delivered versions, and show what became of each page.
+
+    The latest edit wins, whenever it was received. ``action`` is kept, updated or inserted, and
+    ``update_id`` names the winning delivery.
+    """
     pages = _merged_pages(spark, data_dir, output or new_folder(spark, "current"))
     return pages.table.read().drop("record")
 
@@ -25,14 +29,21 @@ def merge_page_updates(spark: SparkSession, data_dir: str, output: str | None =
 def update_document_frequency(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Update stored frequencies from the changed pages, and show which terms enter or leave."""
+    """Update stored frequencies from the changed pages, and show which terms enter or leave.
+
+    A term's ``status`` is entered, left, stayed or outside, by whether more than 50 current pages
+    hold it before and after the updates.
+    """
     output = output or new_folder(spark, "current")
     before, after = _follow_updates(spark, data_dir, output, CurrentFrequencies(spark, output))
     return frequency_changes(before, after)
 
 
 def refresh_bags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Recompute the stored bags of new and updated pages only, and show which bags changed."""
+    """Recompute the stored bags of new and updated pages only, and show which bags changed.
+
+    The saved dictionary's ids are used throughout, and the result equals a store built afresh.
+    """
     output = output or new_folder(spark, "current")
     bags = CurrentBags(output, inputs.saved_vocabulary(spark, data_dir))
     before, after = _follow_updates(spark, data_dir, output, bags)
@@ -42,7 +53,10 @@ def refresh_bags(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Deliver the dump files to a watched folder, and return the pages that were appended."""
+    """Deliver the dump files to a watched folder, and return the pages that were appended.
+
+    Each file is taken once, across restarts. ``n_bytes`` is the size of the stored raw record.
+    """
     job = features.PageIngest(spark, output or new_folder(spark, "stream"))
     backfill_files(read_table(spark, data_dir, "dump_chunks"), job.start, job.output)
     n_bytes = F.octet_length("record").cast("long").alias("n_bytes")
@@ -50,14 +64,20 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the page records, and return the last published vocabulary."""
+    """Stream the page records, and return the last published vocabulary.
+
+    A term is published once more than 50 records hold it, with its counts from the very start.
+    """
     job = features.RunningVocabulary(spark, output or new_folder(spark, "stream"))
     backfill_table(read_table(spark, data_dir, "page_records"), job.start, job.output)
     return job.table.read()
 
 
 def stream_encode_bags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Stream the page updates, and return one bag of words per delivery."""
+    """Stream the page updates, and return one bag of words per delivery.
+
+    A redelivery adds nothing. ``n_unknown`` counts the tokens that the saved dictionary lacks.
+    """
     output = output or new_folder(spark, "stream")
     job = features.BagEncoder(inputs.saved_vocabulary(spark, data_dir), output)
     backfill_table(read_table(spark, data_dir, "page_updates"), job.start, output)
@@ -67,7 +87,10 @@ def stream_encode_bags(spark: SparkSession, data_dir: str, output: str | None =
 def stream_feature_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the stored bags, and return the matrix of each document's last one."""
+    """Stream the stored bags, and return the matrix of each document's last one.
+
+    Last means by file name and row, not by arrival, so the result equals the batch matrix.
+    """
     job = features.RunningMatrix(spark, output or new_folder(spark, "stream"))
     backfill_table(read_table(spark, data_dir, "stored_bags"), job.start, job.output)
     return job.table.read().withColumn("cells", render_cells("cells"))
@@ -76,7 +99,11 @@ def stream_feature_matrix(
 def stream_daily_coverage(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the page updates, and return how well the saved dictionary covers each day's edits."""
+    """Stream the page updates, and return how well the saved dictionary covers each day's edits.
+
+    A rising share of ``n_unknown`` in ``n_tokens`` means that the dictionary needs rebuilding.
+    ``n_late`` counts the updates received over an hour after their edit.
+    """
     output = output or new_folder(spark, "stream")
     job = features.DailyCoverage(inputs.saved_vocabulary(spark, data_dir), output)
     backfill_table(read_table(spark, data_dir, "page_updates"), job.start, output)
@@ -86,7 +113,10 @@ def stream_daily_coverage(
 def stream_cluster_assignment(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stream the page updates, and return the nearest supplied cluster of each delivery."""
+    """Stream the page updates, and return the nearest supplied cluster of each delivery.
+
+    Arrivals are weighted by the document frequencies of the stored bags, and change nothing.
+    """
     ids, (weighting, _), centroids = concurrently(
         spark,
         lambda: ids_by_term(inputs.saved_vocabulary(spark, data_dir)),

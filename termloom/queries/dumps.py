@@ -20,7 +20,11 @@ from termloom.sources.tables import read_table
 def scan_tagged_records(
     spark: SparkSession, data_dir: str, tags: tuple[str, ...] = ("page", "revision")
 ) -> DataFrame:
-    """Read the dump once for each tag, giving every record with the byte offset of its end."""
+    """Read the dump once for each tag, giving every record with the byte offset of its end.
+
+    Tags match literally, and a record that is cut or never closed gives no row. The offset lets a
+    record be traced back to its place in its file.
+    """
     folder = inputs.dump_folder(spark, data_dir)
 
     def scan(tag: str) -> DataFrame:
@@ -36,7 +40,10 @@ def scan_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_page_dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the dump as a table of pages; category links are joined by line feeds."""
+    """Read the dump as a table of pages; category links are joined by line feeds.
+
+    Repeated pages and pages without an id stay. ``text`` is the whole raw record.
+    """
     return dumps.read_pages(spark, inputs.dump_folder(spark, data_dir)).select(
         "file_name",
         "doc_id",
@@ -55,12 +62,20 @@ def multi_revision_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each dump file how many pages can be read, and whether it was cut mid-page."""
+    """Show for each dump file how many pages can be read, and whether it was cut mid-page.
+
+    Run it before featurizing: tags beyond ``n_pages`` belong to pages that a scan will skip.
+    ``cut_head`` and ``cut_tail`` tell whether the file begins or ends inside a page.
+    """
     return framing.audit_files(read_table(spark, data_dir, "dump_chunks"))
 
 
 def recover_cut_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put together the pages that were cut when an export was split into files."""
+    """Put together the pages that were cut when an export was split into files.
+
+    Pieces are known by the endings ``-xaa``, ``-xab`` and so on. Only pages that span pieces are
+    listed, so adding them to a scan of the pieces gives exactly the pages of the whole export.
+    """
     recovered = framing.recover_cut_pages(read_table(spark, data_dir, "dump_chunks"))
     doc_id = markup.page_id("record").alias("doc_id")
     return recovered.select("first_file", "last_file", doc_id, "record")
@@ -69,7 +84,11 @@ def recover_cut_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_all_variants(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Featurize the dump with all four analyzers, and return every page as it was stored."""
+    """Featurize the dump with all four analyzers, and return every page as it was stored.
+
+    There is a row per ``variant`` and page with an id: its ``term_ids`` in text order, its bag as
+    ``pairs``, and the size of the variant's dictionary.
+    """
     output = output or new_folder(spark, "features")
     dumps.featurize_dump(spark, inputs.dump_folder(spark, data_dir), output)
     stored = dumps.read_features(spark, output).drop("file_name", "row_no")
@@ -77,6 +96,10 @@ def featurize_all_variants(
 
 
 def dump_to_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Featurize the dump with the default analyzer, and load the stored bags as a matrix."""
+    """Featurize the dump with the default analyzer, and load the stored bags as a matrix.
+
+    There is a row per page id, from the last page in the dump that has it. ``cells`` lists
+    ``term_id:count`` by id; ``n_terms`` counts them and ``total`` sums the counts.
+    """
     output = output or new_folder(spark, "features")
     return summarize_cells(dumps.dump_to_matrix(spark, inputs.dump_folder(spark, data_dir), output))

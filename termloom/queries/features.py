@@ -27,20 +27,31 @@ def body_words(record: Column) -> Column:
 
 
 def build_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the dictionary of the terms that more than 50 page records hold."""
+    """Save the dictionary of the terms that more than 50 page records hold.
+
+    Ids count from 0 by falling ``df``, ties going by the term, so common terms get small ids.
+    """
     output = output or new_folder(spark, "features")
     return featurize.save_vocabulary(inputs.page_tokens(spark, data_dir), output)
 
 
 def fit_and_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the page records' own dictionary, and the records as sequences of its ids."""
+    """Save the page records' own dictionary, and the records as sequences of its ids.
+
+    Tokens outside the dictionary vanish. A record without a page id counts towards the dictionary,
+    but is reported instead of stored.
+    """
     output = output or new_folder(spark, "features")
     stored = featurize.fit_and_encode(inputs.page_texts(spark, data_dir), output)
     return render_encoded(stored.documents)
 
 
 def encode_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the page records as sequences of the saved dictionary's ids."""
+    """Store the page records as sequences of the saved dictionary's ids.
+
+    The result is comparable with features of the run that saved the dictionary. A record without a
+    page id is reported instead of stored.
+    """
     stored = featurize.encode_documents(
         inputs.page_texts(spark, data_dir),
         inputs.saved_vocabulary(spark, data_dir),
@@ -52,21 +63,32 @@ def encode_documents(spark: SparkSession, data_dir: str, output: str | None = No
 def featurize_custom_analyzer(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Build a dictionary of word pairs and encode the page records with it."""
+    """Build a dictionary of word pairs and encode the page records with it.
+
+    It shows how one analyzer of your own serves both steps.
+    """
     output = output or new_folder(spark, "features")
     stored = featurize.fit_and_encode(inputs.page_texts(spark, data_dir), output, word_pairs)
     return render_encoded(stored.documents)
 
 
 def featurize_body_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make bags from article text alone, so ids, user names and entities are not features."""
+    """Make bags from article text alone, so ids, user names and entities are not features.
+
+    The text is unescaped once and gets its own dictionary. ``n_tokens`` counts all its tokens,
+    known or not.
+    """
     output = output or new_folder(spark, "features")
     bags = featurize.fit_and_bag(inputs.page_texts(spark, data_dir), output, body_words).documents
     return bags.select("record_id", "doc_id", "n_tokens", spaced("pairs").alias("pairs"))
 
 
 def featurize_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Featurize the plain documents, and give one row per document and dictionary term."""
+    """Featurize the plain documents, and give one row per document and dictionary term.
+
+    ``tf`` counts the term in the document and ``df`` the documents that hold it. The stored bags
+    also include the documents that are left empty.
+    """
     stored = featurize.fit_and_bag(
         spread(read_table(spark, data_dir, "documents")),
         output or new_folder(spark, "features"),
@@ -78,7 +100,11 @@ def featurize_documents(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def scan_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read the saved dictionary as a typed table, quarantining damaged or ambiguous lines."""
+    """Read the saved dictionary as a typed table, quarantining damaged or ambiguous lines.
+
+    Entries that share an id or a term are all rejected, as there is no telling which is right. The
+    others keep their ids, so gaps may remain.
+    """
     lines = read_table(spark, data_dir, "dictionary_lines")
     return maintenance.quarantine_dictionary_lines(lines, output or new_folder(spark, "dictionary"))
 
@@ -91,33 +117,48 @@ def write_dictionary(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def df_by_term_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each term id's document frequency, as saved and as found in the encoded documents."""
+    """Give each term id's document frequency, as saved and as found in the encoded documents.
+
+    A null ``term`` marks an id that the dictionary lacks, and a ``df`` of 0 one that is not in use.
+    """
     encoded = read_table(spark, data_dir, "encoded_docs")
     return dictionary.frequencies_by_id(inputs.saved_vocabulary(spark, data_dir), encoded)
 
 
 def drop_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the tokens that the saved dictionary lacks, and show how much of each page is left."""
+    """Remove the tokens that the saved dictionary lacks, and show how much of each page is left.
+
+    ``coverage`` is the share of a record's tokens that are known, or null if it has none.
+    """
     ids = encoding.ids_by_term(inputs.saved_vocabulary(spark, data_dir))
     known = encoding.drop_unknown(inputs.page_tokens(spark, data_dir, "record_id"), ids)
     return known.withColumn("tokens", spaced("tokens"))
 
 
 def decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the encoded documents back into words with the saved dictionary."""
+    """Turn the encoded documents back into words with the saved dictionary.
+
+    It shows what a model gets to see. Ids without a term are left out and counted as ``n_unknown``.
+    """
     terms = encoding.terms_by_id(inputs.saved_vocabulary(spark, data_dir))
     decoded = encoding.decode(read_table(spark, data_dir, "encoded_docs"), terms)
     return decoded.withColumn("tokens", spaced("tokens"))
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the saved dictionary with the page records' own, mapping old ids to new."""
+    """Compare the saved dictionary with the page records' own, mapping old ids to new.
+
+    A term's ``status`` is kept, gone or new. ``current_df`` is given even below the threshold.
+    """
     frequencies = document_frequencies(inputs.page_tokens(spark, data_dir))
     return dictionary.drift(inputs.saved_vocabulary(spark, data_dir), frequencies)
 
 
 def extend_dictionary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the page records' newly frequent terms to the saved dictionary, keeping its ids."""
+    """Append the page records' newly frequent terms to the saved dictionary, keeping its ids.
+
+    Stored features stay valid that way. Appended terms are marked as ``added``.
+    """
     return maintenance.extend_dictionary(
         read_table(spark, data_dir, "dictionary_lines"),
         inputs.page_tokens(spark, data_dir),

@@ -56,7 +56,11 @@ def unpack_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encoded_to_bags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store each encoded document as a bag of words."""
+    """Store each encoded document as a bag of words.
+
+    ``pairs`` holds each distinct id and its count, by ascending id. Rows that share a ``doc_id``
+    stay apart.
+    """
     path = stores.FeatureFolder(output or new_folder(spark, "features")).bags
     bags = featurize.convert_to_bags(spark, table_path(data_dir, "encoded_docs"), path)
     n_terms = F.shiftright(length("pairs"), 1).alias("n_terms")
@@ -64,19 +68,30 @@ def encoded_to_bags(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the stored bags as a sparse matrix with one row per document."""
+    """Load the stored bags as a sparse matrix with one row per document.
+
+    A document's last bag replaces its earlier ones. ``cells`` lists ``term_id:count`` by id; for a
+    map from id to count, see ``termloom.operators.matrix.as_maps``.
+    """
     return summarize_cells(inputs.stored_matrix(spark, data_dir))
 
 
 def matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the folder of bag files, and count its files, bags and documents."""
+    """Restore the folder of bag files, and count its files, bags and documents.
+
+    A document counts once however many bags it has, and even if they are empty.
+    """
     bags = read_table(spark, data_dir, "stored_bags")
     folder = restore_bag_files(bags, new_folder(spark, "bags"))
     return maintenance.measure_bag_folder(spark, folder, "json")
 
 
 def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Compact the stored bags to the last one of each document."""
+    """Compact the stored bags to the last one of each document.
+
+    Bags are read by file name and then by row. The kept bag is not altered, so the compacted store
+    loads as the same matrix. ``n_replaced`` counts the dropped ones.
+    """
     path = stores.FeatureFolder(output or new_folder(spark, "features")).bags
     last = maintenance.compact_bags(read_table(spark, data_dir, "stored_bags"), path)
     return last.withColumn("pairs", spaced("pairs"))
@@ -85,7 +100,11 @@ def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = No
 def validate_stored_bags(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Quarantine the stored bags that are damaged or do not fit the saved dictionary."""
+    """Quarantine the stored bags that are damaged or do not fit the saved dictionary.
+
+    There is a row per faulty bag, replaced or not: is its list null or of odd length, and how many
+    pairs repeat an id, count below 1 or have an unknown id.
+    """
     faulty = maintenance.quarantine_bags(
         spread(read_table(spark, data_dir, "stored_bags")),
         inputs.saved_vocabulary(spark, data_dir),
@@ -96,7 +115,10 @@ def validate_stored_bags(
 
 
 def recode_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the matrix again without stop words and rare terms, under new term ids."""
+    """Store the matrix again without stop words and rare terms, under new term ids.
+
+    A kept term is in the saved dictionary and in more than 50 documents. Every document stays.
+    """
     recoded = maintenance.recode_bags(
         read_table(spark, data_dir, "stored_bags"),
         inputs.saved_vocabulary(spark, data_dir),
@@ -128,7 +150,11 @@ def migrate_bags(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each term's documents and counts by ascending id, in blocks of 1,000."""
+    """List each term's documents and counts by ascending id, in blocks of 1,000.
+
+    ``postings`` holds ``doc_id:count`` entries. Blocks keep rows small even for a term that most
+    documents hold; ``df`` counts the documents of all its blocks.
+    """
     entries = F.transform("postings", lambda one: F.concat_ws(":", one["doc_id"], one["tf"]))
     return matrix.inverted_index(inputs.stored_matrix(spark, data_dir)).select(
         "term_id",
@@ -142,20 +168,31 @@ def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_sparse_matrix(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the matrix as row, column and count triples with dense row numbers."""
+    """Write the matrix as row, column and count triples with dense row numbers.
+
+    That is the form that numeric tools load. Rows are numbered from 0 by ``doc_id``, empty ones
+    too, and a second file maps the numbers back.
+    """
     bags = read_table(spark, data_dir, "stored_bags")
     cells = maintenance.export_triples(bags, output or new_folder(spark, "triples"))
     return cells.select("row_index", "term_id", "doc_id", "tf")
 
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each positive cell by TF-IDF, with every document scaled to unit length."""
+    """Weight each positive cell by TF-IDF, with every document scaled to unit length.
+
+    The raw weight is ``tf * ln(N / df)``, so common terms and long documents do not dominate the
+    clustering jobs, which all start from these vectors.
+    """
     _, weighted = weighting.fit_and_weigh(inputs.stored_matrix(spark, data_dir))
     return weighting.weight_rows(weighted)
 
 
 def top_terms_per_document(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Name each stored document's heaviest terms."""
+    """Name each stored document's heaviest terms.
+
+    They serve as its keywords. ``term`` is null for an id that the saved dictionary lacks.
+    """
     (_, weighted), terms = concurrently(
         spark,
         lambda: weighting.fit_and_weigh(inputs.stored_matrix(spark, data_dir)),
@@ -166,30 +203,46 @@ def top_terms_per_document(spark: SparkSession, data_dir: str, n: int = 5) -> Da
 
 
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and score the terms that stand within two places of each other at least five times."""
+    """Count and score the terms that stand within two places of each other at least five times.
+
+    A ``pmi`` above 0 means that the two meet more often than chance, as the words of a phrase do.
+    """
     return association.term_cooccurrence(spread(read_table(spark, data_dir, "encoded_docs")))
 
 
 def select_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the 50 terms that best indicate each category, by chi-square."""
+    """Pick the 50 terms that best indicate each category, by chi-square.
+
+    Only labelled documents count, and only terms that are commoner inside the category than
+    outside. ``n_docs`` counts its documents that hold the term.
+    """
     labels = read_table(spark, data_dir, "doc_categories")
     return association.indicative_terms(inputs.stored_matrix(spark, data_dir), labels)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of document length and bag size among the encoded documents."""
+    """Estimate the distribution of document length and bag size among the encoded documents.
+
+    There is a row per ``measure``, tokens or terms, and ``percent``.
+    """
     return sketches.length_quantiles(read_table(spark, data_dir, "encoded_docs"))
 
 
 def sort_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the dense vectors by length and then element by element."""
+    """Rank the dense vectors by length and then element by element.
+
+    ``sort_rank`` counts from 0, and equal vectors go by ``vec_id``.
+    """
     table = read_table(spark, data_dir, "dense_vectors")
     ranked = vectors.sort_vectors(table, allow_unequal_lengths=True)
     return ranked.select("vec_id", "sort_rank", "n_elements")
 
 
 def distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the dense vectors that are equal element by element."""
+    """Group the dense vectors that are equal element by element.
+
+    A group is named by its least ``vec_id``, and ``n_vectors`` counts its rows.
+    """
     table = read_table(spark, data_dir, "dense_vectors")
     groups = vectors.distinct_vectors(table, allow_unequal_lengths=True)
     return groups.select("vec_id", "n_vectors", "n_elements")

@@ -19,31 +19,49 @@ from termloom.sources.tables import read_table
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every stored document to the most similar supplied centroid."""
+    """Assign every stored document to the most similar supplied centroid.
+
+    ``similarity`` is the cosine to the document's TF-IDF vector; a zero vector has no cluster.
+    """
     return assign(*_vectors_and_centroids(spark, data_dir))
 
 
 def kmeans_from_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Refine the supplied centroids by ten iterations of spherical k-means, and assign to them."""
+    """Refine the supplied centroids by ten iterations of spherical k-means, and assign to them.
+
+    The refined centroids are saved in the form of the supplied ones, so a later run can go on from
+    them.
+    """
     vectors, start = _vectors_and_centroids(spark, data_dir)
     output = output or new_folder(spark, "clusters")
     return clustering.refine_centroids(vectors.stored(), start, output)
 
 
 def cluster_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Cluster the stored documents into 5, 10, 20 and 40 groups."""
+    """Cluster the stored documents into 5, 10, 20 and 40 groups.
+
+    There is a row per ``k`` and non-zero vector, with its squared ``distance`` to the cluster's
+    mean. Each k's summed distance is logged and saved, to help choose one.
+    """
     output = output or new_folder(spark, "clusters")
     return clustering.cluster_matrix(inputs.stored_matrix(spark, data_dir), output)
 
 
 def cluster_dump_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Go from the dump files to 20 clusters of pages."""
+    """Go from the dump files to 20 clusters of pages.
+
+    Pages are stemmed and rid of stop words first. One that is left with a zero vector has no
+    cluster.
+    """
     output = output or new_folder(spark, "clusters")
     return clustering.cluster_dump(spark, inputs.dump_folder(spark, data_dir), output)
 
 
 def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place the stored documents in a four-level binary tree of clusters."""
+    """Place the stored documents in a four-level binary tree of clusters.
+
+    ``path`` spells the way from the root in 0s and 1s, so a shorter prefix is a broader subject.
+    """
     vectors = _vectors(spark, data_dir).stored().nonzero()
     return fit_tree(vectors).assign(vectors)
 
@@ -51,14 +69,20 @@ def cluster_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_dense_vectors(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Cluster the dense vectors that have eight finite elements into ten groups."""
+    """Cluster the dense vectors that have eight finite elements into ten groups.
+
+    The other vectors are listed too, as not ``usable`` and without a cluster.
+    """
     table = read_table(spark, data_dir, "dense_vectors")
     output = output or new_folder(spark, "clusters")
     return clustering.cluster_dense_vectors(table, output, dimensions=8)
 
 
 def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each supplied cluster by its size and its ten heaviest terms."""
+    """Summarize each supplied cluster by its size and its ten heaviest terms.
+
+    ``mean_weight`` is the term's mean TF-IDF weight over the cluster's members.
+    """
     heaviest, terms = concurrently(
         spark,
         lambda: evaluation.top_terms(*_vectors_and_centroids(spark, data_dir)),
@@ -69,42 +93,66 @@ def cluster_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the five most typical documents of each supplied cluster."""
+    """Pick the five most typical documents of each supplied cluster.
+
+    Typical means most similar to the mean of the cluster's members, not to the supplied centroid.
+    """
     vectors, centroids = _vectors_and_centroids(spark, data_dir)
     return evaluation.exemplars(vectors.stored(), centroids)
 
 
 def cluster_category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the supplied clusters against the documents' categories."""
+    """Score the supplied clusters against the documents' categories.
+
+    ``purity`` and ``nmi``, the normalized mutual information, both lie between 0 and 1. A document
+    with two categories is two observations.
+    """
     labels = read_table(spark, data_dir, "doc_categories").distinct()
     return evaluation.agreement(assign_clusters(spark, data_dir).join(labels, "doc_id"))
 
 
 def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well separated each supplied cluster is."""
+    """Measure how well separated each supplied cluster is.
+
+    The mean ``silhouette``, by cosine distance, is near 1 for a distinct cluster and below 0 for
+    one whose members would fit another better.
+    """
     vectors, centroids = _vectors_and_centroids(spark, data_dir)
     return evaluation.silhouettes(vectors.stored(), centroids)
 
 
 def compare_analyzer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the page records under each analyzer, and score each against top-level categories."""
+    """Cluster the page records under each analyzer, and score each against top-level categories.
+
+    There is a row per ``variant`` and record. The variant with the highest ``purity`` gives the
+    clusters that best match the pages' own categories.
+    """
     return clustering.compare_analyzer_clusters(inputs.pages(spark, data_dir))
 
 
 def approx_nearest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link every stored document to about its ten most similar others."""
+    """Link every stored document to about its ten most similar others.
+
+    Each ``similarity`` is an exact cosine; only the choice of neighbors is approximate.
+    """
     return nearest_documents(_vectors(spark, data_dir).stored())
 
 
 def project_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the stored documents to 128 dense dimensions that roughly keep their distances."""
+    """Reduce the stored documents to 128 dense dimensions that roughly keep their distances.
+
+    Dense vectors suit tools that cannot take a column per term. Every run uses the same map.
+    """
     return random_projection(_vectors(spark, data_dir))
 
 
 def latent_semantic_terms(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Give each term's loading on the ten strongest directions of the weighted matrix."""
+    """Give each term's loading on the ten strongest directions of the weighted matrix.
+
+    This is latent semantic analysis. Each document's coordinates on the directions are saved.
+    """
     output = output or new_folder(spark, "latent")
     space = modelling.find_latent_space(inputs.stored_matrix(spark, data_dir), output)
     return space.term_loadings()
@@ -113,7 +161,11 @@ def latent_semantic_terms(
 def naive_bayes_categories(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict every stored document's category by multinomial naive Bayes."""
+    """Predict every stored document's category by multinomial naive Bayes.
+
+    The model learns from the ``labelled`` documents and is saved. ``log_score`` is the winner's log
+    prior plus log likelihood.
+    """
     predicted = modelling.classify_by_naive_bayes(
         inputs.stored_matrix(spark, data_dir),
         read_table(spark, data_dir, "doc_categories"),
@@ -123,7 +175,10 @@ def naive_bayes_categories(
 
 
 def held_out_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find doubtful labels, by predicting each labelled document's category from all the others."""
+    """Find doubtful labels, by predicting each labelled document's category from all the others.
+
+    A document whose predicted ``category`` is none of its own has ``agrees`` false.
+    """
     labels = read_table(spark, data_dir, "doc_categories")
     return modelling.check_labels(inputs.stored_matrix(spark, data_dir), labels)
 
@@ -131,7 +186,10 @@ def held_out_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def linear_category_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Predict every stored document's category, with its probability, by a logistic model."""
+    """Predict every stored document's category, with its probability, by a logistic model.
+
+    The model learns from the TF-IDF vectors of the ``labelled`` documents and is saved.
+    """
     predicted = modelling.classify_by_logistic_model(
         inputs.stored_matrix(spark, data_dir),
         read_table(spark, data_dir, "doc_categories"),
@@ -161,7 +219,10 @@ def topic_model(
 
 
 def term_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn and store a dense unit vector per term from its neighbors in the encoded documents."""
+    """Learn and store a dense unit vector per term from its neighbors in the encoded documents.
+
+    The inner product of two vectors tells how related their terms are.
+    """
     vectors, terms = concurrently(
         spark,
         lambda: embeddings.term_vectors(spread(read_table(spark, data_dir, "encoded_docs"))),

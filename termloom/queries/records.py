@@ -21,7 +21,11 @@ EDIT_FIELDS = {
 
 
 def parse_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each record's id, title, timestamp, author and category links, one per line."""
+    """Give each record's id, title, timestamp, author and category links, one per line.
+
+    Each field is its first match, as written. A missing text field is empty and a missing id is
+    null, so that damaged records stay visible.
+    """
     links = F.array_join("categories", "\n").alias("categories")
     fields = ["record_id", "doc_id", "title", "timestamp", "author", links]
     return inputs.pages(spark, data_dir).select(fields)
@@ -48,7 +52,11 @@ def page_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every category link of every record."""
+    """List every category link of every record.
+
+    ``link`` is as written and ``pos`` its place in the record; ``category`` is the name without
+    sort key and padding.
+    """
     links = categories.link_rows(inputs.pages(spark, data_dir), "record_id", "doc_id")
     return links.select("record_id", "pos", "doc_id", "link", "category")
 
@@ -56,7 +64,11 @@ def page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_first_match(
     spark: SparkSession, data_dir: str, patterns: Mapping[str, str] = EDIT_FIELDS
 ) -> DataFrame:
-    """Pull one field per pattern out of every record."""
+    """Pull one field per pattern out of every record.
+
+    Each pattern has one group, and a record without a match gives an empty field. This answers
+    questions about a dump that the standard fields do not.
+    """
     fields = pages.extract_fields(read_table(spark, data_dir, "page_records"), patterns)
     return fields.select("record_id", *patterns)
 
@@ -64,30 +76,49 @@ def extract_first_match(
 def validate_page_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Quarantine the records that featurization cannot rely on, and give each record's status."""
+    """Quarantine the records that featurization cannot rely on, and give each record's status.
+
+    The ``status`` is the first of missing, unframed, no_id and multi_revision that applies, or ok.
+    ``n_same_id`` counts the records with the same page id, which alone is no fault.
+    """
     records = read_table(spark, data_dir, "page_records")
     checked = quarantine_records(records, output or new_folder(spark, "checked-records"))
     return pages.with_id_counts(checked).select("record_id", "doc_id", "status", "n_same_id")
 
 
 def latest_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the records to the last-edited version of each page."""
+    """Reduce the records to the last-edited version of each page.
+
+    Dumps that overlap hold several. An invalid timestamp ranks lowest, and ties go to the record
+    read last. ``n_records`` counts the versions seen.
+    """
     fields = ["doc_id", "record_id", "title", "author", "timestamp"]
     return pages.latest_versions(inputs.pages(spark, data_dir).select(fields))
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize pages and text volume by author and month of edit."""
+    """Summarize pages and text volume by author and month of edit.
+
+    It shows, for one, how much of a corpus a bot wrote. Anonymous edits have an empty ``author``,
+    and edits without a valid time an empty ``edit_month``.
+    """
     return pages.author_activity(inputs.pages(spark, data_dir))
 
 
 def category_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records, pages and authors of every category."""
+    """Count the records, pages and authors of every category.
+
+    A link that a record repeats counts once. Anonymous edits add no author.
+    """
     return categories.category_sizes(inputs.pages(spark, data_dir))
 
 
 def category_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each category by the ten stems that are most over-represented in it."""
+    """Describe each category by the ten stems that are most over-represented in it.
+
+    A stem must be in at least two of the category's records (``n_docs``). Its ``score`` is that
+    number times the logarithm of how much commoner it is there than overall.
+    """
     members = inputs.pages(spark, data_dir).select(
         category_names("record").alias("categories"), "record"
     )
@@ -95,15 +126,26 @@ def category_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the categories that share records, and measure their overlap."""
+    """Find the categories that share records, and measure their overlap.
+
+    Each pair comes once, in name order. A ``jaccard`` near 1 marks two names for one subject.
+    """
     return categories.category_overlap(inputs.pages(spark, data_dir))
 
 
 def category_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every ancestor of every category, with the fewest steps to it."""
+    """Find every ancestor of every category, with the fewest steps to it.
+
+    A page titled ``Category:Name`` links to the parents of that category. Cycles are allowed, and
+    no category is its own ancestor.
+    """
     return categories.ancestors(categories.parent_links(inputs.pages(spark, data_dir)))
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each record with its nearest top-level category."""
+    """Label each record with its nearest top-level category.
+
+    That is a label coarse enough to judge clusters by. ``distance`` counts the steps up to it, and
+    a record that reaches none has nulls.
+    """
     return categories.top_categories(inputs.pages(spark, data_dir))

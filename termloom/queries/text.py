@@ -13,7 +13,10 @@ from termloom.sources.tables import read_table
 
 
 def tokenize_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every page record into lower-case tokens without its markup."""
+    """Split every page record into lower-case tokens without its markup.
+
+    The whole record is tokenized, so its ids, user names and escaped entities are tokens too.
+    """
     return _record_tokens(spark, data_dir, analyzers.DEFAULT)
 
 
@@ -35,7 +38,10 @@ def tokenize_stem_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_custom(
     spark: SparkSession, data_dir: str, analyzer: Analyzer = whitespace_tokens
 ) -> DataFrame:
-    """Tokenize the plain documents with any analyzer; by default, split them at whitespace."""
+    """Tokenize the plain documents with any analyzer; by default, split them at whitespace.
+
+    Nothing is lower-cased, stemmed or removed unless the analyzer does it.
+    """
     documents = spread(read_table(spark, data_dir, "documents"))
     return _rendered(analyzers.tokenize(documents, analyzer, "text"), "doc_id")
 
@@ -61,35 +67,58 @@ def assign_term_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terms_by_frequency(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rank and save the whole vocabulary, with no threshold."""
+    """Rank and save the whole vocabulary, with no threshold.
+
+    ``term_rank`` counts from 0 by falling ``df``. ``cumulative_df`` is the number of matrix cells
+    that a dictionary cut at that rank would give.
+    """
     output = output or new_folder(spark, "ranking")
     ranked = save_ranking(inputs.page_tokens(spark, data_dir), output)
     return vocabulary.with_cumulative_df(ranked.select("term", "term_rank", "df", "n_occurrences"))
 
 
 def compare_analyzers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the four analyzers by token count, vocabulary size and matrix size."""
+    """Compare the four analyzers by token count, vocabulary size and matrix size.
+
+    There is a row per ``variant``. ``n_known_tokens``, ``n_cells`` and ``n_empty_docs`` tell what
+    would be left after pruning, without anything being stored.
+    """
     return profiling.compare_analyzers(inputs.page_tokens(spark, data_dir))
 
 
 def stem_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which word forms each stem merges, and the commonest of them as its label."""
+    """Show which word forms each stem merges, and the commonest of them as its label.
+
+    Stems are often not words, so ``top_form`` is the better name for a feature. ``df`` counts the
+    records that hold any of the forms.
+    """
     groups = profiling.stem_groups(inputs.page_tokens(spark, data_dir))
     return groups.withColumn("forms", spaced("forms"))
 
 
 def min_df_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each of several document-frequency thresholds would keep."""
+    """Show what each of several document-frequency thresholds would keep.
+
+    A term is kept if more than ``threshold`` records hold it. Weigh the smaller vocabulary against
+    the tokens lost and the documents left empty.
+    """
     return profiling.threshold_sweep(inputs.page_tokens(spark, data_dir))
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the unpruned vocabulary of each source file and of the corpus."""
+    """Estimate the unpruned vocabulary of each source file and of the corpus.
+
+    It sizes a featurization run without shuffling the terms. Record and token counts are exact;
+    ``approx_terms`` is typically within 1%.
+    """
     return sketches.distinct_term_estimates(inputs.page_tokens(spark, data_dir, "file_name"))
 
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the terms that make up a thousandth of all tokens, as candidates for a stop list."""
+    """Find the terms that make up a thousandth of all tokens, as candidates for a stop list.
+
+    ``approx_count`` is off by less than 0.02% of ``n_tokens``, the exact number of all tokens.
+    """
     return sketches.frequent_terms(inputs.page_tokens(spark, data_dir))
 
 

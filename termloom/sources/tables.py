@@ -3,15 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
+    # Archived dump files. A file is its bodies in chunk order, each followed by a line feed.
     "dump_chunks": "file_name string, chunk_no bigint, body string",
+    # Raw page records, numbered in the order in which they were read.
     "page_records": "record_id bigint, file_name string, record string",
+    # Delivered page versions. A redelivery repeats the whole row.
     "page_updates": "update_id bigint, received_at timestamp_ntz, record string",
+    # Plain texts.
     "documents": "doc_id bigint, text string",
+    # The lines of a saved dictionary, to which the term ids of the following tables refer.
     "dictionary_lines": "line string",
+    # Documents as term ids in text order.
     "encoded_docs": "record_id bigint, doc_id bigint, term_ids array<int>",
+    # Bags of words as id, count, id, count, with the file and row that each was stored in.
     "stored_bags": "doc_id bigint, file_name string, row_no bigint, pairs array<int>",
+    # Subject labels for some documents of the stored bags.
     "doc_categories": "doc_id bigint, category string",
+    # Starting points for clustering the stored bags; element i is the weight of term id i.
     "start_centroids": "cluster_id bigint, vec array<double>",
+    # Feature vectors from any source.
     "dense_vectors": "vec_id bigint, vec array<double>",
 }
 
