@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
@@ -89,18 +89,15 @@ def cluster_dense_vectors(table: DataFrame, output: str, dimensions: int, k: int
     """
     finite = F.forall("vec", lambda element: F.abs(element) < float("inf"))
     usable = F.coalesce((F.size("vec") == dimensions) & finite, F.lit(False))
-    axes = F.sequence(F.lit(0), F.lit(dimensions - 1))
-    points = table.where(usable).select(
-        F.col("vec_id").alias("doc_id"), axes.alias("term_ids"), F.col("vec").alias("weights")
-    )
-    vectors = SparseVectors(points, dimensions).stored()
+    vectors, mean = _centered(table.where(usable), dimensions)
     clustering = fit_kmeans(vectors, [k])
     placed = clustering.assign(vectors).select(
         F.col("doc_id").alias("vec_id"), F.lit(True).alias("usable"), "cluster_id", "distance"
     )
     others = table.where(~usable).select("vec_id", F.lit(False).alias("usable"))
     assignments = placed.unionByName(others, allowMissingColumns=True)
-    vec = F.sort_array(F.collect_list(F.struct("term_id", "weight")))["weight"]
+    element = (F.col("weight") + mean[F.col("term_id")]).alias("element")
+    vec = F.sort_array(F.collect_list(F.struct("term_id", element)))["element"]
     centroids = clustering.centroids(keep_zeros=True).groupBy("cluster_id").agg(vec.alias("vec"))
     return _save(centroids, assignments, output)
 
@@ -138,6 +135,22 @@ def compare_analyzer_clusters(
     return reduce(DataFrame.unionByName, map(scored, variants, clusterings))
 
 
+def _centered(table: DataFrame, dimensions: int) -> tuple[SparseVectors, Column]:
+    """Measure dense vectors from their mean, which is returned too.
+
+    Distances come from inner products, and far from the origin those would drown them in error.
+    """
+    axes = range(dimensions)
+    averages = table.agg(*(F.avg(F.col("vec")[axis]) for axis in axes)).first()
+    mean = F.lit([average or 0.0 for average in averages])
+    points = table.select(
+        F.col("vec_id").alias("doc_id"),
+        F.lit(list(axes)).alias("term_ids"),
+        F.zip_with("vec", mean, lambda element, middle: element - middle).alias("weights"),
+    )
+    return SparseVectors(points, dimensions).stored(), mean
+
+
 def _cluster_all(matrix: DataFrame, k: int) -> tuple[Clustering, DataFrame]:
     """Give every document of a matrix a ``cluster_id`` and ``distance``, null for zero vectors."""
     everything = SparseVectors.tfidf(matrix).stored()

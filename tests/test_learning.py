@@ -62,6 +62,15 @@ def test_kmeans_finds_the_subjects(vectors):
     assert_groups_are_subjects(tuples(placed, "doc_id", "cluster_id"))
 
 
+def test_dense_vectors_far_from_the_origin_are_told_apart(spark, tmp_path):
+    rows = [(i, [1e9 + 10 * (i % 2), 1e9 + i // 2 % 2]) for i in range(40)]
+    table = frame(spark, rows, "dense_vectors")
+    placed = clustering.cluster_dense_vectors(table, str(tmp_path), dimensions=2, k=2)
+    saved = spark.read.parquet(str(tmp_path / "centroids"))
+    assert tuples(placed) == [(i, True, i % 2, pytest.approx(0.25)) for i in range(40)]
+    assert tuples(saved) == [(0, [1e9, 1e9 + 0.5]), (1, [1e9 + 10, 1e9 + 0.5])]
+
+
 def test_no_leaf_of_the_tree_mixes_subjects(vectors):
     leaves = tuples(fit_tree(vectors, depth=3).assign(vectors), "doc_id", "path")
     assert len({(subject(i), path) for i, path in leaves}) == len({path for _, path in leaves})
