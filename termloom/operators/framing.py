@@ -19,8 +19,8 @@ BLOCK_BITS = 16
 def audit_files(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Report each file's bytes, tags and whole pages, and whether it begins or ends mid-page.
 
-    Neighboring chunks are merged into blocks, twice, and the blocks into the file, so that no
-    group grows with the file.
+    Neighboring chunks are merged into ever larger blocks, and the last into the file. With four
+    steps of 16 bits, no group has more than 65,536 members however the chunks are numbered.
     """
     outline = F.col("outline")
     runs = chunks.withColumn("outline", _outline()).select(
@@ -33,7 +33,7 @@ def audit_files(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         _ends(outline).alias("ends"),
     )
     block = F.shiftright("place", block_bits)
-    for place in (block, block, F.lit("file")):
+    for place in (block, block, block, F.lit("file")):
         runs = _merge_runs(runs, place)
     return runs.select(
         "file_name",

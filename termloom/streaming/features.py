@@ -2,7 +2,8 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -150,8 +151,13 @@ class DailyCoverage:
 
 
 def first_deliveries(inbox: Inbox) -> DataFrame:
-    """Stream page updates without redeliveries. The state holds each ``update_id`` and no text."""
-    return inbox.rows("page_updates").dropDuplicates(["update_id"])
+    """Stream page updates without redeliveries. The state holds each ``update_id`` and no text.
+
+    A stream drops duplicates only after its shuffle, so tasks first thin out their own. Otherwise
+    all copies of a delivery that is repeated without end would go to one task.
+    """
+    updates = inbox.rows("page_updates")
+    return updates.where(_is_first_in_batch("update_id")).dropDuplicates(["update_id"])
 
 
 def bags_of_updates(updates: DataFrame, ids: Lookup, analyzer: Analyzer = DEFAULT) -> DataFrame:
@@ -159,3 +165,11 @@ def bags_of_updates(updates: DataFrame, ids: Lookup, analyzer: Analyzer = DEFAUL
     pages = parse_pages(updates).select("update_id", "doc_id", "record").dropna(subset="doc_id")
     bags = encoding.to_bags(encoding.encode_with_coverage(tokenize(pages, analyzer), ids))
     return bags.select("update_id", "doc_id", "pairs", "n_unknown")
+
+
+def _is_first_in_batch(key: str) -> Column:
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~keys.to_pandas().duplicated())
+
+    return is_first.asNondeterministic()(key)

@@ -118,6 +118,18 @@ def test_a_redelivery_adds_no_bag(tmp_path, vocabulary, run_stream):
     ]
 
 
+def test_endless_redeliveries_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    rows = arrow_table(UPDATES + UPDATES[:1] * 5000, SCHEMAS["page_updates"])
+    pq.write_table(rows, tmp_path / "inbox" / "1.parquet")
+    inbox, seen = Inbox(spark, str(tmp_path / "inbox")), []
+    stream = features.first_deliveries(inbox)
+    query = inbox.start_batches(stream, lambda batch, _: seen.append(batch.count()), str(tmp_path))
+    query.awaitTermination()
+    assert seen == [len(UPDATES)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_a_late_edit_revises_its_day(tmp_path, vocabulary, run_stream):
     job = features.DailyCoverage(vocabulary, str(tmp_path), body_words)
     run_stream(job, "page_updates", UPDATES[1:], UPDATES[:2])
