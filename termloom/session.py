@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +22,14 @@ SETTINGS = {
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session; without ``master``, the choice is left to ``spark-submit``."""
+    """Return a session; without ``master``, the choice is left to ``spark-submit``.
+
+    On one machine a shuffle gets a partition per core, unless a number was chosen. Streams would
+    otherwise keep 200 stores of state, which adaptive execution cannot merge.
+    """
     builder = SparkSession.builder.appName("termloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(SHUFFLE_PARTITIONS, None):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
