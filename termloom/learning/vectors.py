@@ -4,16 +4,18 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.learning.sparse import PACKED_SCHEMA, SparseRows, TermBlock
 from termloom.learning.term_matrix import ROW_SCHEMA, LargeTermMatrix, SmallTermMatrix, TermMatrix
 from termloom.operators.weighting import fit_and_weigh
+from termloom.scaling.ranking import number_rows
 from termloom.scaling.workspace import (
     WORD_BYTES,
     broadcast_limit,
@@ -41,10 +43,11 @@ class Batch:
     model: np.ndarray | None
 
     @classmethod
-    def of(cls, columns: pa.RecordBatch, model: TermBlock | None) -> "Batch":
-        """Pair Arrow columns with a model."""
+    def of(cls, columns: pa.RecordBatch, *parts: TermBlock) -> "Batch":
+        """Pair Arrow columns with the parts of a model, which have no term in common."""
         rows = SparseRows.of(columns)
-        return cls(columns, rows, model.rows_for(rows.terms) if model else None)
+        found = [part.rows_for(rows.terms) for part in parts]
+        return cls(columns, rows, reduce(np.add, found) if found else None)
 
     def scores(self) -> np.ndarray:
         """Return the inner product of each document with each column of the model."""
@@ -70,9 +73,9 @@ Work = Callable[[Iterable[Batch]], Iterator[pa.RecordBatch]]
 class SparseVectors:
     """A table of documents with aligned arrays ``term_ids`` and ``weights``.
 
-    A small model is broadcast to the documents. A large one is joined to blocks of documents, so
-    that a block receives each term's row once, however many of its documents hold the term.
-    ``n_terms``, if given, bounds the number of distinct terms.
+    A small model is broadcast to the documents. Of a large one, only the rows of the commonest
+    terms are, and the others are joined to blocks of documents, so that a block receives each row
+    once and the join has no hot key. ``n_terms``, if given, bounds the number of distinct terms.
     """
 
     def __init__(self, table: DataFrame, n_terms: int | None = None):
@@ -162,29 +165,43 @@ class SparseVectors:
     ) -> DataFrame:
         """Plan one pass. A broadcast model is released when ``afterwards`` closes."""
         if model is not None and not isinstance(model, SmallTermMatrix):
-            return self._run_joined(model, work, schema)
-        arrays = (model.block.terms, model.block.values) if model else None
-        shared = self.spark.sparkContext.broadcast(arrays)
-        if afterwards:
-            afterwards.callback(shared.destroy)
+            return self._run_joined(model, work, schema, afterwards)
+        shared = self._share([model.block] if model else [], afterwards)
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            block = TermBlock(*shared.value) if shared.value else None
-            return work(Batch.of(batch, block) for batch in batches)
+            parts = _shared_blocks(shared)
+            return work(Batch.of(batch, *parts) for batch in batches)
 
         return self.table.mapInArrow(run_task, schema)
 
-    def _run_joined(self, model: TermMatrix, work: Work, schema: str) -> DataFrame:
+    def _run_joined(
+        self, model: TermMatrix, work: Work, schema: str, afterwards: ExitStack | None
+    ) -> DataFrame:
+        """Broadcast as many of the commonest terms' rows as the limit allows, and join the rest."""
         width = model.width
-
-        def run_block(documents: pa.Table, rows: pa.Table) -> pa.Table:
-            block, batches = TermBlock.of(rows, width), documents.combine_chunks().to_batches()
-            return pa.Table.from_batches(work(Batch.of(batch, block) for batch in batches))
-
-        documents, needs = self._blocks
-        served = needs.join(model.rows().hint("merge"), "term_id")
+        documents, needs, ranks = self._blocks
+        n_common = broadcast_limit(self.spark) // ((width + 1) * WORD_BYTES)
+        common = F.broadcast(ranks.where(F.col("term_rank") < n_common).select("term_id"))
+        common_rows = model.rows().join(common, "term_id", "left_semi")
+        blocks = [TermBlock.of(common_rows.toArrow(), width)] if n_common else []
+        shared = self._share(blocks, afterwards)
+
+        def run_block(members: pa.Table, rare_rows: pa.Table) -> pa.Table:
+            parts = [*_shared_blocks(shared), TermBlock.of(rare_rows, width)]
+            batches = members.combine_chunks().to_batches()
+            return pa.Table.from_batches(work(Batch.of(batch, *parts) for batch in batches))
+
+        rare_needs = needs.join(common, "term_id", "left_anti") if n_common else needs
+        served = rare_needs.join(model.rows().hint("merge"), "term_id")
         return apply_to_groups(documents, served, "block", run_block, schema)
 
+    def _share(self, blocks: list[TermBlock], afterwards: ExitStack | None) -> Broadcast:
+        """Broadcast blocks as plain arrays, which executors can read without this package."""
+        shared = self.spark.sparkContext.broadcast([(b.terms, b.values) for b in blocks])
+        if afterwards:
+            afterwards.callback(shared.destroy)
+        return shared
+
     @cached_property
     def _term_bound(self) -> int:
         if self.n_terms is not None:
@@ -196,12 +213,14 @@ class SparseVectors:
         return self.table.rdd.getNumPartitions()
 
     @cached_property
-    def _blocks(self) -> tuple[DataFrame, DataFrame]:
-        """Cut the documents into blocks, and list the distinct terms that each block needs."""
+    def _blocks(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Cut the documents into blocks, list the terms that each needs, and rank those by use."""
         block = F.expr(f"monotonically_increasing_id() div {DOCUMENTS_PER_BLOCK}")
         documents = materialize(self.table.withColumn("block", block))
-        needs = documents.select("block", F.explode("term_ids").alias("term_id")).distinct()
-        return documents, materialize(needs)
+        terms = documents.select("block", F.explode("term_ids").alias("term_id"))
+        needs = materialize(terms.distinct())
+        uses = needs.groupBy("term_id").count()
+        return documents, needs, number_rows(uses, [F.desc("count"), "term_id"], "term_rank")
 
 
 def side_by_side(*parts: Sums) -> Sums:
@@ -227,6 +246,10 @@ def is_nonzero() -> Column:
     return F.coalesce((F.array_max("weights") > 0) | (F.array_min("weights") < 0), F.lit(False))
 
 
+def _shared_blocks(shared: Broadcast) -> list[TermBlock]:
+    return [TermBlock(terms, values) for terms, values in shared.value]
+
+
 def _shard_count(n_bytes: int, n_tasks: int) -> int:
     """Choose enough shards that one's sum fits a task, and that many tasks share the adding."""
     return math.ceil(max(n_bytes / GATHERED_BYTES, 2 * math.sqrt(n_tasks), 1))

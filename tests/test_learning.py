@@ -62,6 +62,21 @@ def test_kmeans_finds_the_subjects(vectors):
     assert_groups_are_subjects(tuples(placed, "doc_id", "cluster_id"))
 
 
+@pytest.mark.parametrize("n_common", [0, 20, 1000], ids=["none", "some", "all"])
+def test_a_large_model_scores_alike_however_much_of_it_is_broadcast(spark, vectors, n_common):
+    documents = tuples(vectors.table, "doc_id", "term_ids", "weights")
+    rows = spark.range(1, 1003).selectExpr("id AS term_id", "array(double(id), 1D) AS values")
+    with as_if_large(spark, broadcast_bytes=24 * n_common):
+        scored = vectors.with_table(vectors.table).describe(
+            LargeTermMatrix(rows, 2), lambda batch: {"score": batch.scores()[:, 0]}, "score double"
+        )
+        found = tuples(scored, "doc_id", "score")
+    assert found == [
+        (doc_id, pytest.approx(sum(i * weight for i, weight in zip(ids, weights) if i < 1003)))
+        for doc_id, ids, weights in documents
+    ]
+
+
 def test_dense_vectors_far_from_the_origin_are_told_apart(spark, tmp_path):
     rows = [(i, [1e9 + 10 * (i % 2), 1e9 + i // 2 % 2]) for i in range(40)]
     table = frame(spark, rows, "dense_vectors")
