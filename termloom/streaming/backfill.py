@@ -7,6 +7,7 @@ it can be started on ``OUTPUT/inbox`` to go on with live data.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termloom.sources.archive import restore_text_files
@@ -19,9 +20,10 @@ Job = Callable[[Inbox], StreamingQuery]
 
 
 def backfill_table(table: DataFrame, job: Job, output: str, deliveries: int = DELIVERIES) -> None:
-    """Deliver all rows of a table as Parquet files."""
+    """Deliver all rows of a table as folders of Parquet files, dealt out without a shuffle."""
     waiting = f"{output}/waiting"
-    table.repartition(deliveries * max(table.rdd.getNumPartitions(), 1)).write.parquet(waiting)
+    delivery = F.floor(F.rand(seed=0) * deliveries)
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
     _deliver(table.sparkSession, waiting, job, output, deliveries)
 
 

@@ -14,7 +14,7 @@ ANY_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder into which whole files are moved.
+    """A folder into which whole files, or whole folders of them, are moved.
 
     With an ``interval`` such as ``"1 minute"``, a stream keeps watching. Without one, it takes
     what has arrived and stops, which suits a scheduled job.
@@ -46,4 +46,6 @@ class Inbox:
 
     def _reader(self) -> DataStreamReader:
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **limits)
+        return self.spark.readStream.options(
+            maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True, **limits
+        )
