@@ -4,6 +4,7 @@ from functools import cached_property
 from itertools import count
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from termloom.functions import batches
-from termloom.scaling.workspace import broadcast_limit, materialize, measure
+from termloom.scaling.workspace import broadcast_limit, materialize, materialize_as_table, measure
 
 # Only the routing of keys depends on this sample; every row is joined either way.
 HOT_KEY_SAMPLE = 0.01
@@ -74,7 +75,7 @@ class Lookup:
         self, rows: DataFrame, keys: str, value: str, into: str, keep_misses: bool
     ) -> DataFrame:
         """Translate the common keys in place. Only the rare ones leave their rows for a join."""
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        numbered = materialize_as_table(rows.withColumn("_row", F.monotonically_increasing_id()))
         sample = numbered.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(keys).alias(self.key))
         hot_keys, hot_entries = self._hot_part(sample)
         patches = (
@@ -110,18 +111,21 @@ class Lookup:
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().combine_chunks())
+        """Share the entries with an index of their keys, which a worker hashes only once."""
+        entries = self.table.dropna(subset=self.key).toArrow().combine_chunks()
+        index = _as_index(entries[self.key])
+        return self.table.sparkSession.sparkContext.broadcast((index, entries))
 
     def _list_type(self, value: str) -> DataType:
         return ArrayType(self.table.schema[value].dataType)
 
     def _values_of(self, keys: str, value: str, keep_misses: bool) -> Column:
         """Hash lookup inside each array, where a join would have to explode and regroup."""
-        shared, key = self._broadcast, self.key
+        shared = self._broadcast
 
         def find(elements: pa.Array) -> pa.Array:
-            slots = pc.index_in(elements, value_set=shared.value[key], skip_nulls=True)
-            return shared.value[value].take(slots).combine_chunks()
+            index, entries = shared.value
+            return entries[value].take(_slots(index, elements)).combine_chunks()
 
         @F.arrow_udf(self._list_type(value))
         def look_up(lists: pa.Array) -> pa.Array:
@@ -132,16 +136,28 @@ class Lookup:
         return look_up.asNondeterministic()(keys)
 
     def _places_of_misses(self, keys: str) -> Column:
-        shared, key = self._broadcast, self.key
+        shared = self._broadcast
 
         @F.arrow_udf("array<int>")
         def misses(lists: pa.Array) -> pa.Array:
-            known = pc.is_in(pc.list_flatten(lists), value_set=shared.value[key])
-            return batches.places_where(lists, ~np.asarray(known))
+            slots = _slots(shared.value[0], pc.list_flatten(lists))
+            return batches.places_where(lists, np.asarray(slots.is_null()))
 
         return misses.asNondeterministic()(keys)
 
 
+def _slots(index: pd.Index, keys: pa.Array) -> pa.Array:
+    """Give each key's place in ``index``, or null, at a cost that does not grow with the index."""
+    coded = keys.dictionary_encode()
+    places = index.get_indexer(_as_index(coded.dictionary))
+    return pa.array(places, mask=places < 0).take(coded.indices)
+
+
+def _as_index(keys: pa.Array | pa.ChunkedArray) -> pd.Index:
+    values = keys.to_numpy(zero_copy_only=False)
+    return pd.Index(values, dtype=values.dtype)
+
+
 def _patched(values: str, patches: str, list_type: DataType, keep_nulls: bool) -> Column:
     @F.arrow_udf(list_type)
     def patch(lists: pa.Array, changes: pa.Array) -> pa.Array:
