@@ -4,10 +4,12 @@
 working form: a list of ``(term_id, tf)`` structs with distinct, ascending ids.
 
 Spark cannot group the elements of an array, and its interpreted array lambdas take several times
-longer to imitate that than NumPy takes on an Arrow batch. So the two conversions that group are
-vectorized functions, and the rest stay in the JVM.
+longer to imitate that than NumPy takes on an Arrow batch. So the conversions that group or
+search are vectorized functions, and the rest stay in the JVM.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import ColumnOrName, let, or_empty
-from termloom.functions.batches import list_offsets, to_lists, without_null_elements
+from termloom.functions.batches import list_offsets, map_elements, to_lists, without_null_elements
 
 CELLS_TYPE = "array<struct<term_id: int, tf: bigint>>"
 LARGEST_STORED_COUNT = 2**31 - 1
@@ -35,6 +37,21 @@ def count_ids(term_ids: ColumnOrName) -> Column:
     return counted_ids(term_ids)
 
 
+def without_ids(term_ids: ColumnOrName, removed: Sequence[int]) -> Column:
+    """Take a few ids out of a sequence, and lower the greater ones so that no gaps are left."""
+    gaps = np.unique(np.array(removed, np.int32))
+
+    def renumber(elements: pa.Array) -> pa.Array:
+        ids = elements.to_numpy()
+        return pa.array(ids - gaps.searchsorted(ids).astype(np.int32), mask=np.isin(ids, gaps))
+
+    @F.arrow_udf("array<int>")
+    def remaining_ids(lists: pa.Array) -> pa.Array:
+        return without_null_elements(map_elements(lists, renumber))
+
+    return remaining_ids(term_ids)
+
+
 def to_cells(pairs: ColumnOrName) -> Column:
     """Turn pairs in any order into cells.
 

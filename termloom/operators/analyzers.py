@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import or_empty
 from termloom.functions.stemming import stem_tokens
 from termloom.functions.text import is_stop_word, markup_tokens, without_stop_words
-from termloom.scaling.workspace import concurrently, materialize
+from termloom.scaling.workspace import concurrently, materialize, materialize_as_table
 
 Analyzer = Callable[[Column], Column]
 
@@ -61,25 +61,35 @@ def tokenize(documents: DataFrame, analyzer: Analyzer = DEFAULT, text: str = "re
     return documents.select(*others, or_empty(analyzer(F.col(text))).alias("tokens"))
 
 
+def store_analyzed(tokenized: DataFrame, variants: Sequence[Variant]) -> DataFrame:
+    """Store what ``variants`` need of the default ``tokens`` and their ``stems``, in one pass.
+
+    They are two columns of one Parquet table, so each later pass reads only the one that it uses.
+    """
+    if any(variant.stems for variant in variants):
+        tokenized = tokenized.withColumn("stems", stem_tokens("tokens"))
+    if all(variant.stems for variant in variants):
+        tokenized = tokenized.drop("tokens")
+    return materialize_as_table(tokenized)
+
+
 def for_each_variant(
-    tokenized: DataFrame,
+    analyzed: DataFrame,
     variants: Sequence[Variant],
     count: Callable[[DataFrame], DataFrame],
     job: Callable[[Variant, DataFrame, DataFrame], Any],
 ) -> list[Any]:
     """Run ``job(variant, tokenized, counts)`` for all variants, sharing the costly passes.
 
-    ``tokenized`` holds materialized default tokens. They are stemmed once, and ``count``, which
-    gives a table keyed by ``term``, runs once on the words and once on the stems. Removing stop
-    words changes no other term's counts, so a variant that removes them gets the same tokens as
-    its sibling, with counts that lack the stop words.
+    ``analyzed`` comes from ``store_analyzed``. ``count``, which gives a table keyed by ``term``,
+    runs once on the words and once on the stems. Removing stop words changes no other term's
+    counts, so a variant that removes them gets the same tokens as its sibling, with counts that
+    lack the stop words.
     """
-    spark = tokenized.sparkSession
+    spark = analyzed.sparkSession
 
     def run_siblings(stems: bool) -> list[tuple[Variant, Any]]:
-        tokens = tokenized
-        if stems:
-            tokens = materialize(tokenized.withColumn("tokens", stem_tokens("tokens")))
+        tokens = analyzed.withColumn("tokens", F.col("stems" if stems else "tokens")).drop("stems")
         counts = materialize(count(tokens))
         content = counts.where(~is_stop_word(F.col("term")))
         siblings = [variant for variant in variants if variant.stems == stems]

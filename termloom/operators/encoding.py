@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
-from termloom.functions.bags import count_ids, stored_entries
+from termloom.functions.bags import count_ids, stored_entries, without_ids
+from termloom.functions.text import is_stop_word
 from termloom.scaling.lookup import Lookup
 
 
@@ -51,6 +52,21 @@ def drop_unknown(tokenized: DataFrame, ids: Lookup) -> DataFrame:
     ).drop("known")
 
 
+def remove_stop_words(vocabulary: DataFrame, encoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give the vocabulary and encoded documents that removing stop words first would have given.
+
+    The other terms keep their frequencies and so their order. Their ids only move down into the
+    gaps, which takes neither the text nor a lookup: just the ids of the few stop words are read.
+    """
+    is_stop = is_stop_word(F.col("term"))
+    removed = [row["term_id"] for row in vocabulary.where(is_stop).select("term_id").collect()]
+    n_below = sum((F.col("term_id") > gap).cast("int") for gap in removed)
+    return (
+        vocabulary.where(~is_stop).withColumn("term_id", F.col("term_id") - n_below),
+        encoded.withColumn("term_ids", without_ids("term_ids", removed)),
+    )
+
+
 def to_bags(encoded: DataFrame) -> DataFrame:
     """Replace ``term_ids`` by ``pairs``: each distinct id and its count, by ascending id."""
     return encoded.withColumn("pairs", count_ids("term_ids")).drop("term_ids")

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.stemming import stem_tokens
-from termloom.operators.analyzers import VARIANTS, Variant, for_each_variant
+from termloom.operators.analyzers import VARIANTS, Variant, for_each_variant, store_analyzed
 from termloom.operators.vocabulary import MIN_DF, count_in_both, prune, term_frequencies
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import materialize
+from termloom.scaling.workspace import materialize, materialize_as_table
 
 THRESHOLDS = (0, 1, 5, 10, 50, 100, 500, 1000)
 
@@ -35,7 +35,7 @@ def compare_analyzers(
             F.count_if(F.col("best_df") < min_df).alias("n_empty_docs"),
         )
 
-    stored = materialize(tokenized.select("tokens"))
+    stored = store_analyzed(tokenized.select("tokens"), variants)
     rows = for_each_variant(stored, variants, term_frequencies, describe)
     return reduce(DataFrame.unionByName, rows)
 
@@ -53,7 +53,7 @@ def threshold_sweep(tokenized: DataFrame, thresholds: Sequence[int] = THRESHOLDS
             F.count_if(F.col("best_df") <= threshold).alias("n_empty_docs"),
         )
 
-    stored = materialize(tokenized.select("tokens"))
+    stored = materialize_as_table(tokenized.select("tokens"))
     least_df = min((threshold + 1 for threshold in thresholds if threshold > 0), default=2)
     rows = _terms_and_documents(stored, materialize(term_frequencies(stored)), least_df)
     return rows.agg(F.array(*map(outcome, thresholds)).alias("all")).select(F.inline("all"))

@@ -14,7 +14,14 @@ from termloom.learning.evaluation import agreement
 from termloom.learning.kmeans import Clustering, fit_kmeans
 from termloom.learning.vectors import SparseVectors
 from termloom.operators import encoding
-from termloom.operators.analyzers import STEM_STOP, VARIANTS, Variant, for_each_variant, tokenize
+from termloom.operators.analyzers import (
+    STEM_STOP,
+    VARIANTS,
+    Variant,
+    for_each_variant,
+    store_analyzed,
+    tokenize,
+)
 from termloom.operators.categories import top_categories
 from termloom.operators.vocabulary import MIN_DF, assign_ids, document_frequencies, prune
 from termloom.plans.dumps import dump_to_matrix
@@ -115,9 +122,9 @@ def compare_analyzer_clusters(
 
     def cluster_variants() -> list[DataFrame]:
         documents = pages.select(F.col("record_id").alias("doc_id"), "record")
-        tokenized = materialize(tokenize(documents))
+        analyzed = store_analyzed(tokenize(documents), variants)
         return for_each_variant(
-            tokenized, variants, lambda tokens: prune(document_frequencies(tokens), min_df), cluster
+            analyzed, variants, lambda tokens: prune(document_frequencies(tokens), min_df), cluster
         )
 
     clusterings, labels = concurrently(

@@ -1,23 +1,32 @@
 """From XML dump files to a dictionary, encoded documents and bags for several analyzers.
 
-However many variants are asked for, the dump is read once, tokenized once and stemmed once.
+However many variants are asked for, the dump is read once, tokenized once and stemmed once. A
+variant without stop words is worked out from the stored ids of its sibling that keeps them.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.markup import page_id
 from termloom.operators import encoding, matrix
-from termloom.operators.analyzers import DEFAULT, VARIANTS, Variant, for_each_variant, tokenize
+from termloom.operators.analyzers import (
+    DEFAULT,
+    VARIANTS,
+    Variant,
+    for_each_variant,
+    store_analyzed,
+    tokenize,
+)
 from termloom.operators.dictionary import parse_lines
 from termloom.operators.pages import parse_pages
 from termloom.operators.vocabulary import MIN_DF, assign_ids, document_frequencies, prune
-from termloom.plans.featurize import convert_to_bags, load_vocabulary, report_missing_ids, with_id
-from termloom.scaling.workspace import concurrently, materialize, materialize_with, spread
+from termloom.plans.featurize import load_vocabulary, report_missing_ids, with_id
+from termloom.scaling.workspace import concurrently, materialize_with, spread
 from termloom.sources import stores
 from termloom.sources.dump import describe_files, read_records
 from termloom.sources.outputs import Listener, Outputs, log_written
@@ -25,6 +34,9 @@ from termloom.sources.stores import FeatureFolder
 
 log = logging.getLogger(__name__)
 
+# Where a page lies in the dump, and its id, which other pages may share.
+PAGE_KEY = ("file_name", "row_no", "doc_id")
+
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
     """Read dump files as parsed pages, each with its ``file_name``, ``row_no`` and ``record``."""
@@ -59,22 +71,31 @@ def featurize_dump(
     paths = [path for f in folders.values() for path in (f.dictionary, f.encoded, f.bags)]
     settings = describe_files(spark, dump_path).withColumn("min_df", F.lit(min_df))
     outputs = Outputs(output, [*paths, rejected], settings, resume, on_written)
+    siblings = _siblings_without_stop_words(variants)
 
     def count_terms(tokenized: DataFrame) -> DataFrame:
         return prune(document_frequencies(tokenized), min_df)
 
     def write_variant(variant: Variant, tokenized: DataFrame, frequencies: DataFrame) -> None:
         _write_encoded(tokenized, frequencies, folders[variant], outputs)
-        write_bags(folders[variant])
-
-    def write_bags(folder: FeatureFolder) -> None:
-        outputs.write(folder.bags, partial(convert_to_bags, spark, folder.encoded))
-
-    from_text = [v for v, f in folders.items() if outputs.lacks(f.dictionary, f.encoded)]
-    steps = [partial(write_bags, folders[v]) for v in variants if v not in from_text]
+        write_from_ids(variant)
+
+    def write_from_ids(variant: Variant) -> None:
+        folder = folders[variant]
+        encoded = stores.read_encoded(spark, folder.encoded).select(*PAGE_KEY, "term_ids")
+        saves = {folder.bags: partial(stores.write_bags, encoding.to_bags(encoded))}
+        if variant in siblings:
+            entries = parse_lines(stores.read_lines(spark, folder.dictionary))
+            saves |= _saves_without_stop_words(entries, encoded, folders[siblings[variant]])
+        concurrently(spark, *(partial(outputs.write, path, save) for path, save in saves.items()))
+
+    leading = {v: f for v, f in folders.items() if v not in siblings.values()}
+    from_text = [v for v, f in leading.items() if outputs.lacks(f.dictionary, f.encoded)]
+    steps = [partial(write_from_ids, v) for v in leading if v not in from_text]
     if from_text or outputs.lacks(rejected):
-        pages, _ = concurrently(spark, lambda: _tokenized(spark, dump_path), outputs.save_settings)
-        report = partial(report_missing_ids, pages.drop("tokens"))
+        analyze = partial(_analyzed, spark, dump_path, from_text)
+        pages, _ = concurrently(spark, analyze, outputs.save_settings)
+        report = partial(report_missing_ids, pages.select(*PAGE_KEY))
         steps.append(partial(for_each_variant, pages, from_text, count_terms, write_variant))
         steps.append(partial(outputs.write, rejected, report))
     concurrently(spark, *steps)
@@ -103,7 +124,7 @@ def read_features(
 ) -> DataFrame:
     """Read each ``variant``'s stored pages with ``term_ids``, ``pairs`` and ``vocabulary_size``."""
     lines, encoded, bags = _read_outputs(spark, output, variants)
-    page = ["variant", "file_name", "row_no", "doc_id"]
+    page = ["variant", *PAGE_KEY]
     size_of_variants = lines.groupBy("variant").agg(F.count("*").alias("vocabulary_size"))
     return (
         encoded.select(*page, "term_ids")
@@ -151,10 +172,17 @@ def _read_outputs(spark: SparkSession, output: str, variants: Sequence[Variant])
     return [scan.withColumn("variant", name) for scan in scans]
 
 
-def _tokenized(spark: SparkSession, dump_path: str) -> DataFrame:
-    """Read and tokenize the dump into the one stored copy that all variants start from."""
+def _siblings_without_stop_words(variants: Sequence[Variant]) -> dict[Variant, Variant]:
+    """Pair each variant that keeps stop words with the one that differs only by removing them."""
+    removing = {v.stems: v for v in variants if v.drops_stop_words}
+    keeping = {v.stems: v for v in variants if not v.drops_stop_words}
+    return {keeping[stems]: removing[stems] for stems in keeping.keys() & removing.keys()}
+
+
+def _analyzed(spark: SparkSession, dump_path: str, variants: Sequence[Variant]) -> DataFrame:
+    """Read and analyze the dump into the one stored copy that all variants start from."""
     records = spread(read_records(spark, dump_path), uneven=True)
-    return materialize(tokenize(records.withColumn("doc_id", page_id("record"))))
+    return store_analyzed(tokenize(records.withColumn("doc_id", page_id("record"))), variants)
 
 
 def _write_encoded(
@@ -172,3 +200,15 @@ def _write_encoded(
 
     outputs.write(folder.dictionary, partial(stores.write_dictionary, entries, in_id_order=True))
     outputs.write(folder.encoded, save_encoded)
+
+
+def _saves_without_stop_words(
+    entries: DataFrame, encoded: DataFrame, target: FeatureFolder
+) -> dict[str, Callable[[str], Any]]:
+    """Give a writer for each of a variant's outputs, from its sibling's dictionary and pages."""
+    entries, encoded = encoding.remove_stop_words(entries, encoded)
+    return {
+        target.dictionary: partial(stores.write_dictionary, entries),
+        target.encoded: partial(stores.write_encoded, encoded),
+        target.bags: partial(stores.write_bags, encoding.to_bags(encoded)),
+    }

@@ -10,7 +10,7 @@ from termloom.operators import encoding
 from termloom.operators.analyzers import DEFAULT, Analyzer, tokenize
 from termloom.operators.dictionary import sound_entries
 from termloom.operators.vocabulary import MIN_DF, build_vocabulary
-from termloom.scaling.workspace import concurrently, materialize
+from termloom.scaling.workspace import concurrently, materialize_as_table
 from termloom.sources import stores
 from termloom.sources.stores import FeatureFolder
 
@@ -63,7 +63,7 @@ def fit_and_encode(
 ) -> Features:
     """Save a corpus's own dictionary and its encoded documents, analyzing the text only once."""
     renamed = documents.withColumnRenamed(id_column, "doc_id")
-    tokenized = materialize(tokenize(renamed, analyzer, text))
+    tokenized = materialize_as_table(tokenize(renamed, analyzer, text))
     vocabulary = save_vocabulary(tokenized, output, min_df)
     return _save_encoded(tokenized, vocabulary, FeatureFolder(output))
 
@@ -80,7 +80,7 @@ def fit_and_bag(
     """Save a corpus's own dictionary and one bag per document, with its token counts."""
     folder = FeatureFolder(output)
     renamed = documents.withColumnRenamed(id_column, "doc_id")
-    tokenized = materialize(tokenize(renamed, analyzer, text))
+    tokenized = materialize_as_table(tokenize(renamed, analyzer, text))
     vocabulary = save_vocabulary(tokenized, output, min_df)
     encoded = encoding.encode_with_coverage(with_id(tokenized), encoding.ids_by_term(vocabulary))
     bags, n_without_id = concurrently(

@@ -50,8 +50,9 @@ def materialize(table: DataFrame) -> DataFrame:
 def materialize_as_table(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into Parquet files in the shared folder.
 
-    A checkpoint inherits Spark's estimate of its size, and a join multiplies two estimates. Where
-    an iteration joins its own results, that number grows until planning stalls; files reset it.
+    Prefer this to a checkpoint for tokens, which take about a quarter of the room as Parquet and
+    can be read column by column. Prefer it too where an iteration joins its own results: there a
+    checkpoint's inherited size estimate is multiplied until planning stalls, while files reset it.
     """
     path = new_folder(table.sparkSession, "table")
     table.write.parquet(path)

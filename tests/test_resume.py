@@ -2,7 +2,7 @@
 
 import pytest
 
-from termloom.operators.analyzers import DEFAULT, STEM_STOP
+from termloom.operators.analyzers import DEFAULT, STEM_STOP, STOP
 from termloom.plans import dumps
 from tests.helpers import page, stored_text, tuples
 
@@ -63,6 +63,21 @@ def test_resuming_finishes_the_run(spark, dump, unbroken, tmp_path, last_written
     assert list(tmp_path.glob("default/_unfinished-*/part-00000.parquet"))
 
 
+def test_stop_words_are_removed_from_stored_ids_as_they_would_be_from_the_text(
+    spark, dump, tmp_path, monkeypatch
+):
+    from_text, from_ids = str(tmp_path / "from-text"), str(tmp_path / "from-ids")
+    dumps.featurize_dump(spark, str(dump), from_text, [STOP], min_df=1)
+    dumps.featurize_dump(spark, str(dump), from_ids, [DEFAULT], min_df=1)
+    monkeypatch.setattr(dumps, "read_records", lambda *_: pytest.fail("The dump was read again"))
+    dumps.featurize_dump(spark, str(dump), from_ids, [DEFAULT, STOP], min_df=1, resume=True)
+
+    one, other = (dumps.variant_folder(output, STOP) for output in (from_text, from_ids))
+    assert stored_text(one.dictionary) == stored_text(other.dictionary)
+    for expected, found in [(one.encoded, other.encoded), (one.bags, other.bags)]:
+        assert tuples(spark.read.parquet(found)) == tuples(spark.read.parquet(expected))
+
+
 def test_resuming_a_finished_run_changes_nothing(spark, dump, unbroken):
     before = complete_files(unbroken)
     featurize(spark, dump, unbroken, resume=True, on_written=pytest.fail)
