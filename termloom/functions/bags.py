@@ -4,8 +4,8 @@
 working form: a list of ``(term_id, tf)`` structs with distinct, ascending ids.
 
 Spark cannot group the elements of an array, and its interpreted array lambdas take several times
-longer to imitate that than NumPy takes on an Arrow batch. So the conversions that group or
-search are vectorized functions, and the rest stay in the JVM.
+longer to imitate that than NumPy takes on an Arrow batch. So the conversions that regroup or
+renumber are vectorized functions, and the rest stay in the JVM.
 """
 
 from collections.abc import Sequence
@@ -63,16 +63,24 @@ def to_cells(pairs: ColumnOrName) -> Column:
         bounds = list_offsets(lists)
         n_pairs, is_odd = np.divmod(np.diff(bounds), 2)
         numbers = np.delete(pc.list_flatten(lists).to_numpy(), bounds[1:][is_odd == 1] - 1)
-        keys = _sort_keys(n_pairs, numbers[::2])
-        order = np.argsort(keys, kind="stable")
-        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        offsets, ids = _from_sort_keys(keys[order[firsts]], len(lists))
-        sums = np.add.reduceat(numbers[1::2][order], firsts, dtype=np.int64)
-        return to_lists(offsets, pa.StructArray.from_arrays([ids, sums], ["term_id", "tf"]))
+        return _summed_cells(n_pairs, numbers[::2], numbers[1::2])
 
     return summed_cells(pairs)
 
 
+def zip_cells(term_ids: ColumnOrName, tfs: ColumnOrName) -> Column:
+    """Turn aligned ids and counts into cells, skipping null ids and adding up repeated ones."""
+
+    @F.arrow_udf(CELLS_TYPE)
+    def zipped_cells(id_lists: pa.Array, count_lists: pa.Array) -> pa.Array:
+        kept = without_null_elements(id_lists)
+        counts = pc.list_flatten(count_lists).filter(pc.list_flatten(id_lists).is_valid())
+        sizes = np.diff(list_offsets(kept))
+        return _summed_cells(sizes, pc.list_flatten(kept).to_numpy(), counts.to_numpy())
+
+    return zipped_cells(term_ids, tfs)
+
+
 def stored_entries(pairs: ColumnOrName) -> Column:
     """Read pairs as ``(term_id, tf)`` structs in stored order, ignoring an odd last element."""
 
@@ -88,15 +96,17 @@ def stored_entries(pairs: ColumnOrName) -> Column:
 def to_pairs(cells: ColumnOrName) -> Column:
     """Turn cells into pairs. A count beyond 32 bits is split over pairs that readers add up."""
 
-    def pairs(entry: Column) -> Column:
-        term_id, tf = entry["term_id"], entry["tf"]
-        full = F.array(term_id, (F.signum(tf) * LARGEST_STORED_COUNT).cast("int"))
-        n_full = F.floor(F.abs(tf) / LARGEST_STORED_COUNT).cast("int")
-        rest = F.array(term_id, (tf % LARGEST_STORED_COUNT).cast("int"))
-        split = F.concat(F.flatten(F.array_repeat(full, n_full)), rest)
-        return F.when(F.abs(tf) < LARGEST_STORED_COUNT, rest).otherwise(split)
+    @F.arrow_udf("array<int>")
+    def flat_pairs(lists: pa.Array) -> pa.Array:
+        ids, tfs = (field.to_numpy() for field in pc.list_flatten(lists).flatten())
+        n_pairs = np.abs(tfs) // LARGEST_STORED_COUNT + 1
+        ends = np.cumsum(n_pairs)
+        counts = np.repeat(np.sign(tfs) * LARGEST_STORED_COUNT, n_pairs)
+        counts[ends - 1] = np.fmod(tfs, LARGEST_STORED_COUNT)
+        pairs = np.column_stack([np.repeat(ids, n_pairs), counts.astype(np.int32)])
+        return to_lists(2 * np.append(0, ends)[list_offsets(lists)], pairs.ravel())
 
-    return F.flatten(F.transform(cells, pairs))
+    return flat_pairs(cells)
 
 
 def cell(term_id: Column, tf: Column) -> Column:
@@ -122,6 +132,16 @@ def render_cells(cells: ColumnOrName, separator: str = ":") -> Column:
     return F.array_join(rendered, " ")
 
 
+def _summed_cells(sizes: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Give the cells of consecutive rows that have ``sizes`` ids and counts each."""
+    keys = _sort_keys(sizes, ids)
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    offsets, distinct_ids = _from_sort_keys(keys[order[firsts]], len(sizes))
+    sums = np.add.reduceat(counts[order], firsts, dtype=np.int64)
+    return to_lists(offsets, pa.StructArray.from_arrays([distinct_ids, sums], ["term_id", "tf"]))
+
+
 def _sort_keys(sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Put each id's row above it in one non-negative number, so one sort orders a whole batch."""
     return (np.repeat(np.arange(len(sizes)), sizes) << 32) + ids + 2**31

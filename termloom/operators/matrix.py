@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
-from termloom.functions.bags import cell, positive_cells, stored_entries, to_cells, to_pairs
+from termloom.functions.bags import (
+    cell,
+    positive_cells,
+    stored_entries,
+    to_cells,
+    to_pairs,
+    zip_cells,
+)
 from termloom.functions.stemming import stem_tokens
 from termloom.functions.text import is_stop_word
 from termloom.operators.vocabulary import MIN_DF, assign_ids, prune
@@ -95,13 +102,14 @@ def content_vocabulary(matrix: DataFrame, saved: DataFrame, min_df: int = MIN_DF
 
 
 def recode(matrix: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Move each cell from ``old_id`` to ``term_id``, dropping the columns without a new id."""
+    """Move each cell from ``old_id`` to ``term_id``, dropping the columns without a new id.
+
+    Columns that move to the same id are added up.
+    """
     new_ids = Lookup(vocabulary.select("old_id", "term_id"), "old_id")
     rows = matrix.withColumn("old_ids", F.col("cells.term_id"))
     rows = new_ids.translate(rows, "old_ids", "term_id", into="new_ids", keep_misses=True)
-    moved = F.zip_with("new_ids", "cells.tf", cell)
-    kept = F.filter(moved, lambda entry: entry["term_id"].isNotNull())
-    return rows.withColumn("cells", F.sort_array(kept)).select(matrix.columns)
+    return rows.withColumn("cells", zip_cells("new_ids", "cells.tf")).select(matrix.columns)
 
 
 def merge_by_stem(matrix: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -112,8 +120,7 @@ def merge_by_stem(matrix: DataFrame, saved: DataFrame) -> tuple[DataFrame, DataF
     stem = stem_tokens(F.array("term"))[0].alias("term")
     forms = materialize(saved.select(F.col("term_id").alias("old_id"), stem))
     stems = forms.groupBy("term").agg(F.min("old_id").alias("term_id"))
-    moved = recode(matrix, forms.join(stems, "term"))
-    return moved.withColumn("cells", to_cells(to_pairs("cells"))), stems
+    return recode(matrix, forms.join(stems, "term")), stems
 
 
 def with_row_index(matrix: DataFrame) -> DataFrame:

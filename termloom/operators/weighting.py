@@ -62,12 +62,17 @@ def weight_rows(weighted: DataFrame) -> DataFrame:
 def top_terms(weighted: DataFrame, n: int) -> DataFrame:
     """Give each document's ``n`` heaviest terms. They are sorted within the row, not shuffled."""
 
-    def sortable(term_id: Column, weight: Column) -> Column:
-        lightness = -rounded(weight, TIE_DECIMALS)
-        return F.struct(lightness, term_id.alias("term_id"), weight.alias("weight"))
-
-    terms = F.filter(F.zip_with("term_ids", "weights", sortable), lambda term: term["weight"] > 0)
-    best = F.posexplode(F.slice(F.sort_array(terms), 1, n)).alias("position", "best")
+    def sortable(term: Column) -> Column:
+        term_id, weight = term["term_ids"].alias("term_id"), term["weights"]
+        return F.struct(-rounded(weight, TIE_DECIMALS), term_id, weight.alias("weight"))
+
+    # Sorting structs is slow, so only the terms that reach or tie with the nth weight are sorted.
+    nth_weight = F.get(F.sort_array("weights"), F.size("weights") - n)
+    cutoff = F.greatest(nth_weight - 2 * 10.0**-TIE_DECIMALS, F.lit(0.0))
+    terms = F.arrays_zip("term_ids", "weights")
+    contenders = let(cutoff, lambda least: F.filter(terms, lambda term: term["weights"] > least))
+    ranked = F.sort_array(F.transform(contenders, sortable))
+    best = F.posexplode(F.slice(ranked, 1, n)).alias("position", "best")
     return weighted.select("doc_id", best).select(
         "doc_id", (F.col("position") + 1).alias("term_rank"), "best.term_id", "best.weight"
     )

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 
 from termloom.functions.bags import count_ids, to_cells
-from termloom.operators import encoding, matrix, vectors
+from termloom.operators import encoding, matrix, vectors, weighting
 from termloom.operators.analyzers import python_analyzer, tokenize
 from termloom.operators.vocabulary import build_vocabulary
 from termloom.plans import featurize, maintenance
@@ -112,6 +112,20 @@ def test_counts_beyond_32_bits_survive_storing(spark):
     assert [tuple(cell) for cell in again] == [(4, 2 * LARGEST + 5)]
 
 
+def test_recoding_drops_and_merges_columns(spark, either_size):
+    counts = [(1, 5, 2), (1, 6, -LARGEST), (1, 7, -3), (1, 5, 1), (1, 9, 1), (2, 9, 4)]
+    rows = matrix.from_counts(frame(spark, counts, "doc_id bigint, term_id int, tf bigint"))
+    moved = matrix.recode(rows, frame(spark, [(5, 1), (6, 0), (7, 0)], "old_id int, term_id int"))
+    assert tuples(matrix.to_bags(moved)) == [(1, [0, -LARGEST, 0, -3, 1, 3]), (2, [])]
+
+
+def test_a_slightly_lighter_term_still_ties_for_the_last_place(spark):
+    rows = [(1, [1, 2, 3, 4], [0.5 - 1e-10, 0.5, 0.7, 0.1]), (2, [1], [1.0]), (3, [1], [0.0])]
+    weighted = frame(spark, rows, "doc_id bigint, term_ids array<int>, weights array<double>")
+    best = weighting.top_terms(weighted, 2)
+    assert tuples(best, "doc_id", "term_rank", "term_id") == [(1, 1, 3), (1, 2, 1), (2, 1, 1)]
+
+
 def test_the_last_bag_read_replaces_earlier_ones(spark, tmp_path):
     parts = {
         "a": [(1, [0, 2, 1, 1]), (2, [9, 9]), (2, [3, 1, 3, 4]), (3, [5, 2, 9]), (4, [1, 1])],
