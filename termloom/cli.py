@@ -5,14 +5,16 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.functions.markup import PAGE_END, PAGE_START, REVISION_START
-from termloom.operators import matrix
+from termloom.operators import framing, matrix
 from termloom.operators.analyzers import VARIANTS
 from termloom.operators.pages import count_repeating
 from termloom.operators.vocabulary import MIN_DF
 from termloom.plans import clustering, dumps, featurize, maintenance
 from termloom.queries import catalog
+from termloom.scaling.workspace import spread
 from termloom.session import open_session
 from termloom.sources import dump, stores
 from termloom.streaming.features import PageIngest
@@ -41,6 +43,16 @@ def _featurize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dumps.summarize_outputs(spark, options.output, variants)
 
 
+def _featurize_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write a dictionary and bags of words for a Parquet table of documents."""
+    doc_id = F.col(options.id_column).try_cast("long").alias("doc_id")
+    table = spark.read.parquet(options.input)
+    documents = spread(table.select(doc_id, F.col(options.text_column).alias("record")))
+    analyzer = ANALYZERS[options.analyzer]
+    stored = featurize.fit_and_bag(documents, options.output, analyzer, min_df=options.min_df)
+    return stored.documents.groupBy().count()
+
+
 def _encode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Encode the pages of a dump with the dictionary of an earlier run."""
     pages = dumps.read_pages(spark, options.input).select("file_name", "row_no", "doc_id", "record")
@@ -71,6 +83,24 @@ def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stores.write_table(records, options.output).groupBy().count()
 
 
+def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store how many pages each dump file holds, and total the files and pages that were cut."""
+    audit = framing.audit_files(dump.read_chunks(spark, options.input))
+    return stores.write_table(audit, options.output).selectExpr(
+        "count(*) AS n_files",
+        "count_if(cut_head OR cut_tail) AS n_cut_files",
+        "sum(n_pages) AS n_pages",
+        "sum(n_start_tags - n_pages) AS n_unclosed",
+    )
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write, as dump files, the pages that were cut when an export was split at line ends."""
+    recovered = framing.recover_cut_pages(dump.read_chunks(spark, options.input))
+    recovered.select("record").write.text(options.output)
+    return dump.read_records(spark, options.output).groupBy().count()
+
+
 def _cluster_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Featurize a dump and cluster its pages."""
     placed = clustering.cluster_dump(
@@ -117,10 +147,18 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--min-df", **min_df)
     job.add_argument("--resume", action="store_true", help="finish a run that was stopped")
 
+    job = command("featurize-table", _featurize_table)
+    job.add_argument("--id-column", default="doc_id", help="a column of whole numbers")
+    job.add_argument("--text-column", default="text")
+    job.add_argument("--analyzer", choices=ANALYZERS, default="default")
+    job.add_argument("--min-df", **min_df)
+
     job = command("encode", _encode)
     job.add_argument("--dictionary", required=True, help="a saved dict-df.txt")
     job.add_argument("--analyzer", choices=ANALYZERS, default="default")
 
+    command("audit", _audit)
+    command("recover", _recover)
     command("bags", _bags)
     command("matrix-size", _matrix_size, writes=False)
 

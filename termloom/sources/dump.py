@@ -5,12 +5,18 @@ piece is a record if it holds an end tag and is not the head of its file, which
 opened. So cut heads, cut tails, unclosed records and text between records give no rows.
 """
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.batches import to_lists
 from termloom.functions.markup import PAGE_END, PAGE_START
 from termloom.scaling.lookup import Lookup
 from termloom.sources.names import SPECIAL_ENDING, source_file_name
@@ -18,6 +24,7 @@ from termloom.sources.names import SPECIAL_ENDING, source_file_name
 # Room in a row number for the bytes that one byte of a compressed split may expand to.
 EXPANSION_BITS = 16
 BYTE_ORDER_MARK_BYTES = 3
+LINES_PER_CHUNK = 256
 
 
 def read_records(
@@ -53,6 +60,18 @@ def read_records_with_offsets(
     return records.select("file_name", end_offset.alias("end_offset"), "record")
 
 
+def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Read files as ``(file_name, chunk_no, body)``, the form in which dumps are archived.
+
+    A body holds whole lines, less the last line feed, and ``chunk_no`` rises, with gaps, through
+    each file. A file whose last line is open reads as if it ended in a line feed.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        source_file_name().alias("file_name"), "_metadata.file_block_start", "value"
+    )
+    return lines.mapInArrow(_join_lines, "file_name string, chunk_no bigint, body string")
+
+
 def describe_files(spark: SparkSession, path: str) -> DataFrame:
     """Give one row that changes when a file is added, renamed or resized; no file is opened."""
     listing = spark.read.format("binaryFile").load(path).select("_metadata.file_name", "length")
@@ -111,6 +130,27 @@ def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"bytes_before": before, "is_record": pieces["is_closed"] & ~is_head})
 
 
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join neighboring lines of each split, numbering the chunks on from where the split starts."""
+    lines_read: Counter[tuple[str, int]] = Counter()
+    for batch in batches:
+        names, starts, lines = batch.columns
+        differs = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        for begin, end in pairwise([0, *(np.flatnonzero(differs) + 1), len(batch)]):
+            name, start = names[begin].as_py(), starts[begin].as_py()
+            firsts = np.arange(begin, end, LINES_PER_CHUNK)
+            line_nos = lines_read[name, start] + firsts - begin
+            grouped = to_lists(np.append(firsts, end), lines)
+            yield pa.record_batch(
+                {
+                    "file_name": names.take(firsts),
+                    "chunk_no": (start << EXPANSION_BITS) + line_nos,
+                    "body": pc.binary_join(grouped, pa.scalar("\n", lines.type)),
+                }
+            )
+            lines_read[name, start] += end - begin
+
+
 def _split_origins(pieces: DataFrame, tag_bytes: int) -> DataFrame:
     """Find the file offset of each split's first piece. The windows see one row per split."""
     sizes = (

@@ -9,7 +9,7 @@ import pytest
 from termloom.cli import main
 from termloom.queries import catalog
 from tests.brute_force import CHECKED
-from tests.helpers import page, tuples
+from tests.helpers import frame, page, stored_text, tuples
 from tests.stated import STATED
 
 SUBJECTS = ["cats purring whiskers", "engines pistons fuel"]
@@ -56,6 +56,26 @@ def test_looking_into_a_dump(run):
     assert run("records @dumps @titles --start <title> --end </title>") == [["12"]]
 
 
+def test_a_page_cut_between_files_is_noticed_and_recovered(tmp_path, run):
+    lines = "\n".join(page(i, "cats") for i in range(3)).splitlines(keepends=True)
+    (tmp_path / "pieces").mkdir()
+    (tmp_path / "pieces" / "export-xaa").write_text("".join(lines[:12]))
+    (tmp_path / "pieces" / "export-xab").write_text("".join(lines[12:]))
+    assert run("audit @pieces @audit") == [["2", "2", "2", "1"]]
+    assert run("recover @pieces @recovered") == [["1"]]
+    assert stored_text(tmp_path / "recovered") == page(1, "cats") + "\n"
+
+
+def test_featurizing_a_table_by_its_own_column_names(spark, tmp_path, run):
+    rows = [(7, "The cats, the cat"), (8, None), (None, "a cat")]
+    frame(spark, rows, "key int, body string").write.parquet(str(tmp_path / "table"))
+    options = "--id-column key --text-column body --analyzer stemStop --min-df 2"
+    assert run(f"featurize-table @table @out {options}") == [["2"]]
+    assert stored_text(tmp_path / "out" / "dict-df.txt") == "0\tcat\t2\n"
+    bags = spark.read.parquet(str(tmp_path / "out" / "docs-bagsOfWords"))
+    assert tuples(bags, "doc_id", "pairs") == [(7, [0, 2]), (8, [])]
+
+
 def test_ingesting_takes_each_file_once_however_old(spark, tmp_path, run):
     run("ingest @dumps @table")
     (tmp_path / "dumps" / "b.xml").write_text(page(12))

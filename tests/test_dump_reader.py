@@ -10,7 +10,7 @@ import pytest
 from termloom.operators import framing
 from termloom.plans.dumps import read_pages
 from termloom.sources.archive import restore_text_files
-from termloom.sources.dump import read_records, read_records_with_offsets
+from termloom.sources.dump import read_chunks, read_records, read_records_with_offsets
 from termloom.sources.files import Files
 from tests.helpers import frame, page, physical_plan, settings, tuples
 
@@ -130,3 +130,21 @@ def test_a_page_is_recovered_across_three_pieces(spark):
     ]
     recovered = framing.recover_cut_pages(frame(spark, rows, "dump_chunks"))
     assert tuples(recovered) == [("e-xaa", "e-xac", "<page>one\ntwo\nthree</page>")]
+
+
+@pytest.mark.parametrize("split_bytes", [2999, 1_000_000])
+def test_chunks_join_up_to_their_files(spark, tmp_path, split_bytes):
+    contents = {"long": long_export() + "\n", "blank": "\n\n", "line ends": "a\r\n\rb\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    packing = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.minPartitionNum": 1,
+        "spark.sql.files.openCostInBytes": 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 600,
+    }
+    with settings(spark, packing):
+        chunks = tuples(read_chunks(spark, str(tmp_path)))
+    assert len({chunk[:2] for chunk in chunks}) == len(chunks)
+    for name, content in contents.items():
+        assert "".join(body + "\n" for file, _, body in chunks if file == name) == content
