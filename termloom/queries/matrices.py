@@ -44,12 +44,6 @@ def term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.unpack_bags(bags).drop("pair_no")
 
 
-def pack_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the long table of term counts into flat bags, one per encoded document that has any."""
-    packed = matrix.to_bags(matrix.from_counts(term_frequency(spark, data_dir), "record_id"))
-    return packed.withColumn("pairs", spaced("pairs"))
-
-
 def unpack_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pairs of every stored bag as rows, just as they were stored."""
     return encoding.unpack_bags(read_table(spark, data_dir, "stored_bags"))

@@ -31,8 +31,6 @@ BAGS_OF_ENCODED = f"""
         count(term_id) AS n_terms
     FROM encoded_docs LEFT JOIN ({TERM_COUNTS}) USING (record_id, doc_id) GROUP BY ALL"""
 
-PACKED_COUNTS = f"SELECT record_id, pairs FROM ({BAGS_OF_ENCODED}) WHERE n_terms > 0"
-
 LAST_BAGS = """
     SELECT *, count(*) OVER (PARTITION BY doc_id) - 1 AS n_replaced FROM stored_bags
     QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY file_name DESC, row_no DESC) = 1"""

@@ -72,7 +72,6 @@ STATED = {
     matrices.scan_bags: matrices_sql.STORED_BAGS,
     matrices.write_bags: matrices_sql.STORED_BAGS,
     matrices.term_frequency: matrices_sql.TERM_COUNTS,
-    matrices.pack_bags: matrices_sql.PACKED_COUNTS,
     matrices.unpack_bags: matrices_sql.STORED_PAIRS,
     matrices.encoded_to_bags: matrices_sql.BAGS_OF_ENCODED,
     matrices.feature_matrix: matrices_sql.MATRIX_ROWS,
