@@ -82,7 +82,7 @@ def featurize_dump(
 
     def write_from_ids(variant: Variant) -> None:
         folder = folders[variant]
-        encoded = stores.read_encoded(spark, folder.encoded).select(*PAGE_KEY, "term_ids")
+        encoded = stores.read_encoded(spark, folder.encoded)
         saves = {folder.bags: partial(stores.write_bags, encoding.to_bags(encoded))}
         if variant in siblings:
             entries = parse_lines(stores.read_lines(spark, folder.dictionary))
@@ -209,6 +209,6 @@ def _saves_without_stop_words(
     entries, encoded = encoding.remove_stop_words(entries, encoded)
     return {
         target.dictionary: partial(stores.write_dictionary, entries),
-        target.encoded: partial(stores.write_encoded, encoded),
+        target.encoded: partial(stores.write_encoded, encoded.select(*PAGE_KEY, "term_ids")),
         target.bags: partial(stores.write_bags, encoding.to_bags(encoded)),
     }
