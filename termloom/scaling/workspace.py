@@ -10,7 +10,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.termloom.broadcastBytes"
@@ -91,7 +91,7 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     word = F.lit(WORD_BYTES).cast("long")
     if isinstance(kind, StructType):
         return sum(_bytes_of(value[field.name], field.dataType) for field in kind)
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         content = F.octet_length(value)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = F.array_size(value) * word

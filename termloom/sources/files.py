@@ -48,6 +48,10 @@ class Files:
         if not self._system(source).rename(self._path(source), self._path(target)):
             raise OSError(f"Cannot move {source} to {target}")
 
+    def uri(self, path: str) -> str:
+        """Return a path's full address, which means the same on every machine."""
+        return self._system(path).makeQualified(self._path(path)).toUri().toASCIIString()
+
     def mounted_path(self, path: str) -> str | None:
         """Return the operating system's name for a path on a mounted file system, or else None."""
         location = self._system(path).makeQualified(self._path(path)).toUri()
