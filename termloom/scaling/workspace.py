@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, Stri
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_LIMIT_SETTING = "spark.termloom.broadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+# Building a hash table takes several times its rows' bytes, so a small heap lowers the default.
+HEAP_PER_BROADCAST = 20
 WORD_BYTES = 8
 
 
@@ -38,7 +40,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Return the most bytes that may be gathered in one process and sent to every executor."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if chosen := spark.conf.get(BROADCAST_LIMIT_SETTING, None):
+        return int(chosen)
+    heap = spark.sparkContext._jvm.Runtime.getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, heap // HEAP_PER_BROADCAST)
 
 
 def materialize(table: DataFrame) -> DataFrame:
