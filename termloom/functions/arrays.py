@@ -30,3 +30,13 @@ def length(array: ColumnOrName) -> Column:
 def spaced(array: ColumnOrName) -> Column:
     """Render an array's elements with single spaces between; a null array gives ``""``."""
     return F.concat_ws(" ", or_empty(array).cast("array<string>"))
+
+
+def scatter(entries: Column, place: str, value: str) -> Column:
+    """Put the values of structs that ascend by ``place`` at those places, with zeros between."""
+
+    def with_gap(entry: Column, i: Column) -> Column:
+        gap = entry[place] - F.coalesce(F.get(entries, i - 1)[place] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(entry[value]))
+
+    return or_empty(F.flatten(F.transform(entries, with_gap)))

@@ -1,19 +1,24 @@
 """Clusters given by centroids and cosine similarity: assignment and spherical k-means."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import or_empty
+from termloom.functions.arrays import scatter
 from termloom.learning.labels import Labels
-from termloom.learning.sparse import first_best, pick, reciprocal
+from termloom.learning.sparse import first_best, one_hot, pick, reciprocal
 from termloom.learning.term_matrix import TermMatrix
 from termloom.learning.vectors import Batch, SparseVectors, Sums
 
+log = logging.getLogger(__name__)
+
+# The term ids that have a place in a dense row, which then takes up to 128 MB.
+DENSE_IDS = range(1 << 24)
 # Cosines this close to the greatest are tied, and the lowest cluster id wins.
 COSINE_TIE = 1e-12
 UNASSIGNED = -1
@@ -33,7 +38,8 @@ class Centroids:
     @classmethod
     def of_vectors(cls, table: DataFrame) -> "Centroids":
         """Load ``(cluster_id, vec)`` rows, in which element i is the weight of term id i."""
-        cells = table.select("cluster_id", F.posexplode("vec").alias("term_id", "weight"))
+        vec = F.coalesce("vec", F.raise_error("A centroid has no vec; is this a table of cells?"))
+        cells = table.select("cluster_id", F.posexplode(vec).alias("term_id", "weight"))
         clusters = Labels.of(table, "cluster_id")
         return cls(clusters, clusters.to_matrix(cells))
 
@@ -49,24 +55,21 @@ class Centroids:
         return weights.unionByName(self.clusters.table(), allowMissingColumns=True)
 
     def vectors(self) -> DataFrame:
-        """Give ``(cluster_id, vec)`` rows. A negative term id has no place in this form."""
-        entry = F.when(F.col("term_id") >= 0, F.struct("term_id", "weight"))
-        entries = F.col("entries")
-
-        def with_gap(current: Column, i: Column) -> Column:
-            gap = current["term_id"] - F.coalesce(F.get(entries, i - 1)["term_id"] + 1, F.lit(0))
-            return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(current["weight"]))
-
+        """Give ``(cluster_id, vec)`` rows, and log the weights that this form cannot hold."""
+        has_place = F.col("term_id").between(DENSE_IDS[0], DENSE_IDS[-1])
+        if n_left_out := self.matrix.rows().where(~has_place).count():
+            log.warning("%d term ids have no place in a dense vec; use the cells", n_left_out)
+        entry = F.when(has_place, F.struct("term_id", "weight"))
         return (
             self.cells()
             .groupBy("cluster_id")
             .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-            .select("cluster_id", or_empty(F.flatten(F.transform(entries, with_gap))).alias("vec"))
+            .select("cluster_id", scatter(F.col("entries"), "term_id", "weight").alias("vec"))
         )
 
     def assigner(self) -> Assigner:
         """Return a task's function from inner products to each document's column and cosine."""
-        scales = reciprocal(np.sqrt(self.matrix.squared_lengths()))
+        scales = reciprocal(self.matrix.lengths())
 
         def nearest(batch: Batch, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             if not len(scales):
@@ -122,14 +125,21 @@ def spherical_kmeans(vectors: SparseVectors, start: Centroids, iterations: int =
 
 
 def absorb(
-    vectors: SparseVectors, centroids: Centroids, masses: np.ndarray
+    changes: SparseVectors, centroids: Centroids, masses: np.ndarray
 ) -> tuple[Centroids, np.ndarray]:
-    """Move centroids that stand for ``masses`` documents towards one more batch of them.
+    """Update centroids that are the means of ``masses`` documents; return them and their masses.
 
-    Each becomes the running mean of its documents (Sculley, "Web-scale k-means clustering", 2010).
-    Returns the new centroids and masses.
+    Each change has a ``cluster_id`` and the ``mass`` that it adds there, or takes back if negative
+    (Sculley, "Web-scale k-means clustering", 2010).
     """
-    sums, sizes = member_sums(vectors, centroids)
+    ids = centroids.clusters.values.to_numpy()
+
+    def work(batch: Batch) -> Sums:
+        members = one_hot(ids.searchsorted(batch.columns["cluster_id"].to_numpy()), len(ids))
+        return batch.weighted_sums(members * batch.columns["mass"].to_numpy()[:, None])
+
+    sums, sizes = changes.sum_by_term(None, work, len(ids))
     share = reciprocal(masses + sizes)
     moved = sums.mixed(share, centroids.matrix, 1 - sizes * share)
-    return Centroids(centroids.clusters, moved), masses + sizes
+    cleaned = moved.map_rows(lambda values: values * (values**2 > STANDSTILL))
+    return Centroids(centroids.clusters, cleaned), masses + sizes

@@ -1,4 +1,4 @@
-"""Linear models that tell a document's category from its terms.
+"""A logistic model that tells a document's category from its terms.
 
 Each distinct pair of document and non-null category is one training example.
 """
@@ -20,6 +20,7 @@ from termloom.scaling.workspace import concurrently
 
 # Scores this close to the best are tied, and the first category by name wins.
 SCORE_TIE = 1e-9
+PREDICTION_SCHEMA = "category string, score double, probability double"
 
 
 @dataclass(frozen=True)
@@ -54,86 +55,40 @@ class LinearModel:
         All three are null if the model had no examples.
         """
         names, intercepts = self.categories.values, self.intercepts
+        return vectors.describe(
+            self.weights, lambda b: predictions(b.scores() + intercepts, names), PREDICTION_SCHEMA
+        )
 
-        def work(batch: Batch) -> dict:
-            if not len(names):
-                none = pa.nulls(len(batch.rows), pa.float64())
-                return {"category": none.cast(pa.string()), "score": none, "probability": none}
-            scores = batch.scores() + intercepts
-            best = first_best(scores, SCORE_TIE)
-            return {
-                "category": names.take(best),
-                "score": pick(scores, best),
-                "probability": np.exp(pick(_log_softmax(scores), best)),
-            }
-
-        schema = "category string, score double, probability double"
-        return vectors.describe(self.weights, work, schema)
-
-
-def fit_naive_bayes(counts: SparseVectors, smoothing: float = 1.0) -> LinearModel:
-    """Fit multinomial naive Bayes to term counts that have a nullable ``categories`` array.
-
-    Unlabelled documents add their terms to the vocabulary that is smoothed over.
-    """
-    categories = _categories(counts)
-    if not len(categories):
-        return _untrained(categories)
-    sums, sizes = _sums_by_category(counts, categories)
-    totals = sums.total(lambda values: (values + smoothing).sum(axis=0))
-    weights = sums.map_rows(lambda values: np.log((values + smoothing) / totals))
-    return LinearModel(categories, weights, np.log(sizes / sizes.sum()))
-
-
-def held_out_predictions(counts: SparseVectors, smoothing: float = 1.0) -> DataFrame:
-    """Give each labelled document the ``category`` that naive Bayes learns from all the others.
 
-    ``agrees`` tells whether that is one of its own. Taking a document's counts out of the sums
-    gives exactly the model without it, so this costs two passes and not one fit per document.
-    """
-    categories = _categories(counts)
-    sums, sizes = _sums_by_category(counts, categories)
-    names, totals = categories.values, sums.total(lambda values: (values + smoothing).sum(axis=0))
-
-    def work(batch: Batch) -> dict:
-        rows, own, row_of = batch.rows, _examples(batch, names), batch.rows.row_of_cells()
-        lengths = np.bincount(row_of, rows.values, len(rows))[:, None]
-        scores = rows.times(np.log(batch.model + smoothing))
-        cell, column = np.nonzero(own.astype(bool)[row_of])
-        tf, seen = rows.values[cell], batch.model[rows.columns[cell], column] + smoothing
-        np.add.at(scores, (row_of[cell], column), tf * np.log((seen - tf) / seen))
-        scores -= lengths * np.log(np.maximum(totals - own * lengths, smoothing))
-        scores += np.log(sizes - own, out=np.full(own.shape, -np.inf), where=sizes > own)
-        best = first_best(scores, SCORE_TIE)
-        is_alone = np.isinf(pick(scores, best))
-        return {
-            "doc_id": batch.columns["doc_id"],
-            "category": names.take(pa.array(best, mask=is_alone)),
-            "agrees": pa.array(pick(own, best) > 0, mask=is_alone),
-        }
-
-    return _labelled(counts).apply(sums, work, "doc_id bigint, category string, agrees boolean")
+def predictions(scores: np.ndarray, names: pa.Array) -> dict:
+    """Turn a score per document and category into the columns of ``PREDICTION_SCHEMA``."""
+    if not len(names):
+        none = pa.nulls(len(scores), pa.float64())
+        return {"category": none.cast(pa.string()), "score": none, "probability": none}
+    best = first_best(scores, SCORE_TIE)
+    return {
+        "category": names.take(best),
+        "score": pick(scores, best),
+        "probability": np.exp(pick(_log_softmax(scores), best)),
+    }
 
 
 def fit_logistic(
-    vectors: SparseVectors,
-    penalty: float = 0.0005,
-    tolerance: float = 0.01,
-    max_iterations: int = 500,
+    vectors: SparseVectors, penalty: float = 0.0005, tolerance: float = 0.01
 ) -> LinearModel:
     """Fit a multinomial logistic model to vectors that have a nullable ``categories`` array.
 
     It minimizes the mean negative log-likelihood plus ``penalty`` times the squared weights. The
     penalty bounds how far the optimum can be, and the search stops within ``tolerance`` of it.
     """
-    labelled = _labelled(vectors)
-    categories = _categories(labelled)
+    labelled = labelled_only(vectors)
+    categories = categories_of(labelled)
     if len(categories) < 2:
         return _untrained(categories)
     loss = _LogisticLoss(labelled, categories, penalty)
     start = Point(TermMatrix.zeros(vectors.spark, len(categories)), np.zeros(len(categories)))
     first_step, flat_slope = 1 / (8 * penalty), 2 * penalty * tolerance
-    return loss.model(minimize(loss.with_slope, start, first_step, flat_slope, max_iterations))
+    return loss.model(minimize(loss.with_slope, start, first_step, flat_slope))
 
 
 class _LogisticLoss:
@@ -161,7 +116,7 @@ class _LogisticLoss:
         n_examples, penalty = self.n_examples, self.penalty
 
         def work(batch: Batch) -> Sums:
-            examples = _examples(batch, names) / n_examples
+            examples = examples_of(batch.columns, names) / n_examples
             log_odds = _log_softmax(batch.scores() + intercepts)
             errors = examples.sum(axis=1, keepdims=True) * np.exp(log_odds) - examples
             loss = np.array([-(examples * log_odds).sum()])
@@ -178,18 +133,22 @@ class _LogisticLoss:
         return objective, Point(by_term, self.units * totals[:k])
 
 
-def _labelled(vectors: SparseVectors) -> SparseVectors:
+def labelled_only(vectors: SparseVectors) -> SparseVectors:
+    """Keep the documents that have categories."""
     return vectors.with_table(vectors.table.where(F.col("categories").isNotNull()))
 
 
-def _categories(vectors: SparseVectors) -> Labels:
+def categories_of(vectors: SparseVectors) -> Labels:
+    """List the categories that any document has."""
     return Labels.of(vectors.table.select(F.explode("categories").alias("category")), "category")
 
 
 def _sums_by_category(vectors: SparseVectors, categories: Labels) -> tuple[TermMatrix, np.ndarray]:
     """Return the sum of each category's example vectors, and their number."""
     names = categories.values
-    return vectors.sum_by_term(None, lambda b: b.weighted_sums(_examples(b, names)), len(names))
+    return vectors.sum_by_term(
+        None, lambda batch: batch.weighted_sums(examples_of(batch.columns, names)), len(names)
+    )
 
 
 def _untrained(categories: Labels) -> LinearModel:
@@ -197,9 +156,9 @@ def _untrained(categories: Labels) -> LinearModel:
     return LinearModel(categories, TermMatrix.zeros(categories.spark, k), np.zeros(k))
 
 
-def _examples(batch: Batch, names: pa.Array) -> np.ndarray:
+def examples_of(documents: pa.RecordBatch, names: pa.Array) -> np.ndarray:
     """Return a matrix with a 1 for each document and each of its categories."""
-    lists = batch.columns["categories"]
+    lists = documents["categories"]
     examples = np.zeros((len(lists), len(names)))
     columns = pc.index_in(pc.list_flatten(lists), value_set=names)
     examples[pc.list_parent_indices(lists).to_numpy(), columns.to_numpy()] = 1

@@ -4,17 +4,15 @@ This is L-BFGS in its vector-free form (Chen, Wang and Zhou, "Large-scale L-BFGS
 2014): a step is worked out from the inner products of the recent models and gradients alone.
 """
 
-import logging
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from termloom.learning.progress import Progress
 from termloom.learning.term_matrix import TermMatrix
 
-log = logging.getLogger(__name__)
-
 REMEMBERED_STEPS = 6
 # A step is accepted if it gains this share of what the gradient promised.
 SUFFICIENT_GAIN = 1e-4
@@ -33,12 +31,12 @@ def minimize(
     start: Point,
     first_step: float,
     flat_slope: float,
-    max_iterations: int,
 ) -> Point:
     """Descend until the gradient is no longer than ``flat_slope``."""
     loss, slope = loss_and_slope(start)
     points, slopes = (deque([first], REMEMBERED_STEPS + 1) for first in (start, slope))
-    for _ in range(max_iterations):
+    progress = Progress("The descent")
+    while True:
         history = _History(points, slopes)
         products = history.inner_products()
         if products[-1, -1] <= flat_slope**2:
@@ -54,8 +52,7 @@ def minimize(
         loss = trial_loss
         points.append(trial)
         slopes.append(slope)
-    log.warning("The loss did not settle within %d iterations", max_iterations)
-    return points[-1]
+        progress.note(loss)
 
 
 class _History:

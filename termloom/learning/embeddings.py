@@ -13,9 +13,6 @@ from termloom.operators.association import term_cooccurrence
 from termloom.operators.weighting import unit_length
 
 DIMENSIONS = 48
-# Contexts are hashed into this many signed columns. No context is dropped, yet neither a common
-# term's row nor the model can grow with the vocabulary.
-CONTEXT_COLUMNS = 1 << 14
 # Only the subspace as a whole matters here, not each direction within it.
 SUBSPACE_TOLERANCE = 0.02
 
@@ -25,7 +22,7 @@ def term_vectors(encoded: DataFrame, dimensions: int = DIMENSIONS, reach: int =
 
     A term gets a vector if another stands within ``reach`` of it more often than by chance.
     """
-    contexts = SparseVectors(_context_rows(encoded, reach), CONTEXT_COLUMNS).stored()
+    contexts = SparseVectors(_context_rows(encoded, reach)).stored()
     space = latent_space(contexts, dimensions, SUBSPACE_TOLERANCE)
     padding = F.array_repeat(F.lit(0.0), dimensions - space.loadings.width)
     return space.coordinates(contexts).select(
@@ -35,17 +32,13 @@ def term_vectors(encoded: DataFrame, dimensions: int = DIMENSIONS, reach: int =
 
 
 def _context_rows(encoded: DataFrame, reach: int) -> DataFrame:
-    """Describe each term as a document whose terms are its hashed contexts."""
+    """Describe each term as a document whose terms are its contexts."""
     pairs = term_cooccurrence(encoded, reach, min_occurrences=1).where(F.col("pmi") > 0)
     both_ways = F.stack(F.lit(2), "term_a", "term_b", "term_b", "term_a").alias("term", "context")
-    column = F.pmod("context", F.lit(CONTEXT_COLUMNS)).alias("column")
-    sign = F.when(F.xxhash64("context") < 0, -1.0).otherwise(1.0)
+    weights = unit_length(F.col("cells.pmi")).alias("weights")
     return (
         pairs.select(both_ways, "pmi")
-        .groupBy("term", column)
-        .agg(F.sum(sign * F.col("pmi")).alias("weight"))
         .groupBy(F.col("term").cast("long").alias("doc_id"))
-        .agg(F.collect_list(F.struct("column", "weight")).alias("cells"))
-        .select("doc_id", F.col("cells.column").alias("term_ids"), "cells.weight")
-        .select("doc_id", "term_ids", unit_length(F.col("weight")).alias("weights"))
+        .agg(F.sort_array(F.collect_list(F.struct("context", "pmi"))).alias("cells"))
+        .select("doc_id", F.col("cells.context").alias("term_ids"), weights)
     )

@@ -22,7 +22,7 @@ def top_terms(vectors: SparseVectors, centroids: Centroids, n: int = 10) -> Data
     return (
         top_per_group(means, "cluster_id", order, n, "term_rank")
         .withColumnRenamed("weight", "mean_weight")
-        .join(F.broadcast(centroids.clusters.table(n_docs=sizes.astype(np.int64))), "cluster_id")
+        .join(centroids.clusters.side_table(n_docs=sizes.astype(np.int64)), "cluster_id")
     )
 
 

@@ -5,21 +5,18 @@ partitioning", 1998), and the cut is then refined by 2-means. Nodes are numbered
 root is 1, and the children of n are 2n and 2n + 1.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning.sparse import one_hot, pick, random_rows, reciprocal
+from termloom.learning.progress import Progress
+from termloom.learning.sparse import TermBlock, one_hot, pick, random_rows, reciprocal
 from termloom.learning.term_matrix import TermMatrix
 from termloom.learning.vectors import Batch, SparseVectors, Sums, side_by_side
 
-log = logging.getLogger(__name__)
-
 POWER_ITERATIONS = 3
-MAX_REFINEMENTS = 100
 # Vectors that differ by no more than this are the same, and are not split.
 SAME_WITHIN = 1e-9
 
@@ -76,15 +73,15 @@ def fit_tree(
         nodes = np.arange(2**level, 2 ** (level + 1))
         if tree.sizes[nodes].max() < 2:
             break
-        settled = tree.cuts
+        settled, progress = tree.cuts, Progress(f"Level {level} of the tree")
         tree, _ = _regroup(vectors, settled.then(_principal_cuts(vectors, tree, nodes, seed)), None)
-        for _ in range(MAX_REFINEMENTS):
+        while True:
             refined, moved = _regroup(vectors, settled.then(_bisectors(tree, nodes)), tree.cuts)
             if (moved <= tolerance * (tree.sizes[2 * nodes] + tree.sizes[2 * nodes + 1])).all():
                 break
             tree = refined
-        else:
-            log.warning("The splits of level %d did not settle", level)
+            progress.note(-tree.sizes @ tree.means.squared_lengths())
+        tree = _split_near_copies(vectors, tree, nodes[tree.sizes[nodes] > 1])
     return tree
 
 
@@ -124,6 +121,42 @@ def _principal_cuts(
     return Cuts(normals, through_means(normals) + SAME_WITHIN)
 
 
+def _split_near_copies(vectors: SparseVectors, tree: ClusterTree, nodes: np.ndarray) -> ClusterTree:
+    """Cut unsplit nodes at the middle of their widest term, unless their vectors are the same.
+
+    Sums of vectors drown differences near ``SAME_WITHIN`` in rounding error; ranges do not.
+    """
+    if not len(nodes):
+        return tree
+    thresholds = tree.cuts.thresholds.copy()
+
+    def cells(batch: Batch) -> dict:
+        leaves = _descend(batch.scores(), thresholds)[batch.rows.row_of_cells()]
+        terms, inside = batch.rows.terms[batch.rows.columns], np.isin(leaves, nodes)
+        return {"node": leaves[inside], "term": terms[inside], "x": batch.rows.values[inside]}
+
+    absent = F.when(F.count("*") < F.lit(tree.sizes.tolist())[F.col("node")], 0.0)
+    low, high = F.least(F.min("x"), absent), F.greatest(F.max("x"), absent)
+    widest = (
+        vectors.apply(tree.cuts.normals, cells, "node bigint, term int, x double")
+        .groupBy("node", "term")
+        .agg((high - low).alias("extent"), ((high + low) / 2).alias("middle"))
+        .where(F.col("extent") > SAME_WITHIN)
+        .groupBy("node")
+        .agg(F.max(F.struct("extent", "term", "middle")))
+        .collect()
+    )
+    if not widest:
+        return tree
+    terms = np.unique([cut["term"] for _, cut in widest])
+    axes = np.zeros((len(terms), len(thresholds)))
+    for node, (_, term, middle) in widest:
+        axes[terms == term, node - 1], thresholds[node - 1] = 1, middle
+    along_axes = TermMatrix.of_block(vectors.spark, TermBlock(terms, axes))
+    normals = along_axes.mixed(1.0, tree.cuts.normals, ~axes.any(axis=0))
+    return _regroup(vectors, Cuts(normals, thresholds), None)[0]
+
+
 def _bisectors(tree: ClusterTree, nodes: np.ndarray) -> Cuts:
     """Cut each node halfway between its children's means."""
     left, right = 2 * nodes, 2 * nodes + 1

@@ -1,19 +1,18 @@
 """Euclidean k-means for several values of k at once, so that all share each pass over the data."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from termloom.learning.progress import Progress
 from termloom.learning.sparse import first_best, one_hot, pick, reciprocal
 from termloom.learning.term_matrix import TermMatrix
 from termloom.learning.vectors import Batch, SparseVectors, Sums, side_by_side
-
-log = logging.getLogger(__name__)
+from termloom.scaling.workspace import materialize
 
 DISTANCE_TIE = 1e-12
 
@@ -24,12 +23,22 @@ class Means:
 
     matrix: TermMatrix
     offsets: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, sums: TermMatrix, sizes: np.ndarray) -> "Means":
         """Divide the leading columns by their sizes. A cluster without members drops out."""
         matrix = sums.map_rows(lambda values: values[:, : len(sizes)] * reciprocal(sizes))
-        return cls(matrix, np.where(sizes > 0, -matrix.squared_lengths() / 2, -np.inf))
+        return cls(matrix, np.where(sizes > 0, -matrix.squared_lengths() / 2, -np.inf), sizes)
+
+    def costs(self) -> np.ndarray:
+        """Give each cluster's summed squared distance, less its members' squared lengths."""
+        return 2 * self.sizes * np.where(self.sizes > 0, self.offsets, 0)
+
+    def only(self, columns: np.ndarray) -> "Means":
+        """Keep some of the centers."""
+        matrix = self.matrix.map_rows(lambda values: values[:, columns])
+        return Means(matrix, self.offsets[columns], self.sizes[columns])
 
 
 @dataclass(frozen=True)
@@ -73,41 +82,44 @@ class Clustering:
 
 
 def fit_kmeans(
-    vectors: SparseVectors,
-    ks: Sequence[int],
-    tolerance: float = 0.015,
-    max_iterations: int = 200,
-    seed: int | None = None,
+    vectors: SparseVectors, ks: Sequence[int], tolerance: float = 0.015, seed: int = 0
 ) -> Clustering:
     """Run Lloyd's algorithm until at most a ``tolerance`` share of the vectors would still move.
 
-    It starts from the first distinct vectors by ``doc_id`` or, given a ``seed``, from random ones.
+    Both starts of ``seed_rows`` share the first pass, and each k goes on with its cheaper one.
     """
     ks, width = tuple(ks), sum(ks)
     dividers = _starting_points(vectors, ks, seed)
-    means, _ = _iterate(vectors, ks, [dividers])
-    for _ in range(max_iterations):
+    means, _ = _iterate(vectors, ks * 2, [dividers])
+    first, drawn = np.add.reduceat(means.costs(), np.cumsum([0, *ks * 2])[:-1]).reshape(2, -1)
+    columns = np.arange(width) + width * np.repeat((drawn < first) & ~np.isclose(drawn, first), ks)
+    dividers, means, progress = dividers.only(columns), means.only(columns), Progress("k-means")
+    while True:
         following, moving = _iterate(vectors, ks, [dividers, means])
         if moving.max() <= tolerance:
-            break
+            return Clustering(ks, dividers, means)
+        progress.note(following.costs().sum())
         dividers, means = means, following
-    else:
-        log.warning("%d centers did not settle within %d iterations", width, max_iterations)
-    return Clustering(ks, dividers, means)
 
 
-def _starting_points(vectors: SparseVectors, ks: tuple[int, ...], seed: int | None) -> Means:
+def seed_rows(distinct: DataFrame, k: int, seed: int) -> list[list[Row]]:
+    """Pick two starts of ``k`` rows: the first by ``doc_id``, and a draw from all rows."""
+    stored, orders = materialize(distinct), ["doc_id", F.xxhash64("doc_id", F.lit(seed))]
+    return [stored.orderBy(order).limit(k).collect() for order in orders]
+
+
+def _starting_points(vectors: SparseVectors, ks: tuple[int, ...], seed: int) -> Means:
     copies = vectors.table.groupBy(F.xxhash64("term_ids", "weights"))
-    order = "doc_id" if seed is None else F.xxhash64("doc_id", F.lit(seed))
-    firsts = copies.agg(F.min("doc_id").alias("doc_id")).orderBy(order).limit(max(ks))
-    ids = [row["doc_id"] for row in firsts.collect()]
+    starts = seed_rows(copies.agg(F.min("doc_id").alias("doc_id")), max(ks), seed)
+    places = [{row["doc_id"]: place for place, row in enumerate(rows)} for rows in starts]
 
     def work(batch: Batch) -> Sums:
-        places = np.array([ids.index(doc_id) for doc_id in batch.columns["doc_id"].to_pylist()])
-        return batch.weighted_sums(np.hstack([one_hot(places, k) for k in ks]))
+        ids = batch.columns["doc_id"].to_pylist()
+        labels = [np.array([start.get(doc_id, -1) for doc_id in ids]) for start in places]
+        return batch.weighted_sums(np.hstack([one_hot(label, k) for label in labels for k in ks]))
 
-    chosen = vectors.with_table(vectors.table.where(F.col("doc_id").isin(ids)))
-    return Means.of(*chosen.sum_by_term(None, work, sum(ks)))
+    chosen = vectors.table.where(F.col("doc_id").isin([*places[0], *places[1]]))
+    return Means.of(*vectors.with_table(chosen).sum_by_term(None, work, 2 * sum(ks)))
 
 
 def _iterate(

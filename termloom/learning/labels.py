@@ -8,14 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.learning.term_matrix import TermMatrix
-
-# A task holds one number per document of its batch and label.
-MAX_LABELS = 10_000
+from termloom.scaling.workspace import broadcast_limit
 
 
 @dataclass(frozen=True)
 class Labels:
-    """The distinct non-null values of column ``name``, ascending; there are provably few."""
+    """The distinct non-null values of column ``name``, ascending: as many as one model row."""
 
     spark: SparkSession
     name: str
@@ -23,10 +21,8 @@ class Labels:
 
     @classmethod
     def of(cls, table: DataFrame, name: str) -> "Labels":
-        """Gather a column's values, refusing more than a dense model can hold."""
-        found = table.select(name).dropna().distinct().orderBy(name).limit(MAX_LABELS + 1).toArrow()
-        if len(found) > MAX_LABELS:
-            raise ValueError(f"A model can have at most {MAX_LABELS} values of {name}")
+        """Gather a column's values."""
+        found = table.select(name).dropna().distinct().toArrow().sort_by(name)
         return cls(table.sparkSession, name, found[name].combine_chunks())
 
     def __len__(self) -> int:
@@ -38,12 +34,18 @@ class Labels:
 
     def figures(self, table: DataFrame, column: str) -> np.ndarray:
         """Read back a column of what ``table`` returned, in the order of the labels."""
-        rows = table.select(self.name, column).orderBy(self.name).limit(len(self)).collect()
-        return np.array([row[column] for row in rows], float)
+        found = table.select(self.name, column).toArrow().sort_by(self.name)
+        return found[column].to_numpy().astype(float)
+
+    def side_table(self, **figures: np.ndarray) -> DataFrame:
+        """Return ``table`` for a join: broadcast if its size allows, and else shuffled."""
+        n_bytes = self.values.nbytes + sum(figure.nbytes for figure in figures.values())
+        fits = n_bytes <= broadcast_limit(self.spark)
+        return self.table(**figures).hint("broadcast" if fits else "merge")
 
     def numbered(self) -> DataFrame:
-        """Return each label with its ``column`` in the model, ready for a broadcast join."""
-        return F.broadcast(self.table(column=np.arange(len(self), dtype=np.int32)))
+        """Return each label with its ``column`` in the model, ready for a join."""
+        return self.side_table(column=np.arange(len(self), dtype=np.int32))
 
     def to_matrix(self, cells: DataFrame) -> TermMatrix:
         """Turn ``(label, term_id, weight)`` rows into a matrix."""

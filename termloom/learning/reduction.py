@@ -1,6 +1,5 @@
 """Dense, low-dimensional stand-ins for sparse vectors."""
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,12 +11,10 @@ from termloom.learning.sparse import random_rows
 from termloom.learning.term_matrix import TermMatrix
 from termloom.learning.vectors import Batch, SparseVectors, Sums
 
-log = logging.getLogger(__name__)
-
 DENSE_SCHEMA = "vec array<double>"
 # Carrying more directions than were asked for makes the wanted ones settle in fewer passes.
 EXTRA_DIRECTIONS = 30
-# An eigenvalue this far below the greatest is floating-point noise.
+# A squared singular value this far below the greatest is floating-point noise.
 NOISE_FLOOR = 1e-14
 
 
@@ -57,16 +54,13 @@ def random_projection(vectors: SparseVectors, dimensions: int = 128, seed: int =
 
 
 def latent_space(
-    vectors: SparseVectors,
-    components: int = 10,
-    tolerance: float = 0.002,
-    max_iterations: int = 100,
-    seed: int = 0,
+    vectors: SparseVectors, components: int = 10, tolerance: float = 0.002, seed: int = 0
 ) -> LatentSpace:
     """Find the strongest directions, or as many as the matrix's rank allows.
 
     This is subspace iteration from a random start (Halko, Martinsson and Tropp, 2011), with one
-    pass per step. It stops when no singular value gains more than a ``tolerance`` share.
+    pass per step. It stops when no singular value gains more than a ``tolerance`` share, which
+    must happen because each is bounded by its true value.
     """
     width = components + EXTRA_DIRECTIONS
 
@@ -75,7 +69,7 @@ def latent_space(
 
     image, _ = vectors.sum_by_term(None, from_random, width)
     previous = np.empty(0)
-    for _ in range(max_iterations):
+    while True:
         basis = _orthonormal(_orthonormal(image))
         if not basis.width:
             return LatentSpace(basis, np.empty(0))
@@ -85,8 +79,6 @@ def latent_space(
         if len(found) == len(previous) and (found - previous <= tolerance * found).all():
             break
         previous = found
-    else:
-        log.warning("The singular values did not settle within %d iterations", max_iterations)
     return LatentSpace(basis.map_rows(lambda values: values @ rotation[:, :components]), found)
 
 
@@ -102,6 +94,7 @@ def _strongest(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _orthonormal(matrix: TermMatrix) -> TermMatrix:
-    """Orthonormalize through the small Gram matrix; a second time removes the first's error."""
-    energies, directions = _strongest(matrix.total(lambda values: values.T @ values))
-    return matrix.map_rows(lambda values: values @ (directions / np.sqrt(energies)))
+    """Orthonormalize through the small factor of a QR; a second time removes the first's error."""
+    _, sizes, directions = np.linalg.svd(matrix.triangular_factor(), full_matrices=False)
+    kept = sizes > NOISE_FLOOR * sizes.max(initial=0)
+    return matrix.map_rows(lambda values: values @ (directions[kept].T / sizes[kept]))

@@ -5,7 +5,7 @@ the broadcast limit, and as a checkpointed table beyond that. Algorithms need no
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -13,8 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import scatter
+from termloom.functions.batches import matrix_to_lists
 from termloom.learning.sparse import TermBlock, all_terms
-from termloom.scaling.workspace import broadcast_limit, measure
+from termloom.scaling.workspace import WORD_BYTES, broadcast_limit, measure
 
 ROW_SCHEMA = "term_id bigint, values array<double>"
 
@@ -38,10 +40,10 @@ class TermMatrix(ABC):
     @staticmethod
     def of_cells(cells: DataFrame, width: int) -> "TermMatrix":
         """Compute a matrix from distinct ``(term_id, column, value)`` rows."""
-        by_column = F.map_from_entries(F.collect_list(F.struct("column", "value")))
-        zeros = F.array_repeat(F.lit(0.0), width)
-        values = F.transform(zeros, lambda zero, i: F.coalesce(F.col("by_column")[i], zero))
-        rows = cells.groupBy("term_id").agg(by_column.alias("by_column"))
+        entries = F.sort_array(F.collect_list(F.struct("column", "value")))
+        rows = cells.groupBy("term_id").agg(entries.alias("entries"))
+        filled = scatter(F.col("entries"), "column", "value")
+        values = F.slice(F.concat(filled, F.array_repeat(F.lit(0.0), width)), 1, width)
         return TermMatrix.of_rows(rows.withColumn("values", values), width)
 
     @staticmethod
@@ -59,12 +61,14 @@ class TermMatrix(ABC):
 
     @staticmethod
     def joined(*matrices: "TermMatrix") -> "TermMatrix":
-        """Set a few matrices side by side, as the input of one ``total`` or ``map_rows``."""
+        """Set matrices side by side. Beyond the limit, the cluster joins them when they are used."""
+        spark, width = matrices[0].spark, sum(matrix.width for matrix in matrices)
         if all(isinstance(matrix, SmallTermMatrix) for matrix in matrices):
             blocks = [matrix.block for matrix in matrices]
             terms = all_terms(blocks)
-            values = np.hstack([block.rows_for(terms) for block in blocks])
-            return SmallTermMatrix(matrices[0].spark, TermBlock(terms, values))
+            if len(terms) * (width + 1) * WORD_BYTES <= broadcast_limit(spark):
+                values = np.hstack([block.rows_for(terms) for block in blocks])
+                return SmallTermMatrix(spark, TermBlock(terms, values))
         sides = [m.rows().withColumn("side", F.lit(i)) for i, m in enumerate(matrices)]
         parts = (
             f"coalesce(first(if(side = {i}, values, null), true), array_repeat(0D, {m.width}))"
@@ -72,7 +76,7 @@ class TermMatrix(ABC):
         )
         values = F.concat(*map(F.expr, parts)).alias("values")
         rows = reduce(DataFrame.unionByName, sides).groupBy("term_id").agg(values)
-        return LargeTermMatrix(rows, sum(matrix.width for matrix in matrices))
+        return LargeTermMatrix(rows, width)
 
     @abstractmethod
     def rows(self) -> DataFrame:
@@ -86,10 +90,13 @@ class TermMatrix(ABC):
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         """Add up a small array that ``summarize`` computes from any batch of rows."""
 
+    @abstractmethod
+    def triangular_factor(self) -> np.ndarray:
+        """Return the small R of a QR factorization, which has the matrix's singular values."""
+
     def beside(self, other: "TermMatrix") -> "TermMatrix":
-        """Append the columns of ``other``. A large result is not stored, but joined when used."""
-        both = TermMatrix.joined(self, other)
-        return both.map_rows(np.asarray) if isinstance(both, SmallTermMatrix) else both
+        """Append the columns of ``other``."""
+        return TermMatrix.joined(self, other)
 
     def map_rows(self, convert: ArrayFunction) -> "TermMatrix":
         """Compute new rows, each from its old row."""
@@ -110,6 +117,12 @@ class TermMatrix(ABC):
         """Return each column's squared Euclidean length."""
         return self.total(lambda values: np.einsum("ij,ij->j", values, values))
 
+    def lengths(self) -> np.ndarray:
+        """Return each column's Euclidean length, even where its square is out of range."""
+        sizes = self.total(lambda values: np.abs(values).sum(axis=0))
+        sizes[sizes == 0] = 1
+        return sizes * np.sqrt(self.total(lambda values: ((values / sizes) ** 2).sum(axis=0)))
+
     def inner_products(self, other: "TermMatrix") -> np.ndarray:
         """Return the inner product of each column with each column of ``other``."""
         width, joined = self.width, TermMatrix.joined(self, other)
@@ -137,6 +150,9 @@ class SmallTermMatrix(TermMatrix):
     def total(self, summarize: ArrayFunction) -> np.ndarray:
         return summarize(self.block.values)
 
+    def triangular_factor(self) -> np.ndarray:
+        return np.linalg.qr(self.block.values, mode="r")
+
 
 class LargeTermMatrix(TermMatrix):
     """A matrix that stays on the cluster."""
@@ -163,6 +179,23 @@ class LargeTermMatrix(TermMatrix):
             result.flat[slot] = number
         return result
 
+    def triangular_factor(self) -> np.ndarray:
+        width = self.width
+
+        def factor(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+            result = np.empty((0, width))
+            for batch in batches:
+                rows = batch["values"].flatten().to_numpy().reshape(len(batch), width)
+                result = np.linalg.qr(np.vstack([result, rows]), mode="r")
+            return result
+
+        def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"values": matrix_to_lists(factor(batches))})
+
+        # This is a tall-and-skinny QR: the tasks' factors are stacked and factored again.
+        factors = self._rows.mapInArrow(shrink, "values array<double>").hint("rebalance")
+        return factor(factors.mapInArrow(shrink, factors.schema).toArrow().to_batches())
+
     def _per_block(self, work: Callable[[TermBlock], pa.RecordBatch], schema: str) -> DataFrame:
         width = self.width
 

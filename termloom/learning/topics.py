@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.batches import matrix_to_lists
+from termloom.learning.progress import Progress
 from termloom.learning.sparse import random_rows, reciprocal
 from termloom.learning.term_matrix import TermMatrix
 from termloom.learning.vectors import Batch, SparseVectors, Sums
@@ -43,11 +44,7 @@ class TopicModel:
 
 
 def fit_topics(
-    counts: SparseVectors,
-    n_topics: int = 20,
-    tolerance: float = 0.001,
-    max_iterations: int = 50,
-    seed: int = 0,
+    counts: SparseVectors, n_topics: int = 20, tolerance: float = 0.001, seed: int = 0
 ) -> TopicModel:
     """Fit topics until a pass improves the log-likelihood by less than a ``tolerance`` share."""
 
@@ -65,13 +62,14 @@ def fit_topics(
         return ratios.transposed().times(mixtures) * batch.model, totals
 
     topics, previous = as_topics(counts.sum_by_term(None, expected_counts, n_topics)[0]), -np.inf
-    for _ in range(max_iterations):
+    progress = Progress("The topic model")
+    while True:
         sums, (log_likelihood, *_) = counts.sum_by_term(topics, expected_counts, n_topics)
         topics = as_topics(sums)
         if log_likelihood - previous <= tolerance * abs(log_likelihood):
-            break
+            return TopicModel(topics)
+        progress.note(-log_likelihood)
         previous = log_likelihood
-    return TopicModel(topics)
 
 
 def _explain(batch: Batch) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cache, cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,16 @@ from termloom.operators.weighting import fit_and_weigh
 from termloom.scaling.ranking import number_rows
 from termloom.scaling.workspace import (
     WORD_BYTES,
+    Measured,
     broadcast_limit,
     materialize,
     materialize_as_table,
 )
 
-DOCUMENTS_PER_BLOCK = 4096
+# A block has this many documents, or proportionally fewer for a model beyond the usual width.
+DOCUMENTS_PER_BLOCK, USUAL_WIDTH = 4096, 256
+# A batch is halved until its documents and terms, times the model's width, are at most this many.
+BATCH_NUMBERS = 1 << 23
 # A task hands on its partial sums whenever they reach this size.
 PARTIAL_SUM_BYTES = 128 * 1024 * 1024
 # Beyond this, the cluster adds up the tasks' sums faster than one process could.
@@ -43,11 +47,15 @@ class Batch:
     model: np.ndarray | None
 
     @classmethod
-    def of(cls, columns: pa.RecordBatch, *parts: TermBlock) -> "Batch":
+    def cut(cls, columns: pa.RecordBatch, width: int, *parts: TermBlock) -> Iterator["Batch"]:
         """Pair Arrow columns with the parts of a model, which have no term in common."""
         rows = SparseRows.of(columns)
-        found = [part.rows_for(rows.terms) for part in parts]
-        return cls(columns, rows, reduce(np.add, found) if found else None)
+        if len(rows) > 1 and (len(rows) + len(rows.terms)) * width > BATCH_NUMBERS:
+            yield from cls.cut(columns[: len(rows) // 2], width, *parts)
+            yield from cls.cut(columns[len(rows) // 2 :], width, *parts)
+        else:
+            found = [part.rows_for(rows.terms) for part in parts]
+            yield cls(columns, rows, reduce(np.add, found) if found else None)
 
     def scores(self) -> np.ndarray:
         """Return the inner product of each document with each column of the model."""
@@ -68,6 +76,7 @@ class Batch:
 
 
 Work = Callable[[Iterable[Batch]], Iterator[pa.RecordBatch]]
+SparseWork = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Mapping]]
 
 
 class SparseVectors:
@@ -81,6 +90,7 @@ class SparseVectors:
     def __init__(self, table: DataFrame, n_terms: int | None = None):
         self.table, self.n_terms = table, n_terms
         self.spark = table.sparkSession
+        self._blocks = cache(self._cut_into_blocks)
 
     @classmethod
     def tfidf(cls, matrix: DataFrame) -> "SparseVectors":
@@ -117,13 +127,42 @@ class SparseVectors:
         self, model: TermMatrix | None, work: Callable[[Batch], Mapping], schema: str
     ) -> DataFrame:
         """Replace each document's vector by the columns of ``schema``; its other columns stay."""
-        kept = self.table.drop("term_ids", "weights").dtypes
+        kept = self.table.drop("term_ids", "weights").columns
 
         def with_kept(batch: Batch) -> dict:
-            return {**{name: batch.columns[name] for name, _ in kept}, **work(batch)}
+            return {**{name: batch.columns[name] for name in kept}, **work(batch)}
+
+        return self.apply(model, with_kept, self.schema_with(schema))
+
+    def schema_with(self, schema: str) -> str:
+        """Describe the columns other than the vector, followed by those of ``schema``."""
+        kept = self.table.drop("term_ids", "weights").dtypes
+        return ", ".join([*(f"`{name}` {kind}" for name, kind in kept), schema])
+
+    def apply_sparse(self, model: Measured, work: SparseWork, schema: str) -> DataFrame:
+        """Like ``apply``, for a model that is any table with one row per ``term_id``.
+
+        ``work`` gets documents and, in term order, at least the model's rows for their terms.
+        """
 
-        fields = [f"`{name}` {kind}" for name, kind in kept]
-        return self.apply(model, with_kept, ", ".join([*fields, schema]))
+        def in_order(rows: pa.Table) -> pa.RecordBatch:
+            rows = rows.sort_by("term_id")
+            return pa.record_batch([column.combine_chunks() for column in rows], rows.column_names)
+
+        def run(
+            batches: Iterable[pa.RecordBatch], rows: pa.RecordBatch
+        ) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch(part) for batch in batches for part in work(batch, rows))
+
+        def run_block(members: pa.Table, rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(run(members.to_batches(), in_order(rows)))
+
+        if model.fits:
+            shared = self.spark.sparkContext.broadcast(in_order(model.table.toArrow()))
+            return self.table.mapInArrow(lambda batches: run(batches, shared.value), schema)
+        documents, needs, _ = self._blocks_for(model.n_bytes // model.n_rows // WORD_BYTES)
+        served = needs.join(model.table.hint("merge"), "term_id")
+        return apply_to_groups(documents, served, "block", run_block, schema)
 
     def sum_by_term(
         self, model: TermMatrix | None, work: Callable[[Batch], Sums], width: int
@@ -153,7 +192,7 @@ class SparseVectors:
             yield TermBlock.sum_of(TermBlock.unpack(parts, width), width).pack()
 
         with ExitStack() as afterwards:
-            sums = self._run(model, add_up_task, PACKED_SCHEMA, afterwards)
+            sums = self._run(model, add_up_task, PACKED_SCHEMA, afterwards, width)
             if shuffled:
                 # Sums compress so well that Spark, left to itself, would give them too few tasks.
                 shards = sums.repartitionById(n_shards, "shard").groupBy("shard")
@@ -161,25 +200,31 @@ class SparseVectors:
             return _gather(sums, width) if n_bytes <= limit else _store(sums, width)
 
     def _run(
-        self, model: TermMatrix | None, work: Work, schema: str, afterwards: ExitStack | None = None
+        self,
+        model: TermMatrix | None,
+        work: Work,
+        schema: str,
+        afterwards: ExitStack | None = None,
+        output_width: int = 1,
     ) -> DataFrame:
         """Plan one pass. A broadcast model is released when ``afterwards`` closes."""
+        widest = max(model.width if model else 0, output_width)
         if model is not None and not isinstance(model, SmallTermMatrix):
-            return self._run_joined(model, work, schema, afterwards)
+            return self._run_joined(model, work, schema, afterwards, widest)
         shared = self._share([model.block] if model else [], afterwards)
 
         def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = _shared_blocks(shared)
-            return work(Batch.of(batch, *parts) for batch in batches)
+            return work(cut for batch in batches for cut in Batch.cut(batch, widest, *parts))
 
         return self.table.mapInArrow(run_task, schema)
 
     def _run_joined(
-        self, model: TermMatrix, work: Work, schema: str, afterwards: ExitStack | None
+        self, model: TermMatrix, work: Work, schema: str, afterwards: ExitStack | None, widest: int
     ) -> DataFrame:
         """Broadcast as many of the commonest terms' rows as the limit allows, and join the rest."""
         width = model.width
-        documents, needs, ranks = self._blocks
+        documents, needs, ranks = self._blocks_for(width)
         n_common = broadcast_limit(self.spark) // ((width + 1) * WORD_BYTES)
         common = F.broadcast(ranks.where(F.col("term_rank") < n_common).select("term_id"))
         common_rows = model.rows().join(common, "term_id", "left_semi")
@@ -189,7 +234,8 @@ class SparseVectors:
         def run_block(members: pa.Table, rare_rows: pa.Table) -> pa.Table:
             parts = [*_shared_blocks(shared), TermBlock.of(rare_rows, width)]
             batches = members.combine_chunks().to_batches()
-            return pa.Table.from_batches(work(Batch.of(batch, *parts) for batch in batches))
+            cuts = (cut for batch in batches for cut in Batch.cut(batch, widest, *parts))
+            return pa.Table.from_batches(work(cuts))
 
         rare_needs = needs.join(common, "term_id", "left_anti") if n_common else needs
         served = rare_needs.join(model.rows().hint("merge"), "term_id")
@@ -212,10 +258,12 @@ class SparseVectors:
     def _n_partitions(self) -> int:
         return self.table.rdd.getNumPartitions()
 
-    @cached_property
-    def _blocks(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+    def _blocks_for(self, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self._blocks(max(DOCUMENTS_PER_BLOCK >> (width // USUAL_WIDTH).bit_length(), 1))
+
+    def _cut_into_blocks(self, n_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Cut the documents into blocks, list the terms that each needs, and rank those by use."""
-        block = F.expr(f"monotonically_increasing_id() div {DOCUMENTS_PER_BLOCK}")
+        block = F.expr(f"monotonically_increasing_id() div {n_documents}")
         documents = materialize(self.table.withColumn("block", block))
         terms = documents.select("block", F.explode("term_ids").alias("term_id"))
         needs = materialize(terms.distinct())

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
 from termloom.functions.bags import to_cells
 from termloom.learning.centroids import Centroids, assign, spherical_kmeans
+from termloom.learning.dense import fit_dense_kmeans
 from termloom.learning.evaluation import agreement
 from termloom.learning.kmeans import Clustering, fit_kmeans
 from termloom.learning.vectors import SparseVectors
@@ -30,29 +31,21 @@ from termloom.sources.stores import write_table
 
 log = logging.getLogger(__name__)
 
-# A centroid is written as one dense row only up to this length, which takes 128 MB.
-MAX_DENSE_LENGTH = 1 << 24
-
 
 def refine_centroids(
     vectors: SparseVectors, start: Centroids, output: str, iterations: int = 10
 ) -> DataFrame:
-    """Run spherical k-means and write ``OUTPUT/centroids`` and ``OUTPUT/assignments``.
+    """Run spherical k-means, and write ``OUTPUT/assignments`` and the centroids in two forms.
 
-    Centroids are written as ``(cluster_id, vec)``, ready to start another run. If term ids are too
-    large for dense rows, they are written as ``(cluster_id, term_id, weight)`` instead.
+    ``OUTPUT/centroids`` has ``(cluster_id, vec)``, like the usual start. ``OUTPUT/centroid-cells``
+    has ``(cluster_id, term_id, weight)``, and so also holds negative and very large term ids.
     """
     centroids = spherical_kmeans(vectors, start, iterations)
-
-    def save_centroids() -> None:
-        too_long = centroids.matrix.rows().where(F.col("term_id") >= MAX_DENSE_LENGTH)
-        table = centroids.vectors() if too_long.isEmpty() else centroids.cells()
-        write_table(table, f"{output}/centroids")
-
     return concurrently(
         vectors.spark,
         lambda: write_table(assign(vectors, centroids), f"{output}/assignments"),
-        save_centroids,
+        lambda: write_table(centroids.vectors(), f"{output}/centroids"),
+        lambda: write_table(centroids.cells(), f"{output}/centroid-cells"),
     )[0]
 
 
@@ -96,16 +89,13 @@ def cluster_dense_vectors(table: DataFrame, output: str, dimensions: int, k: int
     """
     finite = F.forall("vec", lambda element: F.abs(element) < float("inf"))
     usable = F.coalesce((F.size("vec") == dimensions) & finite, F.lit(False))
-    vectors, mean = _centered(table.where(usable), dimensions)
-    clustering = fit_kmeans(vectors, [k])
-    placed = clustering.assign(vectors).select(
-        F.col("doc_id").alias("vec_id"), F.lit(True).alias("usable"), "cluster_id", "distance"
+    rows = materialize(table.select("vec_id", F.when(usable, F.col("vec")).alias("vec")))
+    clustering = fit_dense_kmeans(rows.dropna(subset="vec"), dimensions, k)
+    placed = rows.withColumn("place", clustering.place(F.col("vec")))
+    assignments = placed.select("vec_id", F.col("vec").isNotNull().alias("usable"), "place.*")
+    centroids = table.sparkSession.createDataFrame(
+        clustering.centroids(), "cluster_id int, vec array<double>"
     )
-    others = table.where(~usable).select("vec_id", F.lit(False).alias("usable"))
-    assignments = placed.unionByName(others, allowMissingColumns=True)
-    element = (F.col("weight") + mean[F.col("term_id")]).alias("element")
-    vec = F.sort_array(F.collect_list(F.struct("term_id", element)))["element"]
-    centroids = clustering.centroids(keep_zeros=True).groupBy("cluster_id").agg(vec.alias("vec"))
     return _save(centroids, assignments, output)
 
 
@@ -142,22 +132,6 @@ def compare_analyzer_clusters(
     return reduce(DataFrame.unionByName, map(scored, variants, clusterings))
 
 
-def _centered(table: DataFrame, dimensions: int) -> tuple[SparseVectors, Column]:
-    """Measure dense vectors from their mean, which is returned too.
-
-    Distances come from inner products, and far from the origin those would drown them in error.
-    """
-    axes = range(dimensions)
-    averages = table.agg(*(F.avg(F.col("vec")[axis]) for axis in axes)).first()
-    mean = F.lit([average or 0.0 for average in averages])
-    points = table.select(
-        F.col("vec_id").alias("doc_id"),
-        F.lit(list(axes)).alias("term_ids"),
-        F.zip_with("vec", mean, lambda element, middle: element - middle).alias("weights"),
-    )
-    return SparseVectors(points, dimensions).stored(), mean
-
-
 def _cluster_all(matrix: DataFrame, k: int) -> tuple[Clustering, DataFrame]:
     """Give every document of a matrix a ``cluster_id`` and ``distance``, null for zero vectors."""
     everything = SparseVectors.tfidf(matrix).stored()

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import is_stop_word
-from termloom.learning.classifiers import (
-    LinearModel,
-    fit_logistic,
-    fit_naive_bayes,
-    held_out_predictions,
-)
+from termloom.learning.bayes import NaiveBayes
+from termloom.learning.classifiers import LinearModel, fit_logistic
 from termloom.learning.reduction import LatentSpace, latent_space
 from termloom.learning.topics import fit_topics
 from termloom.learning.vectors import SparseVectors
@@ -30,12 +26,13 @@ def find_latent_space(matrix: DataFrame, output: str, components: int = 10) -> L
 def classify_by_naive_bayes(matrix: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Learn categories from term counts, save ``OUTPUT/model`` and label every document."""
     counts = _with_labels(SparseVectors.counts(positive(matrix)), labels)
-    return _save_and_predict(fit_naive_bayes(counts), counts, output)
+    return _save_and_predict(NaiveBayes.fit(counts), counts, output)
 
 
 def check_labels(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     """Predict each labelled document's category from all the others, to find doubtful labels."""
-    return held_out_predictions(_with_labels(SparseVectors.counts(positive(matrix)), labels))
+    counts = _with_labels(SparseVectors.counts(positive(matrix)), labels)
+    return NaiveBayes.fit(counts).held_out(counts)
 
 
 def classify_by_logistic_model(matrix: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -68,7 +65,9 @@ def _with_labels(vectors: SparseVectors, labels: DataFrame) -> SparseVectors:
     return vectors.with_table(vectors.table.join(label_sets(labels), "doc_id", "left")).stored()
 
 
-def _save_and_predict(model: LinearModel, vectors: SparseVectors, output: str) -> DataFrame:
+def _save_and_predict(
+    model: LinearModel | NaiveBayes, vectors: SparseVectors, output: str
+) -> DataFrame:
     model.save(f"{output}/model")
     marked = vectors.table.withColumn("labelled", F.col("categories").isNotNull())
     return model.predict(vectors.with_table(marked.drop("categories")))

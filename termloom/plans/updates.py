@@ -51,7 +51,7 @@ class CurrentPages:
         """
         parsed = parse_pages(updates).select("update_id", *PAGE_FIELDS)
         version = F.struct(*version_order("update_id"))
-        stored = self.table.read(columns=["timestamp", "update_id", "action"])
+        stored = self.table.read(columns=["timestamp", "update_id", "action"], near=parsed)
         held = stored.select("doc_id", "action", version.alias("held_version"))
         action = F.when(F.col("action") != "inserted", "updated").otherwise("inserted")
         winners = (
@@ -74,7 +74,8 @@ class CurrentPages:
     def replaced_versions(self, batch: int) -> DataFrame:
         """Give ``(doc_id, record)`` for the versions that a batch replaced."""
         changed = Lookup(self.table.read_batches([batch]).select("doc_id"), "doc_id")
-        return changed.join(self.table.read(before=batch, columns=["record"]), "left_semi")
+        nearby = self.table.read(before=batch, columns=["record"], near=changed.table)
+        return changed.join(nearby, "left_semi")
 
 
 class DerivedTable(ABC):

@@ -133,7 +133,7 @@ def stream_cluster_refit(
 ) -> DataFrame:
     """Stream the stored bags past the supplied centroids, and return the centroids last saved.
 
-    There is a row per cluster and term with its ``weight``; ``n_docs`` counts the bags absorbed.
+    There is a row per cluster and term with its ``weight``; ``n_docs`` counts its documents.
     """
     output = output or new_folder(spark, "stream")
     job = clusters.ClusterTracker(inputs.start_centroids(spark, data_dir), output)

@@ -12,7 +12,7 @@ from termloom.learning.vectors import SparseVectors
 from termloom.operators.encoding import terms_by_id
 from termloom.plans import clustering, modelling
 from termloom.queries import inputs
-from termloom.scaling.ranking import top_per_group
+from termloom.scaling.ranking import number_within
 from termloom.scaling.workspace import concurrently, new_folder, spread
 from termloom.sources.stores import write_table
 from termloom.sources.tables import read_table
@@ -30,7 +30,7 @@ def kmeans_from_start(spark: SparkSession, data_dir: str, output: str | None = N
     """Refine the supplied centroids by ten iterations of spherical k-means, and assign to them.
 
     The refined centroids are saved in the form of the supplied ones, so a later run can go on from
-    them.
+    them, and also as a long table that holds any term id.
     """
     vectors, start = _vectors_and_centroids(spark, data_dir)
     output = output or new_folder(spark, "clusters")
@@ -198,23 +198,22 @@ def linear_category_model(
     return predicted.select("doc_id", "category", "probability", "labelled")
 
 
-def topic_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, terms_per_topic: int = 20
-) -> DataFrame:
+def topic_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn 20 topics from the stored bags.
 
-    Rows of ``kind`` "term" give each topic's likeliest terms, with their probability as ``weight``;
-    the saved model has all terms. Rows of kind "document" give each document's share of each topic.
+    Rows of ``kind`` "term" rank all terms within each topic, with their probability as ``weight``.
+    Rows of kind "document" give each document's share of each topic.
     """
     terms = terms_by_id(inputs.saved_vocabulary(spark, data_dir))
     topics, mixtures = modelling.learn_topics(
         inputs.stored_matrix(spark, data_dir), terms.table, output or new_folder(spark, "topics")
     )
     order = [F.desc("weight"), F.col("term_id")]
-    likeliest = terms.join(top_per_group(topics, "topic_id", order, terms_per_topic, "term_rank"))
+    ranked = terms.join(number_within(topics, "topic_id", order, "place", "n_terms"))
+    ranked = ranked.withColumn("term_rank", (F.col("place") + 1).cast("int"))
     shares = mixtures.select("doc_id", F.posexplode("mixture").alias("topic_id", "weight"))
     kind = F.when(F.col("doc_id").isNull(), "term").otherwise("document").alias("kind")
-    both = likeliest.unionByName(shares, allowMissingColumns=True)
+    both = ranked.unionByName(shares, allowMissingColumns=True)
     return both.select(kind, "topic_id", "term_rank", "term_id", "term", "doc_id", "weight")
 
 

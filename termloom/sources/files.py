@@ -29,6 +29,10 @@ class Files:
         """Tell whether a Spark write to ``output`` ran to its end."""
         return self.exists(f"{output}/{SUCCESS_MARKER}")
 
+    def mark_complete(self, output: str) -> None:
+        """Leave the mark of a finished Spark write on a folder that was put together by hand."""
+        self._system(output).create(self._path(f"{output}/{SUCCESS_MARKER}"), False).close()
+
     def names(self, folder: str) -> list[str]:
         """List a folder in name order, without markers and checksums; a missing one is empty."""
         if not self.exists(folder):
@@ -57,6 +61,10 @@ class Files:
         location = self._system(path).makeQualified(self._path(path)).toUri()
         return location.getPath() if location.getScheme() == "file" else None
 
+    def allows_many_writers(self, folder: str) -> bool:
+        """Tell whether several tasks can write one file in ``folder``."""
+        return self.mounted_path(folder) is not None or self.can_concatenate(folder)
+
     def can_concatenate(self, folder: str) -> bool:
         """Tell whether the file system can join files by itself, as HDFS does."""
         return self._system(folder).hasPathCapability(self._path(folder), CONCAT_CAPABILITY)

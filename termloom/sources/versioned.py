@@ -6,7 +6,8 @@ nothing. That makes a job safe to repeat after a failure. No batch is ever rewri
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.scaling.ranking import last_per_key
 from termloom.sources.files import Files
@@ -50,7 +51,7 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         self._files.set_aside(self._path(batch))
-        rows.write.parquet(self._path(batch))
+        self._store(rows, self._path(batch))
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the table as it is now, or as it was before a batch."""
@@ -63,7 +64,12 @@ class BatchTable:
 
     def read_batches(self, batches: list[int]) -> DataFrame:
         """Read the rows of some batches, with their number in column ``batch``."""
-        schema = f"{self.schema}, batch bigint"
+        return self._scan(batches, f"{self.schema}, batch bigint")
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _scan(self, batches: list[int], schema: str) -> DataFrame:
         if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
@@ -77,41 +83,103 @@ class BatchTable:
         return f"{self.folder}/batch={batch}"
 
 
-class KeyedTable(BatchTable):
+class PartedTable(BatchTable):
+    """A table whose batches are each divided into ``n_parts`` folders by the hash of a key."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, n_parts: int):
+        super().__init__(spark, folder, schema)
+        self.key, self.n_parts = key, n_parts
+
+    def parts(self, batch: int) -> set[int]:
+        """List the parts in which a batch has rows."""
+        return {int(name.removeprefix("part=")) for name in self._files.names(self._path(batch))}
+
+    def parts_of(self, keys: DataFrame) -> set[int]:
+        """List the parts that can hold the keys in a table."""
+        return {part for (part,) in keys.select(self._part()).distinct().collect()}
+
+    def read_batches(self, batches: list[int], parts: set[int] | None = None) -> DataFrame:
+        """Read some batches, or only the files of some of their parts."""
+        rows = self._scan(batches, f"{self.schema}, batch bigint, part int")
+        if parts is not None and len(parts) < self.n_parts:
+            rows = rows.where(f"part IN ({', '.join(map(str, [-1, *parts]))})")
+        return rows.drop("part")
+
+    def _store(self, rows: DataFrame, path: str) -> None:
+        parted = rows.withColumn("part", self._part()).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(path)
+
+    def _part(self) -> Column:
+        return F.pmod(F.hash(F.col(self.key).cast("string")), F.lit(self.n_parts))
+
+
+class KeyedTable(PartedTable):
     """A table in which each batch upserts: its rows, one per key, replace earlier ones.
 
-    An upsert writes only the rows that change, however large the table is. So that a read need
-    not merge ever more batches, a snapshot of all rows is stored every ``snapshot_every`` batches.
+    An upsert writes only the rows that change, and a read for some keys opens only their parts. So
+    that a read need not merge ever more batches, every ``snapshot_every`` batches a snapshot is
+    stored of the parts that they touched. ``n_parts`` is fixed when the table is first written; by
+    default it is two per core of the cluster.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, key: str, snapshot_every: int = 100
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: str,
+        snapshot_every: int = 100,
+        n_parts: int | None = None,
     ):
-        super().__init__(spark, folder, schema)
-        self.key, self.snapshot_every = key, snapshot_every
-        self._snapshots = BatchTable(spark, f"{folder}-snapshots", schema)
+        self._layout = f"{folder}-layout"
+        chosen = [name.removeprefix("parts=") for name in Files(spark).names(self._layout)]
+        n_parts = int(chosen[0]) if chosen else n_parts or 2 * spark.sparkContext.defaultParallelism
+        super().__init__(spark, folder, schema, key, n_parts)
+        self.snapshot_every = snapshot_every
+        self._snapshots = PartedTable(spark, f"{folder}-snapshots", schema, key, n_parts)
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as a batch, and after it a snapshot if one is due."""
+        if not self._files.names(self._layout):
+            self._files.mark_complete(f"{self._layout}/parts={self.n_parts}")
         super().write(rows, batch)
         if batch and batch % self.snapshot_every == 0 and not self._snapshots.has(batch):
-            self._snapshots.write(self.read(before=batch + 1), batch)
-
-    def read(self, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+            touched = set().union(*map(self.parts, self._layers(batch + 1)[1]))
+            self._snapshots.write(self._read_parts(touched, batch + 1, None), batch)
+
+    def read(
+        self,
+        before: int | None = None,
+        columns: Sequence[str] | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """Read each key's newest row, or only its key and some other ``columns``.
 
-        The bulk of the rows, in the last snapshot or the first batch, is only filtered.
+        Given a table ``near``, only the parts that can hold its keys are read.
         """
-        snapshot = self._snapshots.last_batch(before)
-        batches = self.batches(before, after=snapshot)
-        if snapshot >= 0:
-            bulk = self._snapshots.read_batches([snapshot])
-        else:
-            bulk, batches = self.read_batches(batches[:1]), batches[1:]
+        parts = set(range(self.n_parts)) if near is None else self.parts_of(near)
+        return self._read_parts(parts, before, columns)
+
+    def _layers(self, before: int | None) -> tuple[list[tuple[PartedTable, int]], list[int]]:
+        """List where whole parts lie, newest first, and the batches that came after them."""
+        snapshots, batches = self._snapshots.batches(before), self.batches(before)
+        bases = [
+            (self._snapshots, n) for n in reversed(snapshots)
+        ] + [(self, n) for n in batches[:1]]
+        return bases, [batch for batch in batches if batch > bases[0][1]]
+
+    def _read_parts(
+        self, parts: set[int], before: int | None, columns: Sequence[str] | None
+    ) -> DataFrame:
+        """Merge later batches into the newest whole copy of each part, which is only filtered."""
+        (bases, batches), bulk, wanted = self._layers(before), self.read_batches([]), set(parts)
+        for table, batch in bases:
+            if held := wanted & table.parts(batch):
+                bulk, wanted = bulk.union(table.read_batches([batch], held)), wanted - held
         bulk = bulk.drop("batch") if columns is None else bulk.select(self.key, *columns)
         if not batches:
             return bulk
-        later = self.read_batches(batches).select(*bulk.columns, "batch")
+        later = self.read_batches(batches, parts).select(*bulk.columns, "batch")
         newest = last_per_key(later, self.key, ["batch"]) if len(batches) > 1 else later
         untouched = bulk.join(later.select(self.key), self.key, "left_anti")
         return untouched.unionByName(newest.drop("batch")).select(bulk.columns)

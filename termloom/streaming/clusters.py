@@ -13,10 +13,15 @@ from termloom.operators import matrix
 from termloom.operators.weighting import TfIdf
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.workspace import concurrently, materialize
-from termloom.sources.versioned import BatchTable
-from termloom.streaming.features import bags_of_updates, first_deliveries
+from termloom.sources.versioned import BatchTable, KeyedTable
+from termloom.streaming.features import bags_of_updates, first_deliveries, later_bags
 from termloom.streaming.inbox import Inbox
 
+MEMBER_SCHEMA = (
+    "doc_id bigint, file_name string, row_no bigint, cluster_id bigint, added bigint, "
+    "vector struct<term_ids: array<int>, weights: array<double>>"
+)
+
 
 class ClusterAssigner:
     """Append each delivered page version's nearest cluster; weighting and centroids are fixed."""
@@ -40,16 +45,18 @@ class ClusterAssigner:
 class ClusterTracker:
     """Let centroids follow arriving bags by mini-batch spherical k-means, saving them each batch.
 
-    Bags are weighted by the document frequencies seen so far; a document that comes again in a
-    later batch counts again. A starting centroid counts as one document. Before each batch, the
-    ``mass`` of documents behind a centroid is multiplied by ``decay``, so below 1 old ones fade.
+    Each document counts once: a later bag takes back what its earlier one added to the document
+    frequencies and to its centroid, and an earlier bag that arrives late is ignored. Bags are
+    weighted by the frequencies so far. A starting centroid counts as one document. Before each
+    batch, the ``mass`` behind a centroid is multiplied by ``decay``, so below 1 old documents fade.
     """
 
     def __init__(self, start: Centroids, output: str, decay: float = 1.0):
         spark = start.matrix.spark
         schema = "cluster_id bigint, term_id int, weight double, mass double"
         self.history = BatchTable(spark, f"{output}/centroids", schema)
-        self._frequencies = BatchTable(spark, f"{output}/frequencies", "term_id int, df bigint")
+        self.frequencies = BatchTable(spark, f"{output}/frequencies", "term_id int, df bigint")
+        self._members = KeyedTable(spark, f"{output}/members", MEMBER_SCHEMA, "doc_id")
         self._start, self.output, self.decay = start, output, decay
 
     def start(self, inbox: Inbox) -> StreamingQuery:
@@ -59,7 +66,7 @@ class ClusterTracker:
     def current(self, before: int | None = None) -> tuple[Centroids, np.ndarray]:
         """Return the last saved centroids and their masses."""
         if self.history.last_batch(before) < 0:
-            scales = reciprocal(np.sqrt(self._start.matrix.squared_lengths()))
+            scales = reciprocal(self._start.matrix.lengths())
             unit = Centroids(self._start.clusters, self._start.matrix.scaled(scales))
             return unit, np.ones(len(scales))
         saved = self.history.read_last(before)
@@ -69,21 +76,42 @@ class ClusterTracker:
     def _follow(self, bags: DataFrame, batch: int) -> None:
         if self.history.has(batch):
             return
+        held = self._members.read(before=batch, near=bags)
+        newer = later_bags(bags, held).withColumn("cells", to_cells("pairs")).drop("pairs")
+        arrived = materialize(matrix.positive(newer))
+        replaced = materialize(held.join(arrived.select("doc_id"), "doc_id", "left_semi"))
         vectors, (centroids, masses) = concurrently(
-            bags.sparkSession, lambda: self._weigh(bags, batch), lambda: self.current(before=batch)
+            bags.sparkSession,
+            lambda: self._weigh(arrived, replaced, batch),
+            lambda: self.current(before=batch),
+        )
+        placed = assign(vectors, centroids).drop("similarity")
+        members = materialize(placed.withColumn("added", F.lit(batch).cast("long")))
+        taken_back = replaced.withColumn("mass", -F.pow(self.decay, batch - F.col("added")))
+        changes = members.withColumn("mass", F.lit(1.0)).unionByName(taken_back)
+        changes = changes.dropna(subset="cluster_id").select("cluster_id", "mass", "vector.*")
+        (centroids, masses), _ = concurrently(
+            bags.sparkSession,
+            lambda: absorb(vectors.with_table(changes), centroids, masses * self.decay),
+            lambda: self._members.write(members, batch),
         )
-        centroids, masses = absorb(vectors, centroids, masses * self.decay)
-        mass_of = F.broadcast(centroids.clusters.table(mass=masses))
+        mass_of = centroids.clusters.side_table(mass=masses)
         self.history.write(centroids.cells().join(mass_of, "cluster_id"), batch)
 
-    def _weigh(self, bags: DataFrame, batch: int) -> SparseVectors:
-        """Add the batch to the running frequencies, in which a null term counts the documents."""
-        rows = materialize(matrix.positive(matrix.from_bags(bags)))
-        terms = F.explode(F.array_append(F.col("cells.term_id"), F.lit(None).cast("int")))
-        arrived = rows.select(terms.alias("term_id"), F.lit(1).alias("df"))
-        counts = arrived.unionByName(self._frequencies.read_last(before=batch))
-        running = Lookup(counts.groupBy("term_id").agg(F.sum("df").alias("df")), "term_id")
-        self._frequencies.write(running.table, batch)
+    def _weigh(self, arrived: DataFrame, replaced: DataFrame, batch: int) -> SparseVectors:
+        """Update the running frequencies, in which a null term counts the documents."""
+
+        def counted(documents: DataFrame, term_ids: str, sign: int) -> DataFrame:
+            terms = F.explode(F.array_append(term_ids, F.lit(None).cast("int")))
+            return documents.select(terms.alias("term_id"), F.lit(sign).alias("df"))
+
+        changes = counted(arrived, "cells.term_id", 1).union(
+            counted(replaced, "vector.term_ids", -1)
+        )
+        counts = changes.unionByName(self.frequencies.read_last(before=batch)).groupBy("term_id")
+        running = Lookup(counts.agg(F.sum("df").alias("df")), "term_id")
+        self.frequencies.write(running.table.where(F.col("df") > 0), batch)
         n_documents = running.table.agg(F.max("df")).first()[0] or 0
-        weighted = TfIdf(n_documents, running).weigh(rows)
-        return SparseVectors(weighted.drop("tfs", "dfs"), running.size.n_rows)
+        weighted = TfIdf(n_documents, running).weigh(arrived).drop("tfs", "dfs")
+        vector = F.struct("term_ids", "weights")
+        return SparseVectors(weighted.withColumn("vector", vector), running.size.n_rows)

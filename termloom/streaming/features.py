@@ -94,14 +94,8 @@ class RunningMatrix:
 
     def _upsert(self, bags: DataFrame, batch: int) -> None:
         """Write the bags that beat the stored ones; of those, only the key columns are read."""
-        place = F.struct("file_name", "row_no")
-        everything = self.table.read(before=batch, columns=["file_name", "row_no"])
-        stored = everything.join(bags.select("doc_id").distinct(), "doc_id", "left_semi")
-        winners = (
-            last_bags(bags)
-            .join(stored.select("doc_id", place.alias("held")), "doc_id", "left")
-            .where(F.col("held").isNull() | (place > F.col("held")))
-        )
+        stored = self.table.read(before=batch, columns=["file_name", "row_no"], near=bags)
+        winners = later_bags(bags, stored)
         cells = to_cells("pairs").alias("cells")
         self.table.write(winners.select("doc_id", "file_name", "row_no", cells), batch)
 
@@ -121,7 +115,8 @@ class DailyCoverage:
         late_after: timedelta = timedelta(hours=1),
     ):
         schema = ", ".join(["edit_day string", *(f"{name} bigint" for name in COVERAGE_TOTALS)])
-        self.table = KeyedTable(vocabulary.sparkSession, f"{output}/coverage", schema, "edit_day")
+        spark = vocabulary.sparkSession
+        self.table = KeyedTable(spark, f"{output}/coverage", schema, "edit_day", n_parts=1)
         self.output, self.analyzer, self.late_after = output, analyzer, late_after
         self._ids = encoding.ids_by_term(vocabulary)
 
@@ -150,6 +145,14 @@ class DailyCoverage:
         self.table.write(totals.where("is_new").drop("is_new"), batch)
 
 
+def later_bags(bags: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keep each document's last bag, unless ``stored`` has a later ``file_name`` and ``row_no``."""
+    place = F.struct("file_name", "row_no")
+    held = stored.select("doc_id", place.alias("held"))
+    rivals = last_bags(bags).join(held, "doc_id", "left")
+    return rivals.where(F.col("held").isNull() | (place > F.col("held"))).drop("held", "n_replaced")
+
+
 def first_deliveries(inbox: Inbox) -> DataFrame:
     """Stream page updates without redeliveries. The state holds each ``update_id`` and no text.
 

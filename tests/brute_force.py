@@ -56,10 +56,9 @@ class Dense:
 def distances_to_means(points, labels):
     """Return each point's squared distance to its own group's mean, and to the nearest mean."""
     groups, own = np.unique(labels, return_inverse=True)
-    members = own == np.arange(len(groups))[:, None]
-    means = members @ points / members.sum(axis=1, keepdims=True)
-    lengths = np.einsum("ij,ij->i", points, points)
-    distances = lengths[:, None] - 2 * points @ means.T + (means**2).sum(axis=1)
+    means = (points[own == group].mean(axis=0) for group in range(len(groups)))
+    offsets = (points - mean for mean in means)
+    distances = np.column_stack([np.einsum("ij,ij->i", offset, offset) for offset in offsets])
     return distances[np.arange(len(points)), own], distances.min(axis=1)
 
 
@@ -242,6 +241,8 @@ def check_topic_model(found, data_dir):
     assert mixtures.index.tolist() == sorted(sql(data_dir, matrices_sql.DOCUMENTS)["doc_id"])
     assert mixtures.columns.tolist() == sorted(set(terms["topic_id"])) == list(range(20))
     np.testing.assert_allclose(mixtures.sum(axis=1), 1)
+    np.testing.assert_allclose(terms.groupby("topic_id")["weight"].sum(), 1)
+    assert (terms.sort_values("term_rank").groupby("topic_id")["weight"].diff().dropna() <= 0).all()
     assert (found["weight"] > 0).all()
     assert set(terms["term"]) <= set(sql(data_dir, SAVED_VOCABULARY)["term"]) - set(STOP_WORDS)
 
@@ -268,7 +269,7 @@ def check_stream_cluster_refit(found, data_dir):
     centroids = (table / np.linalg.norm(table, axis=0)).reindex(dense.terms, fill_value=0).values
     assert (dense.vectors @ centroids).max(axis=1).sum() > start["similarity"].sum()
     absorbed = found.groupby("cluster_id")["n_docs"].first().sum()
-    assert 0.95 * len(dense.nonzero_ids) <= absorbed <= len(sql(data_dir, "FROM stored_bags"))
+    assert absorbed == len(dense.nonzero_ids)
 
 
 def check_distinct_terms(found, data_dir):

@@ -64,6 +64,16 @@ def physical_plan(table):
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def n_files_read(table):
+    """Run a DataFrame, and count the files that its scans open after pruning."""
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = table.select("*")._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+    leaves = plan.collectLeaves()
+    metrics = (leaves.apply(i).metrics() for i in range(leaves.size()))
+    return sum(found.apply("numFiles").value() for found in metrics if found.contains("numFiles"))
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

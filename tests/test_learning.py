@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from termloom.learning import embeddings
+from termloom.learning.bayes import NaiveBayes
 from termloom.learning.centroids import Centroids, assign
 from termloom.learning.classifiers import LinearModel
 from termloom.learning.descent import Point, minimize
@@ -106,16 +107,18 @@ def test_related_terms_get_similar_vectors(encoded):
 
 
 @pytest.mark.parametrize(
-    ("classify", "featurize"),
+    ("classify", "featurize", "model"),
     [
-        (modelling.classify_by_naive_bayes, SparseVectors.counts),
-        (modelling.classify_by_logistic_model, SparseVectors.tfidf),
+        (modelling.classify_by_naive_bayes, SparseVectors.counts, NaiveBayes),
+        (modelling.classify_by_logistic_model, SparseVectors.tfidf, LinearModel),
     ],
 )
-def test_saved_classifiers_label_held_out_documents(spark, counts, tmp_path, classify, featurize):
+def test_saved_classifiers_label_held_out_documents(
+    spark, counts, tmp_path, classify, featurize, model
+):
     truth = [(doc_id, f"subject {subject(doc_id)}") for doc_id in range(N_DOCUMENTS)]
     predicted = classify(counts, frame(spark, truth[:60], "doc_categories"), str(tmp_path))
-    reloaded = LinearModel.load(spark, str(tmp_path / "model")).predict(featurize(counts))
+    reloaded = model.load(spark, str(tmp_path / "model")).predict(featurize(counts))
     assert tuples(predicted.where("NOT labelled"), "doc_id", "category") == truth[60:]
     assert tuples(reloaded, "doc_id", "category") == truth
 
@@ -181,5 +184,5 @@ def test_descent_reaches_the_bottom_of_a_narrow_bowl(spark):
         offset = as_numbers(point) - bottom
         return bends @ offset**2 / 2, as_point(bends * offset)
 
-    found = minimize(loss_and_slope, as_point(np.zeros(9)), 50.0, 1e-7, max_iterations=200)
+    found = minimize(loss_and_slope, as_point(np.zeros(9)), 50.0, 1e-7)
     np.testing.assert_allclose(as_numbers(found), bottom, atol=1e-5)

@@ -12,7 +12,7 @@ from termloom.sources.versioned import BatchTable, KeyedTable
 from termloom.streaming import features
 from termloom.streaming.clusters import ClusterTracker
 from termloom.streaming.inbox import Inbox
-from tests.helpers import arrow_table, frame, page, tuples
+from tests.helpers import arrow_table, frame, n_files_read, page, tuples
 
 OLD, NEW = "2011-01-01T00:00:00Z", "2012-02-01T00:00:00Z"
 RECORDS = [(0, "f", page(1, "cat", timestamp=OLD)), (1, "f", page(2, "cat dog", timestamp=NEW))]
@@ -91,15 +91,39 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_on_from_its_last_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), "key int, value int", "key", snapshot_every=2)
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, "key", snapshot_every=2, n_parts=1)
     for batch in range(6):
         table.add(frame(spark, [(batch % 4, batch)], table.schema))
-    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    folders = {"/".join(path.split("/")[-4:-2]) for path in table.read().inputFiles()}
     assert folders == {"t-snapshots/batch=4", "t/batch=5"}
     assert tuples(table.read()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
     assert tuples(table.read(before=4)) == [(0, 0), (1, 1), (2, 2), (3, 3)]
 
 
+def test_a_small_change_reads_and_compacts_only_its_parts(spark, tmp_path):
+    schema, current = "key int, value int", dict.fromkeys(range(200), 0)
+    KeyedTable(spark, f"{tmp_path}/t", schema, "key", n_parts=20).create(
+        frame(spark, current.items(), schema)
+    )
+    table = KeyedTable(spark, f"{tmp_path}/t", schema, "key", snapshot_every=2)
+    for batch, key in enumerate([7, 7, 8, 8, 9], 1):
+        current[key] = batch
+        table.add(frame(spark, [(key, batch)], schema))
+    nearby = table.read(near=frame(spark, [(7,)], "key bigint"))
+    assert tuples(table.read()) == sorted(current.items())
+    assert (7, 2) in tuples(nearby) and n_files_read(nearby) == 1 < 20 <= n_files_read(table.read())
+    assert len(list(tmp_path.glob("t-snapshots/*/part=*"))) == 2
+
+
+def test_replaced_versions_come_from_a_part_of_the_store(spark, tmp_path):
+    pages = CurrentPages(spark, str(tmp_path))
+    pages.load(frame(spark, [(i, "f", page(i, timestamp=OLD)) for i in range(99)], "page_records"))
+    pages.merge(frame(spark, UPDATES[:1], "page_updates"))
+    replaced = pages.replaced_versions(1)
+    assert tuples(replaced) == [(1, page(1, timestamp=OLD))] and n_files_read(replaced) == 1
+
+
 def test_a_term_keeps_the_counts_from_before_it_was_published(spark, tmp_path, run_stream):
     job = features.RunningVocabulary(spark, str(tmp_path), min_df=2)
     run_stream(job, "page_records", [(0, "f", "cat cat dog")], [(1, "f", "cat"), (2, "f", None)])
@@ -156,3 +180,16 @@ def test_centroids_are_running_means_and_absorb_each_batch_once(spark, tmp_path,
         (0, 2, pytest.approx(0.4)),
         (1, 1, pytest.approx(1.0)),
     ]
+
+
+def test_a_replaced_bag_leaves_its_centroid_and_the_frequencies(spark, tmp_path, run_stream):
+    start = Centroids.of_vectors(frame(spark, [(0, [2.0]), (1, [0.0, 5.0])], "start_centroids"))
+    first = [(1, "a", 0, [0, 3, 2, 4]), (2, "b", 0, [0, 1]), (3, "b", 1, [])]
+    second = [(1, "c", 0, [1, 7]), (2, "a", 1, [1, 1])]
+    job = run_stream(ClusterTracker(start, str(tmp_path)), "stored_bags", first, second)
+    centroids, masses = job.current()
+    assert masses.tolist() == [2, 2]
+    assert tuples(job.frequencies.read_last()) == [(None, 3), (0, 1), (1, 1)]
+    assert tuples(centroids.cells().dropna()) == [
+        (0, 0, pytest.approx(1)), (1, 1, pytest.approx(1))
+    ]
