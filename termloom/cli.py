@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from termloom.functions.markup import PAGE_END, PAGE_START, REVISION_START
 from termloom.operators import framing, matrix
 from termloom.operators.analyzers import VARIANTS
+from termloom.operators.encoding import ids_by_term
 from termloom.operators.pages import count_repeating
+from termloom.operators.retrieval import search
 from termloom.operators.vocabulary import MIN_DF
-from termloom.plans import clustering, dumps, featurize, maintenance
+from termloom.plans import clustering, dumps, featurize, maintenance, splitting
 from termloom.queries import catalog
 from termloom.scaling.workspace import spread
 from termloom.session import open_session
@@ -55,7 +57,7 @@ def _featurize_table(spark: SparkSession, options: argparse.Namespace) -> DataFr
 
 def _encode(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Encode the pages of a dump with the dictionary of an earlier run."""
-    pages = dumps.read_pages(spark, options.input).select("file_name", "row_no", "doc_id", "record")
+    pages = dumps.read_pages(spark, options.input).select(*dumps.PAGE_KEY, "record")
     vocabulary = featurize.load_vocabulary(spark, options.dictionary)
     analyzer = ANALYZERS[options.analyzer]
     stored = featurize.encode_documents(pages, vocabulary, options.output, analyzer)
@@ -101,6 +103,22 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dump.read_records(spark, options.output).groupBy().count()
 
 
+def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a dump as evenly sized files that hold only whole pages."""
+    splitting.split_dump(spark, options.input, options.output, options.files)
+    return dump.describe_files(spark, options.output).drop("listing_hash")
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the documents of one analyzer's feature folder that best match some keywords."""
+    folder = stores.FeatureFolder(options.input)
+    searches = spark.createDataFrame(enumerate(options.keywords, 1), "search_id int, text string")
+    ids = ids_by_term(featurize.load_vocabulary(spark, folder.dictionary))
+    rows = matrix.from_bags(stores.read_bags(spark, folder.bags))
+    found = search(rows, searches, ids, options.top, ANALYZERS[options.analyzer])
+    return found.orderBy("search_id", "doc_rank")
+
+
 def _cluster_dump(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Featurize a dump and cluster its pages."""
     placed = clustering.cluster_dump(
@@ -135,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, writes: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        added.add_argument("input", help="file or folder to read")
+        added.add_argument("input", help="file or folder to read; several dumps go between commas")
         if writes:
             added.add_argument("output", type=lambda path: path.rstrip("/"), help="folder to write")
         return added
@@ -162,6 +180,14 @@ def _parser() -> argparse.ArgumentParser:
     command("bags", _bags)
     command("matrix-size", _matrix_size, writes=False)
 
+    job = command("split", _split)
+    job.add_argument("--files", type=int, default=20)
+
+    job = command("search", _search, writes=False)
+    job.add_argument("keywords", nargs="+", help="one quoted text for each search")
+    job.add_argument("--top", type=int, default=10)
+    job.add_argument("--analyzer", choices=ANALYZERS, default="default")
+
     job = command("revisions", _revisions, writes=False)
     job.add_argument("--pattern", default=REVISION_START, help="regular expression")
 

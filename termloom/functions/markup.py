@@ -20,6 +20,7 @@ TITLE = r"<title>(.+?)</title>"
 TIMESTAMP = r"<timestamp>(.+?)</timestamp>"
 AUTHOR = r"<username>(.+?)</username>"
 CATEGORY_LINK = r"\[\[Category:(.+?)\]\]"
+REDIRECT_TARGET = r"#REDIRECT \[\[(.+?)\]\]"
 BODY = r"<text[^<>]*+>([^<]*+)</text>"
 UTC_TIME = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])Z\z"
 

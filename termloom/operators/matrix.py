@@ -23,10 +23,28 @@ POSTINGS_PER_BLOCK = 1000
 
 
 def last_bags(bags: DataFrame) -> DataFrame:
-    """Keep each document's last bag in reading order, and count the others as ``n_replaced``."""
-    stored = bags.select("doc_id", "file_name", "row_no", "pairs")
-    last = last_per_key(stored, "doc_id", ["file_name", "row_no"], count="n_replaced")
-    return last.withColumn("n_replaced", F.col("n_replaced") - 1)
+    """Keep each document's last bag in reading order, and count the others as ``n_replaced``.
+
+    The ids are counted first, so that only the bags of repeated ones are shuffled.
+    """
+    stored = bags.select("doc_id", *_reading_order(bags), "pairs")
+    repeats = stored.groupBy("doc_id").count().where(F.col("count") > 1)
+    repeated = Lookup(repeats.select("doc_id"), "doc_id")
+    single = repeated.join(stored, "left_anti").withColumn("n_bags", F.lit(1))
+    last = last_per_key(
+        repeated.join(stored, "left_semi"), "doc_id", _reading_order(bags), "n_bags"
+    )
+    return single.unionByName(last).withColumn("n_replaced", F.col("n_bags") - 1).drop("n_bags")
+
+
+def mark_last_bags(bags: DataFrame) -> DataFrame:
+    """Keep all bags, and tell as ``in_matrix`` which one is each document's last."""
+    place = F.struct(*_reading_order(bags))
+    lasts = bags.groupBy("doc_id").agg(F.max(place).alias("last"), F.count("*").alias("n_bags"))
+    marked = Lookup(lasts.where(F.col("n_bags") > 1), "doc_id").join(bags, "left")
+    return marked.select(
+        *bags.columns, F.coalesce(place == F.col("last"), F.lit(True)).alias("in_matrix")
+    )
 
 
 def from_bags(bags: DataFrame) -> DataFrame:
@@ -35,9 +53,12 @@ def from_bags(bags: DataFrame) -> DataFrame:
 
 
 def from_counts(counts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Gather a long table of ``(key, term_id, tf)`` into a matrix, adding up repeated cells."""
+    """Gather a long table of ``(key, term_id, tf)`` into a matrix, adding up repeated cells.
+
+    A row with a null ``term_id`` adds no cell, and so stands for a document that may be empty.
+    """
     summed = counts.groupBy(key, "term_id").agg(F.sum("tf").alias("tf"))
-    cells = F.collect_list(cell(F.col("term_id"), F.col("tf")))
+    cells = F.collect_list(F.when(F.isnotnull("term_id"), cell(F.col("term_id"), F.col("tf"))))
     return summed.groupBy(key).agg(F.sort_array(cells).alias("cells"))
 
 
@@ -146,3 +167,7 @@ def posting_blocks(
 def inverted_index(matrix: DataFrame, block_size: int = POSTINGS_PER_BLOCK) -> DataFrame:
     """List each term's documents and counts by ascending ``doc_id``, in blocks."""
     return posting_blocks(cell_rows(matrix).where(F.col("tf") > 0), ["doc_id"], block_size)
+
+
+def _reading_order(bags: DataFrame) -> list[str]:
+    return [name for name in ("folder", "file_name", "row_no") if name in bags.columns]

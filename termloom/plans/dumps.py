@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.bags import count_ids
 from termloom.functions.markup import page_id
 from termloom.operators import encoding, matrix
 from termloom.operators.analyzers import (
@@ -26,20 +27,21 @@ from termloom.operators.dictionary import parse_lines
 from termloom.operators.pages import parse_pages
 from termloom.operators.vocabulary import MIN_DF, assign_ids, document_frequencies, prune
 from termloom.plans.featurize import load_vocabulary, report_missing_ids, with_id
-from termloom.scaling.workspace import concurrently, materialize_with, spread
+from termloom.scaling.workspace import concurrently, spread
 from termloom.sources import stores
 from termloom.sources.dump import describe_files, read_records
+from termloom.sources.names import Paths
 from termloom.sources.outputs import Listener, Outputs, log_written
 from termloom.sources.stores import FeatureFolder
 
 log = logging.getLogger(__name__)
 
 # Where a page lies in the dump, and its id, which other pages may share.
-PAGE_KEY = ("file_name", "row_no", "doc_id")
+PAGE_KEY = ("folder", "file_name", "row_no", "doc_id")
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read dump files as parsed pages, each with its ``file_name``, ``row_no`` and ``record``."""
+def read_pages(spark: SparkSession, path: Paths) -> DataFrame:
+    """Read dump files as parsed pages with ``folder``, ``file_name``, ``row_no`` and ``record``."""
     return parse_pages(read_records(spark, path))
 
 
@@ -50,7 +52,7 @@ def variant_folder(output: str, variant: Variant) -> FeatureFolder:
 
 def featurize_dump(
     spark: SparkSession,
-    dump_path: str,
+    dump_path: Paths,
     output: str,
     variants: Sequence[Variant] = VARIANTS,
     min_df: int = MIN_DF,
@@ -59,6 +61,9 @@ def featurize_dump(
 ) -> None:
     """Write ``OUTPUT/VARIANT/`` for each variant, which has term ids of its own.
 
+    ``dump_path`` may list several paths, also separated by commas. They share the dictionaries, and
+    a page's ``folder`` keeps equally named files apart.
+
     Whole records are tokenized. Pages without a usable id count towards the dictionaries but are
     listed in ``OUTPUT/docs-without-id`` instead of being stored. ``on_written`` is told the path
     of each output as soon as it is complete.
@@ -103,7 +108,7 @@ def featurize_dump(
 
 def dump_to_matrix(
     spark: SparkSession,
-    dump_path: str,
+    dump_path: Paths,
     output: str,
     variant: Variant = DEFAULT,
     min_df: int = MIN_DF,
@@ -114,21 +119,24 @@ def dump_to_matrix(
     """
     featurize_dump(spark, dump_path, output, [variant], min_df)
     bags = stores.read_bags(spark, variant_folder(output, variant).bags)
-    loaded, totals = materialize_with(matrix.from_bags(bags), n=F.count("*"))
-    log.info("The matrix has %d documents", totals["n"])
+    loaded, totals = concurrently(
+        spark, lambda: matrix.from_bags(bags), matrix.count_documents(bags).first
+    )
+    log.info("The matrix has %d documents", totals["n_docs"])
     return loaded
 
 
 def read_features(
     spark: SparkSession, output: str, variants: Sequence[Variant] = VARIANTS
 ) -> DataFrame:
-    """Read each ``variant``'s stored pages with ``term_ids``, ``pairs`` and ``vocabulary_size``."""
-    lines, encoded, bags = _read_outputs(spark, output, variants)
-    page = ["variant", *PAGE_KEY]
+    """Read each ``variant``'s stored pages with ``term_ids``, ``pairs`` and ``vocabulary_size``.
+
+    A page's bag is counted from its ids within the row, which spares joining the two stores.
+    """
+    lines, encoded, _ = _read_outputs(spark, output, variants)
     size_of_variants = lines.groupBy("variant").agg(F.count("*").alias("vocabulary_size"))
     return (
-        encoded.select(*page, "term_ids")
-        .join(bags.select(*page, "pairs"), page)
+        encoded.select("variant", *PAGE_KEY, "term_ids", count_ids("term_ids").alias("pairs"))
         .join(F.broadcast(size_of_variants), "variant", "left")
         .fillna(0, "vocabulary_size")
     )
@@ -179,7 +187,7 @@ def _siblings_without_stop_words(variants: Sequence[Variant]) -> dict[Variant, V
     return {keeping[stems]: removing[stems] for stems in keeping.keys() & removing.keys()}
 
 
-def _analyzed(spark: SparkSession, dump_path: str, variants: Sequence[Variant]) -> DataFrame:
+def _analyzed(spark: SparkSession, dump_path: Paths, variants: Sequence[Variant]) -> DataFrame:
     """Read and analyze the dump into the one stored copy that all variants start from."""
     records = spread(read_records(spark, dump_path), uneven=True)
     return store_analyzed(tokenize(records.withColumn("doc_id", page_id("record"))), variants)

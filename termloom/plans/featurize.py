@@ -106,19 +106,19 @@ def report_missing_ids(documents: DataFrame, path: str) -> int:
     seen = Observation()
     missing = documents.where(F.col("doc_id").isNull())
     missing.observe(seen, F.count("*").alias("n")).write.parquet(path)
-    if n_missing := seen.get["n"]:
+    return _warn_of(seen.get["n"], path)
+
+
+def _warn_of(n_missing: int, path: str) -> int:
+    if n_missing:
         log.warning("%d records have no usable id and were not stored; see %s", n_missing, path)
     return n_missing
 
 
 def _save_encoded(tokenized: DataFrame, vocabulary: DataFrame, folder: FeatureFolder) -> Features:
-    def store() -> DataFrame:
-        encoded = encoding.encode(with_id(tokenized), encoding.ids_by_term(vocabulary))
-        return stores.write_encoded(encoded, folder.encoded)
-
-    stored, n_without_id = concurrently(
-        tokenized.sparkSession,
-        store,
-        lambda: report_missing_ids(tokenized.drop("tokens"), folder.rejected),
-    )
-    return Features(vocabulary, stored, n_without_id)
+    """Store the documents and set aside those without an id, in one pass over their text."""
+    encoded, seen = encoding.encode(tokenized, encoding.ids_by_term(vocabulary)), Observation()
+    counted = encoded.observe(seen, F.count_if(F.isnull("doc_id")).alias("n"))
+    stores.write_split(counted, F.isnotnull("doc_id"), folder.encoded, folder.rejected)
+    stored = encoded.sparkSession.read.schema(encoded.schema).parquet(folder.encoded)
+    return Features(vocabulary, stored, _warn_of(seen.get["n"], folder.rejected))

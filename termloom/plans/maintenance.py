@@ -1,14 +1,18 @@
 """Jobs that check, compact, recode and export what earlier runs stored."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators import dictionary, matrix, pages, vocabulary
+from termloom.functions import markup
+from termloom.operators import dictionary, matrix, pages, redirects, vocabulary
 from termloom.operators.encoding import terms_by_id
 from termloom.operators.vocabulary import MIN_DF
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import concurrently, materialize
+from termloom.scaling.workspace import concurrently, materialize, materialize_as_table
 from termloom.sources import stores
+from termloom.sources.names import WHOLE_NAME
 from termloom.sources.stores import FeatureFolder
 
 
@@ -23,6 +27,19 @@ def quarantine_records(records: DataFrame, output: str) -> DataFrame:
     return records.sparkSession.read.schema(checked.schema).parquet(output).drop("table")
 
 
+def separate_redirects(records: DataFrame, output: str) -> DataFrame:
+    """Write the latest record of each article to ``OUTPUT/articles``, and resolve all redirects."""
+    fields = pages.parse_pages(records).select(*records.columns, "doc_id", "title", "timestamp")
+    target = markup.first_match("record", markup.REDIRECT_TARGET)
+    latest = materialize_as_table(pages.latest_versions(fields).withColumn("target", target))
+    articles = latest.where(F.col("target") == "").select(records.columns)
+    return concurrently(
+        records.sparkSession,
+        lambda: redirects.resolve(latest.select("doc_id", "title", "target")),
+        lambda: stores.write_table(articles, f"{output}/articles"),
+    )[0]
+
+
 def quarantine_dictionary_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write damaged or ambiguous lines to ``OUTPUT/quarantine`` and return the sound entries."""
     entries = Lookup(dictionary.sound_entries(lines), "term_id")
@@ -52,10 +69,14 @@ def extend_dictionary(
     return extended
 
 
-def measure_bag_folder(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Count a folder's data files, its bags and the documents of the matrix that they form."""
-    bags = stores.read_bags(spark, path, file_format=file_format)
-    n_files = F.lit(len(bags.inputFiles())).cast("long").alias("n_files")
+def measure_bag_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Count a folder's data files, its bags and the documents of the matrix that they form.
+
+    A large file that was restored as a folder of parts counts once.
+    """
+    bags = stores.read_bags(spark, path)
+    wholes = {re.sub(rf"(/{WHOLE_NAME}=[^/]*)/[^/]*$", r"\1", file) for file in bags.inputFiles()}
+    n_files = F.lit(len(wholes)).cast("long").alias("n_files")
     return matrix.count_documents(bags).select(n_files, "n_bags", "n_docs")
 
 

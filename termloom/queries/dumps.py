@@ -9,11 +9,12 @@ from termloom.functions import markup
 from termloom.functions.arrays import spaced
 from termloom.operators import framing
 from termloom.operators.pages import count_repeating
-from termloom.plans import dumps
+from termloom.plans import dumps, splitting
 from termloom.queries import inputs
 from termloom.queries.matrices import summarize_cells
-from termloom.scaling.workspace import concurrently, new_folder
+from termloom.scaling.workspace import concurrently, new_folder, shared_folder
 from termloom.sources import dump
+from termloom.sources.files import Files
 from termloom.sources.tables import read_table
 
 
@@ -25,9 +26,12 @@ def scan_tagged_records(
     Tags match literally, and a record that is cut or never closed gives no row. The offset lets a
     record be traced back to its place in its file.
     """
-    folder = inputs.dump_folder(spark, data_dir)
+    # Where a large file has to be restored in parts, these are cut to suit each tag.
+    is_whole = Files(spark).allows_many_writers(shared_folder(spark))
+    whole = inputs.dump_folder(spark, data_dir) if is_whole else None
 
     def scan(tag: str) -> DataFrame:
+        folder = whole or inputs.dump_folder(spark, data_dir, f"<{tag}>")
         records = dump.read_records_with_offsets(spark, folder, f"<{tag}>", f"</{tag}>")
         return records.select(F.lit(tag).alias("tag"), "*")
 
@@ -36,7 +40,8 @@ def scan_tagged_records(
 
 def scan_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the whole page records out of the dump files, unparsed."""
-    return dump.read_records(spark, inputs.dump_folder(spark, data_dir)).drop("row_no")
+    records = dump.read_records(spark, inputs.dump_folder(spark, data_dir))
+    return records.select("file_name", "record")
 
 
 def scan_page_dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +86,20 @@ def recover_cut_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovered.select("first_file", "last_file", doc_id, "record")
 
 
+def split_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_files: int = 20
+) -> DataFrame:
+    """Rewrite the dump as evenly sized files of whole pages, and return those as read back.
+
+    Pages that were cut between files are whole again, so each new file can be featurized alone.
+    """
+    output = output or new_folder(spark, "pieces")
+    splitting.split_dump(spark, inputs.dump_folder(spark, data_dir), output, n_files)
+    written = dump.read_records_with_offsets(spark, output, markup.PAGE_START, markup.PAGE_END)
+    doc_id = markup.page_id("record").alias("doc_id")
+    return written.select("file_name", "end_offset", doc_id, "record")
+
+
 def featurize_all_variants(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -91,7 +110,7 @@ def featurize_all_variants(
     """
     output = output or new_folder(spark, "features")
     dumps.featurize_dump(spark, inputs.dump_folder(spark, data_dir), output)
-    stored = dumps.read_features(spark, output).drop("file_name", "row_no")
+    stored = dumps.read_features(spark, output).drop("folder", "file_name", "row_no")
     return stored.withColumns({"term_ids": spaced("term_ids"), "pairs": spaced("pairs")})
 
 

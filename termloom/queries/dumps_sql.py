@@ -78,6 +78,21 @@ CUT_PAGES = f"""
         AND ends_at > end_offset - strlen(record) AND ends_at - strlen(content) < end_offset
     GROUP BY export, end_offset, doc_id, record HAVING count(*) > 1"""
 
+SPLIT_PAGES = f"""
+    WITH pages AS (
+        FROM ({framed(FILES, "page")})
+        UNION ALL SELECT first_file, NULL, record FROM ({CUT_PAGES})),
+    placed AS (
+        SELECT record, strlen(record) + 1 AS n_bytes,
+            sum(n_bytes) OVER (ORDER BY file_name, end_offset NULLS LAST) - n_bytes AS start,
+            sum(n_bytes) OVER () AS total
+        FROM pages),
+    dealt AS (SELECT *, (20 * start // total)::INT AS number FROM placed)
+    SELECT 'xa' || chr(97 + number) AS file_name,
+        (start - min(start) OVER (PARTITION BY number) + n_bytes - 1)::BIGINT AS end_offset,
+        doc_id, record
+    FROM ({parsed("FROM dealt")})"""
+
 VARIANT_TOKENS = variants_of(tokenized(PARSED_PAGES))
 
 VARIANT_FEATURES = " UNION ALL ".join(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termloom.functions.markup import PAGE_START
 from termloom.learning.centroids import Centroids
 from termloom.operators import matrix
 from termloom.operators.analyzers import tokenize
@@ -27,9 +28,10 @@ def page_tokens(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return tokenize(pages(spark, data_dir).select(*keys, "record"))
 
 
-def dump_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived dump files to a new folder and return its path."""
-    return restore_text_files(read_table(spark, data_dir, "dump_chunks"), new_folder(spark, "dump"))
+def dump_folder(spark: SparkSession, data_dir: str, start_tag: str | None = PAGE_START) -> str:
+    """Restore the archived dump, to be read as records with a start tag; return the folder."""
+    chunks = read_table(spark, data_dir, "dump_chunks")
+    return restore_text_files(chunks, new_folder(spark, "dump"), cut_before=start_tag)
 
 
 def saved_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

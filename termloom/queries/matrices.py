@@ -1,11 +1,15 @@
 """Jobs on stored encoded documents, bags of words, the matrix that they form, and dense vectors."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length, spaced
 from termloom.functions.bags import render_cells, to_cells, total_count
 from termloom.operators import association, encoding, matrix, sketches, vectors, weighting
+from termloom.operators.retrieval import search
 from termloom.plans import featurize, maintenance
 from termloom.queries import inputs
 from termloom.queries.features import render_encoded
@@ -14,6 +18,15 @@ from termloom.sources import stores
 from termloom.sources.archive import restore_bag_files
 from termloom.sources.tables import read_table, table_path
 
+# Example searches, with mixed case, a repeated word, stop words and a word that no document has.
+SEARCHES = (
+    "Nodund pruvent notist",
+    "wydux, TEAM team",
+    "the gysete of stairoth",
+    "draitith krymil zzqx",
+    "zzqx",
+)
+
 
 def scan_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the stored encoded documents."""
@@ -77,7 +90,7 @@ def matrix_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bags = read_table(spark, data_dir, "stored_bags")
     folder = restore_bag_files(bags, new_folder(spark, "bags"))
-    return maintenance.measure_bag_folder(spark, folder, "json")
+    return maintenance.measure_bag_folder(spark, folder)
 
 
 def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -196,6 +209,20 @@ def top_terms_per_document(spark: SparkSession, data_dir: str, n: int = 5) -> Da
     return named.select("doc_id", "term_rank", "term_id", "term", "weight")
 
 
+def search_documents(
+    spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES
+) -> DataFrame:
+    """Find the ten stored documents that best match each keyword search.
+
+    ``search_id`` counts the searches from 1, and ``similarity`` is the cosine of TF-IDF vectors.
+    Words that the saved dictionary lacks are ignored, so a search may find nothing.
+    """
+    numbers = pa.array(range(1, len(searches) + 1), pa.int32())
+    asked = pa.table({"search_id": numbers, "text": pa.array(searches, pa.string())})
+    ids = encoding.ids_by_term(inputs.saved_vocabulary(spark, data_dir))
+    return search(inputs.stored_matrix(spark, data_dir), spark.createDataFrame(asked), ids)
+
+
 def term_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and score the terms that stand within two places of each other at least five times.
 

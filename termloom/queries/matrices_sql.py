@@ -2,7 +2,8 @@
 
 from termloom.functions.text import STOP_WORDS
 from termloom.queries.features_sql import SAVED_VOCABULARY
-from termloom.queries.text_sql import VOCABULARY, spaced, stems_of
+from termloom.queries.matrices import SEARCHES
+from termloom.queries.text_sql import VOCABULARY, spaced, stems_of, tokenized
 
 
 def pair_rows(bags: str) -> str:
@@ -111,6 +112,29 @@ TFIDF_WEIGHTS = f"""
         SELECT *, tf * ln((SELECT count(*) FROM ({DOCUMENTS})) / df) AS raw
         FROM ({POSITIVE_CELLS}))"""
 
+SEARCH_TEXTS = f"""
+    SELECT unnest(texts) AS record, generate_subscripts(texts, 1)::INT AS search_id
+    FROM (SELECT {list(SEARCHES)} AS texts)"""
+
+SEARCH_RESULTS = f"""
+    WITH weights AS MATERIALIZED ({TFIDF_WEIGHTS}),
+    asked AS (
+        SELECT search_id, term_id, sum(ln((SELECT count(*) FROM ({DOCUMENTS})) / df)) AS raw
+        FROM (SELECT search_id, unnest(tokens) AS term FROM ({tokenized(SEARCH_TEXTS)}))
+        JOIN (SELECT term, term_id FROM ({SAVED_VOCABULARY})) USING (term)
+        JOIN (SELECT DISTINCT term_id, df FROM weights) USING (term_id)
+        GROUP BY search_id, term_id HAVING raw > 0),
+    units AS (
+        SELECT *, raw / sqrt(sum(raw * raw) OVER (PARTITION BY search_id)) AS unit FROM asked),
+    scores AS (
+        SELECT search_id, doc_id, sum(unit * weight) AS similarity
+        FROM units JOIN weights USING (term_id) GROUP BY ALL)
+    SELECT search_id,
+        (row_number() OVER (
+            PARTITION BY search_id ORDER BY round(similarity, 9) DESC, doc_id))::INT AS doc_rank,
+        doc_id, similarity
+    FROM scores QUALIFY doc_rank <= 10"""
+
 DOCUMENT_TOP_TERMS = f"""
     SELECT doc_id,
         (row_number() OVER (PARTITION BY doc_id ORDER BY round(weight, 9) DESC, term_id))::INT

@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.markup import category_names
+from termloom.functions.markup import REDIRECT_TARGET, category_names
 from termloom.operators import association, categories, pages
 from termloom.operators.analyzers import STEM_STOP, tokenize
-from termloom.plans.maintenance import quarantine_records
+from termloom.plans.maintenance import quarantine_records, separate_redirects
 from termloom.queries import inputs
 from termloom.scaling.workspace import new_folder
 from termloom.sources.tables import read_table
@@ -16,7 +16,7 @@ from termloom.sources.tables import read_table
 EDIT_FIELDS = {
     "edit_comment": r"<comment>(.+?)</comment>",
     "editor_ip": r"<ip>(.+?)</ip>",
-    "redirect_target": r"#REDIRECT \[\[(.+?)\]\]",
+    "redirect_target": REDIRECT_TARGET,
 }
 
 
@@ -42,12 +42,12 @@ def page_title(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the user name on each record's first revision."""
+    """Give the first user name in each record, whichever revision it is on."""
     return inputs.pages(spark, data_dir).select("record_id", "author")
 
 
 def page_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the timestamp of each record's first revision, as text."""
+    """Give the first timestamp in each record, as text."""
     return inputs.pages(spark, data_dir).select("record_id", "timestamp")
 
 
@@ -96,6 +96,16 @@ def latest_page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.latest_versions(inputs.pages(spark, data_dir).select(fields))
 
 
+def resolve_redirects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Map each redirect to the article at the end of its chain, and store the articles alone.
+
+    Redirect stubs would otherwise be featurized as tiny documents. There is a row per current page;
+    its ``status`` is article, resolved, broken or loop.
+    """
+    records = read_table(spark, data_dir, "page_records")
+    return separate_redirects(records, output or new_folder(spark, "articles"))
+
+
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize pages and text volume by author and month of edit.
 

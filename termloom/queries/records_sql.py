@@ -72,6 +72,27 @@ LATEST_RECORDS = f"""
 LATEST_VERSIONS = f"""
     SELECT doc_id, record_id, title, author, "timestamp", n_records FROM ({LATEST_RECORDS})"""
 
+REDIRECT_ENDS = f"""
+    WITH RECURSIVE pages AS MATERIALIZED (
+        SELECT doc_id, title, {REDIRECT_TARGET} AS target FROM ({LATEST_RECORDS})),
+    titles AS MATERIALIZED (
+        SELECT title, min(doc_id) AS id, arg_min(target, doc_id) AS onward
+        FROM pages GROUP BY title),
+    walks(doc_id, seen, target) AS (
+        SELECT doc_id, [doc_id], target FROM pages
+        UNION ALL
+        SELECT doc_id, list_append(seen, id), onward FROM walks JOIN titles ON title = target
+        WHERE target <> '' AND NOT list_contains(seen, id)),
+    ends AS (
+        SELECT doc_id, if(target = '', seen[-1], NULL) AS article_id,
+            if(target = '', len(seen) - 1, NULL)::INT AS n_hops,
+            CASE WHEN target = '' THEN if(len(seen) = 1, 'article', 'resolved')
+                WHEN target IN (SELECT title FROM titles) THEN 'loop' ELSE 'broken' END AS status
+        FROM walks QUALIFY len(seen) = max(len(seen)) OVER (PARTITION BY doc_id))
+    SELECT doc_id, title, status, article_id, n_hops,
+        if(status = 'article', count(*) OVER (PARTITION BY article_id) - 1, 0) AS n_redirects
+    FROM pages JOIN ends USING (doc_id)"""
+
 AUTHOR_ACTIVITY = f"""
     SELECT author, coalesce(strftime(edit_time, '%Y-%m'), '') AS edit_month,
         count(*) AS n_records, count(DISTINCT doc_id) AS n_pages,

@@ -1,76 +1,102 @@
 """Files that were archived as table rows, restored to a folder.
 
-One file may hold much of the table, so many tasks write it wherever the file system allows that.
+One file may hold much of the table, so many tasks write it.
 """
 
 import os
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.sources.files import Files
-from termloom.sources.names import name_on_disk
+from termloom.sources.names import WHOLE_NAME, name_on_disk, part_name
 
 # A block holds the chunks whose numbers differ only in this many last bits.
 BLOCK_BITS = 12
 
 
-def restore_text_files(chunks: DataFrame, folder: str) -> str:
+def restore_text_files(chunks: DataFrame, folder: str, cut_before: str | None = None) -> str:
     """Write each ``file_name``'s bodies in ``chunk_no`` order, one per line, to a new folder.
 
     On a mounted file system, tasks write their chunks straight into place. On HDFS, they write
-    parts that the file system joins. In an object store a file can have only one writer, which
-    streams it from a sort that spills. Returns the folder.
+    parts that the file system joins. In an object store a file can have only one writer. So there,
+    given the start tag ``cut_before``, a large file is left in parts that each begin at a record
+    and carry their offset; without it, one task streams the file from a sort that spills.
+
+    A column ``folder``, if there is one, names each file's subfolder. Returns the new folder.
     """
     files = Files(chunks.sparkSession)
     if files.exists(folder):
         raise FileExistsError(folder)
     files.make_folder(folder)
-    named = chunks.select(name_on_disk(F.col("file_name")).alias("name"), "chunk_no", "body")
+    steps = (
+        name_on_disk(F.col(step)) for step in ("folder", "file_name") if step in chunks.columns
+    )
+    named = chunks.select(F.concat_ws("/", *steps).alias("name"), "chunk_no", "body")
     if mounted := files.mounted_path(folder):
         _write_in_place(named, mounted)
     elif files.can_concatenate(folder):
         _write_parts(named.repartitionByRange("name", "chunk_no"), folder)
     else:
-        _write_parts(named.repartition("name"), folder)
+        parts = _cut_into_parts(named, cut_before) if cut_before else named
+        _write_parts(parts.repartition("name"), folder)
     return folder
 
 
 def restore_bag_files(bags: DataFrame, folder: str) -> str:
-    """Write each ``file_name``'s bags in ``row_no`` order as JSON lines; return the folder."""
-    body = F.to_json(F.struct("row_no", "doc_id", "pairs")).alias("body")
-    lines = bags.select("file_name", F.col("row_no").alias("chunk_no"), body)
-    return restore_text_files(lines, folder)
+    """Write each ``file_name``'s bags as Parquet, a large one in parts; return the folder."""
+    named = bags.withColumn(WHOLE_NAME, name_on_disk(F.col("file_name")))
+    named.hint("rebalance", WHOLE_NAME).write.partitionBy(WHOLE_NAME).parquet(folder)
+    return folder
+
+
+def _cut_into_parts(named: DataFrame, tag: str) -> DataFrame:
+    """Rename chunks after their part. A block's first chunk that opens with ``tag`` starts one."""
+    chunks = _with_offsets(named)
+    opens = F.ltrim("body").startswith(tag) & (F.col("start") > 0)
+    cuts = chunks.groupBy("name", "block").agg(F.min(F.when(opens, F.col("offset"))).alias("cut"))
+    earlier = Window.partitionBy("name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = cuts.withColumn("before", F.max("cut").over(earlier))
+    own = F.when(F.col("offset") >= F.col("cut"), F.col("cut"))
+    return chunks.join(cuts.hint("merge"), ["name", "block"]).select(
+        part_name(F.col("name"), F.coalesce(own, "before", F.lit(0))).alias("name"),
+        F.col("offset").alias("chunk_no"),
+        "body",
+    )
 
 
 def _write_in_place(named: DataFrame, folder: str) -> None:
     """Write each chunk at its byte offset. A retried task writes the same bytes again."""
 
     def write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not os.path.isdir(folder):
+            raise OSError(f"{folder} is not shared: it was just made, but an executor lacks it")
         for batch in batches:
             chunks = zip(*batch.to_pydict().values())
             for name, of_file in groupby(chunks, key=itemgetter(0)):
-                descriptor = os.open(os.path.join(folder, name), os.O_WRONLY | os.O_CREAT, 0o666)
-                with open(descriptor, "wb") as target:
+                path = os.path.join(folder, name)
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as target:
                     for _, offset, content in of_file:
                         target.seek(offset)
                         target.write(content)
             yield pa.record_batch({"n_chunks": [len(batch)]})
 
-    written = _with_offsets(named).mapInArrow(write_chunks, "n_chunks bigint")
-    written.write.format("noop").mode("append").save()
+    content = F.concat("body", F.lit("\n")).cast("binary").alias("content")
+    placed = _with_offsets(named).select("name", "offset", content)
+    placed.mapInArrow(write_chunks, "n_chunks bigint").write.format("noop").mode("append").save()
 
 
 def _with_offsets(named: DataFrame) -> DataFrame:
-    """Give ``(name, offset, content)``. Offsets add up within blocks, and then over their sizes."""
+    """Add each chunk's ``offset``. Offsets add up within blocks, and then over their sizes."""
     chunks = named.withColumns(
         {
             "block": F.shiftright("chunk_no", BLOCK_BITS),
-            "content": F.concat("body", F.lit("\n")).cast("binary"),
             "n_bytes": F.octet_length("body").cast("long") + 1,
         }
     )
@@ -80,8 +106,8 @@ def _with_offsets(named: DataFrame) -> DataFrame:
 
     blocks = chunks.groupBy("name", "block").agg(F.sum("n_bytes").alias("n_bytes"))
     starts = blocks.select("name", "block", bytes_before("block", "name").alias("start"))
-    offset = (F.col("start") + bytes_before("chunk_no", "name", "block")).alias("offset")
-    return chunks.join(starts.hint("merge"), ["name", "block"]).select("name", offset, "content")
+    offset = F.col("start") + bytes_before("chunk_no", "name", "block")
+    return chunks.join(starts.hint("merge"), ["name", "block"]).withColumn("offset", offset)
 
 
 def _write_parts(divided: DataFrame, folder: str) -> None:
@@ -96,4 +122,6 @@ def _write_parts(divided: DataFrame, folder: str) -> None:
             whole = f"{staging}/{entry}/whole"
             # Task numbers outgrow their padding, so a longer name comes later.
             files.concatenate(sorted(parts, key=len), whole)
-        files.move(whole, f"{folder}/{entry.removeprefix('name=')}")
+        target = f"{folder}/{unquote(entry.removeprefix('name='))}"
+        files.make_folder(target.rpartition("/")[0])
+        files.move(whole, target)

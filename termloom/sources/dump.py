@@ -3,6 +3,8 @@
 Spark's text reader cuts the files at every start tag, across splits and through compression. A
 piece is a record if it holds an end tag and is not the head of its file, which no start tag
 opened. So cut heads, cut tails, unclosed records and text between records give no rows.
+
+Every reader takes a file, a folder or a glob, or several of them as a list or separated by commas.
 """
 
 from collections import Counter
@@ -19,7 +21,15 @@ from pyspark.sql import functions as F
 from termloom.functions.batches import to_lists
 from termloom.functions.markup import PAGE_END, PAGE_START
 from termloom.scaling.lookup import Lookup
-from termloom.sources.names import SPECIAL_ENDING, source_file_name
+from termloom.scaling.workspace import materialize_as_table
+from termloom.sources.names import (
+    SPECIAL_ENDING,
+    Paths,
+    path_list,
+    source_file_name,
+    source_folder,
+    source_offset,
+)
 
 # Room in a row number for the bytes that one byte of a compressed split may expand to.
 EXPANSION_BITS = 16
@@ -28,9 +38,9 @@ LINES_PER_CHUNK = 256
 
 
 def read_records(
-    spark: SparkSession, path: str, start_tag: str = PAGE_START, end_tag: str = PAGE_END
+    spark: SparkSession, path: Paths, start_tag: str = PAGE_START, end_tag: str = PAGE_END
 ) -> DataFrame:
-    """Read ``(file_name, row_no, record)`` in one pass without a shuffle.
+    """Read ``(folder, file_name, row_no, record)`` in one pass without a shuffle.
 
     ``record`` includes both tags. ``row_no`` rises, with gaps, through each file.
     """
@@ -39,53 +49,58 @@ def read_records(
 
 def frame_records(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
     """Do the work of ``read_records`` on a batch or streaming text scan cut at ``start_tag``."""
-    row_no = F.shiftleft("split.start", EXPANSION_BITS) + F.col("bytes_before")
-    return _frame(pieces, start_tag, end_tag).select("file_name", row_no.alias("row_no"), "record")
+    row_no = F.shiftleft(
+        F.col("base") + F.col("split.start"), EXPANSION_BITS
+    ) + F.col("bytes_before")
+    records = _frame(pieces, start_tag, end_tag).where("is_record")
+    return records.select("folder", "file_name", row_no.alias("row_no"), "record")
 
 
 def read_records_with_offsets(
-    spark: SparkSession, path: str, start_tag: str, end_tag: str
+    spark: SparkSession, path: Paths, start_tag: str, end_tag: str
 ) -> DataFrame:
     """Read ``(file_name, end_offset, record)``; the offset counts bytes through the end tag.
 
-    The text reader does not tell how far into its split the first piece lies, so a first pass adds
-    up the bytes of each split. Offsets in a compressed file count unpacked bytes.
+    The text reader does not tell how far into its split the first piece lies. So the files are
+    scanned once into a table, whose sizes are then added up by split. Offsets in a compressed file
+    count unpacked bytes.
     """
-    pieces = _pieces(spark, path, start_tag)
-    tag_bytes = len(start_tag.encode())
-    origins = Lookup(_split_origins(pieces, tag_bytes), "split")
-    records = origins.join(_frame(pieces, start_tag, end_tag), "left")
-    origin = F.coalesce("origin", F.raise_error("Files or split sizes changed between the passes"))
-    end_offset = origin + F.col("bytes_before") + F.octet_length("record") - tag_bytes
+    framed = _frame(_pieces(spark, path, start_tag), start_tag, end_tag)
+    pieces, tag_bytes = materialize_as_table(framed.drop("folder")), len(start_tag.encode())
+    records = Lookup(_split_origins(pieces, tag_bytes), "split").join(pieces.where("is_record"))
+    start = F.col("base") + F.col("origin") + F.col("bytes_before") - tag_bytes
+    end_offset = start + F.octet_length("record")
     return records.select("file_name", end_offset.alias("end_offset"), "record")
 
 
-def read_chunks(spark: SparkSession, path: str) -> DataFrame:
+def read_chunks(spark: SparkSession, path: Paths) -> DataFrame:
     """Read files as ``(file_name, chunk_no, body)``, the form in which dumps are archived.
 
     A body holds whole lines, less the last line feed, and ``chunk_no`` rises, with gaps, through
     each file. A file whose last line is open reads as if it ended in a line feed.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        source_file_name().alias("file_name"), "_metadata.file_block_start", "value"
+    lines = spark.read.text(path_list(path), lineSep="\n").select(
+        source_file_name().alias("file_name"),
+        (source_offset() + F.col("_metadata.file_block_start")).alias("start"),
+        "value",
     )
     return lines.mapInArrow(_join_lines, "file_name string, chunk_no bigint, body string")
 
 
-def describe_files(spark: SparkSession, path: str) -> DataFrame:
+def describe_files(spark: SparkSession, path: Paths) -> DataFrame:
     """Give one row that changes when a file is added, renamed or resized; no file is opened."""
-    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_name", "length")
-    return listing.agg(
+    listing = spark.read.format("binaryFile").load(path_list(path))
+    return listing.select("_metadata.file_name", "length").agg(
         F.count("*").alias("n_files"),
         F.sum("length").alias("n_bytes"),
         F.bit_xor(F.xxhash64("file_name", "length")).alias("listing_hash"),
     )
 
 
-def _pieces(spark: SparkSession, path: str, start_tag: str) -> DataFrame:
+def _pieces(spark: SparkSession, path: Paths, start_tag: str) -> DataFrame:
     if not start_tag:
         raise ValueError("The start tag must not be empty")
-    return spark.read.text(path, lineSep=start_tag)
+    return spark.read.text(path_list(path), lineSep=start_tag)
 
 
 def _split() -> Column:
@@ -96,7 +111,7 @@ def _split() -> Column:
 
 
 def _frame(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
-    """Keep the pieces that are records, each with the bytes before it in its split."""
+    """Give each piece its place, and its ``record`` if it ``is_record``."""
     if not end_tag or start_tag in end_tag:
         raise ValueError("The end tag must not be empty or hold the start tag")
     # The function sees a few numbers per piece; the text stays in the JVM. It must see every
@@ -108,13 +123,16 @@ def _frame(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
         (F.octet_length("value").cast("long") + len(start_tag.encode())).alias("n_bytes"),
         F.col("value").contains(end_tag).alias("is_closed"),
     )
-    placed = pieces.select(
-        _split(), source_file_name().alias("file_name"), "value", locate(outline).alias("place")
-    )
-    is_record = F.col("place.is_record")
     record = F.concat(F.lit(start_tag), F.substring_index("value", end_tag, 1), F.lit(end_tag))
-    return placed.where(is_record).select(
-        "split", "file_name", "place.bytes_before", F.when(is_record, record).alias("record")
+    return pieces.select("_metadata", "value", locate(outline).alias("place")).select(
+        _split(),
+        source_folder().alias("folder"),
+        source_file_name().alias("file_name"),
+        source_offset().alias("base"),
+        "_metadata.file_size",
+        F.octet_length("value").alias("n_bytes"),
+        "place.*",
+        F.when(F.col("place.is_record"), record).alias("record"),
     )
 
 
@@ -153,11 +171,8 @@ def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _split_origins(pieces: DataFrame, tag_bytes: int) -> DataFrame:
     """Find the file offset of each split's first piece. The windows see one row per split."""
-    sizes = (
-        pieces.select(_split(), "_metadata.file_size", F.octet_length("value").alias("n_bytes"))
-        .groupBy("split", "file_size")
-        .agg((F.sum("n_bytes") + F.count("*") * tag_bytes).alias("n_bytes"))
-    )
+    with_tags = (F.sum("n_bytes") + F.count("*") * tag_bytes).alias("n_bytes")
+    sizes = pieces.groupBy("split", "file_size").agg(with_tags)
     in_file = Window.partitionBy("split.path")
     before = F.sum("n_bytes").over(in_file.orderBy("split.start")) - F.col("n_bytes")
     # The reader hides a leading byte order mark, and a start tag that ends the file.

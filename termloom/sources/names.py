@@ -1,16 +1,32 @@
-"""File names as data.
+"""File and folder names as data.
 
 Spark skips files named ``_x`` or ``.x``, unpacks ``x.gz`` and cannot open ``a:b``. A restored file
-with such a name is stored under an escaped one, which the readers turn back.
+with such a name is stored under an escaped one, which the readers turn back. A large file may also
+be stored as parts ``NAME~at~OFFSET``, which the readers report as ``NAME`` from that byte on.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ESCAPE_PREFIX = "escaped~"
+PART_MARK, OFFSET_DIGITS = "~at~", 16
+PART_ENDING = rf"{PART_MARK}([0-9]{{{OFFSET_DIGITS}}})\z"
+# The Parquet parts of one large file lie in a folder ``whole=NAME``.
+WHOLE_NAME = "whole"
 HARMLESS_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]*\z"
 SPECIAL_ENDING = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\z"
 
+Paths = str | Sequence[str]
+
+
+def path_list(paths: Paths) -> list[str]:
+    """List paths once each. In a string, commas separate them, except within a glob's braces."""
+    listed = re.split(r",(?![^{}]*\})", paths) if isinstance(paths, str) else paths
+    return list(dict.fromkeys(path.rstrip("/") or path for path in listed if path))
+
 
 def name_on_disk(name: Column) -> Column:
     """Return the name under which a plain-text file can safely be stored."""
@@ -18,9 +34,36 @@ def name_on_disk(name: Column) -> Column:
     return F.when(harmless, name).otherwise(F.concat(F.lit(ESCAPE_PREFIX), F.hex(name)))
 
 
+def part_name(name: Column, offset: Column) -> Column:
+    """Return the name of the part of a stored file that begins at a byte offset."""
+    ending = F.concat(F.lit(PART_MARK), F.lpad(offset.cast("string"), OFFSET_DIGITS, "0"))
+    return F.when(offset > 0, F.concat(name, ending)).otherwise(name)
+
+
 def source_file_name() -> Column:
     """Return the plain name of the file that a scanned row came from."""
-    # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return _plain(_decoded(F.regexp_replace("_metadata.file_name", PART_ENDING, "")))
+
+
+def source_offset() -> Column:
+    """Return where, in its whole file, the part that a scanned row came from begins."""
+    digits = F.regexp_extract("_metadata.file_name", PART_ENDING, 1)
+    return F.concat(F.lit("0"), digits).cast("long")
+
+
+def source_folder() -> Column:
+    """Return the full path of the folder that a scanned row came from."""
+    path = F.col("_metadata.file_path")
+    last_two = F.substring_index(path, "/", -2)
+    above = _decoded(F.left(path, F.length(path) - F.length(last_two)))
+    return F.concat(above, _plain(_decoded(F.substring_index(last_two, "/", 1))))
+
+
+def _decoded(uri: Column) -> Column:
+    # In a URI, unlike a form, a plus sign stands for itself.
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _plain(name: Column) -> Column:
     unescaped = F.unhex(F.substr(name, F.lit(len(ESCAPE_PREFIX) + 1))).cast("string")
     return F.when(name.startswith(ESCAPE_PREFIX), F.coalesce(unescaped, name)).otherwise(name)

@@ -3,12 +3,14 @@
 Writers refuse a path that already exists, so a job can never destroy an earlier result.
 """
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import or_empty
+from termloom.sources.files import Files
 from termloom.sources.names import source_file_name
 
 DICTIONARY_NAME = "dict-df.txt"
@@ -16,7 +18,7 @@ ENCODED_NAME = "docs-encoded"
 BAGS_NAME = "docs-bagsOfWords"
 
 # Where a document came from. A store may lack any of these columns; they then read as null.
-ORIGIN_SCHEMA = "record_id bigint, file_name string, row_no bigint"
+ORIGIN_SCHEMA = "record_id bigint, folder string, file_name string, row_no bigint"
 ENCODED_SCHEMA = f"{ORIGIN_SCHEMA}, doc_id bigint, term_ids array<int>"
 BAG_SCHEMA = f"{ORIGIN_SCHEMA}, doc_id bigint, pairs array<int>"
 
@@ -54,6 +56,21 @@ def write_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def write_split(table: DataFrame, condition: Column, if_true: str, if_false: str) -> None:
+    """Write two Parquet tables from a single pass over ``table``, dividing it by a condition."""
+    spark, files = table.sparkSession, Files(table.sparkSession)
+    if taken := list(filter(files.exists, (if_true, if_false))):
+        raise FileExistsError(taken[0])
+    staging = f"{if_true.rpartition('/')[0]}/_split-{uuid.uuid4().hex[:8]}"
+    table.withColumn("_side", condition).write.partitionBy("_side").parquet(staging)
+    for side, path in (("true", if_true), ("false", if_false)):
+        if files.exists(f"{staging}/_side={side}"):
+            files.move(f"{staging}/_side={side}", path)
+            files.mark_complete(path)
+        else:
+            spark.createDataFrame([], table.schema).limit(0).write.parquet(path)
+
+
 def write_lines(table: DataFrame, path: str) -> None:
     """Write rows in their present order as tab-separated UTF-8 lines, unquoted and headerless."""
     line = F.concat_ws("\t", *table.columns)
@@ -88,15 +105,14 @@ def write_bags(bags: DataFrame, path: str) -> DataFrame:
     return write_table(bags.withColumn("pairs", or_empty("pairs")), path)
 
 
-def read_bags(spark: SparkSession, *paths: str, file_format: str = "parquet") -> DataFrame:
-    """Read every bag in a folder, with the ``file_name`` and ``row_no`` that order repeated ids.
+def read_bags(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read every bag in a folder, with the origin that orders the bags of one id.
 
-    Bags stored with their origin keep it. Others take the name of the file that holds them and,
-    in Parquet, their position in it. Other formats, such as ``json``, must store ``row_no``.
+    Bags stored with their origin keep it. Others take the name of the file that holds them and
+    their position in it.
     """
-    reader = spark.read.schema(BAG_SCHEMA).format(file_format).option("mode", "FAILFAST")
-    file_name = F.coalesce("file_name", source_file_name())
-    bags = reader.load(list(paths)).withColumn("file_name", file_name)
-    if file_format != "parquet":
-        return bags
-    return bags.withColumn("row_no", F.coalesce("row_no", "_metadata.row_index"))
+    origin = {
+        "file_name": F.coalesce("file_name", source_file_name()),
+        "row_no": F.coalesce("row_no", "_metadata.row_index"),
+    }
+    return spark.read.schema(BAG_SCHEMA).parquet(*paths).withColumns(origin)

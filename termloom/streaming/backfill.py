@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termloom.functions.markup import PAGE_START
 from termloom.sources.archive import restore_text_files
 from termloom.sources.files import Files
 from termloom.streaming.inbox import Inbox
@@ -28,8 +29,8 @@ def backfill_table(table: DataFrame, job: Job, output: str, deliveries: int = DE
 
 
 def backfill_files(chunks: DataFrame, job: Job, output: str, deliveries: int = DELIVERIES) -> None:
-    """Deliver archived text files, each of them whole."""
-    waiting = restore_text_files(chunks, f"{output}/waiting")
+    """Deliver archived dump files, so that no page is divided."""
+    waiting = restore_text_files(chunks, f"{output}/waiting", cut_before=PAGE_START)
     _deliver(chunks.sparkSession, waiting, job, output, deliveries)
 
 

@@ -26,6 +26,9 @@ STATED = {
     dumps.recover_cut_pages: dumps_sql.CUT_PAGES,
     dumps.featurize_all_variants: dumps_sql.VARIANT_FEATURES,
     dumps.dump_to_matrix: dumps_sql.DUMP_MATRIX,
+    dumps.split_dump: dumps_sql.SPLIT_PAGES,
+    records.resolve_redirects: records_sql.REDIRECT_ENDS,
+    matrices.search_documents: matrices_sql.SEARCH_RESULTS,
     records.parse_pages: records_sql.PAGE_FIELDS,
     records.page_id: records_sql.PAGE_IDS,
     records.page_title: records_sql.PAGE_TITLES,

@@ -35,6 +35,8 @@ def test_from_a_dump_to_clusters_step_by_step(spark, tmp_path, run):
     assert run("featurize @dumps @features --analyzers stem --min-df 2 --resume") == report
     encode = "encode @dumps @again --analyzer stem --dictionary @features/stem/dict-df.txt"
     assert run(encode) == run("bags @again/docs-encoded @bags") == [["12"]]
+    found = run("search @features/stem engine --analyzer stem --top 2")
+    assert [row[:3] for row in found] == [["1", "1", "1"], ["1", "2", "3"]]
     assert run("matrix-size @bags")[0][1:] == ["12", "12"]
 
     first, again = (tmp_path / name for name in ("features/stem/docs-bagsOfWords", "bags"))
@@ -64,6 +66,8 @@ def test_a_page_cut_between_files_is_noticed_and_recovered(tmp_path, run):
     assert run("audit @pieces @audit") == [["2", "2", "2", "1"]]
     assert run("recover @pieces @recovered") == [["1"]]
     assert stored_text(tmp_path / "recovered") == page(1, "cats") + "\n"
+    assert run("split @pieces @even --files 3")[0][0] == "3"
+    assert (tmp_path / "even" / "xab").read_text() == page(1, "cats") + "\n"
 
 
 def test_featurizing_a_table_by_its_own_column_names(spark, tmp_path, run):

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.errors import PythonException
 
 from termloom.operators import framing
 from termloom.plans.dumps import read_pages
@@ -107,6 +108,26 @@ def test_restored_files_are_exact(spark, tmp_path, monkeypatch, file_system):
         assert (tmp_path / "out" / name).read_bytes() == expected.encode()
 
 
+def test_in_an_object_store_a_large_file_is_written_in_parts(spark, tmp_path, monkeypatch):
+    lines = long_export().split("\n")
+    rows = [("_hot", 20 * i, line) for i, line in enumerate(lines)] + [("small", 0, page(1))]
+    monkeypatch.setattr(Files, "mounted_path", lambda *_: None)
+    folder = restore_text_files(frame(spark, rows, "dump_chunks"), f"{tmp_path}/out", "<page>")
+    parts = sorted((tmp_path / "out").glob("escaped*"))
+    expected = records_in("_hot", long_export()) + records_in("small", page(1))
+    assert len(parts) > 5
+    assert b"".join(part.read_bytes() for part in parts) == f"{long_export()}\n".encode()
+    assert tuples(read_records_with_offsets(spark, folder, "<page>", "</page>")) == expected
+    in_order = tuples(read_records(spark, folder), "file_name", "row_no", "record")
+    assert [record for *_, record in in_order] == [record for *_, record in expected]
+
+
+def test_a_folder_that_executors_cannot_see_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Files, "mounted_path", lambda *_: f"{tmp_path}/elsewhere")
+    with pytest.raises(PythonException, match="is not shared"):
+        restore_text_files(frame(spark, [("a", 0, "x")], "dump_chunks"), f"{tmp_path}/out")
+
+
 def test_restoring_refuses_an_existing_folder(spark, tmp_path):
     with pytest.raises(FileExistsError):
         restore_text_files(frame(spark, [("a", 0, "x")], "dump_chunks"), str(tmp_path))

@@ -85,6 +85,27 @@ def test_encoding_with_a_saved_dictionary_and_a_custom_analyzer(spark, tmp_path)
     assert tuples(stored.documents) == [(1, [9, 7]), (2, [])]
 
 
+def test_encoding_reads_each_text_once(spark, tmp_path):
+    n_reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_reads.add(len(batch))
+            yield batch
+
+    table = frame(spark, [*PETS, (None, "cat")], "documents")
+    documents, vocabulary = table.mapInArrow(counted, table.schema), frame(spark, [], ENTRIES)
+    stored = featurize.encode_documents(documents, vocabulary, str(tmp_path), text="text")
+    assert (n_reads.value, stored.documents.count(), stored.n_without_id) == (6, 5, 1)
+    assert spark.read.parquet(stores.FeatureFolder(str(tmp_path)).rejected).count() == 1
+
+
+def test_only_the_bags_of_repeated_ids_are_shuffled(spark):
+    bags = frame(spark, [(1, "a", 0, [1, 1]), (1, "a", 1, []), (2, "a", 2, None)], "stored_bags")
+    single, repeated = physical_plan(matrix.last_bags(bags)).split("Exchange hashpartitioning")
+    assert "LeftAnti" in single and "LeftSemi" in repeated and "LeftAnti" not in repeated
+
+
 def test_encoding_and_counting_do_not_shuffle_documents(spark):
     ids = encoding.ids_by_term(frame(spark, [(0, "1", 1)], ENTRIES))
     tokenized = tokenize(spark.range(3).selectExpr("string(id) AS record"))

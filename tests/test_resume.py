@@ -4,7 +4,8 @@ import pytest
 
 from termloom.operators.analyzers import DEFAULT, STEM_STOP, STOP
 from termloom.plans import dumps
-from tests.helpers import page, stored_text, tuples
+from termloom.sources import stores
+from tests.helpers import as_if_large, page, physical_plan, stored_text, tuples
 
 VARIANTS = (DEFAULT, STEM_STOP)
 TEXTS = ["the cats ran", "a cat runs", "the running cats", ""]
@@ -101,3 +102,23 @@ def test_pages_without_an_id_are_reported_and_not_stored(spark, unbroken):
     stored = dumps.read_features(spark, str(unbroken), [DEFAULT])
     assert tuples(missing, "file_name") == [("export.xml",)]
     assert tuples(stored, "doc_id") == [(1,), (2,), (2,)]
+
+
+def test_features_are_read_without_joining_the_stores_and_equal_the_bags(spark, unbroken):
+    for variant in VARIANTS:
+        with as_if_large(spark):
+            found = dumps.read_features(spark, str(unbroken), [variant])
+            assert "SortMergeJoin" not in physical_plan(found)
+        bags = stores.read_bags(spark, dumps.variant_folder(str(unbroken), variant).bags)
+        assert tuples(found, *dumps.PAGE_KEY, "pairs") == tuples(bags, *dumps.PAGE_KEY, "pairs")
+
+
+def test_equally_named_files_of_two_folders_stay_apart(spark, tmp_path):
+    for folder, text in {"a": page(2, "cat") + page(1, "cat"), "b": page(1, "dog dog dog")}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "xaa").write_text(text)
+    loaded = dumps.dump_to_matrix(spark, f"{tmp_path}/b,{tmp_path}/a", f"{tmp_path}/out", min_df=1)
+    stored = tuples(dumps.read_features(spark, f"{tmp_path}/out", [DEFAULT]), "folder", "doc_id")
+    assert [(folder[-2:], doc_id) for folder, doc_id in stored] == [("/a", 1), ("/a", 2), ("/b", 1)]
+    assert tuples(loaded.selectExpr("doc_id", "array_max(cells.tf)")) == [(1, 3), (2, 1)]
+    assert all(stores.BAGS_NAME in path for path in loaded.inputFiles()) and loaded.inputFiles()
