@@ -3,9 +3,9 @@
     P(word | history) = P(class of the word | classes of the history) * P(word | its class)
 
 Every word of the corpus has its own count, in a table that stays on the cluster. Frequent words are
-clustered one by one. The others have too few contexts for that, so they are clustered in groups with
-the same ending, which gives unseen words a class too. Tasks can therefore classify any word with a
-bounded table, and only the rare words of a text leave it to fetch their counts.
+clustered one by one. The others have too few contexts for that, so they are clustered in groups
+with the same ending, which gives unseen words a class too. Tasks can therefore classify any word
+with a bounded table, and only the rare words of a text leave it to fetch their counts.
 """
 
 from collections.abc import Iterator
@@ -115,7 +115,9 @@ class ClassModel:
         texts = docs.select(whole_text().alias("text"))
         counted = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
         vocabulary = materialize_as_table(counted.agg(F.sum("count").alias("count")))
-        lexicon = _lexicon(vocabulary, max(broadcast_words, single_words), single_words, least_count)
+        lexicon = _lexicon(
+            vocabulary, max(broadcast_words, single_words), single_words, least_count
+        )
         n_units = 1 + lexicon.n_single + N_ENDINGS
         classes = exchange.cluster(_unit_bigrams(texts, lexicon), n_units, n_classes, tolerance)
 
@@ -139,7 +141,9 @@ class ClassModel:
     def word_classes(self) -> DataFrame:
         """Return the vocabulary with each word's ``class``."""
         lexicon, classes = self.lexicon, self.classes
-        found = words.per_text(F.col("word"), lambda w: pa.array(classes[lexicon.units(w)[0]]), "long")
+        found = words.per_text(
+            F.col("word"), lambda w: pa.array(classes[lexicon.units(w)[0]]), "long"
+        )
         return self.vocabulary.withColumn("class", F.when(F.col("word") == END, 0).otherwise(found))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -158,13 +162,21 @@ class ClassModel:
             is_common = tokens.counts > 0
             cells = _gram_cells(classes[tokens.units], n_classes, order)
             # Rare words count as unseen for now; the join below adds the difference.
-            terms = is_common.astype(np.int64), np.log10(tokens.counts + PSEUDO_COUNT), factors[cells]
+            terms = is_common.astype(np.int64), np.log10(
+                tokens.counts + PSEUDO_COUNT
+            ), factors[cells]
             sums = (np.add.reduceat(term, tokens.offsets[:-1]) for term in terms)
             names = ["n_tokens", "n_common", "of_words", "of_classes", "rare"]
-            return pa.StructArray.from_arrays([np.diff(tokens.offsets), *sums, tokens.rare_words], names)
+            return pa.StructArray.from_arrays(
+                [np.diff(tokens.offsets), *sums, tokens.rare_words], names
+            )
 
-        kind = "n_tokens long, n_common long, of_words double, of_classes double, rare array<string>"
-        scored = docs.select("doc_id", words.per_text(whole_text(), score_chunk, kind).alias("sums"))
+        kind = (
+            "n_tokens long, n_common long, of_words double, of_classes double, rare array<string>"
+        )
+        scored = docs.select(
+            "doc_id", words.per_text(whole_text(), score_chunk, kind).alias("sums")
+        )
         row = F.monotonically_increasing_id().alias("row")
         scored = materialize_as_table(scored.select(row, "doc_id", "sums.*"))
         bonus = F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("bonus")

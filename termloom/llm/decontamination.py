@@ -4,7 +4,8 @@
    and each window gets a 64-bit SimHash of its words (Charikar, 2002).
 2. Every stretch of an item that has its class's size is indexed, so a copied item always lines up
    with a window. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most
-   ``radius`` bits agree in a whole block, so an equality join finds them all (Norouzi et al., 2012).
+   ``radius`` bits agree in a whole block, so an equality join finds them all (Norouzi et al.,
+   2012).
 3. A hit tells where the item would lie in the document. That passage is compared with the item
    exactly, on word shingles that weigh the more, the fewer items share them.
 
@@ -63,7 +64,9 @@ def find_leaks(
     slack = F.shiftright("n_words", 3) + 1
     first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
     words = F.slice("words", first + 1, F.col("n_words") + 2 * slack)
-    passages = materialize(hits.select("digest", "item", first.alias("first"), words.alias("words")))
+    passages = materialize(
+        hits.select("digest", "item", first.alias("first"), words.alias("words"))
+    )
     return (
         _similarities(passages, items, totals["n_items"], shingle_words)
         .where(F.col("similarity") >= threshold)
@@ -180,8 +183,9 @@ def _signed(bits: int) -> int:
 def _with_simhash(windows: DataFrame, widest: int) -> DataFrame:
     """Replace ``hashes`` by ``simhash``, each bit of which is the majority of the window's words.
 
-    All 64 votes are counted at once. ``planes[p]`` lists longs whose set bits each count ``2 ** p``,
-    and full adders shrink every list to one long. Naming each layer's results keeps the plan small.
+    All 64 votes are counted at once. ``planes[p]`` lists longs whose set bits each count ``2 **
+    p``, and full adders shrink every list to one long. Naming each layer's results keeps the plan
+    small.
     """
     kept = [name for name in windows.columns if name != "hashes"]
     table = windows.select(*kept, F.slice("hashes", F.col("start") + 1, "size").alias("voters"))
@@ -230,7 +234,9 @@ def _similarities(passages: DataFrame, items: DataFrame, n_items: int, n_words:
     weight = F.round(WEIGHT_UNIT * F.log1p(n_items / F.count("*"))).cast("long")
     weighted = held.join(held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
-    weights = Lookup(weighted.join(totals, "item").select(pair, "item_id", "weight", "total"), "pair")
+    weights = Lookup(
+        weighted.join(totals, "item").select(pair, "item_id", "weight", "total"), "pair"
+    )
     place = ["digest", "item", "first"]
     found = weights.join(passages.distinct().select(*place, shingle).select(*place, pair))
     share = F.sum("weight") / F.col("total")

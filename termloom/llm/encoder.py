@@ -28,7 +28,9 @@ class Encoder:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = _loaded(definition)
         whole = tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if by_word and whole != _encode_words(tokenizer, pa.array(PROBE.split())).values.to_pylist():
+        if by_word and whole != _encode_words(
+            tokenizer, pa.array(PROBE.split())
+        ).values.to_pylist():
             raise ValueError(f"{tokenizer_file} does not encode words independently")
         self.n_ids, self._by_word = max(tokenizer.get_vocab().values()) + 1, by_word
         # A worker keeps a broadcast value between tasks, and with it what is added to this one.
@@ -41,7 +43,9 @@ class Encoder:
             state["tokenizer"] = _loaded(state["definition"])
             state["known"] = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         if not self._by_word:
-            encoded = (state["tokenizer"].encode(t.as_py(), add_special_tokens=False) for t in texts)
+            encoded = (
+                state["tokenizer"].encode(t.as_py(), add_special_tokens=False) for t in texts
+            )
             lists = pa.array((encoding.ids for encoding in encoded), pa.list_(pa.uint32()))
             return lists.flatten().to_numpy(), list_offsets(lists)
         (known, ids), (found, offsets) = state["known"], words.split_words(texts)

@@ -1,9 +1,9 @@
 """Exchange clustering of words (Kneser and Ney, 1993), with the words dealt out to tasks.
 
-The aim is the likelihood of a class bigram model. In a round each task takes some words of its block
-in turn and moves each to its best class, while the words of other blocks count as fixed (Uszkoreit
-and Brants, 2008). Spark then recounts the class bigrams exactly. If the simultaneous moves did harm,
-they are taken back and fewer words may move, so the likelihood never falls.
+The aim is the likelihood of a class bigram model. In a round each task takes some words of its
+block in turn and moves each to its best class, while the words of other blocks count as fixed
+(Uszkoreit and Brants, 2008). Spark then recounts the class bigrams exactly. If the simultaneous
+moves did harm, they are taken back and fewer words may move, so the likelihood never falls.
 """
 
 from collections.abc import Iterator
@@ -140,7 +140,9 @@ def _move(
 ) -> None:
     """Take a word out of its class and put it into the best one, which on a tie is the same."""
     own = n[(others == word) & follows].sum()
-    sides = np.bincount(classes[others] + len(counts) * follows, n * (others != word), 2 * len(counts))
+    sides = np.bincount(
+        classes[others] + len(counts) * follows, n * (others != word), 2 * len(counts)
+    )
     before, after = sides.reshape(2, -1)
 
     def enter(sign: int) -> None:

@@ -37,7 +37,9 @@ def cheapest_flow(arcs: Sequence[Arc], source: Hashable, sink: Hashable) -> list
         while waiting:
             node, reached = waiting.popleft()
             for edge in leaving[node] if reached == distance[node] else ():
-                if room[edge] and (heads[edge] not in distance or after(edge) < distance[heads[edge]]):
+                if room[edge] and (
+                    heads[edge] not in distance or after(edge) < distance[heads[edge]]
+                ):
                     distance[heads[edge]] = after(edge)
                     waiting.append((heads[edge], after(edge)))
         if sink not in distance:

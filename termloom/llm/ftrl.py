@@ -74,7 +74,9 @@ class Ftrl:
         ``examples`` has ``text`` and ``target``, the weight of the example for each class.
         """
         state = np.zeros((2, n_classes, n_features + 1))
-        size = measure(examples.select("text", "target", F.xxhash64("text", "target").alias("turn")))
+        size = measure(
+            examples.select("text", "target", F.xxhash64("text", "target").alias("turn"))
+        )
         n_shards = ceil(size.n_bytes / self.shard_bytes)
         shards = size.table.withColumn("shard", F.pmod("turn", F.lit(n_shards))).groupBy("shard")
         for _ in range(self.passes if n_shards else 0):

@@ -2,8 +2,9 @@
 
 Voters that fire together would be counted twice by an independent model. Here each voter depends on
 the label and on one other voter. Those links form the tree with the most mutual information given
-the label (Chow and Liu, 1968; Friedman et al., 1997). Expectation maximization fits the tree and the
-rates together, as in data programming (Ratner et al., 2016); known labels anchor it where they exist.
+the label (Chow and Liu, 1968; Friedman et al., 1997). Expectation maximization fits the tree and
+the rates together, as in data programming (Ratner et al., 2016); known labels anchor it where they
+exist.
 """
 
 from collections.abc import Callable, Iterator
@@ -79,7 +80,9 @@ class LabelModel:
         """The voter on which each depends, by Prim's algorithm. The root has the added voter."""
         cells = self._cells() + 1e-12
         sizes = cells.sum(axis=(0, 1), keepdims=True)
-        ratio = cells * sizes / (cells.sum(axis=0, keepdims=True) * cells.sum(axis=1, keepdims=True))
+        ratio = cells * sizes / (
+            cells.sum(axis=0, keepdims=True) * cells.sum(axis=1, keepdims=True)
+        )
         information = (cells * np.log(ratio)).sum(axis=(0, 1, 2))[:-1, :-1]
         parents, linked = np.full(len(information), -1), np.zeros(len(information), bool)
         linked[self.accuracy.argmax()] = True
@@ -90,7 +93,7 @@ class LabelModel:
         return parents
 
     def log_joint(self, fired: np.ndarray) -> np.ndarray:
-        """Return the log probability of each row of votes together with label 0, and with label 1."""
+        """Return the log probability of each row of votes together with each label."""
         parents, voters = self.parents, np.arange(fired.shape[1])
         silent, firing = self._cells()[..., voters, parents]
         sizes, fires = self.together[:, -1, -1:], self.together[:, -1, :-1]

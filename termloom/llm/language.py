@@ -120,7 +120,9 @@ class LanguageIdentifier:
             return cls((UNDETERMINED,), features, np.zeros((1, len(features.idf) + 1)))
         label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         shares = F.lit([examples_per_language / sizes[language] for language in languages])
-        drawn = rows.select("text", label.alias("label")).where(draw("text") < shares[F.col("label")])
+        drawn = rows.select("text", label.alias("label")).where(
+            draw("text") < shares[F.col("label")]
+        )
         sample = materialize(drawn.distinct())
         # A language with few examples cannot spare any.
         can_spare = F.lit([sizes[language] * CALIBRATION_SHARE >= 3 for language in languages])

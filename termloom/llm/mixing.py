@@ -1,9 +1,9 @@
 """Sample a corpus so that its tokens meet target shares by source, language and topic at once.
 
 Spark sums the tokens of each combination of the three. Iterative proportional fitting (Deming and
-Stephan, 1940) then finds one factor per source, language and topic whose products, cut off at 1, give
-every margin its target. Those are the probabilities with which documents are drawn. The draw is a
-hash of the document, so it is the same in every run, and documents are never shuffled.
+Stephan, 1940) then finds one factor per source, language and topic whose products, cut off at 1,
+give every margin its target. Those are the probabilities with which documents are drawn. The draw
+is a hash of the document, so it is the same in every run, and documents are never shuffled.
 """
 
 import logging
@@ -75,7 +75,9 @@ class Mixture:
         tokens = F.sum("n_tokens").alias("n_tokens")
         cells = materialize_as_table(_described(docs, topic).groupBy(*DIMENSIONS).agg(tokens))
         total = cells.agg(tokens).first()[0] or 0
-        levels = {name: _named_levels(cells, name, target, total) for name, target in targets.items()}
+        levels = {
+            name: _named_levels(cells, name, target, total) for name, target in targets.items()
+        }
         pooled = cells.groupBy(_cell(levels).alias("cell")).agg(tokens).toArrow()
         sizes = pooled["n_tokens"].to_numpy().astype(float)
         codes = pooled["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(DIMENSIONS)).T

@@ -115,7 +115,9 @@ def _components(nodes: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataF
     guests = blocks.select("block", F.explode(F.array("node", "leader"))).toDF("tile", "node")
     labels = link(guests.distinct().withColumn("component", F.col("node")))
     seated = _seated(relabel(followers.withColumn("component", F.col("node")), "component", labels))
-    tiles = _open_tiles(members.select("bucket", "node").join(seated, "node")).join(sketches, "node")
+    tiles = _open_tiles(
+        members.select("bucket", "node").join(seated, "node")
+    ).join(sketches, "node")
     requests = _per_tile(tiles, _screener(sketcher), "block bigint, other bigint, seats bigint")
     requests = requests.groupBy("block", "other").agg(F.bit_or("seats").alias("seats"))
     called = seated.join(requests, "block").where(F.col("seats").bitwiseAND(F.col("seat")) != 0)

@@ -44,7 +44,9 @@ def numbers(
         spots = _spots(keys[waiting], level, 64 * n_cells)
         cells, bit = read_cells(start + spots // 64), 1 << (spots % 64).view(np.uint64)
         is_set = cells["bits"] & bit != 0
-        result[waiting[is_set]] = (cells["rank"] + np.bitwise_count(cells["bits"] & bit - 1))[is_set]
+        result[waiting[is_set]] = (
+            cells["rank"] + np.bitwise_count(cells["bits"] & bit - 1)
+        )[is_set]
         waiting = waiting[~is_set]
     return result
 

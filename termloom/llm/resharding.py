@@ -175,11 +175,17 @@ def _copies(sizes: DataFrame, shares: np.ndarray) -> DataFrame:
         F.sum("size").alias("resident"), F.min("position").alias("leader"), F.count("*").alias("n")
     )
     home = F.max(F.struct("resident", F.xxhash64("digest", "shard"), "leader")).alias("home")
-    groups = parts.groupBy("digest").agg(home, F.sum("resident").alias("load"), F.sum("n").alias("n"))
-    groups = materialize_as_table(groups.select("digest", "home.leader", "home.resident", "load", "n"))
+    groups = parts.groupBy("digest").agg(
+        home, F.sum("resident").alias("load"), F.sum("n").alias("n")
+    )
+    groups = materialize_as_table(
+        groups.select("digest", "home.leader", "home.resident", "load", "n")
+    )
     single_bytes = F.sum(F.when(F.col("n") == 1, F.col("load")))
     filler = groups.agg(F.greatest(single_bytes, F.sum("load") * HEAVY_SHARE)).first()[0]
-    return groups.where((F.col("n") > 1) & (F.col("load") <= (filler or 0) * shares.min())).drop("n")
+    return groups.where(
+        (F.col("n") > 1) & (F.col("load") <= (filler or 0) * shares.min())
+    ).drop("n")
 
 
 def _led(rows: DataFrame, groups: Lookup) -> DataFrame:
@@ -229,7 +235,9 @@ def _target_of(leader: Column, blocks: Blocks, targets: np.ndarray) -> Column:
     def find(leaders: pa.Array) -> pa.Array:
         positions = leaders.to_numpy()
         latest = blocks.first.searchsorted(positions, "right") - 1
-        return pa.array(targets[np.where(blocks.first[latest] == positions, latest, resumed[latest])])
+        return pa.array(
+            targets[np.where(blocks.first[latest] == positions, latest, resumed[latest])]
+        )
 
     return find(leader)
 

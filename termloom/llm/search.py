@@ -73,16 +73,17 @@ def top_inner_products(
     block = F.pmod(F.xxhash64("vec_id", "vector", F.spark_partition_id()), F.lit(n_blocks))
     asked = asked.withColumn("other", each(n_blocks))
     offered = offered.withColumn("block", block).withColumn("other", each(n_query_blocks))
-    both = asked.select(tiles(query_block, F.col("other")), "vec_id", "vector", "query").unionByName(
-        offered.select(tiles(F.col("other"), F.col("block")), "vec_id", "vector"),
-        allowMissingColumns=True,
-    )
+    asked = asked.select(tiles(query_block, F.col("other")), "vec_id", "vector", "query")
+    offered = offered.select(tiles(F.col("other"), F.col("block")), "vec_id", "vector")
+    both = asked.unionByName(offered, allowMissingColumns=True)
 
     def search(batches: words.Batches) -> Iterator[pa.RecordBatch]:
         for tile in words.in_groups(batches, "tile"):
             yield from _search_tile(tile, k)
 
-    n_tasks = min(n_blocks * n_query_blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = min(
+        n_blocks * n_query_blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism
+    )
     dealt = both.repartition(n_tasks, "tile").sortWithinPartitions("tile", "vec_id")
     found = dealt.mapInArrow(search, "query long, query_id long, vec_id long, score long")
     best = top_per_group(found, "query", [F.desc("score"), "vec_id"], k, "rank")
@@ -175,6 +176,8 @@ def _inner_products(
         part = slice(start, start + step)
         scores[part] = np.einsum("ij,ij->i", queries.exact[rows[part]], others.exact[columns[part]])
     for pair in np.flatnonzero(queries.squares[rows] * others.squares[columns] > 2.0**124):
-        score = queries.exact[rows[pair]].astype(object) @ others.exact[columns[pair]].astype(object)
+        score = queries.exact[rows[pair]].astype(object) @ others.exact[
+            columns[pair]
+        ].astype(object)
         scores[pair] = min(max(score, LONG.min), LONG.max)
     return scores

@@ -79,7 +79,7 @@ class Shards:
         return Lookup(self.manifest(), "path").join(rows).select("row", "shard", slot)
 
     def read(self) -> DataFrame:
-        """Return the documents with ``shard`` and ``slot``, which replace columns of those names."""
+        """Return the documents with ``shard`` and ``slot``, in place of any so named."""
         others = [name for name in self.schema.names if name.lower() not in ("shard", "slot")]
         return self.rows().select(*(F.col("row")[n].alias(n) for n in others), "shard", "slot")
 
@@ -90,10 +90,14 @@ def scan_files(spark: SparkSession, schema: StructType, uris: Iterable[str]) ->
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def count_rows(spark: SparkSession, schema: StructType, uris: Iterable[str]) -> list[tuple[str, int]]:
+def count_rows(
+    spark: SparkSession, schema: StructType, uris: Iterable[str]
+) -> list[tuple[str, int]]:
     """List the files that have rows, in order, each with its number of rows."""
     scan = scan_files(spark, schema, uris)
-    return sorted(map(tuple, scan.groupBy(scan.metadataColumn("_metadata").file_path).count().collect()))
+    return sorted(
+        map(tuple, scan.groupBy(scan.metadataColumn("_metadata").file_path).count().collect())
+    )
 
 
 def _is_plain_table(docs: DataFrame) -> bool:

@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm import perfect_hash, words
@@ -65,7 +65,9 @@ class TokenStore:
         if files.exists(folder):
             raise FileExistsError(folder)
         files.make_folder(folder)
-        uri, id_type = files.uri(folder), "<u2" if max(encoder.n_ids - 1, end_id) < 1 << 16 else "<u4"
+        uri, id_type = files.uri(folder), "<u2" if max(
+            encoder.n_ids - 1, end_id
+        ) < 1 << 16 else "<u4"
         placed = materialize_as_table(_write_ids(docs, uri, encoder, end_id, id_type))
         written = placed.groupBy("task", "name").agg(F.sum("n_tokens"), F.count("*")).collect()
         tasks, names, n_ids, n_rows = list(zip(*sorted(written))) or [()] * 4
@@ -146,7 +148,9 @@ class TokenStore:
         if not levels:
             return np.zeros(0, np.int64), np.zeros(0, ENTRY)
         with _open(self.uri, name) as file:
-            slots = perfect_hash.numbers(keys, levels, lambda at: _take(file, 0, perfect_hash.CELL, at))
+            slots = perfect_hash.numbers(
+                keys, levels, lambda at: _take(file, 0, perfect_hash.CELL, at)
+            )
             found = np.flatnonzero(slots >= 0)
             entries = _take(file, sum(levels) * perfect_hash.CELL.itemsize, ENTRY, slots[found])
         is_own = entries["fingerprint"] == keys[found, 1]
@@ -185,7 +189,9 @@ def _write_ids(docs: DataFrame, uri: str, encoder: Encoder, end_id: int, id_type
     # The text and the task that read it break ties, so even one repeated row spans many ranges.
     rows = docs.select("doc_id", readable_text().alias("text"))
     rows = rows.withColumns({"tie": F.xxhash64("text"), "reader": F.spark_partition_id()})
-    ordered = rows.repartitionByRange("doc_id", "tie", "reader").sortWithinPartitions("doc_id", "tie")
+    ordered = rows.repartitionByRange(
+        "doc_id", "tie", "reader"
+    ).sortWithinPartitions("doc_id", "tie")
     key = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}"
     schema = f"{key}, task long, name string, row long, offset long, n_tokens long"
     return ordered.select("doc_id", "text").mapInArrow(write, schema)
@@ -209,7 +215,9 @@ def _write_index(entries: DataFrame, uri: str, n_parts: int) -> list[tuple[str,
         for rows in words.in_groups(batches, "part"):
             keys, part = _halves(rows["key"]), rows["part"][0].as_py()
             levels, cells = perfect_hash.build(keys)
-            table, slots = np.zeros(len(keys), ENTRY), perfect_hash.numbers(keys, levels, cells.take)
+            table, slots = np.zeros(len(keys), ENTRY), perfect_hash.numbers(
+                keys, levels, cells.take
+            )
             table["fingerprint"][slots] = keys[:, 1]
             for field in ENTRY.names[1:]:
                 table[field][slots] = rows[field].to_numpy()
@@ -218,7 +226,9 @@ def _write_index(entries: DataFrame, uri: str, n_parts: int) -> list[tuple[str,
                 file.write(cells.tobytes() + table.tobytes())
             yield pa.record_batch({"part": [part], "name": [name], "levels": [levels]})
 
-    dealt = _keyed(entries, n_parts).repartitionByRange(n_parts, "part").sortWithinPartitions("part")
+    dealt = _keyed(
+        entries, n_parts
+    ).repartitionByRange(n_parts, "part").sortWithinPartitions("part")
     written = dealt.mapInArrow(write, "part long, name string, levels array<long>").collect()
     parts = {part: (name, levels) for part, name, levels in written}
     return [parts.get(part, ("", [])) for part in range(n_parts)]

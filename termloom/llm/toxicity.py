@@ -63,10 +63,14 @@ class ToxicityModel:
             return matrix_to_lists(voters.hits(chunk, plain_words(chunk)) > 0)
 
         fired = words.per_text(F.col("text"), vote, "array<boolean>").alias("fired")
-        votes = materialize_as_table(texts.select("doc_id", "digest", fired).join(known, "doc_id", "left"))
+        votes = materialize_as_table(
+            texts.select("doc_id", "digest", fired).join(known, "doc_id", "left")
+        )
         label_model = LabelModel.fit(votes, len(voters.names))
         posterior = F.coalesce("label", label_model.posterior(F.col("fired"))).alias("label")
-        targets = votes.select("digest", posterior).groupBy("digest").agg(F.avg("label").alias("label"))
+        targets = votes.select("digest", posterior).groupBy("digest").agg(
+            F.avg("label").alias("label")
+        )
         examples = _sample(materialize_as_table(targets), "digest", texts, examples_per_class)
         target = F.array((1 - F.col("label")) * F.col("weight"), F.col("label") * F.col("weight"))
         n_features = (1 << WORD_BITS) + len(HIT_LEVELS) * len(voters.names)
@@ -97,7 +101,7 @@ class ToxicityModel:
 
 
 def _features(texts: pa.Array, voters: Voters) -> Features:
-    """Return a unit-length vector of the hashed words, followed by the voters' levels of matches."""
+    """Return a unit-length vector of the hashed words, then the voters' levels of matches."""
     plain = plain_words(texts)
     found, offsets = words.split_words(plain)
     hashed = (words.hash_strings(found) >> 64 - WORD_BITS).view(np.int64)

@@ -94,7 +94,9 @@ class Voters:
 
         named = examples.where("toxic").mapInArrow(choices, "rank bigint, choice bigint")
         mined = {}
-        for choice, rank in sorted((c, r) for r, c in named.groupBy("rank").min("choice").collect()):
+        for choice, rank in sorted(
+            (c, r) for r, c in named.groupBy("rank").min("choice").collect()
+        ):
             if choice < N_MINED_LISTS:
                 mined.setdefault(f"mined_{choice + 1}", []).append(ranked[rank].as_py())
         return replace(self, lexicons={**self.lexicons, **mined})
@@ -121,12 +123,16 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[np.ndarray]]:
     stems = [pc.utf8_slice_codeunits(distinct, 0, n) for n in STEM_LENGTHS]
     # A word that is too short for a kind has the empty term, which is never a candidate.
     stems = [
-        pc.if_else(pc.equal(pc.utf8_length(stem), n), pc.binary_join_element_wise(stem, "*", ""), "")
+        pc.if_else(
+            pc.equal(pc.utf8_length(stem), n), pc.binary_join_element_wise(stem, "*", ""), ""
+        )
         for stem, n in zip(stems, STEM_LENGTHS)
     ]
     terms = pa.concat_arrays([distinct, *stems]).dictionary_encode()
     kinds = terms.indices.to_numpy().reshape(len(stems) + 1, len(distinct))
-    return words.owners(offsets), terms.dictionary, [kind[coded.indices.to_numpy()] for kind in kinds]
+    return words.owners(offsets), terms.dictionary, [
+        kind[coded.indices.to_numpy()] for kind in kinds
+    ]
 
 
 def _evidence(batches: words.Batches) -> Iterator[pa.RecordBatch]:
@@ -139,7 +145,9 @@ def _evidence(batches: words.Batches) -> Iterator[pa.RecordBatch]:
             pairs, repeats = np.unique(rows << 32 | of_words, return_counts=True)
             row, term = pairs >> 32, pairs & (1 << 32) - 1
             uses = np.minimum(repeats, MOST_REPEATS) * chunk["weight"].to_numpy()[row]
-            for total, weights in zip(totals, [is_toxic[row], uses * is_toxic[row], uses * ~is_toxic[row]]):
+            for total, weights in zip(
+                totals, [is_toxic[row], uses * is_toxic[row], uses * ~is_toxic[row]]
+            ):
                 total += np.bincount(term, weights, len(terms))
         columns = {"term": terms, "n_texts": n_texts.astype(int), "toxic": toxic, "clean": clean}
         yield pa.record_batch(columns).filter(pc.not_equal(terms, ""))

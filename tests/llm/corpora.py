@@ -21,7 +21,9 @@ BLANK_TEXTS = [None, "", " \t\r\n", "x"]
 def prose(seed, n_words, syllables=SYLLABLES):
     """Make up a text."""
     chance = random.Random(str(seed))
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(n_words)
+    )
 
 
 def edited(text, places, mark="edit"):

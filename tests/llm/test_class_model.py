@@ -26,7 +26,9 @@ def tokens(text):
 
 
 def unigram_figures(counts, text):
-    mass, found = counts.total() + 0.5 * (len(counts) + 1), [counts[token] for token in tokens(text)]
+    mass, found = counts.total() + 0.5 * (len(counts) + 1), [
+        counts[token] for token in tokens(text)
+    ]
     return len(found), sum(map(bool, found)), sum(log10((count + 0.5) / mass) for count in found)
 
 
@@ -45,7 +47,9 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
 def test_planted_classes_are_found_and_scores_follow_the_formula(spark):
     training = [*(sentences(seed, 10) for seed in range(60)), "The\trare WORD", *BLANK_TEXTS]
     model = ClassModel.fit(
-        documents(spark, list(enumerate(training))), n_classes=4, single_words=12, broadcast_words=12
+        documents(
+            spark, list(enumerate(training))
+        ), n_classes=4, single_words=12, broadcast_words=12
     )
     classes = dict(tuples(model.word_classes(), "word", "class"))
     assert sorted(tuple({classes[word] for word in part}) for part in PARTS) == [(1,), (2,), (3,)]
@@ -59,7 +63,9 @@ def test_planted_classes_are_found_and_scores_follow_the_formula(spark):
     def by_formula(text):
         path = [0, 0, *map(classes.get, tokens(text))]
         emissions = (log10((counts[word] + 0.5) / masses[classes[word]]) for word in tokens(text))
-        return sum(emissions) + sum(model.transitions[gram] for gram in zip(path, path[1:], path[2:]))
+        return sum(emissions) + sum(
+            model.transitions[gram] for gram in zip(path, path[1:], path[2:])
+        )
 
     texts = ["the cat runs", "runs cat the", "rare word rare", sentences(0, 60_000), *BLANK_TEXTS]
     rows = [(None, "a dog"), *enumerate(texts), (8, "never seen cat"), (8, "never seen cat")]

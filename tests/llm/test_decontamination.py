@@ -40,20 +40,25 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, bro
             radius,
         )
         assert tuples(hits, "start", "item") == [(i, i) for i in range(60) if i % 10 <= radius]
-    assert not any(node in physical_plan(hits) for node in ("Python", "NestedLoop", "hashpartition"))
+    assert not any(
+        node in physical_plan(hits) for node in ("Python", "NestedLoop", "hashpartition")
+    )
 
 
 def test_copies_of_any_length_are_found_at_any_place_and_odd_rows_are_clean(spark):
     items = {n: prose(n, n) for n in [*range(5, 70, 3), 400]}
     rows = [
-        (100 * n + shift, f"{prose(-1, shift)} {item.upper().replace(' ', ', ')}! {prose(-2, shift % 3)}")
+        (100 * n + shift, f"{prose(-1, shift)} {restyled}! {prose(-2, shift % 3)}")
         for n, item in items.items()
+        for restyled in [item.upper().replace(" ", ", ")]
         for shift in range(15)
     ]
     expected = [(doc_id, True, doc_id // 100, 1.0) for doc_id, _ in rows]
     half = " ".join(items[68].split()[:40])
     clean = list(enumerate([*BLANK_TEXTS, prose(-3, 200), half, "too short"]))
-    odd = [(None, items[20]), (7, f"{prose(-4, 50_000)} {items[23]}"), (8, items[26]), (8, items[26])]
+    odd = [
+        (None, items[20]), (7, f"{prose(-4, 50_000)} {items[23]}"), (8, items[26]), (8, items[26])
+    ]
     expected += [(doc_id, False, None, 0.0) for doc_id, _ in clean]
     expected += [(None, True, 20, 1.0), (7, True, 23, 1.0), (8, True, 26, 1.0), (8, True, 26, 1.0)]
     odd_items = [(1, None), (2, ""), (3, "too short"), (26, items[26]), (999, items[26])]
@@ -77,7 +82,9 @@ def test_similarity_weighs_shingles_by_how_few_items_share_them(spark):
 
 
 def test_empty_tables(spark):
-    docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(spark, [(1, prose(1, 30))], ITEMS)
+    docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(
+        spark, [(1, prose(1, 30))], ITEMS
+    )
     assert flag_contaminated(docs.limit(0), benchmark).isEmpty()
     assert drop_contaminated(docs, benchmark.limit(0)).count() == 1
 
@@ -88,7 +95,9 @@ def test_job_flags_the_documents_that_contain_an_item(spark, sample_dir):
         return queries.read(spark, sample_dir, table).select(key, joined).collect()
 
     items = spaced("benchmark", "item_id")
-    expected = [(i, any(item in text for _, item in items)) for i, text in spaced("documents", "doc_id")]
+    expected = [
+        (i, any(item in text for _, item in items)) for i, text in spaced("documents", "doc_id")
+    ]
     found = queries.benchmark_contamination(spark, sample_dir)
     assert tuples(found, "doc_id", "contaminated") == sorted(expected)
     assert any(flag for _, flag in expected)

@@ -45,14 +45,18 @@ def test_unseen_texts_and_odd_rows(spark):
     found = model.identify(docs)
     assert model.languages == tuple(LANGUAGES)
     assert tuples(found, "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
-    assert all((row.score == 0) if row.lang_pred == "und" else row.score > 0.5 for row in found.collect())
+    assert all(
+        (row.score == 0) if row.lang_pred == "und" else row.score > 0.5 for row in found.collect()
+    )
     assert (model.weights == 0).mean() > 0.99
 
 
 def test_scores_match_the_accuracy_when_a_quarter_of_the_labels_is_wrong(spark):
     def rows(seeds):
         names = ["aa", "bb"]
-        return [(i, prose(i, 20, LANGUAGES[names[i % 2]]), names[(i + (i % 8 < 2)) % 2]) for i in seeds]
+        return [
+            (i, prose(i, 20, LANGUAGES[names[i % 2]]), names[(i + (i % 8 < 2)) % 2]) for i in seeds
+        ]
 
     unseen = rows(range(5000, 5400))
     model = LanguageIdentifier.fit(documents(spark, rows(range(2000))))

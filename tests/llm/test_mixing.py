@@ -37,15 +37,18 @@ def test_targets_that_cannot_be_met_are_reported(spark, caplog):
     docs = documents(spark, [(1, "one", "en", "a"), (2, prose(0, 99), "en", "b")])
     mixture = Mixture.fit(docs, {"source": {"a": 1, "b": 1}}, token_share=0.5)
     assert mixture.miss == pytest.approx(24 / 50) and "cannot all be met" in caplog.text
-    assert tuples(mixture.decide(docs), "doc_id", "probability") == [(1, 1), (2, pytest.approx(25 / 99))]
+    assert tuples(
+        mixture.decide(docs), "doc_id", "probability"
+    ) == [(1, 1), (2, pytest.approx(25 / 99))]
 
 
 def test_three_margins_are_met_with_a_hot_source_and_odd_rows(spark):
     chance, sources = random.Random(0), ["hot"] * 5 + ["cold", "cold", None, "x", "y"]
     rows = [
-        (i, f"{prose(i, 10 + i % 9)} {chance.choice(['', 'License.'])}", lang, chance.choice(sources))
+        (i, f"{prose(i, 10 + i % 9)} {ending}", lang, chance.choice(sources))
         for i in range(6000)
         for lang in [chance.choice(["en", "en", "de", "fr"])]
+        for ending in [chance.choice(["", "License."])]
     ]
     docs = documents(spark, [*rows, rows[0], *((None, blank) for blank in BLANK_TEXTS)])
     targets = {
@@ -84,4 +87,6 @@ def test_tables_without_tokens(spark, rows):
 def test_job_flattens_the_languages(spark, sample_dir):
     found = queries.source_mixture(spark, sample_dir).toPandas()
     weights = found.groupby("lang").n_tokens.sum() ** 0.7
-    assert shares(found, "lang", "probability") == pytest.approx((weights / weights.sum()).to_dict())
+    assert shares(found, "lang", "probability") == pytest.approx(
+        (weights / weights.sum()).to_dict()
+    )

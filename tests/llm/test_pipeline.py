@@ -19,7 +19,9 @@ def write_tables(spark, folder, rows):
     labels = [(doc_id, int(200 <= doc_id < 300)) for doc_id in range(0, 220, 2)]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(0, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(
+        spark, [(0, ITEM)], "item_id bigint, text string"
+    ).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

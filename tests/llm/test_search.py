@@ -25,7 +25,9 @@ def test_bounds_tighten_from_level_to_level_and_never_exceed_the_distance():
 
 
 def test_most_smooth_vectors_are_never_scored(monkeypatch):
-    walks, ids = np.random.default_rng(0).integers(-9, 10, (3000, 64)).cumsum(axis=1), np.arange(3000)
+    walks, ids = np.random.default_rng(0).integers(
+        -9, 10, (3000, 64)
+    ).cumsum(axis=1), np.arange(3000)
     scored, score = [], search._inner_products
     monkeypatch.setattr(search, "_inner_products", lambda *a: scored.append(len(a[1])) or score(*a))
     _, places, _ = search.best_matches(Vectors(walks[:20]), ids[:20] - 99, Vectors(walks), ids, 5)

@@ -30,7 +30,9 @@ def test_accuracies_and_a_copied_voter_are_recovered_without_labels(spark):
     rates = np.array([[0.02, 0.05, 0.03, 0.02, 0.2], [0.8, 0.7, 0.6, 0.7, 0.4]])
     fired = chance.random((len(truth), 5)) < rates[truth.astype(int)]
     fired = np.column_stack([fired, fired[:, 4]])
-    votes = frame(spark, [(row, None) for row in fired.tolist()], "fired array<boolean>, label double")
+    votes = frame(
+        spark, [(row, None) for row in fired.tolist()], "fired array<boolean>, label double"
+    )
     model = LabelModel.fit(votes, 6)
     np.testing.assert_allclose(model.accuracy, (fired == truth[:, None]).mean(axis=0), atol=0.03)
     np.testing.assert_allclose(model.precision, truth @ (fired / fired.sum(axis=0)), atol=0.08)
