@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row in 24 shards of equal bytes, and read them back with ``shard`` and ``slot``."""
+    """Store every row in 24 shards of equal bytes; read them back with ``shard`` and ``slot``."""
     old = Shards.adopt(docs, N_SHARDS)
     return reshard(old, [1] * N_SHARDS, new_folder(spark, "shards")).shards.read()
 
