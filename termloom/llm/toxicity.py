@@ -25,6 +25,8 @@ from termloom.scaling.workspace import materialize, materialize_as_table
 WORD_BITS = 16
 # Each voter gives one feature for each of these numbers of matches that a text reaches.
 HIT_LEVELS = (1, 2, 4)
+# So do all voters together, and also for these shares of a text's words.
+SHARE_LEVELS = (0.002, 0.005, 0.01)
 THRESHOLD = 0.5
 LEARNER = Ftrl(alpha=0.5, beta=0.5, l1=0.3, l2=0.1)
 
@@ -73,7 +75,8 @@ class ToxicityModel:
         )
         examples = _sample(materialize_as_table(targets), "digest", texts, examples_per_class)
         target = F.array((1 - F.col("label")) * F.col("weight"), F.col("label") * F.col("weight"))
-        n_features = (1 << WORD_BITS) + len(HIT_LEVELS) * len(voters.names)
+        n_signs = len(HIT_LEVELS) * (len(voters.names) + 1) + len(SHARE_LEVELS)
+        n_features = (1 << WORD_BITS) + n_signs
         examples = examples.withColumn("target", target)
         weights = learner.fit(examples, lambda chunk: _features(chunk, voters), n_features, 2)
         return cls(voters, label_model, weights)
@@ -108,8 +111,11 @@ def _features(texts: pa.Array, voters: Voters) -> Features:
     keys = np.sort(words.owners(offsets) << WORD_BITS | hashed)
     keys = keys[words.run_offsets(keys)[:-1]]
     bag = Features(len(texts), keys >> WORD_BITS, keys % (1 << WORD_BITS), np.ones(len(keys)))
-    reached = voters.hits(texts, plain)[:, :, None] >= HIT_LEVELS
-    rows, levels = reached.reshape(len(texts), -1).nonzero()
+    hits = voters.hits(texts, plain)
+    total = hits.sum(axis=1, keepdims=True)
+    reached = np.hstack([hits, total])[:, :, None] >= HIT_LEVELS
+    dense = total > np.diff(offsets)[:, None] * SHARE_LEVELS
+    rows, levels = np.hstack([reached.reshape(len(texts), -1), dense]).nonzero()
     signs = rows, levels + (1 << WORD_BITS), np.ones(len(rows))
     return Features(len(texts), *map(np.append, bag.unit_length()[1:], signs))
 
