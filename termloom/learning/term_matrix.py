@@ -61,7 +61,7 @@ class TermMatrix(ABC):
 
     @staticmethod
     def joined(*matrices: "TermMatrix") -> "TermMatrix":
-        """Set matrices side by side. Beyond the limit, the cluster joins them when they are used."""
+        """Set matrices side by side. Beyond the limit, the cluster joins them at each use."""
         spark, width = matrices[0].spark, sum(matrix.width for matrix in matrices)
         if all(isinstance(matrix, SmallTermMatrix) for matrix in matrices):
             blocks = [matrix.block for matrix in matrices]
