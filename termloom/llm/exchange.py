@@ -1,6 +1,6 @@
 """Exchange clustering of words (Kneser and Ney, 1993), with the words dealt out to tasks.
 
-The aim is the likelihood of a class bigram model. In a round each task takes some words of its
+The aim is the likelihood of a class bigram model. In a pass each task takes some words of its
 block in turn and moves each to its best class, while the words of other blocks count as fixed
 (Uszkoreit and Brants, 2008). Spark then recounts the class bigrams exactly. If the simultaneous
 moves did harm, they are taken back and fewer words may move, so the likelihood never falls.
@@ -27,7 +27,7 @@ def cluster(bigrams: DataFrame, n_words: int, n_classes: int, tolerance: float)
     """Return a class for each word, given counts ``(first, second, n)`` of words numbered from 0.
 
     Words should be numbered by falling frequency. Word 0 marks the ends of texts and has class 0
-    to itself. Rounds stop when one gains less than ``tolerance`` nats per token.
+    to itself. Passes stop when one gains less than ``tolerance`` nats per token.
     """
     blocks = _neighbor_blocks(bigrams, n_blocks=-(-n_words // BLOCK_WORDS))
     classes = np.minimum(np.arange(n_words), n_classes - 1)

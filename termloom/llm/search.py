@@ -52,7 +52,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    size = F.sum(F.size("vector") + 1)
+    size = F.count("*") * (F.max(F.size("vector")) + 1)
     asked = _usable(queries).distinct().withColumn("query", F.monotonically_increasing_id())
     asked, totals = materialize_with(asked, size=size)
     n_query_blocks = max(ceil((totals["size"] or 0) / block_components), 1)

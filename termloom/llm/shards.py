@@ -40,7 +40,7 @@ class Shards:
 
     @classmethod
     def adopt(cls, docs: DataFrame, n_shards: int) -> "Shards":
-        """Take each file of a Parquet table as a shard, going round if there are over ``n_shards``.
+        """Take each file of a Parquet table as a shard, starting over after ``n_shards``.
 
         Nothing is copied. Only a DataFrame that is not a plain table is stored first.
         """
