@@ -155,7 +155,8 @@ class SparseVectors:
             return (pa.record_batch(part) for batch in batches for part in work(batch, rows))
 
         def run_block(members: pa.Table, rows: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(run(members.to_batches(), in_order(rows)))
+            batches = members.drop_columns("block").to_batches()
+            return pa.Table.from_batches(run(batches, in_order(rows)))
 
         if model.fits:
             shared = self.spark.sparkContext.broadcast(in_order(model.table.toArrow()))
