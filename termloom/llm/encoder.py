@@ -1,80 +1,127 @@
 """Turn texts into token ids inside tasks, with a saved tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Iterator
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from termloom.functions.batches import list_offsets, to_lists
 from termloom.llm import words
 
-# A worker forgets the later half of its words when it knows more than this, or they take more room.
-KNOWN_WORDS, KNOWN_BYTES = 1_500_000, 64 << 20
-CALL_BYTES = 1 << 17
-PROBE = "  It's one\tshort,\r\nprobe:  été 2 "
+# A worker forgets the later half of its words when they take more room than this.
+KNOWN_BYTES = 96 << 20
+IDS = pa.list_(pa.uint32())
+# Latin and Cyrillic letters, and the marks that often follow a word.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x400, 0x482)])))
+MARKS = ".,;:!?"
+PROBE = "  It's One\tshort,\r\nprobe:  ÉTÉ 2 Größe? abcdefghijklmnopqrstuvwxyz "
 
 
 class Encoder:
     """Encodes texts without special tokens. The file is read here and sent to the executors.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. The ids are
-    the same, but a worker encodes each distinct word once, which is several times faster.
+    Set ``by_word`` for a tokenizer that drops white space, never looks across it, and prepares a
+    letter the same way in any word. The ids are the same, but a worker encodes each distinct word
+    once, which is several times faster.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, by_word: bool = False):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        tokenizer = _loaded(definition)
-        whole = tokenizer.encode(PROBE, add_special_tokens=False).ids
-        if by_word and whole != _encode_words(
-            tokenizer, pa.array(PROBE.split())
-        ).values.to_pylist():
+        trial = _Worker(definition)
+        if by_word and trial.by_word(pa.array([PROBE])) != trial.whole(pa.array([PROBE])):
             raise ValueError(f"{tokenizer_file} does not encode words independently")
-        self.n_ids, self._by_word = max(tokenizer.get_vocab().values()) + 1, by_word
+        self.n_ids, self._by_word = max(trial.tokenizer.get_vocab().values()) + 1, by_word
         # A worker keeps a broadcast value between tasks, and with it what is added to this one.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts, and where each text's ids start."""
         state = self._shared.value
-        if "tokenizer" not in state:
-            state["tokenizer"] = _loaded(state["definition"])
-            state["known"] = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        if not self._by_word:
-            encoded = (
-                state["tokenizer"].encode(t.as_py(), add_special_tokens=False) for t in texts
-            )
-            lists = pa.array((encoding.ids for encoding in encoded), pa.list_(pa.uint32()))
-            return lists.flatten().to_numpy(), list_offsets(lists)
-        (known, ids), (found, offsets) = state["known"], words.split_words(texts)
-        coded = pa.concat_arrays([known, found]).dictionary_encode()
-        fresh = _encode_words(state["tokenizer"], coded.dictionary[len(known) :])
-        ids = pa.concat_arrays([ids, fresh])
-        lists, known = ids.take(coded.indices[len(known) :]), coded.dictionary
-        while len(known) > KNOWN_WORDS or known.nbytes + ids.nbytes > KNOWN_BYTES:
-            known, ids = known[: len(known) // 2], ids[: len(known) // 2]
-        state["known"] = known, ids
-        return lists.flatten().to_numpy(), list_offsets(lists)[offsets]
-
-
-def _loaded(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encode_words(tokenizer: Tokenizer, distinct: pa.Array) -> pa.Array:
-    """Return a list of ids for each word."""
-
-    def parts() -> Iterator[pa.Array]:
-        yield pa.array([], pa.list_(pa.uint32()))
-        for start, end in words.chunk_bounds(distinct, CALL_BYTES):
-            some = distinct[start:end].to_pylist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            yield to_lists(words.offsets_of(sizes), np.array(encoding.ids, np.uint32))
-
-    return pa.concat_arrays(list(parts()))
+        if "worker" not in state:
+            state["worker"] = _Worker(state["definition"])
+        lists = state["worker"].by_word(texts) if self._by_word else state["worker"].whole(texts)
+        return lists.flatten().to_numpy(), list_offsets(lists)
+
+
+class _Worker:
+    """A process's tokenizer, and the words it has encoded with an index of their sorted hashes."""
+
+    def __init__(self, definition: str):
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._learn_simple_words()
+        # The empty word, which no text holds, ends the index so that every search lands on a row.
+        self._words, self._ids = pa.array([""]), pa.array([[]], IDS)
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def whole(self, texts: pa.Array) -> pa.Array:
+        """Encode each text by one call of the tokenizer."""
+        return pa.array((self._plainly(text.as_py()) for text in texts), IDS)
+
+    def by_word(self, texts: pa.Array) -> pa.Array:
+        """Encode the words that are new, and put the texts together from the words' ids."""
+        found, offsets = words.split_words(texts)
+        coded = found.dictionary_encode()
+        rows = self._rows_of(coded.dictionary)
+        lists = self._ids.take(rows).take(coded.indices)
+        while self._words.nbytes + self._ids.nbytes + 2 * self._hashes.nbytes > KNOWN_BYTES:
+            self._keep_first(len(self._words) // 2 + 1)
+        return to_lists(list_offsets(lists)[offsets], lists.flatten())
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        hashes = words.hash_strings(distinct)
+        order = hashes.argsort()
+        places, rows = self._hashes.searchsorted(hashes[order]), np.empty(len(order), np.int32)
+        rows[order] = self._rows[places]
+        is_new = np.asarray(pc.not_equal(self._words.take(rows), distinct))[order]
+        new, ids = order[is_new], self._encode_words(distinct.take(order[is_new]))
+        rows[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._rows = np.insert(self._rows, places[is_new], rows[new])
+        return rows
+
+    def _keep_first(self, n_words: int) -> None:
+        n_words = min(n_words, len(self._words) - 1)
+        self._words, self._ids = self._words[:n_words], self._ids[:n_words]
+        kept = self._rows < n_words
+        self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+    def _learn_simple_words(self) -> None:
+        """Ask the tokenizer how it spells each letter for its model, and what it splits off."""
+        tokenizer, self._spelling = self.tokenizer, {}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        could_hide_in_words = any(set(token) <= set(LETTERS + MARKS) for token in added)
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        for letter in LETTERS if tokenizer.pre_tokenizer and not could_hide_in_words else "":
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normalize(f"a{letter}a"))
+            if len(pieces) == 1 and (inner := re.fullmatch("a(.+)a", pieces[0][0])):
+                self._spelling[ord(letter)] = inner[1]
+        self._endings = {
+            mark: self._plainly(mark)
+            for mark in ["", *MARKS]
+            if self._plainly(f"a{mark}") == self._plainly("a") + self._plainly(mark)
+        }
+        letters = "".join(map(chr, self._spelling)) or r"^\s\S"
+        self._simple = re.compile(f"([{letters}]+)({'|'.join(map(re.escape, self._endings))})")
+
+    def _plainly(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, new: pa.Array) -> pa.Array:
+        """Give simple words straight to the model, and the others to the whole tokenizer."""
+        split = self.tokenizer.model.tokenize
+
+        def encode(word: str) -> list[int]:
+            if not (simple := self._simple.fullmatch(word)):
+                return self._plainly(word)
+            tokens = split(simple[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._endings[simple[2]]
+
+        return pa.array(map(encode, new.to_pylist()), IDS, size=len(new))

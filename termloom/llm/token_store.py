@@ -36,7 +36,7 @@ from termloom.sources.files import Files
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 MANIFEST = "manifest.json"
 PART_KEYS = 1 << 20
-ENCODING_BYTES = 4 << 20
+ENCODING_BYTES = 6 << 20
 # Documents that start within the same stretch of this many ids are fetched in one read.
 READ_IDS = 1 << 17
 

@@ -20,6 +20,7 @@ from tests.helpers import as_if_large, frame, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, prose
 
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "'s", "'", "Σ", "İ", "<|endoftext|>"]
+AWKWARD += [" Plain", "Été", "ß", *encoder.MARKS]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
@@ -49,11 +50,17 @@ def test_the_hash_is_minimal_perfect_and_small(n_keys):
 @given(st.lists(st.lists(st.text(max_size=4) | st.sampled_from(AWKWARD)).map("".join), min_size=1))
 def test_encoding_by_word_changes_no_id(by_word, plain_ids, texts):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(encoder, "KNOWN_WORDS", 20)
+        patch.setattr(encoder, "KNOWN_BYTES", 600)
         ids, offsets = by_word.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(plain_ids, texts))
 
 
+def test_every_letter_and_mark_takes_the_short_way_to_the_same_ids(by_word, plain_ids):
+    marks = ["", *encoder.MARKS]
+    text = " ".join(f"{c}{mark} {c}x{c}{c}{mark}" for c in encoder.LETTERS for mark in marks)
+    assert by_word.encode(pa.array([text]))[0].tolist() == plain_ids(text)
+
+
 def test_a_tokenizer_that_keeps_spaces_encodes_whole_texts(spark):
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces\nand a line"
     with pytest.raises(ValueError):
