@@ -1,10 +1,10 @@
 """Sort the suffixes of one shard, and find their common prefixes, in bounded memory.
 
 This is induced sorting (Nong, Zhang and Chan, 2009) in its priority-queue form, which induces
-common-prefix lengths along with the order (Bingmann, Fischer and Osipov, 2016). A suffix is *rising*
-if it is smaller than the next one, and a *valley* if it is rising and the one before is not. Once
-the valleys are sorted, one sweep up and one down through a queue sort all others. Valleys are sorted
-by naming the stretches between them, and recursing on the string of names.
+common-prefix lengths along with the order (Bingmann, Fischer and Osipov, 2016). A suffix is
+*rising* if it is smaller than the next one, and a *valley* if it is rising and the one before is
+not. Once the valleys are sorted, one sweep up and one down through a queue sort all others. Valleys
+are sorted by naming the stretches between them, and recursing on the string of names.
 
 The queues, the text and each level's arrays are files that are mapped into memory. The process
 itself holds a batch of tuples at a time, whatever the size of the shard.
@@ -46,17 +46,18 @@ class GrowingArray(NamedTuple):
 
 @dataclass(frozen=True)
 class Spill:
-    """Arrays of one task. Those longer than ``batch`` lie in files that have no name.
+    """Arrays of one task. Those beyond ``array_bytes`` lie in files that have no name.
 
     The files are in the executor's own spill folder and vanish with their arrays. No other task
     reads them, so a task that is lost simply starts again.
     """
 
-    batch: int = 1 << 18
+    batch: int = 1 << 15
+    array_bytes: int = 1 << 21
 
     def zeros(self, length: int, kind: np.dtype) -> np.ndarray:
         """Return a new array of zeros."""
-        if length <= self.batch:
+        if length * np.dtype(kind).itemsize <= self.array_bytes:
             return np.zeros(length, kind)
         with self._file() as file:
             return np.asarray(np.memmap(file, kind, "w+", shape=length))

@@ -3,10 +3,11 @@
 Suffix arrays of arbitrary shards would miss repeats between them, so shards go by content. Each
 window of ``length`` bytes has an *anchor*, its substring with the least hash (a minimizer; Roberts
 et al., 2004). Consecutive windows with one anchor form a *piece*. Equal windows have equal anchors,
-so dealing pieces to shards by anchor loses no repeat. Three exact savings keep the shards small:
+so dealing pieces to shards by anchor loses no repeat. Four exact savings keep the shards small:
 
 - A piece whose anchor occurs once in the corpus holds no repeat, and its bytes never move.
 - Equal pieces are sorted once and counted.
+- Neighboring anchors tend to get the same shard, where overlapping pieces are joined up again.
 - An anchor with very many different pieces is divided by longer anchors.
 
 Each shard is then suffix-sorted by external induced sorting, and neighbors with a common prefix of
@@ -23,17 +24,20 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.batches import list_offsets
 from termloom.llm import words
 from termloom.llm.induced_sorting import Spill, sort_suffixes
 from termloom.llm.rows import text_digest, whole_text
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import materialize_as_table, materialize_with
+from termloom.scaling.workspace import materialize_as_table
 
 # Anchors are found for this many windows at a time; their places fit below the bits that rank them.
 STRETCH = 1 << 16
 PLACE_MASK = np.uint64((1 << 24) - 1)
 # Periodic text has one anchor throughout, so its pieces are cut at this many windows.
 PIECE_WINDOWS = 512
+# Anchors that first occur within the same this many lengths of a text go to one shard.
+PAGE_LENGTHS = 16
 # Each division of a crowded anchor leaves a window this many times fewer substrings to choose from.
 NARROWING = 16
 DIGEST_BYTES = 16
@@ -44,12 +48,12 @@ SPANS = "digest binary, start bigint, end bigint"
 class RepeatFinder:
     """Finds the bytes that lie in a string of ``length`` bytes which also starts somewhere else.
 
-    Shards hold about ``shard_bytes``, and an anchor at most ``anchor_bytes`` of them. Neither
+    A shard gets pieces of about ``shard_bytes``, at most ``anchor_bytes`` from one anchor. Neither
     changes the result, and a shard need not fit in memory.
     """
 
     length: int = 400
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = 8 << 20
     anchor_bytes: int = 128 << 10
     spill: Spill = Spill()
 
@@ -71,7 +75,7 @@ class RepeatFinder:
         found = self._repeats(texts.drop("doc_id"), self.length - self.length // 4)
         spans = F.coalesce("spans", F.array().cast("array<struct<start: bigint, end: bigint>>"))
         return (
-            Lookup(_merged(found), "digest")
+            Lookup(_merged(found.distinct()), "digest")
             .join(texts, "left")
             .select(
                 "doc_id",
@@ -91,43 +95,50 @@ class RepeatFinder:
         sample = F.min(F.struct("digest", "start", "end")).alias("sample")
         distinct = shared.groupBy("anchor", "piece").agg(F.count("*").alias("n_copies"), sample)
         distinct = materialize_as_table(distinct.select("anchor", "piece", "n_copies", "sample.*"))
-        size = F.col("end") - F.col("start")
-        copied = distinct.where(F.col("n_copies") > 1).select("piece", F.lit(0).cast("long"), size)
-        found = copied.union(self._repeats_between(distinct, texts, n_choices))
-        found = materialize_as_table(found.toDF("piece", "first", "last"))
-        ends = F.col("start") + F.col("first"), F.col("start") + F.col("last")
-        return shared.join(found, "piece").select("digest", *ends).toDF("digest", "start", "end")
+        copied = distinct.where(F.col("n_copies") > 1).select("piece")
+        whole = shared.join(copied, "piece", "left_semi").select("digest", "start", "end")
+        return whole.union(self._repeats_between(distinct, texts, n_choices))
 
     def _repeats_between(self, pieces: DataFrame, texts: DataFrame, n_choices: int) -> DataFrame:
-        """Sort the distinct pieces of each anchor, unless all of them are repeated whole."""
-        loads = pieces.groupBy("anchor").agg(
-            F.sum(F.col("end") - F.col("start")).alias("load"), F.min("n_copies").alias("least")
+        """Compare the distinct pieces of each anchor, unless all of them are repeated whole.
+
+        An anchor's ``home`` is the page of text where it first occurs, so neighbors share it.
+        """
+        page = F.shiftright(F.xxhash64("digest"), 1) + F.floor(
+            F.col("start") / (PAGE_LENGTHS * self.length)
         )
-        loads = materialize_as_table(loads.where(F.col("least") == 1))
-        crowded = ((F.col("load") > self.anchor_bytes) & F.lit(n_choices > 1)).alias("crowded")
-        cuts = F.collect_list(F.struct("start", "end", "piece", "anchor", crowded)).alias("cuts")
-        wanted = Lookup(pieces.join(loads, "anchor").groupBy("digest").agg(cuts), "digest")
-        schema = "digest binary, anchor bigint, crowded boolean, text binary"
-        contents, totals = materialize_with(
-            wanted.join(texts).mapInArrow(_extract, schema).dropDuplicates(["digest"]),
-            n_bytes=F.sum(F.octet_length("text")),
-            n_crowded=F.count_if("crowded"),
+        anchors = pieces.groupBy("anchor").agg(
+            F.sum(F.col("end") - F.col("start")).alias("load"),
+            F.min("n_copies").alias("least_copies"),
+            F.min(page).alias("home"),
         )
-        n_shards = max(ceil((totals["n_bytes"] or 0) / self.shard_bytes), 1)
-        shards = contents.where(~F.col("crowded")).repartition(n_shards, "anchor")
+        anchors = materialize_as_table(anchors.where(F.col("least_copies") == 1))
+        crowded = (F.col("load") > self.anchor_bytes) & F.lit(n_choices > 1)
+        loads = dict(anchors.groupBy(crowded).agg(F.sum("load")).collect())
+        n_shards = max(ceil(loads.get(False, 0) / self.shard_bytes), 1)
+        shard = F.when(~crowded, F.pmod(F.hash("home"), F.lit(n_shards))).alias("shard")
+        dealt = pieces.join(anchors, "anchor").select("digest", "start", "end", shard)
+        wanted = Lookup(_merged(dealt, "shard"), "digest").join(texts)
+        schema = "source binary, origin bigint, shard int, text binary"
+        contents = wanted.mapInArrow(_extract, schema).dropDuplicates(["source", "origin", "shard"])
+        name = F.unhex(F.md5(F.concat_ws(" ", F.hex("source"), "origin", "shard")))
+        contents = materialize_as_table(contents.withColumn("digest", name))
+        shards = contents.dropna(subset="shard").repartitionById(n_shards, "shard")
         found = shards.select("digest", "text").mapInArrow(self._sort_shard, SPANS)
-        if not totals["n_crowded"]:
-            return found
-        divided = contents.where("crowded").select("digest", "text")
-        return found.union(self._repeats(divided, max(n_choices // NARROWING, 1)))
+        if True in loads:
+            divided = contents.where(F.isnull("shard")).select("digest", "text")
+            found = found.union(self._repeats(divided, max(n_choices // NARROWING, 1)))
+        placed = materialize_as_table(found).join(contents, "digest")
+        return placed.selectExpr(
+            "source AS digest", "origin + start AS start", "origin + end AS end"
+        )
 
     def _cut(self, batches: words.Batches, n_choices: int) -> Iterator[pa.RecordBatch]:
         """Describe the pieces of texts, with each one's anchor and a digest of its bytes."""
         anchors = _Anchors(self.length, n_choices)
         for chunk in words.in_chunks(batches):
             data, offsets = words.raw_bytes(chunk["text"])
-            for origin in range(0, len(data) - self.length + 1, STRETCH):
-                stretch = data[origin : origin + STRETCH + self.length - 1]
+            for origin, stretch in _stretches(data, offsets, self.length):
                 rows, starts, ends, keys, counts = anchors.pieces(stretch, offsets - origin)
                 view, shift = memoryview(stretch), origin - offsets[rows]
                 bounds = zip(starts.tolist(), ends.tolist())
@@ -220,31 +231,41 @@ class _Anchors:
         return rows, starts, stops + self.length - 1, keys[first], moves.searchsorted(stops) - first
 
 
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple]:
+    """Cover all windows with stretches, such that a text is divided alike wherever it lies."""
+    origin = 0
+    while origin + length <= len(data):
+        last_start = offsets[offsets.searchsorted(origin + STRETCH, "right") - 1]
+        end = last_start if last_start > origin else origin + STRETCH
+        yield origin, data[origin : end + length - 1]
+        origin = end
+
+
 def _extract(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-    """Give each of a text's ``cuts`` a row with its bytes."""
+    """Give each of a text's ``spans`` a row with its bytes."""
     for chunk in words.in_chunks(batches):
         data, offsets = words.raw_bytes(chunk["text"])
-        starts, ends, pieces, anchors, crowded = chunk["cuts"].flatten().flatten()
-        origins = np.repeat(offsets[:-1], chunk["cuts"].value_lengths().to_numpy())
-        bounds = zip(origins + starts.to_numpy(), origins + ends.to_numpy())
+        starts, ends, shards = chunk["spans"].flatten().flatten()
+        rows = words.owners(list_offsets(chunk["spans"]))
+        bounds = zip(offsets[rows] + starts.to_numpy(), offsets[rows] + ends.to_numpy())
         texts = pa.array([data[start:end].tobytes() for start, end in bounds], pa.binary())
         yield pa.record_batch(
-            {"digest": pieces, "anchor": anchors, "crowded": crowded, "text": texts}
+            {"source": chunk["digest"].take(rows), "origin": starts, "shard": shards, "text": texts}
         )
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """List each distinct text's maximal runs in order. Copies of a text are folded first."""
-    in_order = Window.partitionBy("digest").orderBy("start", "end")
+def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
+    """List each distinct text's maximal runs in order, keeping different ``kinds`` apart."""
+    in_order = Window.partitionBy("digest", *kinds).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.distinct()
+        spans.repartition("digest")
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy("digest", "run")
+        .groupBy("digest", *kinds, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end", *kinds))).alias("spans"))
     )
 
 

@@ -16,7 +16,7 @@ from termloom.llm.repeated_spans import RepeatFinder
 from tests.helpers import as_if_large, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, edited, prose
 
-FEW_SYMBOLS = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
+TEXTS = st.binary(max_size=60) | st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
 
 
 def by_all_windows(texts, length):
@@ -34,10 +34,10 @@ def by_all_windows(texts, length):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.binary(max_size=60) | FEW_SYMBOLS, st.integers(1, 4), st.integers(1, 300), st.integers(2, 400))
+@given(TEXTS, st.integers(1, 4), st.integers(1, 300), st.integers(2, 400))
 def test_order_and_common_prefixes_match_plain_sorting(unit, n_repeats, cap, batch):
     text = unit * n_repeats
-    found = sort_suffixes([np.frombuffer(text, np.uint8)], cap, Spill(batch))
+    found = sort_suffixes([np.frombuffer(text, np.uint8)], cap, Spill(batch, array_bytes=batch))
     suffixes = sorted(text[i:] for i in range(len(text)))
     assert [text[i:] for i in found.positions] == suffixes
     common = [len(os.path.commonprefix(pair)) for pair in zip([b"", *suffixes], suffixes)]
@@ -47,7 +47,7 @@ def test_order_and_common_prefixes_match_plain_sorting(unit, n_repeats, cap, bat
 def test_a_shard_is_sorted_in_less_memory_than_its_text_takes():
     text = np.frombuffer(prose(0, 40).encode() * 8000, np.uint8)
     tracemalloc.start()
-    found = sort_suffixes([text], 50, Spill(batch=4096))
+    found = sort_suffixes([text], 50, Spill(batch=4096, array_bytes=4096))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < len(text) < found.positions.nbytes
@@ -57,14 +57,17 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text_takes():
 
 @pytest.mark.parametrize(
     "finder",
-    [RepeatFinder(1), RepeatFinder(40, shard_bytes=5000, anchor_bytes=500, spill=Spill(300))],
+    [RepeatFinder(1), RepeatFinder(40, shard_bytes=5000, anchor_bytes=500, spill=Spill(300, 300))],
     ids=["single_bytes", "crowded_and_spilled"],
 )
 def test_removed_bytes_match_counting_all_windows(spark, finder):
     passage, twice, long = prose(1, 30), prose(2, 12), prose(3, 30_000)
     texts = [f"{prose(10 + i, 9)} {passage} {prose(100 + i, 9)}" for i in range(40)]
-    texts += [f"{twice} - {twice}", "a" * 41, "b" * 40, "xyz" * 2000, "é" * 30 + "è", "é" * 19 + "ê"]
+    texts += [
+        f"{twice} - {twice}", "a" * 41, "b" * 40, "xyz" * 2000, "é" * 30 + "è", "é" * 19 + "ê"
+    ]
     texts += [long, edited(long[60_000:70_000], range(0, 2000, 11)), *BLANK_TEXTS]
+    texts += [prose(7, 15_000)] * 2
     split = prose(4, 12)[:50]
     texts += [split[:25], split[25:], split, f"<{'q' * 20}{'r' * 19}>", f"[{'q' * 20}{'r' * 19}]"]
     rows = [*enumerate(texts), (None, prose(5, 20)), (900, prose(6, 20)), (900, prose(6, 20))]
