@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.words import chunk_bounds
-from termloom.scaling.workspace import measure
+from termloom.scaling.workspace import WORD_BYTES, materialize_as_table
 
 
 class Features(NamedTuple):
@@ -71,27 +71,31 @@ class Ftrl:
     ) -> np.ndarray:
         """Return the weights for ``Features.logits``; without examples they are all 0.
 
-        ``examples`` has ``text`` and ``target``, the weight of the example for each class.
+        ``examples`` has ``text`` and ``target``, the weight of the example for each class. It is
+        read twice. Each shard is then stored as one row, so that no pass shuffles the texts.
         """
         state = np.zeros((2, n_classes, n_features + 1))
-        size = measure(
-            examples.select("text", "target", F.xxhash64("text", "target").alias("turn"))
-        )
-        n_shards = ceil(size.n_bytes / self.shard_bytes)
-        shards = size.table.withColumn("shard", F.pmod("turn", F.lit(n_shards))).groupBy("shard")
-        for _ in range(self.passes if n_shards else 0):
+        size = F.octet_length("text") + F.lit(WORD_BYTES * (n_classes + 2))
+        n_shards = ceil((examples.agg(F.sum(size)).first()[0] or 0) / self.shard_bytes)
+        if not n_shards:
+            return self.weights(*state).astype(np.float32)
+        turn = F.xxhash64("text", "target").alias("turn")
+        members = F.sort_array(F.collect_list(F.struct(turn, "text", "target"))).alias("members")
+        dealt = examples.select("text", "target", F.pmod(turn, n_shards).cast("int").alias("shard"))
+        packed = dealt.repartitionById(n_shards, "shard").groupBy("shard").agg(members)
+        shards = materialize_as_table(packed)
+        for _ in range(self.passes):
             train = self._trainer(state.copy(), featurize)
-            changes = shards.applyInArrow(train, "cell bigint, z double, n double")
+            changes = shards.mapInArrow(train, "cell bigint, z double, n double")
             total = changes.groupBy("cell").agg(F.sum("z"), F.sum("n")).toArrow()
             cells, *sums = (column.to_numpy() for column in total.columns)
             state.reshape(2, -1)[:, cells] += np.array(sums) / n_shards
         return self.weights(*state).astype(np.float32)
 
-    def _trainer(self, start: np.ndarray, featurize: Featurizer) -> Callable[[pa.Table], pa.Table]:
-        def train(shard: pa.Table) -> pa.Table:
-            shard, state = shard.sort_by("turn"), start.copy()
-            texts = shard["text"].combine_chunks()
-            targets = shard["target"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+    def _trainer(self, start: np.ndarray, featurize: Featurizer) -> Callable:
+        def train(members: pa.StructArray) -> pa.RecordBatch:
+            (_, texts, targets), state = members.flatten(), start.copy()
+            targets = targets.flatten().to_numpy().reshape(len(texts), -1)
             batches = [
                 (featurize(texts[first:last]), targets[first:last])
                 for begin, end in chunk_bounds(texts)
@@ -102,9 +106,9 @@ class Ftrl:
                 self.step(state, features, target)
             z, n = (state - start).reshape(2, -1)
             cells = np.flatnonzero(n)
-            return pa.table({"cell": cells, "z": z[cells], "n": n[cells]})
+            return pa.record_batch({"cell": cells, "z": z[cells], "n": n[cells]})
 
-        return train
+        return lambda batches: (train(row.values) for batch in batches for row in batch["members"])
 
     def step(self, state: np.ndarray, features: Features, targets: np.ndarray) -> None:
         """Learn from one batch. ``state`` holds the adjusted gradient sums, then their squares."""

@@ -19,7 +19,7 @@ from termloom.llm import words
 from termloom.llm.ftrl import Features, Ftrl, softmax
 from termloom.llm.rows import draw, readable_text
 from termloom.llm.tallies import tally
-from termloom.scaling.workspace import materialize
+from termloom.scaling.workspace import materialize_as_table
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -123,7 +123,7 @@ class LanguageIdentifier:
         drawn = rows.select("text", label.alias("label")).where(
             draw("text") < shares[F.col("label")]
         )
-        sample = materialize(drawn.distinct())
+        sample = materialize_as_table(drawn.distinct())
         # A language with few examples cannot spare any.
         can_spare = F.lit([sizes[language] * CALIBRATION_SHARE >= 3 for language in languages])
         set_aside = can_spare[F.col("label")] & (draw("label", "text") < CALIBRATION_SHARE)
