@@ -1,7 +1,7 @@
 """Find benchmark items inside documents, with SimHash windows. Built-in Spark functions only.
 
 1. Items fall into size classes. Each document is read in overlapping windows of every class's size,
-   and each window gets a 64-bit SimHash of its words (Charikar, 2002).
+   and each window gets a 64-bit SimHash of its distinct words (Charikar, 2002).
 2. Every stretch of an item that has its class's size is indexed, so a copied item always lines up
    with a window. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most
    ``radius`` bits agree in a whole block, so an equality join finds them all (Norouzi et al.,
@@ -24,7 +24,7 @@ from termloom.scaling.workspace import broadcast_limit, materialize, materialize
 
 # Runs of letters and digits; scripts that are written without spaces give a word per character.
 WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9fff}]]+|[\x{3040}-\x{9fff}]"
-# Words per window. The sizes are odd, so that the vote on a fingerprint bit is never tied.
+# Words per window. The sizes are odd, so that a vote of that many has a majority.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
 FINGERPRINT_BITS = 64
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
@@ -188,8 +188,10 @@ def _with_simhash(windows: DataFrame, widest: int) -> DataFrame:
     small.
     """
     kept = [name for name in windows.columns if name != "hashes"]
-    table = windows.select(*kept, F.slice("hashes", F.col("start") + 1, "size").alias("voters"))
-    # A narrower window is filled up with votes that cancel in pairs.
+    # A word votes once, or a repeated "the" would give unrelated windows the same fingerprint.
+    voters = F.array_distinct(F.slice("hashes", F.col("start") + 1, "size"))
+    table = windows.select(*kept, voters.alias("voters"))
+    # Missing votes are made up by ones that cancel in pairs, and a tie gives 0.
     planes = [[F.coalesce(F.get("voters", i), F.lit(-(i % 2))) for i in range(widest)]]
     names = (f"_sum{i}" for i in count())
     while any(len(plane) > 1 for plane in planes):

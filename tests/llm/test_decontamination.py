@@ -14,7 +14,7 @@ from tests.llm.corpora import BLANK_TEXTS, documents, edited, prose
 ITEMS = "item_id bigint, text string"
 
 
-def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
+def test_fingerprints_are_the_majority_of_the_distinct_words(spark):
     texts = frame(spark, [(prose(0, 70).split(),)], "words array<string>")
     hashes = texts.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
     bits = np.unpackbits(np.array(hashes).view(np.uint8)).reshape(-1, 64)
@@ -22,7 +22,8 @@ def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
     found = tuples(windows, "size", "start", "simhash")
     assert {size for size, _, _ in found} == set(decontamination.WINDOW_SIZES)
     for size, start, simhash in found:
-        assert simhash == np.packbits(bits[start : start + size].mean(axis=0) > 0.5).view(np.int64)
+        votes = np.unique(bits[start : start + size], axis=0)
+        assert simhash == np.packbits(votes.mean(axis=0) > 0.5).view(np.int64)
 
 
 @pytest.mark.parametrize("radius, broadcast_bytes", [(0, 10**6), (7, 30_000)])
