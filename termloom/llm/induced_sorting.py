@@ -114,6 +114,10 @@ class SuffixQueue:
         self._tails[priorities] += sizes
         self._positions[places], self._common[places] = tuples
 
+    def n_before(self, priority: int) -> int:
+        """Count the tuples that are popped before the next one to be pushed with a priority."""
+        return int(self._tails[priority])
+
     def drain(self) -> Iterator[Suffixes]:
         """Pop batches in order. The caller may push, and may correct a batch's common prefixes."""
         head = size = 0
@@ -274,7 +278,7 @@ class _Sorter:
         if not rising:
             last = np.array([len(level.priorities) - 1])
             queue.push(*by_priority(last, 0)[1:], Suffixes(last, 0))
-        previous = -1
+        previous, n_induced = -1, 0
         for batch in queue.drain():
             positions = batch.positions.astype(np.int64)
             # A new priority means another first symbol or slope, so nothing was induced there.
@@ -286,19 +290,32 @@ class _Sorter:
             batch.common[seams] = 0 if naming else self._compare(level, before, positions[seams])
             previous = positions[-1]
 
+            # Position 0 induces nothing, so it stands in for those whose work was done ahead.
+            positions[: max(n_induced - minima.now, 0)] = 0
             # Neighbors of one priority share their first symbol, then what their successors share.
             chosen, distinct, runs = by_priority(positions - 1, rising)
             times = chosen + (minima.now + 1)
             since = np.empty_like(times)
             since[1:], since[runs[:-1]] = times[:-1], pushed_at[distinct]
             pushed_at[distinct] = times[runs[1:] - 1]
-            common, successors = minima.advance(batch.common, since, chosen), positions[chosen]
-            if not naming:
-                width = level.to_bytes(successors) - level.to_bytes(successors - 1)
-                common = np.minimum(common + width, self.cap)
-            queue.push(distinct, runs, Suffixes(successors - 1, common))
+            common, induced = minima.advance(batch.common, since, chosen), positions[chosen] - 1
+            width = 0 if naming else level.to_bytes(induced + 1) - level.to_bytes(induced)
+            is_wave = len(chosen) == len(positions) and len(distinct) == 1
+            if is_wave and queue.n_before(distinct[0]) == minima.now:
+                # In runs of one symbol each wave of suffixes induces a like one, so all go at once.
+                repeats = np.arange(self._repetitions(level, positions))[:, None]
+                induced, common = (induced - repeats).ravel(), common + repeats * width
+                n_induced = pushed_at[distinct] = minima.now + len(induced) - len(positions)
+            common = np.minimum(common + width, self.cap).ravel()
+            queue.push(distinct, np.append(runs[:-1], len(induced)), Suffixes(induced, common))
         return queue.turned()
 
+    def _repetitions(self, level: Level, positions: np.ndarray) -> int:
+        """Count how far back all positions keep their priority: up to a batch, and 1 at least."""
+        steps = np.arange(1, min(self.spill.batch // len(positions), positions.min(), 1024) + 1)
+        same = level.priorities[positions - steps[:, None]] == level.priorities[positions[0]]
+        return max(int(np.logical_and.accumulate(same.all(axis=1)).sum()), 1)
+
     def _compare(self, level: Level, one: np.ndarray, other: np.ndarray) -> np.ndarray:
         """Count the bytes that pairs of suffixes have in common by reading them."""
         one, other = level.to_bytes(one), level.to_bytes(other)

@@ -16,7 +16,10 @@ from termloom.llm.repeated_spans import RepeatFinder
 from tests.helpers import as_if_large, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, edited, prose
 
-TEXTS = st.binary(max_size=60) | st.lists(st.sampled_from(b"\x00ab\xff"), max_size=80).map(bytes)
+RUNS = st.builds(
+    bytes.__mul__, st.sampled_from([b"\0", b"a", b"b", b"ab", b"\xff"]), st.integers(1, 9)
+)
+TEXTS = st.binary(max_size=60) | st.lists(RUNS, max_size=30).map(b"".join)
 
 
 def by_all_windows(texts, length):
