@@ -36,7 +36,7 @@ STRETCH = 1 << 16
 PLACE_MASK = np.uint64((1 << 24) - 1)
 # Periodic text has one anchor throughout, so its pieces are cut at this many windows.
 PIECE_WINDOWS = 512
-# Anchors that first occur within the same this many lengths of a text go to one shard.
+# A page of text is this many windows long. Anchors that first occur on one page share a shard.
 PAGE_LENGTHS = 16
 # Each division of a crowded anchor leaves a window this many times fewer substrings to choose from.
 NARROWING = 16
@@ -104,9 +104,8 @@ class RepeatFinder:
 
         An anchor's ``home`` is the page of text where it first occurs, so neighbors share it.
         """
-        page = F.shiftright(F.xxhash64("digest"), 1) + F.floor(
-            F.col("start") / (PAGE_LENGTHS * self.length)
-        )
+        page_no = F.floor(F.col("start") / (PAGE_LENGTHS * self.length))
+        page = F.shiftright(F.xxhash64("digest"), 1) + page_no
         anchors = pieces.groupBy("anchor").agg(
             F.sum(F.col("end") - F.col("start")).alias("load"),
             F.min("n_copies").alias("least_copies"),
@@ -124,14 +123,15 @@ class RepeatFinder:
         name = F.unhex(F.md5(F.concat_ws(" ", F.hex("source"), "origin", "shard")))
         contents = materialize_as_table(contents.withColumn("digest", name))
         shards = contents.dropna(subset="shard").repartitionById(n_shards, "shard")
-        found = shards.select("digest", "text").mapInArrow(self._sort_shard, SPANS)
+        found = materialize_as_table(
+            shards.select("digest", "text").mapInArrow(self._sort_shard, SPANS)
+        )
         if True in loads:
             divided = contents.where(F.isnull("shard")).select("digest", "text")
-            found = found.union(self._repeats(divided, max(n_choices // NARROWING, 1)))
-        placed = materialize_as_table(found).join(contents, "digest")
-        return placed.selectExpr(
-            "source AS digest", "origin + start AS start", "origin + end AS end"
-        )
+            fragments = self._repeats(divided, max(n_choices // NARROWING, 1))
+            found = found.union(materialize_as_table(_runs(fragments)))
+        ends = ((F.col("origin") + F.col(name)).alias(name) for name in ("start", "end"))
+        return found.join(contents, "digest").select(F.col("source").alias("digest"), *ends)
 
     def _cut(self, batches: words.Batches, n_choices: int) -> Iterator[pa.RecordBatch]:
         """Describe the pieces of texts, with each one's anchor and a digest of its bytes."""
@@ -254,8 +254,8 @@ def _extract(batches: words.Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
-    """List each distinct text's maximal runs in order, keeping different ``kinds`` apart."""
+def _runs(spans: DataFrame, *kinds: str) -> DataFrame:
+    """Join up the spans of a text that touch or overlap, keeping different ``kinds`` apart."""
     in_order = Window.partitionBy("digest", *kinds).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -264,11 +264,16 @@ def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy("digest", *kinds, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("digest")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end", *kinds))).alias("spans"))
+        .drop("run")
     )
 
 
+def _merged(spans: DataFrame, *kinds: str) -> DataFrame:
+    """List each distinct text's maximal runs in order."""
+    listed = F.sort_array(F.collect_list(F.struct("start", "end", *kinds)))
+    return _runs(spans, *kinds).groupBy("digest").agg(listed.alias("spans"))
+
+
 def _without(text: Column, spans: Column) -> Column:
     """Cut sorted spans out of a text. Texts without spans are not sent to Python."""
 
