@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.batches import list_offsets
@@ -16,6 +16,7 @@ from termloom.functions.batches import list_offsets
 CHUNK_BYTES = 1 << 19
 # What a row counts for besides its text, so that a chunk of tiny texts is bounded too.
 ROW_BYTES = 256
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -60,6 +61,22 @@ def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts travel to Python in small batches, unless the session has chosen their size.
+
+    Spark's default suits short rows. With whole documents, the copies of one batch in the JVM and
+    in Python take hundreds of megabytes per core, none of which the heap size accounts for.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunk_bounds(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut texts into consecutive ranges of about ``n_bytes``; no text is divided."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(ROW_BYTES)
@@ -71,6 +88,7 @@ def in_chunks(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Recor
     for batch in batches:
         for start, end in chunk_bounds(batch["text"], n_bytes):
             yield batch[start:end]
+    release_memory()
 
 
 def in_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
@@ -83,6 +101,7 @@ def in_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     )
     for _, group in groupby(parts, itemgetter(0)):
         yield pa.concat_batches([part for _, part in group])
+    release_memory()
 
 
 def per_text(text: Column, compute: Callable[[pa.Array], pa.Array], kind: str) -> Column:
@@ -90,7 +109,9 @@ def per_text(text: Column, compute: Callable[[pa.Array], pa.Array], kind: str) -
 
     @F.arrow_udf(kind)
     def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[start:end]) for start, end in chunk_bounds(texts)])
+        parts = [compute(texts[start:end]) for start, end in chunk_bounds(texts)]
+        release_memory()
+        return pa.concat_arrays(parts)
 
     # The mark keeps Spark from repeating the call in every filter and field that reads it.
     return on_texts.asNondeterministic()(text)
