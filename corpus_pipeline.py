@@ -14,17 +14,20 @@ from termloom.llm.queries import N_SHARDS, read
 from termloom.llm.resharding import reshard
 from termloom.llm.shards import Shards
 from termloom.llm.toxicity import ToxicityModel
+from termloom.llm.words import bound_batches
 from termloom.scaling.workspace import materialize_as_table, new_folder, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty texts show no sign."""
+    bound_batches(spark)
     docs = spread(docs)
     return ToxicityModel.fit(docs, read(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Wordless texts form no groups."""
+    bound_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
@@ -38,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null source or language is a level like any other.
     """
+    bound_batches(spark)
     return Mixture.fit(docs).sample(docs)
 
 
