@@ -221,8 +221,20 @@ def _gram_cells(classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
     return cells
 
 
+def _gathered(batches: words.Batches, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into ones of about ``n_bytes``."""
+    held = []
+    for chunk in words.in_chunks(batches):
+        held.append(chunk)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _count_words(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in words.in_chunks(batches, COUNTING_BYTES):
+    for chunk in _gathered(batches, COUNTING_BYTES):
         found = words.split_words(pc.ascii_lower(chunk["text"]))[0].value_counts()
         yield pa.record_batch(found.flatten(), names=["word", "count"])
         yield pa.record_batch({"word": [END], "count": [len(chunk)]})
@@ -250,7 +262,7 @@ def _lexicon(vocabulary: DataFrame, n_common: int, n_single: int, least_count: i
 
 def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     def count_pairs(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in words.in_chunks(batches, 2 * COUNTING_BYTES):
+        for chunk in _gathered(batches, 2 * COUNTING_BYTES):
             parts = (lexicon.tokens(part["text"]).units for part in words.in_chunks([chunk]))
             units = np.concatenate([[0], *parts])
             pairs = np.sort(units[:-1] << 32 | units[1:])
