@@ -22,6 +22,7 @@ from termloom.scaling.workspace import (
     broadcast_limit,
     materialize,
     materialize_as_table,
+    materialize_in_buckets,
 )
 
 # A block has this many documents, or proportionally fewer for a model beyond the usual width.
@@ -263,9 +264,15 @@ class SparseVectors:
         return self._blocks(max(DOCUMENTS_PER_BLOCK >> (width // USUAL_WIDTH).bit_length(), 1))
 
     def _cut_into_blocks(self, n_documents: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """Cut the documents into blocks, list the terms that each needs, and rank those by use."""
+        """Cut the documents into blocks, list the terms that each needs, and rank those by use.
+
+        The blocks are stored in buckets, so a pass shuffles only the model's rows. Their numbers
+        are checkpointed before that, or a retried task could hand out different ones.
+        """
         block = F.expr(f"monotonically_increasing_id() div {n_documents}")
-        documents = materialize(self.table.withColumn("block", block))
+        numbered = materialize(self.table.withColumn("block", block))
+        n_buckets = max(numbered.rdd.getNumPartitions(), 1)
+        documents = materialize_in_buckets(numbered, "block", n_buckets)
         terms = documents.select("block", F.explode("term_ids").alias("term_id"))
         needs = materialize(terms.distinct())
         uses = needs.groupBy("term_id").count()
@@ -286,7 +293,9 @@ def apply_to_groups(
     schema: str,
 ) -> DataFrame:
     """Hand ``work`` both tables' rows for each value of ``key``; one may derive from the other."""
-    unrelated = right.withColumnRenamed(key, f"right_{key}").groupBy(f"right_{key}")
+    # Naming every column anew keeps Spark from taking it for its namesake on the left.
+    renamed = right.toDF(*(f"right_{key}" if name == key else name for name in right.columns))
+    unrelated = renamed.groupBy(f"right_{key}")
     return left.groupBy(key).cogroup(unrelated).applyInArrow(work, schema)
 
 

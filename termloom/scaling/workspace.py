@@ -64,6 +64,22 @@ def materialize_as_table(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def materialize_in_buckets(table: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Store ``table`` so that later joins and groupings on ``key`` need not shuffle it.
+
+    Spark learns of buckets only through the catalog. The entry made for that is dropped at once,
+    which leaves the files where they are.
+    """
+    spark, name = table.sparkSession, f"termloom_{uuid.uuid4().hex}"
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = table.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_with(table: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``table`` and take whole-table aggregates from the same pass."""
     observation = Observation()

@@ -74,6 +74,21 @@ def n_files_read(table):
     return sum(found.apply("numFiles").value() for found in metrics if found.contains("numFiles"))
 
 
+def n_rows_shuffled(table):
+    """Run a DataFrame, and count the rows that its own plan writes to shuffles."""
+
+    def below(node):
+        metrics, children = node.metrics(), node.children()
+        own = metrics.get("shuffleRecordsWritten")
+        inner = sum(below(children.apply(i)) for i in range(children.size()))
+        return inner + (own.get().value() if own.isDefined() else 0)
+
+    with settings(table.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = table.select("*")._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+    return below(plan)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""
