@@ -21,7 +21,7 @@ from termloom.learning.vectors import SparseVectors
 from termloom.operators import encoding, matrix
 from termloom.plans import clustering, modelling
 from termloom.scaling.workspace import materialize
-from tests.helpers import as_if_large, frame, tuples
+from tests.helpers import as_if_large, frame, n_rows_shuffled, tuples
 
 N_SUBJECTS, N_DOCUMENTS, TERMS_PER_SUBJECT = 4, 160, 15
 COMMON_TERMS = range(1000, 1005)
@@ -134,6 +134,26 @@ def test_saved_centroids_reproduce_their_assignments(spark, vectors, tmp_path):
     assert tuples(saved)[-1] == (99, [-1.0])
 
 
+def test_a_pass_with_a_large_model_leaves_the_documents_in_place(spark):
+    table = spark.range(0, 5000, 1, 2).selectExpr(
+        "id AS doc_id", "array(int(id % 7)) AS term_ids", "array(1d) AS weights"
+    )
+    rows = spark.range(7).selectExpr("id AS term_id", "array(double(id)) AS values")
+    with as_if_large(spark, broadcast_bytes=1):
+        scored = SparseVectors(table).describe(
+            TermMatrix.of_rows(rows, 1), lambda b: {"score": b.scores()[:, 0]}, "score double"
+        )
+        assert tuples(scored) == [(i, i % 7) for i in range(5000)]
+        assert n_rows_shuffled(scored) < 100
+
+
+def test_neighbors_are_the_same_when_only_the_most_wanted_rows_are_broadcast(spark, vectors):
+    expected = tuples(nearest_documents(vectors, n=3), "doc_id", "neighbor_rank", "neighbor_id")
+    with as_if_large(spark, broadcast_bytes=5000):
+        found = nearest_documents(vectors, n=3)
+        assert tuples(found, "doc_id", "neighbor_rank", "neighbor_id") == expected
+
+
 def test_copies_of_one_vector_are_not_split_and_are_each_others_neighbors(spark):
     copies = SparseVectors(frame(spark, [(i, [1, 5], [0.6, 0.8]) for i in range(600)], VECTORS))
     assert set(tuples(fit_kmeans(copies, [3]).assign(copies), "cluster_id")) == {(0,)}
