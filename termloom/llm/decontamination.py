@@ -3,9 +3,10 @@
 1. Items fall into size classes. Each document is read in overlapping windows of every class's size,
    and each window gets a 64-bit SimHash of its distinct words (Charikar, 2002).
 2. Every stretch of an item that has its class's size is indexed, so a copied item always lines up
-   with a window. Fingerprints are cut into ``radius + 1`` blocks. Two that differ in at most
-   ``radius`` bits agree in a whole block, so an equality join finds them all (Norouzi et al.,
-   2012).
+   with a window. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differ in at most
+   ``radius`` bits have a block that differs in at most one, so an equality join on blocks and their
+   one-bit variants finds them all (Norouzi et al., 2012). At the default radius the blocks have
+   16 bits, and a window meets about one in a thousand of the unrelated fingerprints.
 3. A hit tells where the item would lie in the document. That passage is compared with the item
    exactly, on word shingles that weigh the more, the fewer items share them.
 
@@ -18,7 +19,7 @@ from itertools import count, pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.rows import text_digest, whole_text, wrapped
+from termloom.llm.rows import long_array, text_digest, whole_text, wrapped
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.workspace import broadcast_limit, materialize, materialize_with, measure
 
@@ -139,31 +140,43 @@ def item_windows(items: DataFrame, widest: int) -> DataFrame:
 def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Pair windows with all item windows of their size whose fingerprints lie within ``radius``.
 
-    An index beyond the broadcast limit is sent in parts that keep to it, with a scan for each.
+    One side of the join also lists each block with any one bit flipped. The index does so if it can
+    then still be broadcast, and else the windows do. An index beyond the broadcast limit even so
+    is sent in parts that keep to it, with a scan for each. The pairs are the same in every case.
     """
-    bounds = [FINGERPRINT_BITS * block // (radius + 1) for block in range(radius + 2)]
-    masks = [_signed((1 << high) - (1 << low)) for low, high in pairwise(bounds)]
-
-    def blocks(size: str, simhash: str) -> Column:
-        bits = (F.col(simhash).bitwiseAND(mask) for mask in masks)
-        return F.array(*(F.xxhash64(size, F.lit(i), block) for i, block in enumerate(bits)))
-
-    keys = F.posexplode(blocks("item_size", "item_simhash")).alias("block", "item_key")
-    index = measure(indexed.select("*", keys))
-    probes = windows.withColumn("key", F.explode(blocks("size", "simhash")))
+    n_blocks = radius // 2 + 1
+    bounds = list(pairwise(FINGERPRINT_BITS * block // n_blocks for block in range(n_blocks + 1)))
+    masks = [_signed((1 << high) - (1 << low)) for low, high in bounds]
+    flips = [[0, *(_signed(1 << bit) for bit in range(*bits))] for bits in bounds]
+
+    def with_blocks(table: DataFrame, side: str) -> DataFrame:
+        bits = (F.col(f"{side}simhash").bitwiseAND(mask) for mask in masks)
+        keys = (F.xxhash64(f"{side}size", F.lit(i)).bitwiseXOR(own) for i, own in enumerate(bits))
+        return table.select("*", F.posexplode(F.array(*keys)).alias(f"{side}block", f"{side}key"))
+
+    def with_flips(table: DataFrame, side: str) -> DataFrame:
+        flip = F.explode(F.array(*map(long_array, flips))[F.col(f"{side}block")])
+        key = F.col(f"{side}key").bitwiseXOR(F.col("flip"))
+        return table.withColumn("flip", flip).withColumn(f"{side}key", key).drop("flip")
+
+    plain, probes = measure(with_blocks(indexed, "item_")), with_blocks(windows, "")
+    limit = max(broadcast_limit(windows.sparkSession), 1)
+    if plain.n_bytes * max(map(len, flips)) <= limit:
+        index = with_flips(plain.table, "item_")
+    else:
+        index, probes = plain.table, with_flips(probes, "")
     difference = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
-    agreeing = (F.when(difference.bitwiseAND(mask) == 0, i) for i, mask in enumerate(masks))
+    close = (F.when(F.bit_count(difference.bitwiseAND(m)) <= 1, i) for i, m in enumerate(masks))
     match = (
         (F.col("key") == F.col("item_key"))
         & (F.bit_count(difference) <= radius)
-        # A pair that agrees in several blocks is reported for the first of them only.
-        & (F.coalesce(*agreeing) >= F.col("block"))
+        # A pair that is close in several blocks is reported for the first of them only.
+        & (F.coalesce(*close) >= F.col("item_block"))
     )
-    limit = max(broadcast_limit(windows.sparkSession), 1)
-    n_parts = 1 if index.fits else 2 * index.n_bytes // limit + 1
+    n_parts = 1 if plain.fits else 2 * plain.n_bytes // limit + 1
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts))
-    parts = (probes.join(F.broadcast(index.table.where(part == i)), match) for i in range(n_parts))
-    return reduce(DataFrame.union, parts).drop("key", "item_key", "block")
+    parts = (probes.join(F.broadcast(index.where(part == i)), match) for i in range(n_parts))
+    return reduce(DataFrame.union, parts).drop("key", "item_key", "block", "item_block")
 
 
 def _size_class(words: str) -> Column:

@@ -26,7 +26,10 @@ def test_fingerprints_are_the_majority_of_the_distinct_words(spark):
         assert simhash == np.packbits(votes.mean(axis=0) > 0.5).view(np.int64)
 
 
-@pytest.mark.parametrize("radius, broadcast_bytes", [(0, 10**6), (7, 30_000)])
+@pytest.mark.parametrize(
+    "radius, broadcast_bytes",
+    [(0, 10**6), (1, 10**4), (4, 10**6), (7, 10**6), (7, 30_000), (7, 8_000), (8, 30_000)],
+)
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, broadcast_bytes):
     chance = random.Random(1)
     originals = [chance.getrandbits(64) for _ in range(60)]
@@ -46,6 +49,21 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, bro
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 1000], ids=["index", "windows"])
+def test_a_single_flipped_bit_is_found_wherever_it_lies(spark, broadcast_bytes):
+    # Two bits differ in each of three blocks, so only the fourth can bring the pair together.
+    flips = [1 << bit | sum(3 << 16 * i for i in range(4) if i != bit // 16) for bit in range(64)]
+    signed = np.array(flips, np.uint64).view(np.int64).tolist()
+    windows = [(i, size, ~bits) for i, bits in enumerate(signed) for size in (5, 7)]
+    with as_if_large(spark, broadcast_bytes):
+        hits = decontamination.near_windows(
+            frame(spark, windows, "start int, size int, simhash bigint"),
+            frame(spark, [(0, 0, 5, -1)], "item int, offset int, item_size int, item_simhash long"),
+            radius=7,
+        )
+        assert tuples(hits, "start", "size") == [(i, 5) for i in range(64)]
+
+
 def test_copies_of_any_length_are_found_at_any_place_and_odd_rows_are_clean(spark):
     items = {n: prose(n, n) for n in [*range(5, 70, 3), 400]}
     rows = [
