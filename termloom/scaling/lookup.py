@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from termloom.functions import batches
+from termloom.scaling.sieve import Sieve
 from termloom.scaling.workspace import broadcast_limit, materialize, materialize_as_table, measure
 
 # Only the routing of keys depends on this sample; every row is joined either way.
@@ -24,7 +25,8 @@ class Lookup:
 
     The table is computed once and measured. Within the broadcast limit it goes to every executor
     and the large side is never shuffled. Beyond it, only the entries of the commonest keys are
-    broadcast and the rest meet in a shuffle join, which then has no hot key left.
+    broadcast and the rest meet in a shuffle join, which then has no hot key left. Rows whose key
+    a Bloom filter rules out skip that shuffle, so joining findings to a corpus moves few documents.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -41,11 +43,9 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.key, how)
         sample = rows.select(self.key).sample(HOT_KEY_SAMPLE, seed=0)
         hot_keys, hot_entries = self._hot_part(sample)
-        routes = F.broadcast(hot_keys.table.toDF("hot_key"))
-        is_hot = F.col(self.key).eqNullSafe(F.col("hot_key"))
-        hot, cold = (rows.join(routes, is_hot, side) for side in ("left_semi", "left_anti"))
-        shuffled = cold.join(self.table.hint("merge"), self.key, how)
-        return hot_entries.join(hot, how).unionByName(shuffled)
+        staying, moving = self._divide(rows, hot_keys)
+        shuffled = moving.join(self.table.hint("merge"), self.key, how)
+        return hot_entries.join(staying, how).unionByName(shuffled)
 
     def join_pairs(self, pairs: DataFrame) -> DataFrame:
         """Join on columns ``KEY_a`` and ``KEY_b``, adding the table's others with each ending."""
@@ -93,6 +93,21 @@ class Lookup:
             .drop("_row", "_patches")
         )
 
+    def _divide(self, rows: DataFrame, hot_keys: "Lookup") -> list[DataFrame]:
+        """Return the rows whose key is hot or surely absent from the table, and the others."""
+        if rows.select(self.key).dtypes == self.table.select(self.key).dtypes and self._sieve:
+            marked = self._sieve.mark(rows, self.key, "_passes")
+        else:
+            marked = rows.withColumn("_passes", F.lit(True))
+        routes = F.broadcast(hot_keys.table.select(self.key, F.lit(True)).toDF("_hot_key", "_hot"))
+        marked = marked.join(routes, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+        moves = F.col("_passes") & F.isnull("_hot")
+        return [marked.where(side).drop("_passes", "_hot_key", "_hot") for side in (~moves, moves)]
+
+    @cached_property
+    def _sieve(self) -> Sieve | None:
+        return Sieve.of(self.size, self.key)
+
     def _hot_part(self, sample: DataFrame) -> tuple["Lookup", "Lookup"]:
         """Return the commonest keys of a sample and their entries, as many as can be broadcast."""
         level = F.floor(F.log2(F.count("*"))).alias("_level")

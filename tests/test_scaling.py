@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from termloom.functions.bags import stored_entries
 from termloom.scaling import ranking, workspace
 from termloom.scaling.lookup import Lookup
-from tests.helpers import as_if_large, frame, physical_plan, settings, tuples
+from termloom.scaling.sieve import Sieve
+from tests.helpers import as_if_large, frame, n_rows_shuffled, physical_plan, settings, tuples
 
 N_ROWS = 9000
 
@@ -46,6 +47,42 @@ def test_a_large_lookup_does_not_shuffle_the_hot_key(spark, skewed, side):
         assert largest_share(joined.where("key = 0")) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_shuffles_few_rows_without_a_partner(spark, how):
+    rows = spark.range(N_ROWS).selectExpr("unhex(md5(string(id))) AS key", "id")
+    found = rows.where("id % 20 = 0").withColumnRenamed("id", "value")
+    with as_if_large(spark, broadcast_bytes=3000):
+        lookup = Lookup(found, "key")
+        joined = lookup.join(rows, how)
+        assert not lookup.size.fits
+        assert tuples(joined) == tuples(rows.join(found, "key", how))
+        assert 0 < n_rows_shuffled(joined) < 0.12 * N_ROWS
+
+
+def test_a_large_lookup_joins_keys_of_another_width(spark, skewed, side):
+    narrow = skewed.withColumn("key", F.col("key").cast("int"))
+    with as_if_large(spark, broadcast_bytes=1000):
+        assert tuples(Lookup(side, "key").join(narrow)) == tuples(narrow.join(side, "key"))
+
+
+@pytest.mark.parametrize("broadcast_bytes, most_passing", [(400, 0.7), (3000, 0.06), (10**6, 0.01)])
+def test_a_sieve_keeps_to_the_limit_and_loses_no_key(spark, broadcast_bytes, most_passing):
+    with as_if_large(spark, broadcast_bytes):
+        sieve = Sieve.of(workspace.measure(spark.range(1000)), "id")
+        assert workspace.measure(sieve.words).fits
+    passing = sieve.mark(spark.range(21_000), "id", "passes").where("passes")
+    assert passing.where("id < 1000").count() == 1000
+    assert passing.where("id >= 1000").count() < most_passing * 20_000
+
+
+def test_bucketed_results_are_grouped_in_place_and_leave_the_catalog_as_it_was(spark, skewed):
+    before = spark.catalog.listTables()
+    stored = workspace.materialize_in_buckets(skewed, "key", 3)
+    assert spark.catalog.listTables() == before
+    assert tuples(stored) == tuples(skewed)
+    assert n_rows_shuffled(stored.groupBy("key").count()) == 0
+
+
 @pytest.mark.parametrize("keep_misses", [False, True])
 @pytest.mark.parametrize("broadcast_bytes", [1, 1000, 1_000_000], ids=["none", "hot", "all"])
 def test_translating_keeps_order_repeats_and_rows(spark, side, broadcast_bytes, keep_misses):
