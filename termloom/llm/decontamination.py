@@ -1,14 +1,15 @@
 """Find benchmark items inside documents, with SimHash windows. Built-in Spark functions only.
 
-1. Items fall into size classes. Each document is read in overlapping windows of every class's size,
-   and each window gets a 64-bit SimHash of its distinct words (Charikar, 2002).
-2. Every stretch of an item that has its class's size is indexed, so a copied item always lines up
-   with a window. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differ in at most
+1. A document is read in windows that start at every word and are no wider than a shingle, and each
+   window gets a 64-bit SimHash of its distinct words (Charikar, 2002).
+2. So many of an item's shingles are indexed that a passage without any of them cannot reach the
+   threshold (Chaudhuri et al., 2006). However a copy was edited, one of its windows is thus hit.
+   Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differ in at most
    ``radius`` bits have a block that differs in at most one, so an equality join on blocks and their
    one-bit variants finds them all (Norouzi et al., 2012). At the default radius the blocks have
    16 bits, and a window meets about one in a thousand of the unrelated fingerprints.
-3. A hit tells where the item would lie in the document. That passage is compared with the item
-   exactly, on word shingles that weigh the more, the fewer items share them.
+3. Every item-sized passage around a hit is compared with the item exactly, on word shingles that
+   weigh the more, the fewer items share them.
 
 Documents are never shuffled: the index is broadcast, and only the passages that were hit move.
 """
@@ -16,7 +17,7 @@ Documents are never shuffled: the index is broadcast, and only the passages that
 from functools import reduce
 from itertools import count, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.llm.rows import long_array, text_digest, whole_text, wrapped
@@ -42,8 +43,8 @@ def find_leaks(
     """Return ``(digest, item_id, similarity)`` for each distinct text and each item that it holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation are ignored. The
-    similarity is the share of the item's shingle weight that lies in one item-sized passage. A
-    verbatim copy is always found, and an edited one if a window stays within ``radius`` bits.
+    similarity is the greatest share of the item's shingle weight that lies in one item-sized
+    passage. Every text that reaches ``threshold`` is found; ``radius`` changes only the work done.
 
     Items with a null text or fewer than ``shingle_words`` words match nothing. Repeated items
     count once, and an item with a null id is reported with it.
@@ -54,22 +55,23 @@ def find_leaks(
         benchmark.select("item_id", words_of(whole_text()).alias("words"))
         .where(F.size("words") >= shingle_words)
         .distinct()
-        .withColumns({"item": F.monotonically_increasing_id(), "size": _size_class("words")}),
+        .withColumn("item", F.monotonically_increasing_id()),
         n_items=F.count("*"),
-        sizes=F.collect_set("size"),
     )
-    sizes = sorted(totals["sizes"]) or [1]
+    weights = Lookup(_weighted_shingles(items, totals["n_items"], shingle_words), "pair")
+    size = max(size for size in WINDOW_SIZES if size <= shingle_words)
     texts = docs.select(text_digest().alias("digest"), words_of(whole_text()).alias("words"))
-    hits = near_windows(document_windows(texts, sizes), item_windows(items, sizes[-1]), radius)
-    # A passage is a little longer than its item, to leave room for inserted words.
-    slack = F.shiftright("n_words", 3) + 1
-    first = F.greatest(F.col("start") - F.col("offset") - slack, F.lit(0))
-    words = F.slice("words", first + 1, F.col("n_words") + 2 * slack)
-    passages = materialize(
-        hits.select("digest", "item", first.alias("first"), words.alias("words"))
+    indexed = item_windows(weights.table, size, threshold)
+    hits = near_windows(document_windows(texts, [size]), indexed, radius)
+    # Neighboring hits share a stretch of three lengths, which has all passages that hold them.
+    start, length = F.col("start"), F.col("length")
+    first = F.greatest(start - start % length - length, F.lit(0))
+    words = F.slice("words", first + 1, 3 * length)
+    stretches = materialize(
+        hits.select("digest", "item", first.alias("first"), words.alias("words")).distinct()
     )
     return (
-        _similarities(passages, items, totals["n_items"], shingle_words)
+        _similarities(stretches, weights, shingle_words)
         .where(F.col("similarity") >= threshold)
         .groupBy("digest", "item_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -115,7 +117,7 @@ def words_of(text: Column) -> Column:
 def document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """Give each window of column ``words`` a row with its ``size``, ``start`` and ``simhash``."""
     last_start = F.size("words") - F.col("size")
-    starts = F.sequence(F.lit(0), last_start, F.shiftright("size", 2) + 1)
+    starts = F.sequence(F.lit(0), last_start)
     windows = (
         _hashed(texts)
         .withColumn("size", F.explode(F.lit(sizes)))
@@ -125,14 +127,20 @@ def document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     return _with_simhash(windows, max(sizes))
 
 
-def item_windows(items: DataFrame, widest: int) -> DataFrame:
-    """Return the fingerprint of every stretch of an item that has the size of the item's class."""
-    starts = F.sequence(F.lit(0), F.size("words") - F.col("size"))
-    return _with_simhash(_hashed(items).withColumn("start", F.explode(starts)), widest).select(
+def item_windows(shingles: DataFrame, size: int, threshold: float) -> DataFrame:
+    """Fingerprint each item's rarest shingles, until the others weigh less than ``threshold``."""
+    # Of equally heavy shingles, the longer ones are less likely to occur by chance.
+    order = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "offset")
+    needed = (
+        shingles.withColumn("share", F.sum("weight").over(order) / F.col("total"))
+        .where(F.col("share") >= threshold)
+        .withColumns({"words": F.split("shingle", " "), "start": F.lit(0), "size": F.lit(size)})
+    )
+    return _with_simhash(_hashed(needed), size).select(
         "item",
-        F.size("words").alias("n_words"),
+        "length",
+        "offset",
         F.col("size").alias("item_size"),
-        F.col("start").alias("offset"),
         F.col("simhash").alias("item_simhash"),
     )
 
@@ -179,12 +187,6 @@ def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     return reduce(DataFrame.union, parts).drop("key", "item_key", "block", "item_block")
 
 
-def _size_class(words: str) -> Column:
-    """Choose the widest window that a copy of the item covers, wherever the copy begins."""
-    fitting = (F.when(F.size(words) >= size + size // 4, size) for size in reversed(WINDOW_SIZES))
-    return F.coalesce(*fitting)
-
-
 def _hashed(table: DataFrame) -> DataFrame:
     return table.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
@@ -237,22 +239,42 @@ def _added(planes: list[list[Column]]) -> list[list[Column]]:
 
 def _shingles(words: str, n_words: int) -> Column:
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n_words + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, n_words)))
-    return F.array_distinct(shingles)
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, n_words)))
 
 
-def _similarities(passages: DataFrame, items: DataFrame, n_items: int, n_words: int) -> DataFrame:
-    """Give each passage the share of its item's shingle weight that it holds."""
-    shingle = F.explode(_shingles("words", n_words)).alias("shingle")
-    pair = F.concat_ws(" ", "item", "shingle").alias("pair")
-    held = items.select("item", "item_id", shingle)
+def _pair() -> Column:
+    return F.concat_ws(" ", "item", "shingle").alias("pair")
+
+
+def _weighted_shingles(items: DataFrame, n_items: int, n_words: int) -> DataFrame:
+    """List each item's distinct shingles with their weights, its total and its passages' length."""
+    # A passage is a little longer than its item, to leave room for inserted words.
+    length = F.size("words") + 2 * (F.shiftright(F.size("words"), 3) + 1)
+    shingles = F.posexplode(F.array_distinct(_shingles("words", n_words)))
+    held = items.select(
+        "item", "item_id", length.alias("length"), shingles.alias("offset", "shingle")
+    )
     weight = F.round(WEIGHT_UNIT * F.log1p(n_items / F.count("*"))).cast("long")
     weighted = held.join(held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
-    weights = Lookup(
-        weighted.join(totals, "item").select(pair, "item_id", "weight", "total"), "pair"
-    )
+    return weighted.join(totals, "item").select("*", _pair())
+
+
+def _similarities(stretches: DataFrame, weights: Lookup, n_words: int) -> DataFrame:
+    """Slide a passage along each stretch, giving its share of the item's weight at every change."""
     place = ["digest", "item", "first"]
-    found = weights.join(passages.distinct().select(*place, shingle).select(*place, pair))
-    share = F.sum("weight") / F.col("total")
-    return found.groupBy(*place, "item_id", "total").agg(share.alias("similarity"))
+    shingles = F.posexplode(_shingles("words", n_words)).alias("at", "shingle")
+    seen = stretches.select(*place, shingles).select("digest", "first", "at", _pair())
+    # A shingle counts once, for the passages in which this is its first occurrence.
+    at, weight = F.col("at"), F.col("weight")
+    previous = F.lag(at).over(Window.partitionBy(*place, "pair").orderBy(at))
+    enters = F.greatest(at + n_words - F.col("length"), previous + 1)
+    changes = F.stack(F.lit(2), "enters", weight, at + 1, -weight).alias("start", "change")
+    held = F.sum("change").over(Window.partitionBy(*place).orderBy("start"))
+    return (
+        weights.join(seen)
+        .repartition(*place)
+        .withColumn("enters", enters)
+        .select(*place, "item_id", "total", changes)
+        .select("digest", "item_id", (held / F.col("total")).alias("similarity"))
+    )

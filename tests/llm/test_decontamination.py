@@ -1,6 +1,7 @@
 """Benchmark items are found in documents, by built-in functions alone."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,6 +101,51 @@ def test_similarity_weighs_shingles_by_how_few_items_share_them(spark):
     assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where("doc_id = 2"))
 
 
+def best_shares(texts, items, n_words):
+    """Compare each text with each item, in every passage."""
+
+    def shingles(words):
+        return {tuple(words[i : i + n_words]) for i in range(len(words) - n_words + 1)}
+
+    held = {item_id: shingles(item.split()) for item_id, item in items.items()}
+    counts = Counter(shingle for own in held.values() for shingle in own)
+    weights = {shingle: round(1e6 * np.log1p(len(items) / n)) for shingle, n in counts.items()}
+    for words in map(str.split, texts):
+        shares, present = [0.0], shingles(words)
+        for item_id, own in held.items():
+            n = len(items[item_id].split())
+            for start in range(len(words) if own & present else 0):
+                shared = own & shingles(words[start : start + n + 2 * (n // 8 + 1)])
+                shares.append(sum(map(weights.get, shared)) / sum(map(weights.get, own)))
+        yield max(shares)
+
+
+@pytest.mark.parametrize("threshold, shingle_words", [(0.8, 5), (0.6, 2)])
+def test_edited_copies_are_found_exactly_if_they_are_similar(spark, threshold, shingle_words):
+    items, texts = {n: prose(n, n) for n in range(14, 75, 5)}, []
+    for n, item in items.items():
+        words = item.split()
+        for at in range(0, n, 3):
+            copies = [
+                *(edited(item, range(at, at + width)) for width in (1, 2, 3)),
+                *(" ".join([*words[:at], prose(at, width), *words[at:]]) for width in (3, 14)),
+                " ".join(words[:at] + words[at + 2 :]),
+                " ".join(words[at:] + words[:at]),
+                " ".join(words[: at + 7] + words[at:]),
+            ]
+            texts += [f"{prose(-1, 3 * at)} {copy} {prose(-2, at % 7)}" for copy in copies]
+    found = flag_contaminated(
+        documents(spark, list(enumerate(texts))),
+        frame(spark, list(items.items()), ITEMS),
+        threshold=threshold,
+        shingle_words=shingle_words,
+    )
+    expected = [share * (share >= threshold) for share in best_shares(texts, items, shingle_words)]
+    rows = zip(tuples(found, "doc_id", "similarity"), expected, strict=True)
+    assert sum(similarity != share for (_, similarity), share in rows) == 0
+    assert 0 < expected.count(0) < len(expected)
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(
         spark, [(1, prose(1, 30))], ITEMS
