@@ -4,6 +4,7 @@ Spark sums the tokens of each combination of the three. Iterative proportional f
 Stephan, 1940) then finds one factor per source, language and topic whose products, cut off at 1,
 give every margin its target. Those are the probabilities with which documents are drawn. The draw
 is a hash of the document, so it is the same in every run, and documents are never shuffled.
+Combinations that are too many to gather are raked on the cluster, with the same result.
 """
 
 import logging
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from termloom.llm import topics
 from termloom.llm.rows import draw, wrapped
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import materialize_as_table
+from termloom.scaling.workspace import materialize_as_table, measure
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +35,10 @@ LOG_FACTOR_RANGE = 60.0
 class Flattened:
     """A target that follows the corpus: shares in proportion to tokens to the power ``exponent``.
 
-    No level is asked for more than it has. Levels below ``least_share`` of the tokens share one
-    target, which bounds the number of combinations.
+    Every level has its own target, however small it is, and none is asked for more than it has.
     """
 
     exponent: float
-    least_share: float = 0.002
 
 
 Target = Mapping[str, float] | Flattened
@@ -51,7 +50,7 @@ class Mixture:
     """Calibrated probabilities. ``miss`` is the greatest gap between a share and its target."""
 
     topic: Column | None
-    levels: dict[str, list[str]]
+    targets: Mapping[str, Target]
     probabilities: Lookup
     miss: float
 
@@ -73,24 +72,12 @@ class Mixture:
         if not 0 < token_share <= 1 or not set(targets) <= set(DIMENSIONS):
             raise ValueError(f"Need a share above 0 and up to 1, and targets among {DIMENSIONS}")
         tokens = F.sum("n_tokens").alias("n_tokens")
-        cells = materialize_as_table(_described(docs, topic).groupBy(*DIMENSIONS).agg(tokens))
-        total = cells.agg(tokens).first()[0] or 0
-        levels = {
-            name: _named_levels(cells, name, target, total) for name, target in targets.items()
-        }
-        pooled = cells.groupBy(_cell(levels).alias("cell")).agg(tokens).toArrow()
-        sizes = pooled["n_tokens"].to_numpy().astype(float)
-        codes = pooled["cell"].combine_chunks().flatten().to_numpy().reshape(-1, len(DIMENSIONS)).T
-        margins = [
-            (code, _wanted(targets[name], levels[name], code, sizes, total * token_share))
-            for name, code in zip(DIMENSIONS, codes)
-            if name in targets
-        ]
-        chances, miss = rake(sizes, margins, token_share)
+        cells = measure(_described(docs, topic).groupBy(_cell(targets).alias("cell")).agg(tokens))
+        calibrate = _calibrate_gathered if cells.fits else _calibrate_on_cluster
+        table, miss = calibrate(cells.table, targets, token_share)
         if miss > 1e-4:
             log.warning("The targets cannot all be met; a share is off by %.4f", miss)
-        table = pa.table({"cell": pooled["cell"], "probability": chances})
-        return cls(topic, levels, Lookup(docs.sparkSession.createDataFrame(table), "cell"), miss)
+        return cls(topic, targets, Lookup(table, "cell"), miss)
 
     def decide(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Return every row's ``doc_id``, levels, ``n_tokens``, ``probability`` and ``selected``.
@@ -106,12 +93,25 @@ class Mixture:
         return self._drawn(docs, seed).where("selected").select("row.*")
 
     def _drawn(self, docs: DataFrame, seed: int) -> DataFrame:
-        rows = _described(docs, self.topic).withColumn("cell", _cell(self.levels))
+        rows = _described(docs, self.topic).withColumn("cell", _cell(self.targets))
         rows = self.probabilities.join(rows, "left").fillna(0.0, ["probability"])
         luck = draw(F.lit(seed), "row.doc_id", "row.text")
         return rows.withColumn("selected", luck < F.col("probability"))
 
 
+@dataclass
+class _Progress:
+    """Follows the miss from sweep to sweep, until it is gone or has stalled."""
+
+    best: float = np.inf
+    n_idle: int = 0
+
+    def ends_with(self, miss: float) -> bool:
+        gained = miss < 0.99 * self.best
+        self.best, self.n_idle = (miss, 0) if gained else (self.best, self.n_idle + 1)
+        return miss <= TOLERANCE or self.n_idle > PATIENCE
+
+
 Margin = tuple[np.ndarray, np.ndarray]
 
 
@@ -121,17 +121,16 @@ def rake(sizes: np.ndarray, margins: list[Margin], start: float) -> tuple[np.nda
     A margin is each cell's level and each level's wanted tokens. Factors may exceed 1 while they
     are raked, but a cell never gives more than it has, so the other cells of its level make up.
     """
-    factors, best, n_idle = np.full(len(sizes), float(start)), np.inf, 0
+    factors, progress = np.full(len(sizes), float(start)), _Progress()
     limit = np.exp(LOG_FACTOR_RANGE)
 
     def reached(levels: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.bincount(levels, sizes * np.minimum(factors, 1), len(wanted))
 
     while True:
-        gaps = [np.abs(reached(*margin) - margin[1]).max() for margin in margins]
+        gaps = [np.abs(reached(*margin) - margin[1]).max(initial=0) for margin in margins]
         miss = max(gaps, default=0) / max(start * sizes.sum(), 1)
-        best, n_idle = (miss, 0) if miss < 0.99 * best else (best, n_idle + 1)
-        if miss <= TOLERANCE or n_idle > PATIENCE:
+        if progress.ends_with(miss):
             return np.minimum(factors, 1), float(miss)
         for levels, wanted in margins:
             current = reached(levels, wanted)
@@ -139,6 +138,53 @@ def rake(sizes: np.ndarray, margins: list[Margin], start: float) -> tuple[np.nda
             factors = np.minimum(factors * ratios[levels], limit)
 
 
+def _calibrate_gathered(
+    cells: DataFrame, targets: Mapping[str, Target], share: float
+) -> tuple[DataFrame, float]:
+    """Return each ``cell`` with its ``probability``, and the miss."""
+    gathered = cells.toArrow()
+    sizes, margins = gathered["n_tokens"].to_numpy().astype(float), []
+    for name, levels in zip(DIMENSIONS, gathered["cell"].combine_chunks().flatten()):
+        if name in targets:
+            coded = levels.dictionary_encode()
+            names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            wanted = _wanted(targets[name], names, codes, sizes, share * sizes.sum())
+            margins.append((codes, wanted))
+    chances, miss = rake(sizes, margins, share)
+    table = pa.table({"cell": gathered["cell"], "probability": chances})
+    return cells.sparkSession.createDataFrame(table), miss
+
+
+def _calibrate_on_cluster(
+    cells: DataFrame, targets: Mapping[str, Target], share: float
+) -> tuple[DataFrame, float]:
+    """Take the steps of ``rake`` as aggregations and joins, gathering only totals."""
+    cells = materialize_as_table(cells.withColumn("factor", F.lit(float(share))))
+    budget = share * cells.agg(F.sum("n_tokens")).first()[0]
+    names = [name for name in DIMENSIONS if name in targets]
+    wanted = {name: _wanted_table(targets[name], cells, name, budget) for name in names}
+    chance, progress = F.least("factor", F.lit(1.0)), _Progress()
+    reached = F.sum(F.col("n_tokens") * chance).alias("reached")
+    gap = F.max(F.abs(F.col("reached") - F.col("wanted")))
+    ratio = F.coalesce(F.try_divide("wanted", "reached"), F.lit(1.0))
+    factor = F.least(F.col("factor") * ratio, F.exp(F.lit(LOG_FACTOR_RANGE))).alias("factor")
+
+    def margin(name: str) -> DataFrame:
+        sums = cells.groupBy(F.col("cell")[name].alias("level")).agg(reached)
+        return sums.join(wanted[name], "level", "full").fillna(0.0)
+
+    while True:
+        gaps = [margin(name).agg(gap).first()[0] for name in names]
+        miss = max(gaps, default=0) / max(budget, 1)
+        if progress.ends_with(miss):
+            return cells.select("cell", chance.alias("probability")), miss
+        for name in names:
+            # With both sides stored, Spark can broadcast few levels and split a hot one among many.
+            levels = materialize_as_table(margin(name))
+            joined = cells.join(levels, F.col("cell")[name] == F.col("level"))
+            cells = materialize_as_table(joined.select("cell", "n_tokens", factor))
+
+
 def _described(docs: DataFrame, topic: Column | None) -> DataFrame:
     given = {"source": F.col("source"), "lang": F.col("lang"), "profile": topics.profile()}
     rows = wrapped(docs, **given, topic=F.lit(None) if topic is None else topic)
@@ -148,34 +194,32 @@ def _described(docs: DataFrame, topic: Column | None) -> DataFrame:
     return rows.select("row", *levels, "profile.n_tokens")
 
 
-def _level(dimension: str) -> Column:
-    return F.coalesce(dimension, F.lit(UNKNOWN))
+def _level(dimension: str, target: Target) -> Column:
+    """Name a row's level, which is ``OTHER`` if a mapping leaves it out."""
+    level = F.coalesce(dimension, F.lit(UNKNOWN))
+    if isinstance(target, Flattened):
+        return F.make_valid_utf8(level)
+    return F.when(level.isin(list(target)), level).otherwise(OTHER)
 
 
-def _named_levels(cells: DataFrame, dimension: str, target: Target, total: int) -> list[str]:
-    """List the levels that have a target of their own."""
-    if not isinstance(target, Flattened):
-        return sorted(set(target) - {OTHER})
-    sums = cells.groupBy(_level(dimension)).agg(F.sum("n_tokens").alias("n"))
-    return sorted(row[0] for row in sums.where(F.col("n") > target.least_share * total).collect())
+def _cell(targets: Mapping[str, Target]) -> Column:
+    return F.struct(*(_level(name, targets.get(name, {})).alias(name) for name in DIMENSIONS))
 
 
-def _cell(levels: Mapping[str, list[str]]) -> Column:
-    """Number a row's level in each dimension from 1; the pooled levels are 0."""
-    lists = (F.lit(levels.get(name, [])).cast("array<string>") for name in DIMENSIONS)
-    return F.array(*map(F.array_position, lists, map(_level, DIMENSIONS)))
+def _portions(target: Mapping[str, float], budget: float) -> dict[str, float]:
+    weights = np.array(list(target.values()), float)
+    if weights.min(initial=0) < 0 or not weights.sum() > 0:
+        raise ValueError(f"Weights must not be negative, nor all 0: {target}")
+    return dict(zip(target, (budget * weights / weights.sum()).tolist()))
 
 
 def _wanted(
     target: Target, names: list[str], levels: np.ndarray, sizes: np.ndarray, budget: float
 ) -> np.ndarray:
-    """Divide the budget among the pooled level and the named ones."""
+    """Divide the budget among the corpus's levels, followed by those that only the target has."""
     if not isinstance(target, Flattened):
-        weights = np.array([target.get(name, 0.0) for name in (OTHER, *names)], float)
-        if weights.min() < 0 or not weights.sum() > 0:
-            raise ValueError(f"Weights must not be negative, nor all 0: {target}")
-        return budget * weights / weights.sum()
-    available = np.bincount(levels, sizes, len(names) + 1).astype(float)
+        return np.array(list((dict.fromkeys(names, 0.0) | _portions(target, budget)).values()))
+    available = np.bincount(levels, sizes, len(names)).astype(float)
     weights, exhausted = available**target.exponent, available == 0
     while not exhausted.all():
         wanted = (budget - available[exhausted].sum()) * weights / weights[~exhausted].sum()
@@ -183,3 +227,21 @@ def _wanted(
             return np.where(exhausted, available, wanted)
         exhausted |= wanted > available
     return available
+
+
+def _wanted_table(target: Target, cells: DataFrame, dimension: str, budget: float) -> DataFrame:
+    """Divide the budget as ``_wanted`` does, into a table of ``level`` and ``wanted``."""
+    if not isinstance(target, Flattened):
+        portions = _portions(target, budget)
+        table = pa.table({"level": list(portions), "wanted": list(portions.values())})
+        return cells.sparkSession.createDataFrame(table)
+    levels = cells.where(F.col("n_tokens") > 0).groupBy(F.col("cell")[dimension].alias("level"))
+    levels = materialize_as_table(levels.agg(F.sum("n_tokens").alias("available")))
+    available, weight, scale = F.col("available"), F.pow("available", float(target.exponent)), 0.0
+    while True:
+        exhausted = scale * weight > available
+        left = budget - F.sum(F.when(exhausted, available).otherwise(0))
+        raised = levels.agg(F.try_divide(left, F.sum(F.when(~exhausted, weight)))).first()[0]
+        if raised is None or raised <= scale:
+            return levels.select("level", F.least(scale * weight, available).alias("wanted"))
+        scale = raised

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import queries, topics
-from termloom.llm.mixing import OTHER, UNKNOWN, Mixture, rake
-from tests.helpers import tuples
+from termloom.llm.mixing import OTHER, UNKNOWN, Flattened, Mixture, rake
+from termloom.scaling.workspace import BROADCAST_LIMIT_SETTING
+from tests.helpers import settings, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, prose
 
 ROWS, COLUMNS = np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])
@@ -70,6 +71,34 @@ def test_three_margins_are_met_with_a_hot_source_and_odd_rows(spark):
     assert tuples(mixture.sample(docs.repartition(3))) == tuples(chosen)
 
 
+def test_every_source_of_a_long_tail_has_its_own_target(spark):
+    rows = [(i, prose(i, 10), "en", f"site{i}" if i < 1000 else "hot") for i in range(1500)]
+    docs = documents(spark, rows)
+    found = tuples(Mixture.fit(docs).decide(docs), "doc_id", "probability")
+    scale = 0.6 * 15_000 / (1000 * 10**0.5 + 5000**0.5)
+    expected = [scale / 10**0.5] * 1000 + [scale / 5000**0.5] * 500
+    np.testing.assert_allclose([chance for _, chance in found], expected)
+
+
+def test_cells_too_many_to_gather_get_the_same_probabilities(spark):
+    sizes = {None: 1, "blank": 0, "hot": 200, **{f"site{i}": 1 + i % 9 for i in range(60)}}
+    rows = [
+        (prose(0, size * times), lang, source)
+        for source, size in sizes.items()
+        for lang, times in [("en", 3), ("de", 2), ("fr", 1)]
+    ]
+    docs = documents(spark, [(i, *row) for i, row in enumerate(rows)])
+    used_up = {"source": Flattened(0.5)}, 0.6
+    crossed = {"source": Flattened(0.5), "lang": {"en": 2, OTHER: 3}}, 0.1
+    for targets, share in (used_up, crossed):
+        expected = tuples(Mixture.fit(docs, targets, share).decide(docs), "doc_id", "probability")
+        with settings(spark, {BROADCAST_LIMIT_SETTING: 2000}):
+            mixture = Mixture.fit(docs, targets, share)
+            assert not mixture.probabilities.size.fits and mixture.miss < 1e-8
+            found = tuples(mixture.decide(docs), "doc_id", "probability")
+        np.testing.assert_allclose(found, expected)
+
+
 def test_topics_and_token_counts(spark):
     texts = ["The LICENSE, (copyright) price", "price license", None, prose(0, 200_000)]
     found = documents(spark, list(enumerate(texts))).select("doc_id", topics.profile())
