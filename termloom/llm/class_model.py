@@ -5,7 +5,7 @@
 Every word of the corpus has its own count, in a table that stays on the cluster. Frequent words are
 clustered one by one. The others have too few contexts for that, so they are clustered in groups
 with the same ending, which gives unseen words a class too. Tasks can therefore classify any word
-with a bounded table, and only the rare words of a text leave it to fetch their counts.
+with a table of the frequent ones, and only the rare words of a text leave it to fetch their counts.
 """
 
 from collections.abc import Iterator
@@ -100,24 +100,23 @@ class ClassModel:
         docs: DataFrame,
         n_classes: int = 64,
         order: int = 3,
-        single_words: int = 1 << 14,
+        single_words: int | None = None,
         least_count: int = 20,
         broadcast_words: int = 1 << 19,
         tolerance: float = 1e-3,
     ) -> "ClassModel":
         """Learn from all of column ``text``. Words lie between ASCII spaces; A to Z are lowered.
 
-        Up to ``single_words`` words that occur ``least_count`` times are clustered by themselves.
-        Up to ``broadcast_words`` counts are sent to every task, which changes only the plan.
+        Every word that occurs ``least_count`` times is clustered by itself, unless the caller
+        limits them to ``single_words``. Their counts are sent to every task, and further ones up
+        to ``broadcast_words`` in all, which changes only the plan.
         """
         if n_classes < 2 or order < 1 or n_classes**order > MOST_CELLS:
             raise ValueError(f"Need two classes or more, and at most {MOST_CELLS} class n-grams")
         texts = docs.select(whole_text().alias("text"))
         counted = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
         vocabulary = materialize_as_table(counted.agg(F.sum("count").alias("count")))
-        lexicon = _lexicon(
-            vocabulary, max(broadcast_words, single_words), single_words, least_count
-        )
+        lexicon = _lexicon(vocabulary, broadcast_words, single_words, least_count)
         n_units = 1 + lexicon.n_single + N_ENDINGS
         classes = exchange.cluster(_unit_bigrams(texts, lexicon), n_units, n_classes, tolerance)
 
@@ -240,8 +239,10 @@ def _count_words(batches: words.Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [END], "count": [len(chunk)]})
 
 
-def _lexicon(vocabulary: DataFrame, n_common: int, n_single: int, least_count: int) -> Lexicon:
-    """Gather the words above the lowest count that leaves at most ``n_common`` of them."""
+def _lexicon(
+    vocabulary: DataFrame, n_common: int, n_single: int | None, least_count: int
+) -> Lexicon:
+    """Gather the words that are clustered by themselves, and others up to ``n_common`` in all."""
     entries = vocabulary.where(F.col("word") != END)
     levels = entries.groupBy(F.floor(64 * F.log2("count"))).agg(F.max("count"), F.count("*"))
     tops, sizes = np.array(sorted(row[1:] for row in levels.collect()), np.int64).reshape(-1, 2).T
@@ -250,10 +251,12 @@ def _lexicon(vocabulary: DataFrame, n_common: int, n_single: int, least_count: i
         return int(tops[np.cumsum(sizes[::-1])[::-1] > n_words].max(initial=0))
 
     key = words.per_text(F.col("word"), lambda w: pa.array(words.hash_strings(w).view(int)), "long")
-    common = entries.where(F.col("count") > floor_for(n_common)).select("count", key.alias("key"))
+    single_floor = max(least_count - 1, 0 if n_single is None else floor_for(n_single))
+    floor = min(floor_for(n_common), single_floor)
+    common = entries.where(F.col("count") > floor).select("count", key.alias("key"))
     common = common.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
     counts, index = common["count"].to_numpy(), pd.Index(common["key"].to_numpy().view(np.uint64))
-    is_single = (counts > floor_for(n_single)) & (counts >= least_count)
+    is_single = counts > single_floor
     n_texts = vocabulary.where(F.col("word") == END).agg(F.sum("count")).first()[0]
     # A word that the index lacks has place -1, and so the count that is appended here.
     shared = vocabulary.sparkSession.sparkContext.broadcast((index, np.append(counts, 0)))

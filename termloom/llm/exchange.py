@@ -117,13 +117,16 @@ def _exchanged(
     """Let each block move its ``movable`` words one after the other, and gather the moves."""
 
     def exchange(batches: words.Batches) -> Iterator[pa.RecordBatch]:
+        # A copy for each block would cost the square of the number of words.
+        current = classes.copy()
         for members, offsets, others, follows, n in _unpacked(batches):
-            current, table = classes.copy(), counts.copy()
+            table = counts.copy()
             for word, (start, end) in zip(members, pairwise(offsets)):
                 if movable[word]:
                     _move(word, others[start:end], follows[start:end], n[start:end], current, table)
             moved = members[current[members] != classes[members]]
             yield pa.record_batch({"word": moved, "class": current[moved]})
+            current[moved] = classes[moved]
 
     moves, result = blocks.mapInArrow(exchange, "word int, class bigint").toArrow(), classes.copy()
     result[moves["word"].to_numpy()] = moves["class"].to_numpy()

@@ -76,6 +76,17 @@ def test_planted_classes_are_found_and_scores_follow_the_formula(spark):
     assert found[1][4] > found[1][3] > found[2][4]
 
 
+def test_every_frequent_word_of_a_large_vocabulary_is_placed_by_its_own_contexts(spark):
+    # All these made-up words end alike, so only their neighbors tell the two kinds apart.
+    frames = ["the {}ing runs ", "we {}ing it "]
+    rows = [(i, frames[i % 2].format(i) * 20) for i in range(17_000)]
+    model = ClassModel.fit(documents(spark, rows), n_classes=8, broadcast_words=100)
+    classes = dict(tuples(model.word_classes(), "word", "class"))
+    nouns, verbs = ({classes[f"{i}ing"] for i in range(kind, 17_000, 2)} for kind in (0, 1))
+    assert not nouns & verbs
+    assert model.lexicon.n_single == 17_004
+
+
 def test_empty_tables(spark):
     model = ClassModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
