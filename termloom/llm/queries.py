@@ -2,7 +2,7 @@
 
     documents    doc_id, text, lang, source
     benchmark    item_id, text
-    labels       doc_id, toxic
+    labels       doc_id, quality, toxic
     embeddings   vec_id, embedding
 
 Models are judged on a fifth of the documents, which ``held_out`` marks and whose labels they never
@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.llm.byte_pairs import BytePairCodec, packed
 from termloom.llm.class_model import ClassModel
 from termloom.llm.decontamination import flag_contaminated
 from termloom.llm.encoder import Encoder
+from termloom.llm.filter_audit import audit_filters, profile_texts
 from termloom.llm.language import LanguageIdentifier
 from termloom.llm.mixing import Mixture
 from termloom.llm.near_duplicates import group_near_duplicates
@@ -34,6 +36,7 @@ from termloom.sources.tables import table_path
 
 N_SHARDS = 24
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 1
+RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -136,3 +139,28 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each document whether it enters a sample with flatter shares than the corpus."""
     docs = spread(read(spark, data_dir, "documents"))
     return Mixture.fit(docs).decide(docs)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each language, what five quality filters remove at each step of every order."""
+    bound_batches(spark)
+    profiles = profile_texts(spread(read(spark, data_dir, "documents")))
+    return audit_filters(profiles, read(spark, data_dir, "labels"))
+
+
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as byte-pair ids, decode those again, and give digests of both.
+
+    The folder of the ranks defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    bound_batches(spark)
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE)
+    codec = BytePairCodec(spark, ranks)
+    return codec.encode(spread(read(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(packed("ids"), 256).alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )

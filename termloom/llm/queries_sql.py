@@ -57,3 +57,44 @@ SELECT
 FROM scores
 QUALIFY rank <= 5
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter
+), prefixes AS (
+    SELECT '' AS filter_order
+    UNION ALL SELECT filter_order || letter FROM prefixes, letters WHERE letter NOT IN filter_order
+), steps AS (
+    SELECT filter_order, instr(filter_order, letter)::INT AS step, letter
+    FROM prefixes, letters WHERE len(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic,
+        if(len(words) < 100, 'A', '')
+            || if(100 * len(list_distinct(words)) < 80 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * len(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed
+    FROM texts
+), counted AS (
+    SELECT part, filter_order, step, letter,
+        count(*) FILTER (step < removed_at) AS kept,
+        count(*) FILTER (step = removed_at) AS removed,
+        count(*) FILTER (step > removed_at AND letter IN failed) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (step = removed_at AND good) AS good_lost,
+        count(*) FILTER (step = removed_at AND is_toxic) AS toxic_lost
+    FROM (
+        SELECT *, instr(translate(filter_order, failed, '!!!!!') || '!', '!') AS removed_at
+        FROM judged, steps
+    )
+    GROUP BY ALL
+)
+SELECT * EXCLUDE letter, sum(removed) OVER (PARTITION BY part, letter)::BIGINT AS shapley
+FROM counted
+"""

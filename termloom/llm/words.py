@@ -77,9 +77,11 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
-def chunk_bounds(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+def chunk_bounds(
+    texts: pa.Array, n_bytes: int = CHUNK_BYTES, row_bytes: int = ROW_BYTES
+) -> Iterator[tuple[int, int]]:
     """Cut texts into consecutive ranges of about ``n_bytes``; no text is divided."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(ROW_BYTES)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + np.int64(row_bytes)
     return pairwise(run_offsets(offsets_of(sizes)[:-1] // n_bytes).tolist())
 
 
@@ -91,6 +93,18 @@ def in_chunks(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Recor
     release_memory()
 
 
+def gathered(batches: Batches, n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size that have a column ``text`` into ones of about ``n_bytes``."""
+    held = []
+    for chunk in in_chunks(batches):
+        held.append(chunk)
+        if sum(part.nbytes for part in held) >= n_bytes:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def in_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by the integer column ``key`` into one batch per value."""
     parts = (

@@ -11,7 +11,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row digest key score shard slot topic node component size position target cell label words"
-    " selected probability n_tokens _metadata"
+    " selected probability n_tokens _metadata part failed first good ids runs start period"
 ).split()
 SYLLABLES = "ba ko ri tu me sa lo ni pe du fa gi".split()
 # Texts that have no words, or just one.
@@ -38,8 +38,8 @@ def documents(spark, rows):
 
 
 def stated_result(data_dir, statement):
-    """Run a DuckDB statement over the documents and embeddings of a data folder."""
+    """Run a DuckDB statement over the documents, labels and embeddings of a data folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "labels", "embeddings"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
