@@ -1,6 +1,6 @@
 """The sparse document-term matrix: one row of ``(doc_id, cells)`` per document."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import length
@@ -16,7 +16,7 @@ from termloom.functions.stemming import stem_tokens
 from termloom.functions.text import is_stop_word
 from termloom.operators.vocabulary import MIN_DF, assign_ids, prune
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.ranking import Order, last_per_key, number_rows, number_within
+from termloom.scaling.ranking import Order, number_rows, number_within
 from termloom.scaling.workspace import materialize
 
 POSTINGS_PER_BLOCK = 1000
@@ -25,26 +25,22 @@ POSTINGS_PER_BLOCK = 1000
 def last_bags(bags: DataFrame) -> DataFrame:
     """Keep each document's last bag in reading order, and count the others as ``n_replaced``.
 
-    The ids are counted first, so that only the bags of repeated ones are shuffled.
+    The key columns alone tell which bags are replaced, and one join removes those while the bags
+    are read. Rows that share a place are copies, and one of them is kept.
     """
     stored = bags.select("doc_id", *_reading_order(bags), "pairs")
-    repeats = stored.groupBy("doc_id").count().where(F.col("count") > 1)
-    repeated = Lookup(repeats.select("doc_id"), "doc_id")
-    single = repeated.join(stored, "left_anti").withColumn("n_bags", F.lit(1))
-    last = last_per_key(
-        repeated.join(stored, "left_semi"), "doc_id", _reading_order(bags), "n_bags"
-    )
-    return single.unionByName(last).withColumn("n_replaced", F.col("n_bags") - 1).drop("n_bags")
+    repeated = _repeated_ids(stored)
+    last = repeated.join(stored, "left").where(_is_last(stored))
+    if repeated.size.totals["has_copies"]:
+        is_copied = F.col("is_copied").eqNullSafe(True)
+        last = last.where(~is_copied).unionByName(last.where(is_copied).dropDuplicates(["doc_id"]))
+    return last.select(*stored.columns, F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"))
 
 
 def mark_last_bags(bags: DataFrame) -> DataFrame:
     """Keep all bags, and tell as ``in_matrix`` which one is each document's last."""
-    place = F.struct(*_reading_order(bags))
-    lasts = bags.groupBy("doc_id").agg(F.max(place).alias("last"), F.count("*").alias("n_bags"))
-    marked = Lookup(lasts.where(F.col("n_bags") > 1), "doc_id").join(bags, "left")
-    return marked.select(
-        *bags.columns, F.coalesce(place == F.col("last"), F.lit(True)).alias("in_matrix")
-    )
+    marked = _repeated_ids(bags).join(bags, "left")
+    return marked.select(*bags.columns, _is_last(bags).alias("in_matrix"))
 
 
 def from_bags(bags: DataFrame) -> DataFrame:
@@ -171,3 +167,20 @@ def inverted_index(matrix: DataFrame, block_size: int = POSTINGS_PER_BLOCK) -> D
 
 def _reading_order(bags: DataFrame) -> list[str]:
     return [name for name in ("folder", "file_name", "row_no") if name in bags.columns]
+
+
+def _repeated_ids(bags: DataFrame) -> Lookup:
+    """Give each id with several bags its ``last`` place, and tell if several rows have that one."""
+    place, row = F.struct(*_reading_order(bags)), F.monotonically_increasing_id()
+    keys = bags.select("doc_id", place.alias("place"), row.alias("row"))
+    latest, earliest = (F.max(F.struct("place", (way * keys.row).alias("row"))) for way in (1, -1))
+    ids = keys.groupBy("doc_id").agg(
+        latest["place"].alias("last"),
+        (latest["row"] != -earliest["row"]).alias("is_copied"),
+        (F.count("*") - 1).alias("n_replaced"),
+    )
+    return Lookup(ids.where(F.col("n_replaced") > 0), "doc_id", has_copies=F.max("is_copied"))
+
+
+def _is_last(bags: DataFrame) -> Column:
+    return F.col("last").isNull() | (F.struct(*_reading_order(bags)) == F.col("last"))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
-from termloom.operators.matrix import column_frequencies, positive
+from termloom.functions.bags import positive_cells
+from termloom.operators.matrix import positive
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import rounded
-from termloom.scaling.workspace import materialize_with
 
 # Weights that agree to this many decimals are tied, whatever order they were summed in.
 TIE_DECIMALS = 9
@@ -38,10 +38,17 @@ class TfIdf:
 
 
 def fit_and_weigh(matrix: DataFrame) -> tuple[TfIdf, DataFrame]:
-    """Learn the weighting from the positive cells of ``matrix`` and apply it to them."""
-    stored, totals = materialize_with(positive(matrix), n_documents=F.count("*"))
-    weighting = TfIdf(totals["n_documents"], Lookup(column_frequencies(stored), "term_id"))
-    return weighting, weighting.weigh(stored)
+    """Learn the weighting from the positive cells of ``matrix`` and apply it to them.
+
+    The matrix is read once for each, and not copied; materialize one that is costly to compute.
+    """
+    # Every document also counts once for the null id, which so gives their number.
+    ids = F.array_append(positive_cells("cells")["term_id"], F.lit(None).cast("int"))
+    counts = matrix.select(F.explode_outer(ids).alias("term_id")).groupBy("term_id").count()
+    n_documents = F.coalesce(F.max("df"), F.lit(0))
+    frequencies = Lookup(counts.toDF("term_id", "df"), "term_id", n_documents=n_documents)
+    weighting = TfIdf(frequencies.size.totals["n_documents"], frequencies)
+    return weighting, weighting.weigh(positive(matrix))
 
 
 def unit_length(values: Column) -> Column:

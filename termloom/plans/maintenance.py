@@ -82,7 +82,7 @@ def measure_bag_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def compact_bags(bags: DataFrame, output: str) -> DataFrame:
     """Store only the last bag of each document, and return them with ``n_replaced``."""
-    last = materialize(matrix.last_bags(bags))
+    last = matrix.last_bags(bags)
     stores.write_table(last.drop("n_replaced"), output)
     return last
 

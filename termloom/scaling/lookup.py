@@ -29,9 +29,9 @@ class Lookup:
     a Bloom filter rules out skip that shuffle, so joining findings to a corpus moves few documents.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, **totals: Column):
         self.key = key
-        self.size = measure(table)
+        self.size = measure(table, **totals)
         self.table = self.size.table
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

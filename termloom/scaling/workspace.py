@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -89,11 +89,12 @@ def materialize_with(table: DataFrame, **totals: Column) -> tuple[DataFrame, dic
 
 @dataclass(frozen=True)
 class Measured:
-    """A materialized table with its counted, not estimated, size."""
+    """A materialized table with its counted, not estimated, size, and any further ``totals``."""
 
     table: DataFrame
     n_rows: int
     n_bytes: int
+    totals: Mapping[str, Any]
 
     @property
     def fits(self) -> bool:
@@ -101,11 +102,11 @@ class Measured:
         return self.n_bytes <= broadcast_limit(self.table.sparkSession)
 
 
-def measure(table: DataFrame) -> Measured:
-    """Materialize ``table``, counting its rows and bytes on the way."""
-    row_bytes = WORD_BYTES + _bytes_of(F.struct("*"), table.schema)
-    stored, totals = materialize_with(table, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-    return Measured(stored, totals["n_rows"], totals["n_bytes"] or 0)
+def measure(table: DataFrame, **totals: Column) -> Measured:
+    """Materialize ``table``, taking its rows, bytes and other ``totals`` on the way."""
+    n_bytes = F.sum(WORD_BYTES + _bytes_of(F.struct("*"), table.schema))
+    stored, found = materialize_with(table, n_rows=F.count("*"), n_bytes=n_bytes, **totals)
+    return Measured(stored, found["n_rows"], found["n_bytes"] or 0, found)
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

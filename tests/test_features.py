@@ -16,7 +16,15 @@ from termloom.operators.vocabulary import build_vocabulary
 from termloom.plans import featurize, maintenance
 from termloom.queries.features import word_pairs
 from termloom.sources import stores
-from tests.helpers import arrow_table, frame, physical_plan, stored_text, tuples
+from tests.helpers import (
+    arrow_table,
+    as_if_large,
+    frame,
+    n_rows_shuffled,
+    physical_plan,
+    stored_text,
+    tuples,
+)
 
 # "cat" and "dog" tie on documents, though "dog" occurs more often.
 PETS = [
@@ -100,10 +108,30 @@ def test_encoding_reads_each_text_once(spark, tmp_path):
     assert spark.read.parquet(stores.FeatureFolder(str(tmp_path)).rejected).count() == 1
 
 
-def test_only_the_bags_of_repeated_ids_are_shuffled(spark):
-    bags = frame(spark, [(1, "a", 0, [1, 1]), (1, "a", 1, []), (2, "a", 2, None)], "stored_bags")
-    single, repeated = physical_plan(matrix.last_bags(bags)).split("Exchange hashpartitioning")
-    assert "LeftAnti" in single and "LeftSemi" in repeated and "LeftAnti" not in repeated
+def test_the_matrix_reads_the_pairs_once_and_shuffles_none(spark, tmp_path):
+    rows = [(1, "a", 0, [1, 1]), (1, "a", 1, []), (2, "a", 2, None)]
+    bags = stores.write_table(frame(spark, rows, "stored_bags"), str(tmp_path / "bags"))
+    for loaded in (matrix.last_bags(bags), matrix.from_bags(bags)):
+        assert physical_plan(loaded).count("FileScan") == 1
+        assert n_rows_shuffled(loaded) == 0
+
+
+def test_beyond_the_broadcast_limit_few_bags_but_those_of_repeated_ids_are_shuffled(spark):
+    rows = [(i % 2000, "a", i, [i, 1]) for i in range(2100)]
+    with as_if_large(spark, 1000):
+        last = matrix.last_bags(frame(spark, rows, "stored_bags"))
+        assert 0 < n_rows_shuffled(last) < 400
+        assert tuples(last, "row_no") == [(i,) for i in range(100, 2100)]
+
+
+def test_last_bags_equal_a_dictionary_despite_a_hot_id_and_copies(spark, either_size):
+    rng = random.Random(3)
+    rows = [(rng.choice([0, rng.randrange(90)]), rng.choice("aBé"), i, [i, 1]) for i in range(200)]
+    rows += rng.choices(rows, k=60)
+    latest = {row[0]: row for row in sorted(rows, key=lambda row: row[1:3])}
+    n_bags = Counter(row[0] for row in rows)
+    found = matrix.last_bags(frame(spark, rows, "stored_bags").repartition(3))
+    assert tuples(found) == sorted((*row, n_bags[row[0]] - 1) for row in latest.values())
 
 
 def test_encoding_and_counting_do_not_shuffle_documents(spark):
