@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sibling analyzers and later iterations can reuse compiled code, if it has not been evicted.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A write that divides its rows between two tables then need not sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Recording a Python call site for each column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
