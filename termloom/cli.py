@@ -15,10 +15,11 @@ from termloom.operators.pages import count_repeating
 from termloom.operators.retrieval import search
 from termloom.operators.vocabulary import MIN_DF
 from termloom.plans import clustering, dumps, featurize, maintenance, splitting
+from termloom.plans.indexing import PageIndex
 from termloom.queries import catalog
 from termloom.scaling.workspace import spread
 from termloom.session import open_session
-from termloom.sources import dump, stores
+from termloom.sources import dump, offsets, stores
 from termloom.streaming.features import PageIngest
 from termloom.streaming.inbox import Inbox
 
@@ -81,7 +82,7 @@ def _revisions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the records between two tags, with their byte offsets."""
-    records = dump.read_records_with_offsets(spark, options.input, options.start, options.end)
+    records = offsets.read_records_with_offsets(spark, options.input, options.start, options.end)
     return stores.write_table(records, options.output).groupBy().count()
 
 
@@ -109,6 +110,24 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return dump.describe_files(spark, options.output).drop("listing_hash")
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store where each page of a dump lies, so that it can be fetched without a scan."""
+    index = PageIndex.build(spark, options.input, options.output, options.start, options.end)
+    return index.entries().selectExpr(
+        "count(*) AS n_pages",
+        "count_if(first_file != last_file) AS n_cut",
+        "count_if(doc_id IS NULL) AS n_without_id",
+    )
+
+
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Write, as dump files, the pages that an index lists under some ids."""
+    index = PageIndex(spark, options.input)
+    pages = index.fetch(options.ids or spark.read.parquet(options.ids_from))
+    pages.select("record").write.text(options.output)
+    return pages.groupBy().count()
+
+
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Find the documents of one analyzer's feature folder that best match some keywords."""
     folder = stores.FeatureFolder(options.input)
@@ -191,9 +210,13 @@ def _parser() -> argparse.ArgumentParser:
     job = command("revisions", _revisions, writes=False)
     job.add_argument("--pattern", default=REVISION_START, help="regular expression")
 
-    job = command("records", _records)
-    job.add_argument("--start", default=PAGE_START)
-    job.add_argument("--end", default=PAGE_END)
+    for job in (command("records", _records), command("index", _index)):
+        job.add_argument("--start", default=PAGE_START)
+        job.add_argument("--end", default=PAGE_END)
+
+    wanted = command("fetch", _fetch).add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--ids", type=int, nargs="+")
+    wanted.add_argument("--ids-from", help="a Parquet table with column doc_id")
 
     job = command("cluster-dump", _cluster_dump)
     job.add_argument("-k", type=int, default=20)

@@ -2,6 +2,7 @@
 
 A chunk is ``(file_name, chunk_no, body)`` and holds whole lines, so no tag spans two chunks. Each
 chunk is reduced to the outline of its tags first; text is shuffled only for pages that were cut.
+If the chunks also have a ``folder``, so do the results, and equally named files stay apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +25,7 @@ def audit_files(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """
     outline = F.col("outline")
     runs = chunks.withColumn("outline", _outline()).select(
-        "file_name",
+        *_file_key(chunks),
         F.col("chunk_no").alias("place"),
         (F.octet_length("body") + 1).alias("n_bytes"),
         count_literal(outline, OPEN).alias("n_start_tags"),
@@ -36,7 +37,7 @@ def audit_files(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     for place in (block, block, block, F.lit("file")):
         runs = _merge_runs(runs, place)
     return runs.select(
-        "file_name",
+        *_file_key(chunks),
         "n_bytes",
         "n_start_tags",
         "n_end_tags",
@@ -49,7 +50,8 @@ def audit_files(chunks: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
 def recover_cut_pages(chunks: DataFrame) -> DataFrame:
     """Give ``(first_file, last_file, record)`` for each page that spans pieces of one export."""
     pieces = chunks.where(F.col("file_name").rlike(PIECE_NAME))
-    spans = Lookup(_cut_spans(pieces), "file_name")
+    *folder, _ = key = _file_key(chunks)
+    spans = Lookup(_cut_spans(pieces), "file")
     number, body = F.col("chunk_no"), F.col("body")
     opening = F.concat(F.lit(PAGE_START), F.substring_index(body, PAGE_START, -1), F.lit("\n"))
     closing = F.concat(F.substring_index(body, PAGE_END, 1), F.lit(PAGE_END))
@@ -60,13 +62,22 @@ def recover_cut_pages(chunks: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("file_name", "chunk_no", text.alias("text"))))
     return (
-        spans.join(pieces)
+        spans.join(pieces.withColumn("file", F.struct(*key)))
         .where(number.between(F.coalesce("opens_at", number), F.coalesce("closes_at", number)))
-        .groupBy("first_file", "last_file")
+        .groupBy(*folder, "first_file", "last_file")
         .agg(F.array_join(in_order["text"], "").alias("record"))
     )
 
 
+def export_name() -> Column:
+    """Name the export of which ``file_name`` is a piece; any other file is one by itself."""
+    return F.regexp_replace("file_name", PIECE_NAME, "$1/")
+
+
+def _file_key(table: DataFrame) -> list[str]:
+    return [name for name in ("folder", "file_name") if name in table.columns]
+
+
 def _outline() -> Column:
     """Write a chunk's page tags, in order, as brackets."""
     tags = F.regexp_extract_all("body", F.lit(f"{PAGE_START}|{PAGE_END}"), 0)
@@ -84,7 +95,7 @@ def _merge_runs(runs: DataFrame, place: Column) -> DataFrame:
     """Merge the runs that share a new ``place``, adding the pages that cross between them."""
     in_order = F.sort_array(F.collect_list(F.struct("place", "ends")))["ends"]
     totals = ["n_bytes", "n_start_tags", "n_end_tags", "n_pages"]
-    merged = runs.groupBy("file_name", place.alias("place")).agg(
+    merged = runs.groupBy(*_file_key(runs), place.alias("place")).agg(
         *(F.sum(total).alias(total) for total in totals), F.array_join(in_order, "").alias("ends")
     )
     with_crossing = F.col("n_pages") + count_literal("ends", OPEN + CLOSE)
@@ -93,7 +104,7 @@ def _merge_runs(runs: DataFrame, place: Column) -> DataFrame:
 
 def _cut_spans(pieces: DataFrame) -> DataFrame:
     """List, for each cut page, the range of chunks that every piece adds to it."""
-    outline = F.col("outline")
+    outline, key = F.col("outline"), _file_key(pieces)
 
     def tag_at(position: int) -> Column:
         kind = F.substring(outline, position, 1).alias("kind")
@@ -101,10 +112,10 @@ def _cut_spans(pieces: DataFrame) -> DataFrame:
 
     edges = (
         pieces.withColumn("outline", _outline())
-        .groupBy("file_name")
+        .groupBy(*key)
         .agg(F.min(tag_at(1)).alias("first_tag"), F.max(tag_at(-1)).alias("last_tag"))
     )
-    export = Window.partitionBy(F.regexp_extract("file_name", PIECE_NAME, 1)).orderBy("file_name")
+    export = Window.partitionBy(*key[:-1], export_name()).orderBy("file_name")
     earlier = export.rowsBetween(Window.unboundedPreceding, -1)
     later = export.rowsBetween(1, Window.unboundedFollowing)
     edges = edges.withColumns(
@@ -130,4 +141,5 @@ def _cut_spans(pieces: DataFrame) -> DataFrame:
 
     head = span(F.col("tag_before"), F.coalesce("first_tag", "tag_after"))
     tail = span(F.col("last_tag"), F.col("tag_after"))
-    return edges.select("file_name", F.inline(F.array_compact(F.array(head, tail))))
+    spans = F.inline(F.array_compact(F.array(head, tail)))
+    return edges.select(F.struct(*key).alias("file"), spans)

@@ -1,43 +1,70 @@
-"""Rewrite a dump as evenly sized files of whole pages, which can each be featurized alone."""
+"""Rewrite a dump as evenly sized files of whole pages, which can each be featurized alone.
 
-from pyspark.sql import Column, SparkSession
+A first scan takes only the pages' sizes, from which every page's new file and offset follow. The
+second carries the text there.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.operators.framing import recover_cut_pages
+from termloom.operators.framing import export_name
+from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import number_rows, running_total
-from termloom.scaling.workspace import materialize_as_table
-from termloom.sources.archive import restore_text_files
-from termloom.sources.dump import read_chunks, read_records
+from termloom.scaling.workspace import materialize, materialize_with
+from termloom.sources.archive import write_placed_lines
+from termloom.sources.names import Paths
+from termloom.sources.outline import Outline
 
 N_LETTERS = 26
 
 
-def split_dump(spark: SparkSession, dump_path: str, output: str, n_files: int) -> None:
-    """Write the pages of a folder, in order and one per line, as files ``xaa``, ``xab`` and so on.
+def split_dump(spark: SparkSession, dump_path: Paths, output: str, n_files: int) -> None:
+    """Write all pages, one per line, as files ``xaa``, ``xab`` and so on.
 
-    Pages that were cut between pieces of an export are put together again. A page goes to the file
-    in whose share of the bytes it starts, and a share in which none starts gets no file.
+    Pages keep their order by folder, file and place. Those that were cut between pieces of an
+    export in one folder are put together again. A page goes to the file in whose share of the bytes
+    it starts, and a share in which none starts gets no file.
     """
     if n_files < 1:
         raise ValueError("The dump needs at least one file")
-    whole = read_records(spark, dump_path).select("file_name", "row_no", "record")
-    cut = recover_cut_pages(read_chunks(spark, dump_path)).selectExpr(
-        "first_file file_name", "record"
-    )
-    sizes = {
-        "page": F.monotonically_increasing_id(), "n_bytes": F.octet_length("record") + F.lit(1)
-    }
-    pages = materialize_as_table(
-        whole.unionByName(cut, allowMissingColumns=True).withColumns(sizes)
+    write_placed_lines(place_pages(Outline(spark, dump_path), n_files), output)
+
+
+def place_pages(outline: Outline, n_files: int) -> DataFrame:
+    """Give each page as ``body``, with its new ``file_name``, ``offset`` and ``progress``."""
+    cut = materialize(outline.cut_records(export_name()))
+    stretches, total = _stretches(outline, cut)
+    splits = Lookup(stretches.dropna(subset="split").select("split", "position"), "split")
+    mended = cut.join(stretches, ["folder", "first_file", "start_offset"])
+    in_split = (F.col("position") + F.col("lines_before")).alias("position")
+    number = F.expr(f"(CAST(position AS DECIMAL(19)) * {n_files:d}) div {total}").alias("number")
+
+    positions = splits.join(outline.sizes()).select(in_split).union(mended.select("position"))
+    files = Lookup(positions.groupBy(number).agg(F.min("position").alias("first")), "number")
+    whole = outline.reread(splits).select(in_split, "record")
+    return files.join(whole.union(mended.select(whole.columns)).select("*", number)).select(
+        _piece_name(F.col("number"), n_files).alias("file_name"),
+        (F.col("position") - F.col("first")).alias("offset"),
+        (F.col("position") / total).alias("progress"),
+        F.col("record").alias("body"),
     )
-    total = pages.agg(F.sum("n_bytes")).first()[0] or 1
-    order = ["file_name", F.asc_nulls_last("row_no")]
-    numbered = number_rows(pages.drop("record"), order, "chunk_no")
-    number = F.expr(f"(CAST(through - n_bytes AS DECIMAL(19)) * {n_files:d}) div {total}")
-    places = running_total(numbered, "chunk_no", "n_bytes", "through").select(
-        "page", _piece_name(number, n_files).alias("file_name"), "chunk_no"
+
+
+def _stretches(outline: Outline, cut: DataFrame) -> tuple[DataFrame, int]:
+    """Give the ``position`` in the output of each split's pages and each cut page, and its size."""
+    line_bytes = F.col("n_bytes") + 1
+    splits = (
+        outline.sizes()
+        .groupBy("folder", F.col("file_name").alias("first_file"), "base", "split")
+        .agg(F.sum(line_bytes).alias("size"))
     )
-    restore_text_files(places.join(pages.selectExpr("page", "record AS body"), "page"), output)
+    pages = cut.select("folder", "first_file", "start_offset", line_bytes.alias("size"))
+    order = ["folder", "first_file", F.asc_nulls_first("start_offset"), "base", "split"]
+    numbered = number_rows(splits.unionByName(pages, allowMissingColumns=True), order, "turn")
+    summed = running_total(numbered, "turn", "size", "through")
+    placed = summed.withColumn("position", F.col("through") - F.col("size"))
+    stored, totals = materialize_with(placed, size=F.max("through"))
+    return stored, totals["size"] or 1
 
 
 def _piece_name(number: Column, n_files: int) -> Column:

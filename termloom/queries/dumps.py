@@ -15,6 +15,7 @@ from termloom.queries.matrices import summarize_cells
 from termloom.scaling.workspace import concurrently, new_folder, shared_folder
 from termloom.sources import dump
 from termloom.sources.files import Files
+from termloom.sources.offsets import read_records_with_offsets
 from termloom.sources.tables import read_table
 
 
@@ -32,8 +33,8 @@ def scan_tagged_records(
 
     def scan(tag: str) -> DataFrame:
         folder = whole or inputs.dump_folder(spark, data_dir, f"<{tag}>")
-        records = dump.read_records_with_offsets(spark, folder, f"<{tag}>", f"</{tag}>")
-        return records.select(F.lit(tag).alias("tag"), "*")
+        records = read_records_with_offsets(spark, folder, f"<{tag}>", f"</{tag}>")
+        return records.select(F.lit(tag).alias("tag"), "file_name", "end_offset", "record")
 
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(scan, t) for t in tags)))
 
@@ -95,7 +96,7 @@ def split_dump(
     """
     output = output or new_folder(spark, "pieces")
     splitting.split_dump(spark, inputs.dump_folder(spark, data_dir), output, n_files)
-    written = dump.read_records_with_offsets(spark, output, markup.PAGE_START, markup.PAGE_END)
+    written = read_records_with_offsets(spark, output, markup.PAGE_START, markup.PAGE_END)
     doc_id = markup.page_id("record").alias("doc_id")
     return written.select("file_name", "end_offset", doc_id, "record")
 

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.session import SHUFFLE_PARTITIONS
 from termloom.sources.files import Files
 from termloom.sources.names import WHOLE_NAME, name_on_disk, part_name
 
@@ -30,16 +31,13 @@ def restore_text_files(chunks: DataFrame, folder: str, cut_before: str | None =
 
     A column ``folder``, if there is one, names each file's subfolder. Returns the new folder.
     """
-    files = Files(chunks.sparkSession)
-    if files.exists(folder):
-        raise FileExistsError(folder)
-    files.make_folder(folder)
+    files = _begin_folder(chunks, folder)
     steps = (
         name_on_disk(F.col(step)) for step in ("folder", "file_name") if step in chunks.columns
     )
     named = chunks.select(F.concat_ws("/", *steps).alias("name"), "chunk_no", "body")
     if mounted := files.mounted_path(folder):
-        _write_in_place(named, mounted)
+        _write_in_place(_with_offsets(named), mounted)
     elif files.can_concatenate(folder):
         _write_parts(named.repartitionByRange("name", "chunk_no"), folder)
     else:
@@ -48,6 +46,24 @@ def restore_text_files(chunks: DataFrame, folder: str, cut_before: str | None =
     return folder
 
 
+def write_placed_lines(lines: DataFrame, folder: str) -> None:
+    """Write each ``body`` and a line feed at its byte ``offset`` in its ``file_name``.
+
+    ``progress``, from 0 to below 1, tells how far through all the files a line lies. On a mounted
+    file system the text is not shuffled, and elsewhere once. The folder must be new.
+    """
+    files, name = _begin_folder(lines, folder), name_on_disk(F.col("file_name")).alias("name")
+    if mounted := files.mounted_path(folder):
+        _write_in_place(lines.select(name, "offset", "body"), mounted)
+        return
+    if files.can_concatenate(folder):
+        n_tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        divided = lines.repartitionById(n_tasks, (F.col("progress") * n_tasks).cast("int"))
+    else:
+        divided = lines.repartition("file_name")
+    _write_parts(divided.select(name, F.col("offset").alias("chunk_no"), "body"), folder)
+
+
 def restore_bag_files(bags: DataFrame, folder: str) -> str:
     """Write each ``file_name``'s bags as Parquet, a large one in parts; return the folder."""
     named = bags.withColumn(WHOLE_NAME, name_on_disk(F.col("file_name")))
@@ -55,6 +71,14 @@ def restore_bag_files(bags: DataFrame, folder: str) -> str:
     return folder
 
 
+def _begin_folder(table: DataFrame, folder: str) -> Files:
+    files = Files(table.sparkSession)
+    if files.exists(folder):
+        raise FileExistsError(folder)
+    files.make_folder(folder)
+    return files
+
+
 def _cut_into_parts(named: DataFrame, tag: str) -> DataFrame:
     """Rename chunks after their part. A block's first chunk that opens with ``tag`` starts one."""
     chunks = _with_offsets(named)
@@ -70,7 +94,7 @@ def _cut_into_parts(named: DataFrame, tag: str) -> DataFrame:
     )
 
 
-def _write_in_place(named: DataFrame, folder: str) -> None:
+def _write_in_place(lines: DataFrame, folder: str) -> None:
     """Write each chunk at its byte offset. A retried task writes the same bytes again."""
 
     def write_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +112,7 @@ def _write_in_place(named: DataFrame, folder: str) -> None:
             yield pa.record_batch({"n_chunks": [len(batch)]})
 
     content = F.concat("body", F.lit("\n")).cast("binary").alias("content")
-    placed = _with_offsets(named).select("name", "offset", content)
+    placed = lines.select("name", "offset", content)
     placed.mapInArrow(write_chunks, "n_chunks bigint").write.format("noop").mode("append").save()
 
 

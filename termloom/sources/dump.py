@@ -5,6 +5,7 @@ piece is a record if it holds an end tag and is not the head of its file, which
 opened. So cut heads, cut tails, unclosed records and text between records give no rows.
 
 Every reader takes a file, a folder or a glob, or several of them as a list or separated by commas.
+A file is known by ``folder`` and ``file_name`` together.
 """
 
 from collections import Counter
@@ -20,20 +21,10 @@ from pyspark.sql import functions as F
 
 from termloom.functions.batches import to_lists
 from termloom.functions.markup import PAGE_END, PAGE_START
-from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import materialize_as_table
-from termloom.sources.names import (
-    SPECIAL_ENDING,
-    Paths,
-    path_list,
-    source_file_name,
-    source_folder,
-    source_offset,
-)
+from termloom.sources.names import Paths, path_list, source_file_name, source_folder, source_offset
 
 # Room in a row number for the bytes that one byte of a compressed split may expand to.
 EXPANSION_BITS = 16
-BYTE_ORDER_MARK_BYTES = 3
 LINES_PER_CHUNK = 256
 
 
@@ -44,63 +35,89 @@ def read_records(
 
     ``record`` includes both tags. ``row_no`` rises, with gaps, through each file.
     """
-    return frame_records(_pieces(spark, path, start_tag), start_tag, end_tag)
+    check_tags(start_tag, end_tag)
+    return frame_records(spark.read.text(path_list(path), lineSep=start_tag), start_tag, end_tag)
 
 
 def frame_records(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
     """Do the work of ``read_records`` on a batch or streaming text scan cut at ``start_tag``."""
-    row_no = F.shiftleft(
-        F.col("base") + F.col("split.start"), EXPANSION_BITS
-    ) + F.col("bytes_before")
-    records = _frame(pieces, start_tag, end_tag).where("is_record")
-    return records.select("folder", "file_name", row_no.alias("row_no"), "record")
+    split_no = F.shiftleft(F.col("base") + F.col("split.start"), EXPANSION_BITS)
+    row_no = (split_no + F.col("bytes_before")).alias("row_no")
+    records = frame_pieces(pieces, start_tag, end_tag).where("is_record")
+    return records.select("folder", "file_name", row_no, "record")
 
 
-def read_records_with_offsets(
-    spark: SparkSession, path: Paths, start_tag: str, end_tag: str
-) -> DataFrame:
-    """Read ``(file_name, end_offset, record)``; the offset counts bytes through the end tag.
+def frame_pieces(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
+    """Give each piece of such a scan its place, and its ``record`` if it ``is_record``.
 
-    The text reader does not tell how far into its split the first piece lies. So the files are
-    scanned once into a table, whose sizes are then added up by split. Offsets in a compressed file
-    count unpacked bytes.
+    Within its ``split``, ``bytes_before`` counts the earlier pieces with a start tag each, and
+    ``lines_before`` the bytes of the earlier records with a line feed each.
     """
-    framed = _frame(_pieces(spark, path, start_tag), start_tag, end_tag)
-    pieces, tag_bytes = materialize_as_table(framed.drop("folder")), len(start_tag.encode())
-    records = Lookup(_split_origins(pieces, tag_bytes), "split").join(pieces.where("is_record"))
-    start = F.col("base") + F.col("origin") + F.col("bytes_before") - tag_bytes
-    end_offset = start + F.octet_length("record")
-    return records.select("file_name", end_offset.alias("end_offset"), "record")
+    # The function sees a few numbers per piece; the text stays in the JVM. It must see every
+    # piece, so the record depends on its result, which keeps later filters from moving below it.
+    kind = "bytes_before bigint, lines_before bigint, is_record boolean"
+    locate = F.pandas_udf(_locate, kind).asNondeterministic()
+    record = record_of("value", start_tag, end_tag)
+    line_bytes = F.when(F.col("value").contains(end_tag), F.octet_length(record) + 1).otherwise(0)
+    outline = F.struct(
+        F.xxhash64(_split()).alias("split"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        (F.octet_length("value").cast("long") + len(start_tag.encode())).alias("n_bytes"),
+        line_bytes.cast("long").alias("line_bytes"),
+    )
+    return pieces.select("_metadata", "value", locate(outline).alias("place")).select(
+        _split(),
+        source_folder().alias("folder"),
+        source_file_name().alias("file_name"),
+        source_offset().alias("base"),
+        "_metadata.file_size",
+        "value",
+        "place.*",
+        F.when(F.col("place.is_record"), record).alias("record"),
+    )
 
 
 def read_chunks(spark: SparkSession, path: Paths) -> DataFrame:
-    """Read files as ``(file_name, chunk_no, body)``, the form in which dumps are archived.
+    """Read files as ``(folder, file_name, chunk_no, body)``, the form in which dumps are archived.
 
     A body holds whole lines, less the last line feed, and ``chunk_no`` rises, with gaps, through
     each file. A file whose last line is open reads as if it ended in a line feed.
     """
     lines = spark.read.text(path_list(path), lineSep="\n").select(
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_metadata"), "value"
+    )
+    schema = f"_metadata {dict(lines.dtypes)['_metadata']}, line_no bigint, body string"
+    start = source_offset() + F.col("_metadata.file_block_start")
+    return lines.mapInArrow(_join_lines, schema).select(
+        source_folder().alias("folder"),
         source_file_name().alias("file_name"),
-        (source_offset() + F.col("_metadata.file_block_start")).alias("start"),
-        "value",
+        (F.shiftleft(start, EXPANSION_BITS) + F.col("line_no")).alias("chunk_no"),
+        "body",
     )
-    return lines.mapInArrow(_join_lines, "file_name string, chunk_no bigint, body string")
 
 
 def describe_files(spark: SparkSession, path: Paths) -> DataFrame:
-    """Give one row that changes when a file is added, renamed or resized; no file is opened."""
-    listing = spark.read.format("binaryFile").load(path_list(path))
-    return listing.select("_metadata.file_name", "length").agg(
-        F.count("*").alias("n_files"),
-        F.sum("length").alias("n_bytes"),
-        F.bit_xor(F.xxhash64("file_name", "length")).alias("listing_hash"),
+    """Give one row that changes when a file is added, moved or resized; no file is opened."""
+    return (
+        spark.read.format("binaryFile")
+        .load(path_list(path))
+        .agg(
+            F.count("*").alias("n_files"),
+            F.sum("length").alias("n_bytes"),
+            F.bit_xor(F.xxhash64("path", "length")).alias("listing_hash"),
+        )
     )
 
 
-def _pieces(spark: SparkSession, path: Paths, start_tag: str) -> DataFrame:
-    if not start_tag:
-        raise ValueError("The start tag must not be empty")
-    return spark.read.text(path_list(path), lineSep=start_tag)
+def check_tags(start_tag: str, end_tag: str) -> None:
+    """Refuse tags that cannot frame a record."""
+    if not start_tag or not end_tag or start_tag in end_tag:
+        raise ValueError("A tag must not be empty, and the end tag must not hold the start tag")
+
+
+def record_of(piece: str, start_tag: str, end_tag: str) -> Column:
+    """Return the record with which a closed piece begins."""
+    return F.concat(F.lit(start_tag), F.substring_index(piece, end_tag, 1), F.lit(end_tag))
 
 
 def _split() -> Column:
@@ -110,74 +127,39 @@ def _split() -> Column:
     ).alias("split")
 
 
-def _frame(pieces: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
-    """Give each piece its place, and its ``record`` if it ``is_record``."""
-    if not end_tag or start_tag in end_tag:
-        raise ValueError("The end tag must not be empty or hold the start tag")
-    # The function sees a few numbers per piece; the text stays in the JVM. It must see every
-    # piece, so the record depends on its result, which keeps later filters from moving below it.
-    locate = F.pandas_udf(_locate, "bytes_before bigint, is_record boolean").asNondeterministic()
-    outline = F.struct(
-        F.xxhash64(_split()).alias("split"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        (F.octet_length("value").cast("long") + len(start_tag.encode())).alias("n_bytes"),
-        F.col("value").contains(end_tag).alias("is_closed"),
-    )
-    record = F.concat(F.lit(start_tag), F.substring_index("value", end_tag, 1), F.lit(end_tag))
-    return pieces.select("_metadata", "value", locate(outline).alias("place")).select(
-        _split(),
-        source_folder().alias("folder"),
-        source_file_name().alias("file_name"),
-        source_offset().alias("base"),
-        "_metadata.file_size",
-        F.octet_length("value").alias("n_bytes"),
-        "place.*",
-        F.when(F.col("place.is_record"), record).alias("record"),
-    )
-
-
 def _locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Follow a task's pieces in reading order, counting bytes and ruling out each file's head."""
-    last_split, bytes_read = None, 0
+    last_split, carried = None, Counter()
+
+    def before(splits: pd.Series, sizes: pd.Series) -> pd.Series:
+        through = sizes.groupby(splits).cumsum() + (splits == last_split) * carried[sizes.name]
+        carried[sizes.name] = through.iloc[-1]
+        return through - sizes
+
     for pieces in batches:
-        through = pieces.groupby("split")["n_bytes"].cumsum()
-        through += (pieces["split"] == last_split) * bytes_read
-        last_split, bytes_read = pieces["split"].iloc[-1], through.iloc[-1]
-        before = through - pieces["n_bytes"]
-        is_head = pieces["in_first_split"] & (before == 0)
-        yield pd.DataFrame({"bytes_before": before, "is_record": pieces["is_closed"] & ~is_head})
+        found = {"bytes_before": before(pieces["split"], pieces["n_bytes"])}
+        is_head = pieces["in_first_split"] & (found["bytes_before"] == 0)
+        line_bytes = pieces["line_bytes"].mask(is_head, 0)
+        found |= {"lines_before": before(pieces["split"], line_bytes), "is_record": line_bytes > 0}
+        last_split = pieces["split"].iloc[-1]
+        yield pd.DataFrame(found)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join neighboring lines of each split, numbering the chunks on from where the split starts."""
+    """Join neighboring lines of each split, and number the chunks by their first line in it."""
     lines_read: Counter[tuple[str, int]] = Counter()
     for batch in batches:
-        names, starts, lines = batch.columns
-        differs = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+        (paths, starts), lines = batch["_metadata"].flatten(), batch["value"]
+        differs = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         for begin, end in pairwise([0, *(np.flatnonzero(differs) + 1), len(batch)]):
-            name, start = names[begin].as_py(), starts[begin].as_py()
+            split = paths[begin].as_py(), starts[begin].as_py()
             firsts = np.arange(begin, end, LINES_PER_CHUNK)
-            line_nos = lines_read[name, start] + firsts - begin
             grouped = to_lists(np.append(firsts, end), lines)
             yield pa.record_batch(
                 {
-                    "file_name": names.take(firsts),
-                    "chunk_no": (start << EXPANSION_BITS) + line_nos,
+                    "_metadata": batch["_metadata"].take(firsts),
+                    "line_no": lines_read[split] + firsts - begin,
                     "body": pc.binary_join(grouped, pa.scalar("\n", lines.type)),
                 }
             )
-            lines_read[name, start] += end - begin
-
-
-def _split_origins(pieces: DataFrame, tag_bytes: int) -> DataFrame:
-    """Find the file offset of each split's first piece. The windows see one row per split."""
-    with_tags = (F.sum("n_bytes") + F.count("*") * tag_bytes).alias("n_bytes")
-    sizes = pieces.groupBy("split", "file_size").agg(with_tags)
-    in_file = Window.partitionBy("split.path")
-    before = F.sum("n_bytes").over(in_file.orderBy("split.start")) - F.col("n_bytes")
-    # The reader hides a leading byte order mark, and a start tag that ends the file.
-    hidden = F.col("file_size") - (F.sum("n_bytes").over(in_file) - tag_bytes)
-    has_mark = hidden.isin(BYTE_ORDER_MARK_BYTES, BYTE_ORDER_MARK_BYTES + tag_bytes)
-    has_mark &= ~F.col("split.path").rlike(SPECIAL_ENDING)
-    origin = before + F.when(has_mark, BYTE_ORDER_MARK_BYTES).otherwise(0)
-    return sizes.select("split", origin.alias("origin"))
+            lines_read[split] += end - begin

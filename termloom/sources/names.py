@@ -40,28 +40,32 @@ def part_name(name: Column, offset: Column) -> Column:
     return F.when(offset > 0, F.concat(name, ending)).otherwise(name)
 
 
-def source_file_name() -> Column:
-    """Return the plain name of the file that a scanned row came from."""
-    return _plain(_decoded(F.regexp_replace("_metadata.file_name", PART_ENDING, "")))
+def source_path() -> Column:
+    """Return the path of the file that a scanned row came from."""
+    # In a URI, unlike a form, a plus sign stands for itself.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def source_offset() -> Column:
-    """Return where, in its whole file, the part that a scanned row came from begins."""
-    digits = F.regexp_extract("_metadata.file_name", PART_ENDING, 1)
-    return F.concat(F.lit("0"), digits).cast("long")
+def source_file_name(path: Column | None = None) -> Column:
+    """Return the plain name of a file, by default of the one that a scanned row came from."""
+    return _plain(F.regexp_replace(_step(path, -1), PART_ENDING, ""))
 
 
-def source_folder() -> Column:
-    """Return the full path of the folder that a scanned row came from."""
-    path = F.col("_metadata.file_path")
-    last_two = F.substring_index(path, "/", -2)
-    above = _decoded(F.left(path, F.length(path) - F.length(last_two)))
-    return F.concat(above, _plain(_decoded(F.substring_index(last_two, "/", 1))))
+def source_offset(path: Column | None = None) -> Column:
+    """Return where a part begins in its whole file, and 0 for any other file."""
+    return F.concat(F.lit("0"), F.regexp_extract(_step(path, -1), PART_ENDING, 1)).cast("long")
 
 
-def _decoded(uri: Column) -> Column:
-    # In a URI, unlike a form, a plus sign stands for itself.
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def source_folder(path: Column | None = None) -> Column:
+    """Return the full path of a file's folder."""
+    path = source_path() if path is None else path
+    above = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -2)))
+    return F.concat(above, _plain(_step(path, -2)))
+
+
+def _step(path: Column | None, place: int) -> Column:
+    last_steps = F.substring_index(source_path() if path is None else path, "/", place)
+    return F.substring_index(last_steps, "/", 1)
 
 
 def _plain(name: Column) -> Column:

@@ -68,6 +68,9 @@ def test_a_page_cut_between_files_is_noticed_and_recovered(tmp_path, run):
     assert stored_text(tmp_path / "recovered") == page(1, "cats") + "\n"
     assert run("split @pieces @even --files 3")[0][0] == "3"
     assert (tmp_path / "even" / "xab").read_text() == page(1, "cats") + "\n"
+    assert run("index @pieces @index") == [["3", "1", "0"]]
+    assert run("fetch @index @fetched --ids 1 7") == [["1"]]
+    assert stored_text(tmp_path / "fetched") == page(1, "cats") + "\n"
 
 
 def test_featurizing_a_table_by_its_own_column_names(spark, tmp_path, run):

@@ -11,8 +11,9 @@ from pyspark.errors import PythonException
 from termloom.operators import framing
 from termloom.plans.dumps import read_pages
 from termloom.sources.archive import restore_text_files
-from termloom.sources.dump import read_chunks, read_records, read_records_with_offsets
+from termloom.sources.dump import describe_files, read_chunks, read_records
 from termloom.sources.files import Files
+from termloom.sources.offsets import read_records_with_offsets
 from tests.helpers import frame, page, physical_plan, settings, tuples
 
 RECORD = re.compile(rb"<page>(?:(?!<page>).)*?</page>", re.DOTALL)
@@ -36,6 +37,11 @@ def records_in(name, content):
     return [(name, found.end(), found[0].decode()) for found in RECORD.finditer(content.encode())]
 
 
+def located(spark, path):
+    found = read_records_with_offsets(spark, str(path), "<page>", "</page>")
+    return tuples(found, "file_name", "end_offset", "record")
+
+
 def long_export():
     pages = (page(i, "é" * (1500 if i % 50 == 0 else i % 40)) for i in range(200))
     return "head</page>\n" + "\n".join(pages) + "\n<page>tail"
@@ -45,9 +51,10 @@ def test_damaged_files_give_only_whole_records(spark, tmp_path):
     for name, content in DAMAGED.items():
         (tmp_path / name).write_bytes(content.encode())
     expected = sorted(row for item in DAMAGED.items() for row in records_in(*item))
-    found = read_records_with_offsets(spark, str(tmp_path), "<page>", "</page>")
     assert ("cut", 24, "<page>a</page>") in expected
-    assert tuples(found) == expected
+    assert located(spark, tmp_path) == expected
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 5}):
+        assert located(spark, tmp_path) == expected
 
 
 @pytest.mark.parametrize("split_bytes", [997, 10_000, 1_000_000])
@@ -55,18 +62,52 @@ def test_split_size_changes_neither_records_nor_their_order(spark, tmp_path, spl
     (tmp_path / "export").write_bytes(long_export().encode())
     expected = records_in("export", long_export())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        located = tuples(read_records_with_offsets(spark, str(tmp_path), "<page>", "</page>"))
+        assert located(spark, tmp_path) == expected
         ordered = tuples(read_records(spark, str(tmp_path)), "row_no", "record")
     assert len(expected) == 200
-    assert located == expected
     assert [record for _, record in ordered] == [record for *_, record in expected]
 
 
 @pytest.mark.parametrize(("name", "pack"), [("a.gz", gzip.compress), ("a.bz2", bz2.compress)])
 def test_compressed_files_are_unpacked(spark, tmp_path, name, pack):
     (tmp_path / name).write_bytes(pack(long_export().encode()))
-    found = read_records_with_offsets(spark, str(tmp_path), "<page>", "</page>")
-    assert tuples(found) == records_in(name, long_export())
+    assert located(spark, tmp_path) == records_in(name, long_export())
+
+
+def test_offsets_are_exact_in_a_compressed_file_that_several_tasks_read(spark, tmp_path):
+    content = "".join(page(i, random.Random(i).randbytes(500).hex()) for i in range(300))
+    (tmp_path / "a.bz2").write_bytes(bz2.compress(content.encode(), compresslevel=1))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        assert located(spark, tmp_path) == records_in("a.bz2", content)
+
+
+def test_offsets_come_from_one_scan_without_a_copy_a_shuffle_or_python(spark, tmp_path):
+    (tmp_path / "export").write_text(page(1))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = set(tracker.getJobIdsForGroup())
+    plan = physical_plan(read_records_with_offsets(spark, str(tmp_path), "<page>", "</page>"))
+    assert set(tracker.getJobIdsForGroup()) <= jobs
+    assert plan.count("Scan") == 1
+    assert not any(node in plan for node in ("Exchange", "Python", "Join", "parquet"))
+
+
+def test_equally_named_files_of_two_folders_stay_apart(spark, tmp_path):
+    for name in "AB":
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "e-xaa").write_text(f"<page>{name}</page>\n<page>{name}-head\n")
+        (tmp_path / name / "e-xab").write_text(f"{name}-tail</page>\n")
+    paths, folder = f"{tmp_path}/B,{tmp_path}/A", {name: f"file:{tmp_path}/{name}" for name in "AB"}
+    assert tuples(read_records_with_offsets(spark, paths, "<page>", "</page>")) == [
+        (folder[name], "e-xaa", 0, 14, f"<page>{name}</page>") for name in "AB"
+    ]
+    assert tuples(framing.recover_cut_pages(read_chunks(spark, paths))) == [
+        (folder[name], "e-xaa", "e-xab", f"<page>{name}-head\n{name}-tail</page>") for name in "AB"
+    ]
+    audit = framing.audit_files(read_chunks(spark, paths))
+    assert tuples(audit, "folder", "file_name", "n_bytes") == [
+        (folder[name], *file) for name in "AB" for file in [("e-xaa", 28), ("e-xab", 14)]
+    ]
+    assert len({describe_files(spark, path).first() for path in paths.split(",")}) == 2
 
 
 def test_tags_are_literal_text(spark, tmp_path):
@@ -117,7 +158,7 @@ def test_in_an_object_store_a_large_file_is_written_in_parts(spark, tmp_path, mo
     expected = records_in("_hot", long_export()) + records_in("small", page(1))
     assert len(parts) > 5
     assert b"".join(part.read_bytes() for part in parts) == f"{long_export()}\n".encode()
-    assert tuples(read_records_with_offsets(spark, folder, "<page>", "</page>")) == expected
+    assert located(spark, folder) == expected
     in_order = tuples(read_records(spark, folder), "file_name", "row_no", "record")
     assert [record for *_, record in in_order] == [record for *_, record in expected]
 
@@ -165,7 +206,7 @@ def test_chunks_join_up_to_their_files(spark, tmp_path, split_bytes):
         "spark.sql.execution.arrow.maxRecordsPerBatch": 600,
     }
     with settings(spark, packing):
-        chunks = tuples(read_chunks(spark, str(tmp_path)))
+        chunks = tuples(read_chunks(spark, str(tmp_path)).drop("folder"))
     assert len({chunk[:2] for chunk in chunks}) == len(chunks)
     for name, content in contents.items():
         assert "".join(body + "\n" for file, _, body in chunks if file == name) == content
