@@ -1,44 +1,98 @@
 """Dense term vectors, from a factorization of the terms' associations with their neighbors.
 
 Factorizing positive pointwise mutual information gives vectors like skip-gram's (Levy and
-Goldberg, 2014), but it needs only counts, so it scales as an aggregation does.
+Goldberg, 2014), but it needs only counts, so it scales as an aggregation does. A common term has
+nearly the whole vocabulary as its contexts, so each term's row is kept in bounded pieces, whose
+products are added up.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.learning.reduction import latent_space
-from termloom.learning.vectors import SparseVectors
+from termloom.learning.reduction import iterate_subspace, positions
+from termloom.learning.term_matrix import TermMatrix
+from termloom.learning.vectors import Batch, SparseVectors, Sums
 from termloom.operators.association import term_cooccurrence
 from termloom.operators.weighting import unit_length
+from termloom.scaling.lookup import Lookup
+from termloom.scaling.workspace import materialize_as_table
 
 DIMENSIONS = 48
 # Only the subspace as a whole matters here, not each direction within it.
 SUBSPACE_TOLERANCE = 0.02
+PIECE_CONTEXTS = 4096
 
 
-def term_vectors(encoded: DataFrame, dimensions: int = DIMENSIONS, reach: int = 4) -> DataFrame:
+def term_vectors(
+    encoded: DataFrame,
+    dimensions: int = DIMENSIONS,
+    reach: int = 4,
+    piece_contexts: int = PIECE_CONTEXTS,
+) -> DataFrame:
     """Give ``(term_id, vec)``, with unit vectors whose inner product tells how related terms are.
 
     A term gets a vector if another stands within ``reach`` of it more often than by chance.
+    ``piece_contexts`` changes only the plan.
     """
-    contexts = SparseVectors(_context_rows(encoded, reach)).stored()
-    space = latent_space(contexts, dimensions, SUBSPACE_TOLERANCE)
-    padding = F.array_repeat(F.lit(0.0), dimensions - space.loadings.width)
-    return space.coordinates(contexts).select(
-        F.col("doc_id").cast("int").alias("term_id"),
-        F.concat(unit_length(F.col("vec")), padding).alias("vec"),
-    )
+    pieces = context_pieces(encoded, reach, piece_contexts)
+
+    def there_and_back(basis: TermMatrix | None, width: int) -> TermMatrix:
+        return _sum_by_context(pieces, _sum_by_owner(pieces, basis, width))
+
+    loadings = iterate_subspace(there_and_back, dimensions, SUBSPACE_TOLERANCE).loadings
+    padded = loadings.map_rows(lambda rows: np.pad(rows, [(0, 0), (0, dimensions - rows.shape[1])]))
+    found = _sum_by_owner(pieces, padded, dimensions).rows()
+    return found.select(F.col("term_id").cast("int"), unit_length(F.col("values")).alias("vec"))
+
 
+def context_pieces(encoded: DataFrame, reach: int, piece_contexts: int) -> SparseVectors:
+    """Deal each term's unit vector of contexts into rows of about ``piece_contexts`` at most.
 
-def _context_rows(encoded: DataFrame, reach: int) -> DataFrame:
-    """Describe each term as a document whose terms are its contexts."""
+    A piece begins with its owner, the term that it describes, at weight 0.
+    """
     pairs = term_cooccurrence(encoded, reach, min_occurrences=1).where(F.col("pmi") > 0)
-    both_ways = F.stack(F.lit(2), "term_a", "term_b", "term_b", "term_a").alias("term", "context")
-    weights = unit_length(F.col("cells.pmi")).alias("weights")
-    return (
-        pairs.select(both_ways, "pmi")
-        .groupBy(F.col("term").cast("long").alias("doc_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("context", "pmi"))).alias("cells"))
-        .select("doc_id", F.col("cells.context").alias("term_ids"), weights)
+    both_ways = F.stack(F.lit(2), "term_a", "term_b", "term_b", "term_a").alias("owner", "context")
+    cells = materialize_as_table(pairs).select(both_ways, "pmi")
+    owners = Lookup(
+        cells.groupBy("owner").agg(
+            F.sqrt(F.sum(F.pow("pmi", 2))).alias("norm"),
+            F.ceil(F.count("*") / piece_contexts).alias("n_pieces"),
+        ),
+        "owner",
+    )
+    cell = F.struct("context", (F.col("pmi") / F.col("norm")).alias("weight"))
+    pieces = (
+        owners.join(cells)
+        .groupBy("owner", F.pmod(F.xxhash64("context"), F.col("n_pieces")))
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        .select(
+            F.array_prepend("cells.context", F.col("owner")).alias("term_ids"),
+            F.array_prepend("cells.weight", 0.0).alias("weights"),
+        )
     )
+    return SparseVectors(pieces, owners.size.n_rows).stored()
+
+
+def _owners(batch: Batch) -> np.ndarray:
+    return batch.rows.columns[batch.rows.offsets[:-1]]
+
+
+def _sum_by_owner(pieces: SparseVectors, basis: TermMatrix | None, width: int) -> TermMatrix:
+    """Give each term the weighted sum of its contexts' rows, or of random ones."""
+
+    def work(batch: Batch) -> Sums:
+        sums = np.zeros((len(batch.rows.terms), width))
+        np.add.at(sums, _owners(batch), positions(batch, width, seed=0))
+        return sums, np.zeros(width)
+
+    return pieces.sum_by_term(basis, work, width)[0]
+
+
+def _sum_by_context(pieces: SparseVectors, of_terms: TermMatrix) -> TermMatrix:
+    """Give each context the weighted sum of its terms' rows."""
+
+    def work(batch: Batch) -> Sums:
+        return batch.weighted_sums(batch.model[_owners(batch)])
+
+    return pieces.sum_by_term(of_terms, work, of_terms.width)[0]

@@ -1,5 +1,6 @@
 """Dense, low-dimensional stand-ins for sparse vectors."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,8 @@ EXTRA_DIRECTIONS = 30
 # A squared singular value this far below the greatest is floating-point noise.
 NOISE_FLOOR = 1e-14
 
+Product = Callable[[TermMatrix | None, int], TermMatrix]
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -58,22 +61,39 @@ def latent_space(
 ) -> LatentSpace:
     """Find the strongest directions, or as many as the matrix's rank allows.
 
-    This is subspace iteration from a random start (Halko, Martinsson and Tropp, 2011), with one
-    pass per step. It stops when no singular value gains more than a ``tolerance`` share, which
-    must happen because each is bounded by its true value.
+    Each step of ``iterate_subspace`` is one pass over the vectors.
     """
-    width = components + EXTRA_DIRECTIONS
 
-    def from_random(batch: Batch) -> Sums:
-        return batch.weighted_sums(batch.rows.times(random_rows(batch.rows.terms, width, seed)))
+    def there_and_back(basis: TermMatrix | None, width: int) -> TermMatrix:
+        def work(batch: Batch) -> Sums:
+            return batch.weighted_sums(positions(batch, width, seed))
+
+        return vectors.sum_by_term(basis, work, width)[0]
+
+    return iterate_subspace(there_and_back, components, tolerance)
+
 
-    image, _ = vectors.sum_by_term(None, from_random, width)
+def positions(batch: Batch, width: int, seed: int) -> np.ndarray:
+    """Multiply a batch by its model, or without one by ``width`` random directions."""
+    if batch.model is None:
+        return batch.rows.times(random_rows(batch.rows.terms, width, seed))
+    return batch.scores()
+
+
+def iterate_subspace(there_and_back: Product, components: int, tolerance: float) -> LatentSpace:
+    """Run subspace iteration from a random start (Halko, Martinsson and Tropp, 2011).
+
+    ``there_and_back`` multiplies a basis, or a random one of some width, by a matrix and then by
+    its transpose. Steps end when no singular value gains more than a ``tolerance`` share, which
+    must happen because each is bounded by its true value.
+    """
+    image = there_and_back(None, components + EXTRA_DIRECTIONS)
     previous = np.empty(0)
     while True:
         basis = _orthonormal(_orthonormal(image))
         if not basis.width:
             return LatentSpace(basis, np.empty(0))
-        image, _ = vectors.sum_by_term(basis, lambda b: b.weighted_sums(b.scores()), basis.width)
+        image = there_and_back(basis, basis.width)
         energies, rotation = _strongest(basis.inner_products(image))
         found = np.sqrt(energies[:components])
         if len(found) == len(previous) and (found - previous <= tolerance * found).all():

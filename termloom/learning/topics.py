@@ -19,7 +19,8 @@ from termloom.learning.vectors import Batch, SparseVectors, Sums
 # Pseudo-counts for each topic in a document, and for each term in a topic.
 TOPIC_SMOOTHING = 0.05
 TERM_SMOOTHING = 0.05
-MIXTURE_ITERATIONS = 20
+# A mixture has settled when a step moves none of its shares by more than this.
+MIXTURE_TOLERANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -79,11 +80,21 @@ def _explain(batch: Batch) -> tuple[np.ndarray, np.ndarray]:
     likelihoods = np.empty(len(batch.rows.values))
     for rows, cells in batch.rows.rectangles(n_topics):
         topics, counts = batch.model[batch.rows.columns[cells]], batch.rows.values[cells][:, None]
-        mixture = np.full((len(rows), 1, n_topics), 1 / n_topics)
-        for _ in range(MIXTURE_ITERATIONS):
-            mixture *= (counts * reciprocal(mixture @ topics.swapaxes(1, 2))) @ topics
-            mixture += TOPIC_SMOOTHING
-            mixture /= mixture.sum(axis=2, keepdims=True)
+        mixture = _settled_mixtures(topics, counts)
         mixtures[rows] = mixture[:, 0]
         likelihoods[cells] = (mixture @ topics.swapaxes(1, 2))[:, 0]
     return mixtures, likelihoods
+
+
+def _settled_mixtures(topics: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Step equally long documents' mixtures until each has settled, whatever the others do."""
+    mixtures = np.full((len(topics), 1, topics.shape[2]), 1 / topics.shape[2])
+    moving = np.arange(len(topics))
+    while len(moving):
+        old = mixtures[moving]
+        new = old * ((counts * reciprocal(old @ topics.swapaxes(1, 2))) @ topics) + TOPIC_SMOOTHING
+        mixtures[moving] = new = new / new.sum(axis=2, keepdims=True)
+        goes_on = np.abs(new - old).max(axis=(1, 2)) > MIXTURE_TOLERANCE
+        if not goes_on.all():
+            moving, topics, counts = moving[goes_on], topics[goes_on], counts[goes_on]
+    return mixtures

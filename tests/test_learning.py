@@ -16,9 +16,10 @@ from termloom.learning.neighbors import nearest_documents
 from termloom.learning.reduction import latent_space, random_projection
 from termloom.learning.sparse import TermBlock
 from termloom.learning.term_matrix import LargeTermMatrix, SmallTermMatrix, TermMatrix
-from termloom.learning.topics import fit_topics
+from termloom.learning.topics import MIXTURE_TOLERANCE, TOPIC_SMOOTHING, TopicModel, fit_topics
 from termloom.learning.vectors import SparseVectors
 from termloom.operators import encoding, matrix
+from termloom.operators.association import term_cooccurrence
 from termloom.plans import clustering, modelling
 from termloom.scaling.workspace import materialize
 from tests.helpers import as_if_large, frame, n_rows_shuffled, tuples
@@ -98,6 +99,38 @@ def test_topics_are_the_subjects(counts):
     assert_groups_are_subjects([(i, np.argmax(shares)) for i, shares in tuples(mixtures)])
 
 
+def test_mixtures_settle_even_between_topics_that_are_much_alike(spark):
+    topics, counts = np.array([[0.6, 0.4], [0.4, 0.6]]), np.array([580.0, 420.0])
+    model = TopicModel(SmallTermMatrix(spark, TermBlock(np.arange(2), topics)))
+    table = frame(spark, [([0, 1], counts)], "term_ids array<int>, weights array<double>")
+    mixture = np.array(model.mixtures(SparseVectors(table)).first()["mixture"])
+    stepped = mixture * (counts / (topics @ mixture) @ topics) + TOPIC_SMOOTHING
+    assert np.abs(stepped / stepped.sum() - mixture).max() <= MIXTURE_TOLERANCE
+    assert mixture[0] > 0.8
+
+
+def test_the_contexts_of_a_term_beside_every_other_come_in_bounded_pieces(spark):
+    encoded = frame(spark, [(i, i, [0, i]) for i in range(1, 2001)], "encoded_docs")
+    pieces = embeddings.context_pieces(encoded, reach=1, piece_contexts=100).table.collect()
+    own = [piece for piece in pieces if piece["term_ids"][0] == 0]
+    assert max(len(ids) for ids, _ in pieces) < 150
+    assert sorted(context for ids, _ in own for context in ids[1:]) == list(range(1, 2001))
+    assert sum(np.square(weights).sum() for _, weights in own) == pytest.approx(1)
+
+
+def test_pieces_give_the_term_vectors_of_factorizing_the_whole_matrix(encoded):
+    pairs = term_cooccurrence(encoded, reach=4, min_occurrences=1).where("pmi > 0").toPandas()
+    ids, places = np.unique(pairs[["term_a", "term_b"]], return_inverse=True)
+    whole = np.zeros((len(ids), len(ids)))
+    whole[places[:, 0], places[:, 1]] = whole[places[:, 1], places[:, 0]] = pairs["pmi"]
+    left, strengths, _ = np.linalg.svd(whole / np.linalg.norm(whole, axis=1, keepdims=True))
+    expected = (left * strengths)[:, :N_SUBJECTS]
+    expected /= np.linalg.norm(expected, axis=1, keepdims=True)
+    learned = embeddings.term_vectors(encoded, N_SUBJECTS, piece_contexts=3)
+    points = np.array([vec for _, vec in tuples(learned)])
+    np.testing.assert_allclose(points @ points.T, expected @ expected.T, atol=0.01)
+
+
 def test_related_terms_get_similar_vectors(encoded):
     learned = embeddings.term_vectors(encoded, dimensions=8).where(f"term_id < {COMMON_TERMS[0]}")
     ids, points = map(np.array, zip(*tuples(learned)))
