@@ -1,20 +1,18 @@
 """Find benchmark items inside documents, with SimHash windows. Built-in Spark functions only.
 
-1. A document is read in windows that start at every word and are no wider than a shingle, and each
-   window gets a 64-bit SimHash of its distinct words (Charikar, 2002).
-2. So many of an item's shingles are indexed that a passage without any of them cannot reach the
-   threshold (Chaudhuri et al., 2006). However a copy was edited, one of its windows is thus hit.
-   Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differ in at most
-   ``radius`` bits have a block that differs in at most one, so an equality join on blocks and their
-   one-bit variants finds them all (Norouzi et al., 2012). At the default radius the blocks have
-   16 bits, and a window meets about one in a thousand of the unrelated fingerprints.
+1. Every item gets the widest window size that suits its length, and documents are read in
+   overlapping windows of those sizes. Each window has a 64-bit SimHash (Charikar, 2002). An item is
+   indexed with all its windows, so wherever a copy starts, one of the document's lines up with one.
+2. Fingerprints are cut into ``radius // 2 + 1`` blocks. Two that differ in at most ``radius`` bits
+   have a block that differs in at most one, so an equality join on blocks and their one-bit
+   variants finds them all (Norouzi et al., 2012). The radius is what lets edited copies be found.
 3. Every item-sized passage around a hit is compared with the item exactly, on word shingles that
    weigh the more, the fewer items share them.
 
-Documents are never shuffled: the index is broadcast, and only the passages that were hit move.
+The corpus is fingerprinted once and never shuffled; only the passages that were hit move.
 """
 
-from functools import reduce
+from collections.abc import Mapping
 from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,12 +20,21 @@ from pyspark.sql import functions as F
 
 from termloom.llm.rows import long_array, text_digest, whole_text, wrapped
 from termloom.scaling.lookup import Lookup
-from termloom.scaling.workspace import broadcast_limit, materialize, materialize_with, measure
+from termloom.scaling.workspace import (
+    broadcast_limit,
+    materialize,
+    materialize_as_table,
+    materialize_with,
+    measure,
+)
 
 # Runs of letters and digits; scripts that are written without spaces give a word per character.
 WORD = r"[\p{L}\p{M}\p{N}&&[^\x{3040}-\x{9fff}]]+|[\x{3040}-\x{9fff}]"
-# Words per window. The sizes are odd, so that a vote of that many has a majority.
-WINDOW_SIZES = (1, 3, 5, 7, 11, 17, 25, 37, 55)
+# Words per window, and from the start of one of a document's windows to the next.
+STRIDES = {size: size // 4 + 1 for size in (1, 2, 3, 5, 7, 11, 17, 25, 37, 55)}
+# Words of at most this many bytes are mostly function words, which all windows share.
+SHORT_WORD_BYTES = 3
+RADIUS = 11
 FINGERPRINT_BITS = 64
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 1_000_000
@@ -38,40 +45,41 @@ def find_leaks(
     benchmark: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    radius: int = 7,
+    radius: int = RADIUS,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Return ``(digest, item_id, similarity)`` for each distinct text and each item that it holds.
 
     ``benchmark`` has ``item_id`` and ``text``. Case, spacing and punctuation are ignored. The
     similarity is the greatest share of the item's shingle weight that lies in one item-sized
-    passage. Every text that reaches ``threshold`` is found; ``radius`` changes only the work done.
+    passage, and must reach ``threshold``. Texts of any length are searched whole.
 
-    Items with a null text or fewer than ``shingle_words`` words match nothing. Repeated items
-    count once, and an item with a null id is reported with it.
+    A word-for-word copy is always found, and an edited one if some window stays within ``radius``
+    bits. An ``exhaustive`` search misses nothing: it starts a shingle-sized window at every word
+    instead, looks for equal ones, and indexes so many of an item's that a passage without any
+    cannot reach the threshold (Chaudhuri et al., 2006).
+
+    An item of fewer than ``shingle_words`` words is one shingle, and one without words matches
+    nothing. Repeated items count once, and an item with a null id is reported with it.
     """
     if not 0 <= radius < FINGERPRINT_BITS or shingle_words < 1:
         raise ValueError("The radius must be from 0 to 63, and a shingle needs a word")
+    strides = dict.fromkeys(STRIDES, 1) if exhaustive else STRIDES
+    room = F.col("width") if exhaustive else F.size("words")
     items, totals = materialize_with(
-        benchmark.select("item_id", words_of(whole_text()).alias("words"))
-        .where(F.size("words") >= shingle_words)
-        .distinct()
-        .withColumn("item", F.monotonically_increasing_id()),
+        _items(benchmark, shingle_words, strides, room),
         n_items=F.count("*"),
+        sizes=F.collect_set("size"),
     )
-    weights = Lookup(_weighted_shingles(items, totals["n_items"], shingle_words), "pair")
-    size = max(size for size in WINDOW_SIZES if size <= shingle_words)
-    texts = docs.select(text_digest().alias("digest"), words_of(whole_text()).alias("words"))
-    indexed = item_windows(weights.table, size, threshold)
-    hits = near_windows(document_windows(texts, [size]), indexed, radius)
-    # Neighboring hits share a stretch of three lengths, which has all passages that hold them.
-    start, length = F.col("start"), F.col("length")
-    first = F.greatest(start - start % length - length, F.lit(0))
-    words = F.slice("words", first + 1, 3 * length)
-    stretches = materialize(
-        hits.select("digest", "item", first.alias("first"), words.alias("words")).distinct()
-    )
+    weights = Lookup(_weighted_shingles(items, totals["n_items"]), "pair")
+    texts = docs.select(text_digest().alias("digest"), whole_text().alias("text"))
+    worded = texts.select("digest", words_of(F.col("text")).alias("words"))
+    windows = document_windows(worded, {size: strides[size] for size in totals["sizes"]})
+    indexed = item_windows(_rarest(weights.table, threshold) if exhaustive else items)
+    hits = near_windows(windows, indexed, 0 if exhaustive else radius)
+    stretches = materialize(_stretches(texts, hits))
     return (
-        _similarities(stretches, weights, shingle_words)
+        _similarities(stretches, weights)
         .where(F.col("similarity") >= threshold)
         .groupBy("digest", "item_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -114,65 +122,53 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
-def document_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """Give each window of column ``words`` a row with its ``size``, ``start`` and ``simhash``."""
-    last_start = F.size("words") - F.col("size")
-    starts = F.sequence(F.lit(0), last_start)
+def document_windows(texts: DataFrame, strides: Mapping[int, int]) -> DataFrame:
+    """Replace column ``words`` by a row for each window, with ``size``, ``start`` and ``simhash``.
+
+    The last window of each size ends with the text, and is the whole text if that is shorter.
+    """
+    last_start = F.greatest(F.size("words") - F.col("size"), F.lit(0))
+    starts = F.sequence(F.lit(0), last_start + F.col("stride") - 1, "stride")
+    sizes, steps = (F.lit(list(part)).cast("array<int>") for part in (strides, strides.values()))
     windows = (
-        _hashed(texts)
-        .withColumn("size", F.explode(F.lit(sizes)))
-        .where(last_start >= 0)
+        _with_votes(texts)
+        .select("*", F.inline(F.arrays_zip(sizes, steps)).alias("size", "stride"))
         .withColumn("start", F.explode(starts))
+        .withColumn("start", F.least("start", last_start))
     )
-    return _with_simhash(windows, max(sizes))
+    return _with_simhash(windows.drop("stride"), max(strides, default=1))
 
 
-def item_windows(shingles: DataFrame, size: int, threshold: float) -> DataFrame:
-    """Fingerprint each item's rarest shingles, until the others weigh less than ``threshold``."""
-    # Of equally heavy shingles, the longer ones are less likely to occur by chance.
-    order = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "offset")
-    needed = (
-        shingles.withColumn("share", F.sum("weight").over(order) / F.col("total"))
-        .where(F.col("share") >= threshold)
-        .withColumns({"words": F.split("shingle", " "), "start": F.lit(0), "size": F.lit(size)})
-    )
-    return _with_simhash(_hashed(needed), size).select(
-        "item",
-        "length",
-        "offset",
-        F.col("size").alias("item_size"),
-        F.col("simhash").alias("item_simhash"),
-    )
+def item_windows(items: DataFrame) -> DataFrame:
+    """Fingerprint every window of ``size`` in the ``words`` of an item, or of a part of it."""
+    start = F.explode(F.sequence(F.lit(0), F.size("words") - F.col("size")))
+    windows = _with_simhash(_with_votes(items).withColumn("start", start), max(STRIDES))
+    own = (F.col(name).alias(f"item_{name}") for name in ("size", "simhash"))
+    return windows.select("item", "length", "width", *own).distinct()
 
 
 def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
     """Pair windows with all item windows of their size whose fingerprints lie within ``radius``.
 
-    One side of the join also lists each block with any one bit flipped. The index does so if it can
-    then still be broadcast, and else the windows do. An index beyond the broadcast limit even so
-    is sent in parts that keep to it, with a scan for each. The pairs are the same in every case.
+    The index also lists each block with any one bit flipped. If it is then too large to broadcast,
+    the windows are stored, and their distinct fingerprints meet it in a shuffle by block. The pairs
+    are the same either way.
     """
     n_blocks = radius // 2 + 1
     bounds = list(pairwise(FINGERPRINT_BITS * block // n_blocks for block in range(n_blocks + 1)))
     masks = [_signed((1 << high) - (1 << low)) for low, high in bounds]
-    flips = [[0, *(_signed(1 << bit) for bit in range(*bits))] for bits in bounds]
-
-    def with_blocks(table: DataFrame, side: str) -> DataFrame:
-        bits = (F.col(f"{side}simhash").bitwiseAND(mask) for mask in masks)
-        keys = (F.xxhash64(f"{side}size", F.lit(i)).bitwiseXOR(own) for i, own in enumerate(bits))
-        return table.select("*", F.posexplode(F.array(*keys)).alias(f"{side}block", f"{side}key"))
-
-    def with_flips(table: DataFrame, side: str) -> DataFrame:
-        flip = F.explode(F.array(*map(long_array, flips))[F.col(f"{side}block")])
-        key = F.col(f"{side}key").bitwiseXOR(F.col("flip"))
-        return table.withColumn("flip", flip).withColumn(f"{side}key", key).drop("flip")
-
-    plain, probes = measure(with_blocks(indexed, "item_")), with_blocks(windows, "")
-    limit = max(broadcast_limit(windows.sparkSession), 1)
-    if plain.n_bytes * max(map(len, flips)) <= limit:
-        index = with_flips(plain.table, "item_")
-    else:
-        index, probes = plain.table, with_flips(probes, "")
+    flips = [[0, *(_signed(1 << bit) for bit in range(*bits) if radius)] for bits in bounds]
+
+    def with_keys(table: DataFrame, side: str) -> DataFrame:
+        salt = F.xxhash64(f"{side}size", f"{side}block")
+        key = F.col(f"{side}simhash").bitwiseAND(F.col("mask")).bitwiseXOR(salt)
+        blocks = table.select("*", F.posexplode(long_array(masks)).alias(f"{side}block", "mask"))
+        return blocks.withColumn(f"{side}key", key).drop("mask")
+
+    plain = measure(with_keys(indexed, "item_"))
+    flip = F.explode(F.array(*map(long_array, flips))[F.col("item_block")])
+    index = plain.table.withColumn("flip", flip)
+    index = index.withColumn("item_key", F.col("item_key").bitwiseXOR(F.col("flip"))).drop("flip")
     difference = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
     close = (F.when(F.bit_count(difference.bitwiseAND(m)) <= 1, i) for i, m in enumerate(masks))
     match = (
@@ -181,14 +177,68 @@ def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
         # A pair that is close in several blocks is reported for the first of them only.
         & (F.coalesce(*close) >= F.col("item_block"))
     )
-    n_parts = 1 if plain.fits else 2 * plain.n_bytes // limit + 1
-    part = F.pmod(F.xxhash64("item", "offset"), F.lit(n_parts))
-    parts = (probes.join(F.broadcast(index.where(part == i)), match) for i in range(n_parts))
-    return reduce(DataFrame.union, parts).drop("key", "item_key", "block", "item_block")
+    columns = windows.columns + indexed.columns
+    if plain.n_bytes * max(map(len, flips)) <= broadcast_limit(windows.sparkSession):
+        return with_keys(windows, "").join(F.broadcast(index), match).select(columns)
+    stored, fingerprint = materialize_as_table(windows), F.struct("size", "simhash").alias("print")
+    probes = with_keys(stored.select("size", "simhash").distinct(), "")
+    pairs = probes.join(index.hint("merge"), match).select(fingerprint, *indexed.columns)
+    return Lookup(pairs, "print").join(stored.select("*", fingerprint)).select(columns)
 
 
-def _hashed(table: DataFrame) -> DataFrame:
-    return table.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+def _items(
+    benchmark: DataFrame, shingle_words: int, strides: Mapping[int, int], room: Column
+) -> DataFrame:
+    """Give each item its shingles' ``width``, its passages' ``length`` and its windows' ``size``.
+
+    Any ``room`` consecutive words of a document hold one of its windows of that size.
+    """
+    n_words = F.size("words")
+    fitting = (F.when(room >= size + stride - 1, size) for size, stride in strides.items())
+    return (
+        benchmark.select("item_id", words_of(whole_text()).alias("words"))
+        .where(n_words > 0)
+        .distinct()
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("width", F.least(n_words, F.lit(shingle_words)))
+        # A passage is a little longer than its item, to leave room for inserted words.
+        .withColumn("length", n_words + 2 * (F.shiftright(n_words, 3) + 1))
+        .withColumn("size", F.greatest(*fitting))
+    )
+
+
+def _rarest(shingles: DataFrame, threshold: float) -> DataFrame:
+    """Keep each item's rarest shingles, until the others weigh less than ``threshold``."""
+    # Of equally heavy shingles, the longer ones are less likely to occur by chance.
+    order = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "offset")
+    shares = shingles.withColumn("share", F.sum("weight").over(order) / F.col("total"))
+    return shares.where(F.col("share") >= threshold).withColumn("words", F.split("shingle", " "))
+
+
+def _stretches(texts: DataFrame, hits: DataFrame) -> DataFrame:
+    """Cut out three lengths of words for neighboring hits, which have all passages around them."""
+    middle, length = F.col("start") + F.shiftright("size", 1), F.col("length")
+    first = F.greatest(middle - middle % length - length, F.lit(0)).alias("first")
+    wanted = F.collect_set(F.struct("item", "width", "length", first)).alias("wanted")
+    words = F.slice("words", F.col("first") + 1, 3 * length).alias("words")
+    return (
+        Lookup(hits.groupBy("digest").agg(wanted), "digest")
+        .join(texts)
+        .select("digest", words_of(F.col("text")).alias("words"), "wanted")
+        .select("digest", "words", F.inline("wanted"))
+        .select("digest", "item", "width", "first", words)
+        .distinct()
+    )
+
+
+def _with_votes(table: DataFrame) -> DataFrame:
+    """Hash each word. A short one is hashed with the next, or it would make all windows alike."""
+
+    def vote(word: Column, place: Column) -> Column:
+        is_short = F.octet_length(word) <= SHORT_WORD_BYTES
+        return F.xxhash64(word, F.when(is_short, F.get("words", place + 1)))
+
+    return table.withColumn("votes", F.transform("words", vote))
 
 
 def _signed(bits: int) -> int:
@@ -196,18 +246,20 @@ def _signed(bits: int) -> int:
 
 
 def _with_simhash(windows: DataFrame, widest: int) -> DataFrame:
-    """Replace ``hashes`` by ``simhash``, each bit of which is the majority of the window's words.
+    """Replace ``words`` and ``votes`` by ``simhash``, whose bits are the window's majorities.
 
     All 64 votes are counted at once. ``planes[p]`` lists longs whose set bits each count ``2 **
     p``, and full adders shrink every list to one long. Naming each layer's results keeps the plan
     small.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
-    # A word votes once, or a repeated "the" would give unrelated windows the same fingerprint.
-    voters = F.array_distinct(F.slice("hashes", F.col("start") + 1, "size"))
-    table = windows.select(*kept, voters.alias("voters"))
-    # Missing votes are made up by ones that cancel in pairs, and a tie gives 0.
-    planes = [[F.coalesce(F.get("voters", i), F.lit(-(i % 2))) for i in range(widest)]]
+    kept, widest = windows.drop("words", "votes").columns, widest | 1
+    # The last word votes without the next, so that nothing beyond the window counts.
+    last = F.xxhash64(F.get("words", F.col("start") + F.col("size") - 1)).alias("last")
+    others = F.slice("votes", F.col("start") + 1, F.col("size") - 1).alias("others")
+    table = windows.select(*kept, last, others)
+    # Missing votes are made up by ones that cancel in pairs, and a tie gives 1.
+    votes = (F.coalesce(F.get("others", i), F.lit(-(i % 2))) for i in range(widest - 1))
+    planes = [[F.col("last"), *votes]]
     names = (f"_sum{i}" for i in count())
     while any(len(plane) > 1 for plane in planes):
         named = [{next(names): bits for bits in plane} for plane in _added(_added(planes))]
@@ -237,38 +289,34 @@ def _added(planes: list[list[Column]]) -> list[list[Column]]:
     return [plane for plane in result if plane]
 
 
-def _shingles(words: str, n_words: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - n_words + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, n_words)))
+def _shingles() -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("width") + 1, F.lit(1)))
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, "width")))
 
 
 def _pair() -> Column:
     return F.concat_ws(" ", "item", "shingle").alias("pair")
 
 
-def _weighted_shingles(items: DataFrame, n_items: int, n_words: int) -> DataFrame:
-    """List each item's distinct shingles with their weights, its total and its passages' length."""
-    # A passage is a little longer than its item, to leave room for inserted words.
-    length = F.size("words") + 2 * (F.shiftright(F.size("words"), 3) + 1)
-    shingles = F.posexplode(F.array_distinct(_shingles("words", n_words)))
-    held = items.select(
-        "item", "item_id", length.alias("length"), shingles.alias("offset", "shingle")
-    )
+def _weighted_shingles(items: DataFrame, n_items: int) -> DataFrame:
+    """List each item's distinct shingles with their weights and its total."""
+    shingles = F.posexplode(F.array_distinct(_shingles())).alias("offset", "shingle")
+    held = items.select("*", shingles).drop("words")
     weight = F.round(WEIGHT_UNIT * F.log1p(n_items / F.count("*"))).cast("long")
     weighted = held.join(held.groupBy("shingle").agg(weight.alias("weight")), "shingle")
     totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
     return weighted.join(totals, "item").select("*", _pair())
 
 
-def _similarities(stretches: DataFrame, weights: Lookup, n_words: int) -> DataFrame:
+def _similarities(stretches: DataFrame, weights: Lookup) -> DataFrame:
     """Slide a passage along each stretch, giving its share of the item's weight at every change."""
     place = ["digest", "item", "first"]
-    shingles = F.posexplode(_shingles("words", n_words)).alias("at", "shingle")
+    shingles = F.posexplode(_shingles()).alias("at", "shingle")
     seen = stretches.select(*place, shingles).select("digest", "first", "at", _pair())
     # A shingle counts once, for the passages in which this is its first occurrence.
     at, weight = F.col("at"), F.col("weight")
     previous = F.lag(at).over(Window.partitionBy(*place, "pair").orderBy(at))
-    enters = F.greatest(at + n_words - F.col("length"), previous + 1)
+    enters = F.greatest(at + F.col("width") - F.col("length"), previous + 1)
     changes = F.stack(F.lit(2), "enters", weight, at + 1, -weight).alias("start", "change")
     held = F.sum("change").over(Window.partitionBy(*place).orderBy("start"))
     return (

@@ -8,28 +8,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom.llm import decontamination, queries
-from termloom.llm.decontamination import drop_contaminated, flag_contaminated
+from termloom.llm.decontamination import STRIDES, drop_contaminated, flag_contaminated
 from tests.helpers import as_if_large, frame, physical_plan, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, edited, prose
 
 ITEMS = "item_id bigint, text string"
 
 
-def test_fingerprints_are_the_majority_of_the_distinct_words(spark):
-    texts = frame(spark, [(prose(0, 70).split(),)], "words array<string>")
-    hashes = texts.select(F.transform("words", lambda word: F.xxhash64(word))).first()[0]
-    bits = np.unpackbits(np.array(hashes).view(np.uint8)).reshape(-1, 64)
-    windows = decontamination.document_windows(texts, list(decontamination.WINDOW_SIZES))
-    found = tuples(windows, "size", "start", "simhash")
-    assert {size for size, _, _ in found} == set(decontamination.WINDOW_SIZES)
+def test_fingerprints_are_the_majority_of_the_words(spark):
+    words = prose(0, 70).split()
+    texts = frame(spark, [(words,)], "words array<string>")
+    pairs = frame(spark, zip(words, [*words[1:], None]), "word string, next string")
+    alone, paired = np.array(pairs.select(F.xxhash64("word"), F.xxhash64("*")).collect()).T
+    votes = np.where([len(word) <= 3 for word in words], paired, alone)
+    found = tuples(decontamination.document_windows(texts, STRIDES), "size", "start", "simhash")
+    assert [row[:2] for row in found] == [
+        (size, start)
+        for size, stride in STRIDES.items()
+        for start in [*range(0, 70 - size, stride), 70 - size]
+    ]
     for size, start, simhash in found:
-        votes = np.unique(bits[start : start + size], axis=0)
-        assert simhash == np.packbits(votes.mean(axis=0) > 0.5).view(np.int64)
+        cast = np.append(votes[start : start + size - 1], alone[start + size - 1])
+        bits = np.unpackbits(cast.view(np.uint8)).reshape(-1, 64)
+        assert simhash == np.packbits(bits.mean(axis=0) >= 0.5).view(np.int64)
 
 
 @pytest.mark.parametrize(
     "radius, broadcast_bytes",
-    [(0, 10**6), (1, 10**4), (4, 10**6), (7, 10**6), (7, 30_000), (7, 8_000), (8, 30_000)],
+    [(0, 10**6), (1, 10**4), (4, 10**6), (7, 10**6), (7, 500), (8, 30_000), (11, 10**6)],
 )
 def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, broadcast_bytes):
     chance = random.Random(1)
@@ -45,12 +51,27 @@ def test_blocks_find_every_fingerprint_within_the_radius_once(spark, radius, bro
             radius,
         )
         assert tuples(hits, "start", "item") == [(i, i) for i in range(60) if i % 10 <= radius]
-    assert not any(
-        node in physical_plan(hits) for node in ("Python", "NestedLoop", "hashpartition")
-    )
+    assert not any(node in physical_plan(hits) for node in ("Python", "NestedLoop"))
+    assert "hashpartition" not in physical_plan(hits) or broadcast_bytes < 1000
+
+
+def test_windows_are_computed_once_however_large_the_index_is(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
 
+    prints = [(i, 5, random.Random(i).getrandbits(63)) for i in range(50)]
+    windows = frame(spark, prints, "start int, size int, simhash bigint")
+    indexed = frame(spark, prints, "item int, item_size int, item_simhash bigint")
+    with as_if_large(spark, 5000):
+        hits = decontamination.near_windows(windows.mapInArrow(counted, windows.schema), indexed, 7)
+        assert (hits.count(), n_computed.value) == (50, 50)
 
-@pytest.mark.parametrize("broadcast_bytes", [10**6, 1000], ids=["index", "windows"])
+
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 1000], ids=["broadcast", "shuffled"])
 def test_a_single_flipped_bit_is_found_wherever_it_lies(spark, broadcast_bytes):
     # Two bits differ in each of three blocks, so only the fourth can bring the pair together.
     flips = [1 << bit | sum(3 << 16 * i for i in range(4) if i != bit // 16) for bit in range(64)]
@@ -75,7 +96,7 @@ def test_copies_of_any_length_are_found_at_any_place_and_odd_rows_are_clean(spar
     ]
     expected = [(doc_id, True, doc_id // 100, 1.0) for doc_id, _ in rows]
     half = " ".join(items[68].split()[:40])
-    clean = list(enumerate([*BLANK_TEXTS, prose(-3, 200), half, "too short"]))
+    clean = list(enumerate([*BLANK_TEXTS, prose(-3, 200), half, "short too"]))
     odd = [
         (None, items[20]), (7, f"{prose(-4, 50_000)} {items[23]}"), (8, items[26]), (8, items[26])
     ]
@@ -88,6 +109,16 @@ def test_copies_of_any_length_are_found_at_any_place_and_odd_rows_are_clean(spar
     assert tuples(found, *columns) == sorted(expected, key=lambda row: (row[0] is not None, row[0]))
 
 
+@pytest.mark.parametrize("exhaustive", [False, True])
+def test_a_short_item_is_one_shingle(spark, exhaustive):
+    items = [(1, "Why?"), (2, "who won"), (3, "name a prime"), (4, "what is two squared")]
+    rows = [(i, f"{prose(i, 9)} {text} {prose(-i, i - 1)}") for i, text in items]
+    rows += [(5, "won who name a what is two")]
+    benchmark = frame(spark, items, ITEMS)
+    found = flag_contaminated(documents(spark, rows), benchmark, exhaustive=exhaustive)
+    assert tuples(found, "doc_id", "item_id") == [(1, 1), (2, 2), (3, 3), (4, 4), (5, None)]
+
+
 def test_similarity_weighs_shingles_by_how_few_items_share_them(spark):
     template, item = prose(1, 60), prose(2, 104)
     templated = [(10 + i, f"{template} {prose(10 + i, 12)}") for i in range(9)]
@@ -120,8 +151,8 @@ def best_shares(texts, items, n_words):
         yield max(shares)
 
 
-@pytest.mark.parametrize("threshold, shingle_words", [(0.8, 5), (0.6, 2)])
-def test_edited_copies_are_found_exactly_if_they_are_similar(spark, threshold, shingle_words):
+def edited_copies():
+    """Make up items, and texts that hold them with words replaced, added, cut or moved."""
     items, texts = {n: prose(n, n) for n in range(14, 75, 5)}, []
     for n, item in items.items():
         words = item.split()
@@ -134,18 +165,33 @@ def test_edited_copies_are_found_exactly_if_they_are_similar(spark, threshold, s
                 " ".join(words[: at + 7] + words[at:]),
             ]
             texts += [f"{prose(-1, 3 * at)} {copy} {prose(-2, at % 7)}" for copy in copies]
-    found = flag_contaminated(
-        documents(spark, list(enumerate(texts))),
-        frame(spark, list(items.items()), ITEMS),
-        threshold=threshold,
-        shingle_words=shingle_words,
-    )
+    return items, texts
+
+
+def similarities(spark, items, texts, **options):
+    docs, benchmark = documents(spark, enumerate(texts)), frame(spark, items.items(), ITEMS)
+    found = tuples(flag_contaminated(docs, benchmark, **options), "doc_id", "similarity")
+    return [similarity for _, similarity in found]
+
+
+@pytest.mark.parametrize("threshold, shingle_words", [(0.8, 5), (0.6, 2)])
+def test_an_exhaustive_search_finds_exactly_the_similar_copies(spark, threshold, shingle_words):
+    items, texts = edited_copies()
     expected = [share * (share >= threshold) for share in best_shares(texts, items, shingle_words)]
-    rows = zip(tuples(found, "doc_id", "similarity"), expected, strict=True)
-    assert sum(similarity != share for (_, similarity), share in rows) == 0
+    options = {"threshold": threshold, "shingle_words": shingle_words, "exhaustive": True}
+    assert similarities(spark, items, texts, **options) == expected
     assert 0 < expected.count(0) < len(expected)
 
 
+def test_the_radius_finds_edited_copies_that_equal_windows_miss(spark):
+    items, texts = edited_copies()
+    is_leak = np.array(list(best_shares(texts, items, 5))) >= 0.8
+    equal = np.array(similarities(spark, items, texts, radius=0)) > 0
+    near = np.array(similarities(spark, items, texts)) > 0
+    assert not near[~is_leak].any() and near[equal].all()
+    assert equal[is_leak].mean() < 0.9 < 0.97 < near[is_leak].mean()
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, [(1, prose(1, 30))]), frame(
         spark, [(1, prose(1, 30))], ITEMS
