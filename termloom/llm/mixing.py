@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm import topics
 from termloom.llm.rows import draw, wrapped
+from termloom.llm.topics import Topics, profile
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.workspace import materialize_as_table, measure
 
@@ -49,7 +49,7 @@ DEFAULT_TARGETS = {"source": Flattened(0.5), "lang": Flattened(0.7), "topic": Fl
 class Mixture:
     """Calibrated probabilities. ``miss`` is the greatest gap between a share and its target."""
 
-    topic: Column | None
+    topic: Column | Topics
     targets: Mapping[str, Target]
     probabilities: Lookup
     miss: float
@@ -61,18 +61,25 @@ class Mixture:
         targets: Mapping[str, Target] = DEFAULT_TARGETS,
         token_share: float = 0.6,
         topic: Column | None = None,
+        n_topics: int = 8,
     ) -> "Mixture":
         """Calibrate a sample of ``token_share`` of the tokens of ``text``, ``source`` and ``lang``.
 
         A dimension's target may be a mapping from its levels to weights. Levels that it leaves out
         share the weight of ``OTHER``, by default 0, and null is the level ``UNKNOWN``. Without a
-        ``topic`` column, topics come from keywords. If the targets contradict each other or ask for
-        more than there is, the closest mixture that raking reaches is used and a warning logged.
+        ``topic`` column, ``n_topics`` are learned from the texts, if topics have a target. If the
+        targets contradict each other or ask for more than there is, the closest mixture that raking
+        reaches is used, in which sources have the last word, and a warning is logged.
         """
         if not 0 < token_share <= 1 or not set(targets) <= set(DIMENSIONS):
             raise ValueError(f"Need a share above 0 and up to 1, and targets among {DIMENSIONS}")
         tokens = F.sum("n_tokens").alias("n_tokens")
-        cells = measure(_described(docs, topic).groupBy(_cell(targets).alias("cell")).agg(tokens))
+        if topic is None and "topic" in targets:
+            rows, topic = _with_learned_topics(docs, n_topics)
+        else:
+            topic = F.lit(None) if topic is None else topic
+            rows = _described(docs, topic)
+        cells = measure(rows.groupBy(_cell(targets).alias("cell")).agg(tokens))
         calibrate = _calibrate_gathered if cells.fits else _calibrate_on_cluster
         table, miss = calibrate(cells.table, targets, token_share)
         if miss > 1e-4:
@@ -82,8 +89,9 @@ class Mixture:
     def decide(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Return every row's ``doc_id``, levels, ``n_tokens``, ``probability`` and ``selected``.
 
-        Texts without tokens are drawn like the others of their kind. Repeated rows are drawn
-        together, and a combination that fitting never saw has probability 0.
+        Very long texts count with all their tokens, and those without any are drawn like the others
+        of their kind. Repeated rows are drawn together, and a combination that fitting never saw
+        has probability 0.
         """
         columns = [*DIMENSIONS, "n_tokens", "probability", "selected"]
         return self._drawn(docs, seed).select("row.doc_id", *columns)
@@ -150,7 +158,7 @@ def _calibrate_gathered(
             names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
             wanted = _wanted(targets[name], names, codes, sizes, share * sizes.sum())
             margins.append((codes, wanted))
-    chances, miss = rake(sizes, margins, share)
+    chances, miss = rake(sizes, margins[::-1], share)
     table = pa.table({"cell": gathered["cell"], "probability": chances})
     return cells.sparkSession.createDataFrame(table), miss
 
@@ -161,7 +169,7 @@ def _calibrate_on_cluster(
     """Take the steps of ``rake`` as aggregations and joins, gathering only totals."""
     cells = materialize_as_table(cells.withColumn("factor", F.lit(float(share))))
     budget = share * cells.agg(F.sum("n_tokens")).first()[0]
-    names = [name for name in DIMENSIONS if name in targets]
+    names = [name for name in reversed(DIMENSIONS) if name in targets]
     wanted = {name: _wanted_table(targets[name], cells, name, budget) for name in names}
     chance, progress = F.least("factor", F.lit(1.0)), _Progress()
     reached = F.sum(F.col("n_tokens") * chance).alias("reached")
@@ -185,11 +193,20 @@ def _calibrate_on_cluster(
             cells = materialize_as_table(joined.select("cell", "n_tokens", factor))
 
 
-def _described(docs: DataFrame, topic: Column | None) -> DataFrame:
-    given = {"source": F.col("source"), "lang": F.col("lang"), "profile": topics.profile()}
-    rows = wrapped(docs, **given, topic=F.lit(None) if topic is None else topic)
-    if topic is None:
-        rows = rows.withColumn("topic", F.col("profile.topic"))
+def _with_learned_topics(docs: DataFrame, n_topics: int) -> tuple[DataFrame, Topics]:
+    levels = (F.col(name).cast("string") for name in ("source", "lang"))
+    described = docs.select(*levels, profile().alias("profile"))
+    profiles = materialize_as_table(described.select("source", "lang", "profile.*"))
+    topics = Topics.fit(profiles, n_topics)
+    return profiles.withColumn("topic", topics.of_profile()), topics
+
+
+def _described(docs: DataFrame, topic: Column | Topics) -> DataFrame:
+    given = {"source": F.col("source"), "lang": F.col("lang")}
+    if isinstance(topic, Topics):
+        rows = wrapped(docs, **given, profile=profile(topic)).select("*", "profile.topic")
+    else:
+        rows = wrapped(docs, **given, profile=profile(), topic=topic)
     levels = (F.col(name).cast("string") for name in DIMENSIONS)
     return rows.select("row", *levels, "profile.n_tokens")
 

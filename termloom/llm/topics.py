@@ -1,47 +1,141 @@
-"""Token counts and keyword topics, for corpora that come without them."""
+"""Topics learned from the texts themselves, for corpora that come without any.
 
-from collections.abc import Mapping
+A text's distinct words are hashed with random signs into a short *sketch* (Weinberger et al.,
+2009), so that texts which share words point the same way. What all texts of a language have in
+common is taken out, or the topics would just be the languages. Spherical k-means then groups the
+sketches of all documents. The model's size does not depend on the corpus.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from termloom.learning.sparse import one_hot, reciprocal
 from termloom.llm import words
 from termloom.llm.rows import readable_text
+from termloom.llm.tallies import tally
 
-GENERAL = "general"
-# Words that give a document's subject away.
-KEYWORDS = {
-    "commerce": "buy cart checkout discount invoice price sale shipping subscribe",
-    "health": "clinical diagnosis disease doctor patient symptoms therapy vaccine",
-    "legal": "copyright court liability license licensed permission rights warranty",
-    "news": "election government minister parliament police president reported",
-    "science": "equation experiment hypothesis molecule research theorem theory",
-    "software": "api_key compiler def function import password secret server token",
-    "sport": "championship coach football goalkeeper league season tournament",
-}
+SKETCH_SIZE, LANGUAGE_BUCKETS = 256, 1024
+# Sketches have this length and whole components, so that their sums are the same in any order.
+SKETCH_LENGTH = 127
+WORD_BITS = 40
 PUNCTUATION = "!\"'(),.:;?[]"
+# Only the starting centers come from a sample: the best of some short trials on it.
+SEED_ROWS, N_TRIALS, TRIAL_STEPS = 4096, 8, 10
+
+
+@dataclass(frozen=True)
+class Topics:
+    """The direction that each bucket of ``languages`` shares, and one of ``centers`` per topic."""
+
+    languages: np.ndarray
+    centers: np.ndarray
+
+    @classmethod
+    def fit(cls, profiles: DataFrame, n_topics: int = 8, tolerance: float = 0.01) -> "Topics":
+        """Group all rows of a stored table with the fields of ``profile``.
+
+        Passes end when one adds less than a ``tolerance`` share to the summed similarity. With too
+        few distinct texts, some topics stay unused.
+        """
+        sketches = profiles.select("sketch", "bucket")
+
+        def by_language(batches: words.Batches) -> Iterator[np.ndarray]:
+            for batch in batches:
+                cells = batch["bucket"].to_numpy()[:, None] * SKETCH_SIZE + np.arange(SKETCH_SIZE)
+                yield np.bincount(cells.ravel(), _matrix(batch["sketch"]).ravel(), n_cells)
 
+        n_cells = LANGUAGE_BUCKETS * SKETCH_SIZE
+        shared = _unit(tally(sketches, by_language, n_cells).reshape(-1, SKETCH_SIZE))
+        model = cls(shared.astype(np.float32), np.zeros((n_topics, SKETCH_SIZE)))
+        drawn = sketches.orderBy(F.xxhash64("sketch"), "bucket").limit(SEED_ROWS).toArrow()
+        seeds = model._residues(*(column.combine_chunks() for column in drawn.columns))
+        model, previous = replace(model, centers=_starting_centers(seeds, n_topics)), 0.0
+        while True:
+            sums = tally(sketches, model._sums, model.centers.size).reshape(model.centers.shape)
+            model, similarity = replace(model, centers=_unit(sums)), _lengths(sums).sum()
+            if similarity - previous <= tolerance * similarity:
+                return model
+            previous = similarity
 
-def profile(keywords: Mapping[str, str] = KEYWORDS) -> Column:
-    """Return a struct of ``n_tokens`` and ``topic`` for column ``text``.
+    def names(self, sketches: pa.Array, buckets: pa.Array) -> pa.Array:
+        """Name the nearest topic of each sketch, and on a tie or without any word the first."""
+        nearest = (self._residues(sketches, buckets) @ self.centers.T).argmax(axis=1)
+        return pa.array([f"topic {i}" for i in range(len(self.centers))]).take(nearest)
 
-    Tokens lie between ASCII spaces. The topic is the one with the most keywords in the text, the
-    first on a tie, or ``general`` without any. A null text has no tokens.
+    def of_profile(self) -> Column:
+        """Return the topic of a row with the fields of ``profile``."""
+        return F.arrow_udf(lambda *fields: self.names(*fields), "string")("sketch", "bucket")
+
+    def _residues(self, sketches: pa.Array, buckets: pa.Array) -> np.ndarray:
+        own, shared = _matrix(sketches), self.languages[buckets.to_numpy()]
+        rest = np.rint(own - (own * shared).sum(axis=1, keepdims=True) * shared)
+        return np.rint(SKETCH_LENGTH * _unit(rest))
+
+    def _sums(self, batches: words.Batches) -> Iterator[np.ndarray]:
+        return (_regrouped(self._residues(*b.columns), self.centers).ravel() for b in batches)
+
+
+def profile(topics: Topics | None = None) -> Column:
+    """Describe columns ``text`` and ``lang`` by a struct with ``n_tokens`` and the ``topic``.
+
+    Without a model, ``sketch`` and ``bucket`` take the topic's place. Tokens lie between ASCII
+    spaces; a text of any length is read whole, and a null one has none.
     """
-    names = pa.array([GENERAL, *keywords])
-    lists = [entries.split() for entries in keywords.values()]
-    known = pa.array([entry for entries in lists for entry in entries], pa.string())
-    topic_of = 1 + words.owners(words.offsets_of(list(map(len, lists))))
 
-    def describe(texts: pa.Array) -> pa.Array:
+    def describe(texts: pa.Array, buckets: pa.Array) -> pa.Array:
         tokens, offsets = words.split_words(pc.utf8_lower(texts))
-        places = pc.index_in(pc.ascii_trim(tokens, PUNCTUATION), known)
-        rows = offsets.searchsorted(np.flatnonzero(places.is_valid()), "right") - 1
-        hits = np.zeros((len(texts), len(names)), np.int64)
-        np.add.at(hits, (rows, topic_of[places.drop_null().to_numpy()]), 1)
-        fields = np.diff(offsets), names.take(hits.argmax(axis=1))
-        return pa.StructArray.from_arrays(fields, ["n_tokens", "topic"])
-
-    return words.per_text(readable_text(), describe, "n_tokens bigint, topic string")
+        fields = {"sketch": _sketches(tokens, offsets), "bucket": buckets}
+        fields = {"topic": topics.names(*fields.values())} if topics else fields
+        return pa.record_batch({"n_tokens": np.diff(offsets), **fields}).to_struct_array()
+
+    @F.arrow_udf(f"n_tokens long, {'topic string' if topics else 'sketch binary, bucket long'}")
+    def described(texts: pa.Array, buckets: pa.Array) -> pa.Array:
+        parts = [describe(texts[a:b], buckets[a:b]) for a, b in words.chunk_bounds(texts)]
+        words.release_memory()
+        return pa.concat_arrays(parts)
+
+    bucket = F.pmod(F.xxhash64(F.col("lang").cast("string")), F.lit(LANGUAGE_BUCKETS))
+    return described.asNondeterministic()(readable_text(), bucket)
+
+
+def _sketches(tokens: pa.Array, offsets: np.ndarray) -> pa.Array:
+    hashes = words.hash_strings(pc.ascii_trim(tokens, PUNCTUATION)) >> 64 - WORD_BITS
+    keys = np.sort(words.owners(offsets) << WORD_BITS | hashes.view(np.int64))
+    keys = keys[words.run_offsets(keys)[:-1]]
+    cells = (keys >> WORD_BITS) * SKETCH_SIZE + (keys >> 1) % SKETCH_SIZE
+    sums = np.bincount(cells, 2 * (keys & 1) - 1, (len(offsets) - 1) * SKETCH_SIZE)
+    scaled = np.rint(SKETCH_LENGTH * _unit(sums.reshape(-1, SKETCH_SIZE))).astype(np.int8)
+    return pa.array(map(np.ndarray.tobytes, scaled), pa.binary())
+
+
+def _matrix(sketches: pa.Array) -> np.ndarray:
+    return words.raw_bytes(sketches)[0].view(np.int8).reshape(-1, SKETCH_SIZE)
+
+
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows * reciprocal(_lengths(rows))
+
+
+def _regrouped(rows: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Sum the rows that are nearest to each center."""
+    return one_hot((rows @ centers.T).argmax(axis=1), len(centers)).T @ rows
+
+
+def _starting_centers(seeds: np.ndarray, n_topics: int) -> np.ndarray:
+    def trial(number: int) -> np.ndarray:
+        sums = np.resize(np.random.default_rng(number).permutation(seeds), (n_topics, SKETCH_SIZE))
+        for _ in range(TRIAL_STEPS):
+            sums = _regrouped(seeds, _unit(sums))
+        return sums
+
+    return _unit(max(map(trial, range(N_TRIALS)), key=lambda sums: _lengths(sums).sum()))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm import queries, topics
-from termloom.llm.mixing import OTHER, UNKNOWN, Flattened, Mixture, rake
+from termloom.llm import queries
+from termloom.llm.mixing import DEFAULT_TARGETS, OTHER, UNKNOWN, Flattened, Mixture, rake
 from termloom.scaling.workspace import BROADCAST_LIMIT_SETTING
 from tests.helpers import settings, tuples
 from tests.llm.corpora import BLANK_TEXTS, documents, prose
@@ -20,6 +20,21 @@ def shares(rows, dimension, weight):
     return (tokens / tokens.sum()).to_dict()
 
 
+def raked_plainly(rows, targets, token_share):
+    """Scale each document's factor to one margin after the other, many times over."""
+    factors, sizes = np.full(len(rows), token_share), rows.n_tokens.to_numpy()
+    goals = [
+        ((rows[name].fillna(UNKNOWN) == level).to_numpy(), weights.get(level, 0) / total)
+        for name, weights in targets.items()
+        for total in [sum(weights.values())]
+        for level in set(rows[name].fillna(UNKNOWN))
+    ]
+    for is_member, share in goals * 300:
+        if reached := (sizes * np.minimum(factors, 1)) @ is_member:
+            factors[is_member] *= share * token_share * sizes.sum() / reached
+    return np.minimum(factors, 1)
+
+
 def test_raking_keeps_the_odds_ratio():
     sizes, half = np.array([400.0, 100, 200, 300]), np.array([50.0, 50])
     chances, miss = rake(sizes, [(ROWS, half), (COLUMNS, half)], 0.1)
@@ -57,7 +72,8 @@ def test_three_margins_are_met_with_a_hot_source_and_odd_rows(spark):
         "lang": {"en": 0.5, "de": 0.5},
         "topic": {"legal": 0.4, "general": 0.6},
     }
-    mixture = Mixture.fit(docs, targets, token_share=0.3)
+    topic = F.when(F.col("text").endswith("License."), "legal").otherwise("general")
+    mixture = Mixture.fit(docs, targets, token_share=0.3, topic=topic)
     found = mixture.decide(docs).toPandas()
     found["source"] = found.source.replace(["x", "y"], OTHER)
     assert len(found) == 6005 and found.probability.between(0, 1).all()
@@ -67,6 +83,7 @@ def test_three_margins_are_met_with_a_hot_source_and_odd_rows(spark):
         wanted = {level: weights.get(level, 0) / sum(weights.values()) for level in expected}
         assert expected == pytest.approx(wanted, abs=1e-6)
         assert shares(found, dimension, "selected") == pytest.approx(wanted, abs=0.03)
+    np.testing.assert_allclose(found.probability, raked_plainly(found, targets, 0.3), atol=1e-6)
     chosen = docs.where(F.col("doc_id").isin(found.doc_id[found.selected].tolist()))
     assert tuples(mixture.sample(docs.repartition(3))) == tuples(chosen)
 
@@ -74,7 +91,7 @@ def test_three_margins_are_met_with_a_hot_source_and_odd_rows(spark):
 def test_every_source_of_a_long_tail_has_its_own_target(spark):
     rows = [(i, prose(i, 10), "en", f"site{i}" if i < 1000 else "hot") for i in range(1500)]
     docs = documents(spark, rows)
-    found = tuples(Mixture.fit(docs).decide(docs), "doc_id", "probability")
+    found = tuples(Mixture.fit(docs, topic=F.lit("any")).decide(docs), "doc_id", "probability")
     scale = 0.6 * 15_000 / (1000 * 10**0.5 + 5000**0.5)
     expected = [scale / 10**0.5] * 1000 + [scale / 5000**0.5] * 500
     np.testing.assert_allclose([chance for _, chance in found], expected)
@@ -99,23 +116,32 @@ def test_cells_too_many_to_gather_get_the_same_probabilities(spark):
         np.testing.assert_allclose(found, expected)
 
 
-def test_topics_and_token_counts(spark):
-    texts = ["The LICENSE, (copyright) price", "price license", None, prose(0, 200_000)]
-    found = documents(spark, list(enumerate(texts))).select("doc_id", topics.profile())
-    expected = [(4, "legal"), (2, "commerce"), (0, "general"), (200_000, "general")]
-    assert tuples(found) == list(enumerate(expected))
+def test_planted_topics_are_learned_from_the_words_alone(spark):
+    def text(i, n_words=40):
+        # Half of a made-up text is filler, and half comes from its topic's own sixty words.
+        own = random.Random(i).choices(range(60), k=n_words)
+        return " ".join([prose(i, n_words), *(f"Term{i % 4}x{word}," for word in own)])
+
+    docs = documents(spark, enumerate([*map(text, range(400)), text(0, 100_000)]))
+    found = Mixture.fit(docs, n_topics=4).decide(docs).toPandas().sort_values("doc_id")
+    assert len(set(zip(found.doc_id[:400] % 4, found.topic))) == found.topic.nunique() == 4
+    assert found.n_tokens.tolist() == [80] * 400 + [200_000]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["empty", "blank"])
 def test_tables_without_tokens(spark, rows):
     docs = documents(spark, rows)
-    found = Mixture.fit(docs, topic=F.col("topic")).decide(docs)
-    assert tuples(found, "doc_id", "topic", "probability") == [(i, "topic", 0.6) for i, _ in rows]
+    for topic, name in [(F.col("topic"), "topic"), (None, "topic 0")]:
+        found = Mixture.fit(docs, topic=topic).decide(docs)
+        assert tuples(found, "doc_id", "topic", "probability") == [(i, name, 0.6) for i, _ in rows]
 
 
-def test_job_flattens_the_languages(spark, sample_dir):
+def test_job_flattens_sources_languages_and_topics_at_once(spark, sample_dir):
     found = queries.source_mixture(spark, sample_dir).toPandas()
-    weights = found.groupby("lang").n_tokens.sum() ** 0.7
-    assert shares(found, "lang", "probability") == pytest.approx(
-        (weights / weights.sum()).to_dict()
-    )
+    for dimension, target in DEFAULT_TARGETS.items():
+        available = found.groupby(dimension).n_tokens.sum()
+        drawn = (found.n_tokens * found.probability).groupby(found[dimension]).sum()
+        scale = (drawn / available**target.exponent).max()
+        wanted = np.minimum(scale * available**target.exponent, available)
+        np.testing.assert_allclose(drawn, wanted, rtol=1e-4)
+    assert found.topic.nunique() == 8 and max(shares(found, "topic", "probability").values()) < 0.5
