@@ -4,6 +4,9 @@ Spark's text reader drops the position that Hadoop's text input reports for ever
 reader takes Hadoop's own rows, with the start tag as the line separator.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +32,10 @@ def read_records_with_offsets(
     """
     check_tags(start_tag, end_tag)
     files = spark.read.text(path_list(path)).inputFiles()
-    if any(file.endswith(SPLITTABLE_COMPRESSION) for file in files):
+    if not files or any(file.endswith(SPLITTABLE_COMPRESSION) for file in files):
         records = Outline(spark, path, start_tag, end_tag).reread_with_offsets()
     else:
-        pieces, source = _keyed_pieces(spark, path, start_tag), F.col("source")
+        pieces, source = _keyed_pieces(spark, files, start_tag), F.col("source")
         start = F.col("offset") - len(start_tag.encode())
         records = pieces.where((start >= 0) & F.col("piece").contains(end_tag)).select(
             source_folder(source).alias("folder"),
@@ -44,20 +47,19 @@ def read_records_with_offsets(
     return records.select("folder", "file_name", "start_offset", end_offset, "record")
 
 
-def _keyed_pieces(spark: SparkSession, path: Paths, separator: str) -> DataFrame:
+def _keyed_pieces(spark: SparkSession, uris: list[str], separator: str) -> DataFrame:
     """Read each ``piece`` between separators, with its ``offset`` and its ``source`` path."""
     jvm, session = spark.sparkContext._jvm, spark._jsparkSession
     hadoop, bridge = jvm.org.apache.hadoop, jvm.org.apache.spark.api.python
     text_input = hadoop.mapreduce.lib.input.TextInputFormat
-    job = hadoop.mapreduce.Job.getInstance(session.sessionState().newHadoopConf())
-    for one in path_list(path):
-        text_input.addInputPath(job, hadoop.fs.Path(one))
     split_bytes = str(session.sessionState().conf().filesMaxPartitionBytes())
-    settings = job.getConfiguration()
+    globs = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris)
+    listed = ",".join(re.sub(r"[\\,]", r"\\\g<0>", glob) for glob in globs)
+    settings = session.sessionState().newHadoopConf()
     settings.set("textinputformat.record.delimiter", separator)
+    settings.set(f"{INPUT_SETTINGS}.inputdir", listed)
     settings.set(f"{INPUT_SETTINGS}.split.minsize", split_bytes)
     settings.set(f"{INPUT_SETTINGS}.split.maxsize", split_bytes)
-    settings.set(f"{INPUT_SETTINGS}.input.dir.nonrecursive.ignore.subdirs", "true")
     kinds = (kind._java_lang_class for kind in (text_input, hadoop.io.LongWritable, hadoop.io.Text))
     lines = spark.sparkContext._jsc.newAPIHadoopRDD(settings, *kinds)
     # PySpark's own Hadoop readers unwrap rows this way, but then pickle them and lose their file.

@@ -29,6 +29,7 @@ DAMAGED = {
     "upper-case": "<PAGE>a</page>",
     "marked": "﻿<page></page><page>",
     "line ends + space": "<page>a\r\nb\r</page>\r\n",
+    "glob[1],{a}*": "<page>named</page>",
     "empty": "",
 }
 
