@@ -39,8 +39,9 @@ def group_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> D
     """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
     ``component_id`` is the smallest id that chains of alike texts reach, and ``kept`` marks the
-    rows that have it. A null or wordless text is linked with nothing. Repeated rows get the same
-    answer. A null id loses against any other, and is kept if its group has no other.
+    rows that have it. A null or wordless text is linked with nothing, and a very long one counts
+    with all its shingles. Repeated rows get the same answer. A null id loses against any other, and
+    is kept if its group has no other.
     """
     kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
     return _with_firsts(docs, sketcher).select("doc_id", "n_shingles", "component_id", kept)

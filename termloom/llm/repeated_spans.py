@@ -66,8 +66,9 @@ class RepeatFinder:
 
         Spans are the maximal runs ``[start, end)`` of UTF-8 bytes. Every occurrence goes, also the
         first, and also one that overlaps its twin; matches never cross documents. A repeated row
-        is a second occurrence of its text. A null text is empty, and a shorter text than
-        ``length`` stays whole. A cut may divide a character, which is why ``kept`` is binary.
+        is a second occurrence of its text. A null text is empty, a shorter text than ``length``
+        stays whole, and a very long one is searched whole. A cut may divide a character, which is
+        why ``kept`` is binary.
         """
         texts = docs.select(
             "doc_id", text_digest().alias("digest"), whole_text().cast("binary").alias("text")

@@ -58,8 +58,9 @@ class TokenStore:
     def write(cls, docs: DataFrame, folder: str, encoder: Encoder, end_id: int) -> "TokenStore":
         """Encode every whole ``text`` into a new folder, in ascending order of ``doc_id``.
 
-        A null or empty text is just the end id. Null ids come first. Rows with one id are all
-        stored, in an order that their texts decide, as copies 0, 1 and so on.
+        A null or empty text is just the end id, and a very long one is neither cut nor divided.
+        Null ids come first. Rows with one id are all stored, in an order that their texts decide,
+        as copies 0, 1 and so on.
         """
         files = Files(docs.sparkSession)
         if files.exists(folder):

@@ -98,7 +98,7 @@ def test_audit_equals_filtering_in_every_order(spark, either_size):
     chance = random.Random(5)
     texts = [borderline(chance) for _ in range(60)] + BLANK_TEXTS
     ids, languages = [None, *range(90)], ["en", "de", "", None]
-    rows = [(chance.choice(ids), chance.choice(texts), chance.choice(languages)) for _ in range(120)]
+    rows = [tuple(map(chance.choice, (ids, texts, languages))) for _ in range(120)]
     rows += [*rows[:10], (None, texts[0], "alone")]
     labels = [(chance.choice(ids), *chance.choices([0, 1, None], k=2)) for _ in range(100)]
     found = audit_filters(profile_texts(documents(spark, rows)), frame(spark, labels, LABELS))
