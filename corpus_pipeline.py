@@ -19,34 +19,49 @@ from termloom.scaling.workspace import materialize_as_table, new_folder, spread
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not. Null and empty texts show no sign."""
+    """Drop the documents that are at least as likely toxic as not.
+
+    Null and empty texts show no sign, very long ones are read whole, and repeated rows fare alike.
+    """
     bound_batches(spark)
     docs = spread(docs)
     return ToxicityModel.fit(docs, read(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Wordless texts form no groups."""
+    """Keep the smallest id of each group of near copies, and one row if several have it.
+
+    Null and wordless texts form no groups, and very long ones count with all their shingles.
+    """
     bound_batches(spark)
     return drop_near_duplicates(spread(docs))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item.
+
+    Null and empty texts hold none, very long ones are searched whole, and repeated rows fare alike.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 60% of the tokens, with flatter shares of sources, languages and topics.
+    """Draw 60% of the tokens, with flatter shares of sources, languages and learned topics.
 
-    A null source or language is a level like any other.
+    A null source or language is a level like any other. Null and empty texts have no tokens, very
+    long ones count with all of theirs, and repeated rows are drawn together.
     """
     bound_batches(spark)
     return Mixture.fit(docs).sample(docs)
 
 
 def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row in 24 shards of equal bytes; read them back with ``shard`` and ``slot``."""
+    """Store every row in 24 shards of equal bytes; read them back with ``shard`` and ``slot``.
+
+    Those two replace any columns so named in the result, though not in the files. A null or empty
+    text weighs as much as its id, a very long one stays whole, and equal ones share a shard if they
+    fit.
+    """
     old = Shards.adopt(docs, N_SHARDS)
     return reshard(old, [1] * N_SHARDS, new_folder(spark, "shards")).shards.read()
 
