@@ -1,11 +1,13 @@
 """Sparse multinomial logistic regression, fitted by FTRL-Proximal (McMahan et al., 2013).
 
 Examples are dealt into shards of bounded size. In each pass every shard continues from the same
-state, and Spark averages their changes (iterative parameter mixing; McDonald et al., 2010).
+state, and Spark averages their changes (iterative parameter mixing; McDonald et al., 2010). The state is
+sparse: a pair of class and feature enters it only once some shard has given it a weight.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -18,6 +20,22 @@ from termloom.llm.words import chunk_bounds
 from termloom.scaling.workspace import WORD_BYTES, materialize_as_table
 
 
+class Weights(NamedTuple):
+    """The non-zero cells of a matrix with a row per class, whose last column has the intercepts."""
+
+    shape: tuple[int, int]
+    cells: np.ndarray = np.zeros(0, np.int64)
+    values: np.ndarray = np.zeros(0, np.float32)
+
+    def rows(self) -> Iterator[np.ndarray]:
+        """Spell out one class after the other."""
+        n_classes, width = self.shape
+        for start, end in pairwise(self.cells.searchsorted(width * np.arange(n_classes + 1))):
+            row = np.zeros(width, np.float32)
+            row[self.cells[start:end] % width] = self.values[start:end]
+            yield row
+
+
 class Features(NamedTuple):
     """The non-zero features of some texts. No row lists a column twice."""
 
@@ -31,13 +49,13 @@ class Features(NamedTuple):
         lengths = np.sqrt(np.bincount(self.rows, self.values**2, self.n_rows))
         return self._replace(values=self.values / lengths[self.rows])
 
-    def logits(self, weights: np.ndarray) -> np.ndarray:
-        """Multiply by ``weights``, which has a row per class whose last entry is the intercept."""
+    def logits(self, weights: Weights) -> np.ndarray:
+        """Return each row's logit for each class."""
         sums = [
-            np.bincount(self.rows, of_class[self.columns] * self.values, self.n_rows)
-            for of_class in weights
+            np.bincount(self.rows, of_class[self.columns] * self.values, self.n_rows) + of_class[-1]
+            for of_class in weights.rows()
         ]
-        return np.column_stack(sums) + weights[:, -1]
+        return np.column_stack(sums)
 
 
 Featurizer = Callable[[pa.Array], Features]
@@ -68,33 +86,39 @@ class Ftrl:
 
     def fit(
         self, examples: DataFrame, featurize: Featurizer, n_features: int, n_classes: int
-    ) -> np.ndarray:
+    ) -> Weights:
         """Return the weights for ``Features.logits``; without examples they are all 0.
 
         ``examples`` has ``text`` and ``target``, the weight of the example for each class. It is
-        read twice. Each shard is then stored as one row, so that no pass shuffles the texts.
+        read twice. Each shard is then stored as one row, so that no pass shuffles the texts. A task
+        holds two numbers for each class and each feature that occurs in its shard.
         """
-        state = np.zeros((2, n_classes, n_features + 1))
+        shape, cells, state = (n_classes, n_features + 1), np.zeros(0, np.int64), np.zeros((2, 0))
         size = F.octet_length("text") + F.lit(WORD_BYTES * (n_classes + 2))
         n_shards = ceil((examples.agg(F.sum(size)).first()[0] or 0) / self.shard_bytes)
         if not n_shards:
-            return self.weights(*state).astype(np.float32)
+            return Weights(shape)
         turn = F.xxhash64("text", "target").alias("turn")
         members = F.sort_array(F.collect_list(F.struct(turn, "text", "target"))).alias("members")
         dealt = examples.select("text", "target", F.pmod(turn, n_shards).cast("int").alias("shard"))
         packed = dealt.repartitionById(n_shards, "shard").groupBy("shard").agg(members)
         shards = materialize_as_table(packed)
         for _ in range(self.passes):
-            train = self._trainer(state.copy(), featurize)
+            train = self._trainer(shape, cells, state, featurize)
             changes = shards.mapInArrow(train, "cell bigint, z double, n double")
             total = changes.groupBy("cell").agg(F.sum("z"), F.sum("n")).toArrow()
-            cells, *sums = (column.to_numpy() for column in total.columns)
-            state.reshape(2, -1)[:, cells] += np.array(sums) / n_shards
-        return self.weights(*state).astype(np.float32)
-
-    def _trainer(self, start: np.ndarray, featurize: Featurizer) -> Callable:
+            changed, *sums = (column.to_numpy() for column in total.columns)
+            cells, places = np.unique(np.append(cells, changed), return_inverse=True)
+            terms = np.hstack([state, np.array(sums) / n_shards])
+            state = np.array([np.bincount(places, term, len(cells)) for term in terms])
+        values = self.weights(*state).astype(np.float32)
+        return Weights(shape, cells[values != 0], values[values != 0])
+
+    def _trainer(
+        self, shape: tuple[int, int], cells: np.ndarray, start: np.ndarray, featurize: Featurizer
+    ) -> Callable:
         def train(members: pa.StructArray) -> pa.RecordBatch:
-            (_, texts, targets), state = members.flatten(), start.copy()
+            _, texts, targets = members.flatten()
             targets = targets.flatten().to_numpy().reshape(len(texts), -1)
             batches = [
                 (featurize(texts[first:last]), targets[first:last])
@@ -102,11 +126,22 @@ class Ftrl:
                 for first in range(begin, end, self.batch_rows)
                 for last in [min(first + self.batch_rows, end)]
             ]
+            occurs = np.arange(shape[1]) == shape[1] - 1
+            for features, _ in batches:
+                occurs[features.columns] = True
+            places, (classes, columns) = np.cumsum(occurs) - 1, np.divmod(cells, shape[1])
+            used = occurs[columns]
+            known = (..., classes[used], places[columns[used]])
+            state = np.zeros((2, shape[0], occurs.sum()))
+            state[known] = start[:, used]
             for features, target in batches * ceil(self.least_steps / len(batches)):
-                self.step(state, features, target)
-            z, n = (state - start).reshape(2, -1)
-            cells = np.flatnonzero(n)
-            return pa.record_batch({"cell": cells, "z": z[cells], "n": n[cells]})
+                self.step(state, features._replace(columns=places[features.columns]), target)
+            is_reported = np.abs(state[0]) > self.l1
+            is_reported[known] = True
+            state[known] -= start[:, used]
+            (z, n), (classes, columns) = state[:, is_reported], is_reported.nonzero()
+            changed = classes * shape[1] + np.flatnonzero(occurs)[columns]
+            return pa.record_batch({"cell": changed, "z": z, "n": n})
 
         return lambda batches: (train(row.values) for batch in batches for row in batch["members"])
 

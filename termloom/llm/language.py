@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm import words
-from termloom.llm.ftrl import Features, Ftrl, softmax
+from termloom.llm.ftrl import Features, Ftrl, Weights, softmax
 from termloom.llm.rows import draw, readable_text
 from termloom.llm.tallies import tally
 from termloom.scaling.workspace import materialize_as_table
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-# More languages get fewer hashed features each, so that the model keeps to this many weights.
-WEIGHT_BITS = 22
 CALIBRATION_SHARE = 0.15
 TEMPERATURES = np.geomspace(1 / 16, 16, 161)
 # Odd constants for multiplicative hashing of code points.
@@ -92,7 +90,7 @@ class LanguageIdentifier:
 
     languages: tuple[str, ...]
     features: TfIdf
-    weights: np.ndarray
+    weights: Weights
     temperature: float = 1.0
 
     @classmethod
@@ -107,17 +105,17 @@ class LanguageIdentifier:
         """Learn from ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
         The classifier sees a sample of distinct texts that is drawn by hash, with an expected size
-        of at most ``examples_per_language``. Their whole texts are used.
+        of at most ``examples_per_language``. Their whole texts are used. There are
+        ``2 ** feature_bits`` features for any number of languages; only non-zero weights are kept.
         """
         rows = labelled.select(readable_text().alias("text"), F.col("lang").cast("string"))
         rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
         sizes = dict(rows.groupBy("lang").count().collect())
         languages = tuple(sorted(sizes))
-        bits = max(min(feature_bits, WEIGHT_BITS - len(languages).bit_length()), 1)
-        grams = CharacterGrams(longest_gram, bits)
+        grams = CharacterGrams(longest_gram, feature_bits)
         features = TfIdf(grams, _inverse_frequencies(rows, grams, sum(sizes.values())))
         if not languages:
-            return cls((UNDETERMINED,), features, np.zeros((1, len(features.idf) + 1)))
+            return cls((UNDETERMINED,), features, Weights((1, len(features.idf) + 1)))
         label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
         shares = F.lit([examples_per_language / sizes[language] for language in languages])
         drawn = rows.select("text", label.alias("label")).where(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.batches import matrix_to_lists
 from termloom.llm import words
-from termloom.llm.ftrl import Features, Ftrl, softmax
+from termloom.llm.ftrl import Features, Ftrl, Weights, softmax
 from termloom.llm.label_model import LabelModel
 from termloom.llm.rows import draw, readable_text, text_digest, wrapped
 from termloom.llm.voters import Voters, plain_words
@@ -37,7 +37,7 @@ class ToxicityModel:
 
     voters: Voters
     label_model: LabelModel
-    weights: np.ndarray
+    weights: Weights
 
     @classmethod
     def fit(
@@ -84,7 +84,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Return for every row ``doc_id``, a probability ``score``, and ``predicted`` from 0.5 up.
 
-        Only the text counts. A null or empty one gets the score of a text without any sign.
+        Only the text counts, and all of it, however long. A null or empty one gets the score of a
+        text without any sign.
         """
         scored = docs.select("doc_id", self._probability().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

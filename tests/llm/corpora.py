@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up from random syllables."""
 
 import random
+import zlib
 
 import duckdb
 import pyarrow as pa
@@ -31,6 +32,11 @@ def edited(text, places, mark="edit"):
     return " ".join(f"{mark}{i}" if i in places else word for i, word in enumerate(text.split()))
 
 
+def fold_of(doc_id):
+    """Return the fifth of the documents that an id falls into."""
+    return zlib.crc32(str(doc_id).encode()) % 5
+
+
 def documents(spark, rows):
     """Build documents from ``(doc_id, text[, lang[, source]])``, with clashing columns added."""
     padded = [(*row, *[None] * (4 - len(row)), *CLASHING) for row in rows]

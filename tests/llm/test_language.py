@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from termloom.llm import queries, words
-from termloom.llm.ftrl import Features, Ftrl
-from termloom.llm.language import CharacterGrams, LanguageIdentifier
+from termloom.llm.ftrl import Features, Ftrl, Weights
+from termloom.llm.language import TEMPERATURES, CharacterGrams, LanguageIdentifier, TfIdf
 from tests.helpers import tuples
-from tests.llm.corpora import SYLLABLES, documents, prose
+from tests.llm import dense
+from tests.llm.corpora import SYLLABLES, documents, fold_of, prose
 
 # Made-up languages.
 LANGUAGES = {"aa": SYLLABLES, "bb": "ch sch ung keit ß ei".split(), "cc": "жи ло на ст 日 本".split()}
@@ -48,7 +49,62 @@ def test_unseen_texts_and_odd_rows(spark):
     assert all(
         (row.score == 0) if row.lang_pred == "und" else row.score > 0.5 for row in found.collect()
     )
-    assert (model.weights == 0).mean() > 0.99
+    assert (np.array([*model.weights.rows()]) == 0).mean() > 0.99
+
+
+def test_scores_equal_those_of_a_dense_computation(spark):
+    def counts(text):
+        padded, row = f" {text.lower()} ", np.zeros(1024)
+        for start in range(len(padded)):
+            state = 0
+            for character in padded[start : start + 3]:
+                code = (ord(character) + 1) * 0x85EBCA6B % 2**32
+                state = (state + (code ^ code >> 15)) * 0x9E3779B1 % 2**32
+                row[state >> 22] += 1
+        return row
+
+    def vectors(texts):
+        found = np.array([counts(text) for text in texts])
+        weighted = (found > 0) * (1 + np.log(np.maximum(found, 1))) * idf
+        return weighted / np.linalg.norm(weighted, axis=1, keepdims=True)
+
+    names, seen = list(LANGUAGES), []
+    rows = [(i, prose(i, 6, LANGUAGES[names[i % 3]] + SYLLABLES), names[i % 3]) for i in range(150)]
+    docs, (_, texts, _) = documents(spark, rows), zip(*rows)
+    model = LanguageIdentifier.fit(docs, feature_bits=10, learner=dense.recording(Ftrl(), seen))
+    idf = 1 + np.log(151 / (1 + sum(counts(text) > 0 for text in texts)))
+    trained, targets = zip(*seen)
+    logits = dense.with_intercept(vectors(texts)) @ dense.fitted(Ftrl(), vectors(trained), targets)
+    unseen = np.flatnonzero([text not in trained for text in texts])
+    soft = (len(unseen) * np.eye(3)[unseen % 3] + 1 / 3) / (len(unseen) + 1)
+    best = max(TEMPERATURES, key=lambda t: (soft * np.log(dense.chances(logits[unseen] / t))).sum())
+    _, guesses, scores = zip(*tuples(model.identify(docs)))
+    assert list(guesses) == [names[i] for i in logits.argmax(axis=1)]
+    np.testing.assert_allclose(scores, dense.chances(logits / best).max(axis=1), atol=1e-4)
+
+
+def test_two_hundred_languages_keep_all_their_features(spark):
+    # Each made-up language has three letters of its own.
+    alphabets = {f"l{i}": [chr(0x4E00 + 3 * i + j) for j in range(3)] for i in range(200)}
+    rows = [(i, prose(i, 8, parts), lang) for lang, parts in alphabets.items() for i in range(3)]
+    docs = documents(spark, rows)
+    model = LanguageIdentifier.fit(docs.where("doc_id > 0"), learner=Ftrl(passes=1))
+    assert model.weights.shape == (200, 2**18 + 1)
+    assert len(model.weights.values) < 0.001 * 200 * 2**18
+    assert tuples(model.identify(docs), "doc_id", "lang_pred") == tuples(docs, "doc_id", "lang")
+
+
+def test_of_tied_languages_the_first_wins(spark):
+    features = TfIdf(CharacterGrams(1, 4), np.ones(16))
+    model = LanguageIdentifier(("aa", "bb"), features, Weights((2, 17)))
+    assert tuples(model.identify(documents(spark, [(1, "word")]))) == [(1, "aa", 0.5)]
+
+
+def test_job_never_learns_from_held_out_languages(spark, tmp_path):
+    rows = [(i, prose(i, 9), "aa" if fold_of(i) else "secret") for i in range(60)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_languages(spark, str(tmp_path))
+    assert tuples(found) == [(i, fold_of(i) == 0, "aa", 1.0) for i in range(60)]
 
 
 def test_scores_match_the_accuracy_when_a_quarter_of_the_labels_is_wrong(spark):
