@@ -1,6 +1,5 @@
 """Cheap, fallible signs of toxicity: word lists, patterns, and lists mined from labelled texts."""
 
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -10,7 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.batches import to_lists
 from termloom.llm import words
+from termloom.scaling.lookup import Lookup
+from termloom.scaling.ranking import top_per_group
+from termloom.scaling.workspace import materialize_as_table
 
 # Abusive words by kind and language. An entry that ends in * stands for all words that start so.
 LEXICONS = {
@@ -55,50 +58,33 @@ class Voters:
 
     def hits(self, texts: pa.Array, plain: pa.Array) -> np.ndarray:
         """Count each voter's matches in each text; ``plain`` is ``plain_words(texts)``."""
-        searches = [(plain, _any_of(entries)) for entries in self.lexicons.values()]
-        searches += [(texts, pattern) for pattern in self.patterns.values()]
-        counts = [pc.count_substring_regex(*search).to_numpy() for search in searches]
+        counts = [_count_listed(plain, entries) for entries in self.lexicons.values()]
+        counts += [pc.count_substring_regex(texts, pattern) for pattern in self.patterns.values()]
         return np.column_stack(counts)
 
-    def with_mined(self, examples: DataFrame, n_terms: int = 20_000) -> "Voters":
+    def with_mined(self, examples: DataFrame) -> "Voters":
         """Add word lists that are learned from ``text``, ``toxic`` and a sampling ``weight``.
 
-        Words and word beginnings that occur mostly in toxic texts are candidates, the ``n_terms``
-        most telling of them. Each toxic text then names its best few. The first list holds the
-        first choices, and so on. That leaves out words which merely stand near better ones, and
-        lets the label model trust the lists differently.
+        All words and word beginnings that occur mostly in toxic texts are candidates. Each toxic
+        text names its best few. The first list holds the first choices, and so on. That leaves out
+        words which merely stand near better ones, and lets the label model trust the lists
+        differently. Candidates stay on the cluster; only the named terms are gathered.
         """
-        schema = "term string, n_texts bigint, toxic double, clean double"
-        sums = examples.mapInArrow(_evidence, schema).groupBy("term").sum()
-        precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + PRIOR_CLEAN_USES)
-        candidates = (
-            sums.toDF("term", "n_texts", "toxic", "clean")
-            .where((F.col("n_texts") > 1) & (F.col("toxic") >= LEAST_EVIDENCE))
-            .where(precision >= LEAST_PRECISION)
-            .orderBy(F.round(precision, 9).desc(), F.length("term").desc(), "term")
-            .limit(n_terms)
+        found = words.per_text(F.col("text"), _distinct_words, "array<string>").alias("words")
+        texts = examples.where("toxic").select(F.monotonically_increasing_id().alias("row"), found)
+        uses = materialize_as_table(texts).select("row", F.explode("words").alias("word"))
+        stems = (
+            F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*")))
+            for n in STEM_LENGTHS
         )
-        ranked = candidates.toArrow()["term"].combine_chunks()
-
-        def choices(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-            for chunk in words.in_chunks(batches, 8 * words.CHUNK_BYTES):
-                rows, terms, word_terms = _terms(chunk["text"])
-                ranks = pc.index_in(terms, ranked).fill_null(len(ranked)).to_numpy()
-                best = np.min([ranks[of_words] for of_words in word_terms], axis=0)
-                named, n_named = {}, Counter()
-                for row, rank in sorted({*zip(rows[best < len(ranked)], best[best < len(ranked)])}):
-                    named[rank] = min(n_named[row], named.get(rank, N_MINED_LISTS))
-                    n_named[row] += 1
-                columns = np.array([list(named), list(named.values())], np.int64)
-                yield pa.record_batch({"rank": columns[0], "choice": columns[1]})
-
-        named = examples.where("toxic").mapInArrow(choices, "rank bigint, choice bigint")
-        mined = {}
-        for choice, rank in sorted(
-            (c, r) for r, c in named.groupBy("rank").min("choice").collect()
-        ):
-            if choice < N_MINED_LISTS:
-                mined.setdefault(f"mined_{choice + 1}", []).append(ranked[rank].as_py())
+        terms = F.explode(F.array("word", *stems))
+        rated = _candidates(examples).join(uses.select("word").distinct().withColumn("term", terms))
+        best = Lookup(rated.groupBy("word").agg(F.min("rank").alias("rank")), "word")
+        offered = best.join(uses).select("row", "rank").distinct()
+        named = top_per_group(offered, "row", ["rank"], N_MINED_LISTS, "choice")
+        choices, mined = named.groupBy("rank").agg(F.min("choice").alias("choice")), {}
+        for choice, rank in sorted(choices.select("choice", "rank").collect()):
+            mined.setdefault(f"mined_{choice}", []).append(rank.term)
         return replace(self, lexicons={**self.lexicons, **mined})
 
 
@@ -110,6 +96,39 @@ def plain_words(texts: pa.Array) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(pa.string())
 
 
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    found, offsets = words.split_words(plain_words(texts))
+    coded = found.dictionary_encode()
+    pairs = np.sort(words.owners(offsets) << 32 | coded.indices.to_numpy())
+    pairs = pairs[words.run_offsets(pairs)[:-1]]
+    offsets = (pairs >> 32).searchsorted(np.arange(len(offsets)))
+    return to_lists(offsets, coded.dictionary.take(pairs & (1 << 32) - 1))
+
+
+def _candidates(examples: DataFrame) -> Lookup:
+    """Give each term that has enough evidence a ``rank``, by which the most telling sort first."""
+    schema = "term string, n_texts bigint, toxic double, clean double"
+    sums = examples.mapInArrow(_evidence, schema).groupBy("term").sum()
+    precision = F.col("toxic") / (F.col("toxic") + F.col("clean") + PRIOR_CLEAN_USES)
+    rank = F.struct(-F.round(precision, 9), -F.length("term"), "term").alias("rank")
+    candidates = (
+        sums.toDF("term", "n_texts", "toxic", "clean")
+        .where((F.col("n_texts") > 1) & (F.col("toxic") >= LEAST_EVIDENCE))
+        .where(precision >= LEAST_PRECISION)
+    )
+    return Lookup(candidates.select("term", rank), "term")
+
+
+def _count_listed(plain: pa.Array, entries: Sequence[str]) -> np.ndarray:
+    pattern, counts = _any_of(entries), np.zeros(len(plain), np.int32)
+    rows = np.flatnonzero(pc.match_substring_regex(plain, pattern))
+    if len(rows):
+        # A match uses up the spaces around its word, so the next word needs its own.
+        spaced = pc.replace_substring(plain.take(rows), " ", "  ")
+        counts[rows] = pc.count_substring_regex(spaced, pattern)
+    return counts
+
+
 def _any_of(entries: Sequence[str]) -> str:
     ends = (rf"\Q{entry[:-1]}\E" if entry.endswith("*") else rf"\Q{entry} \E" for entry in entries)
     return f" (?:{'|'.join(ends)})" if entries else r"\x00"
@@ -130,9 +149,7 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array, list[np.ndarray]]:
     ]
     terms = pa.concat_arrays([distinct, *stems]).dictionary_encode()
     kinds = terms.indices.to_numpy().reshape(len(stems) + 1, len(distinct))
-    return words.owners(offsets), terms.dictionary, [
-        kind[coded.indices.to_numpy()] for kind in kinds
-    ]
+    return words.owners(offsets), terms.dictionary, list(kinds[:, coded.indices.to_numpy()])
 
 
 def _evidence(batches: words.Batches) -> Iterator[pa.RecordBatch]:

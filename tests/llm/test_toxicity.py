@@ -8,12 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm import queries
+from termloom.llm import queries, words
 from termloom.llm.label_model import LabelModel
-from termloom.llm.toxicity import ToxicityModel
+from termloom.llm.toxicity import LEARNER, ToxicityModel
 from termloom.llm.voters import Voters, plain_words
 from tests.helpers import frame, tuples
-from tests.llm.corpora import BLANK_TEXTS, documents, prose
+from tests.llm import dense
+from tests.llm.corpora import BLANK_TEXTS, documents, fold_of, prose
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -22,6 +23,8 @@ def test_voters_match_whole_words_beginnings_and_patterns():
     voters = Voters({"list": ["scum", "idiot*", "é.*"], "none": []}, {"loud": "!!"})
     texts = pa.array(["“SCUM”, Idiots!!", "scummy videoidiot", "", "éa"])
     assert voters.hits(texts, plain_words(texts)).tolist() == [[2, 0, 1], *[[0, 0, 0]] * 3]
+    in_a_row = pa.array(["scum scum idiot scum"])
+    assert voters.hits(in_a_row, plain_words(in_a_row)).tolist() == [[4, 0, 0]]
 
 
 def test_accuracies_and_a_copied_voter_are_recovered_without_labels(spark):
@@ -56,6 +59,62 @@ def test_unlisted_abuse_is_learned_from_a_few_labels(spark):
     assert all(0 < row.score < 1 for row in model.score(docs).collect())
 
 
+def test_a_term_is_chosen_however_many_others_rank_before_it(spark):
+    crowd = " ".join(f"w{i:07}" for i in range(21_000))
+    rows = [(crowd, True, 9.0)] * 2 + [("zorg", True, 3.0)] * 2
+    voters = Voters().with_mined(frame(spark, rows, "text string, toxic boolean, weight double"))
+    assert "zorg*" in voters.lexicons["mined_1"]
+
+
+def test_posteriors_and_scores_equal_those_of_a_dense_computation(spark):
+    def posterior(votes):
+        odds = []
+        for label, together in enumerate(model.label_model.together):
+            size, fires = together[-1, -1], together[-1]
+            chance = size + (0.9, 0.1)[label]
+            for voter, parent in enumerate(model.label_model.parents):
+                n_both, n_given = together[voter, parent], fires[parent]
+                if not [*votes, True][parent]:
+                    n_both, n_given = fires[voter] - n_both, size - n_given
+                rate = (n_both + (fires[voter] + (0.1, 0.5)[label]) / (size + 1)) / (n_given + 1)
+                chance *= rate if votes[voter] else 1 - rate
+            odds.append(chance)
+        return odds[1] / sum(odds)
+
+    def vector(text):
+        tokens, bag = text.split(), np.zeros(2**16)
+        bag[words.hash_strings(pa.array(tokens)) >> 48] = 1
+        hits = [tokens.count(term) for term in terms]
+        levels = [n >= level for n in [*hits, sum(hits)] for level in (1, 2, 4)]
+        shares = [sum(hits) > share * len(tokens) for share in (0.002, 0.005, 0.01)]
+        return np.concatenate([bag / np.linalg.norm(bag), levels, shares])
+
+    chance, terms, seen = np.random.default_rng(0), ["zorg", "blip", "snark"], []
+    hits = chance.poisson(np.where(np.arange(90) % 3, 0.1, 1.5)[:, None], (90, 3))
+    texts = [" ".join([prose(i, 8), *np.repeat(terms, row)]) for i, row in enumerate(hits)]
+    docs, voters = documents(spark, list(enumerate(texts))), Voters({t: [t] for t in terms}, {})
+    learner = dense.recording(LEARNER, seen)
+    model = ToxicityModel.fit(docs, frame(spark, [], LABELS), voters, learner=learner)
+    posteriors = np.array([posterior(row > 0) for row in hits])
+    votes, (trained, targets) = dense.with_intercept(hits > 0), zip(*seen)
+    np.testing.assert_allclose(model.label_model.together[1], votes.T * posteriors @ votes, atol=1)
+    np.testing.assert_allclose(np.array(targets)[:, 1], posteriors[[*map(texts.index, trained)]])
+    inputs = np.array([vector(text) for text in texts])
+    inputs = inputs[:, inputs.any(axis=0)]
+    weights = dense.fitted(LEARNER, inputs[[*map(texts.index, trained)]], targets)
+    expected = dense.chances(dense.with_intercept(inputs) @ weights)[:, 1]
+    np.testing.assert_allclose([row[1] for row in tuples(model.score(docs))], expected, atol=1e-4)
+
+
+def test_job_never_learns_from_held_out_labels(spark, sample_dir, monkeypatch):
+    def refuse(docs, labels):
+        raise LookupError({fold_of(row.doc_id) for row in labels.collect()})
+
+    monkeypatch.setattr(ToxicityModel, "fit", refuse)
+    with pytest.raises(LookupError, match="{1, 2, 3, 4}"):
+        queries.toxicity_scores(spark, sample_dir)
+
+
 def test_the_built_in_voters_need_no_labels(spark):
     abuse = ["stupid idiot", "shut up, moron", "pathetic shit", "you are such a loser, shut up"]
     rows = [(i, f"{prose(i, 40)} {abuse[i // 8 % 4] if i % 8 == 0 else ''}") for i in range(320)]
@@ -67,11 +126,12 @@ def test_the_built_in_voters_need_no_labels(spark):
 def test_empty_tables(spark):
     model = ToxicityModel.fit(documents(spark, []), frame(spark, [], LABELS))
     assert model.score(documents(spark, [])).isEmpty()
-    assert model.score(documents(spark, [(1, "word")])).first().score == pytest.approx(0.5)
+    assert tuples(model.score(documents(spark, [(1, "word")]))) == [(1, 0.5, 1)]
 
 
 def test_job_finds_held_out_toxic_documents(spark, sample_dir):
     found = queries.toxicity_scores(spark, sample_dir).where("held_out")
     rows = found.join(queries.read(spark, sample_dir, "labels"), "doc_id").toPandas()
+    assert set(map(fold_of, rows.doc_id)) == {0}
     assert rows.predicted[rows.toxic == 1].mean() >= 0.7
     assert rows.predicted[rows.toxic == 0].mean() <= 0.03
