@@ -34,6 +34,10 @@ HEAVY_SHARE = 1 / 64
 # Moving a block costs the share of it that could have stayed, in this many steps.
 COST_STEPS = 20
 N_RUNNING_TOTALS = 2048
+# Shards may differ by this share of their capacity before a group is divided to even them out.
+SLACK = 0.002
+# A shard that groups overfill offers swaps to this many of the emptiest shards.
+N_PARTNERS = 32
 
 
 @dataclass(frozen=True)
@@ -46,13 +50,17 @@ class Resharded:
 
 
 class Blocks(NamedTuple):
-    """For each block: its old shard, its first row, its bytes, and those that lie in that shard."""
+    """For each block: its old shard, its first row, its bytes, and those that lie in that shard.
+
+    ``copy_size`` is that of its smallest row that has copies, or 0 if it holds no group.
+    """
 
     home: np.ndarray
     first: np.ndarray
     is_heavy: np.ndarray
     load: np.ndarray
     resident: np.ndarray
+    copy_size: np.ndarray
 
 
 def document_size() -> Column:
@@ -69,8 +77,9 @@ def reshard(
     and repeated ones; with too few rows, some shards stay empty. Old files are never changed, and
     those that lose no row become part of the new layout.
 
-    Equal texts end up in one shard, by preference the one that holds most of them, unless they are
-    too many to fit beside the rest. Such a group is divided like any other rows.
+    Equal texts end up in one shard, by preference the one that holds most of them, for which sizes
+    may differ by ``SLACK``. Groups are packed first. One is divided like any other rows only if it
+    overfills its shard and no swap of blocks mends that. A text of any length stays in one piece.
     """
     if not capacities or min(capacities) <= 0:
         raise ValueError("Every shard needs a positive capacity")
@@ -78,12 +87,20 @@ def reshard(
         raise FileExistsError(folder)
     shares = np.array(capacities) / sum(capacities)
     sizes = materialize_as_table(_placed(old, old.files).drop("row"))
-    groups = Lookup(_copies(sizes, shares).where(F.lit(keep_copies_together)), "digest")
-    units = _led(sizes, groups)
-    blocks = _blocks(units, sum(file.n_rows for file in old.files), shares.min())
-    ends = np.rint(np.cumsum(shares) * blocks.load.sum()).astype(np.int64)
-    targets = assign_blocks(blocks, np.diff(ends, prepend=0))
-    target = _target_of(F.col("leader"), blocks, targets).alias("target")
+    n_rows, n_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
+    limits = np.diff(np.rint(np.cumsum(shares) * (n_bytes or 0)).astype(np.int64), prepend=0)
+    # Less than an average row is not worth rewriting a file for.
+    leeway = (n_bytes - 1) // n_rows if n_rows else 0
+    whole = _copies(sizes).where((F.col("load") <= int(limits.max())) & F.lit(keep_copies_together))
+    while True:
+        groups = Lookup(whole, "digest")
+        units = _led(sizes, groups)
+        blocks = _blocks(units, n_rows, shares.min())
+        targets, in_the_way = settle(blocks, assign_blocks(blocks, limits, leeway), limits)
+        if not in_the_way.any():
+            break
+        whole = groups.table.where(_of_block(F.col("leader"), blocks, in_the_way) == 0)
+    target = _of_block(F.col("leader"), blocks, targets).alias("target")
 
     first_rows = offsets_of([file.n_rows for file in old.files])
     leaving = units.select("*", target).where(F.col("target") != F.col("shard"))
@@ -98,10 +115,11 @@ def reshard(
     return Resharded(new, filled.tolist(), sum(losses.values()))
 
 
-def assign_blocks(blocks: Blocks, limits: np.ndarray) -> np.ndarray:
+def assign_blocks(blocks: Blocks, limits: np.ndarray, leeway: int) -> np.ndarray:
     """Give each block a shard, following the cheapest flow of bytes as closely as blocks allow.
 
-    Large blocks go first, so that the small ones can fill what is left.
+    Large blocks go first, so that the small ones can fill what is left. If the flow lets a block
+    stay, it does so even at the price of a shard that is too full by up to ``leeway`` bytes.
     """
     costs = np.ceil(COST_STEPS * blocks.resident / blocks.load).astype(int)
     kinds, supplies = list(zip(blocks.home.tolist(), costs.tolist())), Counter()
@@ -111,19 +129,60 @@ def assign_blocks(blocks: Blocks, limits: np.ndarray) -> np.ndarray:
     room, targets = limits.copy(), np.zeros(len(kinds), np.int32)
     for block in np.lexsort((blocks.first, -blocks.load)):
         kind, load = kinds[block], blocks.load[block]
-        fits_at_home = kind[0] < len(room) and load <= room[kind[0]]
+        may_stay = load <= staying[kind]
+        fits_at_home = kind[0] < len(room) and load <= room[kind[0]] + leeway * may_stay
         taker = np.minimum(arriving, room).argmax()
         has_taker = load <= min(arriving[taker], room[taker])
-        if fits_at_home and (load <= staying[kind] or not has_taker):
+        if fits_at_home and (may_stay or not has_taker):
             targets[block] = kind[0]
             staying[kind] -= load
         else:
-            targets[block] = taker if has_taker else room.argmax()
+            nearly_fits = load <= min(arriving[taker], room[taker]) + leeway
+            targets[block] = taker if nearly_fits else room.argmax()
             arriving[targets[block]] -= load
         room[targets[block]] -= load
     return targets
 
 
+def settle(
+    blocks: Blocks, targets: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Swap blocks out of the shards that groups overfill; tell which blocks must still be divided.
+
+    Every swap lowers the sum of the squared misses. A block that is to be divided no longer takes
+    room, since its rows can fill any gaps, and that often lets all the other groups stay whole.
+    """
+    # Each shard also gets an empty block, so that a plain move is one of the swaps.
+    loads = np.append(blocks.load, np.zeros(len(limits)))
+    targets, copy_sizes = np.append(targets, np.arange(len(limits))), np.zeros(len(loads))
+    copy_sizes[: len(blocks.load)] = blocks.copy_size
+    room, is_open = limits - np.bincount(targets, loads), np.ones(len(limits), bool)
+    while (room[is_open] < 0).any():
+        shard = np.where(is_open, room, 0).argmin()
+        own = np.flatnonzero((targets == shard) & (loads > 0))
+        gap = (0 if room.sum() else room.max()) - room[shard]
+        divisible = own[(copy_sizes[own] > 0) & (copy_sizes[own] < gap)]
+        if gap <= SLACK * limits[shard] or not len(divisible):
+            is_open[shard] = False
+            continue
+        others = np.flatnonzero(np.isin(targets, np.argsort(-room, kind="stable")[:N_PARTNERS]))
+        shifts = loads[own, None] - loads[others]
+        reliefs = np.maximum(shifts, 0) * (room[targets[others]] - room[shard] - shifts)
+        given, taken = np.unravel_index(reliefs.argmax(), reliefs.shape)
+        if reliefs[given, taken] > 0:
+            partner = targets[others[taken]]
+            targets[own[given]] = partner
+            targets[others[taken]] = shard if loads[others[taken]] else partner
+            room[[shard, partner]] += shifts[given, taken] * np.array([1, -1])
+            is_open[partner] = True
+        else:
+            spare = loads[divisible] + room[shard]
+            block = divisible[np.lexsort((np.abs(spare), spare < 0))[0]]
+            room[shard] += loads[block]
+            loads[block] = 0
+    return targets[: len(blocks.load)], loads[: len(blocks.load)] == 0
+
+
 def _plan(supplies: Counter, limits: list[int]) -> tuple[Counter, np.ndarray]:
     """Solve for the bytes of each ``(old shard, cost)`` that stay, and those each shard takes in.
 
@@ -166,11 +225,8 @@ def _placed(old: Shards, files: Sequence[ShardFile]) -> DataFrame:
     )
 
 
-def _copies(sizes: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Describe the groups of equal texts that travel together behind their first row at home.
-
-    As long as single rows make up for it, a group can be as large as a shard.
-    """
+def _copies(sizes: DataFrame) -> DataFrame:
+    """Describe the groups of equal texts, which travel together behind their first row at home."""
     parts = sizes.groupBy("digest", "shard").agg(
         F.sum("size").alias("resident"), F.min("position").alias("leader"), F.count("*").alias("n")
     )
@@ -178,14 +234,7 @@ def _copies(sizes: DataFrame, shares: np.ndarray) -> DataFrame:
     groups = parts.groupBy("digest").agg(
         home, F.sum("resident").alias("load"), F.sum("n").alias("n")
     )
-    groups = materialize_as_table(
-        groups.select("digest", "home.leader", "home.resident", "load", "n")
-    )
-    single_bytes = F.sum(F.when(F.col("n") == 1, F.col("load")))
-    filler = groups.agg(F.greatest(single_bytes, F.sum("load") * HEAVY_SHARE)).first()[0]
-    return groups.where(
-        (F.col("n") > 1) & (F.col("load") <= (filler or 0) * shares.min())
-    ).drop("n")
+    return groups.where(F.col("n") > 1).select("digest", "home.leader", "home.resident", "load")
 
 
 def _led(rows: DataFrame, groups: Lookup) -> DataFrame:
@@ -197,7 +246,7 @@ def _led(rows: DataFrame, groups: Lookup) -> DataFrame:
 def _blocks(units: DataFrame, n_rows: int, least_share: float) -> Blocks:
     """Cut each old shard where the bytes that remain have shrunk by a constant factor."""
     leaders = units.where(F.col("leader") == F.col("position"))
-    leaders = materialize_as_table(leaders.select("shard", "position", "load", "resident"))
+    leaders = materialize_as_table(leaders.select("shard", "position", "size", "load", "resident"))
     ends = _totals_before(leaders.groupBy("shard").agg(F.sum("load")).collect())
     bounds = long_array(ends)
     end, least = bounds[F.col("shard") + 1], max(float(ends[-1] * least_share), 1.0)
@@ -206,13 +255,18 @@ def _blocks(units: DataFrame, n_rows: int, least_share: float) -> Blocks:
     step = F.floor(-BLOCKS_PER_SHARD * F.greatest(total / least, F.lit(1.0)) * F.log(remaining))
     is_heavy = F.col("load") > least * HEAVY_SHARE
     summed = running_total(leaders, "position", "load", "so_far", n_rows // N_RUNNING_TOTALS + 64)
+    copy_size = F.min(F.when(F.col("size") < F.col("load"), F.col("size")))
     found = (
         summed.groupBy(
             F.col("shard").alias("home"),
             is_heavy.alias("is_heavy"),
             F.when(is_heavy, F.col("position")).otherwise(step),
         )
-        .agg(F.min("position").alias("first"), *(F.sum(n).alias(n) for n in ("load", "resident")))
+        .agg(
+            F.min("position").alias("first"),
+            *(F.sum(name).alias(name) for name in ("load", "resident")),
+            F.coalesce(copy_size, F.lit(0)).alias("copy_size"),
+        )
         .toArrow()
         .sort_by("first")
     )
@@ -227,17 +281,16 @@ def _range_of(position: str, starts: np.ndarray) -> Column:
     return find(position)
 
 
-def _target_of(leader: Column, blocks: Blocks, targets: np.ndarray) -> Column:
-    """Look up a leader's shard. A heavy block interrupts the block that it lies in."""
-    resumed = np.maximum.accumulate(np.where(blocks.is_heavy, 0, np.arange(len(targets))))
+def _of_block(leader: Column, blocks: Blocks, values: np.ndarray) -> Column:
+    """Look up the value of a leader's block. A heavy block interrupts the one that it lies in."""
+    resumed = np.maximum.accumulate(np.where(blocks.is_heavy, 0, np.arange(len(values))))
 
     @F.arrow_udf("int")
     def find(leaders: pa.Array) -> pa.Array:
         positions = leaders.to_numpy()
         latest = blocks.first.searchsorted(positions, "right") - 1
-        return pa.array(
-            targets[np.where(blocks.first[latest] == positions, latest, resumed[latest])]
-        )
+        found = np.where(blocks.first[latest] == positions, latest, resumed[latest])
+        return pa.array(values[found].astype(np.int32))
 
     return find(leader)
 

@@ -4,6 +4,8 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -82,6 +84,37 @@ def test_copies_stay_together_unless_they_are_a_third_of_the_rows(spark, tmp_pat
     assert tuples(spans.where("n > 1"), "text") == [(hot[1],)]
 
 
+@pytest.mark.parametrize(
+    ("lengths", "n_shards", "n_divided"),
+    [([40] * 240, 24, 0), (range(200, 440), 24, 0), ([40] * 7, 2, 1)],
+    ids=["equal", "uneven", "one too many"],
+)
+def test_a_corpus_of_groups_is_packed_and_divided_only_where_it_must_be(
+    spark, tmp_path, lengths, n_shards, n_divided
+):
+    texts = [f"{i:0{length}}" for i, length in enumerate(lengths)]
+    docs = documents(spark, list(enumerate(texts * 10)))
+    new = reshard(Shards.adopt(docs, n_shards), [1] * n_shards, str(tmp_path / "new")).shards
+    sizes = sizes_of(new)
+    assert len(sizes) == n_shards and np.ptp(sizes) <= min(lengths) + 8
+    assert new.read().select("text", "shard").distinct().count() == len(texts) + n_divided
+
+
+def test_groups_move_as_few_bytes_as_in_the_best_of_all_placings(spark, tmp_path):
+    files = ["aaaabbbcccd", "bcdddeeef", "efff"]
+    for i, texts in enumerate(files):
+        pq.write_table(pa.table({"text": list(texts)}), tmp_path / f"{i}.parquet")
+    placings = (dict(zip("abcdef", shards)) for shards in product(range(3), repeat=6))
+    fewest = min(
+        sum(9 * (placing[text] != shard) for shard, texts in enumerate(files) for text in texts)
+        for placing in placings
+        if set(Counter(placing.values()).values()) == {2}
+    )
+    old = Shards.adopt(spark.read.parquet(str(tmp_path)), 3)
+    result = reshard(old, [1, 1, 1], str(tmp_path / "new"))
+    assert (result.sizes, result.moved_bytes) == ([72] * 3, fewest)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, prose(1, 100_000)), (2, None)]], ids=["empty", "two"])
 def test_fewer_rows_than_shards(spark, tmp_path, rows):
     new = reshard(Shards.adopt(documents(spark, rows), 4), [1] * 4, str(tmp_path / "new")).shards
