@@ -6,25 +6,39 @@ Han and Ahn, 2012), and shorter segments give a tighter bound. Since
 ``score = (|q|**2 + |x|**2 - distance**2) / 2``, a vector that is too far from a query cannot beat
 its k-th best score. Bounds are tried from coarse to fine, and only survivors are scored exactly.
 
-Queries and candidates are both cut into bounded blocks, and each two blocks meet in one task. So
-neither side is broadcast or gathered, and a task sends on k rows per query.
+The candidates stay where they are, and the queries are broadcast in blocks of a measured size. The
+candidates of a large table are searched in random waves that grow by a constant factor. Each wave
+knows the scores to beat from those before it, so it sends on only a few rows for each query.
 """
 
 from collections.abc import Iterator
-from math import ceil
+from functools import partial, reduce
+from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.batches import list_offsets
 from termloom.llm import words
+from termloom.llm.rows import draw
 from termloom.scaling.ranking import top_per_group
-from termloom.scaling.workspace import materialize_with
+from termloom.scaling.workspace import (
+    broadcast_limit,
+    materialize_as_table,
+    measure,
+    new_folder,
+    spread,
+)
 
 SEGMENT_WIDTHS = (16, 4, 2)
-BLOCK_COMPONENTS = 1 << 20
+# The first wave has at most this many tasks, and each wave is this many times the ones before it.
+WAVE_GROWTH = 16
+FOUND_SCHEMA = "query long, query_id long, vec_id long, score long"
 # A task bounds this many pairs at once, and scores this many components at once.
 STEP_PAIRS, STEP_COMPONENTS = 1 << 19, 1 << 18
 STEP_QUERIES = 512
@@ -41,7 +55,7 @@ def quantized(vector: Column | str, scale: int = 256) -> Column:
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int, block_components: int = BLOCK_COMPONENTS
+    queries: DataFrame, candidates: DataFrame, k: int, wave_growth: int = WAVE_GROWTH
 ) -> DataFrame:
     """Return ``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's best ``k``.
 
@@ -50,44 +64,16 @@ def top_inner_products(
     A shorter vector counts as filled up with zeros. A repeated query is asked once, while a
     repeated candidate can be found twice. A score beyond 64 bits becomes the nearest that fits.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    size = F.count("*") * (F.max(F.size("vector")) + 1)
-    asked = _usable(queries).distinct().withColumn("query", F.monotonically_increasing_id())
-    asked, totals = materialize_with(asked, size=size)
-    n_query_blocks = max(ceil((totals["size"] or 0) / block_components), 1)
-    offered = _usable(candidates)
-    n_blocks = max(
-        ceil((offered.agg(size).first()[0] or 0) / block_components),
-        ceil(queries.sparkSession.sparkContext.defaultParallelism / n_query_blocks),
-    )
-
-    def tiles(query_block: Column, block: Column) -> Column:
-        return (query_block.cast("long") * n_blocks + block).alias("tile")
-
-    def each(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    query_block = F.pmod(F.xxhash64("query"), F.lit(n_query_blocks))
-    # The task that read a row takes part in the draw, which spreads even a repeated row.
-    block = F.pmod(F.xxhash64("vec_id", "vector", F.spark_partition_id()), F.lit(n_blocks))
-    asked = asked.withColumn("other", each(n_blocks))
-    offered = offered.withColumn("block", block).withColumn("other", each(n_query_blocks))
-    asked = asked.select(tiles(query_block, F.col("other")), "vec_id", "vector", "query")
-    offered = offered.select(tiles(F.col("other"), F.col("block")), "vec_id", "vector")
-    both = asked.unionByName(offered, allowMissingColumns=True)
-
-    def search(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-        for tile in words.in_groups(batches, "tile"):
-            yield from _search_tile(tile, k)
-
-    n_tasks = min(
-        n_blocks * n_query_blocks, 16 * queries.sparkSession.sparkContext.defaultParallelism
-    )
-    dealt = both.repartition(n_tasks, "tile").sortWithinPartitions("tile", "vec_id")
-    found = dealt.mapInArrow(search, "query long, query_id long, vec_id long, score long")
-    best = top_per_group(found, "query", [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    if k < 1 or wave_growth < 2:
+        raise ValueError("k must be positive, and waves must grow")
+    distinct = _usable(queries).distinct()
+    asked = measure(distinct.withColumn("query", F.monotonically_increasing_id()))
+    # Blocks are dealt by hash, so they are planned to be half full.
+    n_blocks = 2 * asked.n_bytes // broadcast_limit(queries.sparkSession) + 1
+    n_blocks, waves = min(n_blocks, max(asked.n_rows, 1)), _waves(candidates, wave_growth)
+    block = F.pmod(F.xxhash64("query"), F.lit(n_blocks))
+    found = [_search(asked.table.where(block == i).toArrow(), waves, k) for i in range(n_blocks)]
+    return reduce(DataFrame.union, found).select("query_id", "rank", "vec_id", "score")
 
 
 class Vectors:
@@ -101,27 +87,39 @@ class Vectors:
             statistics = np.hstack([segments.mean(axis=2), segments.std(axis=2)])
             self.levels.append(np.sqrt(width) * statistics)
 
+    @classmethod
+    def of(cls, lists: pa.Array, length: int) -> "Vectors":
+        """Cut lists to ``length``, and fill them up with zeros to whole segments."""
+        lists, widest = pc.list_slice(lists, 0, max(length, 1)), SEGMENT_WIDTHS[0]
+        matrix = np.zeros((len(lists), max(ceil(length / widest), 1) * widest), np.int64)
+        is_given = np.arange(matrix.shape[1]) < np.diff(list_offsets(lists))[:, None]
+        matrix[is_given] = lists.flatten().to_numpy()
+        return cls(matrix)
 
-def least_distances(
-    queries: Vectors, rows: np.ndarray, others: Vectors, columns: np.ndarray, level: int
-) -> np.ndarray:
-    """Return lower bounds of squared distances. A vector's statistics are as long as it is."""
-    squares = (1 - ROUNDING) * (queries.squares[rows, None] + others.squares[columns])
-    return squares - 2 * queries.levels[level][rows] @ others.levels[level][columns].T
 
+class Shortlist:
+    """The best ``k`` matches so far of some queries: ``best`` has their places, ids and scores.
 
-def best_matches(
-    queries: Vectors, query_ids: np.ndarray, others: Vectors, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the query, the place among ``others`` and the score of each query's best ``k``.
-
-    ``ids`` must ascend. Steps start small, so that there is soon a score to beat.
+    ``bars`` has for each query the id and the score of the match that a new one must not trail.
     """
-    best = np.zeros((3, 0), np.int64)
-    to_beat, start, step = np.full(len(query_ids), -np.inf), 0, 2 * k
-    while start < len(ids):
-        rows, columns = np.arange(len(query_ids)), np.arange(start, min(start + step, len(ids)))
-        alive = query_ids[:, None] != ids[columns]
+
+    def __init__(self, query_ids: np.ndarray, k: int, bars: np.ndarray | None = None):
+        self.query_ids, self.k, self.best = query_ids, k, np.zeros((3, 0), np.int64)
+        self.bars = _no_bars(len(query_ids)) if bars is None else bars.copy()
+
+    def offer(self, queries: Vectors, others: Vectors, ids: np.ndarray) -> None:
+        """Look through further candidates. Steps start small, so that there is soon a bar."""
+        start, step = 0, 2 * self.k
+        while start < len(ids):
+            self._step(queries, others, ids, np.arange(start, min(start + step, len(ids))))
+            start, step = start + step, min(2 * step, max(STEP_PAIRS // len(self.query_ids), 1))
+
+    def _step(
+        self, queries: Vectors, others: Vectors, ids: np.ndarray, columns: np.ndarray
+    ) -> None:
+        rows, (bar_ids, bar_scores) = np.arange(len(self.query_ids)), self.bars
+        to_beat = np.where(bar_scores == LONG.min, -np.inf, bar_scores)
+        alive = self.query_ids[:, None] != ids[columns]
         for level in range(len(SEGMENT_WIDTHS)):
             reach = (queries.squares[rows] - 2 * to_beat[rows])[:, None] + others.squares[columns]
             alive &= least_distances(queries, rows, others, columns, level) <= reach
@@ -130,14 +128,21 @@ def best_matches(
         pairs = alive.nonzero()
         rows, columns = rows[pairs[0]], columns[pairs[1]]
         scores = _inner_products(queries, rows, others, columns)
-        best = np.hstack([best, np.array([rows, columns, scores])[:, scores >= to_beat[rows]]])
+        wins_tie = (scores == bar_scores[rows]) & (ids[columns] <= bar_ids[rows])
+        found = np.array([rows, ids[columns], scores])[:, (scores > bar_scores[rows]) | wins_tie]
+        best = np.hstack([self.best, found])
         best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
         ranks = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
-        # Later ids lose ties, so they need one more than the k-th score.
-        to_beat[best[0, ranks == k - 1]] = best[2, ranks == k - 1] + 0.5
-        best, start = best[:, ranks < k], start + step
-        step = min(2 * step, max(STEP_PAIRS // len(query_ids), 1))
-    return tuple(best)
+        self.bars[:, best[0, ranks == self.k - 1]] = best[1:, ranks == self.k - 1]
+        self.best = best[:, ranks < self.k]
+
+
+def least_distances(
+    queries: Vectors, rows: np.ndarray, others: Vectors, columns: np.ndarray, level: int
+) -> np.ndarray:
+    """Return lower bounds of squared distances. A vector's statistics are as long as it is."""
+    squares = (1 - ROUNDING) * (queries.squares[rows, None] + others.squares[columns])
+    return squares - 2 * queries.levels[level][rows] @ others.levels[level][columns].T
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -145,26 +150,57 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _search_tile(tile: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    lengths = np.diff(list_offsets(tile["vector"]))
-    width = max(ceil(lengths.max() / SEGMENT_WIDTHS[0]), 1) * SEGMENT_WIDTHS[0]
-    matrix = np.zeros((len(tile), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = tile["vector"].flatten().to_numpy()
-    is_query, ids = np.asarray(tile["query"].is_valid()), tile["vec_id"].to_numpy()
-    if is_query.all():
-        return
-    others, other_ids, asking = Vectors(matrix[~is_query]), ids[~is_query], np.flatnonzero(is_query)
-    for start in range(0, len(asking), STEP_QUERIES):
-        some = asking[start : start + STEP_QUERIES]
-        rows, places, scores = best_matches(Vectors(matrix[some]), ids[some], others, other_ids, k)
-        yield pa.record_batch(
-            {
-                "query": tile["query"].take(some[rows]),
-                "query_id": ids[some[rows]],
-                "vec_id": other_ids[places],
-                "score": scores,
-            }
-        )
+def _waves(candidates: DataFrame, growth: int) -> list[DataFrame]:
+    """Store the usable candidates without a shuffle, in random parts of growing size."""
+    spark, rows = candidates.sparkSession, _usable(spread(candidates))
+    last = max(ceil(log(max(rows.rdd.getNumPartitions(), 1), growth)) - 1, 0)
+    # A row's place takes part in the draw, which spreads even a repeated row.
+    earliness = F.floor(-F.log(float(growth), 1 - draw("vec_id", F.monotonically_increasing_id())))
+    rows = rows.withColumn("wave", F.greatest(last - earliness, F.lit(0)))
+    rows.write.partitionBy("wave").parquet(folder := new_folder(spark, "waves"))
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    first, *later = (stored.where(F.col("wave") == wave).drop("wave") for wave in range(last + 1))
+    return [first.coalesce(growth), *later]
+
+
+def _search(asked: pa.Table, waves: list[DataFrame], k: int) -> DataFrame:
+    """Find and store the best matches of one block of queries."""
+    context, asked = waves[0].sparkSession.sparkContext, asked.sort_by("query").combine_chunks()
+    bars, kept = _no_bars(len(asked)), []
+    for wave in waves:
+        shared = context.broadcast((asked, bars))
+        found = wave.mapInArrow(partial(_search_task, shared, k), FOUND_SCHEMA)
+        found = reduce(DataFrame.union, kept, found)
+        best = top_per_group(found, "query", [F.desc("score"), "vec_id"], k, "rank")
+        best = materialize_as_table(best)
+        shared.unpersist()
+        kept, last = [best.drop("rank")], best.where(F.col("rank") == k).toArrow()
+        places = asked["query"].to_numpy().searchsorted(last["query"].to_numpy())
+        bars[:, places] = last["vec_id"].to_numpy(), last["score"].to_numpy()
+    return best
+
+
+def _search_task(shared: Broadcast, k: int, batches: words.Batches) -> Iterator[pa.RecordBatch]:
+    asked, bars = shared.value
+    parts, start = [], 0
+    for part in filter(len, asked.to_batches(STEP_QUERIES)):
+        own_bars, start = bars[:, start : start + len(part)], start + len(part)
+        parts.append((part, Shortlist(part["vec_id"].to_numpy(), k, own_bars)))
+    for batch in batches:
+        offsets = list_offsets(batch["vector"])
+        for first, end in pairwise(words.run_offsets(offsets[:-1] // STEP_COMPONENTS).tolist()):
+            length, some = int(np.diff(offsets[first : end + 1]).max()), batch[first:end]
+            others, ids = Vectors.of(some["vector"], length), some["vec_id"].to_numpy()
+            for part, shortlist in parts:
+                shortlist.offer(Vectors.of(part["vector"], length), others, ids)
+    for part, shortlist in parts:
+        rows, ids, scores = shortlist.best
+        columns = [part["query"].take(rows), part["vec_id"].take(rows), ids, scores]
+        yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
+
+
+def _no_bars(n_queries: int) -> np.ndarray:
+    return np.repeat([[LONG.max], [LONG.min]], n_queries, axis=1)
 
 
 def _inner_products(
@@ -176,8 +212,6 @@ def _inner_products(
         part = slice(start, start + step)
         scores[part] = np.einsum("ij,ij->i", queries.exact[rows[part]], others.exact[columns[part]])
     for pair in np.flatnonzero(queries.squares[rows] * others.squares[columns] > 2.0**124):
-        score = queries.exact[rows[pair]].astype(object) @ others.exact[
-            columns[pair]
-        ].astype(object)
-        scores[pair] = min(max(score, LONG.min), LONG.max)
+        query, other = queries.exact[rows[pair]], others.exact[columns[pair]]
+        scores[pair] = min(max(query.astype(object) @ other.astype(object), LONG.min), LONG.max)
     return scores

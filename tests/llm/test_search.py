@@ -1,10 +1,11 @@
 """Pruned search returns what scoring all pairs returns."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from termloom.llm import queries, queries_sql, search
-from termloom.llm.search import Vectors, quantized, top_inner_products
-from tests.helpers import assert_same_rows, frame, tuples
+from termloom.llm.search import Shortlist, Vectors, quantized, top_inner_products
+from tests.helpers import as_if_large, assert_same_rows, frame, n_rows_shuffled, settings, tuples
 from tests.llm.corpora import stated_result
 
 VECTORS = "vec_id bigint, vector array<bigint>, query string, score string, tile string"
@@ -25,12 +26,12 @@ def test_bounds_tighten_from_level_to_level_and_never_exceed_the_distance():
 
 
 def test_most_smooth_vectors_are_never_scored(monkeypatch):
-    walks, ids = np.random.default_rng(0).integers(
-        -9, 10, (3000, 64)
-    ).cumsum(axis=1), np.arange(3000)
+    walks = np.random.default_rng(0).integers(-9, 10, (3000, 64)).cumsum(axis=1)
     scored, score = [], search._inner_products
     monkeypatch.setattr(search, "_inner_products", lambda *a: scored.append(len(a[1])) or score(*a))
-    _, places, _ = search.best_matches(Vectors(walks[:20]), ids[:20] - 99, Vectors(walks), ids, 5)
+    shortlist = Shortlist(np.arange(20) - 99, 5)
+    shortlist.offer(Vectors(walks[:20]), Vectors(walks), np.arange(3000))
+    _, places, _ = shortlist.best
     assert (places.reshape(20, 5) == np.argsort(-walks[:20] @ walks.T, kind="stable")[:, :5]).all()
     assert sum(scored) < 0.05 * 20 * 3000
 
@@ -41,11 +42,29 @@ def test_ties_odd_lengths_and_huge_values_across_many_blocks(spark):
     rows += [(330, [2**40, 1]), (331, [2**41, -(2**62)]), rows[10], rows[11]]
     unusable = [(None, [9] * 7), (400, None), (410, [9, None])]
     vectors = frame(spark, rows + unusable, VECTORS)
-    found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 3, block_components=150)
+    with as_if_large(spark, 4000):
+        found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, 3, wave_growth=2)
     asked = {(i, tuple(vector)) for i, vector in rows if i % 10 == 0}
     assert tuples(found) == list(by_all_pairs(asked, rows, 3))
 
 
+def test_the_rows_that_are_shuffled_grow_with_the_table_and_not_with_its_square(spark, monkeypatch):
+    def counted(table):
+        n_shuffled[-1] += n_rows_shuffled(table)
+        return store(table)
+
+    n_shuffled, store = [], search.materialize_as_table
+    monkeypatch.setattr(search, "materialize_as_table", counted)
+    for n_tasks in 9, 36:
+        n_shuffled.append(0)
+        vector = F.array(*(F.xxhash64("id", F.lit(i)) % 100 for i in range(4)))
+        table = spark.range(0, 100 * n_tasks, 1, n_tasks).select("id", vector)
+        table = table.toDF("vec_id", "vector")
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": 1 << 20}):
+            top_inner_products(table.where("vec_id % 10 = 0"), table, 2, wave_growth=6)
+    assert n_shuffled[1] < 5 * n_shuffled[0]
+
+
 def test_too_few_candidates_and_empty_tables(spark):
     vectors = frame(spark, [(0, [1]), (1, [-2])], VECTORS)
     assert tuples(top_inner_products(vectors, vectors, 5)) == [(0, 1, 1, -2), (1, 1, 0, -2)]
