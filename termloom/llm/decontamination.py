@@ -25,7 +25,6 @@ from termloom.scaling.workspace import (
     materialize,
     materialize_as_table,
     materialize_with,
-    measure,
 )
 
 # Runs of letters and digits; scripts that are written without spaces give a word per character.
@@ -36,6 +35,7 @@ STRIDES = {size: size // 4 + 1 for size in (1, 2, 3, 5, 7, 11, 17, 25, 37, 55)}
 SHORT_WORD_BYTES = 3
 RADIUS = 11
 FINGERPRINT_BITS = 64
+INDEX_ROW_BYTES = 24
 # Weights are whole numbers, so that their sums do not depend on the order of adding.
 WEIGHT_UNIT = 1_000_000
 
@@ -159,31 +159,39 @@ def near_windows(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFra
     masks = [_signed((1 << high) - (1 << low)) for low, high in bounds]
     flips = [[0, *(_signed(1 << bit) for bit in range(*bits) if radius)] for bits in bounds]
 
-    def with_keys(table: DataFrame, side: str) -> DataFrame:
-        salt = F.xxhash64(f"{side}size", f"{side}block")
-        key = F.col(f"{side}simhash").bitwiseAND(F.col("mask")).bitwiseXOR(salt)
-        blocks = table.select("*", F.posexplode(long_array(masks)).alias(f"{side}block", "mask"))
-        return blocks.withColumn(f"{side}key", key).drop("mask")
-
-    plain = measure(with_keys(indexed, "item_"))
-    flip = F.explode(F.array(*map(long_array, flips))[F.col("item_block")])
-    index = plain.table.withColumn("flip", flip)
-    index = index.withColumn("item_key", F.col("item_key").bitwiseXOR(F.col("flip"))).drop("flip")
-    difference = F.col("simhash").bitwiseXOR(F.col("item_simhash"))
+    def with_keys(table: DataFrame, flip: Column = F.lit(0)) -> DataFrame:
+        # Raw blocks differ in few bits, and would crowd together in the join's hash table.
+        bits = F.col("simhash").bitwiseAND(F.col("mask")).bitwiseXOR(F.col("flip"))
+        blocks = table.select("*", F.posexplode(long_array(masks)).alias("block", "mask"))
+        keyed = blocks.withColumn("flip", flip).withColumn("key", F.xxhash64("size", "block", bits))
+        return keyed.drop("mask", "flip")
+
+    def fingerprint(size: str, simhash: str) -> Column:
+        return F.struct(F.col(size).alias("size"), F.col(simhash).alias("bits")).alias("print")
+
+    items = Lookup(indexed.select("*", fingerprint("item_size", "item_simhash")), "print")
+    prints = items.table.select("item_size", "item_simhash").distinct().toDF("size", "simhash")
+    index = with_keys(prints, F.explode(F.array(*map(long_array, flips))[F.col("block")]))
+    index = index.select("key", "simhash").toDF("item_key", "near")
+    difference = F.col("simhash").bitwiseXOR(F.col("near"))
     close = (F.when(F.bit_count(difference.bitwiseAND(m)) <= 1, i) for i, m in enumerate(masks))
     match = (
         (F.col("key") == F.col("item_key"))
         & (F.bit_count(difference) <= radius)
         # A pair that is close in several blocks is reported for the first of them only.
-        & (F.coalesce(*close) >= F.col("item_block"))
+        & (F.coalesce(*close) >= F.col("block"))
     )
-    columns = windows.columns + indexed.columns
-    if plain.n_bytes * max(map(len, flips)) <= broadcast_limit(windows.sparkSession):
-        return with_keys(windows, "").join(F.broadcast(index), match).select(columns)
-    stored, fingerprint = materialize_as_table(windows), F.struct("size", "simhash").alias("print")
-    probes = with_keys(stored.select("size", "simhash").distinct(), "")
-    pairs = probes.join(index.hint("merge"), match).select(fingerprint, *indexed.columns)
-    return Lookup(pairs, "print").join(stored.select("*", fingerprint)).select(columns)
+    columns, found = windows.columns + indexed.columns, fingerprint("size", "near")
+    n_bytes = items.size.n_rows * sum(map(len, flips)) * INDEX_ROW_BYTES
+    if items.size.fits and n_bytes <= broadcast_limit(windows.sparkSession):
+        # A probe visits all rows of its key, which is much faster if they lie side by side.
+        hits = with_keys(windows).join(F.broadcast(materialize(index.orderBy("item_key"))), match)
+        return items.join(hits.select(*windows.columns, found)).select(columns)
+    stored, own = materialize_as_table(windows), fingerprint("size", "simhash")
+    probes = with_keys(stored.select("size", "simhash").distinct())
+    hits = materialize(probes.join(index.hint("merge"), match).select("size", "simhash", found))
+    pairs = Lookup(items.join(hits).select(own, *indexed.columns), "print")
+    return pairs.join(stored.select("*", own)).select(columns)
 
 
 def _items(
