@@ -2,95 +2,105 @@
 
     P(word | history) = P(class of the word | classes of the history) * P(word | its class)
 
-Every word of the corpus has its own count, in a table that stays on the cluster. Frequent words are
-clustered one by one. The others have too few contexts for that, so they are clustered in groups
-with the same ending, which gives unseen words a class too. Tasks can therefore classify any word
-with a table of the frequent ones, and only the rare words of a text leave it to fetch their counts.
+Every word of the corpus has its own count, in a table that stays on the cluster (see ``lexicon``).
+Classes come from ``exchange`` clustering. Tasks score the common words of a text by themselves, and
+only the others leave it to fetch their counts.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.batches import to_lists
 from termloom.llm import exchange, words
+from termloom.llm.bigrams import BLOCK_TOKENS, Layout, neighbor_blocks
+from termloom.llm.lexicon import COUNTING_BYTES, END, Lexicon, Vocabulary
 from termloom.llm.rows import whole_text
 from termloom.llm.tallies import tally
+from termloom.scaling.lookup import Lookup
 from termloom.scaling.workspace import materialize_as_table
 
-# The token after each text. No word is empty, so none can be mistaken for it.
-END = ""
 PSEUDO_COUNT = 0.5
-ENDING_BYTES, N_ENDINGS = 3, 2048
-# A task adds up this much text before it hands counts to the shuffle.
-COUNTING_BYTES = 8 << 20
 SMOOTHING_STRENGTHS = np.geomspace(1, 1e5, 21)
 MOST_CELLS = 1 << 24
+SUMS = "n_tokens long, n_common long, of_words double, of_classes double, others array<string>"
 
 
-class Tokens(NamedTuple):
-    """The tokens of some texts, each text's words followed by ``END``."""
+@dataclass(frozen=True)
+class Classifier:
+    """Gives any word its class: by its unit in the lexicon, unless ``far`` has a ``label``."""
 
-    offsets: np.ndarray
-    units: np.ndarray
-    counts: np.ndarray
-    rare_words: pa.Array
+    lexicon: Lexicon
+    near: np.ndarray
+    far: Lookup | None
 
+    @classmethod
+    def fit(
+        cls,
+        texts: DataFrame,
+        vocabulary: Vocabulary,
+        n_classes: int,
+        tolerance: float,
+        block_tokens: int,
+    ) -> "Classifier":
+        """Cluster the vocabulary's units by their bigrams in column ``text``."""
+        lexicon, n_near = vocabulary.lexicon, vocabulary.n_near
+
+        def sequences(batches: words.Batches) -> Iterator[np.ndarray]:
+            for chunk in words.gathered(batches, COUNTING_BYTES // 2):
+                parts = (lexicon.tokens(part).labels for part in words.in_chunks([chunk]))
+                yield np.concatenate([[0], *parts])
+
+        layout = Layout.of(vocabulary.n_units, vocabulary.n_tokens, block_tokens)
+        labelled = lexicon.with_far_labels(texts, vocabulary.far)
+        blocks = neighbor_blocks(labelled, sequences, layout, n_near)
+        classes = exchange.cluster(blocks, layout, n_near, n_classes, tolerance)
+        if vocabulary.far is None:
+            return cls(lexicon, classes.near, None)
+        by_unit = classes.table(texts.sparkSession).toDF("label", "class").hint("merge")
+        far = vocabulary.far.table.join(by_unit, "label").select("word", "class")
+        return cls(lexicon, classes.near, Lookup(far.toDF("word", "label"), "word"))
+
+    def classify(self, entries: DataFrame) -> DataFrame:
+        """Add the ``class`` of column ``word``."""
+        lexicon, near = self.lexicon, self.near.astype(np.int64)
+        found = words.per_text(
+            F.col("word"), lambda chunk: pa.array(near[lexicon.look_up(chunk)[0]]), "long"
+        )
+        if self.far is not None:
+            entries, found = self.far.join(entries, "left"), F.coalesce("label", found)
+        found = F.when(F.col("word") == END, 0).otherwise(found)
+        return entries.withColumn("class", found).drop("label")
 
-class Lexicon(NamedTuple):
-    """What tasks know of words: the commonest ones' counts, and each word's unit of clustering.
+    def count_grams(self, texts: DataFrame, n_classes: int, order: int) -> np.ndarray:
+        """Count the class n-grams of column ``text``, with an axis for each of their places."""
+        lexicon, near = self.lexicon, self.near
 
-    Unit 0 is ``END``. The first ``n_single`` words follow, and then the groups of endings.
-    """
+        def grams(batches: words.Batches) -> Iterator[np.ndarray]:
+            for chunk in words.gathered(batches, COUNTING_BYTES // 4):
+                parts = (lexicon.tokens(part, near).labels for part in words.in_chunks([chunk]))
+                cells = np.concatenate([_gram_cells(part, n_classes, order) for part in parts])
+                yield np.bincount(cells, minlength=n_classes**order)
 
-    common: Broadcast
-    n_single: int
-    n_texts: int
-
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's unit, and its count if it is one of the commonest or else 0."""
-        index, counts = self.common.value
-        coded = texts.dictionary_encode()
-        ranks = index.get_indexer(words.hash_strings(coded.dictionary))
-        endings = pc.binary_slice(coded.dictionary.cast(pa.binary()), -ENDING_BYTES, 1 << 30)
-        grouped = self.n_single + (words.hash_strings(endings) % N_ENDINGS).view(np.int64)
-        units = 1 + np.where((ranks >= 0) & (ranks < self.n_single), ranks, grouped)
-        return units[coded.indices.to_numpy()], counts[ranks][coded.indices.to_numpy()]
-
-    def tokens(self, texts: pa.Array) -> Tokens:
-        """Split texts into tokens and look them up."""
-        found, offsets = words.split_words(pc.ascii_lower(texts))
-        units, counts = self.units(found)
-        rare = np.flatnonzero(counts == 0)
-        return Tokens(
-            offsets + np.arange(len(offsets)),
-            np.insert(units, offsets[1:], 0),
-            np.insert(counts, offsets[1:], self.n_texts),
-            to_lists(rare.searchsorted(offsets), found.take(rare)),
-        )
+        counts = tally(lexicon.with_far_labels(texts, self.far), grams, n_classes**order)
+        return counts.reshape((n_classes,) * order)
 
 
 @dataclass(frozen=True)
 class ClassModel:
     """A fitted model. ``vocabulary`` has each training token as ``word`` with its ``count``.
 
-    ``classes`` maps the lexicon's units to classes. ``transitions`` holds the log10 probability of
-    each class n-gram's last class, and ``masses`` each class's smoothed number of tokens.
+    ``transitions`` holds the log10 probability of each class n-gram's last class, and ``masses``
+    each class's smoothed number of tokens.
     """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    lexicon: Lexicon
-    classes: np.ndarray
+    classifier: Classifier
     transitions: np.ndarray
     masses: np.ndarray
 
@@ -100,86 +110,48 @@ class ClassModel:
         docs: DataFrame,
         n_classes: int = 64,
         order: int = 3,
-        single_words: int | None = None,
         least_count: int = 20,
-        broadcast_words: int = 1 << 19,
         tolerance: float = 1e-3,
+        broadcast_words: int | None = None,
+        block_tokens: int = BLOCK_TOKENS,
     ) -> "ClassModel":
         """Learn from all of column ``text``. Words lie between ASCII spaces; A to Z are lowered.
 
-        Every word that occurs ``least_count`` times is clustered by itself, unless the caller
-        limits them to ``single_words``. Their counts are sent to every task, and further ones up
-        to ``broadcast_words`` in all, which changes only the plan.
+        Every word that occurs ``least_count`` times is clustered by itself. Texts of any length
+        count whole, and repeated rows count each time.
+
+        Tasks hold as many words as the broadcast limit allows, or ``broadcast_words``. Like
+        ``block_tokens``, the size of a stored block of bigrams, that changes only the plan.
         """
-        if n_classes < 2 or order < 1 or n_classes**order > MOST_CELLS:
+        if n_classes < 2 or order < 1 or n_classes ** max(order, 2) > MOST_CELLS:
             raise ValueError(f"Need two classes or more, and at most {MOST_CELLS} class n-grams")
         texts = docs.select(whole_text().alias("text"))
-        counted = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
-        vocabulary = materialize_as_table(counted.agg(F.sum("count").alias("count")))
-        lexicon = _lexicon(vocabulary, broadcast_words, single_words, least_count)
-        n_units = 1 + lexicon.n_single + N_ENDINGS
-        classes = exchange.cluster(_unit_bigrams(texts, lexicon), n_units, n_classes, tolerance)
-
-        def grams(batches: words.Batches) -> Iterator[np.ndarray]:
-            for chunk in words.in_chunks(batches, COUNTING_BYTES // 4):
-                cells = _gram_cells(classes[lexicon.tokens(chunk["text"]).units], n_classes, order)
-                yield np.bincount(cells, minlength=n_classes**order)
-
-        def members(batches: words.Batches) -> Iterator[np.ndarray]:
-            for batch in batches:
-                yield np.bincount(classes[lexicon.units(batch["word"])[0]], minlength=n_classes)
-
-        counts = tally(texts, grams, n_classes**order).reshape((n_classes,) * order)
+        vocabulary = Vocabulary.of(texts, least_count, broadcast_words)
+        classifier = Classifier.fit(texts, vocabulary, n_classes, tolerance, block_tokens)
+        counts = classifier.count_grams(texts, n_classes, order)
         sizes = counts.reshape(-1, n_classes).sum(axis=0)
-        n_words = tally(vocabulary.where(F.col("word") != END), members, n_classes)
-        # Class 0 has END as its one more member, and every other class has the unseen word.
-        masses = sizes + PSEUDO_COUNT * (n_words + 1)
-        totals = int(sizes.sum()), int(n_words.sum()) + (lexicon.n_texts > 0)
-        return cls(vocabulary, *totals, lexicon, classes, np.log10(smoothed(counts)), masses)
+        members = dict(classifier.classify(vocabulary.table).groupBy("class").count().collect())
+        # Class 0 has END as its only member, and every other class also has the unseen word.
+        n_members = np.array([1, *(members.get(label, 0) + 1 for label in range(1, n_classes))])
+        transitions, masses = np.log10(smoothed(counts)), sizes + PSEUDO_COUNT * n_members
+        totals = int(sizes.sum()), sum(members.values())
+        return cls(vocabulary.table, *totals, classifier, transitions, masses)
 
     def word_classes(self) -> DataFrame:
         """Return the vocabulary with each word's ``class``."""
-        lexicon, classes = self.lexicon, self.classes
-        found = words.per_text(
-            F.col("word"), lambda w: pa.array(classes[lexicon.units(w)[0]]), "long"
-        )
-        return self.vocabulary.withColumn("class", F.when(F.col("word") == END, 0).otherwise(found))
+        return self.classifier.classify(self.vocabulary)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return for every row ``doc_id``, token counts, log10 probabilities and ``perplexity``.
 
         ``n_known`` counts the tokens seen in training. ``score`` is the model's, and ``base_score``
-        that of a unigram model with the same pseudo-count. A null or empty text is just ``END``.
-        A model that saw no text knows no token.
+        that of a unigram model with the same pseudo-count. A null or empty text is just ``END``,
+        and a very long one is scored whole. A model that saw no text knows no token.
         """
-        lexicon, classes = self.lexicon, self.classes
-        n_classes, order = len(self.masses), self.transitions.ndim
-        factors = (self.transitions - np.log10(self.masses)).ravel()
-
-        def score_chunk(texts: pa.Array) -> pa.Array:
-            tokens = lexicon.tokens(texts)
-            is_common = tokens.counts > 0
-            cells = _gram_cells(classes[tokens.units], n_classes, order)
-            # Rare words count as unseen for now; the join below adds the difference.
-            terms = is_common.astype(np.int64), np.log10(
-                tokens.counts + PSEUDO_COUNT
-            ), factors[cells]
-            sums = (np.add.reduceat(term, tokens.offsets[:-1]) for term in terms)
-            names = ["n_tokens", "n_common", "of_words", "of_classes", "rare"]
-            return pa.StructArray.from_arrays(
-                [np.diff(tokens.offsets), *sums, tokens.rare_words], names
-            )
-
-        kind = (
-            "n_tokens long, n_common long, of_words double, of_classes double, rare array<string>"
-        )
-        scored = docs.select(
-            "doc_id", words.per_text(whole_text(), score_chunk, kind).alias("sums")
-        )
         row = F.monotonically_increasing_id().alias("row")
-        scored = materialize_as_table(scored.select(row, "doc_id", "sums.*"))
+        scored = materialize_as_table(self._sums(docs).select(row, "*"))
         bonus = F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("bonus")
-        rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word")
+        rare = scored.select("row", F.explode("others").alias("word")).join(self.vocabulary, "word")
         rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), bonus)
         of_words = F.col("of_words") + F.coalesce("bonus", F.lit(0.0))
         base_mass = F.lit(self.n_tokens + PSEUDO_COUNT * (self.n_distinct + 1))
@@ -193,6 +165,28 @@ class ClassModel:
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _sums(self, docs: DataFrame) -> DataFrame:
+        """Score each text as if the words that tasks do not hold were unseen, and list those."""
+        lexicon, near = self.classifier.lexicon, self.classifier.near
+        n_classes, order = len(self.masses), self.transitions.ndim
+        factors = (self.transitions - np.log10(self.masses)).ravel()
+
+        def add_up(batches: words.Batches) -> Iterator[pa.RecordBatch]:
+            for chunk in words.in_chunks(batches):
+                offsets, classes, counts, others = lexicon.tokens(chunk, near)
+                terms = {
+                    "n_common": np.sign(counts),
+                    "of_words": np.log10(counts + PSEUDO_COUNT),
+                    "of_classes": factors[_gram_cells(classes, n_classes, order)],
+                }
+                sums = {name: np.add.reduceat(term, offsets[:-1]) for name, term in terms.items()}
+                sizes = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(offsets)}
+                yield pa.record_batch({**sizes, **sums, "others": others})
+
+        texts = docs.select("doc_id", whole_text().alias("text"))
+        schema = f"doc_id {texts.schema[0].dataType.simpleString()}, {SUMS}"
+        return lexicon.with_far_labels(texts, self.classifier.far).mapInArrow(add_up, schema)
+
 
 def smoothed(counts: np.ndarray) -> np.ndarray:
     """Turn n-gram counts into probabilities of the last axis, drawn toward the next lower order.
@@ -218,62 +212,3 @@ def _gram_cells(classes: np.ndarray, n_classes: int, order: int) -> np.ndarray:
         earlier = shifted if back == 1 else shifted * (earlier > 0)
         cells = cells + earlier * n_classes**back
     return cells
-
-
-def _gathered(batches: words.Batches, n_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup batches of any size into ones of about ``n_bytes``."""
-    held = []
-    for chunk in words.in_chunks(batches):
-        held.append(chunk)
-        if sum(part.nbytes for part in held) >= n_bytes:
-            yield pa.concat_batches(held)
-            held = []
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _count_words(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in _gathered(batches, COUNTING_BYTES):
-        found = words.split_words(pc.ascii_lower(chunk["text"]))[0].value_counts()
-        yield pa.record_batch(found.flatten(), names=["word", "count"])
-        yield pa.record_batch({"word": [END], "count": [len(chunk)]})
-
-
-def _lexicon(
-    vocabulary: DataFrame, n_common: int, n_single: int | None, least_count: int
-) -> Lexicon:
-    """Gather the words that are clustered by themselves, and others up to ``n_common`` in all."""
-    entries = vocabulary.where(F.col("word") != END)
-    levels = entries.groupBy(F.floor(64 * F.log2("count"))).agg(F.max("count"), F.count("*"))
-    tops, sizes = np.array(sorted(row[1:] for row in levels.collect()), np.int64).reshape(-1, 2).T
-
-    def floor_for(n_words: int) -> int:
-        return int(tops[np.cumsum(sizes[::-1])[::-1] > n_words].max(initial=0))
-
-    key = words.per_text(F.col("word"), lambda w: pa.array(words.hash_strings(w).view(int)), "long")
-    single_floor = max(least_count - 1, 0 if n_single is None else floor_for(n_single))
-    floor = min(floor_for(n_common), single_floor)
-    common = entries.where(F.col("count") > floor).select("count", key.alias("key"))
-    common = common.toArrow().sort_by([("count", "descending"), ("key", "ascending")])
-    counts, index = common["count"].to_numpy(), pd.Index(common["key"].to_numpy().view(np.uint64))
-    is_single = counts > single_floor
-    n_texts = vocabulary.where(F.col("word") == END).agg(F.sum("count")).first()[0]
-    # A word that the index lacks has place -1, and so the count that is appended here.
-    shared = vocabulary.sparkSession.sparkContext.broadcast((index, np.append(counts, 0)))
-    return Lexicon(shared, int(is_single.sum()), n_texts or 0)
-
-
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    def count_pairs(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in _gathered(batches, 2 * COUNTING_BYTES):
-            parts = (lexicon.tokens(part["text"]).units for part in words.in_chunks([chunk]))
-            units = np.concatenate([[0], *parts])
-            pairs = np.sort(units[:-1] << 32 | units[1:])
-            runs = words.run_offsets(pairs)
-            yield pa.record_batch({"pair": pairs[runs[:-1]], "n": np.diff(runs)})
-
-    pairs = texts.mapInArrow(count_pairs, "pair bigint, n bigint")
-    # The tasks have added up their pairs already, so no second map-side aggregate is wanted.
-    totals = pairs.repartition("pair").groupBy("pair").agg(F.sum("n").alias("n"))
-    first, second = F.shiftright("pair", 32), F.col("pair").bitwiseAND((1 << 32) - 1)
-    return totals.select(first.alias("first"), second.alias("second"), "n")

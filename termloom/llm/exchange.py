@@ -1,161 +1,235 @@
 """Exchange clustering of words (Kneser and Ney, 1993), with the words dealt out to tasks.
 
-The aim is the likelihood of a class bigram model. In a pass each task takes some words of its
-block in turn and moves each to its best class, while the words of other blocks count as fixed
-(Uszkoreit and Brants, 2008). Spark then recounts the class bigrams exactly. If the simultaneous
-moves did harm, they are taken back and fewer words may move, so the likelihood never falls.
+The aim is the likelihood of a class bigram model, and every pass gives every word a turn. The few
+commonest words sway each other too much to move at once, so they move one after the other, on a
+table of fixed size. For each of the others a task finds the best class, while all other words count
+as fixed (Uszkoreit and Brants, 2008). Spark then recounts exactly. If the simultaneous moves gain
+too little of what they promised, only the better half is kept, so the likelihood never falls.
 """
 
 from collections.abc import Iterator
-from itertools import count, pairwise
+from dataclasses import dataclass, replace
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.llm import words
+from termloom.functions.batches import list_offsets
+from termloom.llm import moves, words
+from termloom.llm.bigrams import SIDES, Layout, Side
+from termloom.llm.rows import draw
 from termloom.llm.tallies import tally
-from termloom.scaling.workspace import materialize_as_table
-
-BLOCK_WORDS = 32
-# One bigram as a word sees it: the other word, which side that is on, and the count.
-NEIGHBOR = np.dtype([("other", np.int32), ("follows", bool), ("n", np.int64)])
-
-
-def cluster(bigrams: DataFrame, n_words: int, n_classes: int, tolerance: float) -> np.ndarray:
-    """Return a class for each word, given counts ``(first, second, n)`` of words numbered from 0.
-
-    Words should be numbered by falling frequency. Word 0 marks the ends of texts and has class 0
-    to itself. Passes stop when one gains less than ``tolerance`` nats per token.
+from termloom.scaling.workspace import materialize, materialize_as_table, materialize_in_buckets
+
+N_LEADERS = 512
+# Simultaneous moves are kept if they gain this share of what they would gain one by one.
+LEAST_YIELD = 0.1
+# Moves are ranked by their gain per token, in this many levels for each doubling.
+LEVELS_PER_OCTAVE = 8
+BLOCKS_PER_TASK = 64
+MOVE_SCHEMA = "word bigint, target bigint, gain bigint, n_tokens double"
+
+
+@dataclass(frozen=True)
+class Classes:
+    """The first words' classes in an array, and any others' in a table ``(word, class)``."""
+
+    near: np.ndarray
+    far: DataFrame | None
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Return ``word`` and ``class`` of all words."""
+        near = pa.table({"word": np.arange(len(self.near)), "class": self.near.astype(np.int64)})
+        listed = spark.createDataFrame(near)
+        return listed if self.far is None else listed.unionByName(self.far)
+
+    def after(self, chosen: DataFrame) -> "Classes":
+        """Move each chosen ``word`` to its ``target``."""
+        gathered, near = chosen.where(F.col("word") < len(self.near)).toArrow(), self.near.copy()
+        near[gathered["word"].to_numpy()] = gathered["target"].to_numpy()
+        if self.far is None:
+            return Classes(near, None)
+        joined = self.far.join(chosen.hint("merge"), "word", "left")
+        far = joined.select("word", F.coalesce("target", "class").alias("class"))
+        return Classes(near, materialize_as_table(far))
+
+    def beside(self, blocks: DataFrame) -> DataFrame:
+        """Give each block the ``far_classes`` of its ``far`` words. The blocks do not move."""
+        if self.far is None:
+            return blocks.withColumn("far_classes", F.col("far"))
+        wanted = blocks.select("block", F.explode("far").alias("word"))
+        in_order = F.sort_array(F.collect_list(F.struct("word", "class")))["class"]
+        found = wanted.join(self.far.hint("merge"), "word").groupBy("block")
+        found = materialize_as_table(found.agg(in_order.alias("far_classes")))
+        return blocks.join(found.hint("merge"), "block", "left")
+
+
+def cluster(
+    blocks: DataFrame, layout: Layout, n_near: int, n_classes: int, tolerance: float
+) -> Classes:
+    """Return a class for each word of ``bigrams.neighbor_blocks``; the commonest should be first.
+
+    Word 0 marks the ends of texts and has class 0 to itself. Passes stop when one gains less than
+    ``tolerance`` nats per token. Only the classes of the first ``n_near`` words, which must include
+    the leaders, are gathered. That changes no class.
     """
-    blocks = _neighbor_blocks(bigrams, n_blocks=-(-n_words // BLOCK_WORDS))
-    classes = np.minimum(np.arange(n_words), n_classes - 1)
-    counts, stride = _class_bigrams(blocks, classes, n_classes), 2
+    near, far = np.minimum(np.arange(n_near), n_classes - 1).astype(np.int16), None
+    spark = blocks.sparkSession
+    n_cores = min(spark.sparkContext.defaultParallelism, layout.n_blocks)
+    n_tasks = max(layout.n_blocks // BLOCKS_PER_TASK, n_cores)
+    if n_near < layout.n_words:
+        numbers = spark.range(n_near, layout.n_words).toDF("word")
+        far = numbers.withColumn("class", F.least("word", F.lit(n_classes - 1)))
+        blocks = materialize_in_buckets(blocks, "block", n_tasks)
+    else:
+        blocks = materialize_as_table(blocks).coalesce(n_tasks)
+    state, share = _Counted.of(blocks, Classes(near, far), n_classes), 1.0
     for turn in count():
-        movable = (words.mix(np.arange(n_words)) + np.uint64(turn)) % stride == 0
-        movable[0] = False
-        proposed = _exchanged(blocks, classes, counts, movable)
-        new_counts = _class_bigrams(blocks, proposed, n_classes)
-        gain = likelihood(new_counts) - likelihood(counts)
-        if gain < 0:
-            stride *= 2
-            continue
-        classes, counts = proposed, new_counts
-        if gain <= tolerance * counts.sum() and turn:
-            return classes
-
-
-def likelihood(counts: np.ndarray) -> float:
-    """Return the part of the log likelihood that depends on the classes, from their bigrams."""
-    return _xlogx(counts).sum() - 2 * _xlogx(counts.sum(axis=1)).sum()
-
-
-def move_gains(counts: np.ndarray, before: np.ndarray, after: np.ndarray, own: int) -> np.ndarray:
-    """Return what ``likelihood`` gains if a word that ``counts`` lacks joins each class.
-
-    ``before`` and ``after`` count the word's neighbors by class, and ``own`` its pairs with itself.
-    """
-    rows, columns = counts[:, after > 0], counts[before > 0]
-    gains = (_xlogx(rows + after[after > 0]) - _xlogx(rows)).sum(axis=1)
-    gains += (_xlogx(columns + before[before > 0, None]) - _xlogx(columns)).sum(axis=0)
-    inner, sizes = counts.diagonal(), counts.sum(axis=1) + before
-    gains += _xlogx(inner + before + after + own) + _xlogx(inner)
-    gains -= _xlogx(inner + before) + _xlogx(inner + after)
-    return gains - 2 * (_xlogx(sizes + after.sum() + own) - _xlogx(sizes))
-
-
-def _xlogx(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
-
-
-def _neighbor_blocks(bigrams: DataFrame, n_blocks: int) -> DataFrame:
-    """Store each word's bigrams of both sides, packed into one row per block of words."""
-
-    def pack(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-        for block in words.in_groups(batches, "block"):
-            block = block.take(block["word"].to_numpy().argsort(kind="stable"))
-            owners = block["word"].to_numpy()
-            offsets = words.run_offsets(owners)
-            packed = {
-                name: [block[name].to_numpy(zero_copy_only=False).astype(kind).tobytes()]
-                for name, (kind, _) in NEIGHBOR.fields.items()
-            }
-            yield pa.record_batch({"words": [owners[offsets[:-1]]], "offsets": [offsets], **packed})
-
-    def side(word: str, other: str, follows: bool) -> Column:
-        ends = F.col(word).cast("int").alias("word"), F.col(other).cast("int").alias("other")
-        return F.struct(*ends, F.lit(follows).alias("follows"))
-
-    sides = F.array(side("first", "second", True), side("second", "first", False))
-    seen = bigrams.select(F.inline(sides), "n").withColumn("block", F.col("word") % n_blocks)
-    schema = "words array<int>, offsets array<bigint>, other binary, follows binary, n binary"
-    blocks = seen.repartition("block").sortWithinPartitions("block").mapInArrow(pack, schema)
-    return materialize_as_table(blocks)
-
-
-def _unpacked(batches: words.Batches) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        for members, offsets, *packed in zip(*batch.columns):
-            kinds = (kind for kind, _ in NEIGHBOR.fields.values())
-            fields = (np.frombuffer(field.as_buffer(), kind) for field, kind in zip(packed, kinds))
-            yield members.values.to_numpy(), offsets.values.to_numpy(), *fields
-
-
-def _class_bigrams(blocks: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def cells(batches: words.Batches) -> Iterator[np.ndarray]:
-        for members, offsets, others, follows, n in _unpacked(batches):
-            rows = np.repeat(classes[members] * n_classes, np.diff(offsets))
-            yield np.bincount(rows + classes[others], n * follows, n_classes**2)
-
-    return tally(blocks, cells, n_classes**2).reshape(n_classes, n_classes)
-
-
-def _exchanged(
-    blocks: DataFrame, classes: np.ndarray, counts: np.ndarray, movable: np.ndarray
-) -> np.ndarray:
-    """Let each block move its ``movable`` words one after the other, and gather the moves."""
-
-    def exchange(batches: words.Batches) -> Iterator[pa.RecordBatch]:
-        # A copy for each block would cost the square of the number of words.
-        current = classes.copy()
-        for members, offsets, others, follows, n in _unpacked(batches):
-            table = counts.copy()
-            for word, (start, end) in zip(members, pairwise(offsets)):
-                if movable[word]:
-                    _move(word, others[start:end], follows[start:end], n[start:end], current, table)
-            moved = members[current[members] != classes[members]]
-            yield pa.record_batch({"word": moved, "class": current[moved]})
-            current[moved] = classes[moved]
-
-    moves, result = blocks.mapInArrow(exchange, "word int, class bigint").toArrow(), classes.copy()
-    result[moves["word"].to_numpy()] = moves["class"].to_numpy()
-    return result
-
-
-def _move(
-    word: int,
-    others: np.ndarray,
-    follows: np.ndarray,
-    n: np.ndarray,
-    classes: np.ndarray,
-    counts: np.ndarray,
-) -> None:
-    """Take a word out of its class and put it into the best one, which on a tie is the same."""
-    own = n[(others == word) & follows].sum()
-    sides = np.bincount(
-        classes[others] + len(counts) * follows, n * (others != word), 2 * len(counts)
-    )
-    before, after = sides.reshape(2, -1)
-
-    def enter(sign: int) -> None:
-        counts[classes[word]] += sign * after
-        counts[:, classes[word]] += sign * before
-        counts[classes[word], classes[word]] += sign * own
-
-    enter(-1)
-    gains = move_gains(counts, before, after, own)
-    best = 1 + gains[1:].argmax()
-    if gains[best] > gains[classes[word]] + 1e-6:
-        classes[word] = best
-    enter(1)
+        start = moves.likelihood(state.counts)
+        state = state.with_leaders_moved()
+        # The draw parts equally good moves, which might otherwise keep undoing each other.
+        merit = F.col("gain") / F.col("n_tokens") * (1 + draw("word", F.lit(turn)))
+        proposals = state.proposals(has_parts=layout.cuts_any_from(N_LEADERS))
+        proposals = proposals.withColumn("level", F.floor(LEVELS_PER_OCTAVE * F.log2(merit)))
+        state, share = _with_best_moves(state, blocks, materialize(proposals), share)
+        if moves.likelihood(state.counts) - start <= tolerance * state.counts.sum():
+            return state.classes
+
+
+def _with_best_moves(
+    state: "_Counted", blocks: DataFrame, proposals: DataFrame, share: float
+) -> tuple["_Counted", float]:
+    """Make the moves that promise a ``share`` of the gain, or fewer; also give the next share."""
+    promises = sorted(proposals.groupBy("level").sum("gain").collect(), reverse=True)
+    promised = moves.LEAST_GAIN * np.cumsum([gain for _, gain in promises])
+    last = len(promises)
+    while last:
+        last = min(last - 1, promised.searchsorted(share * promised[-1]))
+        chosen = proposals.where(F.col("level") >= promises[last].level)
+        tried = _Counted.of(blocks, state.classes.after(chosen), len(state.counts))
+        gain = moves.likelihood(tried.counts) - moves.likelihood(state.counts)
+        if gain >= LEAST_YIELD * promised[last]:
+            return tried, min(2 * share, 1.0) if 2 * gain > promised[last] else share
+        share /= 2
+    return state, share
+
+
+@dataclass(frozen=True)
+class _Counted:
+    """Classes with their exact bigram ``counts``; ``bigrams`` keeps the leaders apart from them."""
+
+    blocks: DataFrame
+    classes: Classes
+    bigrams: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, blocks: DataFrame, classes: Classes, n_classes: int) -> "_Counted":
+        leaders = classes.near[:N_LEADERS]
+        size, labels = len(leaders) + n_classes, classes.near + len(leaders)
+        labels[:N_LEADERS] = np.arange(len(leaders))
+
+        def cells(batches: words.Batches) -> Iterator[np.ndarray]:
+            for block in _rows(batches):
+                known = _extended(labels, block["far_classes"], len(leaders))
+                members, after = _numbers(block["members"]), Side.read(block["after"])
+                rows = np.repeat(size * known[members].astype(np.intp), after.sizes)
+                yield np.bincount(rows + known.take(after.others), after.counts, size**2)
+
+        blocks = classes.beside(blocks)
+        needed = blocks.select("far_classes", "members", "after")
+        bigrams = tally(needed, cells, size**2).reshape(size, size)
+        return cls(blocks, classes, bigrams, moves.by_class(bigrams, leaders))
+
+    def with_leaders_moved(self) -> "_Counted":
+        near = self.classes.near.copy()
+        near[:N_LEADERS], counts = moves.exchange_in_turn(self.bigrams, near[:N_LEADERS])
+        return replace(self, classes=replace(self.classes, near=near), counts=counts)
+
+    def proposals(self, has_parts: bool) -> DataFrame:
+        """Find the best move of every word but the leaders, with its gain in ``LEAST_GAIN``.
+
+        The parts of a word are first added up by class, which leaves few numbers.
+        """
+        near, counts, n_classes = self.classes.near, self.counts, len(self.counts)
+
+        def of_whole_words(batches: words.Batches) -> Iterator[pa.RecordBatch]:
+            for block in _rows(batches):
+                yield _proposed(*_contexts(block, near, n_classes), counts)
+
+        def cells_of_parts(batches: words.Batches) -> Iterator[pa.RecordBatch]:
+            for block in _rows(batches):
+                numbers, homes, contexts = _contexts(block, near, n_classes)
+                rows, cells = contexts.nonzero()
+                columns = [numbers[rows], homes[rows], cells, contexts[rows, cells]]
+                yield pa.record_batch(columns, names=["word", "home", "cell", "n"])
+
+        def of_summed_parts(batches: words.Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells, totals = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+                contexts = np.zeros((len(batch), 2 * n_classes + 1))
+                contexts[words.owners(list_offsets(batch["cells"])), cells] = totals
+                numbers, homes = batch["word"].to_numpy(), batch["home"].to_numpy()
+                yield _proposed(numbers, homes, contexts, counts)
+
+        blocks, is_whole = self.blocks.where(F.col("last") >= N_LEADERS), F.col("block") % 2 == 0
+        of_parts = (
+            blocks.where(~is_whole)
+            .mapInArrow(cells_of_parts, "word bigint, home bigint, cell bigint, n double")
+            .groupBy("word", "home", "cell")
+            .agg(F.sum("n").alias("n"))
+            .groupBy("word", "home")
+            .agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+            .mapInArrow(of_summed_parts, MOVE_SCHEMA)
+        )
+        whole = blocks.where(is_whole).mapInArrow(of_whole_words, MOVE_SCHEMA)
+        return whole.union(of_parts) if has_parts else whole
+
+
+def _rows(batches: words.Batches) -> Iterator[pa.StructScalar]:
+    return (block for batch in batches for block in batch.to_struct_array())
+
+
+def _numbers(stored: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(stored.as_buffer(), np.int64)
+
+
+def _extended(near: np.ndarray, far: pa.ListScalar, shift: int = 0) -> np.ndarray:
+    """Continue values of the near words with those of a block's far ones, if it has any."""
+    if not far.values:
+        return near
+    return np.append(near, (far.values.to_numpy() + shift).astype(near.dtype))
+
+
+def _contexts(block: pa.StructScalar, near: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """Return a block's words, their classes, and their counts by side and class, then doublings."""
+    classes, members = _extended(near, block["far_classes"]), _numbers(block["members"])
+    starts, columns = n_classes * np.arange(len(members)), []
+    for side in (Side.read(block[name]) for name in SIDES):
+        cells = np.repeat(starts, side.sizes) + classes.take(side.others)
+        totals = np.bincount(cells, side.counts, n_classes * len(members))
+        columns.append(totals.reshape(-1, n_classes))
+    numbers, is_far = members.copy(), members >= len(near)
+    numbers[is_far] = block["far"].values.to_numpy()[members[is_far] - len(near)]
+    contexts = np.column_stack([*columns, _numbers(block["own"])]).astype(float, copy=False)
+    return numbers, classes[members].astype(np.int64), contexts
+
+
+def _proposed(
+    numbers: np.ndarray, homes: np.ndarray, contexts: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    before, after = (side.copy() for side in np.hsplit(contexts[:, :-1], 2))
+    for side in before, after:
+        side[np.arange(len(homes)), homes] -= contexts[:, -1]
+    profiles = moves.Profiles(homes, before, after, contexts[:, -1])
+    rows, targets, gains = moves.best_moves(counts, profiles)
+    found = {
+        "word": numbers[rows],
+        "target": targets,
+        # Whole numbers add up alike in any order.
+        "gain": np.ceil(gains / moves.LEAST_GAIN).astype(np.int64),
+        "n_tokens": contexts[rows, : len(counts)].sum(axis=1),
+    }
+    return pa.record_batch(found).filter(numbers[rows] >= N_LEADERS)

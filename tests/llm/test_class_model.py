@@ -2,15 +2,19 @@
 
 import random
 from collections import Counter
-from math import log10
+from itertools import pairwise
+from math import log, log10
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from termloom.llm import exchange, queries
-from termloom.llm.class_model import ClassModel
-from tests.helpers import tuples
-from tests.llm.corpora import BLANK_TEXTS, documents
+from termloom.llm import moves, parcels, queries
+from termloom.llm.bigrams import Layout, Side, neighbor_blocks
+from termloom.llm.class_model import SMOOTHING_STRENGTHS, ClassModel
+from tests.helpers import as_if_large, tuples
+from tests.llm.corpora import BLANK_TEXTS, documents, fold_of, prose
 
 # A made-up grammar: a sentence takes one word from each list.
 PARTS = ["the a some every".split(), "cat dog owl fox".split(), "runs sleeps eats sings".split()]
@@ -26,31 +30,81 @@ def tokens(text):
 
 
 def unigram_figures(counts, text):
-    mass, found = counts.total() + 0.5 * (len(counts) + 1), [
-        counts[token] for token in tokens(text)
-    ]
+    mass = counts.total() + 0.5 * (len(counts) + 1)
+    found = [counts[token] for token in tokens(text)]
     return len(found), sum(map(bool, found)), sum(log10((count + 0.5) / mass) for count in found)
 
 
-def test_the_gain_of_a_move_is_the_change_in_likelihood():
-    text, classes = np.random.default_rng(0).integers(0, 8, 300), np.array([0, 1, 2, 3, 1, 2, 3, 4])
+def gram_model(grams, n_classes):
+    """Smooth counted n-grams toward the next lower order, with the best strength by leaving out."""
+    histories, shorter = Counter(), Counter()
+    for gram, n in grams.items():
+        histories[gram[:-1]] += n
+        shorter[gram[1:]] += n
+    lower = (lambda _: 1 / n_classes) if () in shorter else gram_model(shorter, n_classes)
 
-    def bigrams(labels):
-        return np.bincount(5 * labels[text] + np.roll(labels[text], -1), minlength=25).reshape(5, 5)
+    def chance(gram, strength, left_out=0):
+        seen = grams[gram] - left_out + strength * lower(gram[1:])
+        return seen / (histories[gram[:-1]] - left_out + strength)
 
-    apart = bigrams(classes).astype(float)
-    gains = exchange.move_gains(apart[:4, :4], apart[:4, 4], apart[4, :4], apart[4, 4])
-    exact = [exchange.likelihood(bigrams(np.append(classes[:7], new))) for new in range(4)]
-    np.testing.assert_allclose(np.diff(gains), np.diff(exact))
+    def merit(strength):
+        return sum(n * log(chance(gram, strength, 1)) for gram, n in grams.items())
+
+    best = max(SMOOTHING_STRENGTHS, key=merit)
+    return lambda gram: chance(gram, best)
+
+
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1))))
+def test_parcels_give_back_their_numbers(stretches):
+    values = np.array(sum(stretches, []), np.int64)
+    packed = parcels.pack(values, np.cumsum([0, *map(len, stretches)]))
+    assert [parcels.unpack(packed[i : i + 1]).tolist() for i in range(len(packed))] == stretches
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_each_best_move_is_the_one_that_trying_all_classes_finds(seed):
+    chance = np.random.default_rng(seed)
+    text = np.minimum(chance.zipf(1.4, 20 + 40 * seed), 12) - 1
+    classes, bigrams = chance.integers(1, 5, 12), np.zeros((12, 12))
+    np.add.at(bigrams, (text, np.roll(text, -1)), 1)
+
+    def table(word=0, target=classes[0]):
+        members = np.eye(6)[np.where(np.arange(12) == word, target, classes)]
+        return members.T @ bigrams @ members
+
+    members, others = np.eye(6)[classes], bigrams - np.diag(bigrams.diagonal())
+    profiles = moves.Profiles(classes, others.T @ members, others @ members, bigrams.diagonal())
+    moving, targets, gains = moves.best_moves(table(), profiles)
+    tried = np.array([[moves.likelihood(table(w, c)) for c in range(1, 6)] for w in range(12)])
+    tried -= moves.likelihood(table())
+    assert moving.tolist() == np.flatnonzero(tried.max(axis=1) > moves.LEAST_GAIN).tolist()
+    np.testing.assert_allclose([gains, tried[moving, targets - 1]], [tried[moving].max(axis=1)] * 2)
+
+    moved, counts = moves.exchange_in_turn(np.pad(bigrams, (0, 6)), classes)
+    np.testing.assert_allclose(counts, np.eye(6)[moved].T @ bigrams @ np.eye(6)[moved])
+    assert moves.likelihood(counts) >= moves.likelihood(table())
+
+
+def test_a_word_beside_every_other_is_cut_into_bounded_blocks(spark):
+    def sequences(batches):
+        for batch in batches:
+            yield np.append(np.column_stack([np.zeros(len(batch), int), batch["id"]]), 0)
+
+    layout = Layout.of(np.array([1, 3000]), np.array([600_000, 600_000]), block_tokens=30_000)
+    rows = spark.range(0, 600_000, numPartitions=3).selectExpr("1 + id % 3000 AS id")
+    found = Counter()
+    for block in neighbor_blocks(rows, sequences, layout, 3001).toArrow().to_struct_array():
+        sizes, others, counts = Side.read(block["after"])
+        owners = np.repeat(np.frombuffer(block["members"].as_py(), np.int64), sizes)
+        found.update(dict(zip(zip(owners, others), counts.tolist())))
+        assert len(others) < 300
+    assert found == {pair: 200 for word in range(1, 3001) for pair in pairwise([0, word, 0])}
 
 
 def test_planted_classes_are_found_and_scores_follow_the_formula(spark):
     training = [*(sentences(seed, 10) for seed in range(60)), "The\trare WORD", *BLANK_TEXTS]
-    model = ClassModel.fit(
-        documents(
-            spark, list(enumerate(training))
-        ), n_classes=4, single_words=12, broadcast_words=12
-    )
+    docs = documents(spark, list(enumerate(training)))
+    model = ClassModel.fit(docs, n_classes=4, broadcast_words=12)
     classes = dict(tuples(model.word_classes(), "word", "class"))
     assert sorted(tuple({classes[word] for word in part}) for part in PARTS) == [(1,), (2,), (3,)]
     np.testing.assert_allclose((10**model.transitions).sum(axis=-1), 1)
@@ -60,12 +114,15 @@ def test_planted_classes_are_found_and_scores_follow_the_formula(spark):
     for word, count in counts.items():
         masses[classes[word]] += count + 0.5
 
-    def by_formula(text):
+    def trigrams(text):
         path = [0, 0, *map(classes.get, tokens(text))]
+        return zip(path, path[1:], path[2:])
+
+    transition = gram_model(Counter(gram for text in training for gram in trigrams(text)), 4)
+
+    def by_formula(text):
         emissions = (log10((counts[word] + 0.5) / masses[classes[word]]) for word in tokens(text))
-        return sum(emissions) + sum(
-            model.transitions[gram] for gram in zip(path, path[1:], path[2:])
-        )
+        return sum(emissions) + sum(log10(transition(gram)) for gram in trigrams(text))
 
     texts = ["the cat runs", "runs cat the", "rare word rare", sentences(0, 60_000), *BLANK_TEXTS]
     rows = [(None, "a dog"), *enumerate(texts), (8, "never seen cat"), (8, "never seen cat")]
@@ -84,7 +141,21 @@ def test_every_frequent_word_of_a_large_vocabulary_is_placed_by_its_own_contexts
     classes = dict(tuples(model.word_classes(), "word", "class"))
     nouns, verbs = ({classes[f"{i}ing"] for i in range(kind, 17_000, 2)} for kind in (0, 1))
     assert not nouns & verbs
-    assert model.lexicon.n_single == 17_004
+    assert model.classifier.lexicon.n_single == 17_004
+    assert len(model.classifier.near) < 3000
+
+
+def test_the_model_is_the_same_when_classes_stay_on_the_cluster_and_words_are_cut(spark):
+    docs = documents(spark, [(i, prose(i, 300)) for i in range(30)] + [*enumerate(BLANK_TEXTS)])
+    options = {"n_classes": 4, "least_count": 2, "tolerance": 0.03}
+    model = ClassModel.fit(docs, **options)
+    with as_if_large(spark, 2000):
+        large = ClassModel.fit(docs, block_tokens=130, **options)
+        scores = tuples(large.score(docs))
+        assert tuples(large.word_classes()) == tuples(model.word_classes())
+    assert len(large.classifier.near) < len(model.classifier.near)
+    assert len(large.classifier.lexicon.common.value[0]) <= 50
+    np.testing.assert_allclose(scores, tuples(model.score(docs)))
 
 
 def test_empty_tables(spark):
@@ -98,6 +169,7 @@ def test_empty_tables(spark):
 def test_job_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, sample_dir):
     found = queries.language_model_scores(spark, sample_dir)
     rows = found.join(queries.read(spark, sample_dir, "documents"), "doc_id").toPandas()
+    assert rows.held_out.tolist() == [fold_of(doc_id) == 1 for doc_id in rows.doc_id]
     counts = Counter(token for text in rows.text[~rows.held_out] for token in tokens(text))
     expected = [unigram_figures(counts, text) for text in rows.text]
     np.testing.assert_allclose(rows[["n_tokens", "n_known", "base_score"]], expected, rtol=1e-10)
