@@ -20,6 +20,7 @@ from termloom.queries import catalog
 from termloom.scaling.workspace import spread
 from termloom.session import open_session
 from termloom.sources import dump, offsets, stores
+from termloom.sources.names import path_list
 from termloom.streaming.features import PageIngest
 from termloom.streaming.inbox import Inbox
 
@@ -75,6 +76,14 @@ def _matrix_size(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return maintenance.measure_bag_folder(spark, options.input)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Keep the last bag of each document, and list the replaced ones in OUTPUT/replaced."""
+    bags = stores.read_bags(spark, *path_list(options.input))
+    maintenance.compact_bags(bags, stores.FeatureFolder(options.output).bags)
+    replaced = stores.write_table(matrix.replaced_bags(bags), f"{options.output}/replaced")
+    return replaced.groupBy("kind").count().orderBy("kind")
+
+
 def _revisions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the pages of a dump in which a pattern occurs more than once."""
     return count_repeating(dump.read_records(spark, options.input), options.pattern, "n_repeating")
@@ -86,6 +95,13 @@ def _records(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stores.write_table(records, options.output).groupBy().count()
 
 
+def _skipped(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the text that lies in no record, with its byte offsets and the reason."""
+    skipped = offsets.read_skipped_text(spark, options.input, options.start, options.end)
+    by_reason = stores.write_table(skipped, options.output).groupBy("reason")
+    return by_reason.agg(F.sum(F.octet_length("text")).alias("n_bytes")).orderBy("reason")
+
+
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store how many pages each dump file holds, and total the files and pages that were cut."""
     audit = framing.audit_files(dump.read_chunks(spark, options.input))
@@ -197,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit)
     command("recover", _recover)
     command("bags", _bags)
+    command("compact", _compact)
     command("matrix-size", _matrix_size, writes=False)
 
     job = command("split", _split)
@@ -210,7 +227,8 @@ def _parser() -> argparse.ArgumentParser:
     job = command("revisions", _revisions, writes=False)
     job.add_argument("--pattern", default=REVISION_START, help="regular expression")
 
-    for job in (command("records", _records), command("index", _index)):
+    for name, run in {"records": _records, "skipped": _skipped, "index": _index}.items():
+        job = command(name, run)
         job.add_argument("--start", default=PAGE_START)
         job.add_argument("--end", default=PAGE_END)
 

@@ -17,7 +17,7 @@ from termloom.functions.text import is_stop_word
 from termloom.operators.vocabulary import MIN_DF, assign_ids, prune
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import Order, number_rows, number_within
-from termloom.scaling.workspace import materialize
+from termloom.scaling.workspace import materialize, materialize_as_table
 
 POSTINGS_PER_BLOCK = 1000
 
@@ -43,6 +43,40 @@ def mark_last_bags(bags: DataFrame) -> DataFrame:
     return marked.select(*bags.columns, _is_last(bags).alias("in_matrix"))
 
 
+def replaced_bags(bags: DataFrame, least_overlap: float = 0.5) -> DataFrame:
+    """Compare every bag that loading drops with the one that the matrix has in its place.
+
+    ``n_shared``, ``n_lost`` and ``n_gained`` count terms, and ``delta`` has the cells that turn the
+    old row into the new. ``kind`` is ``same`` if there are none, ``emptied`` if the new bag has no
+    terms, ``unrelated`` if less than ``least_overlap`` of the smaller bag's terms are shared, and
+    otherwise ``edited``. Rows that share a place are one bag. Only the bags of repeated ids move.
+    """
+    key = ["doc_id", *_reading_order(bags)]
+    involved = _repeated_ids(bags).join(bags.select(*key, "pairs")).dropDuplicates(key)
+    involved = materialize_as_table(
+        involved.select(*key, _is_last(bags).alias("stands"), to_cells("pairs").alias("old"))
+    )
+    standing = involved.where("stands").select("doc_id", F.col("old").alias("new"))
+    counts = F.concat("new.tf", F.transform("old.tf", lambda tf: -tf))
+    delta = zip_cells(F.concat("new.term_id", "old.term_id"), "counts")
+    n_shared, n_old, n_new = F.col("n_shared"), length("old"), length("new")
+    kind = (
+        F.when(length("delta") == 0, "same")
+        .when(n_new == 0, "emptied")
+        .when(n_shared < least_overlap * F.least(n_old, n_new), "unrelated")
+        .otherwise("edited")
+    )
+    return (
+        Lookup(standing, "doc_id")
+        .join(involved.where(~F.col("stands")))
+        .withColumn("counts", counts)
+        .withColumn("delta", F.filter(delta, lambda entry: entry["tf"] != 0))
+        .withColumn("n_shared", length(F.array_intersect("old.term_id", "new.term_id")))
+        .withColumns({"n_lost": n_old - n_shared, "n_gained": n_new - n_shared, "kind": kind})
+        .select(*key, "n_shared", "n_lost", "n_gained", "delta", "kind")
+    )
+
+
 def from_bags(bags: DataFrame) -> DataFrame:
     """Load bags as a matrix. A later bag replaces an earlier one whole, even if it is empty."""
     return last_bags(bags).select("doc_id", to_cells("pairs").alias("cells"))

@@ -15,7 +15,7 @@ from termloom.queries.matrices import summarize_cells
 from termloom.scaling.workspace import concurrently, new_folder, shared_folder
 from termloom.sources import dump
 from termloom.sources.files import Files
-from termloom.sources.offsets import read_records_with_offsets
+from termloom.sources.offsets import read_records_with_offsets, read_skipped_text
 from termloom.sources.tables import read_table
 
 
@@ -39,6 +39,17 @@ def scan_tagged_records(
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(scan, t) for t in tags)))
 
 
+def skipped_dump_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all but white space that reading the dump as pages leaves out, with place and reason.
+
+    ``unclosed`` and ``unopened`` stretches are pages that were cut, damaged or tagged in another
+    way, and that no feature will come from. ``between`` is for headers and comments.
+    """
+    folder = inputs.dump_folder(spark, data_dir)
+    skipped = read_skipped_text(spark, folder, markup.PAGE_START, markup.PAGE_END)
+    return skipped.where(F.col("text").rlike(r"[^ \t\r\n]")).drop("folder")
+
+
 def scan_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the whole page records out of the dump files, unparsed."""
     records = dump.read_records(spark, inputs.dump_folder(spark, data_dir))

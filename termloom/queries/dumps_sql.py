@@ -37,6 +37,23 @@ TAGGED_RECORDS = " UNION ALL ".join(
     f"SELECT '{tag}' AS tag, * FROM ({framed(FILES, tag)})" for tag in ("page", "revision")
 )
 
+SKIPPED_TEXT = rf"""
+    WITH pieces AS (
+        SELECT file_name, unnest(parts) AS piece, generate_subscripts(parts, 1) AS piece_no
+        FROM (SELECT file_name, string_split(content, '<page>') AS parts FROM ({FILES}))),
+    left_out AS (
+        SELECT *, piece_no > 1 AND NOT contains(piece, '</page>') AS is_unclosed,
+            sum(strlen(piece)) OVER (PARTITION BY file_name ORDER BY piece_no)
+                + (piece_no - 1) * strlen('<page>') AS end_offset,
+            CASE WHEN piece_no = 1 THEN piece WHEN is_unclosed THEN '<page>' || piece
+                ELSE regexp_replace(piece, '(?s)^.*?</page>', '') END AS stretch
+        FROM pieces)
+    SELECT file_name, (end_offset - strlen(stretch))::BIGINT AS start_offset,
+        CASE WHEN is_unclosed THEN 'unclosed' WHEN contains(stretch, '</page>') THEN 'unopened'
+            ELSE 'between' END AS reason,
+        if(piece_no = 1, regexp_replace(stretch, '^\x{{FEFF}}', ''), stretch) AS text
+    FROM left_out WHERE regexp_matches(text, '[^ \t\r\n]')"""
+
 RAW_PAGES = f"SELECT file_name, record FROM ({framed(FILES, 'page')})"
 
 PARSED_PAGES = parsed(

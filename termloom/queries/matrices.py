@@ -104,6 +104,16 @@ def last_bag_per_doc(spark: SparkSession, data_dir: str, output: str | None = No
     return last.withColumn("pairs", spaced("pairs"))
 
 
+def replaced_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what loading the matrix overwrites: each replaced bag beside its document's last.
+
+    A repeated id is harmless if its bag is the ``same`` or was ``edited``. One that was ``emptied``
+    points to a failed run, and an ``unrelated`` one to two documents that share an id.
+    """
+    replaced = matrix.replaced_bags(read_table(spark, data_dir, "stored_bags"))
+    return replaced.withColumn("delta", render_cells("delta"))
+
+
 def validate_stored_bags(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -47,6 +47,30 @@ MATRIX_ROWS = f"""
         count(term_id) AS n_terms, coalesce(sum(tf), 0)::BIGINT AS total
     FROM ({DOCUMENTS}) LEFT JOIN ({CELLS}) USING (doc_id) GROUP BY doc_id"""
 
+REPLACED_BAGS = f"""
+    WITH replaced AS (
+        SELECT DISTINCT * FROM stored_bags ANTI JOIN ({LAST_BAGS}) USING (file_name, row_no)),
+    terms AS (
+        SELECT file_name, row_no, term_id, sum(tf) AS tf,
+            bool_or(is_old) AS in_old, bool_or(NOT is_old) AS in_new
+        FROM (
+            SELECT file_name, row_no, term_id, -tf AS tf, true AS is_old
+            FROM ({pair_rows("FROM replaced")})
+            UNION ALL
+            SELECT file_name, row_no, term_id, tf, false
+            FROM replaced JOIN ({CELLS}) USING (doc_id))
+        GROUP BY ALL),
+    compared AS (
+        SELECT doc_id, file_name, row_no, count(*) FILTER (in_old AND in_new) AS n_shared,
+            count(*) FILTER (NOT in_new) AS n_lost, count(*) FILTER (NOT in_old) AS n_gained,
+            coalesce(string_agg(term_id || ':' || tf, ' ' ORDER BY term_id) FILTER (tf != 0), '')
+                AS delta
+        FROM replaced LEFT JOIN terms USING (file_name, row_no) GROUP BY ALL)
+    SELECT *, CASE
+        WHEN delta = '' THEN 'same' WHEN n_shared + n_gained = 0 THEN 'emptied'
+        WHEN n_shared < least(n_lost, n_gained) THEN 'unrelated' ELSE 'edited' END AS kind
+    FROM compared"""
+
 MATRIX_SIZE = """
     SELECT count(DISTINCT file_name) AS n_files, count(*) AS n_bags,
         count(DISTINCT doc_id) AS n_docs

@@ -30,21 +30,59 @@ def read_records_with_offsets(
     A task that starts in the middle of a bzip2 file cannot know how many bytes came before. So if
     there is such a file, a first pass takes an outline.
     """
+    pieces = _pieces(spark, path, start_tag, end_tag)
+    records = pieces.where(~F.col("is_head") & F.col("piece").contains(end_tag))
+    start = F.col("offset") - len(start_tag.encode())
+    return records.withColumn("record", record_of("piece", start_tag, end_tag)).select(
+        "folder",
+        "file_name",
+        start.alias("start_offset"),
+        (start + F.octet_length("record")).alias("end_offset"),
+        "record",
+    )
+
+
+def read_skipped_text(spark: SparkSession, path: Paths, start_tag: str, end_tag: str) -> DataFrame:
+    """Read what the records leave out, as ``(folder, file_name, start_offset, reason, text)``.
+
+    ``unclosed``    a start tag, and all up to the next one or the end of the file
+    ``unopened``    text with an end tag: the rest of a cut record, or one whose tag has attributes
+    ``between``     anything else, such as a header, a comment or white space
+
+    Together with the records these stretches make up each file, and they too need no shuffle. The
+    first starts at 0 but hides a byte order mark. A start tag at a file's very end is not listed.
+    """
+    piece, is_head = F.col("piece"), F.col("is_head")
+    is_unclosed = ~is_head & ~piece.contains(end_tag)
+    n_used = F.octet_length(F.substring_index(piece, end_tag, 1)) + len(end_tag.encode())
+    shift = F.when(is_head, 0).when(is_unclosed, -len(start_tag.encode())).otherwise(n_used)
+    rest = F.substr(piece.cast("binary"), F.col("shift") + 1).cast("string")
+    text = F.when(is_unclosed, F.concat(F.lit(start_tag), piece)).otherwise(rest)
+    reason = F.when(is_unclosed, "unclosed").when(F.col("text").contains(end_tag), "unopened")
+    return (
+        _pieces(spark, path, start_tag, end_tag)
+        .withColumn("shift", shift)
+        .withColumns({"start_offset": F.col("offset") + F.col("shift"), "text": text})
+        .withColumn("reason", reason.otherwise("between"))
+        .where(F.col("text") != "")
+        .select("folder", "file_name", "start_offset", "reason", "text")
+    )
+
+
+def _pieces(spark: SparkSession, path: Paths, start_tag: str, end_tag: str) -> DataFrame:
+    """Read each ``piece`` between start tags with its ``offset``; a file's first ``is_head``."""
     check_tags(start_tag, end_tag)
     files = spark.read.text(path_list(path)).inputFiles()
     if not files or any(file.endswith(SPLITTABLE_COMPRESSION) for file in files):
-        records = Outline(spark, path, start_tag, end_tag).reread_with_offsets()
-    else:
-        pieces, source = _keyed_pieces(spark, files, start_tag), F.col("source")
-        start = F.col("offset") - len(start_tag.encode())
-        records = pieces.where((start >= 0) & F.col("piece").contains(end_tag)).select(
-            source_folder(source).alias("folder"),
-            source_file_name(source).alias("file_name"),
-            (source_offset(source) + start).alias("start_offset"),
-            record_of("piece", start_tag, end_tag).alias("record"),
-        )
-    end_offset = (F.col("start_offset") + F.octet_length("record")).alias("end_offset")
-    return records.select("folder", "file_name", "start_offset", end_offset, "record")
+        return Outline(spark, path, start_tag, end_tag).reread_pieces()
+    source = F.col("source")
+    return _keyed_pieces(spark, files, start_tag).select(
+        source_folder(source).alias("folder"),
+        source_file_name(source).alias("file_name"),
+        (source_offset(source) + F.col("offset")).alias("offset"),
+        (F.col("offset") == 0).alias("is_head"),
+        "piece",
+    )
 
 
 def _keyed_pieces(spark: SparkSession, uris: list[str], separator: str) -> DataFrame:

@@ -104,14 +104,22 @@ class Outline:
 
     def reread(self, by_split: Lookup) -> DataFrame:
         """Scan the whole records again, and add to each what a table says about its ``split``."""
-        joined = by_split.join(self._scan.where("is_record").drop("value"), "left")
-        refusal = F.raise_error("The files, or the settings that split them, have changed")
-        added = by_split.table.drop("split").columns
-        return joined.withColumns({name: F.coalesce(name, refusal) for name in added})
+        return self._scan_beside(by_split).where("is_record").drop("value")
 
-    def reread_with_offsets(self) -> DataFrame:
-        """Scan the whole records again, and add each one's ``start_offset``."""
-        return self.reread(self._origins).withColumn("start_offset", F.col("base") + self._start())
+    def reread_pieces(self) -> DataFrame:
+        """Scan again, giving every ``piece`` between start tags and its ``offset`` in its file."""
+        return self._scan_beside(self._origins).select(
+            "folder",
+            "file_name",
+            (F.col("base") + F.col("origin") + F.col("bytes_before")).alias("offset"),
+            _is_head().alias("is_head"),
+            F.col("value").alias("piece"),
+        )
+
+    def _scan_beside(self, by_split: Lookup) -> DataFrame:
+        refusal = F.raise_error("The files, or the settings that split them, have changed")
+        added = {name: F.coalesce(name, refusal) for name in by_split.table.drop("split").columns}
+        return by_split.join(self._scan, "left").withColumns(added)
 
     def _start(self) -> Column:
         """Return where a piece's start tag lies in the stored file."""
@@ -151,8 +159,7 @@ class Outline:
         """List the ``loose`` bytes of each file's first and last piece, and where they ``end``."""
         tag, nothing = F.lit(self._tags[0]), F.lit(b"")
         end = self._start() + F.octet_length(tag) + F.col("piece_bytes")
-        is_head = (F.col("split.start") == 0) & (F.col("bytes_before") == 0)
-        is_tail = end == F.col("last_end")
+        is_head, is_tail = _is_head(), end == F.col("last_end")
         before = F.when(is_head | F.col("is_record"), nothing).otherwise(tag)
         after = F.when(is_tail & F.col("ends_in_tag"), tag).otherwise(nothing)
         return (
@@ -170,6 +177,11 @@ class Outline:
         )
 
 
+def _is_head() -> Column:
+    """Tell whether a piece is the first of its stored file, and so follows no start tag."""
+    return (F.col("split.start") == 0) & (F.col("bytes_before") == 0)
+
+
 def _records_in(start_tag: bytes, end_tag: bytes, folder: str, parts: list[dict]) -> Iterator[dict]:
     """Frame the bytes from one file's last start tag to the next that lies whole in a file."""
     bounds = list(accumulate((len(part["loose"]) for part in parts), initial=0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.arrays import or_empty
 from termloom.sources.files import Files
-from termloom.sources.names import source_file_name
+from termloom.sources.names import source_file_name, source_folder
 
 DICTIONARY_NAME = "dict-df.txt"
 ENCODED_NAME = "docs-encoded"
@@ -106,12 +106,13 @@ def write_bags(bags: DataFrame, path: str) -> DataFrame:
 
 
 def read_bags(spark: SparkSession, *paths: str) -> DataFrame:
-    """Read every bag in a folder, with the origin that orders the bags of one id.
+    """Read every bag in some folders, with the origin that orders the bags of one id.
 
-    Bags stored with their origin keep it. Others take the name of the file that holds them and
-    their position in it.
+    Bags stored with their origin keep it. Others take the folder and the name of the file that
+    holds them and their position in it, so equally named files stay apart.
     """
     origin = {
+        "folder": F.coalesce("folder", F.when(F.isnull("file_name"), source_folder())),
         "file_name": F.coalesce("file_name", source_file_name()),
         "row_no": F.coalesce("row_no", "_metadata.row_index"),
     }

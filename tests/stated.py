@@ -19,6 +19,7 @@ from termloom.queries import (
 
 STATED = {
     dumps.scan_tagged_records: dumps_sql.TAGGED_RECORDS,
+    dumps.skipped_dump_text: dumps_sql.SKIPPED_TEXT,
     dumps.scan_raw_pages: dumps_sql.RAW_PAGES,
     dumps.scan_page_dump: dumps_sql.DUMP_PAGES,
     dumps.multi_revision_pages: dumps_sql.REVISION_COUNTS,
@@ -80,6 +81,7 @@ STATED = {
     matrices.feature_matrix: matrices_sql.MATRIX_ROWS,
     matrices.matrix_size: matrices_sql.MATRIX_SIZE,
     matrices.last_bag_per_doc: matrices_sql.COMPACTED_BAGS,
+    matrices.replaced_bags: matrices_sql.REPLACED_BAGS,
     matrices.validate_stored_bags: matrices_sql.FAULTY_BAGS,
     matrices.recode_matrix: matrices_sql.RECODED_BAGS,
     matrices.stem_matrix: matrices_sql.STEMMED_BAGS,

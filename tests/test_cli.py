@@ -56,6 +56,15 @@ def test_looking_into_a_dump(run):
     assert run("revisions @dumps") == [["12", "0"]]
     assert run("revisions @dumps --pattern cats|whiskers") == [["12", "6"]]
     assert run("records @dumps @titles --start <title> --end </title>") == [["12"]]
+    assert run("skipped @dumps @nothing") == []
+    assert run("skipped @dumps @endings --end </revision>") == [["between", "96"]]
+
+
+def test_compacting_a_store(spark, tmp_path, run):
+    rows = [(1, "f", 0, [3, 1]), (1, "f", 1, [3, 2]), (1, "g", 0, [3, 1]), (2, "g", 1, [])]
+    frame(spark, rows, "stored_bags").write.parquet(f"{tmp_path}/bags")
+    assert run("compact @bags @compacted") == [["edited", "1"], ["same", "1"]]
+    assert run("matrix-size @compacted/docs-bagsOfWords")[0][1:] == ["2", "2"]
 
 
 def test_a_page_cut_between_files_is_noticed_and_recovered(tmp_path, run):

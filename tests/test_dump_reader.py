@@ -13,7 +13,7 @@ from termloom.plans.dumps import read_pages
 from termloom.sources.archive import restore_text_files
 from termloom.sources.dump import describe_files, read_chunks, read_records
 from termloom.sources.files import Files
-from termloom.sources.offsets import read_records_with_offsets
+from termloom.sources.offsets import read_records_with_offsets, read_skipped_text
 from tests.helpers import frame, page, physical_plan, settings, tuples
 
 RECORD = re.compile(rb"<page>(?:(?!<page>).)*?</page>", re.DOTALL)
@@ -58,6 +58,30 @@ def test_damaged_files_give_only_whole_records(spark, tmp_path):
         assert located(spark, tmp_path) == expected
 
 
+@pytest.mark.parametrize("packed", [False, True], ids=["plain", "beside bzip2"])
+def test_records_and_skipped_text_make_up_the_files(spark, tmp_path, packed):
+    files = {name: content for name, content in DAMAGED.items() if name != "marked"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    if packed:
+        files["a.bz2"] = "é<page>é</page>é"
+        (tmp_path / "a.bz2").write_bytes(bz2.compress(files["a.bz2"].encode()))
+    source = spark, str(tmp_path), "<page>", "</page>"
+    skipped = tuples(read_skipped_text(*source), "file_name", "start_offset", "text", "reason")
+    records = tuples(read_records_with_offsets(*source), "file_name", "start_offset", "record")
+    rebuilt = dict.fromkeys(files, "")
+    for name, start, text, *_ in sorted(skipped + records):
+        assert start == len(rebuilt[name].encode())
+        rebuilt[name] += text
+    assert rebuilt == files
+    assert [row[2:] for row in skipped if row[0] in ("between", "cut")] == [
+        ("x", "between"),
+        ("y", "between"),
+        ("cut</page>", "unopened"),
+        ("<page>cut", "unclosed"),
+    ]
+
+
 @pytest.mark.parametrize("split_bytes", [997, 10_000, 1_000_000])
 def test_split_size_changes_neither_records_nor_their_order(spark, tmp_path, split_bytes):
     (tmp_path / "export").write_bytes(long_export().encode())

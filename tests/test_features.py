@@ -188,6 +188,25 @@ def test_the_last_bag_read_replaces_earlier_ones(spark, tmp_path):
     assert tuples(maintenance.measure_bag_folder(spark, str(tmp_path))) == [(2, 7, 4)]
 
 
+def test_a_later_store_replaces_the_bags_of_an_equally_named_file(spark, tmp_path):
+    folders = {
+        "2011": [(1, [0, 2]), (2, [0, 1, 1, 1]), (3, [5, 2]), (4, [1, 1]), (5, [1, 1])],
+        "2012": [(4, []), (3, [6, 1]), (2, [1, 3, 2, 1]), (1, [0, 1, 0, 1])],
+    }
+    for name, rows in folders.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table(rows, "doc_id bigint, pairs array<int>"), tmp_path / name / "a")
+    bags = stores.read_bags(spark, f"{tmp_path}/2012", f"{tmp_path}/2011")
+    loaded = dict(tuples(matrix.as_maps(matrix.from_bags(bags))))
+    assert loaded == {1: {0: 2}, 2: {1: 3, 2: 1}, 3: {6: 1}, 4: {}, 5: {1: 1}}
+    assert tuples(matrix.replaced_bags(bags), "doc_id", "kind", "delta") == [
+        (1, "same", []),
+        (2, "edited", [(0, -1), (1, 2), (2, 1)]),
+        (3, "unrelated", [(5, -2), (6, 1)]),
+        (4, "emptied", [(1, -1)]),
+    ]
+
+
 def test_exported_files_number_empty_documents_too(spark, tmp_path):
     rows = [(30, "f", 0, [2, -1, 1, 0]), (10, "f", 1, [5, 2]), (20, "f", 2, None)]
     maintenance.export_triples(frame(spark, rows, "stored_bags"), str(tmp_path))
