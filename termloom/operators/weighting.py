@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import let
@@ -45,9 +45,10 @@ def fit_and_weigh(matrix: DataFrame) -> tuple[TfIdf, DataFrame]:
     # Every document also counts once for the null id, which so gives their number.
     ids = F.array_append(positive_cells("cells")["term_id"], F.lit(None).cast("int"))
     counts = matrix.select(F.explode_outer(ids).alias("term_id")).groupBy("term_id").count()
-    n_documents = F.coalesce(F.max("df"), F.lit(0))
-    frequencies = Lookup(counts.toDF("term_id", "df"), "term_id", n_documents=n_documents)
-    weighting = TfIdf(frequencies.size.totals["n_documents"], frequencies)
+    seen = Observation()
+    counts = counts.observe(seen, F.coalesce(F.max("count"), F.lit(0)).alias("n_documents"))
+    frequencies = Lookup(counts.where(F.isnotnull("term_id")).toDF("term_id", "df"), "term_id")
+    weighting = TfIdf(seen.get["n_documents"], frequencies)
     return weighting, weighting.weigh(positive(matrix))
 
 

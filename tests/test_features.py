@@ -108,6 +108,18 @@ def test_encoding_reads_each_text_once(spark, tmp_path):
     assert spark.read.parquet(stores.FeatureFolder(str(tmp_path)).rejected).count() == 1
 
 
+@pytest.mark.parametrize(
+    ("bags", "frequencies"),
+    [([[1, 2, 3, 1], [1, 1, 4, 0], [], None], [(1, 2), (3, 1)]), ([[], None], []), ([], [])],
+    ids=["mixed", "no terms", "no documents"],
+)
+def test_weighting_counts_every_document_and_lists_only_real_terms(spark, bags, frequencies):
+    rows = [(i, "a", i, pairs) for i, pairs in enumerate(bags)]
+    fitted, _ = weighting.fit_and_weigh(matrix.from_bags(frame(spark, rows, "stored_bags")))
+    assert fitted.n_documents == len(bags)
+    assert tuples(fitted.frequencies.table) == frequencies
+
+
 def test_the_matrix_reads_the_pairs_once_and_shuffles_none(spark, tmp_path):
     rows = [(1, "a", 0, [1, 1]), (1, "a", 1, []), (2, "a", 2, None)]
     bags = stores.write_table(frame(spark, rows, "stored_bags"), str(tmp_path / "bags"))
