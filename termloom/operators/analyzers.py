@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import or_empty
 from termloom.functions.stemming import stem_tokens
 from termloom.functions.text import is_stop_word, markup_tokens, without_stop_words
-from termloom.scaling.workspace import concurrently, materialize, materialize_as_table
+from termloom.scaling.workspace import (
+    bound_batches,
+    concurrently,
+    materialize,
+    materialize_as_table,
+)
 
 Analyzer = Callable[[Column], Column]
 
@@ -67,6 +72,7 @@ def store_analyzed(tokenized: DataFrame, variants: Sequence[Variant]) -> DataFra
     They are two columns of one Parquet table, so each later pass reads only the one that it uses.
     """
     if any(variant.stems for variant in variants):
+        bound_batches(tokenized.sparkSession)
         tokenized = tokenized.withColumn("stems", stem_tokens("tokens"))
     if all(variant.stems for variant in variants):
         tokenized = tokenized.drop("tokens")
