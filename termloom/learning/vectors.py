@@ -19,6 +19,7 @@ from termloom.scaling.ranking import number_rows
 from termloom.scaling.workspace import (
     WORD_BYTES,
     Measured,
+    bound_batches,
     broadcast_limit,
     materialize,
     materialize_as_table,
@@ -210,6 +211,7 @@ class SparseVectors:
         output_width: int = 1,
     ) -> DataFrame:
         """Plan one pass. A broadcast model is released when ``afterwards`` closes."""
+        bound_batches(self.spark)
         widest = max(model.width if model else 0, output_width)
         if model is not None and not isinstance(model, SmallTermMatrix):
             return self._run_joined(model, work, schema, afterwards, widest)

@@ -17,7 +17,7 @@ from termloom.functions.text import is_stop_word
 from termloom.operators.vocabulary import MIN_DF, assign_ids, prune
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import Order, number_rows, number_within
-from termloom.scaling.workspace import materialize, materialize_as_table
+from termloom.scaling.workspace import bound_batches, materialize, materialize_as_table
 
 POSTINGS_PER_BLOCK = 1000
 
@@ -79,6 +79,7 @@ def replaced_bags(bags: DataFrame, least_overlap: float = 0.5) -> DataFrame:
 
 def from_bags(bags: DataFrame) -> DataFrame:
     """Load bags as a matrix. A later bag replaces an earlier one whole, even if it is empty."""
+    bound_batches(bags.sparkSession)
     return last_bags(bags).select("doc_id", to_cells("pairs").alias("cells"))
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from termloom.functions import bags, batches
 from termloom.learning import sparse
+from termloom.learning.vectors import SparseVectors
 from termloom.operators import analyzers
 from termloom.operators.encoding import encode, ids_by_term
+from termloom.operators.matrix import from_bags
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
-from tests.helpers import settings
+from tests.helpers import settings, tuples
 
 N_DOCUMENTS, N_WORDS = 250, 5000
 IDS = f"sequence(int(id), int(id) + {N_WORDS - 1})"
@@ -48,3 +50,18 @@ def test_long_documents_are_encoded_in_small_batches(spark, documents):
     tokenized = documents.selectExpr("id", f"{WORDS} AS tokens")
     encoded = encode(tokenized, numbers_as_terms(spark, N_DOCUMENTS + N_WORDS))
     assert encoded.where(f"term_ids = {IDS}").count() == N_DOCUMENTS
+
+
+def test_long_vectors_meet_a_model_in_small_batches(documents):
+    table = documents.selectExpr(f"{IDS} AS term_ids", f"array_repeat(1D, {N_WORDS}) AS weights")
+    sizes = SparseVectors(table).apply(None, lambda b: {"n": [len(b.rows.values)]}, "n bigint")
+    assert sizes.agg(F.sum("n")).first()[0] == N_DOCUMENTS * N_WORDS
+
+
+def long_bags(documents):
+    return documents.selectExpr("doc_id", "'f' AS file_name", "id AS row_no", f"{IDS} AS pairs")
+
+
+def test_long_bags_are_loaded_in_small_batches(documents):
+    loaded = from_bags(long_bags(documents))
+    assert tuples(loaded, F.size("cells")) == [(N_WORDS // 2,)] * N_DOCUMENTS
