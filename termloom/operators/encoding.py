@@ -10,6 +10,7 @@ from termloom.functions.arrays import length
 from termloom.functions.bags import count_ids, stored_entries, without_ids
 from termloom.functions.text import is_stop_word
 from termloom.scaling.lookup import Lookup
+from termloom.scaling.workspace import bound_batches
 
 
 def ids_by_term(vocabulary: DataFrame) -> Lookup:
@@ -69,6 +70,7 @@ def remove_stop_words(vocabulary: DataFrame, encoded: DataFrame) -> tuple[DataFr
 
 def to_bags(encoded: DataFrame) -> DataFrame:
     """Replace ``term_ids`` by ``pairs``: each distinct id and its count, by ascending id."""
+    bound_batches(encoded.sparkSession)
     return encoded.withColumn("pairs", count_ids("term_ids")).drop("term_ids")
 
 

@@ -7,7 +7,7 @@ from termloom.functions import bags, batches
 from termloom.learning import sparse
 from termloom.learning.vectors import SparseVectors
 from termloom.operators import analyzers
-from termloom.operators.encoding import encode, ids_by_term
+from termloom.operators.encoding import encode, ids_by_term, to_bags
 from termloom.operators.matrix import from_bags
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
 from tests.helpers import settings, tuples
@@ -65,3 +65,8 @@ def long_bags(documents):
 def test_long_bags_are_loaded_in_small_batches(documents):
     loaded = from_bags(long_bags(documents))
     assert tuples(loaded, F.size("cells")) == [(N_WORDS // 2,)] * N_DOCUMENTS
+
+
+def test_long_documents_are_counted_in_small_batches(documents):
+    counted = to_bags(documents.selectExpr(f"{IDS} AS term_ids"))
+    assert tuples(counted, F.size("pairs")) == [(2 * N_WORDS,)] * N_DOCUMENTS
