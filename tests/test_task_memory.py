@@ -1,5 +1,8 @@
 """What a Python worker holds does not grow with the length or the number of the documents."""
 
+import pickle
+import tracemalloc
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +12,10 @@ from termloom.learning.vectors import SparseVectors
 from termloom.operators import analyzers
 from termloom.operators.encoding import encode, ids_by_term, to_bags
 from termloom.operators.matrix import from_bags
+from termloom.plans import dumps
+from termloom.scaling import lookup
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
-from tests.helpers import settings, tuples
+from tests.helpers import frame, settings, tuples
 
 N_DOCUMENTS, N_WORDS = 250, 5000
 IDS = f"sequence(int(id), int(id) + {N_WORDS - 1})"
@@ -70,3 +75,24 @@ def test_long_bags_are_loaded_in_small_batches(documents):
 def test_long_documents_are_counted_in_small_batches(documents):
     counted = to_bags(documents.selectExpr(f"{IDS} AS term_ids"))
     assert tuples(counted, F.size("pairs")) == [(2 * N_WORDS,)] * N_DOCUMENTS
+
+
+def with_peak_bytes(work):
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_worker_holds_a_dictionary_within_its_measured_size(spark):
+    ids = numbers_as_terms(spark, 50_000)
+    sent = pickle.dumps(ids._broadcast.value, pickle.HIGHEST_PROTOCOL)
+    assert with_peak_bytes(lambda: pickle.loads(sent))[1] <= ids.size.n_bytes
+
+
+def test_terms_that_share_a_code_keep_their_own_ids(spark, monkeypatch):
+    codes = lookup._codes
+    monkeypatch.setattr(lookup, "_codes", lambda keys: codes(keys) % 3)
+    tokens = frame(spark, [([None, *map(str, range(60, -1, -1))],)], "tokens array<string>")
+    assert tuples(encode(tokens, numbers_as_terms(spark, 40))) == [(list(range(39, -1, -1)),)]
