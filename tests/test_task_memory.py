@@ -3,6 +3,7 @@
 import pickle
 import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,3 +97,11 @@ def test_terms_that_share_a_code_keep_their_own_ids(spark, monkeypatch):
     monkeypatch.setattr(lookup, "_codes", lambda keys: codes(keys) % 3)
     tokens = frame(spark, [([None, *map(str, range(60, -1, -1))],)], "tokens array<string>")
     assert tuples(encode(tokens, numbers_as_terms(spark, 40))) == [(list(range(39, -1, -1)),)]
+
+
+def test_adding_sums_takes_little_more_room_than_the_result():
+    terms = np.arange(30_000)
+    one, other = (sparse.TermBlock(ids, np.ones((len(ids), 64))) for ids in (terms[1:], terms[::2]))
+    total, peak = with_peak_bytes(lambda: one.plus(other))
+    assert (total.values.T == (terms > 0).astype(int) + (terms % 2 == 0)).all()
+    assert peak < 1.3 * total.values.nbytes
