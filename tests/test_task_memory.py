@@ -13,6 +13,7 @@ from termloom.learning.vectors import SparseVectors
 from termloom.operators import analyzers
 from termloom.operators.encoding import encode, ids_by_term, to_bags
 from termloom.operators.matrix import from_bags
+from termloom.operators.retrieval import search
 from termloom.plans import dumps
 from termloom.scaling import lookup
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
@@ -105,3 +106,9 @@ def test_adding_sums_takes_little_more_room_than_the_result():
     total, peak = with_peak_bytes(lambda: one.plus(other))
     assert (total.values.T == (terms > 0).astype(int) + (terms % 2 == 0)).all()
     assert peak < 1.3 * total.values.nbytes
+
+
+def test_long_bags_are_searched_in_small_batches(spark, documents):
+    asked = frame(spark, [(1, "2")], "search_id int, text string")
+    found = search(from_bags(long_bags(documents)), asked, numbers_as_terms(spark, 9))
+    assert tuples(found, "doc_id") == [(0,), (2,)]
