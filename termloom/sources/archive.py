@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.scaling.workspace import bound_batches
 from termloom.session import SHUFFLE_PARTITIONS
 from termloom.sources.files import Files
 from termloom.sources.names import WHOLE_NAME, name_on_disk, part_name
@@ -111,6 +112,7 @@ def _write_in_place(lines: DataFrame, folder: str) -> None:
                         target.write(content)
             yield pa.record_batch({"n_chunks": [len(batch)]})
 
+    bound_batches(lines.sparkSession)
     content = F.concat("body", F.lit("\n")).cast("binary").alias("content")
     placed = lines.select("name", "offset", content)
     placed.mapInArrow(write_chunks, "n_chunks bigint").write.format("noop").mode("append").save()

@@ -17,6 +17,7 @@ from termloom.operators.retrieval import search
 from termloom.plans import dumps
 from termloom.scaling import lookup
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
+from termloom.sources import archive
 from tests.helpers import frame, settings, tuples
 
 N_DOCUMENTS, N_WORDS = 250, 5000
@@ -112,3 +113,19 @@ def test_long_bags_are_searched_in_small_batches(spark, documents):
     asked = frame(spark, [(1, "2")], "search_id int, text string")
     found = search(from_bags(long_bags(documents)), asked, numbers_as_terms(spark, 9))
     assert tuples(found, "doc_id") == [(0,), (2,)]
+
+
+def test_long_chunks_are_restored_in_small_batches(documents, monkeypatch, tmp_path):
+    groupby, limit = archive.groupby, LARGEST_BATCH
+
+    def guarded(chunks, key):
+        chunks = list(chunks)
+        if sum(len(content) for _, _, content in chunks) > limit:
+            raise MemoryError(f"A batch has {len(chunks)} long chunks")
+        return groupby(chunks, key)
+
+    monkeypatch.setattr(archive, "groupby", guarded)
+    body = "repeat('x', 19999) AS body"
+    chunks = documents.selectExpr("'dump' AS file_name", "id AS chunk_no", body)
+    archive.restore_text_files(chunks, str(tmp_path / "restored"))
+    assert (tmp_path / "restored" / "dump").read_text() == ("x" * 19999 + "\n") * N_DOCUMENTS
