@@ -129,3 +129,16 @@ def test_long_chunks_are_restored_in_small_batches(documents, monkeypatch, tmp_p
     chunks = documents.selectExpr("'dump' AS file_name", "id AS chunk_no", body)
     archive.restore_text_files(chunks, str(tmp_path / "restored"))
     assert (tmp_path / "restored" / "dump").read_text() == ("x" * 19999 + "\n") * N_DOCUMENTS
+
+
+def test_long_pages_of_several_folders_are_featurized_in_small_batches(spark, documents, tmp_path):
+    # Pages made up for the test, long enough that each core's share is more than a batch.
+    folders, text = [tmp_path / "first", tmp_path / "second"], ("w" * 99 + " ") * 400
+    for folder in folders:
+        folder.mkdir()
+        pages = (f"<page><id>{i}</id><text>{text}</text></page>\n" for i in range(N_DOCUMENTS))
+        (folder / "xaa").write_text("".join(pages))
+    output, variants = str(tmp_path / "features"), [analyzers.DEFAULT]
+    dumps.featurize_dump(spark, list(map(str, folders)), output, variants)
+    stored = spark.read.parquet(dumps.variant_folder(output, analyzers.DEFAULT).bags)
+    assert tuples(stored, "pairs") == [([0, 400],)] * (2 * N_DOCUMENTS)
