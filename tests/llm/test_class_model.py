@@ -6,11 +6,12 @@ from itertools import pairwise
 from math import log, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from termloom.llm import moves, parcels, queries
+from termloom.llm import lexicon, moves, parcels, queries
 from termloom.llm.bigrams import Layout, Side, neighbor_blocks
 from termloom.llm.class_model import SMOOTHING_STRENGTHS, ClassModel
 from tests.helpers import as_if_large, tuples
@@ -158,6 +159,12 @@ def test_the_model_is_the_same_when_classes_stay_on_the_cluster_and_words_are_cu
     np.testing.assert_allclose(scores, tuples(model.score(docs)))
 
 
+@pytest.mark.parametrize("before", [[], ["cat", "a"]])
+def test_the_end_token_may_come_last_in_a_batch(before):
+    last = lexicon._endings(pa.array([*before, lexicon.END]))
+    assert last[:-1].tolist() == lexicon._endings(pa.array([lexicon.END, *before]))[1:].tolist()
+
+
 def test_empty_tables(spark):
     model = ClassModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).isEmpty()
