@@ -9,6 +9,7 @@ from termloom.operators.analyzers import DEFAULT, Analyzer, tokenize
 from termloom.operators.weighting import TIE_DECIMALS, fit_and_weigh, weight_rows
 from termloom.scaling.lookup import Lookup
 from termloom.scaling.ranking import rounded, top_per_group
+from termloom.scaling.workspace import materialize, materialize_as_table
 
 
 def search(
@@ -18,11 +19,15 @@ def search(
 
     Unknown words are ignored. All searches share one pass, and only cells with a searched term are
     shuffled, summed by search and document first.
+
+    Spark starts a Python worker for each vectorized step of a task. The matrix and the searches are
+    stored between such steps, so that a core needs one worker and the matrix is computed once.
     """
-    weighting, documents = fit_and_weigh(matrix)
+    weighting, documents = fit_and_weigh(materialize_as_table(matrix.select("doc_id", "cells")))
     asked = tokenize(searches.select(F.col("search_id").alias("doc_id"), "text"), analyzer, "text")
-    bags = encoding.to_bags(encoding.encode(asked, ids))
-    cells = weight_rows(weighting.weigh(bags.select("doc_id", to_cells("pairs").alias("cells"))))
+    bags = encoding.to_bags(materialize(encoding.encode(asked, ids)))
+    counted = materialize(bags.select("doc_id", to_cells("pairs").alias("cells")))
+    cells = weight_rows(weighting.weigh(counted))
     wanted = cells.select("doc_id", "term_id", "weight").toDF("search_id", "term_id", "wanted")
     scores = (
         Lookup(wanted.where(F.col("wanted") > 0), "term_id")

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from termloom.functions import bags, batches
 from termloom.learning import sparse
 from termloom.learning.vectors import SparseVectors
-from termloom.operators import analyzers
+from termloom.operators import analyzers, retrieval
 from termloom.operators.encoding import encode, ids_by_term, to_bags
 from termloom.operators.matrix import from_bags
 from termloom.operators.retrieval import search
 from termloom.plans import dumps
-from termloom.scaling import lookup
+from termloom.scaling import lookup, workspace
 from termloom.scaling.workspace import BATCH_BYTES, BATCH_BYTES_SETTING
 from termloom.sources import archive
-from tests.helpers import frame, settings, tuples
+from tests.helpers import frame, physical_plan, settings, tuples
 
 N_DOCUMENTS, N_WORDS = 250, 5000
 IDS = f"sequence(int(id), int(id) + {N_WORDS - 1})"
@@ -115,6 +115,23 @@ def test_long_bags_are_searched_in_small_batches(spark, documents):
     assert tuples(found, "doc_id") == [(0,), (2,)]
 
 
+def test_a_search_needs_one_python_worker_in_a_task(spark, monkeypatch):
+    plans, materialize = [], workspace.materialize
+
+    def recorded(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    for module in (workspace, retrieval):
+        monkeypatch.setattr(module, "materialize", recorded, raising=False)
+    rows = [(1, "f", 0, [2, 3, 3, 4]), (2, "f", 1, [4, 1]), (3, "f", 2, [])]
+    matrix = from_bags(frame(spark, rows, "stored_bags"))
+    asked = frame(spark, [(1, "2"), (2, "3 3 unknown"), (3, None)], "search_id int, text string")
+    found = search(matrix, asked, numbers_as_terms(spark, 9))
+    assert max(plan.count("EvalPython") for plan in [*plans, physical_plan(found)]) == 1
+    assert tuples(found) == [(1, 1, 1, pytest.approx(0.6)), (2, 1, 1, pytest.approx(0.8))]
+
+
 def test_long_chunks_are_restored_in_small_batches(documents, monkeypatch, tmp_path):
     groupby, limit = archive.groupby, LARGEST_BATCH
 
