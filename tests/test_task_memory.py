@@ -4,6 +4,7 @@ import pickle
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,45 @@ def test_a_worker_holds_a_dictionary_within_its_measured_size(spark):
     assert with_peak_bytes(lambda: pickle.loads(sent))[1] <= ids.size.n_bytes
 
 
+def test_workers_search_a_large_dictionary_without_a_copy_of_their_own(spark):
+    ids, little = numbers_as_terms(spark, 300_000), 100_000
+    assert len(pickle.dumps(ids._broadcast.value)) < little
+
+    allocated = pa.total_allocated_bytes()
+    entries = workspace.shared_table(ids._broadcast)
+    codes = entries["_code"].to_numpy()
+    assert pa.total_allocated_bytes() - allocated < little < codes.nbytes
+    assert codes.ctypes.data == entries["_code"].chunk(0).buffers()[1].address
+
+    tokens = "array(string(id), 'unknown', NULL, string(299999 - id)) AS tokens"
+    encoded = encode(spark.range(300_000, numPartitions=4).selectExpr("id", tokens), ids)
+    assert encoded.where("term_ids = array(int(id), int(299999 - id))").count() == 300_000
+
+
+@pytest.mark.parametrize("n_terms", [0, 40])
+def test_mapped_dictionaries_encode_alike(spark, monkeypatch, either_size, n_terms):
+    monkeypatch.setattr(workspace, "WORKER_COPY_BYTES", -1)
+    rows = [(1, [None, *map(str, range(60))]), (2, []), (3, None)]
+    tokens = frame(spark, rows, "doc_id int, tokens array<string>")
+    encoded = encode(tokens, numbers_as_terms(spark, n_terms))
+    assert tuples(encoded) == [(1, list(range(n_terms))), (2, []), (3, [])]
+
+
+def test_dictionaries_of_stream_batches_leave_no_files(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "WORKER_COPY_BYTES", -1)
+    inbox, found, files = str(tmp_path / "inbox"), [], set(spark.sparkContext.listFiles)
+    frame(spark, [(["3", "x", "1"],)], "tokens array<string>").write.parquet(inbox)
+
+    def encode_batch(batch, _):
+        found.extend(tuples(encode(batch, numbers_as_terms(spark, 5))))
+
+    writer = spark.readStream.schema("tokens array<string>").parquet(inbox).writeStream
+    writer = writer.foreachBatch(encode_batch).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert found == [([3, 1],)]
+    assert set(spark.sparkContext.listFiles) == files
+
+
 def test_terms_that_share_a_code_keep_their_own_ids(spark, monkeypatch):
     codes = lookup._codes
     monkeypatch.setattr(lookup, "_codes", lambda keys: codes(keys) % 3)
